@@ -35,11 +35,6 @@ def split_tokens(text: Column, separator: str) -> Column:
     return or_empty(F.split(text, literal_pattern(separator)))
 
 
-def token_set_difference(tokens: Column, unwanted: Column) -> Column:
-    """Drop unwanted tokens and repeats, keeping the order of first occurrence."""
-    return F.array_except(tokens, unwanted)
-
-
 def strip_token_digits(tokens: Column) -> Column:
     """Delete the decimal digits, of any script, inside every token."""
     return F.transform(tokens, lambda token: F.regexp_replace(token, r"\p{Nd}+", ""))

@@ -1,0 +1,70 @@
+"""Reducing features to a few ordered bins, the form in which trees read them.
+
+Bin 0 holds a missing number or an absent term. A number falls in bin b if it reaches the b-th
+edge of its feature, counted from 1, but not the next; a term's bin is its count.
+"""
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from foresift.models.matrix import FeatureMatrix
+
+N_BINS = 64
+ROWS_FOR_EDGES = 200_000
+
+Edges = list[list[float]]
+
+
+def fit_edges(matrix: FeatureMatrix, n_rows: int) -> Edges:
+    """Find the lower edges of similarly full bins for each dense feature.
+
+    Edges only say where a tree may split, so a fixed-size sample places them well enough. It
+    is picked by key: unlike a quantile sketch, it gives the same edges on every run.
+    """
+    stride = max(n_rows // ROWS_FOR_EDGES, 1)
+    sample = matrix.rows.where(F.xxhash64(matrix.key) % stride == 0)
+    values = sample.select(F.posexplode("numbers").alias("feature", "value")).dropna()
+    in_order = Window.partitionBy("feature").orderBy("value")
+    # The middle of its ranks gives a very common value a bin of its own.
+    quantile = (F.percent_rank().over(in_order) + F.cume_dist().over(in_order)) / 2
+    # Of the bins, one is for missing numbers and one each for the two extremes.
+    binned = values.withColumn("bin", F.floor(quantile * (N_BINS - 3)))
+    edges = [[-sys.float_info.max] for _ in range(matrix.n_dense)]
+    for feature, _, edge in sorted(binned.groupBy("feature", "bin").min("value").collect()):
+        edges[feature].append(edge)
+    return edges
+
+
+def bin_numbers(numbers: pa.Array, edges: Edges) -> np.ndarray:
+    """Bin a batch of ``numbers`` arrays into a matrix with one row each."""
+    values = numbers.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(edges))
+    bins = [np.searchsorted(lower, column, "right") for lower, column in zip(edges, values.T)]
+    return np.where(np.isnan(values), 0, np.column_stack(bins)).astype(np.uint8)
+
+
+class Block:
+    """The binned features of the rows that one task holds."""
+
+    def __init__(self, bins: np.ndarray, indices: pa.Array, counts: pa.Array) -> None:
+        self.n_rows, self.n_dense = bins.shape
+        self.dense = np.ascontiguousarray(bins.T)
+        self.term_rows = pc.list_parent_indices(indices).to_numpy()
+        self.term_features = indices.flatten().to_numpy().astype(np.int64)
+        self.term_bins = counts.flatten().to_numpy().clip(max=N_BINS - 1).astype(np.uint8)
+        self._term_places = self.term_rows << 32 | self.term_features
+
+    def bins_at(self, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Return each row's bin of the feature that stands beside it."""
+        bins = self.dense.take(features * self.n_rows + rows, mode="clip")
+        sparse = np.flatnonzero(features >= self.n_dense)
+        bins[sparse] = 0
+        if len(sparse) and len(self._term_places):
+            wanted = rows[sparse] << 32 | features[sparse]
+            nearest = np.searchsorted(self._term_places, wanted, "right") - 1
+            bins[sparse] = self.term_bins[nearest] * (self._term_places[nearest] == wanted)
+        return bins

@@ -1,0 +1,236 @@
+"""Gradient boosting of many models in shared passes over the rows.
+
+MLlib's boosted trees have no second-order steps, penalties, exponential loss or missing values,
+and train one model at a time. Here one Spark job grows one level of the current tree of *all*
+models, such as the folds and settings of a search: tasks sum their rows into histograms, a
+shuffle merges these by node and picks the splits, and only the splits are collected.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foresift.models.binning import N_BINS, fit_edges
+from foresift.models.forest import LEAF, Forest
+from foresift.models.histograms import (
+    NODE_SHIFT,
+    SPLIT_SCHEMA,
+    UNIT,
+    best_splits,
+    build_histogram,
+    merge_histograms,
+    runs,
+)
+from foresift.models.matrix import FeatureMatrix
+from foresift.models.settings import Fit
+from foresift.models.shards import Layout, Shard, make_shards, map_shards, unpack_rows
+from foresift.session import materialize
+
+ROUNDS_PER_STAGE = 10
+CELLS_PER_PART = 1 << 16
+MERGE_FAN_IN = 128
+PART_SCHEMA = "fit_no bigint, part bigint, sender bigint, cells binary"
+TALLY_SCHEMA = """
+    fit_no bigint, round_no bigint, held_out boolean,
+    score double, positives bigint, negatives bigint"""
+
+
+def _part(fit_no: int, part: int, sender: int, cells: np.ndarray) -> pa.RecordBatch:
+    row = {"fit_no": fit_no, "part": part, "sender": sender, "cells": cells.tobytes()}
+    return pa.RecordBatch.from_pylist([row])
+
+
+def _merge_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    merged = np.empty((0, 3), np.int64)
+    for batch in batches:
+        merged = merge_histograms([merged, unpack_rows(batch["cells"], np.int64).reshape(-1, 3)])
+    yield _part(*(batch[name][0].as_py() for name in ("fit_no", "part", "sender")), merged)
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The search for splits of the leaves that ``is_open`` marks in the models' current trees."""
+
+    fits: Sequence[Fit]
+    round_no: int
+    forest: Forest
+    is_open: np.ndarray
+    n_dense: int
+    n_features: int
+
+    def splits(self, shards: DataFrame, layout: Layout) -> DataFrame:
+        """Return the best split of every open leaf that has rows."""
+        if layout.n_blocks == 1:
+            return map_shards(shards, layout, self._choose_in_place, SPLIT_SCHEMA)
+        parts, n_senders = map_shards(shards, layout, self._parts, PART_SCHEMA), layout.n_blocks
+        # Every block reports on the root, so many blocks are merged in several steps.
+        while n_senders > MERGE_FAN_IN:
+            n_senders = math.ceil(n_senders / MERGE_FAN_IN)
+            teams = parts.withColumn("sender", F.col("sender") % n_senders)
+            parts = teams.groupBy("fit_no", "part", "sender").applyInArrow(_merge_parts, PART_SCHEMA)
+        return parts.groupBy("fit_no", "part").applyInArrow(self._merge_and_choose, SPLIT_SCHEMA)
+
+    def _histograms(self, shard: Shard) -> Iterator[tuple[int, np.ndarray]]:
+        growing = np.logical_or.reduceat(self.is_open, self.forest.roots)
+        for fit_no, margins in shard.margins.items():
+            if not growing[fit_no]:
+                continue
+            fit = self.fits[fit_no]
+            sampled, features = fit.settings.sample(self.round_no, shard.draws, self.n_features)
+            rows = np.flatnonzero(sampled & fit.learns_from(shard.folds))
+            nodes = self.forest.leaves(fit_no, shard.block, rows)
+            waiting = np.flatnonzero(self.is_open[nodes])
+            if len(waiting):
+                rows, nodes = rows[waiting], nodes[waiting]
+                sums = fit.settings.derivatives(shard.labels[rows], margins[rows])
+                yield fit_no, build_histogram(shard.block, rows, nodes, sums, features)
+
+    def _parts(self, shard: Shard) -> Iterator[pa.RecordBatch]:
+        nodes_per_part = max(CELLS_PER_PART // (self.n_features * N_BINS), 1)
+        for fit_no, histogram in self._histograms(shard):
+            parts = (histogram[:, 0] >> NODE_SHIFT) // nodes_per_part
+            for start, size in zip(*runs(parts)):
+                yield _part(fit_no, parts[start], shard.block_no, histogram[start : start + size])
+
+    def _choose(self, fit_no: int, histogram: np.ndarray) -> pa.RecordBatch:
+        settings = self.fits[fit_no].settings
+        splits = best_splits(histogram, self.n_dense, settings.l2, settings.min_child_weight)
+        return pa.record_batch(splits)
+
+    def _choose_in_place(self, shard: Shard) -> Iterator[pa.RecordBatch]:
+        if chosen := [self._choose(*complete) for complete in self._histograms(shard)]:
+            yield pa.concat_batches(chosen)
+
+    def _merge_and_choose(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for merged in _merge_parts(batches):
+            histogram = unpack_rows(merged["cells"], np.int64).reshape(-1, 3)
+            yield self._choose(merged["fit_no"][0].as_py(), histogram)
+
+
+def _leaves(**columns: object) -> pd.DataFrame:
+    unsplit = {"feature_index": LEAF, "bin": 0, "missing_right": False, "gain": 0.0, "value": 0.0}
+    return pd.DataFrame(columns | unsplit)
+
+
+def _apply_splits(nodes: pd.DataFrame, found: pd.DataFrame, limits: pd.DataFrame) -> pd.DataFrame:
+    """Make the splits that gain enough, best first while a tree may take more."""
+    totals, rule = ["gradient", "cover"], ["feature_index", "bin", "missing_right", "gain"]
+    nodes.loc[found.index, totals] = found[totals]
+    made = (nodes["feature_index"] != LEAF).groupby(nodes["tree"]).sum()
+    found = found.join(nodes[["tree", "node_id", "depth"]]).join(limits.assign(made=made), "tree")
+    place = found["made"] + found.groupby("tree")["gain"].rank(method="first", ascending=False)
+    taken = found[(found["gain"] > found["min_gain"] + UNIT) & (place <= found["max_splits"])]
+    nodes.loc[taken.index, rule] = taken[rule]
+    left = {name: taken[f"left_{name}"] for name in totals}
+    right = {name: taken[name] - left[name] for name in totals}
+    children = [
+        _leaves(tree=taken["tree"], node_id=2 * taken["node_id"] + i, depth=taken["depth"] + 1, **sums)
+        for i, sums in enumerate([left, right])
+    ]
+    return pd.concat([nodes, *children]).sort_values(["tree", "node_id"], ignore_index=True)
+
+
+@dataclass(frozen=True)
+class Stage:
+    """A few boosting rounds: by round number, a node table with one ``tree`` per model."""
+
+    trees: dict[int, pd.DataFrame]
+    fits: Sequence[Fit]
+    layout: Layout
+    shards_before: DataFrame
+
+    def tallies(self, first_round: int = 1, held_out_only: bool = False) -> DataFrame:
+        """Tally every model's scores after each round, for its training and its test rows."""
+        forests = {round_no: Forest(nodes) for round_no, nodes in self.trees.items()}
+        fits, sides = self.fits, [True] if held_out_only else [False, True]
+
+        def tally(shard: Shard, fit_no: int, round_no: int, held_out: bool) -> pa.RecordBatch:
+            fit = fits[fit_no]
+            rows = shard.folds == fit.test_fold if held_out else fit.learns_from(shard.folds)
+            margins, places = np.unique(shard.margins[fit_no][rows], return_inverse=True)
+            counts = np.bincount(2 * places + shard.labels[rows], minlength=2 * len(margins))
+            keys = {"fit_no": fit_no, "round_no": round_no, "held_out": held_out}
+            return pa.record_batch(
+                {name: np.full(len(margins), value) for name, value in keys.items()}
+                | {"score": fit.settings.probabilities(margins)}
+                | {"positives": counts[1::2], "negatives": counts[::2]}
+            )
+
+        def replay(shard: Shard) -> Iterator[pa.RecordBatch]:
+            for round_no, forest in forests.items():
+                shard.add_trees(forest)
+                if round_no >= first_round:
+                    for fit_no in shard.margins:
+                        yield from (tally(shard, fit_no, round_no, side) for side in sides)
+
+        return map_shards(self.shards_before, self.layout, replay, TALLY_SCHEMA)
+
+
+class Booster:
+    """Trains ``fits`` together on a matrix whose rows all have a ``label`` and a ``fold``.
+
+    Margins are cached after every round and checkpointed after every stage, so losing an
+    executor costs at most one stage of work on its shards.
+    """
+
+    def __init__(self, matrix: FeatureMatrix, fits: Sequence[Fit]) -> None:
+        self._matrix, self._fits = matrix, fits
+        self._limits = pd.DataFrame([vars(fit.settings) for fit in fits])
+        sizes = matrix.rows.groupBy("fold", "label").count().collect()
+        n_rows = sum(size for _, _, size in sizes)
+
+        def rows_with(wanted: int, fit: Fit) -> int:
+            return sum(n for fold, label, n in sizes if label == wanted and fit.learns_from(fold))
+
+        cores = matrix.rows.sparkSession.sparkContext.defaultParallelism
+        self.layout = Layout.choose(n_rows, len(fits), cores)
+        self.edges = fit_edges(matrix, n_rows)
+        self.base_margins = [
+            fit.settings.base_margin(rows_with(1, fit), rows_with(0, fit)) for fit in fits
+        ]
+
+    def stages(self, n_rounds: int) -> Iterator[Stage]:
+        """Train stage by stage, for as long as the caller asks for more."""
+        shards = make_shards(self._matrix, self.edges, self.layout, self.base_margins)
+        cached: list[DataFrame] = []
+        try:
+            for first in range(1, n_rounds + 1, ROUNDS_PER_STAGE):
+                shards = materialize(shards)
+                stage = Stage({}, self._fits, self.layout, shards)
+                for round_no in range(first, min(first + ROUNDS_PER_STAGE, n_rounds + 1)):
+                    cached.append(shards.persist())
+                    stage.trees[round_no] = self._grow_trees(shards, round_no)
+                    if len(cached) > 1:
+                        cached.pop(0).unpersist()
+                    shards = self._advance(shards, Forest(stage.trees[round_no]))
+                yield stage
+        finally:
+            for stale in cached:
+                stale.unpersist()
+
+    def _advance(self, shards: DataFrame, forest: Forest) -> DataFrame:
+        return map_shards(
+            shards, self.layout, lambda shard: [shard.add_trees(forest).rows()], shards.schema
+        )
+
+    def _grow_trees(self, shards: DataFrame, round_no: int) -> pd.DataFrame:
+        widths = (self._matrix.n_dense, self._matrix.n_features)
+        nodes = _leaves(tree=self._limits.index, node_id=1, depth=0, gradient=0.0, cover=0.0)
+        for depth in range(self._limits["max_depth"].max()):
+            own = nodes.join(self._limits[["max_depth", "min_child_weight"]], "tree")
+            heavy = (own["cover"] >= 2 * own["min_child_weight"]) | (depth == 0)
+            is_open = ((own["depth"] == depth) & (depth < own["max_depth"]) & heavy).to_numpy()
+            if not is_open.any():
+                break
+            level = _Level(self._fits, round_no, Forest(nodes), is_open, *widths)
+            found = level.splits(shards, self.layout).toArrow().to_pandas()
+            nodes = _apply_splits(nodes, found.set_index("node").sort_index(), self._limits)
+        own = nodes.join(self._limits[["rate", "l2"]], "tree")
+        step = -own["gradient"] / (own["cover"] + own["l2"]).clip(lower=UNIT)
+        return nodes.assign(value=own["rate"] * step).drop(columns="gradient")

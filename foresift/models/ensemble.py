@@ -1,0 +1,135 @@
+"""A fitted ensemble of boosted trees: scoring, inspection and storage."""
+
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from foresift.functions.numbers import sigmoid
+from foresift.models.binning import Block, Edges, bin_numbers
+from foresift.models.forest import LEAF, NODE_SCHEMA, Forest
+from foresift.models.matrix import FEATURE_COLUMNS
+from foresift.models.settings import BoostSettings
+from foresift.operators.bounded import local_table
+
+
+@dataclass(frozen=True)
+class BoostedModel:
+    """Trees whose leaf values, added to ``base_margin``, score the rows of a ``FeatureMatrix``."""
+
+    settings: BoostSettings
+    base_margin: float
+    edges: Edges
+    nodes: pd.DataFrame
+    names: DataFrame
+
+    @property
+    def n_trees(self) -> int:
+        """The number of trees."""
+        return int(self.nodes["tree"].max()) + 1
+
+    def first_trees(self, n_trees: int) -> "BoostedModel":
+        """Return the model as it was after ``n_trees`` rounds, or whole if it has fewer."""
+        return replace(self, nodes=self.nodes[self.nodes["tree"] < n_trees])
+
+    def staged_margins(self, sizes: Sequence[int]) -> Column:
+        """Return an array with the margin after each number of trees, in one walk of the trees."""
+        if not all(0 <= size <= self.n_trees for size in sizes):
+            raise ValueError(f"The model has {self.n_trees} trees, not {max(sizes)}.")
+        forest, edges, base_margin = Forest(self.nodes), self.edges, self.base_margin
+
+        @F.arrow_udf("array<double>")
+        def margins(numbers: pa.Array, indices: pa.Array, counts: pa.Array) -> pa.Array:
+            block = Block(bin_numbers(numbers, edges), indices, counts)
+            totals = np.full((len(sizes), block.n_rows), base_margin)
+            for tree in range(max(sizes)):
+                totals[np.greater(sizes, tree)] += forest.predict(tree, block)
+            offsets = np.arange(block.n_rows + 1, dtype=np.int32) * len(sizes)
+            return pa.ListArray.from_arrays(offsets, totals.T.ravel())
+
+        return margins(*FEATURE_COLUMNS)
+
+    def margin(self) -> Column:
+        """Return the margin of all trees."""
+        return self.staged_margins([self.n_trees])[0]
+
+    def probability(self, margin: Column | None = None) -> Column:
+        """Return the chance of label 1 from all trees, or from a margin that is at hand."""
+        return sigmoid(self.settings.odds_scale * (self.margin() if margin is None else margin))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Replace the features of matrix rows by their ``margin`` and ``probability``."""
+        scored = rows.withColumn("margin", self.margin()).drop(*FEATURE_COLUMNS)
+        return scored.withColumn("probability", self.probability(F.col("margin")))
+
+    def tree_table(self) -> DataFrame:
+        """List the nodes. Values under a ``threshold`` go left; leaves have a ``leaf_value``."""
+        rules = zip(self.nodes["feature_index"], self.nodes["bin"])
+        nodes = self.nodes.assign(threshold=[self._threshold(*rule) for rule in rules])
+        table = local_table(self.names.sparkSession, nodes, f"{NODE_SCHEMA}, threshold double")
+        is_leaf = F.col("feature_index") == LEAF
+        return table.join(self.names, "feature_index", "left").select(
+            F.col("tree").alias("tree_no"),
+            "node_id",
+            "depth",
+            is_leaf.alias("is_leaf"),
+            "feature",
+            "threshold",
+            F.when(~is_leaf, F.col("gain")).alias("gain"),
+            "cover",
+            F.when(is_leaf, F.col("value")).alias("leaf_value"),
+            F.when(~is_leaf, F.col("missing_right")).alias("missing_right"),
+        )
+
+    def importance(self) -> DataFrame:
+        """Rank the features that splits use, with their shares of gain, cover and splits.
+
+        The share of gain is also known as relative influence.
+        """
+        sums = (
+            self.tree_table()
+            .where(~F.col("is_leaf"))
+            .groupBy("feature")
+            .agg(F.count("*").alias("n_splits"), *(F.sum(c).alias(c) for c in ("gain", "cover")))
+        )
+        # These windows hold at most one row per split of the model.
+        everything = Window.partitionBy()
+        shares = {
+            name: F.col(source) / F.sum(source).over(everything)
+            for name, source in {"gain": "gain", "cover": "cover", "frequency": "n_splits"}.items()
+        }
+        rank = F.row_number().over(everything.orderBy(F.desc("gain"), "feature"))
+        return sums.withColumns(shares).withColumn("importance_rank", rank)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Return the tables that ``load`` expects as Parquet folders of these names."""
+        spark = self.names.sparkSession
+        summary = (json.dumps(asdict(self.settings)), self.base_margin, self.edges)
+        schema = "settings string, base_margin double, edges array<array<double>>"
+        return {
+            "model/summary": local_table(spark, [summary], schema),
+            "model/nodes": local_table(spark, self.nodes, NODE_SCHEMA),
+            "model/features": self.names,
+        }
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "BoostedModel":
+        """Read the model whose ``tables`` were written into a job's output ``folder``."""
+        summary, nodes, names = (
+            spark.read.parquet(f"{folder}/model/{name}") for name in ("summary", "nodes", "features")
+        )
+        settings, base_margin, edges = summary.first()
+        in_order = nodes.toArrow().to_pandas().sort_values(["tree", "node_id"], ignore_index=True)
+        return cls(BoostSettings(**json.loads(settings)), base_margin, edges, in_order, names)
+
+    def _threshold(self, feature: int, first_right_bin: int) -> float:
+        if feature == LEAF:
+            return np.nan
+        if feature >= len(self.edges):
+            return first_right_bin - 0.5
+        return self.edges[feature][first_right_bin - 1]

@@ -1,0 +1,47 @@
+"""Decision trees as a table of nodes, and sending rows down them.
+
+A tree's root has ``node_id`` 1, and node k has the children 2k and 2k + 1. Rows go right if
+their bin of ``feature_index`` is at least ``bin``, or is missing and ``missing_right`` is set.
+A leaf has the feature ``LEAF`` and adds its ``value`` to the margin.
+"""
+
+import numpy as np
+import pandas as pd
+
+from foresift.models.binning import N_BINS, Block
+
+LEAF = -1
+MAX_DEPTH = 30
+NODE_SCHEMA = """
+    tree int, node_id int, depth int, feature_index int, bin int, missing_right boolean,
+    gain double, cover double, value double"""
+
+
+class Forest:
+    """A node table, sorted by ``tree`` (from 0) and ``node_id``, laid out for use in tasks."""
+
+    def __init__(self, nodes: pd.DataFrame) -> None:
+        tree, node_id, feature = nodes[["tree", "node_id", "feature_index"]].to_numpy(np.int64).T
+        places, is_leaf = tree << 32 | node_id, feature == LEAF
+        self.roots = np.flatnonzero(node_id == 1)
+        self.depths = np.maximum.reduceat(nodes["depth"].to_numpy(), self.roots)
+        # A leaf is its own left child, and no bin is high enough to leave it.
+        left = np.where(is_leaf, np.arange(len(nodes)), np.searchsorted(places, places + node_id))
+        self.left = left.astype(np.int32)
+        self.feature = feature.clip(min=0).astype(np.int32)
+        self.bin = np.where(is_leaf, N_BINS, nodes["bin"]).astype(np.uint8)
+        self.missing_right = nodes["missing_right"].to_numpy(bool)
+        self.value = nodes["value"].to_numpy()
+
+    def leaves(self, tree: int, block: Block, rows: np.ndarray) -> np.ndarray:
+        """Return the place in the node table of the leaf that each of ``rows`` reaches."""
+        nodes = np.full(len(rows), self.roots[tree])
+        for _ in range(self.depths[tree]):
+            bins = block.bins_at(rows, self.feature[nodes])
+            right = (bins >= self.bin[nodes]) | ((bins == 0) & self.missing_right[nodes])
+            np.add(self.left[nodes], right, out=nodes)
+        return nodes
+
+    def predict(self, tree: int, block: Block) -> np.ndarray:
+        """Return what one tree adds to the margin of every row."""
+        return self.value[self.leaves(tree, block, np.arange(block.n_rows))]

@@ -1,0 +1,116 @@
+"""Gradient histograms: what a task sends on in place of its rows, and the splits they imply.
+
+A histogram is a matrix of whole numbers with one sorted row per non-empty cell: the cell's
+code (node, feature and bin), its sum of gradients and its sum of weights. The sums count
+``UNIT``s, so they do not depend on how the rows are divided or in which order parts are merged.
+Each node starts with a cell of the feature ``TOTAL`` that holds all its rows.
+"""
+
+from collections.abc import Iterable
+
+import numpy as np
+
+from foresift.models.binning import N_BINS, Block
+
+UNIT = 2.0**-20
+TOTAL = -1
+NODE_SHIFT, FEATURE_SHIFT = 36, 8
+SPLIT_SCHEMA = """
+    node bigint, feature_index bigint, bin bigint, missing_right boolean, gain double,
+    gradient double, cover double, left_gradient double, left_cover double"""
+
+
+def _cells(node: np.ndarray, feature: np.ndarray, bins: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    codes = node << NODE_SHIFT | (feature - TOTAL) << FEATURE_SHIFT | bins
+    return np.column_stack([codes, sums.real.astype(np.int64), sums.imag.astype(np.int64)])
+
+
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the start and the length of each run of equal, non-negative values."""
+    starts = np.flatnonzero(np.diff(values, prepend=-1) != 0)
+    return starts, np.diff(starts, append=len(values))
+
+
+def merge_histograms(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """Add up histograms cell by cell."""
+    cells = np.concatenate(list(parts))
+    cells = cells.take(np.argsort(cells[:, 0], kind="stable"), axis=0)
+    starts, _ = runs(cells[:, 0])
+    return np.column_stack([cells[starts, 0], np.add.reduceat(cells[:, 1:], starts)])
+
+
+def build_histogram(
+    block: Block, rows: np.ndarray, nodes: np.ndarray, sums: np.ndarray, features: np.ndarray
+) -> np.ndarray:
+    """Sum the given rows by their ``nodes``, over the features that the mask ``features`` keeps.
+
+    ``sums`` has each row's gradient as its real and its weight as its imaginary part, which
+    lets one pass add both.
+    """
+    first = nodes.min()
+    present = np.bincount(nodes - first) > 0
+    offsets = (present.cumsum() - 1)[nodes - first] * N_BINS
+    dense = np.append(TOTAL, np.flatnonzero(features[: block.n_dense]))
+    table = np.zeros((len(dense), present.sum(), N_BINS), complex)
+    for cells, feature in zip(table, dense):
+        bins = 1 if feature == TOTAL else block.dense[feature].take(rows)
+        np.add.at(cells.ravel(), offsets + bins, sums)
+    # Missing values are what the other bins leave of the node's total.
+    table[:, :, 0] = 0
+    slot, place, bins = np.nonzero((table.imag > 0).swapaxes(0, 1))
+    node = first + np.flatnonzero(present)[slot]
+    histogram = _cells(node, dense[place], bins, table[place, slot, bins])
+    if not len(block.term_rows):
+        return histogram
+
+    places = np.full(block.n_rows, -1)
+    places[rows] = np.arange(len(rows))
+    used = (places[block.term_rows] >= 0) & features[block.term_features]
+    owners = places[block.term_rows[used]]
+    terms = _cells(nodes[owners], block.term_features[used], block.term_bins[used], sums[owners])
+    return merge_histograms([histogram, terms])
+
+
+def best_splits(
+    histogram: np.ndarray, n_dense: int, l2: float, min_child_weight: float
+) -> dict[str, np.ndarray]:
+    """Find each node's split with the greatest second-order gain (Chen and Guestrin, 2016).
+
+    Missing numbers are tried on both sides; an absent term is a zero and goes left. The gain
+    is negative if no split leaves both children enough weight.
+    """
+    codes, sums = histogram[:, 0], np.ascontiguousarray(histogram[:, 1:].T)
+    feature = (codes % (1 << NODE_SHIFT) >> FEATURE_SHIFT) + TOTAL
+    node_starts, node_sizes = runs(codes >> NODE_SHIFT)
+    starts, sizes = runs(codes >> FEATURE_SHIFT)
+    total = sums[:, node_starts].repeat(node_sizes, axis=1) * UNIT
+    through = sums.cumsum(axis=1)
+    before = through - sums
+    without_missing = (before - before[:, starts].repeat(sizes, axis=1)) * UNIT
+    with_missing = total - (through[:, starts + sizes - 1].repeat(sizes, axis=1) - before) * UNIT
+
+    def score(side: np.ndarray) -> np.ndarray:
+        return side[0] ** 2 / (side[1] + max(l2, UNIT))
+
+    def children_score(left: np.ndarray) -> np.ndarray:
+        right = total - left
+        allowed = np.minimum(left[1], right[1]) >= max(min_child_weight, UNIT)
+        return np.where(allowed, score(left) + score(right), -1.0)
+
+    if_left, if_right = children_score(with_missing), children_score(without_missing)
+    missing_right = (if_right > if_left) & (feature < n_dense)
+    scores = np.where(missing_right, if_right, if_left)
+    winners = np.flatnonzero(scores == np.maximum.reduceat(scores, node_starts).repeat(node_sizes))
+    best = winners[np.searchsorted(winners, node_starts)]
+    left = np.where(missing_right[best], without_missing[:, best], with_missing[:, best])
+    return {
+        "node": codes[best] >> NODE_SHIFT,
+        "feature_index": feature[best],
+        "bin": codes[best] % (1 << FEATURE_SHIFT),
+        "missing_right": missing_right[best],
+        "gain": scores[best] - score(total[:, best]),
+        "gradient": total[0, best],
+        "cover": total[1, best],
+        "left_gradient": left[0],
+        "left_cover": left[1],
+    }

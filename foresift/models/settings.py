@@ -1,0 +1,100 @@
+"""What a boosted model is asked to do: its loss, tree shape, penalties and sampling."""
+
+import math
+from dataclasses import dataclass, replace
+from typing import Literal
+
+import numpy as np
+
+from foresift.models.forest import MAX_DEPTH
+from foresift.models.histograms import UNIT
+
+HOLDOUT = -1
+TRIAL_ROUNDS = 10
+MAX_EXPONENT = 10.0
+
+
+@dataclass(frozen=True)
+class BoostSettings:
+    """Settings of second-order gradient boosting for a 0/1 label.
+
+    ``min_child_weight`` is the least sum of second derivatives in a leaf, ``min_gain`` what a
+    split must exceed, and ``l2`` the penalty on leaf values. Each tree sees ``row_share`` of
+    the rows and ``feature_share`` of the features. Positive rows weigh ``positive_weight``.
+    """
+
+    loss: Literal["logistic", "exponential"] = "logistic"
+    rounds: int = 100
+    rate: float = 0.3
+    max_depth: int = 6
+    max_splits: float = math.inf
+    min_child_weight: float = 1.0
+    min_gain: float = 0.0
+    l2: float = 1.0
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    positive_weight: float = 1.0
+    seed: int = 1
+
+    def __post_init__(self) -> None:
+        if self.loss not in ("logistic", "exponential"):
+            raise ValueError(f"Unknown loss {self.loss!r}.")
+        if self.rounds < 1 or not 1 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"Boosting needs at least one tree, of depth 1 to {MAX_DEPTH}.")
+        if not (0 < self.row_share <= 1 and 0 < self.feature_share <= 1):
+            raise ValueError("Shares of rows and features must be above 0 and at most 1.")
+
+    def limited_to(self, rounds: int | None) -> "BoostSettings":
+        """Return these settings with another limit on the rounds, if one is given."""
+        return self if rounds is None else replace(self, rounds=rounds)
+
+    @property
+    def odds_scale(self) -> float:
+        """The log-odds that one unit of margin stands for."""
+        return 2.0 if self.loss == "exponential" else 1.0
+
+    def base_margin(self, positives: int, negatives: int) -> float:
+        """Return the best constant margin; half a row per class keeps it finite."""
+        odds = (self.positive_weight * positives + 0.5) / (negatives + 0.5)
+        return math.log(odds) / self.odds_scale
+
+    def probabilities(self, margins: np.ndarray) -> np.ndarray:
+        """Turn margins into chances of label 1."""
+        with np.errstate(over="ignore"):
+            return 1 / (1 + np.exp(-self.odds_scale * margins))
+
+    def derivatives(self, labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
+        """Return the loss's first (real) and second (imaginary) derivative in whole ``UNIT``s."""
+        if self.loss == "logistic":
+            chances = self.probabilities(margins)
+            gradient, weight = chances - labels, chances * (1 - chances)
+        else:
+            away = 1 - 2 * labels
+            weight = np.exp((away * margins).clip(max=MAX_EXPONENT))
+            gradient = away * weight
+        scale = (1 + (self.positive_weight - 1) * labels) / UNIT
+        return np.rint(gradient * scale) + 1j * np.rint(weight * scale).clip(min=1)
+
+    def sample(
+        self, round_no: int, draws: np.ndarray, n_features: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Return masks of the rows and the features that one tree sees.
+
+        A row's fate follows from its key's hash in ``draws``, so a retried task repeats it.
+        """
+        generator = np.random.default_rng([self.seed, round_no])
+        mixed = draws.view(np.uint64) * (generator.integers(2**64, dtype=np.uint64) | 1)
+        n_kept = max(round(self.feature_share * n_features), 1)
+        return mixed >> 32 < int(self.row_share * 2**32), generator.permutation(n_features) < n_kept
+
+
+@dataclass(frozen=True)
+class Fit:
+    """One model to train. It learns from all folds but ``HOLDOUT`` and its ``test_fold``."""
+
+    settings: BoostSettings
+    test_fold: int = HOLDOUT
+
+    def learns_from(self, folds: np.ndarray | int) -> np.ndarray | bool:
+        """Tell which folds the model is fitted on."""
+        return (folds != HOLDOUT) & (folds != self.test_fold)

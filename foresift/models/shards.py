@@ -1,0 +1,115 @@
+"""How training rows are spread over the cluster.
+
+The work of boosting is a grid of row blocks by groups of models; each square is one Spark
+partition, a *shard*. Its rows carry their binned features and their current margin under each
+model of the group. Both sides of a shard are bounded, whatever the table and the number of models.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from foresift.models.binning import Block, Edges, bin_numbers
+from foresift.models.forest import Forest
+from foresift.models.matrix import FeatureMatrix
+
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 1 << 11, 1 << 18
+MIN_GROUP_FITS = 8
+MAX_SHARD_MARGINS = 1 << 23
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The numbers of row blocks and of groups. Model i belongs to group i modulo ``n_groups``."""
+
+    n_blocks: int
+    n_groups: int
+
+    @classmethod
+    def choose(cls, n_rows: int, n_fits: int, cores: int) -> "Layout":
+        """Cut as finely as memory demands, and then further until every core has a shard."""
+        needed = math.ceil(n_fits * min(n_rows, MAX_BLOCK_ROWS) / MAX_SHARD_MARGINS)
+        n_groups = max(needed, min(cores, n_fits // MIN_GROUP_FITS), 1)
+        useful = min(cores // n_groups, math.ceil(n_rows / MIN_BLOCK_ROWS))
+        return cls(max(math.ceil(n_rows / MAX_BLOCK_ROWS), useful, 1), n_groups)
+
+
+def pack_rows(matrix: np.ndarray) -> pa.Array:
+    """Turn each row into bytes, which Spark moves much faster than an array of numbers."""
+    matrix = np.ascontiguousarray(matrix)
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    packed = pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)])
+    return packed.cast(pa.binary())
+
+
+def unpack_rows(packed: pa.Array, dtype: type) -> np.ndarray:
+    """Return the numbers of all rows of a binary column, end to end."""
+    whole = pa.concat_arrays([packed])
+    return np.frombuffer(whole.buffers()[2][: whole.total_values_length], dtype)
+
+
+class Shard:
+    """One partition's rows. ``margins`` maps the number of each of its models to their margins."""
+
+    def __init__(self, rows: pa.RecordBatch, layout: Layout) -> None:
+        self._rows = rows
+        self.block_no, group = divmod(rows["shard"][0].as_py(), layout.n_groups)
+        self.labels, self.folds = rows["label"].to_numpy(), rows["fold"].to_numpy()
+        self.draws = rows["draw"].to_numpy()
+        bins = unpack_rows(rows["bins"], np.uint8).reshape(len(rows), -1)
+        self.block = Block(bins, rows["indices"], rows["counts"])
+        margins = unpack_rows(rows["margins"], np.float64).reshape(len(rows), -1).T.copy()
+        self.margins = {group + i * layout.n_groups: row for i, row in enumerate(margins)}
+
+    def add_trees(self, forest: Forest) -> "Shard":
+        """Move the margins by a forest that has one tree per model."""
+        for fit_no, margins in self.margins.items():
+            margins += forest.predict(fit_no, self.block)
+        return self
+
+    def rows(self) -> pa.RecordBatch:
+        """Return the rows with the current margins."""
+        margins = pack_rows(np.stack(list(self.margins.values())).T)
+        return self._rows.drop_columns("margins").append_column("margins", margins)
+
+
+def map_shards(
+    shards: DataFrame,
+    layout: Layout,
+    work: Callable[[Shard], Iterable[pa.RecordBatch]],
+    schema: str | StructType,
+) -> DataFrame:
+    """Run ``work`` on every shard that has rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            yield from work(Shard(pa.concat_batches(received), layout))
+
+    return shards.mapInArrow(run, schema)
+
+
+def make_shards(
+    matrix: FeatureMatrix, edges: Edges, layout: Layout, base_margins: Sequence[float]
+) -> DataFrame:
+    """Bin labelled rows that have a ``fold``, and send each to one shard of every group."""
+
+    @F.arrow_udf("binary")
+    def bins(numbers: pa.Array) -> pa.Array:
+        return pack_rows(bin_numbers(numbers, edges))
+
+    n_groups = layout.n_groups
+    first = F.pmod(F.hash(matrix.key), F.lit(layout.n_blocks)) * n_groups
+    starts = [np.array(base_margins[group::n_groups]).tobytes() for group in range(n_groups)]
+    return (
+        matrix.rows.withColumns({"draw": F.xxhash64(matrix.key), "bins": bins("numbers")})
+        .withColumn("shard", F.explode(F.sequence(first, first + n_groups - 1)))
+        .select("shard", "label", "fold", "draw", "bins", "indices", "counts")
+        .repartitionById(layout.n_blocks * n_groups, "shard")
+        .withColumn("margins", F.lit(starts)[F.col("shard") % n_groups])
+    )

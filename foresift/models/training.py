@@ -1,0 +1,177 @@
+"""Training boosted models with holdouts, cross-validation and early stopping.
+
+The main model and the models of all folds are trained in the same passes. A model's first n
+trees do not depend on later ones, so "refitting with the best number of rounds" is cutting the
+main model short.
+"""
+
+import math
+from collections.abc import Iterable, Sequence
+from contextlib import closing
+from dataclasses import dataclass
+from functools import reduce
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from foresift.models.boosting import Booster, Stage
+from foresift.models.ensemble import BoostedModel
+from foresift.models.matrix import FeatureMatrix
+from foresift.models.settings import HOLDOUT, BoostSettings, Fit
+from foresift.operators.bounded import local_table
+from foresift.operators.metrics import binary_metrics, roc_auc
+from foresift.operators.sampling import stratified_folds
+from foresift.session import materialize
+
+_MEASURED_BY = ["fit_no", "round_no", "held_out"]
+
+
+@dataclass(frozen=True)
+class Verdict:
+    """The earliest round with the best value, and the round at which patience ran out, if any."""
+
+    best_round: int
+    best_value: float | None
+    stop_round: int | None
+
+    def columns(self, value_name: str) -> list[Column]:
+        """Return ``best_round`` and the best value as constant columns."""
+        value = F.lit(self.best_value).cast("double").alias(value_name)
+        return [F.lit(self.best_round).alias("best_round"), value]
+
+
+@dataclass(frozen=True)
+class EarlyStopping:
+    """Stop once ``metric`` has not improved for ``patience`` rounds.
+
+    The metric is "auc" or a column of ``binary_metrics``. It is the mean over the held-out folds
+    if there are folds, else that of the holdout if there is one, else that of the training rows.
+    """
+
+    metric: str
+    patience: int
+
+    def judge(self, values: Iterable[float]) -> Verdict:
+        """Read a curve that starts at round 1. A NaN is never an improvement."""
+        sign = -1 if self.metric == "auc" else 1
+        best_round, best_value, lowest = 1, None, math.inf
+        for round_no, value in enumerate(values, start=1):
+            if sign * value < lowest:
+                best_round, best_value, lowest = round_no, value, sign * value
+            if round_no - best_round >= self.patience:
+                return Verdict(best_round, best_value, round_no)
+        return Verdict(best_round, best_value, None)
+
+
+@dataclass(frozen=True)
+class Training:
+    """The outcome of ``train``. In ``history``, fit 0 is the main model and fit k omits fold k."""
+
+    model: BoostedModel
+    fold_models: Sequence[BoostedModel]
+    rows: DataFrame
+    metrics: Sequence[str]
+    history: pd.DataFrame
+    verdict: Verdict | None
+
+    def best_model(self) -> BoostedModel:
+        """Return the main model with the number of trees that early stopping found best."""
+        return self.model.first_trees(self.verdict.best_round) if self.verdict else self.model
+
+    def curve(self) -> DataFrame:
+        """List the main model's metrics per ``round_no``, for the ``series`` "fit" and "holdout"."""
+        main = self.history[self.history["fit_no"] == 0]
+        return self._report(main, self.metrics, {False: "fit", True: "holdout"})
+
+    def fold_curve(self) -> DataFrame:
+        """List the metrics' mean and deviation over the folds, for "train" and "test" rows."""
+        folds = self.history[self.history["fit_no"] > 0]
+        values = folds.groupby(["round_no", "held_out"])[list(self.metrics)]
+        spread = values.mean().add_prefix("mean_").join(values.std(ddof=0).add_prefix("std_"))
+        return self._report(spread.reset_index(), spread.columns, {False: "train", True: "test"})
+
+    def out_of_fold_scores(self) -> DataFrame:
+        """Add to each row of a ``fold`` the ``probability`` from the model that never saw it."""
+        scored = (
+            self.rows.where(F.col("fold") == fold).withColumn("probability", model.probability())
+            for fold, model in enumerate(self.fold_models, start=1)
+        )
+        return reduce(DataFrame.unionByName, scored)
+
+    def _report(self, frame: pd.DataFrame, values: Iterable[str], series: dict) -> DataFrame:
+        columns = ["round_no int", "series string", *(f"{name} double" for name in values)]
+        named = frame.assign(series=frame["held_out"].map(series))
+        return local_table(self.rows.sparkSession, named, ", ".join(columns))
+
+
+def assign_folds(
+    matrix: FeatureMatrix, n_folds: int, seed: int, holdout: Column | None = None
+) -> FeatureMatrix:
+    """Keep the labelled rows, with a ``fold``: ``HOLDOUT``, 1 to ``n_folds``, or 0 without folds."""
+    labelled = matrix.rows.where(F.col("label").isNotNull())
+    held = F.lit(False) if holdout is None else holdout
+    marked = labelled.withColumn("fold", F.when(held, HOLDOUT).otherwise(0))
+    if not n_folds:
+        return matrix.with_rows(marked)
+    folded = stratified_folds(marked.where("fold = 0"), matrix.key, "label", n_folds, seed)
+    return matrix.with_rows(materialize(folded.unionByName(marked.where("fold != 0"))))
+
+
+def _measure(stage: Stage, metrics: Sequence[str]) -> pd.DataFrame:
+    reports = []
+    if "auc" in metrics:
+        reports.append(roc_auc(stage.tallies(), _MEASURED_BY))
+    if set(metrics) - {"auc"}:
+        reports.append(binary_metrics(stage.tallies(), _MEASURED_BY))
+    frames = [report.toArrow().to_pandas().set_index(_MEASURED_BY) for report in reports]
+    return pd.concat(frames, axis="columns")[list(metrics)].sort_index().reset_index()
+
+
+def _watched_curve(history: pd.DataFrame, metric: str) -> pd.Series:
+    held_out = history[history["held_out"]]
+    choices = (held_out[held_out["fit_no"] > 0], held_out)
+    watched = next((rows for rows in choices if len(rows)), history)
+    return watched.groupby("round_no")[metric].mean()
+
+
+def train(
+    matrix: FeatureMatrix,
+    settings: BoostSettings,
+    *,
+    n_folds: int = 0,
+    holdout: Column | None = None,
+    metrics: Sequence[str] = (),
+    stopping: EarlyStopping | None = None,
+) -> Training:
+    """Boost trees on the labelled rows of a matrix, which should be materialized.
+
+    Rows where ``holdout`` is true are only measured. The others are also cut into ``n_folds``
+    class-stratified folds, if any. ``metrics`` are recorded after every round.
+    """
+    metrics = list(dict.fromkeys([*metrics, *([stopping.metric] if stopping else [])]))
+    folded = assign_folds(matrix, n_folds, settings.seed, holdout)
+    booster = Booster(folded, [Fit(settings, fold) for fold in (HOLDOUT, *range(1, n_folds + 1))])
+    trees, measured, history, verdict = {}, [], pd.DataFrame(columns=_MEASURED_BY), None
+    with closing(booster.stages(settings.rounds)) as stages:
+        for stage in stages:
+            trees |= stage.trees
+            if metrics:
+                measured.append(_measure(stage, metrics))
+                history = pd.concat(measured, ignore_index=True)
+            if stopping:
+                verdict = stopping.judge(_watched_curve(history, stopping.metric))
+                if verdict.stop_round:
+                    break
+
+    n_rounds = verdict.stop_round if verdict and verdict.stop_round else settings.rounds
+    nodes = pd.concat(
+        trees[tree + 1].rename(columns={"tree": "fit_no"}).assign(tree=tree)
+        for tree in range(n_rounds)
+    )
+    model, *fold_models = (
+        BoostedModel(settings, booster.base_margins[fit_no], booster.edges, own, matrix.names)
+        for fit_no, own in nodes.groupby("fit_no")
+    )
+    history = history[history["round_no"] <= n_rounds]
+    return Training(model, fold_models, folded.rows, metrics, history, verdict)

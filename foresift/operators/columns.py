@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foresift.functions.numbers import flag
 
@@ -26,6 +27,16 @@ def project_columns(
     return df.select(*(named(name).alias((rename or {}).get(name, name)) for name in names))
 
 
+def conform(df: DataFrame, schema: str) -> DataFrame:
+    """Select a schema's columns by name; absent ones, and values that do not fit, are null."""
+    present = {name: named(name) for name in df.columns}
+    typed = (
+        present.get(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name)
+        for field in StructType.fromDDL(schema)
+    )
+    return df.select(*typed)
+
+
 def map_columns(
     df: DataFrame, outputs: Mapping[str, str], expression: Callable[[Column], Column]
 ) -> DataFrame:

@@ -115,6 +115,28 @@ class CopyGroups:
             F.least(*ends).alias("member_a"), F.greatest(*ends).alias("member_b"), "differing_bits"
         )
 
+    def matches_between(self, owner: str, search: NearSearch = NearSearch()) -> DataFrame:
+        """Count the ``n_matches`` between the images of two owners, and their ``min_bits``.
+
+        An owner's copies of one picture are counted first, so image pairs are never listed.
+        """
+        holdings = self.members.groupBy("group", owner).count()
+        rows = materialize(holdings.select("group", F.struct(owner, "count").alias("member")))
+        sizes = rows.groupBy("group").agg(F.count("*").alias("size"))
+        prints = materialize(self.prints.drop("size").join(sizes, "group"))
+        members = join_skewed(rows, prints.drop("fingerprint"), ["group"], "size")
+        a, b = F.col("member_a"), F.col("member_b")
+        return (
+            CopyGroups(members, prints)
+            .near_duplicates(search)
+            .where(a[owner] != b[owner])
+            .groupBy(a[owner].alias(f"{owner}_a"), b[owner].alias(f"{owner}_b"))
+            .agg(
+                F.sum(a["count"] * b["count"]).alias("n_matches"),
+                F.min("differing_bits").alias("min_bits"),
+            )
+        )
+
     def clusters(self, search: NearSearch = NearSearch()) -> DataFrame:
         """Give each ``member`` its ``cluster`` of chained near duplicates, and ``cluster_size``."""
         components = connected_components(search.links(self.prints), "group_a", "group_b")

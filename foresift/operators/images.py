@@ -94,14 +94,14 @@ def _reduce_images(images: DataFrame, reduced: Column) -> DataFrame:
 
 
 def gray_thumbnails(images: DataFrame, grid: Grid = Grid()) -> DataFrame:
-    """Replace colour images' pixels by area-averaged gray cells, ``by_row`` and ``by_column``."""
+    """Replace colour images' pixels by gray cells, ``by_row`` and ``by_column``, and their mean."""
 
-    @F.arrow_udf("by_row array<double>, by_column array<double>")
+    @F.arrow_udf("by_row array<double>, by_column array<double>, mean_gray double")
     def thumbnail(heights: pa.Array, widths: pa.Array, pixels: pa.Array) -> pa.Array:
         scale = sum(GRAY_WEIGHTS) * heights.to_numpy() * widths.to_numpy()
         means = _cell_sums(heights, widths, pixels, grid) / scale[:, None, None]
-        lists = [_as_lists(flat) for flat in _flattenings(means)]
-        return pa.StructArray.from_arrays(lists, ["by_row", "by_column"])
+        fields = [*map(_as_lists, _flattenings(means)), means.mean(axis=(1, 2))]
+        return pa.StructArray.from_arrays(fields, ["by_row", "by_column", "mean_gray"])
 
     return _reduce_images(images, thumbnail("height", "width", "pixels"))
 

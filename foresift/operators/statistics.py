@@ -31,14 +31,14 @@ def profile_columns(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return profiles.select(*by, F.inline("_columns"))
 
 
-def column_totals(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return one row with ``n_rows``, and ``mean_<column>`` and ``sum_<column>`` per column."""
+def column_totals(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Return per group ``n_rows``, and ``mean_<column>`` and ``sum_<column>`` of finite values."""
     totals = (
         total(finite(F.col(name))).alias(f"{prefix}_{name}")
         for name in columns
         for prefix, total in (("mean", F.avg), ("sum", F.sum))
     )
-    return df.agg(F.count("*").alias("n_rows"), *totals)
+    return df.groupBy(*by).agg(F.count("*").alias("n_rows"), *totals)
 
 
 def time_range(epochs: Mapping[str, Column]) -> list[Column]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from foresift.operators.bounded import local_table
 from foresift.operators.joins import join_skewed
+from foresift.operators.lookups import look_up_tokens
 from foresift.operators.ranking import number_rows
 from foresift.session import materialize
 
@@ -37,39 +38,42 @@ def vocabulary(documents: DataFrame, tokens: str) -> DataFrame:
     )
 
 
-def prune_vocabulary(terms: DataFrame, min_count: int) -> DataFrame:
-    """Keep the terms with at least ``min_count`` occurrences, with a ``term_index`` from 0."""
-    kept = materialize(terms.where(F.col("term_count") >= min_count))
-    numbered = number_rows(kept, ["term"], name="term_index")
-    return numbered.withColumn("term_index", (F.col("term_index") - 1).cast("int"))
+def number_terms(terms: DataFrame, order: Sequence[str] = ("term",)) -> DataFrame:
+    """Give distinct terms a ``term_index`` from 0."""
+    numbered = number_rows(materialize(terms), order, name="term_index")
+    return materialize(numbered.withColumn("term_index", (F.col("term_index") - 1).cast("int")))
 
 
-def document_term_matrix(
-    documents: DataFrame, key: Sequence[str], tokens: str, terms: DataFrame
-) -> DataFrame:
-    """Count the terms of a pruned vocabulary in every document.
+def prune_vocabulary(terms: DataFrame, min_count: int) -> DataFrame:
+    """Keep and number the terms with at least ``min_count`` occurrences."""
+    return number_terms(terms.where(F.col("term_count") >= min_count))
 
-    Returns one row per key with the parallel arrays ``indices``, ``terms`` and ``counts``, in
-    index order. They are empty for a document without any such term.
-    """
-    exploded = documents.select(*key, F.explode(tokens).alias("term"))
-    found = join_skewed(exploded, terms, ["term"], "term_count")
-    hits = found.select(*key, F.struct("term_index", "term").alias("hit"))
-    per_document = (
-        hits.unionByName(documents.select(*key), allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_list("hit")).alias("hits"))
-        .withColumns({"distinct": F.array_distinct("hits"), "all": F.col("hits.term_index")})
-    )
 
-    def occurrences(index: Column) -> Column:
-        return F.array_size("all") - F.array_size(F.array_remove("all", index))
+def document_term_matrix(documents: DataFrame, tokens: str, terms: DataFrame) -> DataFrame:
+    """Count the terms of a numbered vocabulary in every document.
 
-    return per_document.select(
-        *key,
-        F.col("distinct.term_index").alias("indices"),
-        F.col("distinct.term").alias("terms"),
-        F.transform("distinct.term_index", occurrences).alias("counts"),
+    Adds the parallel arrays ``indices``, ``terms`` and ``counts``, in index order. They are empty
+    for a document without any such term.
+    """
+    found = look_up_tokens(documents, F.col(tokens), terms.select("term", "term_index"), "_hits")
+    hits = F.array_sort(F.filter("_hits", lambda hit: hit["value"].isNotNull()))
+
+    def run_end(hit: Column, place: Column) -> Column:
+        return F.when(~hit.eqNullSafe(F.get("_hits", place + 1)), place + 1)
+
+    def run_length(end: Column, place: Column) -> Column:
+        return end - F.coalesce(F.get("_ends", place - 1), F.lit(0))
+
+    matrix = {
+        "indices": F.array_distinct("_hits.value"),
+        "terms": F.array_distinct("_hits.token"),
+        "counts": F.transform("_ends", run_length),
+    }
+    return (
+        found.withColumn("_hits", hits)
+        .withColumn("_ends", F.array_compact(F.transform("_hits", run_end)))
+        .withColumns(matrix)
+        .drop("_hits", "_ends")
     )
 
 
@@ -123,11 +127,18 @@ def tf_idf(documents: DataFrame, key: str, tokens: str) -> DataFrame:
     return weighted.select(key, "term", "tf", "df", weight.alias("weight"))
 
 
-def hashed_tf_idf(documents: DataFrame, tokens: str, n_buckets: int) -> DataFrame:
-    """Add the vectors ``counts`` and ``weights``: TF and TF-IDF over hashed token buckets."""
-    counted = HashingTF(inputCol=tokens, outputCol="counts", numFeatures=n_buckets).transform(
-        documents
+def hashed_tf_idf(
+    documents: DataFrame, tokens: Column, n_buckets: int, corpus: DataFrame | None = None
+) -> DataFrame:
+    """Add the vectors ``counts`` and ``weights``: TF and TF-IDF over hashed token buckets.
+
+    Document frequencies come from ``corpus``, by default the documents themselves.
+    """
+    hashing = HashingTF(inputCol="_tokens", outputCol="counts", numFeatures=n_buckets)
+    counted, learned_from = (
+        hashing.transform(df.withColumn("_tokens", tokens)).drop("_tokens")
+        for df in (documents, documents if corpus is None else corpus)
     )
-    if counted.isEmpty():
+    if learned_from.isEmpty():
         return counted.withColumn("weights", F.col("counts"))
-    return IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
+    return IDF(inputCol="counts", outputCol="weights").fit(learned_from).transform(counted)

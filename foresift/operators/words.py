@@ -11,17 +11,9 @@ from pyspark.sql import functions as F
 
 from foresift.functions.stemming import stem_tokens
 from foresift.functions.strings import concat_text, extract_word
-from foresift.functions.tokens import (
-    drop_short_tokens,
-    or_empty,
-    split_tokens,
-    strip_token_digits,
-    words,
-)
-from foresift.operators.bounded import collect_if_small
-from foresift.session import materialize
-
-MAX_INLINE_STOP_WORDS = 2_000
+from foresift.functions.tokens import drop_short_tokens, split_tokens, strip_token_digits, words
+from foresift.operators.columns import drop_missing
+from foresift.operators.lookups import look_up_tokens
 
 
 def explode_words(df: DataFrame, text: Column, keep: Sequence[str] = ()) -> DataFrame:
@@ -34,29 +26,27 @@ def drop_stop_words(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     return tokens.join(stop_words, "word", "left_anti")
 
 
-def remove_stop_words(df: DataFrame, tokens: str, stop_words: DataFrame) -> DataFrame:
-    """Remove stop words from the array column ``tokens``, keeping order and repeats.
+def remove_stop_words(
+    df: DataFrame, tokens: Column, stop_words: DataFrame, output: str = "tokens"
+) -> DataFrame:
+    """Add the tokens that are no stop words as ``output``, keeping order and repeats."""
+    listed = stop_words.select("word", F.lit(True)).distinct()
+    kept = F.filter(output, lambda found: found["value"].isNull())["token"]
+    return look_up_tokens(df, tokens, listed, output).withColumn(output, kept)
 
-    A list of ordinary length becomes a set inside the plan and needs no shuffle. A longer one
-    is joined to the exploded tokens.
-    """
-    listed = collect_if_small(stop_words.select("word").dropna(), MAX_INLINE_STOP_WORDS)
-    if listed is not None:
-        stop_set = sorted({row.word for row in listed})
-        return df.withColumn(tokens, F.filter(tokens, lambda token: ~token.isin(stop_set)))
-    rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
-    exploded = rows.select("_row", F.posexplode(tokens).alias("place", "word"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    kept = drop_stop_words(exploded, stop_words).groupBy("_row").agg(in_order.alias("_kept"))
-    filtered = rows.join(kept, "_row", "left").withColumn(tokens, or_empty(F.col("_kept")))
-    return filtered.select(*df.columns)
+
+def token_set_difference(
+    df: DataFrame, tokens: Column, stop_words: DataFrame, output: str = "tokens"
+) -> DataFrame:
+    """Add the distinct tokens that are no stop words as ``output``, in order of appearance."""
+    return remove_stop_words(df, F.array_distinct(tokens), stop_words, output)
 
 
 def slug_terms(df: DataFrame, slug: str, stop_words: DataFrame, output: str = "terms") -> DataFrame:
     """Add the stems of a hyphenated slug's distinct pieces, less stop words, digits and stubs."""
-    pieces = df.withColumn(output, F.array_distinct(split_tokens(F.col(slug), "-")))
+    pieces = token_set_difference(df, split_tokens(F.col(slug), "-"), stop_words, output)
     terms = drop_short_tokens(stem_tokens(strip_token_digits(F.col(output))))
-    return remove_stop_words(pieces, output, stop_words).withColumn(output, terms)
+    return pieces.withColumn(output, terms)
 
 
 def word_frequency(df: DataFrame, text: str, stop_words: DataFrame) -> DataFrame:
@@ -65,7 +55,7 @@ def word_frequency(df: DataFrame, text: str, stop_words: DataFrame) -> DataFrame
     Works on a stream as well as on a table.
     """
     kept = drop_stop_words(explode_words(df, F.col(text)), stop_words)
-    plain = kept.select(extract_word(F.col("word")).alias("word")).dropna()
+    plain = drop_missing(kept.withColumn("word", extract_word(F.col("word"))), "word")
     return plain.groupBy("word").agg(F.count("*").alias("n"))
 
 
@@ -76,21 +66,24 @@ def stack_opinions(positive: DataFrame, negative: DataFrame) -> DataFrame:
     )
 
 
-def score_words(tokens: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Add each ``word``'s ``score``: 0 if it is unlisted, null if it is null or a stop word.
-
-    Both lists are first folded into one row per word. That takes a single join, and a word
-    listed twice sums its scores instead of doubling its rows.
-    """
-    entries = lexicon.select("word", "score", F.lit(False).alias("_stop")).unionByName(
-        stop_words.select("word", F.lit(True).alias("_stop")), allowMissingColumns=True
-    )
-    listed = entries.groupBy("word").agg(
-        F.sum("score").alias("score"), F.bool_or("_stop").alias("_stop")
+def _listed_words(lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Fold both lists into one ``entry`` per word; a word listed twice sums its scores."""
+    entries = lexicon.select("word", "score", F.lit(False).alias("stop")).unionByName(
+        stop_words.select("word", F.lit(True).alias("stop")), allowMissingColumns=True
     )
-    counted = F.col("word").isNotNull() & ~F.col("_stop").eqNullSafe(True)
-    score = F.when(counted, F.coalesce("score", F.lit(0)))
-    return tokens.join(listed, "word", "left").withColumn("score", score).drop("_stop")
+    entry = F.struct(F.sum("score").alias("score"), F.bool_or("stop").alias("stop"))
+    return entries.groupBy("word").agg(entry.alias("entry"))
+
+
+def _score(entry: Column) -> Column:
+    """Return 0 for an unlisted word, and null for a stop word even if it has a score."""
+    return F.when(~entry["stop"].eqNullSafe(True), F.coalesce(entry["score"], F.lit(0)))
+
+
+def score_words(tokens: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Drop stop words and add every other ``word``'s ``score``, 0 if it is unlisted."""
+    joined = tokens.join(_listed_words(lexicon, stop_words), "word", "left")
+    return drop_missing(joined.withColumn("score", _score(F.col("entry"))).drop("entry"), "score")
 
 
 def sentiment_by_word(
@@ -98,21 +91,20 @@ def sentiment_by_word(
 ) -> DataFrame:
     """Return, per document and word, the occurrences ``n`` and their summed ``sentiment``."""
     scored = score_words(explode_words(df, concat_text(*texts), [key]), lexicon, stop_words)
-    return (
-        scored.where(F.col("score").isNotNull())
-        .groupBy(key, "word")
-        .agg(F.count("*").alias("n"), F.sum("score").alias("sentiment"))
-    )
+    totals = (F.count("*").alias("n"), F.sum("score").alias("sentiment"))
+    return scored.groupBy(key, "word").agg(*totals)
 
 
-def sentiment_by_document(
-    df: DataFrame, key: str, texts: Sequence[str], lexicon: DataFrame, stop_words: DataFrame
+def add_sentiment(
+    df: DataFrame, texts: Sequence[str], lexicon: DataFrame, stop_words: DataFrame
 ) -> DataFrame:
-    """Return every document's ``sentiment``: the sum of its words' scores.
+    """Add ``sentiment``, the summed scores of the texts' words; null if only stop words occur."""
+    listed = _listed_words(lexicon, stop_words)
+    nothing = F.lit(None).cast(listed.schema["entry"].dataType["score"].dataType)
 
-    It is null if no word is left once stop words are dropped. Words are summed in the task
-    that reads them, so one row per document is shuffled.
-    """
-    tokens = df.select(key, F.explode_outer(words(concat_text(*texts))).alias("word"))
-    scored = score_words(tokens, lexicon, stop_words)
-    return scored.groupBy(key).agg(F.sum("score").alias("sentiment"))
+    def add(total: Column, found: Column) -> Column:
+        score = _score(found["value"])
+        return F.coalesce(total + score, total, score)
+
+    found = look_up_tokens(df, words(concat_text(*texts)), listed, "sentiment")
+    return found.withColumn("sentiment", F.aggregate("sentiment", nothing, add))

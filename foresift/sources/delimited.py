@@ -4,11 +4,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from foresift.operators.columns import union_splits
+from foresift.operators.columns import conform, union_splits
 from foresift.sources.files import file_text
-from foresift.sources.tables import SCHEMAS
 
 # Spark's own defaults escape with a backslash and trim white space on writing.
 CSV_DIALECT = {
@@ -42,25 +40,13 @@ def read_csv(
     """
     raw = spark.read.options(header=True, multiLine=True, inferSchema=schema is None, **CSV_DIALECT)
     table = raw.csv(path).withColumnsRenamed(dict(aliases or {}))
-    if schema is None:
-        return table
-    present = set(table.columns)
-    typed = [
-        (F.col(field.name) if field.name in present else F.lit(None))
-        .try_cast(field.dataType)
-        .alias(field.name)
-        for field in StructType.fromDDL(schema)
-    ]
-    return table.select(typed)
-
-
-def read_splits(spark: SparkSession, table: str, paths: Mapping[str, str]) -> DataFrame:
-    """Read one set of CSV files per split, such as "train" and "test", into a declared table."""
+    return table if schema is None else conform(table, schema)
+
+
+def read_splits(spark: SparkSession, paths: Mapping[str, str], schema: str) -> DataFrame:
+    """Read one set of CSV files per split, such as "train" and "test", into one table."""
     return union_splits(
-        {
-            split: read_csv(spark, path, SCHEMAS[table], HEADER_ALIASES)
-            for split, path in paths.items()
-        }
+        {split: read_csv(spark, path, schema, HEADER_ALIASES) for split, path in paths.items()}
     )
 
 

@@ -6,24 +6,31 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foresift.functions.times import epoch_to_utc
 from foresift.sources.delimited import string_schema
 from foresift.sources.files import file_text, scanned_path
 
 
 def read_delimited(
-    spark: SparkSession, folder: str, columns: Sequence[str], separator: str
+    spark: SparkSession,
+    folder: str,
+    columns: Sequence[str],
+    separator: str,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Read lines of delimited text as ``file_path`` and string columns; no header is skipped.
+    """Read delimited text as string columns, with the ``file_path`` and the time ``exported_at``.
 
-    Empty and missing fields are null and surplus ones are dropped. Inside a quoted field, a
-    backslash escapes a quote. Large files are split across tasks.
+    No header is skipped. Empty and missing fields are null and surplus ones are dropped. Inside a
+    quoted field, a backslash escapes a quote. Large files are split across tasks, unless quoted
+    fields may be ``multi_line``.
     """
-    lines = spark.read.csv(folder, schema=string_schema(columns), sep=separator)
-    return lines.select(scanned_path(), *columns)
+    lines = spark.read.csv(folder, string_schema(columns), sep=separator, multiLine=multi_line)
+    written = F.unix_seconds(F.col("_metadata.file_modification_time"))
+    return lines.select(scanned_path(), *columns, epoch_to_utc(written).alias("exported_at"))
 
 
 def parse_delimited(files: DataFrame, columns: Sequence[str], separator: str) -> DataFrame:
-    """Do what ``read_delimited`` does, for files that are already rows."""
+    """Cut files that are already rows into lines, and those by the rules of ``read_delimited``."""
     lines = F.array_remove(F.split(file_text(), r"\r?\n"), "")
     fields = F.from_csv("line", string_schema(columns), {"sep": separator})
     return files.withColumn("line", F.explode(lines)).select("file_path", F.inline(F.array(fields)))

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.operators.bounded import local_table
-from foresift.sources.tables import load_table
 
 
 def short_path(uri: Column) -> Column:
@@ -43,9 +42,3 @@ def listed_files(scan: DataFrame) -> DataFrame:
 def empty_files(binary_scan: DataFrame) -> DataFrame:
     """Return the files of no length, which Spark lists but never hands to a reader."""
     return listed_files(binary_scan).join(binary_scan.select(scanned_path()), "file_path", "anti")
-
-
-def packed_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """Read the files of one folder from the ``source_files`` table."""
-    files = load_table(spark, data_dir, "source_files")
-    return files.where(F.col("folder") == folder).select("file_path", "file_bytes")

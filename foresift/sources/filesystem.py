@@ -1,5 +1,7 @@
 """Small metadata files, on any file system that the Spark session can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -27,7 +29,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Write a new file that appears under its name only once it is complete."""
-        draft = self._to_path(self._path, f"{name}.draft")
+        draft = self._to_path(self._path, f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())

@@ -1,40 +1,35 @@
-"""What a job delivers, and how it is written."""
+"""Writing what a job delivers beside its result: predictions, reports and models."""
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from foresift.session import scratch_path
 from foresift.sources.delimited import write_csv
 
 
-@dataclass(frozen=True)
-class JobOutput:
-    """A job's main ``result``, its further Parquet ``tables`` and its ``csv_files``, by name."""
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """Return ``output``, or a new place in the shared folder if there is none."""
+    return output or scratch_path(spark, "output")
 
-    result: DataFrame
-    tables: Mapping[str, DataFrame] = field(default_factory=dict)
-    csv_files: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    def deliver(self, output: str | None = None) -> DataFrame:
-        """Write the tables and CSV files into ``output``, each under its name; return the result.
+def write_outputs(spark: SparkSession, output: str | None, tables: Mapping[str, DataFrame]) -> None:
+    """Write each table into a new folder of its name: CSV if that ends in ".csv", else Parquet.
 
-        Nothing is overwritten. Without ``output``, a new place in the shared folder is used.
-        """
-        spark = self.result.sparkSession
-        folder = output or scratch_path(spark, "output")
+    Nothing is overwritten.
+    """
+    folder = output_folder(spark, output)
 
-        @inheritable_thread_target(spark)
-        def write(name: str) -> None:
-            if name in self.csv_files:
-                write_csv(self.csv_files[name], f"{folder}/{name}")
-            else:
-                self.tables[name].write.parquet(f"{folder}/{name}")
+    def write(name: str) -> None:
+        if name.endswith(".csv"):
+            write_csv(tables[name], f"{folder}/{name}")
+        else:
+            tables[name].write.parquet(f"{folder}/{name}")
 
-        # Most reports are small, so one at a time they would leave the cluster idle.
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(write, [*self.tables, *self.csv_files]))
-        return self.result
+    # Most reports are small, so one at a time they would leave the cluster idle.
+    with ThreadPoolExecutor() as pool:
+        writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in tables]
+    for finished in writes:
+        finished.result()

@@ -1,9 +1,4 @@
-"""The tables that the jobs read, with their declared schemas.
-
-A data folder holds each table as ``<name>.parquet``, a file or a folder of files.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+"""The declared schemas of the tables that the jobs read."""
 
 SCHEMAS = {
     "campaigns": """
@@ -36,18 +31,3 @@ SCHEMAS = {
     "word_lists": "list_name string, entry string, score int",
     "country_regions": "country string, region_name string",
 }
-
-
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def stream_table(
-    spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read the Parquet files that arrive in ``inbox`` as a stream of one table's rows."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)

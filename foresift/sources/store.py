@@ -7,85 +7,128 @@ There must be only one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Container, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foresift.operators.bounded import collect_bounded
 from foresift.operators.ranking import latest_per_key
+from foresift.session import shuffle_partitions
 from foresift.sources.filesystem import Folder
 
 MAX_PARTITIONS = 200_000
-DEFAULT_BUCKETS = 8
+UNPARTITIONED = "0"
+PART = "store_part"
 
 
-def hash_bucket(key: str, n_buckets: int = DEFAULT_BUCKETS) -> Column:
-    """Partition a table by the hash of a key."""
-    return F.pmod(F.xxhash64(key), F.lit(n_buckets))
+def hash_buckets(spark: SparkSession, key: str) -> str:
+    """Partition by the hash of a key, as finely as the session partitions its shuffles."""
+    return f"pmod(xxhash64({key}), {shuffle_partitions(spark)})"
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    schema: dict
+    partitioning: str
+    versions: dict[str, int]
+
+    def keeping(self, wanted: Callable[[int], bool]) -> "_Manifest":
+        kept = {part: version for part, version in self.versions.items() if wanted(int(part))}
+        return replace(self, versions=kept)
 
 
 @dataclass(frozen=True)
 class Store:
-    """A table at ``path``. ``partition`` gives a whole number that depends only on the row key."""
+    """The table at ``path``."""
 
     spark: SparkSession
     path: str
-    schema: str | StructType
-    partition: Column
 
-    def read(self, partitions: Container[int] | None = None) -> DataFrame:
-        """Read the current rows, of all partitions or only the given ones."""
-        return self._read(self._manifest(), partitions)
+    def exists(self) -> bool:
+        """Tell whether anything has been published."""
+        return bool(self._published())
+
+    def create(self, schema: StructType, partitioning: str = UNPARTITIONED) -> None:
+        """Start an empty table, unless there is one already.
+
+        ``partitioning`` is an SQL expression that turns a row's key into a whole number.
+        """
+        if not self.exists():
+            self._publish(_Manifest(schema.jsonValue(), partitioning, {}), version=0)
+
+    def folders(self) -> list[str]:
+        """List the folders of Parquet files that hold the current rows."""
+        return self._folders(self._manifest())
+
+    def read(self) -> DataFrame:
+        """Read the current rows."""
+        return self._read(self._manifest())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self._write_partition(rows, 0, _Manifest(rows.schema.jsonValue(), UNPARTITIONED, {}))
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a numbered batch to a table that only grows; a repeated batch takes its own place."""
+        self._write_partition(rows, batch_id, self._manifest())
 
     def upsert(self, delivery: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
         """Merge a delivery, keeping per key the whole row that is greatest in ``order``.
 
         Deliveries may come in any order, and applying one again changes nothing.
         """
-        self.update(delivery, lambda stored, new: latest_per_key(stored.unionByName(new), key, order))
-
-    def update(
-        self, delivery: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Replace the partitions that a delivery touches by ``combine(their rows, delivery)``."""
-        parts = delivery.select(self.partition).distinct()
-        touched = {row[0] for row in collect_bounded(parts, MAX_PARTITIONS, "store partitions")}
-        if touched:
-            manifest = self._manifest()
-            untouched = {part: version for part, version in manifest.items() if part not in touched}
-            self._publish(combine(self._read(manifest, touched), delivery), untouched)
+        self.update(delivery, lambda old: latest_per_key(old.unionByName(delivery), key, order))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._publish(rows, {})
-
-    def _manifest(self) -> dict[int, int]:
-        folder = Folder(self.spark, f"{self.path}/manifests")
-        published = [name for name in folder.names() if name.endswith(".json")]
-        return dict(json.loads(folder.read_text(max(published)))) if published else {}
-
-    def _read(self, manifest: dict[int, int], partitions: Container[int] | None) -> DataFrame:
-        folders = [
-            f"{self.path}/versions/{version}/store_part={part}"
-            for part, version in manifest.items()
-            if partitions is None or part in partitions
-        ]
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _publish(self, rows: DataFrame, kept: dict[int, int]) -> None:
-        taken = Folder(self.spark, f"{self.path}/versions").names()
-        version = max(map(int, taken), default=0) + 1
-        target = f"{self.path}/versions/{version}"
+    def update(self, delivery: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that a delivery touches by ``revise`` of their stored rows."""
+        manifest = self._manifest()
+        parts = delivery.selectExpr(manifest.partitioning).distinct()
+        if touched := {part for (part,) in collect_bounded(parts, MAX_PARTITIONS, "partitions")}:
+            stored = self._read(manifest.keeping(lambda part: part in touched))
+            self._write(revise(stored), manifest.keeping(lambda part: part not in touched))
+
+    def _folder(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def _published(self) -> list[str]:
+        return [name for name in self._folder("manifests").names() if name.endswith(".json")]
+
+    def _manifest(self) -> _Manifest:
+        if not (published := self._published()):
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        return _Manifest(**json.loads(self._folder("manifests").read_text(max(published))))
+
+    def _folders(self, manifest: _Manifest) -> list[str]:
+        versions = manifest.versions.items()
+        return [f"{self.path}/versions/{version}/{PART}={part}" for part, version in versions]
+
+    def _read(self, manifest: _Manifest) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
+        return reader.parquet(*self._folders(manifest))
+
+    def _next_version(self) -> int:
+        return max(map(int, self._folder("versions").names()), default=0) + 1
+
+    def _write_partition(self, rows: DataFrame, part: int, others: _Manifest) -> None:
+        version = self._next_version()
+        rows.write.parquet(f"{self.path}/versions/{version}/{PART}={part}")
+        self._publish(others, version)
+
+    def _write(self, rows: DataFrame, others: _Manifest) -> None:
+        version = self._next_version()
         # Rebalancing splits a heavy partition over many tasks and merges light ones.
-        placed = rows.withColumn("store_part", self.partition).hint("rebalance", "store_part")
-        placed.write.partitionBy("store_part").parquet(target)
+        placed = rows.withColumn(PART, F.expr(others.partitioning)).hint("rebalance", PART)
+        placed.write.partitionBy(PART).parquet(f"{self.path}/versions/{version}")
+        self._publish(others, version)
+
+    def _publish(self, others: _Manifest, version: int) -> None:
         written = {
-            int(name.removeprefix("store_part=")): version
-            for name in Folder(self.spark, target).names()
-            if name.startswith("store_part=")
+            name.removeprefix(f"{PART}="): version
+            for name in self._folder(f"versions/{version}").names()
+            if name.startswith(f"{PART}=")
         }
-        manifest = json.dumps(sorted((kept | written).items()))
-        Folder(self.spark, f"{self.path}/manifests").publish_text(f"{version:010}.json", manifest)
+        manifest = replace(others, versions=others.versions | written)
+        self._folder("manifests").publish_text(f"{version:010}.json", json.dumps(asdict(manifest)))

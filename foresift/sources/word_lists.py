@@ -1,26 +1,22 @@
-"""Stop lists and scored lexicons, from text files or from the ``word_lists`` table."""
+"""Stop lists and scored lexicons in text files."""
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.functions.strings import ASCII_WHITESPACE
-from foresift.operators.words import stack_opinions
-from foresift.sources.tables import load_table
+from foresift.operators.bounded import local_table
 
 
-def _words_of_lines(lines: DataFrame, line: str, comment: str = ";") -> DataFrame:
+def words_of_lines(lines: DataFrame, line: str, comment: str = ";") -> DataFrame:
+    """Return the trimmed ``word`` that stands before any comment, for each line that has one."""
     word = F.trim(F.substring_index(line, comment, 1), F.lit(ASCII_WHITESPACE))
     return lines.select(word.alias("word")).where(F.col("word") != "")
 
 
 def read_word_file(spark: SparkSession, path: str, comment: str = ";") -> DataFrame:
     """Read one ``word`` per line, skipping comments and blank lines. There is no header."""
-    return _words_of_lines(spark.read.text(path), "value", comment)
-
-
-def read_opinion_files(spark: SparkSession, positive: str, negative: str) -> DataFrame:
-    """Read a file of positive and a file of negative words as one lexicon scored +1 and -1."""
-    return stack_opinions(read_word_file(spark, positive), read_word_file(spark, negative))
+    return words_of_lines(spark.read.text(path), "value", comment)
 
 
 def read_graded_file(spark: SparkSession, path: str) -> DataFrame:
@@ -28,16 +24,7 @@ def read_graded_file(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, schema="word string, score int", sep="\t", quote="")
 
 
-def load_word_list(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one list of the ``word_lists`` table as ``word`` and ``score``, exactly as stored."""
-    lists = load_table(spark, data_dir, "word_lists")
-    return lists.where(F.col("list_name") == name).select(F.col("entry").alias("word"), "score")
-
-
-def load_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the table's raw lines of positive and negative words as a lexicon scored +1 and -1."""
-    positive, negative = (
-        _words_of_lines(load_word_list(spark, data_dir, name), "word")
-        for name in ("positive", "negative")
-    )
-    return stack_opinions(positive, negative)
+def default_stop_words(spark: SparkSession, language: str) -> DataFrame:
+    """Return the stop list that Spark ships for a language, such as "portuguese"."""
+    words = StopWordsRemover.loadDefaultStopWords(language)
+    return local_table(spark, [(word,) for word in words], "word string")
