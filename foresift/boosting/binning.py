@@ -8,7 +8,6 @@ import sys
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -53,18 +52,26 @@ class Block:
     def __init__(self, bins: np.ndarray, indices: pa.Array, counts: pa.Array) -> None:
         self.n_rows, self.n_dense = bins.shape
         self.dense = np.ascontiguousarray(bins.T)
-        self.term_rows = pc.list_parent_indices(indices).to_numpy()
-        self.term_features = indices.flatten().to_numpy().astype(np.int64)
-        self.term_bins = counts.flatten().to_numpy().clip(max=N_BINS - 1).astype(np.uint8)
-        self._term_places = self.term_rows << 32 | self.term_features
+        self._term_features = indices.flatten().to_numpy().astype(np.int64)
+        self._term_bins = counts.flatten().to_numpy().clip(max=N_BINS - 1).astype(np.uint8)
+        self._n_terms = indices.value_lengths().to_numpy()
+        self._term_places = np.arange(self.n_rows).repeat(self._n_terms) << 32 | self._term_features
+        self.has_terms = len(self._term_places) > 0
+
+    def terms_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """List the terms of the given rows: the place in ``rows``, the feature and the bin."""
+        sizes = self._n_terms[rows]
+        owners = np.arange(len(rows)).repeat(sizes)
+        terms = np.arange(len(owners)) + (self._n_terms.cumsum()[rows] - sizes.cumsum())[owners]
+        return owners, self._term_features[terms], self._term_bins[terms]
 
     def bins_at(self, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
         """Return each row's bin of the feature that stands beside it."""
         bins = self.dense.take(features * self.n_rows + rows, mode="clip")
         sparse = np.flatnonzero(features >= self.n_dense)
         bins[sparse] = 0
-        if len(sparse) and len(self._term_places):
+        if len(sparse) and self.has_terms:
             wanted = rows[sparse] << 32 | features[sparse]
             nearest = np.searchsorted(self._term_places, wanted, "right") - 1
-            bins[sparse] = self.term_bins[nearest] * (self._term_places[nearest] == wanted)
+            bins[sparse] = self._term_bins[nearest] * (self._term_places[nearest] == wanted)
         return bins

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foresift.functions.numbers import sigmoid
-from foresift.models.binning import Block, Edges, bin_numbers
-from foresift.models.forest import LEAF, NODE_SCHEMA, Forest
+from foresift.boosting.binning import Block, Edges, bin_numbers
+from foresift.boosting.forest import LEAF, NODE_SCHEMA, Forest, node_table
 from foresift.models.matrix import FEATURE_COLUMNS
-from foresift.models.settings import BoostSettings
+from foresift.boosting.settings import BoostSettings
 from foresift.operators.bounded import local_table
 
 
@@ -25,7 +25,7 @@ class BoostedModel:
     settings: BoostSettings
     base_margin: float
     edges: Edges
-    nodes: pd.DataFrame
+    nodes: np.ndarray
     names: DataFrame
 
     @property
@@ -70,7 +70,7 @@ class BoostedModel:
     def tree_table(self) -> DataFrame:
         """List the nodes. Values under a ``threshold`` go left; leaves have a ``leaf_value``."""
         rules = zip(self.nodes["feature_index"], self.nodes["bin"])
-        nodes = self.nodes.assign(threshold=[self._threshold(*rule) for rule in rules])
+        nodes = pd.DataFrame(self.nodes).assign(threshold=[self._threshold(*rule) for rule in rules])
         table = local_table(self.names.sparkSession, nodes, f"{NODE_SCHEMA}, threshold double")
         is_leaf = F.col("feature_index") == LEAF
         return table.join(self.names, "feature_index", "left").select(
@@ -113,7 +113,7 @@ class BoostedModel:
         schema = "settings string, base_margin double, edges array<array<double>>"
         return {
             "model/summary": local_table(spark, [summary], schema),
-            "model/nodes": local_table(spark, self.nodes, NODE_SCHEMA),
+            "model/nodes": local_table(spark, pd.DataFrame(self.nodes), NODE_SCHEMA),
             "model/features": self.names,
         }
 
@@ -124,8 +124,8 @@ class BoostedModel:
             spark.read.parquet(f"{folder}/model/{name}") for name in ("summary", "nodes", "features")
         )
         settings, base_margin, edges = summary.first()
-        in_order = nodes.toArrow().to_pandas().sort_values(["tree", "node_id"], ignore_index=True)
-        return cls(BoostSettings(**json.loads(settings)), base_margin, edges, in_order, names)
+        table = node_table(nodes.toArrow().to_pandas())
+        return cls(BoostSettings(**json.loads(settings)), base_margin, edges, table, names)
 
     def _threshold(self, feature: int, first_right_bin: int) -> float:
         if feature == LEAF:

@@ -10,14 +10,15 @@ from collections.abc import Iterable
 
 import numpy as np
 
-from foresift.models.binning import N_BINS, Block
+from foresift.boosting.binning import N_BINS, Block
 
 UNIT = 2.0**-20
 TOTAL = -1
 NODE_SHIFT, FEATURE_SHIFT = 36, 8
-SPLIT_SCHEMA = """
-    node bigint, feature_index bigint, bin bigint, missing_right boolean, gain double,
-    gradient double, cover double, left_gradient double, left_cover double"""
+SPLIT = np.dtype(
+    [(name, np.int64) for name in ("node", "feature_index", "bin", "missing_right")]
+    + [(name, float) for name in ("gain", "gradient", "cover", "left_gradient", "left_cover")]
+)
 
 
 def _cells(node: np.ndarray, feature: np.ndarray, bins: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -26,15 +27,15 @@ def _cells(node: np.ndarray, feature: np.ndarray, bins: np.ndarray, sums: np.nda
 
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the start and the length of each run of equal, non-negative values."""
-    starts = np.flatnonzero(np.diff(values, prepend=-1) != 0)
-    return starts, np.diff(starts, append=len(values))
+    """Return the start and the length of each run of equal values."""
+    borders = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
+    return borders[:-1], borders[1:] - borders[:-1]
 
 
 def merge_histograms(parts: Iterable[np.ndarray]) -> np.ndarray:
     """Add up histograms cell by cell."""
     cells = np.concatenate(list(parts))
-    cells = cells.take(np.argsort(cells[:, 0], kind="stable"), axis=0)
+    cells = cells.take(np.argsort(cells[:, 0]), axis=0)
     starts, _ = runs(cells[:, 0])
     return np.column_stack([cells[starts, 0], np.add.reduceat(cells[:, 1:], starts)])
 
@@ -60,27 +61,24 @@ def build_histogram(
     slot, place, bins = np.nonzero((table.imag > 0).swapaxes(0, 1))
     node = first + np.flatnonzero(present)[slot]
     histogram = _cells(node, dense[place], bins, table[place, slot, bins])
-    if not len(block.term_rows):
+    if not block.has_terms:
         return histogram
-
-    places = np.full(block.n_rows, -1)
-    places[rows] = np.arange(len(rows))
-    used = (places[block.term_rows] >= 0) & features[block.term_features]
-    owners = places[block.term_rows[used]]
-    terms = _cells(nodes[owners], block.term_features[used], block.term_bins[used], sums[owners])
-    return merge_histograms([histogram, terms])
+    owners, terms, counts = block.terms_of(rows)
+    term_cells = _cells(nodes[owners], terms, counts, sums[owners])
+    return merge_histograms([histogram, term_cells.compress(features[terms], axis=0)])
 
 
 def best_splits(
-    histogram: np.ndarray, n_dense: int, l2: float, min_child_weight: float
-) -> dict[str, np.ndarray]:
+    histogram: np.ndarray, n_dense: int, trees: np.ndarray, l2: np.ndarray, min_weight: np.ndarray
+) -> np.ndarray:
     """Find each node's split with the greatest second-order gain (Chen and Guestrin, 2016).
 
     Missing numbers are tried on both sides; an absent term is a zero and goes left. The gain
-    is negative if no split leaves both children enough weight.
+    is negative if no split leaves both children enough weight. ``trees`` gives each node's
+    tree, and ``l2`` and ``min_weight`` each tree's limits. The result has ``SPLIT`` records.
     """
     codes, sums = histogram[:, 0], np.ascontiguousarray(histogram[:, 1:].T)
-    feature = (codes % (1 << NODE_SHIFT) >> FEATURE_SHIFT) + TOTAL
+    feature = ((codes & (2**NODE_SHIFT - 1)) >> FEATURE_SHIFT) + TOTAL
     node_starts, node_sizes = runs(codes >> NODE_SHIFT)
     starts, sizes = runs(codes >> FEATURE_SHIFT)
     total = sums[:, node_starts].repeat(node_sizes, axis=1) * UNIT
@@ -89,12 +87,15 @@ def best_splits(
     without_missing = (before - before[:, starts].repeat(sizes, axis=1)) * UNIT
     with_missing = total - (through[:, starts + sizes - 1].repeat(sizes, axis=1) - before) * UNIT
 
+    tree = trees[codes[node_starts] >> NODE_SHIFT]
+    penalty, least = (limit[tree].clip(min=UNIT).repeat(node_sizes) for limit in (l2, min_weight))
+
     def score(side: np.ndarray) -> np.ndarray:
-        return side[0] ** 2 / (side[1] + max(l2, UNIT))
+        return side[0] ** 2 / (side[1] + penalty)
 
     def children_score(left: np.ndarray) -> np.ndarray:
         right = total - left
-        allowed = np.minimum(left[1], right[1]) >= max(min_child_weight, UNIT)
+        allowed = np.minimum(left[1], right[1]) >= least
         return np.where(allowed, score(left) + score(right), -1.0)
 
     if_left, if_right = children_score(with_missing), children_score(without_missing)
@@ -103,14 +104,6 @@ def best_splits(
     winners = np.flatnonzero(scores == np.maximum.reduceat(scores, node_starts).repeat(node_sizes))
     best = winners[np.searchsorted(winners, node_starts)]
     left = np.where(missing_right[best], without_missing[:, best], with_missing[:, best])
-    return {
-        "node": codes[best] >> NODE_SHIFT,
-        "feature_index": feature[best],
-        "bin": codes[best] % (1 << FEATURE_SHIFT),
-        "missing_right": missing_right[best],
-        "gain": scores[best] - score(total[:, best]),
-        "gradient": total[0, best],
-        "cover": total[1, best],
-        "left_gradient": left[0],
-        "left_cover": left[1],
-    }
+    rule = (feature[best], codes[best] % (1 << FEATURE_SHIFT), missing_right[best])
+    gain = (scores - score(total))[best]
+    return np.rec.fromarrays([codes[best] >> NODE_SHIFT, *rule, gain, *total[:, best], *left], SPLIT)

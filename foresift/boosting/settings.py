@@ -6,8 +6,8 @@ from typing import Literal
 
 import numpy as np
 
-from foresift.models.forest import MAX_DEPTH
-from foresift.models.histograms import UNIT
+from foresift.boosting.forest import MAX_DEPTH
+from foresift.boosting.histograms import UNIT
 
 HOLDOUT = -1
 TRIAL_ROUNDS = 10
@@ -48,6 +48,11 @@ class BoostSettings:
         """Return these settings with another limit on the rounds, if one is given."""
         return self if rounds is None else replace(self, rounds=rounds)
 
+    @property
+    def family(self) -> tuple:
+        """What models must have in common to be handled in the same arrays."""
+        return self.loss, self.positive_weight, self.seed, self.feature_share, self.max_depth
+
     @property
     def odds_scale(self) -> float:
         """The log-odds that one unit of margin stands for."""
@@ -75,17 +80,15 @@ class BoostSettings:
         scale = (1 + (self.positive_weight - 1) * labels) / UNIT
         return np.rint(gradient * scale) + 1j * np.rint(weight * scale).clip(min=1)
 
-    def sample(
-        self, round_no: int, draws: np.ndarray, n_features: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Return masks of the rows and the features that one tree sees.
+    def draw(self, round_no: int, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Draw a lot from 0 to 1 for each row, and a mask of the features that one tree sees.
 
-        A row's fate follows from its key's hash in ``draws``, so a retried task repeats it.
+        A row's lot follows from its key's hash, so a retried task repeats it.
         """
         generator = np.random.default_rng([self.seed, round_no])
-        mixed = draws.view(np.uint64) * (generator.integers(2**64, dtype=np.uint64) | 1)
-        n_kept = max(round(self.feature_share * n_features), 1)
-        return mixed >> 32 < int(self.row_share * 2**32), generator.permutation(n_features) < n_kept
+        mixed = hashes.view(np.uint64) * (generator.integers(2**64, dtype=np.uint64) | 1)
+        n_kept = max(round(self.feature_share * width), 1)
+        return (mixed >> 32) / 2**32, generator.permutation(width) < n_kept
 
 
 @dataclass(frozen=True)
@@ -98,3 +101,7 @@ class Fit:
     def learns_from(self, folds: np.ndarray | int) -> np.ndarray | bool:
         """Tell which folds the model is fitted on."""
         return (folds != HOLDOUT) & (folds != self.test_fold)
+
+    def rows_seen(self, lots: np.ndarray, folds: np.ndarray) -> np.ndarray:
+        """Return the places of the rows that one tree is grown on."""
+        return np.flatnonzero((lots < self.settings.row_share) & self.learns_from(folds))

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foresift.models.binning import Block, Edges, bin_numbers
-from foresift.models.forest import Forest
+from foresift.boosting.binning import Block, Edges, bin_numbers
+from foresift.boosting.forest import Forest
 from foresift.models.matrix import FeatureMatrix
 
-MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 1 << 11, 1 << 18
+# The histograms of a smaller block would outweigh its rows.
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 1 << 14, 1 << 18
 MIN_GROUP_FITS = 8
 MAX_SHARD_MARGINS = 1 << 23
 
@@ -67,11 +68,10 @@ class Shard:
         margins = unpack_rows(rows["margins"], np.float64).reshape(len(rows), -1).T.copy()
         self.margins = {group + i * layout.n_groups: row for i, row in enumerate(margins)}
 
-    def add_trees(self, forest: Forest) -> "Shard":
+    def add_trees(self, forest: Forest) -> None:
         """Move the margins by a forest that has one tree per model."""
         for fit_no, margins in self.margins.items():
             margins += forest.predict(fit_no, self.block)
-        return self
 
     def rows(self) -> pa.RecordBatch:
         """Return the rows with the current margins."""

@@ -11,20 +11,21 @@ from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foresift.models.boosting import Booster, Stage
-from foresift.models.ensemble import BoostedModel
+from foresift.boosting.booster import Booster, Stage
+from foresift.boosting.ensemble import BoostedModel
 from foresift.models.matrix import FeatureMatrix
-from foresift.models.settings import HOLDOUT, BoostSettings, Fit
+from foresift.boosting.settings import HOLDOUT, BoostSettings, Fit
 from foresift.operators.bounded import local_table
 from foresift.operators.metrics import binary_metrics, roc_auc
 from foresift.operators.sampling import stratified_folds
 from foresift.session import materialize
 
-_MEASURED_BY = ["fit_no", "round_no", "held_out"]
+_MEASURED_BY = ["round_no", "fit_no", "held_out"]
 
 
 @dataclass(frozen=True)
@@ -128,6 +129,12 @@ def _measure(stage: Stage, metrics: Sequence[str]) -> pd.DataFrame:
     return pd.concat(frames, axis="columns")[list(metrics)].sort_index().reset_index()
 
 
+def _trees_of(fit_no: int, rounds: Sequence[np.ndarray]) -> np.ndarray:
+    nodes = np.concatenate([trees[trees["tree"] == fit_no] for trees in rounds])
+    nodes["tree"] = np.cumsum(nodes["node_id"] == 1) - 1
+    return nodes
+
+
 def _watched_curve(history: pd.DataFrame, metric: str) -> pd.Series:
     held_out = history[history["held_out"]]
     choices = (held_out[held_out["fit_no"] > 0], held_out)
@@ -165,13 +172,10 @@ def train(
                     break
 
     n_rounds = verdict.stop_round if verdict and verdict.stop_round else settings.rounds
-    nodes = pd.concat(
-        trees[tree + 1].rename(columns={"tree": "fit_no"}).assign(tree=tree)
-        for tree in range(n_rounds)
-    )
+    rounds = list(trees.values())[:n_rounds]
     model, *fold_models = (
-        BoostedModel(settings, booster.base_margins[fit_no], booster.edges, own, matrix.names)
-        for fit_no, own in nodes.groupby("fit_no")
+        BoostedModel(settings, base_margin, booster.edges, _trees_of(fit_no, rounds), matrix.names)
+        for fit_no, base_margin in enumerate(booster.base_margins)
     )
     history = history[history["round_no"] <= n_rounds]
     return Training(model, fold_models, folded.rows, metrics, history, verdict)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foresift.operators.bounded import local_table
-from foresift.operators.terms import CountVectors, count_vectorize
+from foresift.operators.terms import CountVectors, count_vectorize_repeatably
 from foresift.session import materialize
 
 
@@ -74,7 +74,7 @@ def fit_topics(
     documents: DataFrame, tokens: str, n_topics: int = 10, iterations: int = 5, seed: int = 1
 ) -> TopicModel:
     """Fit topics on the counts of the most frequent terms; every iteration reads all documents."""
-    corpus = count_vectorize(materialize(documents), tokens)
+    corpus = count_vectorize_repeatably(materialize(documents), tokens)
     if not corpus.terms:
         return TopicModel(corpus, None)
     # MLlib's defaults take tiny steps on 5% samples and would hardly leave the random start.

@@ -1,7 +1,7 @@
 """Vocabularies, term counts and TF-IDF over columns of token arrays."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, HashingTF
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foresift.operators.bounded import local_table
 from foresift.operators.joins import join_skewed
 from foresift.operators.lookups import look_up_tokens
-from foresift.operators.ranking import number_rows
+from foresift.operators.ranking import number_rows, top_k
 from foresift.session import materialize
 
 DEFAULT_VOCABULARY_SIZE = 1 << 18
@@ -86,7 +86,7 @@ class CountVectors:
     documents: DataFrame
 
     def vocabulary(self) -> DataFrame:
-        """List ``term_index`` and ``term``; indices rise as total counts fall."""
+        """List ``term_index`` and ``term``."""
         rows = list(enumerate(self.terms))
         return local_table(self.documents.sparkSession, rows, "term_index int, term string")
 
@@ -107,13 +107,28 @@ def count_vectorize(
     max_terms: int = DEFAULT_VOCABULARY_SIZE,
     min_documents: int = 1,
 ) -> CountVectors:
-    """Learn the most frequent terms that occur in enough documents, and count them."""
+    """Count the most frequent terms that occur in enough documents, numbered by falling count."""
     vectorizer = CountVectorizer(
         inputCol=tokens, outputCol="counts", vocabSize=max_terms, minDF=min_documents
     ).fit(documents)
     return CountVectors(vectorizer, vectorizer.vocabulary, vectorizer.transform(documents))
 
 
+def count_vectorize_repeatably(
+    documents: DataFrame, tokens: str, max_terms: int = DEFAULT_VOCABULARY_SIZE
+) -> CountVectors:
+    """Count the most frequent terms under indices that are the same on every run.
+
+    MLlib numbers equally frequent terms in the order that its tasks finish, which would undo a
+    model's seed. Here it learns from a single list of the chosen terms.
+    """
+    totals = documents.select(F.explode(tokens).alias("term")).groupBy("term").count()
+    chosen = top_k(totals, "count", max_terms, ties=["term"])
+    listed = materialize(chosen.agg(F.sort_array(F.collect_list("term")).alias(tokens)))
+    learned = count_vectorize(listed, tokens, max_terms)
+    return replace(learned, documents=learned.vectorizer.transform(documents))
+
+
 def tf_idf(documents: DataFrame, key: str, tokens: str) -> DataFrame:
     """Return ``tf``, ``df`` and ``weight`` = tf × ln((N + 1) / (df + 1)) per document and term.
 

@@ -67,9 +67,16 @@ def gap(name: str, unit: str = "days") -> Column:
     return times.elapsed(*map(F.col, GAPS[name]), unit)
 
 
-def text_sizes() -> dict[str, Column]:
-    """Measure the three texts in characters, words and pieces."""
-    texts = [(F.col(column), separator) for column, separator in TEXTS.values()]
+def text_sizes(if_blank: str | None = None) -> dict[str, Column]:
+    """Measure the three texts in characters, words and pieces.
+
+    If ``if_blank`` is given, it is measured in the place of a null or empty text.
+    """
+
+    def measured(text: Column) -> Column:
+        return text if if_blank is None else F.when(text != "", text).otherwise(if_blank)
+
+    texts = [(measured(F.col(column)), separator) for column, separator in TEXTS.values()]
     return {
         **{name: char_count(text) for name, (text, _) in zip(LENGTHS, texts)},
         **{name: word_count(text) for name, (text, _) in zip(WORD_COUNTS, texts)},

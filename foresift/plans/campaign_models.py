@@ -9,17 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.functions.numbers import threshold_label
-from foresift.models.ensemble import BoostedModel
+from foresift.boosting.ensemble import BoostedModel
 from foresift.models.matrix import FeatureMatrix
 from foresift.models.naive_bayes import NaiveBayesModel
-from foresift.models.settings import TRIAL_ROUNDS, BoostSettings
-from foresift.models.training import EarlyStopping, train
-from foresift.operators.columns import map_columns
+from foresift.boosting.settings import TRIAL_ROUNDS, BoostSettings
+from foresift.boosting.training import EarlyStopping, train
 from foresift.operators.metrics import sweep_cutoffs
 from foresift.operators.ranking import top_k
 from foresift.operators.statistics import column_totals, profile_columns
 from foresift.plans import campaign_matrices as matrices
-from foresift.plans.campaign_features import KEY, LENGTHS, PIECES, TEXTS, is_labelled, text_sizes
+from foresift.plans.campaign_features import KEY, LENGTHS, PIECES, is_labelled, text_sizes
 from foresift.session import materialize
 from foresift.sources.inputs import Source, load_table
 from foresift.sources.outputs import write_outputs
@@ -48,9 +47,7 @@ def is_test() -> Column:
 
 def _with_sizes(campaigns: DataFrame) -> DataFrame:
     """Measure the texts; a missing one counts as the text "nan", so that no size is null."""
-    texts = {column: column for column, _ in TEXTS.values()}
-    filled = map_columns(campaigns, texts, lambda text: F.when(text != "", text).otherwise("nan"))
-    return filled.withColumns(text_sizes())
+    return campaigns.withColumns(text_sizes(if_blank="nan"))
 
 
 def fit_size_model(campaigns: DataFrame) -> NaiveBayesModel:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.functions.numbers import log_scale, threshold_label
-from foresift.models.settings import TRIAL_ROUNDS, BoostSettings
-from foresift.models.training import EarlyStopping, Training, train
-from foresift.models.tuning import Axes, grid_search
+from foresift.boosting.settings import TRIAL_ROUNDS, BoostSettings
+from foresift.boosting.training import EarlyStopping, Training, train
+from foresift.boosting.tuning import Axes, grid_search
 from foresift.operators.columns import unpivot_metrics
 from foresift.operators.metrics import label_by_target_rate
 from foresift.plans import campaign_matrices as matrices
