@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from foresift.models.matrix import FeatureMatrix
 
 N_BINS = 64
-ROWS_FOR_EDGES = 200_000
+ROWS_FOR_EDGES = 25_000
 
 Edges = list[list[float]]
 

@@ -9,9 +9,10 @@ A table that fills only one block has nothing to merge, and skips those shuffles
 the same either way.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import fields
 from functools import partial
 
 import numpy as np
@@ -21,21 +22,21 @@ from pyspark.sql import functions as F
 
 from foresift.boosting.binning import N_BINS, fit_edges
 from foresift.boosting.forest import NODE, Forest, in_order
-from foresift.boosting.growth import Level, draw_samples, grow_trees
+from foresift.boosting.growth import Level, Sample, draw_samples, grow_trees
 from foresift.boosting.histograms import NODE_SHIFT, SPLIT, merge_histograms, runs
-from foresift.models.matrix import FeatureMatrix
 from foresift.boosting.settings import BoostSettings, Fit
 from foresift.boosting.shards import Layout, Shard, make_shards, map_shards, unpack_rows
+from foresift.boosting.stage import Stage
+from foresift.models.matrix import FeatureMatrix
 from foresift.session import materialize
 
+logger = logging.getLogger(__name__)
+
 ROUNDS_PER_STAGE = 10
 CELLS_PER_PART = 1 << 16
 MERGE_FAN_IN = 128
 # Histograms, splits and nodes travel as the bytes of their arrays.
 PART_SCHEMA = "part bigint, sender bigint, data binary"
-TALLY_SCHEMA = """
-    fit_no bigint, round_no bigint, held_out boolean,
-    score double, positives bigint, negatives bigint"""
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -55,42 +56,6 @@ def _merge_team(key: tuple[pa.Scalar, ...], parts: Batches) -> Batches:
     yield _part(*(value.as_py() for value in key), _merged(parts))
 
 
-@dataclass(frozen=True)
-class Stage:
-    """A few boosting rounds: by round number, a node table with one ``tree`` per model."""
-
-    trees: dict[int, np.ndarray]
-    fits: Sequence[Fit]
-    layout: Layout
-    shards_before: DataFrame
-
-    def tallies(self, first_round: int = 1, held_out_only: bool = False) -> DataFrame:
-        """Tally every model's scores after each round, for its training and its test rows."""
-        trees, fits, sides = self.trees, self.fits, [True] if held_out_only else [False, True]
-
-        def tally(shard: Shard, fit_no: int, round_no: int, held_out: bool) -> dict[str, np.ndarray]:
-            fit = fits[fit_no]
-            rows = shard.folds == fit.test_fold if held_out else fit.learns_from(shard.folds)
-            margins, places = np.unique(shard.margins[fit_no][rows], return_inverse=True)
-            counts = np.bincount(2 * places + shard.labels[rows], minlength=2 * len(margins))
-            keys = {"fit_no": fit_no, "round_no": round_no, "held_out": held_out}
-            return {
-                **{name: np.full(len(margins), value) for name, value in keys.items()},
-                "score": fit.settings.probabilities(margins),
-                "positives": counts[1::2],
-                "negatives": counts[::2],
-            }
-
-        def replay(shard: Shard) -> Batches:
-            for round_no, nodes in trees.items():
-                shard.add_trees(Forest(nodes))
-                for fit_no in shard.margins if round_no >= first_round else ():
-                    for held_out in sides:
-                        yield pa.record_batch(tally(shard, fit_no, round_no, held_out))
-
-        return map_shards(self.shards_before, self.layout, replay, TALLY_SCHEMA)
-
-
 class Booster:
     """Trains ``fits`` together on a matrix whose rows all have a ``label`` and a ``fold``.
 
@@ -108,13 +73,14 @@ class Booster:
         sizes = matrix.rows.groupBy("fold", "label").count().collect()
         n_rows = sum(size for _, _, size in sizes)
         if not n_rows:
-            raise ValueError("There are no labelled rows to learn from.")
+            logger.warning("There are no labelled rows to learn from; all scores will be equal.")
 
         def rows_with(wanted: int, fit: Fit) -> int:
             return sum(n for fold, label, n in sizes if label == wanted and fit.learns_from(fold))
 
         cores = matrix.rows.sparkSession.sparkContext.defaultParallelism
         self.layout = Layout.choose(n_rows, len(fits), cores)
+        self._one_block = n_rows > 0 and self.layout.n_blocks == 1
         self.edges = fit_edges(matrix, n_rows)
         self.base_margins = [
             fit.settings.base_margin(rows_with(1, fit), rows_with(0, fit)) for fit in fits
@@ -122,7 +88,7 @@ class Booster:
 
     def stages(self, n_rounds: int) -> Iterator[Stage]:
         """Train stage by stage, for as long as the caller asks for more."""
-        grow = self._grow_within_block if self.layout.n_blocks == 1 else self._grow_across_blocks
+        grow = self._grow_within_block if self._one_block else self._grow_across_blocks
         shards = make_shards(self._matrix, self.edges, self.layout, self.base_margins)
         try:
             for done in range(0, n_rounds, ROUNDS_PER_STAGE):
@@ -181,7 +147,7 @@ class Booster:
         fits, limits = self._fits, self._limits
         n_dense, width = self._matrix.n_dense, self._matrix.n_features
 
-        def find_splits(samples: list, level: Level) -> list[np.ndarray]:
+        def find_splits(samples: list[Sample], level: Level) -> list[np.ndarray]:
             return [level.choose(histogram, n_dense) for histogram in level.histograms(samples)]
 
         def grow(shard: Shard) -> Batches:
@@ -191,9 +157,8 @@ class Booster:
                 shard.add_trees(Forest(nodes))
                 yield _part(round_no, 0, nodes)
 
-        grown = map_shards(shards, self.layout, grow, PART_SCHEMA).collect()
-        trees = {
-            round_no: in_order(np.frombuffer(b"".join(r.data for r in grown if r.part == round_no), NODE))
-            for round_no in rounds
-        }
+        grown = {round_no: [] for round_no in rounds}
+        for row in map_shards(shards, self.layout, grow, PART_SCHEMA).collect():
+            grown[row.part].append(np.frombuffer(row.data, NODE))
+        trees = {round_no: in_order(np.concatenate(parts)) for round_no, parts in grown.items()}
         return trees, self._advance(shards, list(trees.values()))

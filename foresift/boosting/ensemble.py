@@ -10,11 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foresift.functions.numbers import sigmoid
 from foresift.boosting.binning import Block, Edges, bin_numbers
 from foresift.boosting.forest import LEAF, NODE_SCHEMA, Forest, node_table
-from foresift.models.matrix import FEATURE_COLUMNS
 from foresift.boosting.settings import BoostSettings
+from foresift.functions.numbers import sigmoid
+from foresift.models.matrix import FEATURE_COLUMNS
 from foresift.operators.bounded import local_table
 
 
@@ -70,7 +70,8 @@ class BoostedModel:
     def tree_table(self) -> DataFrame:
         """List the nodes. Values under a ``threshold`` go left; leaves have a ``leaf_value``."""
         rules = zip(self.nodes["feature_index"], self.nodes["bin"])
-        nodes = pd.DataFrame(self.nodes).assign(threshold=[self._threshold(*rule) for rule in rules])
+        thresholds = [self._threshold(*rule) for rule in rules]
+        nodes = pd.DataFrame(self.nodes).assign(threshold=thresholds)
         table = local_table(self.names.sparkSession, nodes, f"{NODE_SCHEMA}, threshold double")
         is_leaf = F.col("feature_index") == LEAF
         return table.join(self.names, "feature_index", "left").select(
@@ -121,7 +122,8 @@ class BoostedModel:
     def load(cls, spark: SparkSession, folder: str) -> "BoostedModel":
         """Read the model whose ``tables`` were written into a job's output ``folder``."""
         summary, nodes, names = (
-            spark.read.parquet(f"{folder}/model/{name}") for name in ("summary", "nodes", "features")
+            spark.read.parquet(f"{folder}/model/{name}")
+            for name in ("summary", "nodes", "features")
         )
         settings, base_margin, edges = summary.first()
         table = node_table(nodes.toArrow().to_pandas())

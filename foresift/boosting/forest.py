@@ -5,7 +5,10 @@ their bin of ``feature_index`` is at least ``bin``, or is missing and ``missing_
 A leaf has the feature ``LEAF`` and adds its ``value`` to the margin.
 """
 
+from collections.abc import Mapping, Sequence
+
 import numpy as np
+from numpy.typing import ArrayLike
 
 from foresift.boosting.binning import N_BINS, Block
 
@@ -21,7 +24,7 @@ NODE_SCHEMA = """
     gain double, gradient double, cover double, value double"""
 
 
-def node_table(columns) -> np.ndarray:
+def node_table(columns: Mapping[str, ArrayLike]) -> np.ndarray:
     """Build a sorted table of ``NODE`` records from named columns; absent ones are zero."""
     nodes = np.zeros(len(columns["tree"]), NODE)
     for name in set(NODE.names) & set(columns):
@@ -48,15 +51,18 @@ class Forest:
         self._feature = nodes["feature_index"].clip(min=0).astype(np.int64)
         self._missing_right = nodes["missing_right"].copy()
 
-    def leaves(self, trees: np.ndarray, sizes: np.ndarray, block: Block, rows: np.ndarray) -> np.ndarray:
-        """Return where in the table each of ``rows`` ends; each tree takes ``sizes`` rows in turn."""
+    def leaves(
+        self, trees: Sequence[int], sizes: Sequence[int], block: Block, rows: np.ndarray
+    ) -> np.ndarray:
+        """Return the table place of each row's leaf; the trees take ``sizes`` rows in turn."""
         nodes = np.searchsorted(self.tree, trees).repeat(sizes)
         for _ in range(self._depth[np.searchsorted(self.tree, trees, "right") - 1].max()):
             bins = block.bins_at(rows, self._feature.take(nodes))
-            right = (bins >= self._bin.take(nodes)) | ((bins == 0) & self._missing_right.take(nodes))
+            right = bins >= self._bin.take(nodes)
+            right |= (bins == 0) & self._missing_right.take(nodes)
             nodes = self._left.take(nodes) + right
         return nodes
 
     def predict(self, tree: int, block: Block) -> np.ndarray:
         """Return what one tree adds to the margin of every row."""
-        return self.value.take(self.leaves([tree], block.n_rows, block, np.arange(block.n_rows)))
+        return self.value.take(self.leaves([tree], [block.n_rows], block, np.arange(block.n_rows)))

@@ -106,4 +106,5 @@ def best_splits(
     left = np.where(missing_right[best], without_missing[:, best], with_missing[:, best])
     rule = (feature[best], codes[best] % (1 << FEATURE_SHIFT), missing_right[best])
     gain = (scores - score(total))[best]
-    return np.rec.fromarrays([codes[best] >> NODE_SHIFT, *rule, gain, *total[:, best], *left], SPLIT)
+    fields = [codes[best] >> NODE_SHIFT, *rule, gain, *total[:, best], *left]
+    return np.rec.fromarrays(fields, SPLIT)

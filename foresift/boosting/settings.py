@@ -21,6 +21,8 @@ class BoostSettings:
     ``min_child_weight`` is the least sum of second derivatives in a leaf, ``min_gain`` what a
     split must exceed, and ``l2`` the penalty on leaf values. Each tree sees ``row_share`` of
     the rows and ``feature_share`` of the features. Positive rows weigh ``positive_weight``.
+    Before the first tree, every row has the probability ``base_score``; by default that is the
+    weighted share of positive rows.
     """
 
     loss: Literal["logistic", "exponential"] = "logistic"
@@ -34,6 +36,7 @@ class BoostSettings:
     row_share: float = 1.0
     feature_share: float = 1.0
     positive_weight: float = 1.0
+    base_score: float | None = None
     seed: int = 1
 
     def __post_init__(self) -> None:
@@ -59,8 +62,10 @@ class BoostSettings:
         return 2.0 if self.loss == "exponential" else 1.0
 
     def base_margin(self, positives: int, negatives: int) -> float:
-        """Return the best constant margin; half a row per class keeps it finite."""
+        """Return the margin to start from; half a row per class keeps it finite."""
         odds = (self.positive_weight * positives + 0.5) / (negatives + 0.5)
+        if self.base_score is not None:
+            odds = self.base_score / (1 - self.base_score)
         return math.log(odds) / self.odds_scale
 
     def probabilities(self, margins: np.ndarray) -> np.ndarray:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from foresift.boosting.booster import Booster, Stage
 from foresift.boosting.ensemble import BoostedModel
-from foresift.models.matrix import FeatureMatrix
 from foresift.boosting.settings import HOLDOUT, BoostSettings, Fit
+from foresift.models.matrix import FeatureMatrix
 from foresift.operators.bounded import local_table
 from foresift.operators.metrics import binary_metrics, roc_auc
 from foresift.operators.sampling import stratified_folds
@@ -81,7 +81,7 @@ class Training:
         return self.model.first_trees(self.verdict.best_round) if self.verdict else self.model
 
     def curve(self) -> DataFrame:
-        """List the main model's metrics per ``round_no``, for the ``series`` "fit" and "holdout"."""
+        """List the main model's metrics per ``round_no``, for "fit" and "holdout" rows."""
         main = self.history[self.history["fit_no"] == 0]
         return self._report(main, self.metrics, {False: "fit", True: "holdout"})
 
@@ -109,7 +109,7 @@ class Training:
 def assign_folds(
     matrix: FeatureMatrix, n_folds: int, seed: int, holdout: Column | None = None
 ) -> FeatureMatrix:
-    """Keep the labelled rows, with a ``fold``: ``HOLDOUT``, 1 to ``n_folds``, or 0 without folds."""
+    """Keep the labelled rows, with a ``fold``: ``HOLDOUT``, 1 to ``n_folds``, or else 0."""
     labelled = matrix.rows.where(F.col("label").isNotNull())
     held = F.lit(False) if holdout is None else holdout
     marked = labelled.withColumn("fold", F.when(held, HOLDOUT).otherwise(0))

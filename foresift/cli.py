@@ -1,4 +1,4 @@
-"""Run one job and write its result, beside whatever else it delivers, into an output folder."""
+"""Run one job. Its result is written as Parquet on request, or else its first rows are shown."""
 
 import argparse
 import dataclasses
@@ -12,10 +12,6 @@ from typing import Any, get_args, get_origin
 from foresift.jobs import all_jobs
 from foresift.session import build_session
 from foresift.sources.inputs import Inputs
-from foresift.sources.outputs import write_outputs
-
-# These jobs maintain a table in the output folder, run after run, and their result is that table.
-MAINTAINING_PREFIXES, MAINTAINING_SUFFIXES = ("stream_",), ("_upsert", "_ingest")
 
 
 def _option_type(annotation: Any) -> dict[str, Any]:
@@ -27,19 +23,22 @@ def _option_type(annotation: Any) -> dict[str, Any]:
         return {"nargs": "+", **_option_type(arguments[0])}
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
-    return {"type": {date: date.fromisoformat, Mapping: json.loads}.get(origin or annotation, annotation)}
+    parsers = {date: date.fromisoformat, Mapping: json.loads}
+    return {"type": parsers.get(origin or annotation, annotation)}
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
-    parser.add_argument("--output", required=True, help="folder to write into")
+    parser.add_argument("--result", metavar="PATH", help="new folder for the result")
     for name, parameter in inspect.signature(job).parameters.items():
         if name == "source":
-            inputs = parser.add_argument_group("inputs", inspect.getdoc(Inputs))
+            inputs = parser.add_argument_group("inputs", "Raw files take the place of tables.")
             for field in dataclasses.fields(Inputs):
                 inputs.add_argument(_flag(field.name), metavar="PATH", help=field.metadata["help"])
+        elif name == "output":
+            parser.add_argument("--output", required=True, help="folder for what the job delivers")
         elif name == "rounds":
             parser.add_argument("--rounds", type=int, help="default: the model's full number")
-        elif name not in ("spark", "output"):
+        elif name != "spark":
             optional = {"default": parameter.default, "help": "default: %(default)s"}
             need = {"required": True} if parameter.default is parameter.empty else optional
             parser.add_argument(_flag(name), **need, **_option_type(parameter.annotation))
@@ -63,10 +62,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     options = vars(build_parser().parse_args(arguments))
-    name, output = options["job"], options["output"]
-    job, spark = all_jobs()[name], build_session(f"foresift {name}")
+    job, spark = all_jobs()[options["job"]], build_session(f"foresift {options['job']}")
     source = Inputs(**{field.name: options.get(field.name) for field in dataclasses.fields(Inputs)})
     known = options | {"spark": spark, "source": source}
     result = job(**{parameter: known[parameter] for parameter in inspect.signature(job).parameters})
-    if not (name.startswith(MAINTAINING_PREFIXES) or name.endswith(MAINTAINING_SUFFIXES)):
-        write_outputs(spark, output, {"result": result})
+    if options["result"]:
+        result.write.parquet(options["result"])
+    else:
+        result.show()

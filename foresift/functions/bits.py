@@ -1,17 +1,17 @@
-"""Distances between bit strings that are packed into arrays of longs."""
+"""Distances between bit strings that are packed into named array columns of longs."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def differing_bits(left: Column, right: Column, n_words: int) -> Column:
+def differing_bits(left: str, right: str, n_words: int) -> Column:
     """Count the places where two bit strings of ``n_words`` longs differ.
 
     The sum is written out word by word, which keeps it in generated code.
     """
-    return sum(F.bit_count(left[word].bitwiseXOR(right[word])) for word in range(n_words))
+    return F.expr(" + ".join(f"bit_count({left}[{i}] ^ {right}[{i}])" for i in range(n_words)))
 
 
-def hamming_distance(left: Column, right: Column, n_words: int, n_bits: int) -> Column:
+def hamming_distance(left: str, right: str, n_words: int, n_bits: int) -> Column:
     """Return the share of ``n_bits`` places where two bit strings differ."""
     return differing_bits(left, right, n_words) / n_bits

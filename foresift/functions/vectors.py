@@ -4,10 +4,10 @@ A vector is a pair of arrays. It is dense if ``indices`` is null; otherwise ``va
 the features at ``indices``, and all others are zero.
 """
 
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from foresift.functions.numbers import finite
 
@@ -34,11 +34,14 @@ def dense_values(indices: Column, values: Column, size: int) -> Column:
     return F.when(indices.isNull(), values).otherwise(filled)
 
 
+def _unchanged(structs: pa.Array) -> pa.Array:
+    return structs
+
+
 def to_ml_vector(indices: Column, values: Column, size: int) -> Column:
     """Build an MLlib vector that keeps the dense or sparse form and every bit of the values.
 
-    Spark cannot cast a struct to a vector, but its JSON reader builds one without leaving
-    the JVM.
+    Spark cannot cast a struct to a vector, but it reads the same Arrow data as either.
     """
     vector = F.struct(
         indices.isNull().cast("tinyint").alias("type"),
@@ -46,5 +49,4 @@ def to_ml_vector(indices: Column, values: Column, size: int) -> Column:
         indices.alias("indices"),
         values.alias("values"),
     )
-    holder = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), holder)["vector"]
+    return F.arrow_udf(_unchanged, VectorUDT())(vector)

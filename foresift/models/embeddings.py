@@ -15,7 +15,7 @@ MIN_PARTITION_WORDS = 10_000
 
 @dataclass(frozen=True)
 class WordVectors:
-    """Each ``word`` with its count ``n`` and ``vector``, and the documents with their ``vector``."""
+    """Each ``word`` with its count ``n`` and ``vector``, and the documents with theirs."""
 
     words: DataFrame
     documents: DataFrame
@@ -31,7 +31,7 @@ def fit_word_vectors(
     n_words = counts.agg(F.sum("n")).first()[0]
     if not n_words:
         zeros = F.array_repeat(F.lit(0.0), size)
-        return WordVectors(counts.withColumn("vector", zeros), documents.withColumn("vector", zeros))
+        return WordVectors(*(table.withColumn("vector", zeros) for table in (counts, documents)))
     # MLlib trains in a single task unless it is told otherwise.
     n_tasks = min(math.ceil(n_words / MIN_PARTITION_WORDS), shuffle_partitions(counts.sparkSession))
     model = Word2Vec(

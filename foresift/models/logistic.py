@@ -1,32 +1,33 @@
 """Regularized logistic regression on MLlib vectors."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+import logging
+
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foresift.functions.numbers import sigmoid, threshold_label
 
+logger = logging.getLogger(__name__)
 
-def fit_logistic(
-    df: DataFrame, max_iterations: int = 10, l2: float = 0.01
-) -> LogisticRegressionModel:
-    """Fit on the ``features`` of the rows with ``label`` 0 or 1, with an intercept.
-
-    The penalty applies to standardized coefficients, so the features' scales do not matter.
-    """
-    estimator = LogisticRegression(
-        maxIter=max_iterations, regParam=l2, family="binomial", probabilityCol="", predictionCol=""
-    )
-    return estimator.fit(df.where(F.col("label").isin(0, 1)))
 
+def logistic_scores(
+    train: DataFrame, test: DataFrame, max_iterations: int = 10, l2: float = 0.01
+) -> DataFrame:
+    """Add ``margin``, ``probability`` of class 1 and a 0/1 ``prediction`` to the ``test`` rows.
 
-def score_logistic(df: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Add each row's ``margin``, ``probability`` of class 1 and 0/1 ``prediction``."""
-    margin = vector_to_array(F.col("rawPrediction"))[1]
-    return (
-        model.transform(df)
-        .select(*df.columns, margin.alias("margin"))
-        .withColumn("probability", sigmoid(F.col("margin")))
-        .withColumn("prediction", threshold_label(F.col("probability"), 0.5))
-    )
+    The model is fitted, with an intercept, on the ``features`` of the ``train`` rows with
+    ``label`` 0 or 1. The penalty applies to standardized coefficients, so scales do not matter.
+    """
+    labelled = train.where(F.col("label").isin(0, 1))
+    if labelled.isEmpty():
+        logger.warning("There are no labelled rows to learn from; all scores will be equal.")
+        scored = test.withColumn("margin", F.lit(0.0))
+    else:
+        estimator = LogisticRegression(maxIter=max_iterations, regParam=l2, family="binomial")
+        margin = vector_to_array(F.col("rawPrediction"))[1].alias("margin")
+        scored = estimator.fit(labelled).transform(test).select(*test.columns, margin)
+    probability = sigmoid(F.col("margin"))
+    prediction = threshold_label(probability, 0.5)
+    return scored.withColumns({"probability": probability, "prediction": prediction})

@@ -12,6 +12,7 @@ from foresift.functions.vectors import to_ml_vector
 from foresift.operators.bounded import local_table
 
 FEATURE_COLUMNS = ("numbers", "indices", "counts")
+MAX_BROADCAST_NAMES = 200_000
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,8 @@ class FeatureMatrix:
         """List the cells that are not zero by name; a missing number has a null ``cell_value``."""
         entries = F.inline(F.arrays_zip(self._indices(), self._values()))
         cells = self.rows.select(self.key, entries.alias("feature_index", "cell_value"))
-        named = cells.where(~F.col("cell_value").eqNullSafe(0)).join(self.names, "feature_index")
+        names = F.broadcast(self.names) if self.n_features <= MAX_BROADCAST_NAMES else self.names
+        named = cells.where(~F.col("cell_value").eqNullSafe(0)).join(names, "feature_index")
         return named.select(self.key, "feature_index", "feature", "cell_value")
 
     def vectors(self) -> DataFrame:
@@ -66,7 +68,8 @@ def assemble_features(
     With a vocabulary ``terms`` (``term_index`` from 0, and ``term``), ``df`` must have the
     ``indices`` and ``counts`` of ``document_term_matrix``. Nothing is imputed.
     """
-    names = local_table(df.sparkSession, list(enumerate(dense)), "feature_index int, feature string")
+    numbered = list(enumerate(dense))
+    names = local_table(df.sparkSession, numbered, "feature_index int, feature string")
     indices = counts = F.array().cast("array<int>")
     n_features = len(dense)
     if terms is not None:

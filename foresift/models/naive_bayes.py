@@ -1,5 +1,6 @@
 """Gaussian naive Bayes for a 0/1 label: one aggregation to fit, one expression to score."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from foresift.functions.numbers import sigmoid
 from foresift.operators.bounded import local_table
 
+logger = logging.getLogger(__name__)
+
 VARIANCE_SMOOTHING = 1e-9
 MOMENTS_SCHEMA = "label int, n_rows bigint, feature string, mean double, variance double"
 
@@ -46,6 +49,8 @@ class NaiveBayesModel:
             .to_pandas()
         )
         overall, classes = moments[moments["label"].isna()], moments.dropna(subset="label")
+        if classes.empty:
+            logger.warning("There are no labelled rows to learn from; all scores will be equal.")
         floor = VARIANCE_SMOOTHING * overall["variance"].max()
         return cls(classes.assign(variance=classes["variance"] + floor))
 

@@ -8,10 +8,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foresift.models.topic_bound import document_bound, topic_bound
 from foresift.operators.bounded import local_table
 from foresift.operators.terms import CountVectors, count_vectorize_repeatably
 from foresift.session import materialize
 
+COLLAPSED_SHARE = 0.95
+MAX_STARTS = 3
+
 
 def _n_known_tokens() -> Column:
     return F.aggregate(F.unwrap_udt("counts")["values"], F.lit(0.0), lambda total, n: total + n)
@@ -51,39 +55,47 @@ class TopicModel:
             mixture = F.when(_n_known_tokens() > 0, vector_to_array(F.col("topicDistribution")))
         main = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")
         mixed = documents.withColumn("mixture", mixture).withColumn("main_topic", main)
-        return mixed.drop("counts", "topicDistribution")
+        return mixed.drop("topicDistribution")
 
     def quality(self) -> DataFrame:
-        """Bound the corpus's ``log_likelihood`` from below and its ``log_perplexity`` from above."""
-        documents = self.corpus.documents
-        bound = F.lit(self.lda.logLikelihood(documents) if self.lda else None).cast("double")
-        n_tokens = F.coalesce(F.sum(_n_known_tokens().cast("long")), F.lit(0))
-        return documents.agg(
+        """Bound the corpus's ``log_likelihood`` from below, and ``log_perplexity`` from above."""
+        documents, bound = self.mixtures(), F.lit(None).cast("double")
+        if self.lda:
+            bound = F.sum(document_bound(self.lda, "counts", "mixture")) + topic_bound(self.lda)
+        n_tokens = F.zeroifnull(F.sum(_n_known_tokens().cast("long")))
+        totals = documents.agg(
             F.count("*").alias("n_documents"),
             n_tokens.alias("n_tokens"),
             F.lit(len(self.corpus.terms)).alias("n_terms"),
             bound.alias("log_likelihood"),
-            F.try_divide(-bound, n_tokens).alias("log_perplexity"),
         )
+        return totals.withColumn("log_perplexity", -F.try_divide("log_likelihood", "n_tokens"))
 
     def _table(self, data: pd.DataFrame | list[tuple], schema: str) -> DataFrame:
         return local_table(self.corpus.documents.sparkSession, data, schema)
 
 
+def _has_collapsed(lda: LDAModel) -> bool:
+    masses = lda.topicsMatrix().toArray().sum(axis=0)
+    return masses.max() > COLLAPSED_SHARE * masses.sum()
+
+
 def fit_topics(
     documents: DataFrame, tokens: str, n_topics: int = 10, iterations: int = 5, seed: int = 1
 ) -> TopicModel:
-    """Fit topics on the counts of the most frequent terms; every iteration reads all documents."""
+    """Fit topics on the counts of the most frequent terms; every iteration reads all documents.
+
+    After an unlucky start one topic swallows all others for good, and the fit starts over.
+    """
     corpus = count_vectorize_repeatably(materialize(documents), tokens)
     if not corpus.terms:
         return TopicModel(corpus, None)
     # MLlib's defaults take tiny steps on 5% samples and would hardly leave the random start.
     estimator = LDA(
-        featuresCol="counts",
-        k=n_topics,
-        maxIter=iterations,
-        seed=seed,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
+        featuresCol="counts", k=n_topics, maxIter=iterations, subsamplingRate=1, learningOffset=1
     )
-    return TopicModel(corpus, estimator.fit(corpus.documents))
+    for start in range(MAX_STARTS):
+        lda = estimator.setSeed(seed + start).fit(corpus.documents)
+        if not _has_collapsed(lda):
+            break
+    return TopicModel(corpus, lda)

@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foresift.functions.tokens import or_empty
-from foresift.session import materialize, shuffle_partitions
+from foresift.session import materialize, spread
 
-MAX_INLINE_RULES = 1_000
+MAX_INLINE_RULES = 100
 
 
 @dataclass(frozen=True)
 class Itemsets:
-    """Frequent sets, as an ascending ``itemset`` and its ``n_baskets``, out of ``total`` baskets."""
+    """Frequent sets, as an ascending ``itemset`` and its ``n_baskets`` out of a ``total``."""
 
     counts: DataFrame
     total: int
@@ -61,17 +61,12 @@ class Itemsets:
 
 def mine_itemsets(baskets: DataFrame, items: str, min_support: float) -> Itemsets:
     """Find every set of items that at least ``min_support`` of the non-null baskets contain."""
-    sets = baskets.where(F.col(items).isNotNull()).select(
-        F.array_distinct(F.array_compact(items)).alias("items")
-    )
-    total = sets.count()
+    listed = baskets.select(items).where(F.col(items).isNotNull())
+    sets = spread(listed).select(F.array_distinct(F.array_compact(items)).alias("items"))
+    total = listed.count()
     min_count = max(math.ceil(total * Fraction(str(min_support))), 1)
     # MLlib rounds support × total up in floating point; aiming half a basket lower is exact.
-    miner = FPGrowth(
-        minSupport=(min_count - 0.5) / max(total, 1),
-        numPartitions=shuffle_partitions(baskets.sparkSession),
-    )
-    found = miner.fit(sets).freqItemsets
+    found = FPGrowth(minSupport=(min_count - 0.5) / max(total, 1)).fit(sets).freqItemsets
     counts = found.select(F.sort_array("items").alias("itemset"), F.col("freq").alias("n_baskets"))
     return Itemsets(materialize(counts), total)
 
@@ -86,8 +81,8 @@ def recommend_items(baskets: DataFrame, key: str, items: str, rules: DataFrame)
     sets = baskets.select(key, or_empty(F.array_compact(items)).alias("items"))
 
     def applies(rule: Column) -> Column:
-        lacking = F.array_except(rule["antecedent"], "items")
-        return (F.array_size(lacking) == 0) & ~F.array_contains("items", rule["consequent"])
+        earned = F.forall(rule["antecedent"], lambda item: F.array_contains("items", item))
+        return ~F.array_contains("items", rule["consequent"]) & earned
 
     if rules.count() <= MAX_INLINE_RULES:
         with_rules = sets.withColumn("rules", rules.agg(F.collect_list("rule")).scalar())

@@ -60,7 +60,7 @@ def _join_parents(edges: DataFrame) -> DataFrame:
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Map each linked ``node``, except the smallest of its ``component``, to that smallest."""
-    edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))
+    edges = links.select(F.greatest(left, right), F.least(left, right)).toDF("node", "parent")
     unsettled = (F.col("n_parents") > 0) & (F.col("degree") > 1)
     while True:
         edges = materialize(edges.distinct().mapInArrow(_contract_locally, edges.schema))

@@ -1,15 +1,7 @@
-"""Exact and near duplicates among image fingerprints.
+"""Exact and near duplicates among images.
 
 Equal fingerprints are collapsed first, so a picture that is used a million times is searched
-once. Near ones are found by equi-joins on keys that no near pair can avoid sharing:
-
-* If at most t bits differ among w words, then some word differs in at most r = t // w bits
-  (Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index hashing", 2012).
-* A family of 2^(r+1) - 1 masks has, for any r bits, a mask that hides them all (Pagh,
-  "Locality-sensitive hashing without false negatives", 2016).
-
-With the defaults this gives 210 keys of about 34 bits each. Plain bands would have 20 bits, and
-unrelated images would meet in them thousands of times as often.
+once. Images come back in only where the result has a row for each.
 """
 
 from dataclasses import dataclass
@@ -17,62 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foresift.functions.bits import differing_bits
-from foresift.operators.components import connected_components
-from foresift.operators.images import WORD_BITS, Grid
+from foresift.functions.bits import differing_bits, hamming_distance
+from foresift.operators.images import Grid
 from foresift.operators.joins import join_skewed
-from foresift.operators.pairs import pairs_across, pairs_within, shared_groups, suffixed
+from foresift.operators.near_search import NearSearch
+from foresift.operators.pairs import pairs_across, pairs_within, shared_groups
 from foresift.session import materialize
 
 
-def covering_masks(radius: int) -> list[int]:
-    """Return masks of a word such that any ``radius`` bits all lie outside one of them."""
-    n_masks = 2 ** (radius + 1) - 1
-    return [
-        sum(1 << bit for bit in range(WORD_BITS) if ((bit % n_masks + 1) & code).bit_count() % 2)
-        for code in range(1, n_masks + 1)
-    ]
-
-
-@dataclass(frozen=True)
-class NearSearch:
-    """What counts as near: strictly less than ``max_distance`` of the bits differ.
-
-    A search that is not ``complete`` uses one mask per word, a seventh of the keys by default.
-    It then misses about 0.3% of the pairs right at the limit, and hardly any closer ones.
-    """
-
-    max_distance: float = 0.05
-    complete: bool = True
-    grid: Grid = Grid()
-
-    def keys(self, prints: DataFrame) -> DataFrame:
-        """List every fingerprint's search keys as ``group``, with its own group as ``member``."""
-        masks = covering_masks(self.grid.bits_under(self.max_distance) // self.grid.n_words)
-        masked = prints.select("group", F.posexplode("fingerprint").alias("place", "word")).withColumn(
-            "mask", F.explode(F.lit(masks if self.complete else masks[:1]))
-        )
-        key = F.xxhash64("place", "mask", F.col("word").bitwiseAND(F.col("mask")))
-        return masked.select(key.alias("group"), F.col("group").alias("member"))
-
-    def verify(self, candidates: DataFrame, prints: DataFrame) -> DataFrame:
-        """Keep the pairs of ``member_a`` and ``member_b`` that are near, once each, as links."""
-        ends = ("member_a", "member_b")
-        bits = differing_bits(F.col("fingerprint_a"), F.col("fingerprint_b"), self.grid.n_words)
-        return (
-            candidates.select(F.least(*ends).alias("group_a"), F.greatest(*ends).alias("group_b"))
-            .distinct()
-            .join(suffixed(prints, "a"), "group_a")
-            .join(suffixed(prints, "b"), "group_b")
-            .select("group_a", "size_a", "group_b", "size_b", bits.alias("differing_bits"))
-            .where(F.col("differing_bits") <= self.grid.bits_under(self.max_distance))
-        )
-
-    def links(self, prints: DataFrame) -> DataFrame:
-        """Link the groups whose distinct fingerprints are near."""
-        return self.verify(pairs_within(shared_groups(self.keys(prints))), prints)
-
-
 @dataclass(frozen=True)
 class CopyGroups:
     """Images grouped by equal fingerprint. A ``group`` is named after its smallest image.
@@ -139,7 +83,7 @@ class CopyGroups:
 
     def clusters(self, search: NearSearch = NearSearch()) -> DataFrame:
         """Give each ``member`` its ``cluster`` of chained near duplicates, and ``cluster_size``."""
-        components = connected_components(search.links(self.prints), "group_a", "group_b")
+        components = search.components(self.prints)
         groups = self.prints.join(components.toDF("group", "cluster"), "group", "left").select(
             "group", "size", F.coalesce("cluster", "group").alias("cluster")
         )
@@ -150,14 +94,16 @@ class CopyGroups:
 
 
 def distances_within(hashes: DataFrame, by: str, key: str, grid: Grid = Grid()) -> DataFrame:
-    """Count the ``differing_bits`` of each pair of images that share a non-null ``by``."""
+    """Give ``differing_bits`` and ``distance`` for all pairs of images with one non-null ``by``."""
     rows = hashes.where(F.col(by).isNotNull()).select(
         F.col(by).alias("group"), F.struct(key, "fingerprint").alias("member")
     )
     a, b = F.col("member_a"), F.col("member_b")
+    compared = ("member_a.fingerprint", "member_b.fingerprint", grid.n_words)
     return pairs_within(shared_groups(materialize(rows))).select(
         F.col("group_a").alias(by),
         F.least(a[key], b[key]).alias("member_a"),
         F.greatest(a[key], b[key]).alias("member_b"),
-        differing_bits(a["fingerprint"], b["fingerprint"], grid.n_words).alias("differing_bits"),
+        differing_bits(*compared).alias("differing_bits"),
+        hamming_distance(*compared, grid.n_bits).alias("distance"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foresift.operators.joins import join_skewed
-from foresift.session import shuffle_partitions
+from foresift.session import materialize, shuffle_partitions
 
 TILE_MEMBERS = 256
 
@@ -19,10 +19,10 @@ def suffixed(df: DataFrame, suffix: str) -> DataFrame:
     return df.toDF(*(f"{name}_{suffix}" for name in df.columns))
 
 
-def shared_groups(rows: DataFrame) -> DataFrame:
-    """Add ``size`` to rows of ``group`` and ``member``, dropping members that are alone."""
-    sizes = rows.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return join_skewed(rows, sizes, ["group"], "size")
+def shared_groups(rows: DataFrame, *figures: Column) -> DataFrame:
+    """Add ``size`` and other group aggregates to member rows, dropping members that are alone."""
+    groups = rows.groupBy("group").agg(F.count("*").alias("size"), *figures)
+    return join_skewed(rows, materialize(groups.where(F.col("size") > 1)), ["group"], "size")
 
 
 def _n_tiles(size: str) -> Column:
@@ -31,20 +31,26 @@ def _n_tiles(size: str) -> Column:
 
 def _tiles(members: DataFrame) -> DataFrame:
     tile = F.pmod(F.xxhash64("member"), _n_tiles("size")).alias("tile")
-    return members.groupBy("group", "size", tile).agg(F.collect_list("member").alias("members"))
+    tiles = members.groupBy("group", "size", tile).agg(F.collect_list("member").alias("members"))
+    return materialize(tiles)
 
 
-def _pair_with_tiles(left_tiles: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Pair the members of each left tile with those of the tiles of its ``group_b``."""
-    same_group = F.col("group_a") == F.col("group_b")
-    partners = F.sequence(F.when(same_group, F.col("tile_a")).otherwise(0), _n_tiles("size_b") - 1)
-    same_tile = same_group & (F.col("tile_a") == F.col("tile_b"))
+def _meet_tiles(left_tiles: DataFrame, tiles: DataFrame, first_tile: Column) -> DataFrame:
+    """Put beside each left tile every tile of its ``group_b`` from ``first_tile`` on."""
+    partners = F.explode(F.sequence(first_tile, _n_tiles("size_b") - 1))
     # The partition count is fixed: few bytes go in, and Spark would merge the tasks.
     return (
-        left_tiles.withColumn("tile_b", F.explode(partners))
+        left_tiles.where(first_tile < _n_tiles("size_b"))
+        .withColumn("tile_b", partners)
         .repartition(shuffle_partitions(tiles.sparkSession), "group_b", "tile_b")
-        .join(suffixed(tiles, "b"), ["group_b", "tile_b"])
-        .withColumn("member_a", F.explode("members_a"))
+        .join(suffixed(tiles.drop("size"), "b"), ["group_b", "tile_b"])
+    )
+
+
+def _member_pairs(tile_pairs: DataFrame) -> DataFrame:
+    same_tile = (F.col("group_a") == F.col("group_b")) & (F.col("tile_a") == F.col("tile_b"))
+    return (
+        tile_pairs.withColumn("member_a", F.explode("members_a"))
         .withColumn("member_b", F.explode("members_b"))
         .where(~same_tile | (F.col("member_a") < F.col("member_b")))
         .drop("tile_a", "tile_b", "members_a", "members_b")
@@ -54,8 +60,10 @@ def _pair_with_tiles(left_tiles: DataFrame, tiles: DataFrame) -> DataFrame:
 def pairs_within(members: DataFrame) -> DataFrame:
     """List each pair of a group's distinct members once, as ``member_a`` and ``member_b``."""
     tiles = _tiles(members)
-    own_group = {"group_b": F.col("group_a"), "size_b": F.col("size_a")}
-    return _pair_with_tiles(suffixed(tiles, "a").withColumns(own_group), tiles.drop("size"))
+    mirrored = {f"{name}_b": F.col(f"{name}_a") for name in tiles.columns}
+    own = suffixed(tiles, "a").withColumns(mirrored)
+    later = _meet_tiles(own.drop("tile_b", "members_b"), tiles, F.col("tile_a") + 1)
+    return _member_pairs(own.unionByName(later))
 
 
 def pairs_across(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -63,6 +71,8 @@ def pairs_across(members: DataFrame, links: DataFrame) -> DataFrame:
 
     Links have ``group_a``, ``size_a``, ``group_b`` and ``size_b``. A group may link to itself.
     """
-    tiles = _tiles(members).drop("size")
-    left_tiles = links.withColumn("tile_a", F.explode(F.sequence(F.lit(0), _n_tiles("size_a") - 1)))
-    return _pair_with_tiles(left_tiles.join(suffixed(tiles, "a"), ["group_a", "tile_a"]), tiles)
+    tiles = _tiles(members)
+    wanted = links.withColumn("tile_a", F.explode(F.sequence(F.lit(0), _n_tiles("size_a") - 1)))
+    left_tiles = wanted.join(suffixed(tiles.drop("size"), "a"), ["group_a", "tile_a"])
+    first_tile = F.when(F.col("group_a") == F.col("group_b"), F.col("tile_a")).otherwise(0)
+    return _member_pairs(_meet_tiles(left_tiles, tiles, first_tile))

@@ -32,14 +32,14 @@ def with_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
         .limit(max_bounds)
         .agg(F.sort_array(F.collect_list("key")))
     )
-
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get("_bounds", passed + step - 1) < key, passed + step).otherwise(passed)
-
-    steps = F.lit([1 << power for power in reversed(range(max_bounds.bit_length()))])
-    # Declaring the result non-null spares joins on it a second search in a null filter.
-    passed = F.coalesce(F.aggregate(steps, F.lit(0), bisect), F.lit(0))
-    return df.withColumn("_bounds", bounds.scalar()).withColumn(RANGE, passed).drop("_bounds")
+    ranged = df.withColumns({"_key": key, "_bounds": bounds.scalar(), RANGE: F.lit(0)})
+    # A binary search, written out step by step so that it stays in generated code. Each step is
+    # a generator, as the optimizer would merge projections into an expression of exponential size.
+    for power in reversed(range(max_bounds.bit_length())):
+        further = f"{RANGE} + {1 << power}"
+        passed = F.expr(f"if(get(_bounds, {further} - 1) < _key, {further}, {RANGE})")
+        ranged = ranged.withColumn(RANGE, F.explode(F.array(passed)))
+    return ranged.drop("_key", "_bounds")
 
 
 def running_totals(

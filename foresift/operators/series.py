@@ -39,7 +39,8 @@ def _cut_into_pieces(
     if not long_series:
         return df.withColumns({"_home": F.lit(0), "_piece": F.lit(0)})
     home = (F.col(RANGE) / RANGES_PER_PIECE).cast("int")
-    ranged = with_ranges(df, [key, *order])
+    # With the join's null filter on both sides, they can share any shuffle that ``df`` needs.
+    ranged = with_ranges(df.where(F.col(key).isNotNull()), [key, *order])
     in_order = Window.partitionBy(key).orderBy(RANGE)
     within_history = Window.partitionBy(key).orderBy("start").rangeBetween(0, history)
     # Only a range's last series runs on into later ranges: at most one row per range.

@@ -12,6 +12,7 @@ from foresift.operators.ranking import ranked_values
 from foresift.session import materialize
 
 WHISKER_REACH = 1.5
+SKETCH_TEAMS = 512
 
 
 def profile_columns(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -164,7 +165,18 @@ def approx_frequent_items(df: DataFrame, item: str, share: float, error: float)
     reported_share = share - error / 2
     # A frequent-items sketch that tracks m items errs by less than 3.5 / m of the total.
     n_reported, n_tracked = round(1 / (share - error)) + 1, round(7 / error) + 1
-    top = F.call_function("approx_top_k", F.col(item), F.lit(n_reported), F.lit(n_tracked))
-    sketched = df.where(F.col(item).isNotNull()).agg(F.count("*").alias("total"), top.alias("top"))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(item), F.lit(n_tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(n_tracked))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(n_reported))
+    # Merging in two steps keeps one task from receiving a sketch from every other. The second
+    # step is grouped too, because Spark cannot combine an empty set of sketches.
+    sketched = (
+        df.where(F.col(item).isNotNull())
+        .withColumn("_team", F.spark_partition_id() % SKETCH_TEAMS)
+        .groupBy("_team")
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
+        .groupBy(F.lit("all"))
+        .agg(F.sum("n").alias("total"), top.alias("top"))
+    )
     estimates = sketched.select(F.inline("top").alias(item, "estimate"), "total")
     return estimates.where(F.col("estimate") >= reported_share * F.col("total"))

@@ -57,7 +57,7 @@ def keyword_matrix(spark: SparkSession, source: Source) -> FeatureMatrix:
 
 
 def with_roles(matrix: FeatureMatrix) -> FeatureMatrix:
-    """Add ``role``: in key order the labelled rows are "fit", then "holdout"; others "unlabelled"."""
+    """Add ``role``: "fit" and then "holdout" for labelled rows in key order, else "unlabelled"."""
     labelled = F.col("label").isNotNull()
     keys = ordered_split(matrix.rows.where(labelled).select(KEY), KEY, FIT_SHARE)
     last_fit = keys.where(F.col("role") == "fit").agg(F.max(KEY)).first()[0]

@@ -8,12 +8,12 @@ gives a model the full number of rounds in its settings.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foresift.functions.numbers import threshold_label
 from foresift.boosting.ensemble import BoostedModel
-from foresift.models.matrix import FeatureMatrix
-from foresift.models.naive_bayes import NaiveBayesModel
 from foresift.boosting.settings import TRIAL_ROUNDS, BoostSettings
 from foresift.boosting.training import EarlyStopping, train
+from foresift.functions.numbers import threshold_label
+from foresift.models.matrix import FeatureMatrix
+from foresift.models.naive_bayes import NaiveBayesModel
 from foresift.operators.metrics import sweep_cutoffs
 from foresift.operators.ranking import top_k
 from foresift.operators.statistics import column_totals, profile_columns
@@ -21,20 +21,23 @@ from foresift.plans import campaign_matrices as matrices
 from foresift.plans.campaign_features import KEY, LENGTHS, PIECES, is_labelled, text_sizes
 from foresift.session import materialize
 from foresift.sources.inputs import Source, load_table
-from foresift.sources.outputs import write_outputs
+from foresift.sources.outputs import in_few_files, require_unused, write_outputs
 
 # The tuned settings of each model.
 LOG_LOSS_MODEL = BoostSettings(rounds=500, rate=0.3, max_depth=3, max_splits=5)
 EXPONENTIAL_MODEL = BoostSettings("exponential", rounds=583, rate=0.03, max_depth=3, max_splits=5)
-DEEP_MODEL = BoostSettings(rounds=500, rate=0.01, max_depth=15, row_share=0.6, feature_share=0.6)
 MAIN_MODEL = BoostSettings(
     rounds=100, rate=0.025, min_child_weight=5, l2=0.01, row_share=0.8, feature_share=0.8
 )
 REFITTED_MODEL = BoostSettings(
     rounds=5_000, rate=0.025, min_child_weight=5, row_share=0.8, feature_share=0.8
 )
+# These two are steered by their error at 0.5, which moves at once only if they start there.
+DEEP_MODEL = BoostSettings(
+    rounds=500, rate=0.01, max_depth=15, row_share=0.6, feature_share=0.6, base_score=0.5
+)
 KEYWORD_MODEL = BoostSettings(
-    rounds=1_000, rate=0.025, min_child_weight=5, row_share=0.7, feature_share=0.7
+    rounds=1_000, rate=0.025, min_child_weight=5, row_share=0.7, feature_share=0.7, base_score=0.5
 )
 # The probability above which the main model predicts the expected share of successes.
 TUNED_CUTOFF = 0.3432834
@@ -75,7 +78,8 @@ def _predict(matrix: FeatureMatrix, model: BoostedModel, cutoff: float) -> DataF
 
 def _deliver(output: str | None, scored: DataFrame, **reports: DataFrame) -> None:
     predictions = scored.where(is_test()).select(KEY, F.col("predicted").alias("final_status"))
-    write_outputs(scored.sparkSession, output, {"predictions.csv": predictions, **reports})
+    tables = {"predictions.csv": in_few_files(predictions), **reports}
+    write_outputs(scored.sparkSession, output, tables)
 
 
 def _success_rate(scored: DataFrame) -> DataFrame:
@@ -89,8 +93,7 @@ def campaign_naive_bayes_job(
     campaigns = load_table(spark, source, "campaigns")
     scored = predict_by_size(campaigns, fit_size_model(campaigns))
     shapes = profile_columns(campaigns, ["split"]).select("split", "row_count", "column_count")
-    predictions = scored.select(KEY, "final_status")
-    write_outputs(spark, output, {"predictions.csv": predictions, "inputs": shapes.distinct()})
+    _deliver(output, scored.withColumn("predicted", scored.final_status), inputs=shapes.distinct())
     return scored.select(KEY, "probability", "final_status")
 
 
@@ -101,6 +104,7 @@ def campaign_log_loss_boost_job(
     rounds: int | None = TRIAL_ROUNDS,
 ) -> DataFrame:
     """Predict success from sentiment, timing and daily goal with small trees and a holdout."""
+    require_unused(spark, output)
     matrix = matrices.with_roles(matrices.graded_matrix(spark, source, matrices.BASIC_FEATURES))
     settings = LOG_LOSS_MODEL.limited_to(rounds)
     training = train(matrix, settings, holdout=matrices.is_holdout(), metrics=["deviance"])
@@ -118,6 +122,7 @@ def campaign_exponential_boost_job(
     rounds: int | None = TRIAL_ROUNDS,
 ) -> DataFrame:
     """Predict success with the AdaBoost loss, checked on a holdout and on three folds."""
+    require_unused(spark, output)
     matrix = matrices.with_roles(matrices.graded_matrix(spark, source, matrices.BROAD_FEATURES))
     settings, holdout = EXPONENTIAL_MODEL.limited_to(rounds), matrices.is_holdout()
     training = train(matrix, settings, n_folds=3, holdout=holdout, metrics=["exponential_loss"])
@@ -141,6 +146,7 @@ def campaign_deep_boost_job(
     rounds: int | None = TRIAL_ROUNDS,
 ) -> DataFrame:
     """Predict success with deep trees that also see the calendar month of every time."""
+    require_unused(spark, output)
     matrix = matrices.graded_matrix(spark, source, matrices.CALENDAR_FEATURES)
     stopping = EarlyStopping("error_rate", patience=15)
     model = train(matrix, DEEP_MODEL.limited_to(rounds), stopping=stopping).model
@@ -158,6 +164,7 @@ def campaign_success_job(
     cutoff: float = TUNED_CUTOFF,
 ) -> DataFrame:
     """Predict success with the main model on 22 features, and save the model for later use."""
+    require_unused(spark, output)
     matrix = matrices.main_matrix(spark, source)
     model = fit_main_model(matrix, rounds)
     scored = _predict(matrix, model, cutoff)
@@ -181,7 +188,8 @@ def campaign_scoring_job(
     cutoff: float = TUNED_CUTOFF,
 ) -> DataFrame:
     """Predict new campaigns with the model that ``campaign_success_job`` left in ``trained``."""
-    scored = _predict(matrices.main_matrix(spark, source), BoostedModel.load(spark, trained), cutoff)
+    model = BoostedModel.load(spark, trained)
+    scored = _predict(matrices.main_matrix(spark, source), model, cutoff)
     _deliver(output, scored)
     return scored.select(KEY, "split", "probability", "predicted")
 
@@ -193,6 +201,7 @@ def campaign_cv_refit_job(
     rounds: int | None = TRIAL_ROUNDS,
 ) -> DataFrame:
     """Predict success with as many trees as five-fold cross-validated AUC calls for."""
+    require_unused(spark, output)
     matrix, settings = matrices.main_matrix(spark, source), REFITTED_MODEL.limited_to(rounds)
     stopping = EarlyStopping("auc", patience=40)
     training = train(matrix, settings, n_folds=5, metrics=["error_rate"], stopping=stopping)
@@ -210,6 +219,7 @@ def campaign_keyword_boost_job(
     rounds: int | None = TRIAL_ROUNDS,
 ) -> DataFrame:
     """Predict success from keyword terms and sizes, with cross-validated error as the guide."""
+    require_unused(spark, output)
     matrix, settings = matrices.keyword_matrix(spark, source), KEYWORD_MODEL.limited_to(rounds)
     training = train(matrix, settings, n_folds=5, stopping=EarlyStopping("error_rate", patience=40))
     model = training.best_model()

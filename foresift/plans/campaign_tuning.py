@@ -6,10 +6,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foresift.functions.numbers import log_scale, threshold_label
 from foresift.boosting.settings import TRIAL_ROUNDS, BoostSettings
 from foresift.boosting.training import EarlyStopping, Training, train
 from foresift.boosting.tuning import Axes, grid_search
+from foresift.functions.numbers import log_scale, threshold_label
 from foresift.operators.columns import unpivot_metrics
 from foresift.operators.metrics import label_by_target_rate
 from foresift.plans import campaign_matrices as matrices
@@ -17,7 +17,7 @@ from foresift.plans.campaign_features import KEY, MAIN_FEATURES
 from foresift.plans.campaign_models import LOG_LOSS_MODEL, fit_main_model, is_test
 from foresift.session import materialize
 from foresift.sources.inputs import Source
-from foresift.sources.outputs import write_outputs
+from foresift.sources.outputs import require_unused, write_outputs
 
 SHALLOW_MODEL = BoostSettings(rounds=100, rate=0.01, max_depth=3)
 SEARCHED_MODEL = BoostSettings(rounds=1_000, min_gain=1)
@@ -139,6 +139,7 @@ def campaign_grid_search_job(
     n_folds: int = 5,
 ) -> DataFrame:
     """Rate a grid of boosting settings by cross-validated AUC, then refit and save the best."""
+    require_unused(spark, output)
     settings = SEARCHED_MODEL.limited_to(rounds)
     search = grid_search(matrices.main_matrix(spark, source), settings, grid, n_folds)
     write_outputs(spark, output, {"fold_scores": search.fold_scores, **search.model.tables()})

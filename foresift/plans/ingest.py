@@ -46,7 +46,8 @@ def campaign_csv_ingest(
 ) -> DataFrame:
     """Load campaign CSV files into a typed table, and put invalid records in quarantine."""
     files = spread(load_files(spark, source, "campaign_csv"))
-    records = materialize(csv_records(files, CAMPAIGN_FIELDS).withColumn("fault", _campaign_fault()))
+    fields = csv_records(files, CAMPAIGN_FIELDS)
+    records = materialize(fields.withColumn("fault", _campaign_fault()))
     types = {
         "goal": finite(F.col("goal").try_cast("double")),
         "disable_communication": parse_boolean(F.col("disable_communication")),

@@ -75,7 +75,8 @@ def topic_model_quality(
 def news_word_vectors_job(spark: SparkSession, source: Source, size: int = 3) -> DataFrame:
     """Learn a vector for every word of the titles, and give each title the mean of its words'."""
     tokens = F.array_remove(split_tokens(F.col("title"), " "), "").alias("tokens")
-    learned = fit_word_vectors(_articles(spark, source, "title").select(KEY, tokens), "tokens", size)
+    sentences = _articles(spark, source, "title").select(KEY, tokens)
+    learned = fit_word_vectors(sentences, "tokens", size)
     titles = learned.documents.select(
         F.col(KEY).cast("string").alias("item"), F.array_size("tokens").alias("n"), "vector"
     )

@@ -4,12 +4,13 @@ Photos are compared by a 1,798-bit difference hash, which survives resizing and
 brightness. Only complete colour images take part.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foresift.operators.duplicates import CopyGroups, NearSearch, distances_within
+from foresift.operators.duplicates import CopyGroups, distances_within
 from foresift.operators.images import Grid, colour_images, difference_hashes, gray_thumbnails
 from foresift.operators.joins import join_skewed
+from foresift.operators.near_search import NearSearch
 from foresift.operators.pairs import suffixed
 from foresift.operators.ranking import top_k
 from foresift.plans.catalog import current_values
@@ -31,10 +32,6 @@ def _copies(spark: SparkSession, source: Source) -> CopyGroups:
     return CopyGroups.of(_hashes(spark, source), KEY)
 
 
-def _distance() -> Column:
-    return F.col("differing_bits") / Grid().n_bits
-
-
 def image_folder_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Decode and describe every file of a folder, and write the pixels of its colour images."""
     scan = ImageFolder(spark, folder)
@@ -91,8 +88,7 @@ def most_copied_images(spark: SparkSession, source: Source, k: int = 31) -> Data
 def product_image_distances(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how much the photos of each product differ from one another."""
     pairs = distances_within(_hashes(spark, source, "product_id"), "product_id", KEY)
-    named = pairs.toDF("product_id", "image_a", "image_b", "differing_bits")
-    return named.withColumn("distance", _distance())
+    return pairs.toDF("product_id", "image_a", "image_b", "differing_bits", "distance")
 
 
 def image_near_duplicates(
@@ -100,13 +96,14 @@ def image_near_duplicates(
 ) -> DataFrame:
     """Find every pair of photos whose fingerprints differ in less than a share of their bits."""
     pairs = _copies(spark, source).near_duplicates(NearSearch(max_distance))
-    return pairs.toDF("image_a", "image_b", "differing_bits").withColumn("distance", _distance())
+    distance = F.col("differing_bits") / Grid().n_bits
+    return pairs.toDF("image_a", "image_b", "differing_bits").withColumn("distance", distance)
 
 
 def approx_image_near_duplicates(
     spark: SparkSession, source: Source, max_distance: float = MAX_DISTANCE
 ) -> DataFrame:
-    """Find nearly all near pairs, and no false ones, with a seventh of the complete search's keys."""
+    """Find nearly all near pairs, and no false ones, at a fraction of the full search's cost."""
     pairs = _copies(spark, source).near_duplicates(NearSearch(max_distance, complete=False))
     return pairs.toDF("image_a", "image_b", "differing_bits")
 

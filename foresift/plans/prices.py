@@ -85,8 +85,9 @@ def price_indicator_job(
 ) -> DataFrame:
     """Compute MACD of the close and Bollinger bands of the typical price for every symbol."""
     usable = is_usable("high_price") & is_usable("low_price") & is_usable("close_price")
-    typical = ((F.col("high_price") + F.col("low_price") + F.col("close_price")) / 3).alias("typical")
-    bars = _current_bars(spark, source, symbols).where(usable).select(*BAR_KEY, "close_price", typical)
+    typical = (F.col("high_price") + F.col("low_price") + F.col("close_price")) / 3
+    current = _current_bars(spark, source, symbols)
+    bars = current.where(usable).select(*BAR_KEY, "close_price", typical.alias("typical"))
     banded = bollinger_bands(bars, "symbol", ["bar_date"], "typical", long_series=False)
     both = macd(banded, "symbol", ["bar_date"], "close_price", long_series=False)
     bands = ("middle", "upper", "lower", "percent_b")

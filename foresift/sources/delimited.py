@@ -35,12 +35,18 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with a header, with inferred types unless a schema is declared.
 
-    Declared columns are matched by header name. One that the files lack, and a value that does
-    not fit its type, are null.
+    Declared columns are matched by header name, and all files must have the same header. The
+    first declared column is the key and must be there. Another that the files lack, and a value
+    that does not fit its type, are null.
     """
-    raw = spark.read.options(header=True, multiLine=True, inferSchema=schema is None, **CSV_DIALECT)
-    table = raw.csv(path).withColumnsRenamed(dict(aliases or {}))
-    return table if schema is None else conform(table, schema)
+    reader = spark.read.options(header=True, enforceSchema=False, multiLine=True, **CSV_DIALECT)
+    table = reader.csv(path, inferSchema=schema is None).withColumnsRenamed(dict(aliases or {}))
+    if schema is None:
+        return table
+    typed = conform(table, schema)
+    if typed.columns[0] not in table.columns:
+        raise ValueError(f"The files at {path} have no column {typed.columns[0]}.")
+    return typed
 
 
 def read_splits(spark: SparkSession, paths: Mapping[str, str], schema: str) -> DataFrame:

@@ -10,6 +10,9 @@ from foresift.functions.times import epoch_to_utc
 from foresift.sources.delimited import string_schema
 from foresift.sources.files import file_text, scanned_path
 
+# A backslash escapes nothing but a quote; by default Spark would also halve doubled ones.
+_ESCAPES = {"charToEscapeQuoteEscaping": "\N{REPLACEMENT CHARACTER}"}
+
 
 def read_delimited(
     spark: SparkSession,
@@ -24,7 +27,8 @@ def read_delimited(
     quoted field, a backslash escapes a quote. Large files are split across tasks, unless quoted
     fields may be ``multi_line``.
     """
-    lines = spark.read.csv(folder, string_schema(columns), sep=separator, multiLine=multi_line)
+    reader = spark.read.options(sep=separator, multiLine=multi_line, **_ESCAPES)
+    lines = reader.csv(folder, string_schema(columns))
     written = F.unix_seconds(F.col("_metadata.file_modification_time"))
     return lines.select(scanned_path(), *columns, epoch_to_utc(written).alias("exported_at"))
 
@@ -32,7 +36,7 @@ def read_delimited(
 def parse_delimited(files: DataFrame, columns: Sequence[str], separator: str) -> DataFrame:
     """Cut files that are already rows into lines, and those by the rules of ``read_delimited``."""
     lines = F.array_remove(F.split(file_text(), r"\r?\n"), "")
-    fields = F.from_csv("line", string_schema(columns), {"sep": separator})
+    fields = F.from_csv("line", string_schema(columns), {"sep": separator, **_ESCAPES})
     return files.withColumn("line", F.explode(lines)).select("file_path", F.inline(F.array(fields)))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foresift.session import shuffle_partitions
 from foresift.sources.files import listed_files, scanned_path
 
 UNREADABLE = -1
@@ -14,6 +15,8 @@ class ImageFolder:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._scan = spark.read.format("image").load(folder)
+        # Left to itself, Spark would start a task for every few dozen small files.
+        self._n_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
     def files(self) -> DataFrame:
         """List the ``file_path`` of every file, empty ones included."""
@@ -27,4 +30,4 @@ class ImageFolder:
             "image.width",
             F.col("image.nChannels").alias("n_channels"),
             F.col("image.data").alias("pixels"),
-        )
+        ).coalesce(self._n_tasks)

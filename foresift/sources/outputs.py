@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foresift.session import scratch_path
 from foresift.sources.delimited import write_csv
+from foresift.sources.filesystem import Folder
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -15,6 +16,17 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or scratch_path(spark, "output")
 
 
+def require_unused(spark: SparkSession, output: str | None) -> None:
+    """Refuse a folder that has content, before a long job learns that it cannot write there."""
+    if output and Folder(spark, output).names():
+        raise FileExistsError(f"The output folder {output} already exists and is not empty.")
+
+
+def in_few_files(table: DataFrame) -> DataFrame:
+    """Have a table written as one file if it is small, and as well-sized files if not."""
+    return table.hint("rebalance")
+
+
 def write_outputs(spark: SparkSession, output: str | None, tables: Mapping[str, DataFrame]) -> None:
     """Write each table into a new folder of its name: CSV if that ends in ".csv", else Parquet.
 

@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from foresift.operators.bounded import collect_bounded
 from foresift.operators.ranking import latest_per_key
-from foresift.session import shuffle_partitions
 from foresift.sources.filesystem import Folder
 
 MAX_PARTITIONS = 200_000
@@ -25,8 +24,8 @@ PART = "store_part"
 
 
 def hash_buckets(spark: SparkSession, key: str) -> str:
-    """Partition by the hash of a key, as finely as the session partitions its shuffles."""
-    return f"pmod(xxhash64({key}), {shuffle_partitions(spark)})"
+    """Partition by the hash of a key, into as many buckets as the cluster has cores."""
+    return f"pmod(xxhash64({key}), {spark.sparkContext.defaultParallelism})"
 
 
 @dataclass(frozen=True)

@@ -9,9 +9,8 @@ from foresift.plans.campaign_models import fit_size_model, predict_by_size
 from foresift.plans.campaign_text import with_graded_sentiment
 from foresift.session import materialize
 from foresift.sources.inputs import Source, load_stop_words, load_table
-from foresift.sources.outputs import output_folder
-from foresift.sources.store import Store, hash_buckets
-from foresift.streaming.feed import arrivals, drain
+from foresift.sources.store import hash_buckets
+from foresift.streaming.feed import Feed
 
 
 def stream_campaign_scoring(
@@ -22,31 +21,31 @@ def stream_campaign_scoring(
     The first call fits naive Bayes on the source's campaigns and saves it. All calls score with
     that saved model.
     """
-    folder = output_folder(spark, output)
-    saved = Store(spark, f"{folder}/model")
+    feed = Feed(spark, output)
+    saved = feed.store("model")
     if not saved.exists():
         saved.replace(fit_size_model(load_table(spark, source, "campaigns")).table(spark))
-    campaigns = arrivals(spark, source, "campaigns", inbox, folder)
+    campaigns = feed.arrivals("campaigns", inbox, source)
     predicted = predict_by_size(campaigns, NaiveBayesModel.from_table(saved.read()))
     columns = (KEY, "probability", "final_status", "sentiment")
     scores = with_graded_sentiment(predicted, source).select(*columns)
-    drain(scores.writeStream.format("parquet").option("path", f"{folder}/scores"), folder)
-    return spark.read.schema(scores.schema).parquet(f"{folder}/scores")
+    feed.drain(scores.writeStream.format("parquet").option("path", f"{feed.folder}/scores"))
+    return spark.read.schema(scores.schema).parquet(f"{feed.folder}/scores")
 
 
 def stream_word_counts(
     spark: SparkSession, source: Source, output: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep a running count of every word in the descriptions of arriving campaigns."""
-    folder = output_folder(spark, output)
-    campaigns = arrivals(spark, source, "campaigns", inbox, folder)
+    feed = Feed(spark, output)
+    campaigns = feed.arrivals("campaigns", inbox, source)
     counts = word_frequency(campaigns, "description", load_stop_words(spark, source))
-    store = Store(spark, f"{folder}/word_counts")
+    store = feed.store("word_counts")
     store.create(counts.schema, hash_buckets(spark, "word"))
 
     def save(changed: DataFrame, _batch_id: int) -> None:
         # Spark's state holds the totals. They only grow, so the higher one is the newer.
         store.upsert(materialize(changed), ["word"], ["n"])
 
-    drain(counts.writeStream.outputMode("update").foreachBatch(save), folder)
+    feed.drain(counts.writeStream.outputMode("update").foreachBatch(save))
     return store.read()

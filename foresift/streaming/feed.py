@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from foresift.sources.deliveries import as_deliveries
 from foresift.sources.inputs import Source, load_table
+from foresift.sources.outputs import output_folder
 from foresift.sources.schemas import SCHEMAS
 from foresift.sources.store import Store
 
@@ -15,25 +16,36 @@ FILES_PER_BATCH = 1_000
 BACKFILL_BATCHES = 3
 
 
-def _backfill(spark: SparkSession, source: Source, table: str, folder: str) -> tuple[str, int]:
-    """Return a folder with a snapshot of the table, taken once, and the files in a batch of it."""
-    snapshot = Store(spark, f"{folder}/backfill")
-    if not snapshot.exists():
-        parts = as_deliveries(load_table(spark, source, table), BACKFILL_BATCHES)
-        snapshot.replace(reduce(DataFrame.union, parts))
-    [files] = snapshot.folders()
-    return files, math.ceil(len(snapshot.read().inputFiles()) / BACKFILL_BATCHES)
-
-
-def arrivals(
-    spark: SparkSession, source: Source, table: str, inbox: str | None, folder: str
-) -> DataFrame:
-    """Stream a table's rows from ``inbox``, or else from a snapshot kept in the job's ``folder``."""
-    files, per_batch = (inbox, FILES_PER_BATCH) if inbox else _backfill(spark, source, table, folder)
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", per_batch).parquet(files)
-
-
-def drain(writer: DataStreamWriter, folder: str) -> None:
-    """Process everything that has arrived, recording the progress in the job's ``folder``."""
-    tracked = writer.option("checkpointLocation", f"{folder}/progress")
-    tracked.trigger(availableNow=True).start().awaitTermination()
+class Feed:
+    """One streaming job's ``folder``, which holds its progress and its tables."""
+
+    def __init__(self, spark: SparkSession, output: str | None) -> None:
+        self._spark = spark
+        self.folder = output_folder(spark, output)
+
+    def store(self, name: str) -> Store:
+        """Return one of the job's tables."""
+        return Store(self._spark, f"{self.folder}/{name}")
+
+    def arrivals(self, table: str, inbox: str | None, source: Source) -> DataFrame:
+        """Stream a table's rows from ``inbox``, or without one from a snapshot of ``source``."""
+        per_batch = FILES_PER_BATCH
+        if inbox is None:
+            snapshot = self._snapshot(table, source)
+            [inbox] = snapshot.folders()
+            per_batch = math.ceil(len(snapshot.read().inputFiles()) / BACKFILL_BATCHES)
+        # By default Spark would pass over a file that is dated a week before the newest.
+        reader = self._spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
+        return reader.schema(SCHEMAS[table]).parquet(inbox)
+
+    def drain(self, writer: DataStreamWriter) -> None:
+        """Process everything that has arrived since the recorded progress."""
+        tracked = writer.option("checkpointLocation", f"{self.folder}/progress")
+        tracked.trigger(availableNow=True).start().awaitTermination()
+
+    def _snapshot(self, table: str, source: Source) -> Store:
+        snapshot = self.store("backfill")
+        if not snapshot.exists():
+            parts = as_deliveries(load_table(self._spark, source, table), BACKFILL_BATCHES)
+            snapshot.replace(reduce(DataFrame.union, parts))
+        return snapshot

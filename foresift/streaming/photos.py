@@ -13,9 +13,8 @@ from foresift.operators.images import difference_hashes
 from foresift.operators.joins import join_skewed
 from foresift.session import materialize
 from foresift.sources.inputs import Source
-from foresift.sources.outputs import output_folder
-from foresift.sources.store import Store, hash_buckets
-from foresift.streaming.feed import arrivals, drain
+from foresift.sources.store import hash_buckets
+from foresift.streaming.feed import Feed
 
 INDEX_SCHEMA = """
     digest string, original struct<fetched_at timestamp_ntz, image_id bigint>,
@@ -26,11 +25,11 @@ def _extend_index(index: DataFrame, photos: DataFrame, batch_id: int) -> DataFra
     arrived = photos.groupBy("digest").agg(
         F.min(F.struct("fetched_at", "image_id")).alias("earliest"), F.count("*").alias("n_arrived")
     )
-    repeated = F.col("last_batch").eqNullSafe(batch_id)
+    n_new = F.when(~F.col("last_batch").eqNullSafe(batch_id), F.col("n_arrived"))
     return index.join(arrived, "digest", "full").select(
         "digest",
         F.least("original", "earliest").alias("original"),
-        (F.zeroifnull("n_photos") + F.zeroifnull(F.when(~repeated, F.col("n_arrived")))).alias("n_photos"),
+        (F.zeroifnull("n_photos") + F.zeroifnull(n_new)).alias("n_photos"),
         F.lit(batch_id).cast("long").alias("last_batch"),
     )
 
@@ -39,10 +38,10 @@ def stream_image_duplicates(
     spark: SparkSession, source: Source, output: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Name each arriving photo's original: the earliest fetched one with the same fingerprint."""
-    folder = output_folder(spark, output)
-    hashes = difference_hashes(arrivals(spark, source, "product_images", inbox, folder))
+    feed = Feed(spark, output)
+    hashes = difference_hashes(feed.arrivals("product_images", inbox, source))
     digests = hashes.select("image_id", "fetched_at", "digest")
-    photos, index = Store(spark, f"{folder}/photos"), Store(spark, f"{folder}/index")
+    photos, index = feed.store("photos"), feed.store("index")
     photos.create(digests.schema)
     index.create(StructType.fromDDL(INDEX_SCHEMA), hash_buckets(spark, "digest"))
 
@@ -51,7 +50,7 @@ def stream_image_duplicates(
         index.update(arrived, lambda known: _extend_index(known, arrived, batch_id))
         photos.append(arrived, batch_id)
 
-    drain(digests.writeStream.foreachBatch(record), folder)
+    feed.drain(digests.writeStream.foreachBatch(record))
     original = F.col("original.image_id")
     return join_skewed(photos.read(), index.read(), ["digest"], "n_photos").select(
         "image_id",

@@ -9,9 +9,7 @@ from foresift.operators.series import macd
 from foresift.plans.prices import BAR_KEY, BAR_QUARTER, QUOTE_ORDER, is_usable, usable_quotes
 from foresift.session import materialize
 from foresift.sources.inputs import Source
-from foresift.sources.outputs import output_folder
-from foresift.sources.store import Store
-from foresift.streaming.feed import arrivals, drain
+from foresift.streaming.feed import Feed
 
 CLOSE_COLUMNS = (*BAR_KEY, "close_price", "received_at")
 INDICATOR_SCHEMA = """
@@ -23,16 +21,16 @@ def stream_latest_quotes(
     spark: SparkSession, source: Source, output: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep the latest usable quote of every currency pair; a late quote never hides a newer one."""
-    folder = output_folder(spark, output)
-    feed = usable_quotes(arrivals(spark, source, "fx_quotes", inbox, folder))
-    quotes = feed.select("symbol", "quote_id", "quoted_at", "price")
-    store = Store(spark, f"{folder}/latest_quotes")
+    feed = Feed(spark, output)
+    usable = usable_quotes(feed.arrivals("fx_quotes", inbox, source))
+    quotes = usable.select("symbol", "quote_id", "quoted_at", "price")
+    store = feed.store("latest_quotes")
     store.create(quotes.schema)
 
     def save(batch: DataFrame, _batch_id: int) -> None:
         store.upsert(batch, ["symbol"], QUOTE_ORDER)
 
-    drain(quotes.writeStream.foreachBatch(save), folder)
+    feed.drain(quotes.writeStream.foreachBatch(save))
     return store.read()
 
 
@@ -55,14 +53,14 @@ def stream_price_macd(
     spark: SparkSession, source: Source, output: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep every symbol's MACD current, rewriting only the quarters that a delivery affects."""
-    folder = output_folder(spark, output)
-    bars = arrivals(spark, source, "price_bars", inbox, folder).select(*CLOSE_COLUMNS)
-    store = Store(spark, f"{folder}/macd")
+    feed = Feed(spark, output)
+    bars = feed.arrivals("price_bars", inbox, source).select(*CLOSE_COLUMNS)
+    store = feed.store("macd")
     store.create(StructType.fromDDL(INDICATOR_SCHEMA), BAR_QUARTER)
 
     def revise(batch: DataFrame, _batch_id: int) -> None:
         revised = materialize(_revised_rows(store.read(), batch))
         store.update(revised, lambda old: old.join(revised, BAR_KEY, "anti").unionByName(revised))
 
-    drain(bars.writeStream.foreachBatch(revise), folder)
+    feed.drain(bars.writeStream.foreachBatch(revise))
     return store.read().where(is_usable("close_price")).drop("received_at")

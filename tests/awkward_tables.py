@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from foresift.sources.schemas import SCHEMAS
 
-NOON = datetime(2017, 6, 10, 12)
+MAY_DAY, NOON = date(2017, 5, 1), datetime(2017, 6, 10, 12)
 YEAR_1, YEAR_9999 = -62_135_596_800, 253_402_300_799
 TEXTS = [
     None,
@@ -75,10 +75,11 @@ def _applications() -> list[dict]:
 def _bars() -> list[dict]:
     def bar(symbol: str, day: int, price: float | None, delay: int = 0) -> dict:
         prices = dict.fromkeys(("open_price", "high_price", "low_price", "close_price"), price)
-        when = {"bar_date": date(2017, 5, 1) + timedelta(day), "received_at": NOON + timedelta(delay)}
+        when = {"bar_date": MAY_DAY + timedelta(day), "received_at": NOON + timedelta(delay)}
         return {"symbol": symbol, **when, **prices}
 
-    spoiled = [bar("FIXED", 40 + i, price, 1) for i, price in enumerate([None, nan, inf, 0.0, -1.0])]
+    unusable = [None, nan, inf, 0.0, -1.0]
+    spoiled = [bar("FIXED", 40 + i, price, delay=1) for i, price in enumerate(unusable)]
     return [
         *(bar("FLAT", day, 0.1) for day in range(60)),
         *(bar("FIXED", day, 10.0 + day % 7) for day in range(60)),
@@ -89,8 +90,8 @@ def _bars() -> list[dict]:
 
 def _quotes() -> list[dict]:
     prices = [0.3] * 45 + [None, nan, inf, 0.0, -2.0]
-    times = {"quoted_at": NOON, "received_at": NOON}
-    return [{"quote_id": -i - 1, "symbol": "flat=X", "price": p, **times} for i, p in enumerate(prices)]
+    shared = {"symbol": "flat=X", "quoted_at": NOON, "received_at": NOON}
+    return [{"quote_id": -i - 1, "price": price, **shared} for i, price in enumerate(prices)]
 
 
 def _images() -> list[dict]:

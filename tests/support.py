@@ -43,7 +43,8 @@ def _plain(value: object) -> object:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [value for value in row if value is not None and not isinstance(value, float)]
-    return repr(exact), [f"{value:.6g}" if isinstance(value, float) else repr(value) for value in row]
+    rounded = [f"{value:.6g}" if isinstance(value, float) else repr(value) for value in row]
+    return repr(exact), rounded
 
 
 def _same(got: object, wanted: object, tolerance: float) -> bool:

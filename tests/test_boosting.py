@@ -20,6 +20,7 @@ from tests import brute_force
 from tests.support import assert_rows
 
 N_DENSE = 3
+TERM_COLUMNS = "indices array<int>, counts array<int>"
 SAMPLED = BoostSettings(rounds=3, max_depth=3, row_share=0.7, feature_share=0.8)
 
 
@@ -36,11 +37,11 @@ def examples():
 @pytest.fixture(scope="module")
 def matrix(spark, examples):
     rows = [
-        (key, int(y), *x[:N_DENSE].tolist(), terms.tolist(), x[N_DENSE + terms].astype(int).tolist())
+        (key, int(y), *x[:N_DENSE].tolist(), terms.tolist(), list(map(int, x[N_DENSE + terms])))
         for key, (x, y) in enumerate(zip(*examples))
         for terms in [np.flatnonzero(x[N_DENSE:])]
     ]
-    schema = "id int, y int, a double, b double, noise double, indices array<int>, counts array<int>"
+    schema = f"id int, y int, a double, b double, noise double, {TERM_COLUMNS}"
     terms = spark.createDataFrame([(0, "bad"), (1, "good")], "term_index int, term string")
     df = materialize(spark.createDataFrame(rows, schema))
     return assemble_features(df, "id", F.col("y"), ["a", "b", "noise"], terms=terms)
@@ -99,7 +100,8 @@ def test_trees_do_not_depend_on_blocks_groups_or_stages(matrix, monkeypatch):
     monkeypatch.setattr(booster, "ROUNDS_PER_STAGE", 2)
     assert shards.Layout.choose(900, n_fits=3, cores=8) == shards.Layout(n_blocks=4, n_groups=2)
     divided = train(matrix, SAMPLED, n_folds=2, metrics=["error_rate"])
-    for ours, theirs in zip([whole.model, *whole.fold_models], [divided.model, *divided.fold_models]):
+    assert np.array_equal(whole.model.nodes, divided.model.nodes)
+    for ours, theirs in zip(whole.fold_models, divided.fold_models, strict=True):
         assert np.array_equal(ours.nodes, theirs.nodes)
     pd.testing.assert_frame_equal(whole.history, divided.history)
 
@@ -130,13 +132,15 @@ def test_fold_curve_agrees_with_out_of_fold_scores_and_with_a_search(matrix):
 def test_holdout_labels_do_not_reach_the_model(matrix):
     holdout = F.col("id") >= 600
     flipped = matrix.rows.withColumn("label", F.expr("if(id >= 600, 1 - label, label)"))
-    first, second = (train(m, SAMPLED, holdout=holdout) for m in (matrix, matrix.with_rows(flipped)))
+    first = train(matrix, SAMPLED, holdout=holdout)
+    second = train(matrix.with_rows(flipped), SAMPLED, holdout=holdout)
     assert np.array_equal(first.model.nodes, second.model.nodes)
 
 
 def test_training_stops_once_held_out_loss_has_risen_for_long_enough(matrix):
     overfitting = BoostSettings(rounds=500, rate=0.8, min_child_weight=0.1)
-    training = train(matrix, overfitting, n_folds=2, stopping=EarlyStopping("log_loss", patience=12))
+    stopping = EarlyStopping("log_loss", patience=12)
+    training = train(matrix, overfitting, n_folds=2, stopping=stopping)
     best_round = training.verdict.best_round
     assert training.model.n_trees == training.history["round_no"].max() == best_round + 12
     refitted = train(matrix, replace(overfitting, rounds=best_round)).model
@@ -158,7 +162,7 @@ def test_the_tree_table_alone_reproduces_the_margins(matrix, examples):
         node = nodes[tree_no, node_id]
         if node.is_leaf:
             return node.leaf_value
-        assert node.cover == nodes[tree_no, 2 * node_id].cover + nodes[tree_no, 2 * node_id + 1].cover
+        assert node.cover == sum(nodes[tree_no, 2 * node_id + side].cover for side in (0, 1))
         value = row[["a", "b", "noise", "bad", "good"].index(node.feature)]
         right = node.missing_right if np.isnan(value) else value >= node.threshold
         return leaf_value(row, tree_no, 2 * node_id + right)
@@ -186,8 +190,12 @@ def test_one_class_and_fewer_rows_than_folds(matrix):
     assert training.model.importance().isEmpty()
 
 
-def test_refusals(matrix):
-    with pytest.raises(ValueError, match="no labelled rows"):
-        train(matrix.with_rows(matrix.rows.limit(0)), SAMPLED)
+def test_without_labels_nothing_is_learned_and_a_warning_says_so(matrix, caplog):
+    model = train(matrix.with_rows(matrix.rows.limit(0)), SAMPLED).model
+    assert_rows(model.score(matrix.rows).select("probability").distinct(), [(0.5,)])
+    assert "no labelled rows" in caplog.text
+
+
+def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="Shares"):
         BoostSettings(row_share=0)

@@ -18,11 +18,11 @@ def run(spark, monkeypatch):
 
 def test_options_follow_the_parameters_of_a_job():
     def parse(command):
-        return cli.build_parser().parse_args([*command.split(), "--output", "out"])
+        return cli.build_parser().parse_args(command.split())
 
     sliced = parse("price_date_slice --days 2017-06-01 --symbols A B")
     assert (sliced.days, sliced.symbols) == ([date(2017, 6, 1)], ["A", "B"])
-    search = parse('campaign_grid_search_job --grid {"rate":[0.1]} --n-folds 3')
+    search = parse('campaign_grid_search_job --grid {"rate":[0.1]} --n-folds 3 --output out')
     assert (search.grid, search.n_folds, search.rounds) == ({"rate": [0.1]}, 3, None)
     assert parse("campaign_features --no-hindsight").hindsight is False
     assert "stream_price_macd" in cli.build_parser().format_help()
@@ -35,16 +35,23 @@ def test_from_csv_files_to_a_predictions_file_that_is_never_overwritten(
     test = campaigns.where("split = 'test'").drop("split", "final_status")
     write_csv(campaigns.where("split = 'train'").drop("split"), f"{tmp_path}/train")
     write_csv(test, f"{tmp_path}/test")
-    paths = " ".join(f"--{name} {tmp_path}/{name}" for name in ("train", "test", "output"))
+    options = ("train", "test", "output", "result")
+    paths = " ".join(f"--{name} {tmp_path}/{name}" for name in options)
     run(f"campaign_naive_bayes_job {paths}")
     written = spark.read.csv(f"{tmp_path}/output/predictions.csv", header=True)
     assert written.columns == ["project_id", "final_status"]
-    assert written.count() == spark.read.parquet(f"{tmp_path}/output/result").count() == test.count()
+    assert written.count() == spark.read.parquet(f"{tmp_path}/result").count() == test.count()
     with pytest.raises(AnalysisException, match="already exists"):
         run(f"campaign_naive_bayes_job {paths}")
 
 
-def test_a_stored_table_can_be_updated_again(run, sample_dir, tmp_path):
+def test_training_does_not_start_if_its_output_folder_is_taken(run, tmp_path):
+    (tmp_path / "predictions.csv").mkdir()
+    with pytest.raises(FileExistsError):
+        run(f"credit_default_job --output {tmp_path}")
+
+
+def test_a_stored_table_can_be_updated_again_and_is_shown(run, sample_dir, tmp_path, capsys):
     for _ in range(2):
         run(f"catalog_export_upsert --tables {sample_dir} --output {tmp_path} --n-deliveries 1")
-    assert [path.name for path in tmp_path.iterdir()] == ["catalog"]
+    assert capsys.readouterr().out.count("supplier_id") == 2

@@ -84,7 +84,8 @@ def test_whitespace_tokens_agree_with_mllib(spark):
 def test_token_arrays(check):
     check(tokens.strip_token_digits, "array<string>", [(["3d", "a٣b", "1"], ["d", "ab", ""])])
     check(tokens.drop_short_tokens, "array<string>", [(["ab", "abc", "🎈🎈"], ["abc"])])
-    check(stem_tokens, "array<string>", [(["cats", "cats"], ["cat", "cat"]), ([], []), (None, None)])
+    cases = [(["cats", "cats"], ["cat", "cat"]), ([], []), (None, None)]
+    check(stem_tokens, "array<string>", cases)
 
 
 def test_stems():
@@ -104,7 +105,7 @@ def test_dates_must_be_exact_and_real(check):
 
 
 def test_calendar_fields(check):
-    days = [date(2016, 1, 1), date(2016, 1, 2), date(2016, 1, 7), date(2016, 1, 8), date(2016, 12, 31)]
+    days = [*(date(2016, 1, day) for day in (1, 2, 7, 8)), date(2016, 12, 31)]
     check(times.week_of_year, "date", list(zip(days, [1, 1, 1, 2, 53])))
     check(times.is_weekend, "date", list(zip(days, [0, 1, 0, 0, 1])))
     check(times.year_month, "date", [(days[-1], 201612)])
@@ -119,9 +120,8 @@ def test_undefined_arithmetic_is_null(check):
 
 
 def test_hamming_distance_is_a_share(check):
-    zeros = F.array(F.lit(0), F.lit(0)).cast("array<bigint>")
-    cases = [([0, 0], 0.0), ([7, 1], 0.04)]
-    check(lambda words: bits.hamming_distance(words, zeros, 2, 100), "array<bigint>", cases)
+    distance = bits.hamming_distance("given", "array(0L, 0L)", n_words=2, n_bits=100)
+    check(lambda _: distance, "array<bigint>", [([0, 0], 0.0), ([7, 1], 0.04)])
 
 
 def test_ml_vectors_keep_their_form_and_every_bit(spark):

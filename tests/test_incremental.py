@@ -20,10 +20,9 @@ from tests.support import assert_rows
 def test_a_stopped_merge_leaves_the_store_readable_and_a_rerun_completes_it(
     spark, tmp_path, monkeypatch
 ):
-    first, second = (
-        spark.createDataFrame(rows, "key int, time int, value string")
-        for rows in ([(1, 1, "old"), (2, 1, "kept"), (3, 5, "newer")], [(1, 2, None), (3, 4, "late")])
-    )
+    schema = "key int, time int, value string"
+    first = spark.createDataFrame([(1, 1, "old"), (2, 1, "kept"), (3, 5, "newer")], schema)
+    second = spark.createDataFrame([(1, 2, None), (3, 4, "late")], schema)
     store = Store(spark, f"{tmp_path}/table")
     store.create(first.schema, "key % 2")
     assert store.read().isEmpty()
@@ -90,7 +89,7 @@ def test_a_backfill_takes_several_batches_and_is_not_repeated(spark, awkward_dir
     assert len(list(tmp_path.glob("progress/commits/[0-9]*"))) == 3
 
 
-def test_a_withdrawn_bar_stays_withdrawn_when_its_original_arrives_late(spark, sample_dir, tmp_path):
+def test_a_withdrawn_bar_does_not_return_when_it_arrives_late(spark, sample_dir, tmp_path):
     days, noon = [date(2017, 3, 10) + timedelta(n) for n in range(40)], datetime(2017, 6, 1, 12)
     bars = [("S", day, 10.0 + n % 5, noon) for n, day in enumerate(days)]
     withdrawal = ("S", days[3], None, noon + timedelta(1))

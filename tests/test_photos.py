@@ -1,13 +1,14 @@
 """Fingerprints and duplicate searches against comparing every pair of images."""
 
 import hashlib
+import math
 from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from foresift.operators import components, duplicates, images, joins, pairs
+from foresift.operators import components, duplicates, images, joins, near_search, pairs
 from foresift.plans import photos
 from foresift.streaming.photos import stream_image_duplicates
 from tests import brute_force
@@ -22,7 +23,7 @@ def colour(data_dir):
     found = {}
     for row in table_rows(data_dir, "product_images"):
         shape = (row["height"], row["width"], row["n_channels"])
-        if shape[2] == 3 and min(shape) > 0 and len(row["pixels"] or b"") == shape[0] * shape[1] * 3:
+        if shape[2] == 3 and min(shape) > 0 and len(row["pixels"] or b"") == math.prod(shape):
             bgr = np.frombuffer(row["pixels"], np.uint8).reshape(shape)
             found[row["image_id"]] = row | {"bgr": bgr, "bits": brute_force.fingerprint(bgr)}
     return found
@@ -105,16 +106,34 @@ def test_products_sharing_images(spark, data_dir, colour, near):
     for a, b, bits in near:
         if len(products := {colour[a]["product_id"], colour[b]["product_id"]} & names.keys()) == 2:
             matches[tuple(sorted(products))].append(bits)
-    expected = [(a, b, names[a], names[b], len(bits), min(bits)) for (a, b), bits in matches.items()]
+    expected = [(*two, *map(names.get, two), len(bits), min(bits)) for two, bits in matches.items()]
     assert_rows(photos.products_sharing_images(spark, data_dir), expected)
 
 
 def test_any_two_differing_bits_of_a_word_hide_behind_some_mask():
-    masks = duplicates.covering_masks(radius=2)
+    masks = near_search.covering_masks(radius=2)
     for a, b in combinations(range(images.WORD_BITS), 2):
         assert any(mask & (1 << a | 1 << b) == 0 for mask in masks)
 
 
+def copy_groups(spark, prints):
+    packed = images.pack_bits(np.array(prints)).tolist()
+    rows = [(key, str(words), words) for key, words in enumerate(packed)]
+    hashes = spark.createDataFrame(rows, "id bigint, digest string, fingerprint array<bigint>")
+    return duplicates.CopyGroups.of(hashes, "id")
+
+
+def test_a_link_is_found_even_if_a_stranger_leads_all_the_buckets_that_it_shares(spark):
+    packed = images.pack_bits(np.eye(N_BITS, dtype=bool))
+    word_of_bit, value_of_bit = packed.argmax(axis=1), packed.max(axis=1)
+    original = np.zeros(N_BITS, bool)
+    # No mask hides these three bits, so only the first word brings the images together.
+    copy = np.isin(value_of_bit, [1, 2, 8]) & (word_of_bit > 0)
+    stranger = word_of_bit > 0
+    clusters = copy_groups(spark, [stranger, original, copy]).clusters()
+    assert_rows(clusters, [(0, 0, 1), (1, 1, 2), (2, 1, 2)])
+
+
 def test_pairs_at_the_limit_and_crowds_of_copies(spark, monkeypatch):
     monkeypatch.setattr(pairs, "TILE_MEMBERS", 4)
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 5)
@@ -123,10 +142,8 @@ def test_pairs_at_the_limit_and_crowds_of_copies(spark, monkeypatch):
         prints += [base ^ (generator.permutation(N_BITS) < flips) for flips in (0, 89, 90)]
     prints += [prints[0]] * 20 + [prints[1]] * 10
     prints += [prints[3] ^ (generator.permutation(N_BITS) < 30) for _ in range(25)]
-    packed = images.pack_bits(np.array(prints)).tolist()
-    rows = [(key, str(words), words) for key, words in enumerate(packed)]
-    hashes = spark.createDataFrame(rows, "id bigint, digest string, fingerprint array<bigint>")
-    copies, expected = duplicates.CopyGroups.of(hashes, "id"), brute_force.near_pairs(dict(enumerate(prints)))
+    copies = copy_groups(spark, prints)
+    expected = brute_force.near_pairs(dict(enumerate(prints)))
     assert_rows(copies.near_duplicates(), expected)
     groups = brute_force.components(range(len(prints)), expected)
     assert_rows(copies.clusters(), [(key, min(group), len(group)) for key, group in groups.items()])
@@ -136,8 +153,9 @@ def test_components_of_a_long_chain_and_a_hub_without_local_help(spark, monkeypa
     monkeypatch.setattr(components, "_contract_locally", lambda batches: batches)
     chain = np.random.default_rng(1).permutation(60).tolist()
     links = [*zip(chain, chain[1:]), *((500, node) for node in range(100, 140))]
-    found = components.connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b")
-    assert_rows(found, [*((n, 0) for n in range(1, 60)), *((n, 100) for n in [*range(101, 140), 500])])
+    df = spark.createDataFrame(links, "a long, b long")
+    expected = [*((n, 0) for n in range(1, 60)), *((n, 100) for n in [*range(101, 140), 500])]
+    assert_rows(components.connected_components(df, "a", "b"), expected)
 
 
 @pytest.fixture

@@ -6,7 +6,6 @@ from itertools import groupby
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from foresift.operators import ranking, series
 from foresift.plans import prices
@@ -36,7 +35,7 @@ def test_a_long_series_is_cut_without_a_trace(spark, walks, operator, expected):
 
 
 def test_macd_as_a_plain_difference(spark):
-    df = spark.range(1, 6).select(F.lit("s").alias("key"), "id", F.col("id").cast("double").alias("p"))
+    df = spark.range(1, 6).selectExpr("'s' AS key", "id", "double(id) AS p")
     settings = series.MacdSettings(fast=1, slow=3, signal=2, percent=False)
     result = series.macd(df, "key", ["id"], "p", settings).select("id", "macd", "signal")
     expected = [(1, None, None), (2, None, None), (3, 1.0, None), (4, 1.0, 1.0), (5, 1.0, 1.0)]

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import os
 import re
 from datetime import UTC, datetime
 
@@ -52,7 +53,7 @@ def test_campaign_files_are_read_as_the_csv_module_reads_them(spark, sample_dir,
     assert Store(spark, f"{tmp_path}/quarantine").read().count() == n_invalid > 0
 
 
-def test_a_bad_campaign_record_spares_its_neighbours_and_reruns_add_nothing(spark, folder, tmp_path):
+def test_a_bad_record_spares_its_neighbours_and_reruns_add_nothing(spark, folder, tmp_path):
     rest = ",,,,,,,,,"
     records = [
         f'a,"x, ""y""\r\nz\\", NA ,1.5{rest}1',
@@ -89,7 +90,7 @@ def test_packed_catalog_lines(spark, sample_dir):
 
 
 def test_ragged_catalog_lines(spark, folder):
-    lines = ["1; a ;;5\" x", '#2;"b;\\"c\\"";"";d\\e;"f\\g";h;i;j', ";"]
+    lines = ["1; a ;;5\" x", '#2;"b;\\"c\\"";"";d\\e;"f\\g";h;i;j', ";", r'"a\\b";c\\d;e\"f']
     files = folder(export="\r\n\n".join(lines))
     expected = [delimited_fields(line) for line in lines]
     assert_rows(catalog.catalog_csv_scan(spark, Inputs(files=files)).drop("file_path"), expected)
@@ -141,6 +142,11 @@ def test_credit_files_with_different_columns(spark, folder):
     assert dict(read_csv(spark, f"{files}/test").dtypes)["other"] == "int"
 
 
+def test_a_file_without_the_key_column_is_refused(spark, folder):
+    with pytest.raises(ValueError, match="no column project_id"):
+        load_table(spark, Inputs(train=folder(other="country,region\nBR,South\n")), "campaigns")
+
+
 def test_word_lists_from_text_files(spark, folder):
     files = folder(
         positive="; a heading\n\na+\r\n fine ; remark\n",
@@ -148,7 +154,7 @@ def test_word_lists_from_text_files(spark, folder):
         graded="fine\t2\nthe\t5\n",
         train="project_id,desc\np,The fine fine day\n",
     )
-    source = Inputs(**{name: f"{files}/{name}" for name in ("positive", "negative", "graded", "train")})
+    source = Inputs(**{name: f"{files}/{name}" for name in os.listdir(files)})
     assert_rows(campaign_text.signed_lexicon(spark, source), [("a+", 1), ("fine", 1), ("Poor", -1)])
     assert_rows(campaign_text.sentiment_score(spark, source), [("p", 4)])
     assert ("de",) in load_stop_words(spark, source, "portuguese").collect()

@@ -25,11 +25,11 @@ def test_histogram_bins_are_closed_on_the_right(spark):
 
 
 def test_box_stats_use_tukey_hinges_and_strict_fences(spark):
-    groups = {"even": [1, 2, 3, 4], "on fence": [1, 2, 3, 4, 7], "past": [1, 2, 3, 4, 8], "one": [5]}
+    groups = {"even": [1, 2, 3, 4], "fence": [1, 2, 3, 4, 7], "past": [1, 2, 3, 4, 8], "one": [5]}
     df = spark.createDataFrame([(g, x) for g, xs in groups.items() for x in xs], "g string, x int")
     expected = [
         ("even", 4, 1.5, 2.5, 3.5, 1, 4, 0),
-        ("on fence", 5, 2.0, 3.0, 4.0, 1, 7, 0),
+        ("fence", 5, 2.0, 3.0, 4.0, 1, 7, 0),
         ("past", 5, 2.0, 3.0, 4.0, 1, 4, 1),
         ("one", 1, 5.0, 5.0, 5.0, 5, 5, 0),
     ]
@@ -70,6 +70,8 @@ def test_frequent_items_among_more_items_than_the_sketch_tracks(spark):
     [found] = statistics.approx_frequent_items(df, "item", share=0.01, error=0.002).collect()
     assert (found.item, found.total) == (-1, 200_000)
     assert abs(found.estimate - 2_000) <= 400
+    nothing = df.where("item = -3")
+    assert not statistics.approx_frequent_items(nothing, "item", 0.01, 0.002).collect()
 
 
 @pytest.mark.parametrize("max_inline", [0, 1_000])

@@ -33,7 +33,8 @@ def articles(data_dir):
 def test_keyword_terms_vocabulary_and_matrix(spark, data_dir):
     stop_words, slugs = word_list(data_dir, "stop_en"), {}
     for row in table_rows(data_dir, "campaigns"):
-        pieces = (p for p in dict.fromkeys((row["keywords"] or "").split("-")) if p not in stop_words)
+        distinct = dict.fromkeys((row["keywords"] or "").split("-"))
+        pieces = (piece for piece in distinct if piece not in stop_words)
         stems = (stem(re.sub(r"\d", "", piece)) for piece in pieces)
         slugs[row["project_id"], row["split"]] = [term for term in stems if len(term) > 2]
     expected = [(key, terms, len(terms)) for (key, _), terms in slugs.items()]
@@ -136,11 +137,19 @@ def test_topic_flags(spark, data_dir):
 
 
 def test_more_iterations_lower_the_perplexity(spark, sample_dir):
-    short, long = (news.topic_model_quality(spark, sample_dir, iterations=n).first() for n in (1, 5))
+    short = news.topic_model_quality(spark, sample_dir, iterations=1).first()
+    long = news.topic_model_quality(spark, sample_dir).first()
     assert long.n_tokens == sum(map(len, kept_pieces(sample_dir, "news_articles", "body")))
     assert 0 < long.log_perplexity < short.log_perplexity
 
 
+def test_the_likelihood_bound_is_that_of_mllib(spark, awkward_dir):
+    model = fit_topics(news.news_filtered_tokens(spark, awkward_dir), "tokens", n_topics=4)
+    quality, documents = model.quality().first(), model.corpus.documents
+    assert quality.log_likelihood == pytest.approx(model.lda.logLikelihood(documents))
+    assert quality.log_perplexity == pytest.approx(model.lda.logPerplexity(documents))
+
+
 def test_planted_themes_become_topics(spark):
     themes = {"food": ["rice", "bean", "salt"] * 4, "sport": ["ball", "goal", "team"] * 4}
     df = spark.createDataFrame(list(themes.items()) * 30, "theme string, tokens array<string>")
@@ -152,7 +161,7 @@ def test_a_corpus_without_words(spark):
     df = spark.createDataFrame([([],)], "tokens array<string>")
     topics = fit_topics(df, "tokens")
     assert topics.top_terms(3).isEmpty() and topics.term_weights().isEmpty()
-    assert_rows(topics.mixtures(), [([], None, None)])
+    assert_rows(topics.mixtures().drop("counts"), [([], None, None)])
     assert_rows(topics.quality(), [(1, 0, 0, None, None)])
     assert_rows(fit_word_vectors(df, "tokens").documents, [([], [0.0] * 3)])
 

@@ -30,7 +30,8 @@ def documents(spark):
 def test_sentiment_is_null_only_without_words(spark, stop_words):
     grades = [("good", 1), ("good", 2), ("bad", -2), ("the", 5), ("odd", None)]
     lexicon = spark.createDataFrame(grades, "word string, score int")
-    expected = [("Good, good bad the", 4), ("plain odd", 0), ("the", None), ("", None), (None, None)]
+    expected = [("Good, good bad the", 4), ("plain odd", 0)]
+    expected += [(wordless, None) for wordless in ("the", "", None)]
     texts = spark.createDataFrame([row[:1] for row in expected * 2], "text string")
     assert_rows(words.add_sentiment(texts, ["text"], lexicon, stop_words), expected * 2)
 
