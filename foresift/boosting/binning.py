@@ -5,6 +5,7 @@ edge of its feature, counted from 1, but not the next; a term's bin is its count
 """
 
 import sys
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -39,39 +40,46 @@ def fit_edges(matrix: FeatureMatrix, n_rows: int) -> Edges:
     return edges
 
 
-def bin_numbers(numbers: pa.Array, edges: Edges) -> np.ndarray:
-    """Bin a batch of ``numbers`` arrays into a matrix with one row each."""
-    values = numbers.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(edges))
-    bins = [np.searchsorted(lower, column, "right") for lower, column in zip(edges, values.T)]
-    return np.where(np.isnan(values), 0, np.column_stack(bins)).astype(np.uint8)
-
-
+@dataclass(frozen=True)
 class Block:
-    """The binned features of the rows that one task holds."""
+    """The binned features of the rows that one task holds.
+
+    ``dense`` has one line per feature. The terms of all rows lie end to end, ``n_terms`` per row.
+    """
 
-    def __init__(self, bins: np.ndarray, indices: pa.Array, counts: pa.Array) -> None:
-        self.n_rows, self.n_dense = bins.shape
-        self.dense = np.ascontiguousarray(bins.T)
-        self._term_features = indices.flatten().to_numpy().astype(np.int64)
-        self._term_bins = counts.flatten().to_numpy().clip(max=N_BINS - 1).astype(np.uint8)
-        self._n_terms = indices.value_lengths().to_numpy()
-        self._term_places = np.arange(self.n_rows).repeat(self._n_terms) << 32 | self._term_features
-        self.has_terms = len(self._term_places) > 0
+    dense: np.ndarray
+    n_terms: np.ndarray
+    term_features: np.ndarray
+    term_bins: np.ndarray
+
+    @classmethod
+    def of(cls, numbers: pa.Array, indices: pa.Array, counts: pa.Array, edges: Edges) -> "Block":
+        """Bin a batch of a matrix's rows."""
+        values = numbers.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(edges)).T
+        dense = np.array([np.searchsorted(*pair, "right") for pair in zip(edges, values)], np.uint8)
+        dense[np.isnan(values)] = 0
+        bins = counts.flatten().to_numpy().clip(max=N_BINS - 1).astype(np.uint8)
+        return cls(dense, indices.value_lengths().to_numpy(), indices.flatten().to_numpy(), bins)
+
+    @property
+    def n_rows(self) -> int:
+        """The number of rows."""
+        return len(self.n_terms)
 
     def terms_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """List the terms of the given rows: the place in ``rows``, the feature and the bin."""
-        sizes = self._n_terms[rows]
+        sizes = self.n_terms.take(rows)
         owners = np.arange(len(rows)).repeat(sizes)
-        terms = np.arange(len(owners)) + (self._n_terms.cumsum()[rows] - sizes.cumsum())[owners]
-        return owners, self._term_features[terms], self._term_bins[terms]
+        shifts = self.n_terms.cumsum().take(rows) - sizes.cumsum()
+        terms = np.arange(len(owners)) + shifts.take(owners)
+        return owners, self.term_features.take(terms), self.term_bins.take(terms)
 
     def bins_at(self, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
         """Return each row's bin of the feature that stands beside it."""
         bins = self.dense.take(features * self.n_rows + rows, mode="clip")
-        sparse = np.flatnonzero(features >= self.n_dense)
-        bins[sparse] = 0
-        if len(sparse) and self.has_terms:
-            wanted = rows[sparse] << 32 | features[sparse]
-            nearest = np.searchsorted(self._term_places, wanted, "right") - 1
-            bins[sparse] = self._term_bins[nearest] * (self._term_places[nearest] == wanted)
+        if len(sparse := np.flatnonzero(features >= len(self.dense))):
+            owners, terms, counts = self.terms_of(rows[sparse])
+            found = terms == features[sparse][owners]
+            bins[sparse] = 0
+            bins[sparse[owners[found]]] = counts[found]
         return bins

@@ -25,7 +25,7 @@ from foresift.boosting.forest import NODE, Forest, in_order
 from foresift.boosting.growth import Level, Sample, draw_samples, grow_trees
 from foresift.boosting.histograms import NODE_SHIFT, SPLIT, merge_histograms, runs
 from foresift.boosting.settings import BoostSettings, Fit
-from foresift.boosting.shards import Layout, Shard, make_shards, map_shards, unpack_rows
+from foresift.boosting.shards import SHARD_SCHEMA, Batches, Layout, Shard, make_shards, map_shards
 from foresift.boosting.stage import Stage
 from foresift.models.matrix import FeatureMatrix
 from foresift.session import materialize
@@ -38,8 +38,6 @@ MERGE_FAN_IN = 128
 # Histograms, splits and nodes travel as the bytes of their arrays.
 PART_SCHEMA = "part bigint, sender bigint, data binary"
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def _part(part: int, sender: int, data: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"part": [part], "sender": [sender], "data": [data.tobytes()]})
@@ -48,7 +46,8 @@ def _part(part: int, sender: int, data: np.ndarray) -> pa.RecordBatch:
 def _merged(parts: Batches) -> np.ndarray:
     merged = np.empty((0, 3), np.int64)
     for batch in parts:
-        merged = merge_histograms([merged, unpack_rows(batch["data"], np.int64).reshape(-1, 3)])
+        received = (np.frombuffer(data.as_buffer(), np.int64) for data in batch["data"])
+        merged = merge_histograms([merged, *(cells.reshape(-1, 3) for cells in received)])
     return merged
 
 
@@ -94,7 +93,7 @@ class Booster:
             for done in range(0, n_rounds, ROUNDS_PER_STAGE):
                 before = materialize(shards)
                 trees, shards = grow(before, range(1, n_rounds + 1)[done : done + ROUNDS_PER_STAGE])
-                yield Stage(trees, self._fits, self.layout, before)
+                yield Stage(trees, self._fits, before)
         finally:
             self._release(keep=0)
 
@@ -106,9 +105,9 @@ class Booster:
         def advance(shard: Shard) -> Batches:
             for nodes in rounds:
                 shard.add_trees(Forest(nodes))
-            yield shard.rows()
+            yield from shard.pack()
 
-        return map_shards(shards, self.layout, advance, shards.schema)
+        return map_shards(shards, advance, SHARD_SCHEMA)
 
     def _grow_across_blocks(self, shards: DataFrame, rounds: range) -> tuple[dict, DataFrame]:
         trees = {}
@@ -134,7 +133,7 @@ class Booster:
         def choose(parts: Batches) -> Batches:
             yield _part(0, 0, level.choose(_merged(parts), n_dense))
 
-        parts, n_senders = map_shards(shards, self.layout, count, PART_SCHEMA), self.layout.n_blocks
+        parts, n_senders = map_shards(shards, count, PART_SCHEMA), self.layout.n_blocks
         # Every block reports on the root, so many blocks are merged in several steps.
         while n_senders > MERGE_FAN_IN:
             n_senders = math.ceil(n_senders / MERGE_FAN_IN)
@@ -158,7 +157,7 @@ class Booster:
                 yield _part(round_no, 0, nodes)
 
         grown = {round_no: [] for round_no in rounds}
-        for row in map_shards(shards, self.layout, grow, PART_SCHEMA).collect():
+        for row in map_shards(shards, grow, PART_SCHEMA).collect():
             grown[row.part].append(np.frombuffer(row.data, NODE))
         trees = {round_no: in_order(np.concatenate(parts)) for round_no, parts in grown.items()}
         return trees, self._advance(shards, list(trees.values()))

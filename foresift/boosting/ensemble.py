@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foresift.boosting.binning import Block, Edges, bin_numbers
+from foresift.boosting.binning import Block, Edges
 from foresift.boosting.forest import LEAF, NODE_SCHEMA, Forest, node_table
 from foresift.boosting.settings import BoostSettings
 from foresift.functions.numbers import sigmoid
@@ -45,7 +45,7 @@ class BoostedModel:
 
         @F.arrow_udf("array<double>")
         def margins(numbers: pa.Array, indices: pa.Array, counts: pa.Array) -> pa.Array:
-            block = Block(bin_numbers(numbers, edges), indices, counts)
+            block = Block.of(numbers, indices, counts, edges)
             totals = np.full((len(sizes), block.n_rows), base_margin)
             for tree in range(max(sizes)):
                 totals[np.greater(sizes, tree)] += forest.predict(tree, block)

@@ -38,7 +38,7 @@ def draw_samples(shard: Shard, fits: Sequence[Fit], round_no: int, width: int) -
     step = max(ROWS_PER_SAMPLE // shard.block.n_rows, 1)
     for members in families.values():
         settings = fits[members[0]].settings
-        lots, features = settings.draw(round_no, shard.draws, width)
+        lots, features = settings.draw(round_no, shard.hashes, width)
         for fit_nos in np.split(members, range(step, len(members), step)):
             picked = [fits[fit_no].rows_seen(lots, shard.folds) for fit_no in fit_nos]
             margins = [shard.margins[fit_no].take(rows) for fit_no, rows in zip(fit_nos, picked)]

@@ -9,6 +9,7 @@ Each node starts with a cell of the feature ``TOTAL`` that holds all its rows.
 from collections.abc import Iterable
 
 import numpy as np
+import pandas as pd
 
 from foresift.boosting.binning import N_BINS, Block
 
@@ -21,8 +22,15 @@ SPLIT = np.dtype(
 )
 
 
-def _cells(node: np.ndarray, feature: np.ndarray, bins: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    codes = node << NODE_SHIFT | (feature - TOTAL) << FEATURE_SHIFT | bins
+def _codes(node: np.ndarray, feature: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    return node << NODE_SHIFT | (feature.astype(np.int64) - TOTAL) << FEATURE_SHIFT | bins
+
+
+def _feature_of(codes: np.ndarray) -> np.ndarray:
+    return ((codes & (2**NODE_SHIFT - 1)) >> FEATURE_SHIFT) + TOTAL
+
+
+def _cells(codes: np.ndarray, sums: np.ndarray) -> np.ndarray:
     return np.column_stack([codes, sums.real.astype(np.int64), sums.imag.astype(np.int64)])
 
 
@@ -40,32 +48,43 @@ def merge_histograms(parts: Iterable[np.ndarray]) -> np.ndarray:
     return np.column_stack([cells[starts, 0], np.add.reduceat(cells[:, 1:], starts)])
 
 
-def build_histogram(
+def _dense_cells(
     block: Block, rows: np.ndarray, nodes: np.ndarray, sums: np.ndarray, features: np.ndarray
 ) -> np.ndarray:
-    """Sum the given rows by their ``nodes``, over the features that the mask ``features`` keeps.
-
-    ``sums`` has each row's gradient as its real and its weight as its imaginary part, which
-    lets one pass add both.
-    """
-    first = nodes.min()
-    present = np.bincount(nodes - first) > 0
-    offsets = (present.cumsum() - 1)[nodes - first] * N_BINS
-    dense = np.append(TOTAL, np.flatnonzero(features[: block.n_dense]))
-    table = np.zeros((len(dense), present.sum(), N_BINS), complex)
-    for cells, feature in zip(table, dense):
+    slots, present = pd.factorize(nodes, sort=True)
+    kept = np.append(TOTAL, np.flatnonzero(features[: len(block.dense)]))
+    table, offsets = np.zeros((len(kept), len(present), N_BINS), complex), slots * N_BINS
+    for cells, feature in zip(table, kept):
         bins = 1 if feature == TOTAL else block.dense[feature].take(rows)
         np.add.at(cells.ravel(), offsets + bins, sums)
     # Missing values are what the other bins leave of the node's total.
     table[:, :, 0] = 0
     slot, place, bins = np.nonzero((table.imag > 0).swapaxes(0, 1))
-    node = first + np.flatnonzero(present)[slot]
-    histogram = _cells(node, dense[place], bins, table[place, slot, bins])
-    if not block.has_terms:
-        return histogram
+    return _cells(_codes(present[slot], kept[place], bins), table[place, slot, bins])
+
+
+def _term_cells(
+    block: Block, rows: np.ndarray, nodes: np.ndarray, sums: np.ndarray, features: np.ndarray
+) -> np.ndarray:
     owners, terms, counts = block.terms_of(rows)
-    term_cells = _cells(nodes[owners], terms, counts, sums[owners])
-    return merge_histograms([histogram, term_cells.compress(features[terms], axis=0)])
+    places, codes = pd.factorize(_codes(nodes.take(owners), terms, counts))
+    totals = np.zeros(len(codes), complex)
+    np.add.at(totals, places, sums.take(owners))
+    return _cells(codes, totals)[features[_feature_of(codes)]]
+
+
+def build_histogram(
+    block: Block, rows: np.ndarray, nodes: np.ndarray, sums: np.ndarray, features: np.ndarray
+) -> np.ndarray:
+    """Sum the given rows by their ``nodes``, over the features that the mask ``features`` keeps.
+
+    ``sums`` has each row's gradient as its real and its weight as its imaginary part, which
+    lets one pass add both.
+    """
+    histogram = _dense_cells(block, rows, nodes, sums, features)
+    if len(block.term_features):
+        return merge_histograms([histogram, _term_cells(block, rows, nodes, sums, features)])
+    return histogram
 
 
 def best_splits(
@@ -78,7 +97,7 @@ def best_splits(
     tree, and ``l2`` and ``min_weight`` each tree's limits. The result has ``SPLIT`` records.
     """
     codes, sums = histogram[:, 0], np.ascontiguousarray(histogram[:, 1:].T)
-    feature = ((codes & (2**NODE_SHIFT - 1)) >> FEATURE_SHIFT) + TOTAL
+    feature = _feature_of(codes)
     node_starts, node_sizes = runs(codes >> NODE_SHIFT)
     starts, sizes = runs(codes >> FEATURE_SHIFT)
     total = sums[:, node_starts].repeat(node_sizes, axis=1) * UNIT

@@ -6,23 +6,27 @@ model of the group. Both sides of a shard are bounded, whatever the table and th
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from foresift.boosting.binning import Block, Edges, bin_numbers
+from foresift.boosting.binning import Block, Edges
 from foresift.boosting.forest import Forest
-from foresift.models.matrix import FeatureMatrix
+from foresift.models.matrix import FEATURE_COLUMNS, FeatureMatrix
 
 # The histograms of a smaller block would outweigh its rows.
 MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 1 << 14, 1 << 18
 MIN_GROUP_FITS = 8
-MAX_SHARD_MARGINS = 1 << 23
+MAX_SHARD_MARGINS = 1 << 22
+CHUNK_BYTES = 1 << 20
+SHARD_SCHEMA = "chunk binary"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -41,55 +45,41 @@ class Layout:
         return cls(max(math.ceil(n_rows / MAX_BLOCK_ROWS), useful, 1), n_groups)
 
 
-def pack_rows(matrix: np.ndarray) -> pa.Array:
-    """Turn each row into bytes, which Spark moves much faster than an array of numbers."""
-    matrix = np.ascontiguousarray(matrix)
-    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
-    packed = pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)])
-    return packed.cast(pa.binary())
-
-
-def unpack_rows(packed: pa.Array, dtype: type) -> np.ndarray:
-    """Return the numbers of all rows of a binary column, end to end."""
-    whole = pa.concat_arrays([packed])
-    return np.frombuffer(whole.buffers()[2][: whole.total_values_length], dtype)
-
-
+@dataclass
 class Shard:
     """One partition's rows. ``margins`` maps the number of each of its models to their margins."""
 
-    def __init__(self, rows: pa.RecordBatch, layout: Layout) -> None:
-        self._rows = rows
-        self.block_no, group = divmod(rows["shard"][0].as_py(), layout.n_groups)
-        self.labels, self.folds = rows["label"].to_numpy(), rows["fold"].to_numpy()
-        self.draws = rows["draw"].to_numpy()
-        bins = unpack_rows(rows["bins"], np.uint8).reshape(len(rows), -1)
-        self.block = Block(bins, rows["indices"], rows["counts"])
-        margins = unpack_rows(rows["margins"], np.float64).reshape(len(rows), -1).T.copy()
-        self.margins = {group + i * layout.n_groups: row for i, row in enumerate(margins)}
+    block_no: int
+    block: Block
+    labels: np.ndarray
+    folds: np.ndarray
+    hashes: np.ndarray
+    margins: dict[int, np.ndarray]
 
     def add_trees(self, forest: Forest) -> None:
         """Move the margins by a forest that has one tree per model."""
         for fit_no, margins in self.margins.items():
             margins += forest.predict(fit_no, self.block)
 
-    def rows(self) -> pa.RecordBatch:
-        """Return the rows with the current margins."""
-        margins = pack_rows(np.stack(list(self.margins.values())).T)
-        return self._rows.drop_columns("margins").append_column("margins", margins)
+    def pack(self) -> Batches:
+        """Turn the arrays into a few rows of bytes, which Spark hands over at copying speed."""
+        data = pickle.dumps(vars(self) | {"block": vars(self.block)})
+        for start in range(0, len(data), CHUNK_BYTES):
+            yield pa.record_batch({"chunk": [data[start : start + CHUNK_BYTES]]})
+
+    @classmethod
+    def unpack(cls, data: bytes) -> "Shard":
+        """Rebuild a shard from its joined chunks."""
+        fields = pickle.loads(data)
+        return cls(**fields | {"block": Block(**fields["block"])})
 
 
-def map_shards(
-    shards: DataFrame,
-    layout: Layout,
-    work: Callable[[Shard], Iterable[pa.RecordBatch]],
-    schema: str | StructType,
-) -> DataFrame:
+def map_shards(shards: DataFrame, work: Callable[[Shard], Batches], schema: str) -> DataFrame:
     """Run ``work`` on every shard that has rows."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            yield from work(Shard(pa.concat_batches(received), layout))
+    def run(batches: Batches) -> Batches:
+        if data := b"".join(chunk.as_buffer() for batch in batches for chunk in batch["chunk"]):
+            yield from work(Shard.unpack(data))
 
     return shards.mapInArrow(run, schema)
 
@@ -97,19 +87,22 @@ def map_shards(
 def make_shards(
     matrix: FeatureMatrix, edges: Edges, layout: Layout, base_margins: Sequence[float]
 ) -> DataFrame:
-    """Bin labelled rows that have a ``fold``, and send each to one shard of every group."""
+    """Send each labelled row, with its ``fold``, to one shard of every group, and bin it there."""
+    n_groups = layout.n_groups
 
-    @F.arrow_udf("binary")
-    def bins(numbers: pa.Array) -> pa.Array:
-        return pack_rows(bin_numbers(numbers, edges))
+    def build(batches: Batches) -> Batches:
+        if received := list(batches):
+            rows = pa.concat_batches(received)
+            block_no, group = divmod(rows["shard"][0].as_py(), n_groups)
+            block = Block.of(*rows.select(FEATURE_COLUMNS).columns, edges)
+            own = range(group, len(base_margins), n_groups)
+            margins = {fit_no: np.full(len(rows), base_margins[fit_no]) for fit_no in own}
+            labels, folds, hashes = (rows[name].to_numpy() for name in ("label", "fold", "hash"))
+            yield from Shard(block_no, block, labels, folds, hashes, margins).pack()
 
-    n_groups = layout.n_groups
     first = F.pmod(F.hash(matrix.key), F.lit(layout.n_blocks)) * n_groups
-    starts = [np.array(base_margins[group::n_groups]).tobytes() for group in range(n_groups)]
-    return (
-        matrix.rows.withColumns({"draw": F.xxhash64(matrix.key), "bins": bins("numbers")})
-        .withColumn("shard", F.explode(F.sequence(first, first + n_groups - 1)))
-        .select("shard", "label", "fold", "draw", "bins", "indices", "counts")
-        .repartitionById(layout.n_blocks * n_groups, "shard")
-        .withColumn("margins", F.lit(starts)[F.col("shard") % n_groups])
-    )
+    shard = F.explode(F.sequence(first, first + n_groups - 1)).alias("shard")
+    hashed = F.xxhash64(matrix.key).alias("hash")
+    placed = matrix.rows.select(shard, hashed, "label", "fold", *FEATURE_COLUMNS)
+    n_shards = layout.n_blocks * n_groups
+    return placed.repartitionById(n_shards, "shard").mapInArrow(build, SHARD_SCHEMA)

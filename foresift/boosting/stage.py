@@ -1,6 +1,6 @@
 """The rounds between two checkpoints, and the scores that each of them led to."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from foresift.boosting.forest import Forest
 from foresift.boosting.settings import Fit
-from foresift.boosting.shards import Layout, Shard, map_shards
+from foresift.boosting.shards import Batches, Shard, map_shards
 
 TALLY_SCHEMA = """
     round_no bigint, fit_no bigint, held_out boolean,
@@ -31,14 +31,13 @@ class Stage:
 
     trees: dict[int, np.ndarray]
     fits: Sequence[Fit]
-    layout: Layout
     shards_before: DataFrame
 
     def tallies(self, first_round: int = 1, held_out_only: bool = False) -> DataFrame:
         """Tally every model's scores after each round, for its training and its test rows."""
         trees, fits, sides = self.trees, self.fits, [True] if held_out_only else [False, True]
 
-        def replay(shard: Shard) -> Iterator[pa.RecordBatch]:
+        def replay(shard: Shard) -> Batches:
             for round_no, nodes in trees.items():
                 shard.add_trees(Forest(nodes))
                 if round_no < first_round:
@@ -49,4 +48,4 @@ class Stage:
                     keys = {name: np.full(len(tally["score"]), key[name]) for name in key}
                     yield pa.record_batch(keys | tally)
 
-        return map_shards(self.shards_before, self.layout, replay, TALLY_SCHEMA)
+        return map_shards(self.shards_before, replay, TALLY_SCHEMA)

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from foresift.functions.numbers import finite
 from foresift.functions.vectors import to_ml_vector
-from foresift.operators.bounded import local_table
+from foresift.operators.bounded import broadcast_if_small, local_table
 
 FEATURE_COLUMNS = ("numbers", "indices", "counts")
-MAX_BROADCAST_NAMES = 200_000
 
 
 @dataclass(frozen=True)
@@ -38,7 +37,7 @@ class FeatureMatrix:
         """List the cells that are not zero by name; a missing number has a null ``cell_value``."""
         entries = F.inline(F.arrays_zip(self._indices(), self._values()))
         cells = self.rows.select(self.key, entries.alias("feature_index", "cell_value"))
-        names = F.broadcast(self.names) if self.n_features <= MAX_BROADCAST_NAMES else self.names
+        names = broadcast_if_small(self.names, self.n_features)
         named = cells.where(~F.col("cell_value").eqNullSafe(0)).join(names, "feature_index")
         return named.select(self.key, "feature_index", "feature", "cell_value")
 

@@ -3,8 +3,16 @@
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a narrow table of ``n_rows`` for broadcast, unless it is too long for that."""
+    return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df
+
 
 def collect_if_small(df: DataFrame, max_rows: int) -> list[Row] | None:
     """Return all rows if there are at most ``max_rows``, and None otherwise."""

@@ -106,16 +106,23 @@ def gray_thumbnails(images: DataFrame, grid: Grid = Grid()) -> DataFrame:
     return _reduce_images(images, thumbnail("height", "width", "pixels"))
 
 
+def _centre_first(grid: Grid) -> np.ndarray:
+    """Order the bits by their distance from the picture's centre, and at random within a ring."""
+    down, across = (np.abs(np.linspace(-1, 1, side)).round(6) for side in (grid.height, grid.width))
+    cell_rings = _flattenings(np.maximum.outer(down, across)[None])
+    rings = np.concatenate([np.maximum(flat[0, 1:], flat[0, :-1]) for flat in cell_rings])
+    return np.lexsort([[hashlib.md5(b"%d" % bit).digest() for bit in range(grid.n_bits)], rings])
+
+
 def pack_bits(bits: np.ndarray, grid: Grid = Grid()) -> np.ndarray:
-    """Pack rows of bits into words, each taking ``WORD_BITS`` bits from all over the picture.
+    """Pack rows of bits into words of ``WORD_BITS`` bits, dealt out from the centre to the rim.
 
-    Neighbouring bits would be all zero in plain margins, and such words would tell unrelated
-    images apart badly. The scattering is fixed and changes no distance.
+    Bits near the rim are all zero in plain margins, and a word with too many of them would tell
+    unrelated images apart badly. The dealing is fixed and changes no distance.
     """
-    n_places = grid.n_words * WORD_BITS
-    scattered = np.argsort([hashlib.md5(b"%d" % place).hexdigest() for place in range(n_places)])
-    padded = np.pad(bits, ((0, 0), (0, n_places - grid.n_bits)))
-    words = padded.take(scattered, axis=1).reshape(-1, grid.n_words, WORD_BITS)
+    padding = ((0, 0), (0, grid.n_words * WORD_BITS - grid.n_bits))
+    ordered = np.pad(bits.take(_centre_first(grid), axis=1), padding)
+    words = np.ascontiguousarray(ordered.reshape(-1, WORD_BITS, grid.n_words).swapaxes(1, 2))
     return np.packbits(words, axis=2, bitorder="little").view("<i8")[:, :, 0]
 
 

@@ -1,16 +1,18 @@
 """Finding near fingerprints by equi-joins on keys that no near pair can avoid sharing.
 
-* If at most t bits differ among w words, then some word differs in at most r = t // w bits
+* If at most t bits differ among p parts, then some part differs in at most r = t // p bits
   (Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index hashing", 2012).
 * A family of 2^(r+1) - 1 masks has, for any r bits, a mask that hides them all (Pagh,
   "Locality-sensitive hashing without false negatives", 2016).
 
-With the defaults this gives 210 keys of about 34 bits each. Plain bands would have 20 bits, and
-unrelated images would meet in them thousands of times as often.
+With one word per part, the defaults give 210 keys of about 34 bits each, where plain bands would
+have 20 bits. Among millions of images even those bring too many strangers together, and parts of
+two words take over: 945 keys of about 61 bits.
 
 The input has one row per distinct ``fingerprint``, with a name ``group`` and a ``size``.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,25 +25,28 @@ from foresift.operators.joins import join_skewed
 from foresift.operators.pairs import pairs_across, pairs_within, shared_groups, suffixed
 from foresift.session import materialize, spread
 
-# Every further bit per word doubles the number of keys.
+# Every further bit per part doubles the number of keys.
 MAX_RADIUS = 5
+MAX_PRINTS_FOR_SHORT_KEYS = 20_000_000
 
 
-def covering_masks(radius: int) -> list[int]:
-    """Return masks of a word such that any ``radius`` bits all lie outside one of them."""
+def covering_masks(radius: int, n_words: int) -> list[list[int]]:
+    """Return masks of ``n_words`` words such that any ``radius`` bits lie outside one of them."""
     n_masks = 2 ** (radius + 1) - 1
-    return [
-        sum(1 << bit for bit in range(WORD_BITS) if ((bit % n_masks + 1) & code).bit_count() % 2)
-        for code in range(1, n_masks + 1)
-    ]
+
+    def mask(code: int, word: int) -> int:
+        tags = ((word * WORD_BITS + bit) % n_masks + 1 for bit in range(WORD_BITS))
+        return sum((tag & code).bit_count() % 2 << bit for bit, tag in enumerate(tags))
+
+    return [[mask(code, word) for word in range(n_words)] for code in range(1, n_masks + 1)]
 
 
 @dataclass(frozen=True)
 class NearSearch:
     """What counts as near: strictly less than ``max_distance`` of the bits differ.
 
-    A search that is not ``complete`` uses one mask per word, a seventh of the keys by default.
-    It then misses about 0.3% of the pairs right at the limit, and hardly any closer ones.
+    A search that is not ``complete`` uses a seventh of the short keys or a quarter of the long
+    ones. It misses at most a few in a hundred pairs right at the limit, and hardly any closer one.
     """
 
     max_distance: float = 0.05
@@ -49,13 +54,9 @@ class NearSearch:
     grid: Grid = Grid()
 
     def __post_init__(self) -> None:
-        if not 0 <= self._radius <= MAX_RADIUS:
+        if not 0 <= self._radius(part_words=1) <= MAX_RADIUS:
             raise ValueError("The distance of near duplicates must be above 0 and at most 0.1.")
 
-    @property
-    def _radius(self) -> int:
-        return self.grid.bits_under(self.max_distance) // self.grid.n_words
-
     def links(self, prints: DataFrame) -> DataFrame:
         """List all near pairs as ``group_a`` < ``group_b``, with sizes and ``differing_bits``."""
         return self._verify(pairs_within(shared_groups(self._buckets(prints))), prints)
@@ -76,15 +77,22 @@ class NearSearch:
         bridges = self._verify(doubtful, prints).select(*ends)
         return connected_components(bridges.union(known), *ends)
 
+    def _radius(self, part_words: int) -> int:
+        return self.grid.bits_under(self.max_distance) // math.ceil(self.grid.n_words / part_words)
+
     def _buckets(self, prints: DataFrame) -> DataFrame:
         """List every fingerprint's search keys as ``group``, with its own name as ``member``."""
-        masks = covering_masks(self._radius)
-        key = F.xxhash64("place", "mask", F.col("word").bitwiseAND(F.col("mask")))
+        long_keys = self._radius(2) <= MAX_RADIUS and prints.count() > MAX_PRINTS_FOR_SHORT_KEYS
+        n_words = 2 if long_keys else 1
+        masks = covering_masks(self._radius(n_words), n_words)
+        used = masks if self.complete else masks[: max(len(masks) // 4, 1)]
+        kept_bits = (F.expr(f"get(fingerprint, start + {i}) & mask[{i}]") for i in range(n_words))
         return (
             spread(prints)
-            .select("group", F.posexplode("fingerprint").alias("place", "word"))
-            .withColumn("mask", F.explode(F.lit(masks if self.complete else masks[:1])))
-            .select(key.alias("group"), F.col("group").alias("member"))
+            .withColumn("start", F.explode(F.lit(list(range(0, self.grid.n_words, n_words)))))
+            .select("*", F.posexplode(F.lit(used)).alias("mask_no", "mask"))
+            .select(F.xxhash64("start", "mask_no", *kept_bits), "group")
+            .toDF("group", "member")
         )
 
     def _verify(self, candidates: DataFrame, prints: DataFrame) -> DataFrame:

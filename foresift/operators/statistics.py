@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from foresift.functions.numbers import finite
 from foresift.functions.times import elapsed, epoch_to_timestamp, epoch_to_utc, year_month
+from foresift.operators.bounded import broadcast_if_small
 from foresift.operators.columns import named
 from foresift.operators.ranking import ranked_values
 from foresift.session import materialize
@@ -108,7 +109,7 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     """
     ranked = materialize(ranked_values(df.where(F.col(by).isNotNull()), value, [by]))
     sizes = ranked.groupBy(by).agg(F.max("last_rank").alias("n"))
-    n, number = F.col("n"), F.col(value)
+    n_groups, n, number = sizes.count(), F.col("n"), F.col(value)
 
     def at_rank(rank: Column) -> Column:
         """Average the one or two values next to a whole or half rank."""
@@ -117,7 +118,7 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
 
     hinge_rank = (F.ceil(n / 2) + 1) / 2
     hinges = (
-        ranked.join(sizes, by)
+        ranked.join(broadcast_if_small(sizes, n_groups), by)
         .groupBy(by, "n")
         .agg(
             at_rank(hinge_rank).alias("lower_hinge"),
@@ -127,7 +128,7 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     )
     inside = F.when(~is_outlier(number), number)
     return (
-        ranked.join(hinges, by)
+        ranked.join(broadcast_if_small(hinges, n_groups), by)
         .groupBy(*hinges.columns)
         .agg(
             F.min(inside).alias("lower_whisker"),
@@ -139,8 +140,8 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
 
 def box_outliers(df: DataFrame, value: str, by: str, stats: DataFrame) -> DataFrame:
     """Keep the rows that lie beyond the whiskers of their group's ``box_stats``."""
-    fenced = df.join(stats.select(by, "lower_hinge", "upper_hinge"), by)
-    return fenced.where(is_outlier(F.col(value))).select(*df.columns)
+    fences = broadcast_if_small(stats.select(by, "lower_hinge", "upper_hinge"), stats.count())
+    return df.join(fences, by).where(is_outlier(F.col(value))).select(*df.columns)
 
 
 def approx_quartiles(df: DataFrame, value: str, by: str, rank_error: float) -> DataFrame:

@@ -106,6 +106,18 @@ def test_trees_do_not_depend_on_blocks_groups_or_stages(matrix, monkeypatch):
     pd.testing.assert_frame_equal(whole.history, divided.history)
 
 
+def test_training_survives_the_loss_of_every_cached_shard(spark, matrix, monkeypatch):
+    undisturbed, find_splits = train(matrix, SAMPLED).model, booster.Booster._find_splits
+
+    def after_a_loss(*arguments):
+        spark.catalog.clearCache()
+        return find_splits(*arguments)
+
+    monkeypatch.setattr(shards, "MAX_BLOCK_ROWS", 500)
+    monkeypatch.setattr(booster.Booster, "_find_splits", after_a_loss)
+    assert np.array_equal(train(matrix, SAMPLED).model.nodes, undisturbed.nodes)
+
+
 def test_shards_stay_bounded_at_any_size():
     for n_rows, n_fits in [(10**11, 1), (10**9, 2_025), (100_000, 2_025)]:
         layout = shards.Layout.choose(n_rows, n_fits, cores=4_000)

@@ -111,9 +111,15 @@ def test_products_sharing_images(spark, data_dir, colour, near):
 
 
 def test_any_two_differing_bits_of_a_word_hide_behind_some_mask():
-    masks = near_search.covering_masks(radius=2)
+    masks = near_search.covering_masks(radius=2, n_words=1)
     for a, b in combinations(range(images.WORD_BITS), 2):
-        assert any(mask & (1 << a | 1 << b) == 0 for mask in masks)
+        assert any(mask & (1 << a | 1 << b) == 0 for [mask] in masks)
+
+
+@pytest.fixture(params=["short", "long"])
+def any_keys(request, monkeypatch):
+    if request.param == "long":
+        monkeypatch.setattr(near_search, "MAX_PRINTS_FOR_SHORT_KEYS", 0)
 
 
 def copy_groups(spark, prints):
@@ -134,6 +140,16 @@ def test_a_link_is_found_even_if_a_stranger_leads_all_the_buckets_that_it_shares
     assert_rows(clusters, [(0, 0, 1), (1, 1, 2), (2, 1, 2)])
 
 
+@pytest.mark.usefixtures("any_keys")
+def test_recall_when_the_differing_bits_are_as_many_as_allowed(spark):
+    generator = np.random.default_rng(1)
+    originals = generator.random((600, N_BITS)) < 0.5
+    flips = generator.permuted(np.tile(np.arange(N_BITS) < 89, (600, 1)), axis=1)
+    prints = copy_groups(spark, [*originals, *(originals ^ flips)]).prints
+    assert near_search.NearSearch().links(prints).count() == 600
+    assert near_search.NearSearch(complete=False).links(prints).count() >= 0.97 * 600
+
+
 def test_pairs_at_the_limit_and_crowds_of_copies(spark, monkeypatch):
     monkeypatch.setattr(pairs, "TILE_MEMBERS", 4)
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 5)

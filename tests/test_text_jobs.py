@@ -182,6 +182,16 @@ def test_titles_get_the_mean_of_their_word_vectors(spark, data_dir):
     assert 0 < np.ptp(list(vectors.values())) < np.inf
 
 
+def test_rare_words_share_vectors_once_the_model_is_full(spark):
+    sentences = [(["common", "usual", f"rare{n}"],) for n in range(50)]
+    df = spark.createDataFrame(sentences, "tokens array<string>")
+    learned = fit_word_vectors(df, "tokens", max_vectors=6)
+    vectors = {row.word: row.vector for row in learned.words.collect()}
+    assert len(vectors) == 52 and len(set(map(tuple, vectors.values()))) == 6
+    means = [(words, np.mean([vectors[w] for w in words], 0).tolist()) for (words,) in sentences]
+    assert_rows(learned.documents, means, tolerance=1e-6)
+
+
 def test_frequent_words_are_within_the_stated_error(spark, data_dir):
     stop_words = word_list(data_dir, "stop_pt")
     bodies = (brute_force.words(row["body"]) for row in table_rows(data_dir, "news_articles"))
