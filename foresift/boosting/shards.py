@@ -21,7 +21,6 @@ from foresift.models.matrix import FEATURE_COLUMNS, FeatureMatrix
 
 # The histograms of a smaller block would outweigh its rows.
 MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 1 << 14, 1 << 18
-MIN_GROUP_FITS = 8
 MAX_SHARD_MARGINS = 1 << 22
 CHUNK_BYTES = 1 << 20
 SHARD_SCHEMA = "chunk binary"
@@ -39,10 +38,11 @@ class Layout:
     @classmethod
     def choose(cls, n_rows: int, n_fits: int, cores: int) -> "Layout":
         """Cut as finely as memory demands, and then further until every core has a shard."""
-        needed = math.ceil(n_fits * min(n_rows, MAX_BLOCK_ROWS) / MAX_SHARD_MARGINS)
-        n_groups = max(needed, min(cores, n_fits // MIN_GROUP_FITS), 1)
-        useful = min(cores // n_groups, math.ceil(n_rows / MIN_BLOCK_ROWS))
-        return cls(max(math.ceil(n_rows / MAX_BLOCK_ROWS), useful, 1), n_groups)
+        n_blocks = max(math.ceil(n_rows / MAX_BLOCK_ROWS), 1)
+        n_groups = math.ceil(n_fits * n_rows / n_blocks / MAX_SHARD_MARGINS)
+        n_groups = max(n_groups, min(cores // n_blocks, n_fits), 1)
+        worthwhile = math.ceil(n_rows / MIN_BLOCK_ROWS)
+        return cls(max(n_blocks, min(cores // n_groups, worthwhile)), n_groups)
 
 
 @dataclass

@@ -88,7 +88,7 @@ class CopyGroups:
             "group", "size", F.coalesce("cluster", "group").alias("cluster")
         )
         sizes = groups.groupBy("cluster").agg(F.sum("size").alias("cluster_size"))
-        sized = materialize(join_skewed(groups, sizes, ["cluster"], "cluster_size"))
+        sized = join_skewed(groups, sizes, ["cluster"], "cluster_size")
         placed = join_skewed(self.members.drop("size"), sized, ["group"], "size")
         return placed.select("member", "cluster", "cluster_size")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foresift.functions.numbers import finite
+from foresift.session import as_scratch_table
 
 MIN_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
@@ -27,9 +28,12 @@ def join_skewed(
     """Join rows to a table with one row per key, whose column ``size`` counts the key's rows.
 
     The heaviest keys, at most ``MAX_HOT_KEYS``, are broadcast and their rows never shuffled.
-    All other keys are light and take an ordinary join.
+    All other keys are light and take an ordinary join, planned by the table's measured size.
     """
+    per_key = as_scratch_table(per_key)
     heavy = per_key.where(F.col(size) >= MIN_HOT_ROWS)
+    if heavy.isEmpty():
+        return rows.join(per_key, list(key), how)
     hot = F.broadcast(heavy.orderBy(F.desc(size), *key).limit(MAX_HOT_KEYS))
     light = rows.join(hot, list(key), "left_anti")
     return rows.join(hot, list(key)).unionByName(light.join(per_key, list(key), how))

@@ -22,7 +22,7 @@ def suffixed(df: DataFrame, suffix: str) -> DataFrame:
 def shared_groups(rows: DataFrame, *figures: Column) -> DataFrame:
     """Add ``size`` and other group aggregates to member rows, dropping members that are alone."""
     groups = rows.groupBy("group").agg(F.count("*").alias("size"), *figures)
-    return join_skewed(rows, materialize(groups.where(F.col("size") > 1)), ["group"], "size")
+    return join_skewed(rows, groups.where(F.col("size") > 1), ["group"], "size")
 
 
 def _n_tiles(size: str) -> Column:

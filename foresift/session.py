@@ -51,6 +51,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def as_scratch_table(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` as Parquet, so that Spark knows its true size and can skip parts of it.
+
+    A checkpoint keeps the planner's estimate, which is far too low after an ``explode``.
+    """
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
