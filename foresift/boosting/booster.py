@@ -35,12 +35,14 @@ logger = logging.getLogger(__name__)
 ROUNDS_PER_STAGE = 10
 CELLS_PER_PART = 1 << 16
 MERGE_FAN_IN = 128
-# Histograms, splits and nodes travel as the bytes of their arrays.
 PART_SCHEMA = "part bigint, sender bigint, data binary"
 
+Trees = dict[int, np.ndarray]
 
-def _part(part: int, sender: int, data: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"part": [part], "sender": [sender], "data": [data.tobytes()]})
+
+def _row(data: np.ndarray, **keys: int) -> pa.RecordBatch:
+    """Make one row of some keys and of an array's bytes as ``data``."""
+    return pa.RecordBatch.from_pylist([{**keys, "data": data.tobytes()}])
 
 
 def _merged(parts: Batches) -> np.ndarray:
@@ -52,7 +54,8 @@ def _merged(parts: Batches) -> np.ndarray:
 
 
 def _merge_team(key: tuple[pa.Scalar, ...], parts: Batches) -> Batches:
-    yield _part(*(value.as_py() for value in key), _merged(parts))
+    part, team = (value.as_py() for value in key)
+    yield _row(_merged(parts), part=part, sender=team)
 
 
 class Booster:
@@ -78,8 +81,8 @@ class Booster:
             return sum(n for fold, label, n in sizes if label == wanted and fit.learns_from(fold))
 
         cores = matrix.rows.sparkSession.sparkContext.defaultParallelism
-        self.layout = Layout.choose(n_rows, len(fits), cores)
-        self._one_block = n_rows > 0 and self.layout.n_blocks == 1
+        self._layout = Layout.choose(n_rows, len(fits), cores)
+        self._one_block = n_rows > 0 and self._layout.n_blocks == 1
         self.edges = fit_edges(matrix, n_rows)
         self.base_margins = [
             fit.settings.base_margin(rows_with(1, fit), rows_with(0, fit)) for fit in fits
@@ -88,7 +91,7 @@ class Booster:
     def stages(self, n_rounds: int) -> Iterator[Stage]:
         """Train stage by stage, for as long as the caller asks for more."""
         grow = self._grow_within_block if self._one_block else self._grow_across_blocks
-        shards = make_shards(self._matrix, self.edges, self.layout, self.base_margins)
+        shards = make_shards(self._matrix, self.edges, self._layout, self.base_margins)
         try:
             for done in range(0, n_rounds, ROUNDS_PER_STAGE):
                 before = materialize(shards)
@@ -109,7 +112,8 @@ class Booster:
 
         return map_shards(shards, advance, SHARD_SCHEMA)
 
-    def _grow_across_blocks(self, shards: DataFrame, rounds: range) -> tuple[dict, DataFrame]:
+    def _grow_across_blocks(self, shards: DataFrame, rounds: range) -> tuple[Trees, DataFrame]:
+        """Return the rounds' trees and the shards after them, running one job per tree level."""
         trees = {}
         for round_no in rounds:
             self._cached.append(shards.persist())
@@ -121,6 +125,7 @@ class Booster:
         return trees, shards
 
     def _find_splits(self, shards: DataFrame, round_no: int, level: Level) -> list[np.ndarray]:
+        """Shuffle the shards' histograms in parts of a few nodes, and collect each node's split."""
         fits, n_dense, width = self._fits, self._matrix.n_dense, self._matrix.n_features
         nodes_per_part = max(CELLS_PER_PART // (width * N_BINS), 1)
 
@@ -128,21 +133,23 @@ class Booster:
             for histogram in level.histograms(draw_samples(shard, fits, round_no, width)):
                 parts = (histogram[:, 0] >> NODE_SHIFT) // nodes_per_part
                 for start, size in zip(*runs(parts)):
-                    yield _part(parts[start], shard.block_no, histogram[start : start + size])
+                    cells = histogram[start : start + size]
+                    yield _row(cells, part=parts[start], sender=shard.block_no)
 
         def choose(parts: Batches) -> Batches:
-            yield _part(0, 0, level.choose(_merged(parts), n_dense))
+            yield _row(level.choose(_merged(parts), n_dense))
 
-        parts, n_senders = map_shards(shards, count, PART_SCHEMA), self.layout.n_blocks
+        parts, n_senders = map_shards(shards, count, PART_SCHEMA), self._layout.n_blocks
         # Every block reports on the root, so many blocks are merged in several steps.
         while n_senders > MERGE_FAN_IN:
             n_senders = math.ceil(n_senders / MERGE_FAN_IN)
             teams = parts.withColumn("sender", F.col("sender") % n_senders)
             parts = teams.groupBy("part", "sender").applyInArrow(_merge_team, PART_SCHEMA)
-        chosen = parts.groupBy("part").applyInArrow(choose, PART_SCHEMA)
+        chosen = parts.groupBy("part").applyInArrow(choose, "data binary")
         return [np.frombuffer(row.data, SPLIT) for row in chosen.collect()]
 
-    def _grow_within_block(self, shards: DataFrame, rounds: range) -> tuple[dict, DataFrame]:
+    def _grow_within_block(self, shards: DataFrame, rounds: range) -> tuple[Trees, DataFrame]:
+        """Do the same in a single job, where each shard's histograms are complete as they are."""
         fits, limits = self._fits, self._limits
         n_dense, width = self._matrix.n_dense, self._matrix.n_features
 
@@ -154,10 +161,10 @@ class Booster:
                 samples = list(draw_samples(shard, fits, round_no, width))
                 nodes = grow_trees(list(shard.margins), limits, partial(find_splits, samples))
                 shard.add_trees(Forest(nodes))
-                yield _part(round_no, 0, nodes)
+                yield _row(nodes, round_no=round_no)
 
         grown = {round_no: [] for round_no in rounds}
-        for row in map_shards(shards, grow, PART_SCHEMA).collect():
-            grown[row.part].append(np.frombuffer(row.data, NODE))
+        for round_no, data in map_shards(shards, grow, "round_no bigint, data binary").collect():
+            grown[round_no].append(np.frombuffer(data, NODE))
         trees = {round_no: in_order(np.concatenate(parts)) for round_no, parts in grown.items()}
         return trees, self._advance(shards, list(trees.values()))

@@ -13,7 +13,7 @@ from foresift.functions.bits import differing_bits, hamming_distance
 from foresift.operators.images import Grid
 from foresift.operators.joins import join_skewed
 from foresift.operators.near_search import NearSearch
-from foresift.operators.pairs import pairs_across, pairs_within, shared_groups
+from foresift.operators.pairs import pairs_across, pairs_within
 from foresift.session import materialize
 
 
@@ -100,7 +100,7 @@ def distances_within(hashes: DataFrame, by: str, key: str, grid: Grid = Grid())
     )
     a, b = F.col("member_a"), F.col("member_b")
     compared = ("member_a.fingerprint", "member_b.fingerprint", grid.n_words)
-    return pairs_within(shared_groups(materialize(rows))).select(
+    return pairs_within(materialize(rows)).select(
         F.col("group_a").alias(by),
         F.least(a[key], b[key]).alias("member_a"),
         F.greatest(a[key], b[key]).alias("member_b"),

@@ -22,7 +22,7 @@ from foresift.functions.bits import differing_bits
 from foresift.operators.components import connected_components
 from foresift.operators.images import WORD_BITS, Grid
 from foresift.operators.joins import join_skewed
-from foresift.operators.pairs import pairs_across, pairs_within, shared_groups, suffixed
+from foresift.operators.pairs import pairs_across, pairs_within, suffixed
 from foresift.session import materialize, spread
 
 # Every further bit per part doubles the number of keys.
@@ -59,7 +59,7 @@ class NearSearch:
 
     def links(self, prints: DataFrame) -> DataFrame:
         """List all near pairs as ``group_a`` < ``group_b``, with sizes and ``differing_bits``."""
-        return self._verify(pairs_within(shared_groups(self._buckets(prints))), prints)
+        return self._verify(pairs_within(self._buckets(prints)), prints)
 
     def components(self, prints: DataFrame) -> DataFrame:
         """Return the connected components of ``links``, without listing every link.
@@ -67,8 +67,10 @@ class NearSearch:
         Each fingerprint is first compared with one member of each of its buckets. That already
         connects a crowd of near copies, whose pairs then need no look.
         """
-        first = F.min("member").alias("member_b")
-        members = materialize(shared_groups(self._buckets(prints), first))
+        keys = self._buckets(prints)
+        figures = (F.count("*").alias("size"), F.min("member").alias("member_b"))
+        shared = keys.groupBy("group").agg(*figures).where(F.col("size") > 1)
+        members = materialize(join_skewed(keys, shared, ["group"], "size"))
         stars = members.where(F.col("member") != F.col("member_b"))
         ends = ("group_a", "group_b")
         spokes = self._verify(stars.withColumnRenamed("member", "member_a"), prints)

@@ -5,13 +5,16 @@ pairs of tiles are spread over the cluster. Member tables have the columns ``gro
 (the group's number of members) and ``member``.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foresift.operators.joins import join_skewed
 from foresift.session import materialize, shuffle_partitions
 
 TILE_MEMBERS = 256
+SAMPLED_PER_TILE = 8
 
 
 def suffixed(df: DataFrame, suffix: str) -> DataFrame:
@@ -19,20 +22,26 @@ def suffixed(df: DataFrame, suffix: str) -> DataFrame:
     return df.toDF(*(f"{name}_{suffix}" for name in df.columns))
 
 
-def shared_groups(rows: DataFrame, *figures: Column) -> DataFrame:
-    """Add ``size`` and other group aggregates to member rows, dropping members that are alone."""
-    groups = rows.groupBy("group").agg(F.count("*").alias("size"), *figures)
-    return join_skewed(rows, groups.where(F.col("size") > 1), ["group"], "size")
-
-
 def _n_tiles(size: str) -> Column:
     return F.ceil(F.col(size) / TILE_MEMBERS)
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    tile = F.pmod(F.xxhash64("member"), _n_tiles("size")).alias("tile")
-    tiles = members.groupBy("group", "size", tile).agg(F.collect_list("member").alias("members"))
-    return materialize(tiles)
+def _with_tile(members: DataFrame) -> DataFrame:
+    return members.withColumn("tile", F.pmod(F.xxhash64("member"), _n_tiles("size")))
+
+
+def _tiles(placed: DataFrame) -> DataFrame:
+    members = F.collect_list("member").alias("members")
+    return materialize(placed.groupBy("group", "size", "tile").agg(members))
+
+
+def _with_estimated_sizes(rows: DataFrame) -> DataFrame:
+    """Add a ``size`` from a sample: 1 for the groups that seem to fit into one tile."""
+    stride = math.ceil(TILE_MEMBERS / SAMPLED_PER_TILE)
+    sample = rows.where(F.hash("member") % stride == 0)
+    sizes = sample.groupBy("group").agg((F.count("*") * stride).alias("size"))
+    large = sizes.where(F.col("size") > TILE_MEMBERS)
+    return join_skewed(rows, large, ["group"], "size", "left").fillna({"size": 1})
 
 
 def _meet_tiles(left_tiles: DataFrame, tiles: DataFrame, first_tile: Column) -> DataFrame:
@@ -57,9 +66,15 @@ def _member_pairs(tile_pairs: DataFrame) -> DataFrame:
     )
 
 
-def pairs_within(members: DataFrame) -> DataFrame:
-    """List each pair of a group's distinct members once, as ``member_a`` and ``member_b``."""
-    tiles = _tiles(members)
+def pairs_within(rows: DataFrame) -> DataFrame:
+    """List each pair of a group's distinct members once, as ``member_a`` and ``member_b``.
+
+    The rows need no ``size``. It only decides how finely a group is cut, never which pairs come
+    out, so an estimate serves and the rows are shuffled just once.
+    """
+    in_tile = F.count("*").over(Window.partitionBy("group", "tile"))
+    placed = _with_tile(_with_estimated_sizes(rows)).withColumn("in_tile", in_tile)
+    tiles = _tiles(placed.where((F.col("in_tile") > 1) | (F.col("size") > 1)))
     mirrored = {f"{name}_b": F.col(f"{name}_a") for name in tiles.columns}
     own = suffixed(tiles, "a").withColumns(mirrored)
     later = _meet_tiles(own.drop("tile_b", "members_b"), tiles, F.col("tile_a") + 1)
@@ -71,7 +86,7 @@ def pairs_across(members: DataFrame, links: DataFrame) -> DataFrame:
 
     Links have ``group_a``, ``size_a``, ``group_b`` and ``size_b``. A group may link to itself.
     """
-    tiles = _tiles(members)
+    tiles = _tiles(_with_tile(members))
     wanted = links.withColumn("tile_a", F.explode(F.sequence(F.lit(0), _n_tiles("size_a") - 1)))
     left_tiles = wanted.join(suffixed(tiles.drop("size"), "a"), ["group_a", "tile_a"])
     first_tile = F.when(F.col("group_a") == F.col("group_b"), F.col("tile_a")).otherwise(0)

@@ -9,6 +9,7 @@ from foresift.functions.numbers import flag
 from foresift.functions.tokens import words
 from foresift.models.topics import fit_topics
 from foresift.operators.ranking import sort_by_count, top_k
+from foresift.operators.sampling import sample_fraction
 from foresift.operators.terms import document_term_matrix, prune_vocabulary, vocabulary
 from foresift.operators.words import (
     add_sentiment,
@@ -76,16 +77,24 @@ def word_sentiment(spark: SparkSession, source: Source) -> DataFrame:
     return sentiment_by_word(load_table(spark, source, "campaigns"), KEY, ["description"], *lists)
 
 
-def _training_word_counts(spark: SparkSession, source: Source) -> DataFrame:
+def _training_word_counts(spark: SparkSession, source: Source, fraction: float = 1) -> DataFrame:
     training = load_table(spark, source, "campaigns").where(F.col("split") == "train")
-    return word_frequency(training, "description", load_stop_words(spark, source))
+    counted = training if fraction == 1 else sample_fraction(training, KEY, fraction)
+    return word_frequency(counted, "description", load_stop_words(spark, source))
 
 
 def word_frequency_job(
-    spark: SparkSession, source: Source, output: str | None = None, frequent_above: int = 400
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    frequent_above: int = 400,
+    fraction: float = 1,
 ) -> DataFrame:
-    """Count the words of training descriptions, and write the frequent ones by falling count."""
-    counts = materialize(_training_word_counts(spark, source))
+    """Count the words of training descriptions, and write the frequent ones by falling count.
+
+    For a quick look, a random ``fraction`` of the campaigns can stand in for all of them.
+    """
+    counts = materialize(_training_word_counts(spark, source, fraction))
     frequent = F.col("n") > frequent_above
     ranking = sort_by_count(counts.where(frequent), "n", ties=["word"])
     write_outputs(spark, output, {"frequent_words.csv": ranking})

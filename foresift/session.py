@@ -1,5 +1,6 @@
 """Spark sessions, and the shared folder where jobs keep intermediate results."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -31,12 +32,17 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if configured:
+        # Spark adds a level to the folder, and may spell the scheme differently.
+        location = configured.split(":/", 1)[-1].strip("/")
+        if not (current and posixpath.dirname(current).endswith(location)):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="foresift-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="foresift-"))
     return context.getCheckpointDir()
 
 

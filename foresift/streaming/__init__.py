@@ -2,5 +2,6 @@
 
 Each call works through what has arrived, in micro-batches, and returns the table. Calling it
 again with the same ``output`` resumes where it stopped, also after a crash, without losing or
-repeating a row. Without an inbox, a job backfills from the source's own table.
+repeating a row. Without an inbox, a job backfills from a snapshot of the source's table; a table
+that is already a folder of many files can serve as the inbox itself, and is then not copied.
 """

@@ -14,6 +14,8 @@ from tests.awkward_tables import write_awkward_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
+        # Tiny tables never pay back the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.shuffle.partitions": "8",

@@ -4,12 +4,14 @@ from datetime import date
 from math import inf, log, nan
 
 import pytest
+from hypothesis import given, settings, strategies
 from pyspark.ml.feature import Tokenizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from foresift.functions import bits, numbers, strings, times, tokens, vectors
 from foresift.functions.stemming import stem, stem_tokens
+from tests import brute_force
 from tests.support import assert_rows
 
 # Words that exercise every rule of the 1980 algorithm, as word:stem.
@@ -30,6 +32,7 @@ STEMS = """
     rate:rate cease:ceas controll:control roll:roll generalizations:gener oscillators:oscil
     opinion:opinion syzygy:syzygi toying:toi Eating:Eate cafés:café s: :
 """
+WORD_PARTS = "a e i y b l s t w é at iz ed ing ion al li ful ness ent ic ous iti".split()
 
 
 @pytest.fixture
@@ -37,7 +40,7 @@ def check(spark):
     """Apply an expression to the first item of each case, and expect the second."""
 
     def run(expression, data_type, cases):
-        numbered = [(place, given) for place, (given, _) in enumerate(cases)]
+        numbered = [(place, value) for place, (value, _) in enumerate(cases)]
         df = spark.createDataFrame(numbered, f"place int, given {data_type}")
         expected = [(place, wanted) for place, (_, wanted) in enumerate(cases)]
         assert_rows(df.select("place", expression(F.col("given"))), expected)
@@ -93,6 +96,12 @@ def test_stems():
     assert {word: stem(word) for word in expected} == expected
 
 
+@settings(max_examples=2_000, derandomize=True, database=None, deadline=None)
+@given(strategies.lists(strategies.sampled_from(WORD_PARTS), max_size=6).map("".join))
+def test_stems_of_made_up_words(word):
+    assert stem(word) == brute_force.porter_stem(word)
+
+
 def test_ctime_pads_the_day_with_a_space(check):
     cases = [(0, "Thu Jan  1 00:00:00 1970"), (-1, "Wed Dec 31 23:59:59 1969"), (2**62, None)]
     check(times.epoch_to_ctime, "bigint", cases)

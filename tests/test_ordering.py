@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from foresift.operators import joins, ranking, sampling
+from foresift.operators import joins, pairs, ranking, sampling
 from tests.support import assert_rows
 
 
@@ -50,6 +50,12 @@ def test_skewed_join_equals_a_plain_join(skewed, monkeypatch, how):
     assert_rows(joined, skewed.join(sizes, "group", how))
 
 
+def test_pairs_of_a_hot_group_are_complete_though_its_size_is_estimated(spark):
+    rows = spark.range(1_200).selectExpr("if(id < 800, -1, id % 300) AS group", "id AS member")
+    found = pairs.pairs_within(rows).select(F.sort_array(F.array("member_a", "member_b")))
+    assert found.count() == found.distinct().count() == 800 * 799 // 2 + 100
+
+
 @pytest.mark.parametrize("max_sorted", [0, 100_000])
 def test_samples_are_the_lowest_draws(skewed, monkeypatch, max_sorted):
     monkeypatch.setattr(sampling, "MAX_SORTED_ROWS", max_sorted)

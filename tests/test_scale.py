@@ -4,6 +4,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 
 from foresift import session
 from foresift.jobs import all_jobs
@@ -65,6 +66,18 @@ def test_intermediate_results_go_into_the_configured_folder(spark):
     assert spark.conf.get(session.CHECKPOINT_SETTING) in session.scratch_path(spark, "table")
 
 
+def test_the_folder_follows_a_setting_that_is_made_later(spark, tmp_path):
+    def join_session(folder):
+        return SparkSession.builder.config(session.CHECKPOINT_SETTING, folder).getOrCreate()
+
+    original = spark.conf.get(session.CHECKPOINT_SETTING)
+    try:
+        joined = join_session(f"file://{tmp_path}/")
+        assert str(tmp_path) in session.shared_folder(joined) == session.shared_folder(joined)
+    finally:
+        join_session(original)
+
+
 def test_a_table_that_is_too_large_is_refused_rather_than_cut(spark):
     with pytest.raises(ValueError, match="more than 2 things"):
         collect_bounded(spark.range(3), 2, "things")

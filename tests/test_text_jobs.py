@@ -53,6 +53,15 @@ def test_keyword_terms_vocabulary_and_matrix(spark, data_dir):
         assert_rows(campaign_text.keyword_term_matrix(spark, data_dir, min_count), expected)
 
 
+def test_word_counts_of_a_sample_are_part_of_the_full_counts(spark, sample_dir):
+    def counts(fraction):
+        table = campaign_text.word_frequency_job(spark, sample_dir, fraction=fraction)
+        return Counter({row.word: row.n for row in table.collect()})
+
+    full, tenth = counts(1), counts(0.1)
+    assert tenth < full and 0.05 < tenth.total() / full.total() < 0.2
+
+
 def test_description_tfidf(spark, data_dir):
     records = table_rows(data_dir, "catalog_products")
     records.sort(key=lambda row: (row["exported_at"], row["description"] or ""))
