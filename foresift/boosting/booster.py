@@ -33,6 +33,7 @@ from foresift.session import materialize
 logger = logging.getLogger(__name__)
 
 ROUNDS_PER_STAGE = 10
+MAX_STAGE_NODES = 1 << 22
 CELLS_PER_PART = 1 << 16
 MERGE_FAN_IN = 128
 PART_SCHEMA = "part bigint, sender bigint, data binary"
@@ -89,13 +90,18 @@ class Booster:
         ]
 
     def stages(self, n_rounds: int) -> Iterator[Stage]:
-        """Train stage by stage, for as long as the caller asks for more."""
+        """Train stage by stage, for as long as the caller asks for more.
+
+        A stage's trees are sent to every task, so stages are shorter for many or deep models.
+        """
+        nodes_per_round = (2 << self._limits["max_depth"]).sum()
+        length = max(min(MAX_STAGE_NODES // nodes_per_round, ROUNDS_PER_STAGE), 1)
         grow = self._grow_within_block if self._one_block else self._grow_across_blocks
         shards = make_shards(self._matrix, self.edges, self._layout, self.base_margins)
         try:
-            for done in range(0, n_rounds, ROUNDS_PER_STAGE):
+            for done in range(0, n_rounds, length):
                 before = materialize(shards)
-                trees, shards = grow(before, range(1, n_rounds + 1)[done : done + ROUNDS_PER_STAGE])
+                trees, shards = grow(before, range(1, n_rounds + 1)[done : done + length])
                 yield Stage(trees, self._fits, before)
         finally:
             self._release(keep=0)
