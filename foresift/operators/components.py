@@ -19,17 +19,26 @@ from foresift.session import materialize
 BATCHES_PER_CONTRACTION = 100
 
 
+def merge_roots(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Return each node's smallest connected node, once the pairs in the two rows of ``ends`` link.
+
+    ``roots`` holds the answer before these links, which for unlinked nodes is their own number.
+    """
+    ends, roots = roots[ends], roots.copy()
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return roots
+
+
 def _contract_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace bounded runs of a task's edges by stars with the same connectivity."""
     while run := list(islice(batches, BATCHES_PER_CONTRACTION)):
         edges = pa.Table.from_batches(run)
         ids, places = np.unique(np.concatenate(edges.columns), return_inverse=True)
-        roots, ends = np.arange(len(ids)), places.reshape(2, -1)
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-            ends = roots[ends]
+        roots = merge_roots(np.arange(len(ids)), places.reshape(2, -1))
         moved = roots != np.arange(len(ids))
         yield pa.record_batch([ids[moved], ids[roots[moved]]], edges.schema)
 
