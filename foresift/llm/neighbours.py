@@ -23,7 +23,7 @@ from foresift.session import shuffle_partitions
 SHARD_ROWS = 8_192
 BLOCK_QUERIES = 8_192
 QUERIES_PER_STEP = 64
-FIRST_RADIUS, RADIUS_GROWTH, DIAMETER = 0.125, 2.0, 2.0
+FIRST_RADIUS, RADIUS_GROWTH, DIAMETER = 0.25, 2.0, 2.0
 # A window reaches this many radii to each side, which best tells a radius from a slightly larger.
 WINDOW_RADII = 1.4
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -116,7 +116,7 @@ def nearest_neighbours(
     k: int = 5,
     key: str = "vec_id",
     vector: str = "embedding",
-    n_projections: int = 192,
+    n_projections: int = 128,
     miss_rate: float = 0.05,
     shard_rows: int = SHARD_ROWS,
     seed: int = 0,
