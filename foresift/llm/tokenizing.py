@@ -2,10 +2,13 @@
 
 import json
 import os
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
@@ -14,7 +17,13 @@ from foresift.llm.texts import Batches, Texts, byte_set, offsets_of, owners_of,
 from foresift.operators.columns import named
 
 ID = np.dtype("<u4")
-MAX_REMEMBERED_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 23
+# How byte-level tokenizers split a text before they merge: contractions, letters, digits, other
+# signs, and white space. A long run of that is passed in strides, to spare the matcher's stack.
+BYTE_LEVEL_SPLIT = (
+    r"(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)"
+    r"|(?:\s{128}(?=\s\s))*\s+(?!\S)|\s"
+)
 # Control characters, the space, and the first bytes of Unicode's other white space.
 MAY_START_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 PIECE_FIELDS = "start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -25,53 +34,108 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-class Encoder:
-    """Gives the ids that the tokenizer gives, but asks it only once about a recurring word.
+@dataclass(frozen=True)
+class WholeTextEncoder:
+    """Hands whole texts to the ``tokenizers`` library, which works for any definition."""
 
-    That is sound for plain byte-level tokenizers, where no token reaches back across the space
-    before a word. Any other tokenizer is given whole texts.
+    definition: str
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Return the ids of all the texts, and the bounds of each text's ids."""
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
+        ids = [np.array(encoding.ids, ID) for encoding in encodings]
+        return np.concatenate(ids), offsets_of(list(map(len, ids)))
+
+
+@dataclass(frozen=True)
+class WordEncoder:
+    """Gives the same ids several times faster, for a plain byte-level BPE.
+
+    There no token reaches back across the space before a word, so each distinct word is encoded
+    once. And ids follow the order of the merges, so ``tiktoken`` can use them as its ranks.
     """
 
-    def __init__(self, definition: str) -> None:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-        settings = json.loads(definition)
-        splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        plain = (
-            settings["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not any(token["rstrip"] or " " in token["content"] for token in added)
-        )
-        specials = b"".join(token["content"].encode()[:1] for token in added)
-        self._starts_word = ~byte_set(MAY_START_SPACE + specials) & plain
+    ranks: dict[bytes, int]
+    specials: dict[str, int]
+
+    @cached_property
+    def _encoding(self) -> tiktoken.Encoding:
+        tables = {"mergeable_ranks": self.ranks, "special_tokens": self.specials}
+        return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, **tables)
+
+    @cached_property
+    def _token_sizes(self) -> np.ndarray:
+        tokens = self.ranks | {token.encode(): number for token, number in self.specials.items()}
+        return np.bincount(list(tokens.values()), list(map(len, tokens))).astype(np.int32)
 
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all the texts, and the bounds of each text's ids."""
-        is_cut = np.zeros(len(texts.data) + 1, bool)
-        is_cut[:-2] = (texts.data[:-1] == ord(" ")) & self._starts_word.take(texts.data[1:])
-        is_cut[texts.offsets] = True
+        whole = Texts.of(pa.array(texts, pa.large_string()))
+        is_cut = self._word_starts(whole)
+        is_cut[whole.offsets] = True
         cuts = np.flatnonzero(is_cut)
-        vocabulary, places = Texts(texts.data, cuts).distinct()
-        encoded = pa.array(self._ids_of(vocabulary.to_arrow().to_pylist()), pa.large_binary())
-        ids = Texts.of(encoded.take(places))
-        return ids.data.view(ID), ids.offsets[np.searchsorted(cuts, texts.offsets)] // ID.itemsize
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if self._known_bytes > MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        strings = [word.decode(errors="replace") for word in new]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        self._known.update(zip(new, (np.array(one.ids, ID).tobytes() for one in encodings)))
-        self._known_bytes += sum(map(len, new))
-        return [self._known[word] for word in words]
+        words, places = Texts(whole.data, cuts).distinct()
+        ids = Texts.of(self._encode_words(words).to_arrow().take(places))
+        return ids.data.view(ID), ids.offsets[np.searchsorted(cuts, whole.offsets)] // ID.itemsize
+
+    def _word_starts(self, texts: Texts) -> np.ndarray:
+        specials = b"".join(token.encode()[:1] for token in self.specials)
+        opens_word = ~byte_set(MAY_START_SPACE + specials)
+        starts = np.zeros(len(texts.data) + 1, bool)
+        starts[:-2] = (texts.data[:-1] == ord(" ")) & opens_word[texts.data[1:]]
+        starts[texts.offsets - 1] = False
+        return starts
+
+    def _encode_words(self, words: Texts) -> Texts:
+        """Encode many words in one call, and tell their ids apart by the tokens' sizes."""
+        breaks = words.offsets[~self._word_starts(words)[words.offsets]]
+        runs = Texts(words.data, np.append(0, breaks)).decoded()
+        encoded = [self._encoding.encode_to_numpy(run, allowed_special="all") for run in runs]
+        ids = np.concatenate(encoded, dtype=ID)
+        bounds = np.searchsorted(offsets_of(self._token_sizes[ids]), words.offsets)
+        return Texts(ids.view(np.uint8), bounds * ID.itemsize)
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    if settings["normalizer"] or model.get("type") != "BPE" or splitter.get("type") != "ByteLevel":
+        return False
+    merged = [model["vocab"].get("".join(pair).replace(" ", ""), 0) for pair in model["merges"]]
+    options = [
+        splitter["add_prefix_space"],
+        not splitter.get("use_regex", True),
+        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+        *(
+            token["single_word"] or token["lstrip"] or token["rstrip"] or " " in token["content"]
+            for token in settings["added_tokens"]
+        ),
+    ]
+    return merged == sorted(set(merged)) and not any(options)
+
+
+def load_encoder(path: str) -> WordEncoder | WholeTextEncoder:
+    """Read a JSON definition of the ``tokenizers`` library."""
+    definition = Path(path).read_text(encoding="utf-8")
+    settings = json.loads(definition)
+    if not _is_plain_byte_level(settings):
+        return WholeTextEncoder(definition)
+    # The vocabulary spells the bytes that are not printable as the code points from 256 on.
+    unprintable = [value for value in range(256) if value == 32 or not chr(value).isprintable()]
+    spelling = dict(enumerate(unprintable, 256))
+    specials = {token["content"]: token["id"] for token in settings["added_tokens"]}
+    ranks = {
+        token.translate(spelling).encode("latin-1"): number
+        for token, number in settings["model"]["vocab"].items()
+        if token not in specials
+    }
+    return WordEncoder(ranks, specials)
 
 
 def tokenize_in_pieces(
@@ -91,8 +155,7 @@ def tokenize_in_pieces(
     A null or empty text gives one piece with the end id. Every row is encoded, also with a null
     or repeated key. Other columns are ignored.
     """
-    definition = Path(tokenizer or default_tokenizer()).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    encoder = load_encoder(tokenizer or default_tokenizer())
 
     def cut(keys: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
         ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
@@ -112,11 +175,10 @@ def tokenize_in_pieces(
         )
 
     def tokenize(batches: Batches) -> Batches:
-        encoder = None
         for batch in batches:
-            encoder, done = encoder or Encoder(shared.value), 0
-            for texts in Texts.of(batch["text"]).chunks():
-                yield cut(batch["key"].slice(done, len(texts)), *encoder.encode(texts))
+            done = 0
+            for texts in Texts.of(batch["text"]).chunks(CHUNK_BYTES):
+                yield cut(batch["key"].slice(done, len(texts)), *encoder.encode(texts.decoded()))
                 done += len(texts)
 
     rows = docs.select(named(key).alias("key"), utf8(text).alias("text"))

@@ -3,10 +3,8 @@
 import os
 import zlib
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,12 +12,11 @@ from tokenizers import Tokenizer
 
 from foresift.llm.packing import assemble_sequences, pack_pieces, plan_patterns
 from foresift.llm.reports import packed_pieces
-from foresift.llm.texts import Texts
-from foresift.llm.tokenizing import Encoder, default_tokenizer, tokenize_in_pieces
+from foresift.llm.tokenizing import default_tokenizer, load_encoder, tokenize_in_pieces
 from tests.llm.corpus import document, odd_documents, prose, table_of, with_clashing_columns
 from tests.support import assert_rows, table_rows
 
-FRAGMENTS = ["<|endoftext|>", "the", "'s", "  ", *" \n\ta1.'é\xa0\x85\x1c\u2003\u3000中"]
+FRAGMENTS = ["<|endoftext|>", "the", "'s", "  ", "\n" * 129, *" \n\ta1.'é\xa0\x85\x1c\u2003\u3000中"]
 
 
 def expected_pieces(rows):
@@ -55,20 +52,26 @@ def test_plan_equals_placing_pieces_one_by_one(lengths):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_remembering_words_changes_no_id(name):
-    definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
+def test_ids_are_those_of_the_tokenizers_library(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    encoder, tokenizer = load_encoder(path), Tokenizer.from_file(path)
 
     @settings(max_examples=500, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4))
     def compare(texts):
-        ids, bounds = encoder.encode(Texts.of(pa.array(texts)))
+        ids, bounds = encoder.encode(texts)
         wanted = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == wanted
 
     compare()
 
 
+def test_a_million_line_breaks():
+    text = "a" + "\n" * 1_100_000 + "b"
+    wanted = Tokenizer.from_file(default_tokenizer()).encode(text, add_special_tokens=False).ids
+    assert load_encoder(default_tokenizer()).encode([text])[0].tolist() == wanted
+
+
 def test_sample_is_packed_tightly(spark, sample_dir):
     pieces = packed_pieces(spark, sample_dir).collect()
     rows = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
