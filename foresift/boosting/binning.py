@@ -1,7 +1,8 @@
 """Reducing features to a few ordered bins, the form in which trees read them.
 
 Bin 0 holds a missing number or an absent term. A number falls in bin b if it reaches the b-th
-edge of its feature, counted from 1, but not the next; a term's bin is its count.
+edge of its feature, counted from 1, but not the next. A term's bin is its count; a bin is one
+byte, so no split tells counts above ``MAX_BINS`` - 1 apart.
 """
 
 import sys
@@ -9,37 +10,60 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from foresift.models.matrix import FeatureMatrix
+from foresift.operators.ranking import running_totals
+from foresift.session import materialize
 
-N_BINS = 64
-ROWS_FOR_EDGES = 25_000
+MAX_BINS = 255
 
 Edges = list[list[float]]
 
 
-def fit_edges(matrix: FeatureMatrix, n_rows: int) -> Edges:
-    """Find the lower edges of similarly full bins for each dense feature.
-
-    Edges only say where a tree may split, so a fixed-size sample places them well enough. It
-    is picked by key: unlike a quantile sketch, it gives the same edges on every run.
-    """
-    stride = max(n_rows // ROWS_FOR_EDGES, 1)
-    sample = matrix.rows.where(F.xxhash64(matrix.key) % stride == 0)
-    values = sample.select(F.posexplode("numbers").alias("feature", "value")).dropna()
-    in_order = Window.partitionBy("feature").orderBy("value")
+def fit_edges(matrix: FeatureMatrix, n_bins: int) -> Edges:
+    """Find the lower edges of similarly full bins for each dense feature, from exact ranks."""
+    values = matrix.rows.select(F.posexplode("numbers").alias("feature", "value")).dropna()
+    counts = materialize(values.groupBy("feature", "value").agg(F.count("*").alias("n_rows")))
+    ranked = running_totals(counts, ["value"], {"last_rank": F.col("n_rows")}, by=["feature"])
+    totals = counts.groupBy("feature").agg(F.sum("n_rows").alias("total"))
     # The middle of its ranks gives a very common value a bin of its own.
-    quantile = (F.percent_rank().over(in_order) + F.cume_dist().over(in_order)) / 2
-    # Of the bins, one is for missing numbers and one each for the two extremes.
-    binned = values.withColumn("bin", F.floor(quantile * (N_BINS - 3)))
+    quantile = (F.col("last_rank") - F.col("n_rows") / 2) / F.col("total")
+    # Of the bins, one is for missing numbers and one for those below all that were seen.
+    bins = ranked.join(F.broadcast(totals), "feature").groupBy(
+        "feature", F.floor(quantile * (n_bins - 2))
+    )
     edges = [[-sys.float_info.max] for _ in range(matrix.n_dense)]
-    for feature, _, edge in sorted(binned.groupBy("feature", "bin").min("value").collect()):
+    for feature, _, edge in sorted(bins.min("value").collect()):
         edges[feature].append(edge)
     return edges
 
 
+def _dense_bins(numbers: pa.Array, edges: Edges) -> np.ndarray:
+    values = numbers.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(edges)).T
+    dense = np.array([np.searchsorted(*pair, "right") for pair in zip(edges, values)], np.uint8)
+    dense[np.isnan(values)] = 0
+    return dense
+
+
+def binned(numbers: str, edges: Edges) -> Column:
+    """Return the bins of an array of numbers, a byte each."""
+
+    @F.arrow_udf("binary")
+    def bins(values: pa.Array) -> pa.Array:
+        by_row = pa.py_buffer(_dense_bins(values, edges).T.tobytes())
+        fixed = pa.Array.from_buffers(pa.binary(len(edges)), len(values), [None, by_row])
+        return fixed.cast(pa.binary())
+
+    return bins(numbers)
+
+
+def _terms(indices: pa.Array, counts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    bins = counts.flatten().to_numpy().clip(max=MAX_BINS - 1).astype(np.uint8)
+    return indices.value_lengths().to_numpy(), indices.flatten().to_numpy(), bins
+
+
 @dataclass(frozen=True)
 class Block:
     """The binned features of the rows that one task holds.
@@ -55,11 +79,15 @@ class Block:
     @classmethod
     def of(cls, numbers: pa.Array, indices: pa.Array, counts: pa.Array, edges: Edges) -> "Block":
         """Bin a batch of a matrix's rows."""
-        values = numbers.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(edges)).T
-        dense = np.array([np.searchsorted(*pair, "right") for pair in zip(edges, values)], np.uint8)
-        dense[np.isnan(values)] = 0
-        bins = counts.flatten().to_numpy().clip(max=N_BINS - 1).astype(np.uint8)
-        return cls(dense, indices.value_lengths().to_numpy(), indices.flatten().to_numpy(), bins)
+        return cls(_dense_bins(numbers, edges), *_terms(indices, counts))
+
+    @classmethod
+    def of_bins(cls, bins: pa.Array, indices: pa.Array, counts: pa.Array) -> "Block":
+        """Read a batch whose numbers are ``binned`` already."""
+        width = len(bins[0].as_py())
+        fixed = bins.cast(pa.binary(width))
+        data = np.frombuffer(fixed.buffers()[1], np.uint8, len(bins) * width, fixed.offset * width)
+        return cls(data.reshape(-1, width).T.copy(), *_terms(indices, counts))
 
     @property
     def n_rows(self) -> int:

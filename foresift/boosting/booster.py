@@ -1,12 +1,9 @@
-"""Gradient boosting of many models in shared passes over the rows.
+"""Gradient boosting of several models in shared passes over the rows.
 
 MLlib's boosted trees have no second-order steps, penalties, exponential loss or missing values,
 and train one model at a time. Here one Spark job grows one level of the current tree of *all*
-models, such as the folds and settings of a search: tasks sum their rows into histograms, a
-shuffle merges these by node and picks the splits, and only the splits are collected.
-
-A table that fills only one block has nothing to merge, and skips those shuffles. The trees are
-the same either way.
+models, such as the folds of a cross-validation: tasks sum their rows into histograms, a shuffle
+merges these by node and picks the splits, and only the splits are collected.
 """
 
 import logging
@@ -20,71 +17,65 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foresift.boosting.binning import N_BINS, fit_edges
-from foresift.boosting.forest import NODE, Forest, in_order
-from foresift.boosting.growth import Level, Sample, draw_samples, grow_trees
-from foresift.boosting.histograms import NODE_SHIFT, SPLIT, merge_histograms, runs
+from foresift.boosting.growth import Level, draw_samples, grow_trees
+from foresift.boosting.histograms import NODE_SHIFT, SPLIT, SPLIT_SCHEMA, merge_histograms, runs
 from foresift.boosting.settings import BoostSettings, Fit
-from foresift.boosting.shards import SHARD_SCHEMA, Batches, Layout, Shard, make_shards, map_shards
+from foresift.boosting.shards import Batches, TrainingTable, shards_of, with_trees
 from foresift.boosting.stage import Stage
-from foresift.models.matrix import FeatureMatrix
 from foresift.session import materialize
 
 logger = logging.getLogger(__name__)
 
 ROUNDS_PER_STAGE = 10
 MAX_STAGE_NODES = 1 << 22
-CELLS_PER_PART = 1 << 16
+CELLS_PER_PART = 1 << 18
 MERGE_FAN_IN = 128
-PART_SCHEMA = "part bigint, sender bigint, data binary"
-
-Trees = dict[int, np.ndarray]
+CELL_COLUMNS = ("codes", "gradients", "weights")
+PART_SCHEMA = "part bigint, codes array<bigint>, gradients array<bigint>, weights array<bigint>"
 
 
-def _row(data: np.ndarray, **keys: int) -> pa.RecordBatch:
-    """Make one row of some keys and of an array's bytes as ``data``."""
-    return pa.RecordBatch.from_pylist([{**keys, "data": data.tobytes()}])
+def _parts(histogram: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
+    """Lay a histogram out as one row for each run of its cells' ``parts``."""
+    starts, _ = runs(parts)
+    offsets = np.append(starts, len(parts))
+    cells = (pa.ListArray.from_arrays(offsets, column) for column in histogram.T)
+    return pa.record_batch([parts[starts], *cells], ["part", *CELL_COLUMNS])
 
 
 def _merged(parts: Batches) -> np.ndarray:
     merged = np.empty((0, 3), np.int64)
     for batch in parts:
-        received = (np.frombuffer(data.as_buffer(), np.int64) for data in batch["data"])
-        merged = merge_histograms([merged, *(cells.reshape(-1, 3) for cells in received)])
+        received = np.column_stack([batch[name].flatten() for name in CELL_COLUMNS])
+        merged = merge_histograms([merged, received])
     return merged
 
 
 def _merge_team(key: tuple[pa.Scalar, ...], parts: Batches) -> Batches:
-    part, team = (value.as_py() for value in key)
-    yield _row(_merged(parts), part=part, sender=team)
+    merged = _merged(parts)
+    yield _parts(merged, np.full(len(merged), key[0].as_py()))
 
 
 class Booster:
-    """Trains ``fits`` together on a matrix whose rows all have a ``label`` and a ``fold``.
+    """Trains ``fits`` together on one table.
 
     Margins are cached after every round and checkpointed after every stage, so losing an
-    executor costs at most one stage of work on its shards.
+    executor costs at most one stage of work on its rows.
     """
 
-    def __init__(self, matrix: FeatureMatrix, fits: Sequence[Fit]) -> None:
-        self._matrix, self._fits = matrix, fits
+    def __init__(self, table: TrainingTable, fits: Sequence[Fit]) -> None:
+        self._table, self._fits = table, fits
         self._limits = {
             field.name: np.array([getattr(fit.settings, field.name) for fit in fits])
             for field in fields(BoostSettings)
         }
         self._cached: list[DataFrame] = []
-        sizes = matrix.rows.groupBy("fold", "label").count().collect()
-        n_rows = sum(size for _, _, size in sizes)
-        if not n_rows:
+        if not table.class_sizes:
             logger.warning("There are no labelled rows to learn from; all scores will be equal.")
 
         def rows_with(wanted: int, fit: Fit) -> int:
+            sizes = table.class_sizes
             return sum(n for fold, label, n in sizes if label == wanted and fit.learns_from(fold))
 
-        cores = matrix.rows.sparkSession.sparkContext.defaultParallelism
-        self._layout = Layout.choose(n_rows, len(fits), cores)
-        self._one_block = n_rows > 0 and self._layout.n_blocks == 1
-        self.edges = fit_edges(matrix, n_rows)
         self.base_margins = [
             fit.settings.base_margin(rows_with(1, fit), rows_with(0, fit)) for fit in fits
         ]
@@ -96,12 +87,14 @@ class Booster:
         """
         nodes_per_round = (2 << self._limits["max_depth"]).sum()
         length = max(min(MAX_STAGE_NODES // nodes_per_round, ROUNDS_PER_STAGE), 1)
-        grow = self._grow_within_block if self._one_block else self._grow_across_blocks
-        shards = make_shards(self._matrix, self.edges, self._layout, self.base_margins)
+        rows = self._table.rows.withColumn("margins", F.lit(self.base_margins))
         try:
             for done in range(0, n_rounds, length):
-                before = materialize(shards)
-                trees, shards = grow(before, range(1, n_rounds + 1)[done : done + length])
+                rows = before = materialize(rows) if done else rows
+                trees = {}
+                for round_no in range(1, n_rounds + 1)[done : done + length]:
+                    trees[round_no] = self._grow(rows, round_no)
+                    rows = with_trees(rows, trees[round_no])
                 yield Stage(trees, self._fits, before)
         finally:
             self._release(keep=0)
@@ -110,67 +103,33 @@ class Booster:
         while len(self._cached) > keep:
             self._cached.pop(0).unpersist()
 
-    def _advance(self, shards: DataFrame, rounds: Sequence[np.ndarray]) -> DataFrame:
-        def advance(shard: Shard) -> Batches:
-            for nodes in rounds:
-                shard.add_trees(Forest(nodes))
-            yield from shard.pack()
-
-        return map_shards(shards, advance, SHARD_SCHEMA)
-
-    def _grow_across_blocks(self, shards: DataFrame, rounds: range) -> tuple[Trees, DataFrame]:
-        """Return the rounds' trees and the shards after them, running one job per tree level."""
-        trees = {}
-        for round_no in rounds:
-            self._cached.append(shards.persist())
-            trees[round_no] = grow_trees(
-                range(len(self._fits)), self._limits, partial(self._find_splits, shards, round_no)
-            )
-            self._release(keep=1)
-            shards = self._advance(shards, [trees[round_no]])
-        return trees, shards
-
-    def _find_splits(self, shards: DataFrame, round_no: int, level: Level) -> list[np.ndarray]:
-        """Shuffle the shards' histograms in parts of a few nodes, and collect each node's split."""
-        fits, n_dense, width = self._fits, self._matrix.n_dense, self._matrix.n_features
-        nodes_per_part = max(CELLS_PER_PART // (width * N_BINS), 1)
-
-        def count(shard: Shard) -> Batches:
-            for histogram in level.histograms(draw_samples(shard, fits, round_no, width)):
-                parts = (histogram[:, 0] >> NODE_SHIFT) // nodes_per_part
-                for start, size in zip(*runs(parts)):
-                    cells = histogram[start : start + size]
-                    yield _row(cells, part=parts[start], sender=shard.block_no)
+    def _grow(self, rows: DataFrame, round_no: int) -> np.ndarray:
+        """Return one round's trees, running one job per level."""
+        self._cached.append(rows.persist())
+        find_splits = partial(self._find_splits, rows, round_no)
+        nodes = grow_trees(range(len(self._fits)), self._limits, find_splits)
+        self._release(keep=1)
+        return nodes
+
+    def _find_splits(self, rows: DataFrame, round_no: int, level: Level) -> np.ndarray:
+        """Shuffle the tasks' histograms in parts of a few nodes, and collect each node's split."""
+        fits, n_dense, width = self._fits, len(self._table.edges), self._table.n_features
+        nodes_per_part = max(CELLS_PER_PART // (width * fits[0].settings.n_bins), 1)
+
+        def count(batches: Batches) -> Batches:
+            for shard in shards_of(batches):
+                for histogram in level.histograms(draw_samples(shard, fits, round_no, width)):
+                    yield _parts(histogram, (histogram[:, 0] >> NODE_SHIFT) // nodes_per_part)
 
         def choose(parts: Batches) -> Batches:
-            yield _row(level.choose(_merged(parts), n_dense))
+            splits = level.choose(_merged(parts), n_dense)
+            yield pa.record_batch({name: splits[name] for name in SPLIT.names})
 
-        parts, n_senders = map_shards(shards, count, PART_SCHEMA), self._layout.n_blocks
-        # Every block reports on the root, so many blocks are merged in several steps.
+        parts, n_senders = rows.mapInArrow(count, PART_SCHEMA), self._table.n_tasks
+        # Every task reports on the root, so many tasks' reports are merged in several steps.
         while n_senders > MERGE_FAN_IN:
             n_senders = math.ceil(n_senders / MERGE_FAN_IN)
-            teams = parts.withColumn("sender", F.col("sender") % n_senders)
-            parts = teams.groupBy("part", "sender").applyInArrow(_merge_team, PART_SCHEMA)
-        chosen = parts.groupBy("part").applyInArrow(choose, "data binary")
-        return [np.frombuffer(row.data, SPLIT) for row in chosen.collect()]
-
-    def _grow_within_block(self, shards: DataFrame, rounds: range) -> tuple[Trees, DataFrame]:
-        """Do the same in a single job, where each shard's histograms are complete as they are."""
-        fits, limits = self._fits, self._limits
-        n_dense, width = self._matrix.n_dense, self._matrix.n_features
-
-        def find_splits(samples: list[Sample], level: Level) -> list[np.ndarray]:
-            return [level.choose(histogram, n_dense) for histogram in level.histograms(samples)]
-
-        def grow(shard: Shard) -> Batches:
-            for round_no in rounds:
-                samples = list(draw_samples(shard, fits, round_no, width))
-                nodes = grow_trees(list(shard.margins), limits, partial(find_splits, samples))
-                shard.add_trees(Forest(nodes))
-                yield _row(nodes, round_no=round_no)
-
-        grown = {round_no: [] for round_no in rounds}
-        for round_no, data in map_shards(shards, grow, "round_no bigint, data binary").collect():
-            grown[round_no].append(np.frombuffer(data, NODE))
-        trees = {round_no: in_order(np.concatenate(parts)) for round_no, parts in grown.items()}
-        return trees, self._advance(shards, list(trees.values()))
+            teams = parts.withColumn("team", F.pmod(F.xxhash64("gradients"), F.lit(n_senders)))
+            parts = teams.groupBy("part", "team").applyInArrow(_merge_team, PART_SCHEMA)
+        chosen = parts.groupBy("part").applyInArrow(choose, SPLIT_SCHEMA).toArrow()
+        return np.rec.fromarrays([column.to_numpy() for column in chosen.columns], SPLIT)

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 from numpy.typing import ArrayLike
 
-from foresift.boosting.binning import N_BINS, Block
+from foresift.boosting.binning import MAX_BINS, Block
 
 LEAF = -1
 MAX_DEPTH = 30
@@ -47,7 +47,7 @@ class Forest:
         # A leaf is its own left child, and no bin is high enough to leave it.
         children = np.searchsorted(places, places + nodes["node_id"])
         self._left = np.where(is_leaf, np.arange(len(nodes)), children)
-        self._bin = np.where(is_leaf, N_BINS, nodes["bin"]).astype(np.uint8)
+        self._bin = np.where(is_leaf, MAX_BINS, nodes["bin"]).astype(np.uint8)
         self._feature = nodes["feature_index"].clip(min=0).astype(np.int64)
         self._missing_right = nodes["missing_right"].copy()
 

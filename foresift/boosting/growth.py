@@ -33,8 +33,8 @@ class Sample:
 def draw_samples(shard: Shard, fits: Sequence[Fit], round_no: int, width: int) -> Iterator[Sample]:
     """Pick the rows and features for one round of a shard's models, out of ``width`` features."""
     families = defaultdict(list)
-    for fit_no in shard.margins:
-        families[fits[fit_no].settings.family].append(fit_no)
+    for fit_no, fit in enumerate(fits):
+        families[fit.settings.family].append(fit_no)
     step = max(ROWS_PER_SAMPLE // shard.block.n_rows, 1)
     for members in families.values():
         settings = fits[members[0]].settings
@@ -97,15 +97,15 @@ def _split(nodes: np.ndarray, found: np.ndarray, limits: Limits) -> np.ndarray:
 
 
 def grow_trees(
-    fit_nos: Sequence[int], limits: Limits, find_splits: Callable[[Level], list[np.ndarray]]
+    fit_nos: Sequence[int], limits: Limits, find_splits: Callable[[Level], np.ndarray]
 ) -> np.ndarray:
     """Grow one tree per model, asking ``find_splits`` about each level, and value the leaves."""
     nodes = node_table({"tree": fit_nos, "node_id": 1, "feature_index": LEAF})
     for depth in range(limits["max_depth"].max()):
         level = Level(nodes, depth, limits)
-        if not (level.is_open.any() and (found := find_splits(level))):
+        if not (level.is_open.any() and len(found := find_splits(level))):
             break
-        nodes = _split(nodes, np.concatenate(found), limits)
+        nodes = _split(nodes, found, limits)
     rate, l2 = limits["rate"][nodes["tree"]], limits["l2"][nodes["tree"]]
     nodes["value"] = -rate * nodes["gradient"] / (nodes["cover"] + l2).clip(min=UNIT)
     return nodes

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 import numpy as np
 import pandas as pd
 
-from foresift.boosting.binning import N_BINS, Block
+from foresift.boosting.binning import Block
 
 UNIT = 2.0**-20
 TOTAL = -1
@@ -20,6 +20,9 @@ SPLIT = np.dtype(
     [(name, np.int64) for name in ("node", "feature_index", "bin", "missing_right")]
     + [(name, float) for name in ("gain", "gradient", "cover", "left_gradient", "left_cover")]
 )
+SPLIT_SCHEMA = """
+    node bigint, feature_index bigint, bin bigint, missing_right bigint,
+    gain double, gradient double, cover double, left_gradient double, left_cover double"""
 
 
 def _codes(node: np.ndarray, feature: np.ndarray, bins: np.ndarray) -> np.ndarray:
@@ -43,7 +46,7 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def merge_histograms(parts: Iterable[np.ndarray]) -> np.ndarray:
     """Add up histograms cell by cell."""
     cells = np.concatenate(list(parts))
-    cells = cells.take(np.argsort(cells[:, 0]), axis=0)
+    cells = cells.take(np.argsort(cells[:, 0], kind="stable"), axis=0)
     starts, _ = runs(cells[:, 0])
     return np.column_stack([cells[starts, 0], np.add.reduceat(cells[:, 1:], starts)])
 
@@ -53,7 +56,8 @@ def _dense_cells(
 ) -> np.ndarray:
     slots, present = pd.factorize(nodes, sort=True)
     kept = np.append(TOTAL, np.flatnonzero(features[: len(block.dense)]))
-    table, offsets = np.zeros((len(kept), len(present), N_BINS), complex), slots * N_BINS
+    n_bins = int(block.dense.max(initial=1)) + 1
+    table, offsets = np.zeros((len(kept), len(present), n_bins), complex), slots * n_bins
     for cells, feature in zip(table, kept):
         bins = 1 if feature == TOTAL else block.dense[feature].take(rows)
         np.add.at(cells.ravel(), offsets + bins, sums)

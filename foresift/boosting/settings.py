@@ -6,11 +6,11 @@ from typing import Literal
 
 import numpy as np
 
+from foresift.boosting.binning import MAX_BINS
 from foresift.boosting.forest import MAX_DEPTH
 from foresift.boosting.histograms import UNIT
 
 HOLDOUT = -1
-TRIAL_ROUNDS = 10
 MAX_EXPONENT = 10.0
 
 
@@ -22,7 +22,7 @@ class BoostSettings:
     split must exceed, and ``l2`` the penalty on leaf values. Each tree sees ``row_share`` of
     the rows and ``feature_share`` of the features. Positive rows weigh ``positive_weight``.
     Before the first tree, every row has the probability ``base_score``; by default that is the
-    weighted share of positive rows.
+    weighted share of positive rows. Trees split a number only between its ``n_bins`` quantile bins.
     """
 
     loss: Literal["logistic", "exponential"] = "logistic"
@@ -37,6 +37,7 @@ class BoostSettings:
     feature_share: float = 1.0
     positive_weight: float = 1.0
     base_score: float | None = None
+    n_bins: int = 64
     seed: int = 1
 
     def __post_init__(self) -> None:
@@ -46,10 +47,19 @@ class BoostSettings:
             raise ValueError(f"Boosting needs at least one tree, of depth 1 to {MAX_DEPTH}.")
         if not (0 < self.row_share <= 1 and 0 < self.feature_share <= 1):
             raise ValueError("Shares of rows and features must be above 0 and at most 1.")
+        if not 4 <= self.n_bins <= MAX_BINS:
+            raise ValueError(f"A feature needs between 4 and {MAX_BINS} bins.")
 
-    def limited_to(self, rounds: int | None) -> "BoostSettings":
-        """Return these settings with another limit on the rounds, if one is given."""
-        return self if rounds is None else replace(self, rounds=rounds)
+    def limited_to(self, rounds: int | None, cutoff: float | None = None) -> "BoostSettings":
+        """Return these settings with another limit on the rounds, if one is given.
+
+        If the steps then add up to less than one, probabilities stay close to where they start.
+        Such a run starts at the ``cutoff`` of its labels, so that the trees decide them.
+        """
+        if rounds is None:
+            return self
+        too_short = cutoff is not None and rounds * self.rate < 1
+        return replace(self, rounds=rounds, base_score=cutoff if too_short else self.base_score)
 
     @property
     def family(self) -> tuple:

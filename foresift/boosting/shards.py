@@ -1,108 +1,104 @@
-"""How training rows are spread over the cluster.
+"""The table that boosting trains on, and the part of it that a task has in hand.
 
-The work of boosting is a grid of row blocks by groups of models; each square is one Spark
-partition, a *shard*. Its rows carry their binned features and their current margin under each
-model of the group. Both sides of a shard are bounded, whatever the table and the number of models.
+Rows are binned once, however many models learn from them. While models train, each row also
+carries its current margin under each of them in the array ``margins``.
 """
 
 import math
-import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from foresift.boosting.binning import Block, Edges
+from foresift.boosting.binning import Block, Edges, binned, fit_edges
 from foresift.boosting.forest import Forest
-from foresift.models.matrix import FEATURE_COLUMNS, FeatureMatrix
+from foresift.models.matrix import FeatureMatrix
+from foresift.session import materialize
 
-# The histograms of a smaller block would outweigh its rows.
-MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 1 << 14, 1 << 18
-MAX_SHARD_MARGINS = 1 << 22
-CHUNK_BYTES = 1 << 20
-SHARD_SCHEMA = "chunk binary"
+# The histograms of fewer rows would outweigh them.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 1 << 12, 1 << 20
+SHARD_MARGINS = 1 << 20
+BINNED_COLUMNS = ("bins", "indices", "counts")
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def task_count(n_rows: int, cores: int) -> int:
+    """Cut the rows as finely as memory demands, and further while that occupies more cores."""
+    worthwhile = min(math.ceil(n_rows / MIN_TASK_ROWS), cores)
+    return max(math.ceil(n_rows / MAX_TASK_ROWS), worthwhile, 1)
+
+
 @dataclass(frozen=True)
-class Layout:
-    """The numbers of row blocks and of groups. Model i belongs to group i modulo ``n_groups``."""
+class TrainingTable:
+    """Labelled ``rows`` with a ``hash`` of their key, ``label``, ``fold`` and binned features."""
 
-    n_blocks: int
-    n_groups: int
+    rows: DataFrame
+    n_tasks: int
+    edges: Edges
+    n_features: int
+    class_sizes: list[Row]
 
     @classmethod
-    def choose(cls, n_rows: int, n_fits: int, cores: int) -> "Layout":
-        """Cut as finely as memory demands, and then further until every core has a shard."""
-        n_blocks = max(math.ceil(n_rows / MAX_BLOCK_ROWS), 1)
-        n_groups = math.ceil(n_fits * n_rows / n_blocks / MAX_SHARD_MARGINS)
-        n_groups = max(n_groups, min(cores // n_blocks, n_fits), 1)
-        worthwhile = math.ceil(n_rows / MIN_BLOCK_ROWS)
-        return cls(max(n_blocks, min(cores // n_groups, worthwhile)), n_groups)
+    def of(cls, matrix: FeatureMatrix, n_bins: int) -> "TrainingTable":
+        """Bin a matrix whose rows all have a ``label`` and a ``fold``."""
+        sizes = matrix.rows.groupBy("fold", "label").count().collect()
+        cores = matrix.rows.sparkSession.sparkContext.defaultParallelism
+        n_tasks, edges = task_count(sum(n for _, _, n in sizes), cores), fit_edges(matrix, n_bins)
+        rows = matrix.rows.repartition(n_tasks, matrix.key).withColumns(
+            {"hash": F.xxhash64(matrix.key), "bins": binned("numbers", edges)}
+        )
+        stored = materialize(rows.select("hash", "label", "fold", *BINNED_COLUMNS))
+        return cls(stored, n_tasks, edges, matrix.n_features, sizes)
 
 
 @dataclass
 class Shard:
-    """One partition's rows. ``margins`` maps the number of each of its models to their margins."""
+    """Some rows as arrays. ``margins`` has a line for each model."""
 
-    block_no: int
     block: Block
     labels: np.ndarray
     folds: np.ndarray
     hashes: np.ndarray
-    margins: dict[int, np.ndarray]
+    margins: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> "Shard":
+        """Read a batch of the training table."""
+        block = Block.of_bins(*rows.select(BINNED_COLUMNS).columns)
+        margins = rows["margins"].flatten().to_numpy().reshape(len(rows), -1).T.copy()
+        return cls(block, *(rows[name].to_numpy() for name in ("label", "fold", "hash")), margins)
 
     def add_trees(self, forest: Forest) -> None:
         """Move the margins by a forest that has one tree per model."""
-        for fit_no, margins in self.margins.items():
+        for fit_no, margins in enumerate(self.margins):
             margins += forest.predict(fit_no, self.block)
 
-    def pack(self) -> Batches:
-        """Turn the arrays into a few rows of bytes, which Spark hands over at copying speed."""
-        data = pickle.dumps(vars(self) | {"block": vars(self.block)})
-        for start in range(0, len(data), CHUNK_BYTES):
-            yield pa.record_batch({"chunk": [data[start : start + CHUNK_BYTES]]})
 
-    @classmethod
-    def unpack(cls, data: bytes) -> "Shard":
-        """Rebuild a shard from its joined chunks."""
-        fields = pickle.loads(data)
-        return cls(**fields | {"block": Block(**fields["block"])})
-
-
-def map_shards(shards: DataFrame, work: Callable[[Shard], Batches], schema: str) -> DataFrame:
-    """Run ``work`` on every shard that has rows."""
-
-    def run(batches: Batches) -> Batches:
-        if data := b"".join(chunk.as_buffer() for batch in batches for chunk in batch["chunk"]):
-            yield from work(Shard.unpack(data))
-
-    return shards.mapInArrow(run, schema)
-
-
-def make_shards(
-    matrix: FeatureMatrix, edges: Edges, layout: Layout, base_margins: Sequence[float]
-) -> DataFrame:
-    """Send each labelled row, with its ``fold``, to one shard of every group, and bin it there."""
-    n_groups = layout.n_groups
-
-    def build(batches: Batches) -> Batches:
-        if received := list(batches):
-            rows = pa.concat_batches(received)
-            block_no, group = divmod(rows["shard"][0].as_py(), n_groups)
-            block = Block.of(*rows.select(FEATURE_COLUMNS).columns, edges)
-            own = range(group, len(base_margins), n_groups)
-            margins = {fit_no: np.full(len(rows), base_margins[fit_no]) for fit_no in own}
-            labels, folds, hashes = (rows[name].to_numpy() for name in ("label", "fold", "hash"))
-            yield from Shard(block_no, block, labels, folds, hashes, margins).pack()
-
-    first = F.pmod(F.hash(matrix.key), F.lit(layout.n_blocks)) * n_groups
-    shard = F.explode(F.sequence(first, first + n_groups - 1)).alias("shard")
-    hashed = F.xxhash64(matrix.key).alias("hash")
-    placed = matrix.rows.select(shard, hashed, "label", "fold", *FEATURE_COLUMNS)
-    n_shards = layout.n_blocks * n_groups
-    return placed.repartitionById(n_shards, "shard").mapInArrow(build, SHARD_SCHEMA)
+def shards_of(batches: Batches) -> Iterator[Shard]:
+    """Gather a task's batches into shards of about ``SHARD_MARGINS`` margins."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(len(rows["margins"].values) for rows in waiting) >= SHARD_MARGINS:
+            yield Shard.of(pa.concat_batches(waiting))
+            waiting = []
+    if waiting:
+        yield Shard.of(pa.concat_batches(waiting))
+
+
+def with_trees(rows: DataFrame, nodes: np.ndarray) -> DataFrame:
+    """Move every row's ``margins`` by a node table that has one tree per model."""
+
+    def advance(batches: Batches) -> Batches:
+        forest = Forest(nodes)
+        for batch in batches:
+            shard = Shard.of(batch)
+            shard.add_trees(forest)
+            margins = pa.ListArray.from_arrays(batch["margins"].offsets, shard.margins.T.ravel())
+            yield batch.drop_columns("margins").append_column("margins", margins)
+
+    return rows.mapInArrow(advance, rows.schema.toNullable())

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from foresift.boosting.forest import Forest
 from foresift.boosting.settings import Fit
-from foresift.boosting.shards import Batches, Shard, map_shards
+from foresift.boosting.shards import Batches, Shard, shards_of
 
 TALLY_SCHEMA = """
     round_no bigint, fit_no bigint, held_out boolean,
@@ -31,10 +31,12 @@ class Stage:
 
     trees: dict[int, np.ndarray]
     fits: Sequence[Fit]
-    shards_before: DataFrame
+    rows_before: DataFrame
 
-    def tallies(self, first_round: int = 1, held_out_only: bool = False) -> DataFrame:
-        """Tally every model's scores after each round, for its training and its test rows."""
+    def tallies(
+        self, first_round: int = 1, first_fit: int = 0, held_out_only: bool = False
+    ) -> DataFrame:
+        """Tally the models' scores after each round, for their training and their test rows."""
         trees, fits, sides = self.trees, self.fits, [True] if held_out_only else [False, True]
 
         def replay(shard: Shard) -> Batches:
@@ -42,10 +44,13 @@ class Stage:
                 shard.add_trees(Forest(nodes))
                 if round_no < first_round:
                     continue
-                for fit_no, held_out in product(shard.margins, sides):
+                for fit_no, held_out in product(range(first_fit, len(fits)), sides):
                     tally = _tally(shard, fits[fit_no], shard.margins[fit_no], held_out)
                     key = {"round_no": round_no, "fit_no": fit_no, "held_out": held_out}
                     keys = {name: np.full(len(tally["score"]), key[name]) for name in key}
                     yield pa.record_batch(keys | tally)
 
-        return map_shards(self.shards_before, replay, TALLY_SCHEMA)
+        def replay_all(batches: Batches) -> Batches:
+            return chain.from_iterable(map(replay, shards_of(batches)))
+
+        return self.rows_before.mapInArrow(replay_all, TALLY_SCHEMA)

@@ -16,9 +16,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foresift.boosting.booster import Booster, Stage
+from foresift.boosting.booster import Booster
 from foresift.boosting.ensemble import BoostedModel
 from foresift.boosting.settings import HOLDOUT, BoostSettings, Fit
+from foresift.boosting.shards import TrainingTable
 from foresift.models.matrix import FeatureMatrix
 from foresift.operators.bounded import local_table
 from foresift.operators.metrics import binary_metrics, roc_auc
@@ -119,14 +120,9 @@ def assign_folds(
     return matrix.with_rows(materialize(folded.unionByName(marked.where("fold != 0"))))
 
 
-def _measure(stage: Stage, metrics: Sequence[str]) -> pd.DataFrame:
-    reports = []
-    if "auc" in metrics:
-        reports.append(roc_auc(stage.tallies(), _MEASURED_BY))
-    if set(metrics) - {"auc"}:
-        reports.append(binary_metrics(stage.tallies(), _MEASURED_BY))
-    frames = [report.toArrow().to_pandas().set_index(_MEASURED_BY) for report in reports]
-    return pd.concat(frames, axis="columns")[list(metrics)].sort_index().reset_index()
+def _measure(tallies: DataFrame, metrics: Sequence[str]) -> pd.DataFrame:
+    report = binary_metrics(tallies, _MEASURED_BY, with_auc="auc" in metrics)
+    return report.select(*_MEASURED_BY, *metrics).toArrow().to_pandas().sort_values(_MEASURED_BY)
 
 
 def _trees_of(fit_no: int, rounds: Sequence[np.ndarray]) -> np.ndarray:
@@ -154,17 +150,19 @@ def train(
     """Boost trees on the labelled rows of a matrix, which should be materialized.
 
     Rows where ``holdout`` is true are only measured. The others are also cut into ``n_folds``
-    class-stratified folds, if any. ``metrics`` are recorded after every round.
+    class-stratified folds, if any. ``metrics`` are recorded after every round, but not for a main
+    model that has folds and no holdout, since the folds speak for it.
     """
     metrics = list(dict.fromkeys([*metrics, *([stopping.metric] if stopping else [])]))
     folded = assign_folds(matrix, n_folds, settings.seed, holdout)
-    booster = Booster(folded, [Fit(settings, fold) for fold in (HOLDOUT, *range(1, n_folds + 1))])
+    table, first_fit = TrainingTable.of(folded, settings.n_bins), int(n_folds and holdout is None)
+    booster = Booster(table, [Fit(settings, fold) for fold in (HOLDOUT, *range(1, n_folds + 1))])
     trees, measured, history, verdict = {}, [], pd.DataFrame(columns=_MEASURED_BY), None
     with closing(booster.stages(settings.rounds)) as stages:
         for stage in stages:
             trees |= stage.trees
             if metrics:
-                measured.append(_measure(stage, metrics))
+                measured.append(_measure(stage.tallies(first_fit=first_fit), metrics))
                 history = pd.concat(measured, ignore_index=True)
             if stopping:
                 verdict = stopping.judge(_watched_curve(history, stopping.metric))
@@ -174,7 +172,7 @@ def train(
     n_rounds = verdict.stop_round if verdict and verdict.stop_round else settings.rounds
     rounds = list(trees.values())[:n_rounds]
     model, *fold_models = (
-        BoostedModel(settings, base_margin, booster.edges, _trees_of(fit_no, rounds), matrix.names)
+        BoostedModel(settings, base_margin, table.edges, _trees_of(fit_no, rounds), matrix.names)
         for fit_no, base_margin in enumerate(booster.base_margins)
     )
     history = history[history["round_no"] <= n_rounds]

@@ -1,7 +1,7 @@
 """Selecting, flagging, stacking and reshaping the columns of a table."""
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -44,11 +44,16 @@ def map_columns(
     return df.withColumns({name: expression(named(source)) for name, source in outputs.items()})
 
 
+def matching_names(names: Iterable[str], pattern: str, invert: bool = False) -> Iterator[str]:
+    """Yield the names that match ``pattern`` (or don't, if inverted)."""
+    return (name for name in names if bool(re.search(pattern, name)) != invert)
+
+
 def select_by_pattern(
     df: DataFrame, pattern: str, keep: Sequence[str] = (), invert: bool = False
 ) -> DataFrame:
     """Select ``keep``, then the columns whose names match ``pattern`` (or don't, if inverted)."""
-    matching = [name for name in df.columns if bool(re.search(pattern, name)) != invert]
+    matching = matching_names(df.columns, pattern, invert)
     return project_columns(df, list(dict.fromkeys([*keep, *matching])))
 
 

@@ -38,8 +38,11 @@ def _class_totals() -> list[Column]:
     return [_total(name).alias(name) for name in ("positives", "negatives")]
 
 
-def binary_metrics(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Compute size, mean label and score, error rate at 0.5, and three losses per group."""
+def binary_metrics(tallies: DataFrame, by: Sequence[str] = (), with_auc: bool = False) -> DataFrame:
+    """Compute size, mean label and score, error rate at 0.5, and three losses per group.
+
+    The ``auc`` comes from the same reading of the tallies, but only on request, as it sorts them.
+    """
     score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
     n = _total(positives + negatives)
 
@@ -52,7 +55,8 @@ def binary_metrics(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     predicted = threshold_label(score, 0.5)
     yes, no = clipped(score), clipped(1 - score)
     log_loss = mean(-F.ln(yes), -F.ln(no))
-    return tallies.groupBy(*by).agg(
+    rows, ranking = (_ranked(tallies, by), [_auc()]) if with_auc else (tallies, [])
+    return rows.groupBy(*by).agg(
         n.alias("n"),
         mean(1, 0).alias("positive_rate"),
         mean(score, score).alias("mean_score"),
@@ -60,9 +64,15 @@ def binary_metrics(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         log_loss.alias("log_loss"),
         (2 * log_loss).alias("deviance"),
         mean(F.sqrt(no / yes), F.sqrt(yes / no)).alias("exponential_loss"),
+        *ranking,
     )
 
 
+def _ranked(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    distinct = materialize(tallies.groupBy(*by, "score").agg(*_class_totals()))
+    return running_totals(distinct, ["score"], {"negatives_so_far": F.col("negatives")}, by)
+
+
 def _auc() -> Column:
     """Aggregate distinct scores that know their ``negatives_so_far``; ties count half."""
     beaten = F.col("negatives_so_far") - F.col("negatives") / 2
@@ -72,9 +82,7 @@ def _auc() -> Column:
 
 def roc_auc(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Compute each group's exact area under the ROC curve; null if it lacks a class."""
-    distinct = materialize(tallies.groupBy(*by, "score").agg(*_class_totals()))
-    ranked = running_totals(distinct, ["score"], {"negatives_so_far": F.col("negatives")}, by)
-    return ranked.groupBy(*by).agg(*_class_totals(), _auc())
+    return _ranked(tallies, by).groupBy(*by).agg(*_class_totals(), _auc())
 
 
 def approx_roc_auc(

@@ -1,15 +1,15 @@
 """Predicting whether a campaign gets funded.
 
 Every job writes ``predictions.csv``, with the ``project_id`` and ``final_status`` of the test
-campaigns, and its reports. Boosting jobs make a short trial run by default; ``rounds=None``
-gives a model the full number of rounds in its settings.
+campaigns, and its reports. A boosted model trains up to the number of rounds in its settings,
+unless it stops early or ``rounds`` sets another limit.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.boosting.ensemble import BoostedModel
-from foresift.boosting.settings import TRIAL_ROUNDS, BoostSettings
+from foresift.boosting.settings import BoostSettings
 from foresift.boosting.training import EarlyStopping, train
 from foresift.functions.numbers import threshold_label
 from foresift.models.matrix import FeatureMatrix
@@ -41,6 +41,7 @@ KEYWORD_MODEL = BoostSettings(
 )
 # The probability above which the main model predicts the expected share of successes.
 TUNED_CUTOFF = 0.3432834
+LENIENT_CUTOFF = 0.4
 
 
 def is_test() -> Column:
@@ -68,7 +69,7 @@ def predict_by_size(campaigns: DataFrame, model: NaiveBayesModel) -> DataFrame:
 def fit_main_model(matrix: FeatureMatrix, rounds: int | None) -> BoostedModel:
     """Boost the main model until its training error stops falling."""
     stopping = EarlyStopping("error_rate", patience=25)
-    return train(matrix, MAIN_MODEL.limited_to(rounds), stopping=stopping).model
+    return train(matrix, MAIN_MODEL.limited_to(rounds, TUNED_CUTOFF), stopping=stopping).model
 
 
 def _predict(matrix: FeatureMatrix, model: BoostedModel, cutoff: float) -> DataFrame:
@@ -98,10 +99,7 @@ def campaign_naive_bayes_job(
 
 
 def campaign_log_loss_boost_job(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    rounds: int | None = TRIAL_ROUNDS,
+    spark: SparkSession, source: Source, output: str | None = None, rounds: int | None = None
 ) -> DataFrame:
     """Predict success from sentiment, timing and daily goal with small trees and a holdout."""
     require_unused(spark, output)
@@ -116,17 +114,14 @@ def campaign_log_loss_boost_job(
 
 
 def campaign_exponential_boost_job(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    rounds: int | None = TRIAL_ROUNDS,
+    spark: SparkSession, source: Source, output: str | None = None, rounds: int | None = None
 ) -> DataFrame:
     """Predict success with the AdaBoost loss, checked on a holdout and on three folds."""
     require_unused(spark, output)
     matrix = matrices.with_roles(matrices.graded_matrix(spark, source, matrices.BROAD_FEATURES))
-    settings, holdout = EXPONENTIAL_MODEL.limited_to(rounds), matrices.is_holdout()
+    settings, holdout = EXPONENTIAL_MODEL.limited_to(rounds, LENIENT_CUTOFF), matrices.is_holdout()
     training = train(matrix, settings, n_folds=3, holdout=holdout, metrics=["exponential_loss"])
-    scored = _predict(matrix, training.model.first_trees(581), cutoff=0.4)
+    scored = _predict(matrix, training.model.first_trees(581), LENIENT_CUTOFF)
     _deliver(
         output,
         scored,
@@ -140,17 +135,14 @@ def campaign_exponential_boost_job(
 
 
 def campaign_deep_boost_job(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    rounds: int | None = TRIAL_ROUNDS,
+    spark: SparkSession, source: Source, output: str | None = None, rounds: int | None = None
 ) -> DataFrame:
     """Predict success with deep trees that also see the calendar month of every time."""
     require_unused(spark, output)
     matrix = matrices.graded_matrix(spark, source, matrices.CALENDAR_FEATURES)
     stopping = EarlyStopping("error_rate", patience=15)
-    model = train(matrix, DEEP_MODEL.limited_to(rounds), stopping=stopping).model
-    scored = _predict(matrix, model, cutoff=0.4)
+    model = train(matrix, DEEP_MODEL.limited_to(rounds, LENIENT_CUTOFF), stopping=stopping).model
+    scored = _predict(matrix, model, LENIENT_CUTOFF)
     _deliver(output, scored, importance=model.importance())
     n_trees = F.lit(model.n_trees).alias("rounds")
     return scored.select(KEY, "split", "probability", "predicted", n_trees)
@@ -160,7 +152,7 @@ def campaign_success_job(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    rounds: int | None = TRIAL_ROUNDS,
+    rounds: int | None = None,
     cutoff: float = TUNED_CUTOFF,
 ) -> DataFrame:
     """Predict success with the main model on 22 features, and save the model for later use."""
@@ -195,14 +187,12 @@ def campaign_scoring_job(
 
 
 def campaign_cv_refit_job(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    rounds: int | None = TRIAL_ROUNDS,
+    spark: SparkSession, source: Source, output: str | None = None, rounds: int | None = None
 ) -> DataFrame:
     """Predict success with as many trees as five-fold cross-validated AUC calls for."""
     require_unused(spark, output)
-    matrix, settings = matrices.main_matrix(spark, source), REFITTED_MODEL.limited_to(rounds)
+    matrix = matrices.main_matrix(spark, source)
+    settings = REFITTED_MODEL.limited_to(rounds, TUNED_CUTOFF)
     stopping = EarlyStopping("auc", patience=40)
     training = train(matrix, settings, n_folds=5, metrics=["error_rate"], stopping=stopping)
     model = training.best_model()
@@ -213,10 +203,7 @@ def campaign_cv_refit_job(
 
 
 def campaign_keyword_boost_job(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    rounds: int | None = TRIAL_ROUNDS,
+    spark: SparkSession, source: Source, output: str | None = None, rounds: int | None = None
 ) -> DataFrame:
     """Predict success from keyword terms and sizes, with cross-validated error as the guide."""
     require_unused(spark, output)

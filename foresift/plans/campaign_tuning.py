@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foresift.boosting.settings import TRIAL_ROUNDS, BoostSettings
+from foresift.boosting.settings import BoostSettings
 from foresift.boosting.training import EarlyStopping, Training, train
 from foresift.boosting.tuning import Axes, grid_search
 from foresift.functions.numbers import log_scale, threshold_label
@@ -20,7 +20,8 @@ from foresift.sources.inputs import Source
 from foresift.sources.outputs import require_unused, write_outputs
 
 SHALLOW_MODEL = BoostSettings(rounds=100, rate=0.01, max_depth=3)
-SEARCHED_MODEL = BoostSettings(rounds=1_000, min_gain=1)
+# A search shuffles the histograms of thousands of models, and coarse bins keep those small.
+SEARCHED_MODEL = BoostSettings(rounds=1_000, min_gain=1, n_bins=16)
 # The values that the search tries for each setting.
 SEARCH_GRID = {
     "rate": [0.01, 0.001, 0.0001],
@@ -46,7 +47,7 @@ def _main_test_scores(spark: SparkSession, source: Source, rounds: int | None) -
 
 
 def cross_validation_curve(
-    spark: SparkSession, source: Source, rounds: int | None = TRIAL_ROUNDS
+    spark: SparkSession, source: Source, rounds: int | None = None
 ) -> DataFrame:
     """Trace training and held-out AUC over five folds round by round, to show overfitting."""
     training = _cross_validate_shallow(spark, source, rounds)
@@ -54,17 +55,13 @@ def cross_validation_curve(
     return training.fold_curve().withColumn("is_best", is_best)
 
 
-def out_of_fold_scores(
-    spark: SparkSession, source: Source, rounds: int | None = TRIAL_ROUNDS
-) -> DataFrame:
+def out_of_fold_scores(spark: SparkSession, source: Source, rounds: int | None = None) -> DataFrame:
     """Score every labelled campaign with a model that was fitted on the other four folds."""
     scores = _cross_validate_shallow(spark, source, rounds).out_of_fold_scores()
     return scores.select(KEY, F.col("label").alias("final_status"), "fold", "probability")
 
 
-def holdout_curves(
-    spark: SparkSession, source: Source, rounds: int | None = TRIAL_ROUNDS
-) -> DataFrame:
+def holdout_curves(spark: SparkSession, source: Source, rounds: int | None = None) -> DataFrame:
     """Trace the small model's deviance, error and AUC on fit and holdout rows, ready to plot."""
     matrix = matrices.with_roles(matrices.graded_matrix(spark, source, matrices.BASIC_FEATURES))
     settings, metrics = LOG_LOSS_MODEL.limited_to(rounds), ["deviance", "error_rate", "auc"]
@@ -72,9 +69,7 @@ def holdout_curves(
     return unpivot_metrics(training.curve(), ["round_no", "series"], metrics)
 
 
-def staged_predictions(
-    spark: SparkSession, source: Source, rounds: int | None = TRIAL_ROUNDS
-) -> DataFrame:
+def staged_predictions(spark: SparkSession, source: Source, rounds: int | None = None) -> DataFrame:
     """Score every campaign with a quarter, about half and all of one model's trees."""
     matrix = matrices.with_roles(matrices.graded_matrix(spark, source, matrices.BASIC_FEATURES))
     model = train(matrix, LOG_LOSS_MODEL.limited_to(rounds), holdout=matrices.is_holdout()).model
@@ -92,7 +87,7 @@ def staged_predictions(
 def campaign_score_diagnostics(
     spark: SparkSession,
     source: Source,
-    rounds: int | None = TRIAL_ROUNDS,
+    rounds: int | None = None,
     cutoff: float = 0.4,
     dollar_cap: float = 100_000,
 ) -> DataFrame:
@@ -115,7 +110,7 @@ def campaign_score_diagnostics(
 def campaign_rate_matched_labels(
     spark: SparkSession,
     source: Source,
-    rounds: int | None = TRIAL_ROUNDS,
+    rounds: int | None = None,
     failure_share: float = EXPECTED_FAILURE_SHARE,
 ) -> DataFrame:
     """Label the test campaigns at the cutoff where the main model predicts the expected rate."""
@@ -124,7 +119,7 @@ def campaign_rate_matched_labels(
 
 
 def campaign_feature_importance(
-    spark: SparkSession, source: Source, rounds: int | None = TRIAL_ROUNDS
+    spark: SparkSession, source: Source, rounds: int | None = None
 ) -> DataFrame:
     """Rank the main model's features by their shares of gain, cover and splits."""
     return fit_main_model(matrices.main_matrix(spark, source), rounds).importance()
@@ -134,7 +129,7 @@ def campaign_grid_search_job(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    rounds: int | None = TRIAL_ROUNDS,
+    rounds: int | None = None,
     grid: Axes = SEARCH_GRID,
     n_folds: int = 5,
 ) -> DataFrame:

@@ -8,10 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from foresift.boosting import booster, shards
+from foresift.boosting import booster, shards, tuning
 from foresift.boosting.ensemble import BoostedModel
 from foresift.boosting.settings import BoostSettings
-from foresift.boosting.training import EarlyStopping, Verdict, train
+from foresift.boosting.training import EarlyStopping, Verdict, assign_folds, train
 from foresift.boosting.tuning import grid_search
 from foresift.models.matrix import assemble_features
 from foresift.session import materialize
@@ -91,14 +91,14 @@ def test_margins_equal_those_of_an_exhaustive_search(matrix, examples, settings)
     assert_rows(model.score(matrix.rows).select("id", "margin"), enumerate(margins), tolerance=1e-4)
 
 
-def test_trees_do_not_depend_on_blocks_groups_or_stages(matrix, monkeypatch):
+def test_trees_do_not_depend_on_tasks_parts_or_stages(matrix, monkeypatch):
     whole = train(matrix, SAMPLED, n_folds=2, metrics=["error_rate"])
-    monkeypatch.setattr(shards, "MAX_BLOCK_ROWS", 250)
-    monkeypatch.setattr(shards, "MAX_SHARD_MARGINS", 500)
+    monkeypatch.setattr(shards, "MAX_TASK_ROWS", 250)
     monkeypatch.setattr(booster, "MERGE_FAN_IN", 2)
     monkeypatch.setattr(booster, "CELLS_PER_PART", 1_000)
     monkeypatch.setattr(booster, "ROUNDS_PER_STAGE", 2)
-    assert shards.Layout.choose(900, n_fits=3, cores=8) == shards.Layout(n_blocks=4, n_groups=2)
+    table = shards.TrainingTable.of(assign_folds(matrix, n_folds=0, seed=1), n_bins=64)
+    assert table.rows.select(F.spark_partition_id()).distinct().count() == 4
     divided = train(matrix, SAMPLED, n_folds=2, metrics=["error_rate"])
     assert np.array_equal(whole.model.nodes, divided.model.nodes)
     for ours, theirs in zip(whole.fold_models, divided.fold_models, strict=True):
@@ -113,19 +113,25 @@ def test_training_survives_the_loss_of_every_cached_shard(spark, matrix, monkeyp
         spark.catalog.clearCache()
         return find_splits(*arguments)
 
-    monkeypatch.setattr(shards, "MAX_BLOCK_ROWS", 500)
+    monkeypatch.setattr(shards, "MAX_TASK_ROWS", 500)
     monkeypatch.setattr(booster.Booster, "_find_splits", after_a_loss)
     assert np.array_equal(train(matrix, SAMPLED).model.nodes, undisturbed.nodes)
 
 
-def test_shards_stay_bounded_at_any_size():
-    for n_rows, n_fits in [(10**11, 1), (10**9, 2_025), (100_000, 2_025)]:
-        layout = shards.Layout.choose(n_rows, n_fits, cores=4_000)
-        assert n_rows / layout.n_blocks <= shards.MAX_BLOCK_ROWS
-        assert n_rows * n_fits / (layout.n_blocks * layout.n_groups) <= shards.MAX_SHARD_MARGINS
+def test_tasks_stay_bounded_and_a_modest_table_has_several():
+    assert 10**11 / shards.task_count(10**11, cores=4_000) <= shards.MAX_TASK_ROWS
+    assert shards.task_count(12_000, cores=8) == 3
 
 
-def test_fold_curve_agrees_with_out_of_fold_scores_and_with_a_search(matrix):
+def test_a_rare_flag_in_a_large_table_gets_a_split(spark):
+    rows = spark.range(400_000).selectExpr("id", "int(id % 50000 = 7) as flag", "id % 97 as noise")
+    matrix = assemble_features(rows, "id", F.col("flag"), ["noise", "flag"])
+    model = train(matrix, BoostSettings(rounds=1, max_depth=1, base_score=0.5, n_bins=8)).model
+    assert_rows(model.tree_table().where("not is_leaf")["feature", "threshold"], [("flag", 1.0)])
+    assert len(model.edges[0]) == 7
+
+
+def test_fold_curve_agrees_with_out_of_fold_scores_and_with_a_search(matrix, monkeypatch):
     training = train(matrix, SAMPLED, n_folds=3, metrics=["auc", "log_loss"])
     folds = [fold for _, fold in training.out_of_fold_scores().toPandas().groupby("fold")]
     aucs = [brute_force.auc(fold.label, fold.probability) for fold in folds]
@@ -134,6 +140,7 @@ def test_fold_curve_agrees_with_out_of_fold_scores_and_with_a_search(matrix):
     expected = [(3, "test", np.mean(aucs), np.mean(losses), np.std(aucs), np.std(losses))]
     assert_rows(training.fold_curve().where("round_no = 3 AND series = 'test'"), expected)
 
+    monkeypatch.setattr(tuning, "MAX_WAVE_FITS", 5)
     search = grid_search(matrix, SAMPLED, {"max_depth": [1, 3], "row_share": [0.1, 0.7]}, n_folds=3)
     best = [(3, 0.7, np.mean(aucs), np.std(aucs, ddof=1), True)]
     assert_rows(search.summary.where("is_best"), best)

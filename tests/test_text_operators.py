@@ -75,5 +75,5 @@ def test_codes_follow_code_points_overall_and_within_groups(spark):
 
 def test_wide_indicators_stay_distinct_despite_case(spark):
     df = spark.createDataFrame([(["a.b"],)], "hot array<string>")
-    wide = encoding.widen_indicators(df, "hot", ["A.b", "a.b"])
+    [wide] = encoding.widen_indicators(df, "id", "hot", ["A.b", "a.b"])
     assert wide.first().asDict() == {"A.b": 0, "a.b#2": 1}
