@@ -5,14 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foresift.operators.lookups import look_up_tokens
-from foresift.operators.ranking import top_k
 from foresift.session import materialize, shuffle_partitions
 
 MIN_PARTITION_WORDS = 10_000
+MAX_MODEL_NUMBERS = 2**31 - 2
 UNITS = "_units"
 
 
@@ -24,22 +23,12 @@ class WordVectors:
     documents: DataFrame
 
 
-def _pool_rare_words(df: DataFrame, frequent: DataFrame, n_pools: int) -> DataFrame:
-    def unit(found: Column) -> Column:
-        pool = F.format_string("pool %d", F.pmod(F.hash(found["token"]), F.lit(n_pools)))
-        return F.when(found["value"], found["token"]).otherwise(pool)
-
-    found = look_up_tokens(df, F.col(UNITS), frequent.select("word", F.lit(True)), UNITS)
-    return materialize(found.withColumn(UNITS, F.transform(UNITS, unit)))
-
-
 def fit_word_vectors(
-    documents: DataFrame, tokens: str, size: int = 3, max_vectors: int = 2_000_000, seed: int = 1
+    documents: DataFrame, tokens: str, size: int = 3, seed: int = 1
 ) -> WordVectors:
     """Learn a vector for every word of a column of token arrays. Wordless documents get zeros.
 
-    MLlib keeps the model on one machine. So if there are more words than ``max_vectors``, half
-    of the vectors go to the most frequent words, and all other words share the rest by hash.
+    MLlib keeps the model in one array, so a vocabulary that cannot fit there is refused.
     """
     documents = materialize(documents).withColumn(UNITS, F.col(tokens))
     occurrences = documents.select(F.explode(tokens).alias("word"))
@@ -49,14 +38,13 @@ def fit_word_vectors(
     if not n_distinct:
         zeros = F.array_repeat(F.lit(0.0), size)
         return WordVectors(*(table.drop(UNITS).withColumn("vector", zeros) for table in tables))
-    if n_distinct > max_vectors:
-        frequent = materialize(top_k(counts, "n", max_vectors // 2, ties=["word"]))
-        tables = [_pool_rare_words(table, frequent, max_vectors // 2) for table in tables]
+    if n_distinct * size > MAX_MODEL_NUMBERS:
+        raise ValueError(f"MLlib cannot hold vectors of size {size} for {n_distinct:,} words.")
 
     # MLlib trains in a single task unless it is told otherwise.
     n_tasks = min(math.ceil(n_words / MIN_PARTITION_WORDS), shuffle_partitions(counts.sparkSession))
     estimator = Word2Vec(vectorSize=size, minCount=0, numPartitions=n_tasks, seed=seed)
-    model = estimator.setInputCol(UNITS).setOutputCol("vector").fit(tables[1])
+    model = estimator.setInputCol(UNITS).setOutputCol("vector").fit(documents)
     vector = vector_to_array(F.col("vector"))
     embedded = (model.transform(table).drop(UNITS).withColumn("vector", vector) for table in tables)
     return WordVectors(*embedded)

@@ -1,5 +1,6 @@
 """Topics by latent Dirichlet allocation, described in words instead of term numbers."""
 
+import logging
 from dataclasses import dataclass
 
 import pandas as pd
@@ -8,11 +9,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foresift.models.topic_bound import document_bound, topic_bound
 from foresift.operators.bounded import local_table
 from foresift.operators.terms import CountVectors, count_vectorize_repeatably
 from foresift.session import materialize
 
+logger = logging.getLogger(__name__)
+
 COLLAPSED_SHARE = 0.95
 MAX_STARTS = 3
 
@@ -59,9 +61,8 @@ class TopicModel:
 
     def quality(self) -> DataFrame:
         """Bound the corpus's ``log_likelihood`` from below, and ``log_perplexity`` from above."""
-        documents, bound = self.mixtures(), F.lit(None).cast("double")
-        if self.lda:
-            bound = F.sum(document_bound(self.lda, "counts", "mixture")) + topic_bound(self.lda)
+        documents = self.corpus.documents
+        bound = F.lit(self.lda.logLikelihood(documents) if self.lda else None).cast("double")
         n_tokens = F.zeroifnull(F.sum(_n_known_tokens().cast("long")))
         totals = documents.agg(
             F.count("*").alias("n_documents"),
@@ -81,13 +82,18 @@ def _has_collapsed(lda: LDAModel) -> bool:
 
 
 def fit_topics(
-    documents: DataFrame, tokens: str, n_topics: int = 10, iterations: int = 5, seed: int = 1
+    documents: DataFrame,
+    tokens: str,
+    n_topics: int = 10,
+    iterations: int = 5,
+    max_terms: int | None = None,
+    seed: int = 1,
 ) -> TopicModel:
-    """Fit topics on the counts of the most frequent terms; every iteration reads all documents.
+    """Fit topics on all terms, or the ``max_terms`` most frequent; each iteration reads every row.
 
     After an unlucky start one topic swallows all others for good, and the fit starts over.
     """
-    corpus = count_vectorize_repeatably(materialize(documents), tokens)
+    corpus = count_vectorize_repeatably(materialize(documents), tokens, max_terms)
     if not corpus.terms:
         return TopicModel(corpus, None)
     # MLlib's defaults take tiny steps on 5% samples and would hardly leave the random start.
@@ -98,4 +104,6 @@ def fit_topics(
         lda = estimator.setSeed(seed + start).fit(corpus.documents)
         if not _has_collapsed(lda):
             break
+    else:
+        logger.warning("One topic swallowed the others in all %d starts of the fit.", MAX_STARTS)
     return TopicModel(corpus, lda)

@@ -115,17 +115,18 @@ def count_vectorize(
 
 
 def count_vectorize_repeatably(
-    documents: DataFrame, tokens: str, max_terms: int = DEFAULT_VOCABULARY_SIZE
+    documents: DataFrame, tokens: str, max_terms: int | None = None
 ) -> CountVectors:
-    """Count the most frequent terms under indices that are the same on every run.
+    """Count all terms, or the most frequent ones, under indices that are the same on every run.
 
     MLlib numbers equally frequent terms in the order that its tasks finish, which would undo a
     model's seed. Here it learns from a single list of the chosen terms.
     """
     totals = documents.select(F.explode(tokens).alias("term")).groupBy("term").count()
-    chosen = top_k(totals, "count", max_terms, ties=["term"])
+    chosen = totals if max_terms is None else top_k(totals, "count", max_terms, ties=["term"])
     listed = materialize(chosen.agg(F.sort_array(F.collect_list("term")).alias(tokens)))
-    learned = count_vectorize(listed, tokens, max_terms)
+    n_terms = listed.select(F.size(tokens)).first()[0]
+    learned = count_vectorize(listed, tokens, max(n_terms, 1))
     return replace(learned, documents=learned.vectorizer.transform(documents))
 
 

@@ -8,7 +8,7 @@ from foresift.models.embeddings import fit_word_vectors
 from foresift.models.topics import TopicModel, fit_topics
 from foresift.operators.columns import union_splits
 from foresift.operators.statistics import approx_frequent_items
-from foresift.operators.terms import count_vectorize
+from foresift.operators.terms import DEFAULT_VOCABULARY_SIZE, count_vectorize
 from foresift.operators.words import drop_stop_words, explode_words, remove_stop_words
 from foresift.session import materialize, spread
 from foresift.sources.inputs import Source, load_stop_words, load_table
@@ -40,9 +40,15 @@ def news_count_vectors(
     return counted.cells(KEY)
 
 
-def _topics(spark: SparkSession, source: Source, n_topics: int, iterations: int = 5) -> TopicModel:
+def _topics(
+    spark: SparkSession,
+    source: Source,
+    n_topics: int,
+    iterations: int = 5,
+    max_terms: int = DEFAULT_VOCABULARY_SIZE,
+) -> TopicModel:
     documents = news_filtered_tokens(spark, source).select(KEY, "tokens")
-    return fit_topics(documents, "tokens", n_topics, iterations)
+    return fit_topics(documents, "tokens", n_topics, iterations, max_terms)
 
 
 def news_topics_job(
@@ -51,9 +57,10 @@ def news_topics_job(
     output: str | None = None,
     n_topics: int = 10,
     n_terms: int = 3,
+    max_terms: int = DEFAULT_VOCABULARY_SIZE,
 ) -> DataFrame:
     """Find topics in the news, describe each by its top words and write all weights."""
-    model = _topics(spark, source, n_topics)
+    model = _topics(spark, source, n_topics, max_terms=max_terms)
     write_outputs(spark, output, {"term_weights": model.term_weights()})
     return model.top_terms(n_terms)
 

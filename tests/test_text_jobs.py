@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.feature import HashingTF
 
 from foresift.functions.stemming import stem
+from foresift.models import embeddings
 from foresift.models.embeddings import fit_word_vectors
 from foresift.models.topics import fit_topics
 from foresift.plans import campaign_text, catalog, news
@@ -191,14 +192,19 @@ def test_titles_get_the_mean_of_their_word_vectors(spark, data_dir):
     assert 0 < np.ptp(list(vectors.values())) < np.inf
 
 
-def test_rare_words_share_vectors_once_the_model_is_full(spark):
+def test_every_rare_word_has_its_own_vector_or_the_fit_is_refused(spark, monkeypatch):
     sentences = [(["common", "usual", f"rare{n}"],) for n in range(50)]
     df = spark.createDataFrame(sentences, "tokens array<string>")
-    learned = fit_word_vectors(df, "tokens", max_vectors=6)
-    vectors = {row.word: row.vector for row in learned.words.collect()}
-    assert len(vectors) == 52 and len(set(map(tuple, vectors.values()))) == 6
-    means = [(words, np.mean([vectors[w] for w in words], 0).tolist()) for (words,) in sentences]
-    assert_rows(learned.documents, means, tolerance=1e-6)
+    assert fit_word_vectors(df, "tokens").words.select("vector").distinct().count() == 52
+    monkeypatch.setattr(embeddings, "MAX_MODEL_NUMBERS", 150)
+    with pytest.raises(ValueError, match="52 words"):
+        fit_word_vectors(df, "tokens")
+
+
+def test_topics_keep_a_vocabulary_beyond_the_usual_size(spark):
+    terms = "transform(sequence(id * 100, id * 100 + 99), n -> string(n)) as tokens"
+    model = fit_topics(spark.range(2_700).selectExpr(terms), "tokens", n_topics=2, iterations=1)
+    assert len(model.corpus.terms) == 270_000
 
 
 def test_frequent_words_are_within_the_stated_error(spark, data_dir):
