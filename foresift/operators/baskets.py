@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foresift.functions.tokens import or_empty
-from foresift.session import materialize, spread
+from foresift.operators.joins import join_back, join_skewed
+from foresift.session import as_scratch_table, materialize, shuffle_partitions, spread
 
 MAX_INLINE_RULES = 100
+SALT_BASKETS = 10_000
+SALTS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -71,6 +74,24 @@ def mine_itemsets(baskets: DataFrame, items: str, min_support: float) -> Itemset
     return Itemsets(materialize(counts), total)
 
 
+def meet_rules(sets: DataFrame, key: str, rules: DataFrame) -> DataFrame:
+    """Put beside each set of ``items`` every ``rule`` whose antecedent starts with one of them.
+
+    The sets with a common item are salted over many tasks, each with a copy of that item's rules.
+    """
+    by_item = rules.withColumn("item", F.col("rule.antecedent")[0])
+    held = sets.withColumn("item", F.explode(F.array_distinct("items")))
+    counts = held.groupBy("item").count().join(by_item, "item", "left_semi")
+    most = F.lit(SALTS_PER_PARTITION * shuffle_partitions(sets.sparkSession))
+    n_salts = F.least(F.ceil(F.col("count") / SALT_BASKETS), most)
+    counts = materialize(counts.withColumn("n_salts", n_salts))
+    salted = join_skewed(held, counts, ["item"], "count")
+    salted = salted.withColumn("salt", F.pmod(F.xxhash64(key), "n_salts"))
+    salts = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
+    copies = as_scratch_table(by_item.join(counts, "item").select("item", "rule", salts))
+    return salted.join(copies, ["item", "salt"])
+
+
 def recommend_items(baskets: DataFrame, key: str, items: str, rules: DataFrame) -> DataFrame:
     """List, as ``recommended``, the consequents that each basket earns and still lacks.
 
@@ -88,8 +109,11 @@ def recommend_items(baskets: DataFrame, key: str, items: str, rules: DataFrame)
         with_rules = sets.withColumn("rules", rules.agg(F.collect_list("rule")).scalar())
         earned = F.array_distinct(F.filter("rules", applies)["consequent"])
         return with_rules.select(key, F.sort_array(earned).alias("recommended"))
-    met = sets.withColumn("item", F.explode_outer("items")).join(
-        rules.withColumn("item", F.col("rule.antecedent")[0]), "item", "left"
+    earned = (
+        meet_rules(sets, key, rules)
+        .where(applies(F.col("rule")))
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_set("rule.consequent")).alias("recommended"))
     )
-    earned = F.collect_set(F.when(applies(F.col("rule")), F.col("rule.consequent")))
-    return met.groupBy(key).agg(F.sort_array(earned).alias("recommended"))
+    everyone = join_back(sets.select(key), earned, key)
+    return everyone.withColumn("recommended", or_empty(F.col("recommended")))

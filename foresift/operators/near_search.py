@@ -6,8 +6,8 @@
   "Locality-sensitive hashing without false negatives", 2016).
 
 With one word per part, the defaults give 210 keys of about 34 bits each, where plain bands would
-have 20 bits. Among millions of images even those bring too many strangers together, and parts of
-two words take over: 945 keys of about 61 bits.
+have 20 bits. Among tens of millions of images even those bring too many strangers together, and
+parts of two words serve better: 945 keys of about 61 bits.
 
 The input has one row per distinct ``fingerprint``, with a name ``group`` and a ``size``.
 """
@@ -23,11 +23,10 @@ from foresift.operators.components import connected_components
 from foresift.operators.images import WORD_BITS, Grid
 from foresift.operators.joins import join_skewed
 from foresift.operators.pairs import pairs_across, pairs_within, suffixed
-from foresift.session import materialize, spread
+from foresift.session import as_scratch_table, materialize, spread
 
 # Every further bit per part doubles the number of keys.
 MAX_RADIUS = 5
-MAX_PRINTS_FOR_SHORT_KEYS = 20_000_000
 
 
 def covering_masks(radius: int, n_words: int) -> list[list[int]]:
@@ -45,17 +44,19 @@ def covering_masks(radius: int, n_words: int) -> list[list[int]]:
 class NearSearch:
     """What counts as near: strictly less than ``max_distance`` of the bits differ.
 
-    A search that is not ``complete`` uses a seventh of the short keys or a quarter of the long
-    ones. It misses at most a few in a hundred pairs right at the limit, and hardly any closer one.
+    Keys are cut from ``key_words`` words of the fingerprint. A search that is not ``complete`` uses
+    a seventh of the one-word keys or a quarter of the two-word ones. It misses at most a few in a
+    hundred pairs right at the limit, and hardly any closer one.
     """
 
     max_distance: float = 0.05
     complete: bool = True
     grid: Grid = Grid()
+    key_words: int = 1
 
     def __post_init__(self) -> None:
-        if not 0 <= self._radius(part_words=1) <= MAX_RADIUS:
-            raise ValueError("The distance of near duplicates must be above 0 and at most 0.1.")
+        if not 0 <= self._radius() <= MAX_RADIUS:
+            raise ValueError(f"The distance must be above 0 and at most {0.1 / self.key_words:g}.")
 
     def links(self, prints: DataFrame) -> DataFrame:
         """List all near pairs as ``group_a`` < ``group_b``, with sizes and ``differing_bits``."""
@@ -79,14 +80,14 @@ class NearSearch:
         bridges = self._verify(doubtful, prints).select(*ends)
         return connected_components(bridges.union(known), *ends)
 
-    def _radius(self, part_words: int) -> int:
-        return self.grid.bits_under(self.max_distance) // math.ceil(self.grid.n_words / part_words)
+    def _radius(self) -> int:
+        n_parts = math.ceil(self.grid.n_words / self.key_words)
+        return self.grid.bits_under(self.max_distance) // n_parts
 
     def _buckets(self, prints: DataFrame) -> DataFrame:
         """List every fingerprint's search keys as ``group``, with its own name as ``member``."""
-        long_keys = self._radius(2) <= MAX_RADIUS and prints.count() > MAX_PRINTS_FOR_SHORT_KEYS
-        n_words = 2 if long_keys else 1
-        masks = covering_masks(self._radius(n_words), n_words)
+        n_words = self.key_words
+        masks = covering_masks(self._radius(), n_words)
         used = masks if self.complete else masks[: max(len(masks) // 4, 1)]
         kept_bits = (F.expr(f"get(fingerprint, start + {i}) & mask[{i}]") for i in range(n_words))
         return (
@@ -101,14 +102,16 @@ class NearSearch:
         """Keep the pairs of ``member_a`` and ``member_b`` that are near, once each, as links."""
         ends = ("member_a", "member_b")
         bits = differing_bits("fingerprint_a", "fingerprint_b", self.grid.n_words)
-        return (
-            candidates.select(F.least(*ends).alias("group_a"), F.greatest(*ends).alias("group_b"))
-            .distinct()
-            .join(suffixed(prints, "a"), "group_a")
-            .join(suffixed(prints, "b"), "group_b")
-            .select("group_a", "size_a", "group_b", "size_b", bits.alias("differing_bits"))
-            .where(F.col("differing_bits") <= self.grid.bits_under(self.max_distance))
-        )
+        ordered = candidates.select(F.least(*ends), F.greatest(*ends)).toDF("group_a", "group_b")
+        pairs = compared = as_scratch_table(ordered.distinct())
+        # One image may be in a pair with every member of a crowd.
+        for side in ("a", "b"):
+            end = f"group_{side}"
+            sized = pairs.groupBy(end).count().join(suffixed(prints, side), end)
+            compared = join_skewed(compared, sized, [end], "count").drop("count")
+        return compared.select(
+            "group_a", "size_a", "group_b", "size_b", bits.alias("differing_bits")
+        ).where(F.col("differing_bits") <= self.grid.bits_under(self.max_distance))
 
 
 def _pairs_with_outsiders(members: DataFrame, components: DataFrame) -> DataFrame:

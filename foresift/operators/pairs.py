@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foresift.operators.joins import join_skewed
-from foresift.session import materialize, shuffle_partitions
+from foresift.session import as_scratch_table, shuffle_partitions
 
 TILE_MEMBERS = 256
 SAMPLED_PER_TILE = 8
@@ -32,7 +32,7 @@ def _with_tile(members: DataFrame) -> DataFrame:
 
 def _tiles(placed: DataFrame) -> DataFrame:
     members = F.collect_list("member").alias("members")
-    return materialize(placed.groupBy("group", "size", "tile").agg(members))
+    return as_scratch_table(placed.groupBy("group", "size", "tile").agg(members))
 
 
 def _with_estimated_sizes(rows: DataFrame) -> DataFrame:

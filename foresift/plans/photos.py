@@ -1,9 +1,12 @@
 """Finding product photos that are copies or near copies of each other.
 
 Photos are compared by a 1,798-bit difference hash, which survives resizing and changes of
-brightness. Only complete colour images take part.
+brightness. Only complete colour images take part. ``cells`` sets another height and width for the
+hash's grid. From about 20 million different photos on, ``key_words=2`` makes searches cheaper.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +24,16 @@ from foresift.sources.outputs import write_outputs
 
 KEY = "image_id"
 MAX_DISTANCE = 0.05
+CELLS = (30, 30)
 
 
-def _hashes(spark: SparkSession, source: Source, *keep: str) -> DataFrame:
-    hashes = difference_hashes(load_table(spark, source, "product_images"))
+def _hashes(spark: SparkSession, source: Source, *keep: str, grid: Grid = Grid()) -> DataFrame:
+    hashes = difference_hashes(load_table(spark, source, "product_images"), grid)
     return hashes.select(KEY, *keep, "digest", "fingerprint")
 
 
-def _copies(spark: SparkSession, source: Source) -> CopyGroups:
-    return CopyGroups.of(_hashes(spark, source), KEY)
+def _copies(spark: SparkSession, source: Source, grid: Grid = Grid()) -> CopyGroups:
+    return CopyGroups.of(_hashes(spark, source, grid=grid), KEY)
 
 
 def image_folder_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -44,13 +48,17 @@ def image_folder_scan(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def image_duplicate_job(
-    spark: SparkSession, folder: str, output: str | None = None, max_distance: float = MAX_DISTANCE
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    max_distance: float = MAX_DISTANCE,
+    key_words: int = 1,
 ) -> DataFrame:
     """Pair all equal and near photos of a folder, and write the exact duplicates and a summary."""
     scan = ImageFolder(spark, folder)
     hashes = difference_hashes(scan.images()).select("file_path", "digest", "fingerprint")
     copies = CopyGroups.of(hashes, "file_path")
-    near = copies.near_duplicates(NearSearch(max_distance))
+    near = copies.near_duplicates(NearSearch(max_distance, key_words=key_words))
     pairs = materialize(near.toDF("file_a", "file_b", "differing_bits"))
     exact = copies.exact_duplicates().select("member", "group").toDF("file_path", "original")
     counted = {"n_files": scan.files(), "n_exact_duplicates": exact, "n_near_pairs": pairs}
@@ -60,15 +68,20 @@ def image_duplicate_job(
     return pairs.withColumn("is_exact", F.col("differing_bits") == 0)
 
 
-def image_gray_thumbnails(spark: SparkSession, source: Source) -> DataFrame:
-    """Reduce every photo to 30 by 30 gray cells by area averaging."""
-    thumbnails = gray_thumbnails(load_table(spark, source, "product_images"))
+def image_gray_thumbnails(
+    spark: SparkSession, source: Source, cells: Sequence[int] = CELLS
+) -> DataFrame:
+    """Reduce every photo to a grid of gray cells by area averaging."""
+    thumbnails = gray_thumbnails(load_table(spark, source, "product_images"), Grid(*cells))
     return thumbnails.select(KEY, "by_row", "by_column", "mean_gray")
 
 
-def image_fingerprints(spark: SparkSession, source: Source) -> DataFrame:
+def image_fingerprints(
+    spark: SparkSession, source: Source, cells: Sequence[int] = CELLS
+) -> DataFrame:
     """Spell out every photo's difference hash, with its number of set bits and its digest."""
-    hashes = difference_hashes(load_table(spark, source, "product_images"), with_bits=True)
+    photos = load_table(spark, source, "product_images")
+    hashes = difference_hashes(photos, Grid(*cells), with_bits=True)
     n_set = F.aggregate("fingerprint", F.lit(0), lambda total, word: total + F.bit_count(word))
     return hashes.select(KEY, "bits", n_set.alias("n_set"), "digest")
 
@@ -92,38 +105,45 @@ def product_image_distances(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def image_near_duplicates(
-    spark: SparkSession, source: Source, max_distance: float = MAX_DISTANCE
+    spark: SparkSession,
+    source: Source,
+    max_distance: float = MAX_DISTANCE,
+    key_words: int = 1,
+    cells: Sequence[int] = CELLS,
 ) -> DataFrame:
     """Find every pair of photos whose fingerprints differ in less than a share of their bits."""
-    pairs = _copies(spark, source).near_duplicates(NearSearch(max_distance))
-    distance = F.col("differing_bits") / Grid().n_bits
+    search = NearSearch(max_distance, grid=Grid(*cells), key_words=key_words)
+    pairs = _copies(spark, source, search.grid).near_duplicates(search)
+    distance = F.col("differing_bits") / search.grid.n_bits
     return pairs.toDF("image_a", "image_b", "differing_bits").withColumn("distance", distance)
 
 
 def approx_image_near_duplicates(
-    spark: SparkSession, source: Source, max_distance: float = MAX_DISTANCE
+    spark: SparkSession, source: Source, max_distance: float = MAX_DISTANCE, key_words: int = 1
 ) -> DataFrame:
     """Find nearly all near pairs, and no false ones, at a fraction of the full search's cost."""
-    pairs = _copies(spark, source).near_duplicates(NearSearch(max_distance, complete=False))
+    search = NearSearch(max_distance, complete=False, key_words=key_words)
+    pairs = _copies(spark, source).near_duplicates(search)
     return pairs.toDF("image_a", "image_b", "differing_bits")
 
 
 def image_duplicate_groups(
-    spark: SparkSession, source: Source, max_distance: float = MAX_DISTANCE
+    spark: SparkSession, source: Source, max_distance: float = MAX_DISTANCE, key_words: int = 1
 ) -> DataFrame:
     """Group the photos that chains of near duplicates connect, and pick one of each to keep."""
-    clusters = _copies(spark, source).clusters(NearSearch(max_distance))
+    clusters = _copies(spark, source).clusters(NearSearch(max_distance, key_words=key_words))
     groups = clusters.toDF(KEY, "group_id", "group_size")
     return groups.withColumn("keep", F.col(KEY) == F.col("group_id"))
 
 
 def products_sharing_images(
-    spark: SparkSession, source: Source, max_distance: float = MAX_DISTANCE
+    spark: SparkSession, source: Source, max_distance: float = MAX_DISTANCE, key_words: int = 1
 ) -> DataFrame:
     """Find pairs of products that show nearly the same photo and may be listed twice."""
     names = materialize(current_values(load_table(spark, source, "catalog_products"), "name"))
     listed = _hashes(spark, source, "product_id").join(names, "product_id", "left_semi")
-    matches = CopyGroups.of(listed, KEY).matches_between("product_id", NearSearch(max_distance))
+    search = NearSearch(max_distance, key_words=key_words)
+    matches = CopyGroups.of(listed, KEY).matches_between("product_id", search)
     pairs = named = materialize(matches)
     for side in ("a", "b"):
         product = f"product_id_{side}"

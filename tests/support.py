@@ -66,3 +66,7 @@ def assert_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def partition_sizes(df: DataFrame) -> list[int]:
+    return df.rdd.glom().map(len).collect()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from foresift.models.segments import linkage_segments
 from foresift.operators import baskets, columns, correlation, metrics, ranking, statistics
 from tests import brute_force
-from tests.support import assert_rows
+from tests.support import assert_rows, partition_sizes
 
 
 def test_column_selection(spark):
@@ -87,6 +87,15 @@ def test_itemsets_rules_and_recommendations(spark, monkeypatch, max_inline):
     assert_rows(baskets.recommend_items(df, "id", "items", rules), expected)
 
 
+@pytest.mark.usefixtures("without_automatic_help")
+def test_the_baskets_of_a_staple_meet_its_rules_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "SALT_BASKETS", 100)
+    sets = spark.range(12_000).selectExpr("id", "array(7L, id + 100) as items")
+    rules = spark.sql("select named_struct('antecedent', array(7L), 'consequent', 8L) as rule")
+    sizes = partition_sizes(baskets.meet_rules(sets, "id", rules))
+    assert sum(sizes) == 12_000 and max(sizes) < 4_000
+
+
 @pytest.mark.parametrize(
     ("values", "segments"),
     [
