@@ -33,7 +33,9 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         if name == "source":
             inputs = parser.add_argument_group("inputs", "Raw files take the place of tables.")
             for field in dataclasses.fields(Inputs):
-                inputs.add_argument(_flag(field.name), metavar="PATH", help=field.metadata["help"])
+                kind = _option_type(bool) if field.type is bool else {"metavar": "PATH"}
+                described = {"default": field.default, "help": field.metadata["help"]}
+                inputs.add_argument(_flag(field.name), **kind, **described)
         elif name == "output":
             parser.add_argument("--output", required=True, help="folder for what the job delivers")
         elif name == "rounds":

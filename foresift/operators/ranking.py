@@ -115,12 +115,15 @@ def last_n(df: DataFrame, by: Sequence[str], order: Sequence[str], n: int) -> Da
     return df.withColumn("recency", F.row_number().over(backwards)).where(F.col("recency") <= n)
 
 
-def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the one whole row per key that is greatest in ``order``, nulls lowest.
+def latest_per_key(
+    df: DataFrame, key: Sequence[str], order: Sequence[str], reverse: bool = False
+) -> DataFrame:
+    """Keep the one whole row per key that is greatest in ``order``, or with ``reverse`` least.
 
-    The other columns break ties, so the choice never depends on the order of arrival. Each
-    task reduces its own rows first, which takes care of keys with very many rows.
+    Nulls are lowest. The other columns break ties, so the choice never depends on the order of
+    arrival. Each task reduces its own rows first, which takes care of keys with very many rows.
     """
     rest = [name for name in df.columns if name not in (*key, *order)]
-    latest = df.groupBy(*key).agg(F.max(F.struct(*order, *rest)).alias("_latest"))
+    pick = F.min if reverse else F.max
+    latest = df.groupBy(*key).agg(pick(F.struct(*order, *rest)).alias("_latest"))
     return latest.select(*key, "_latest.*").select(*df.columns)

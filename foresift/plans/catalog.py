@@ -11,14 +11,20 @@ from foresift.functions.tokens import or_empty, whitespace_tokens
 from foresift.models.topics import TopicModel, fit_topics
 from foresift.operators.columns import project_columns
 from foresift.operators.ranking import latest_per_key
-from foresift.operators.terms import hashed_tf_idf, tf_idf
+from foresift.operators.terms import DEFAULT_VOCABULARY_SIZE, hashed_tf_idf, tf_idf
 from foresift.operators.words import remove_stop_words
 from foresift.session import materialize, spread
-from foresift.sources.deliveries import as_deliveries
-from foresift.sources.exports import parse_delimited, parse_json_arrays
-from foresift.sources.inputs import CATALOG_EXPORT, Source, load_files, load_stop_words, load_table
+from foresift.sources.exports import parse_delimited, parse_json_arrays, read_delimited
+from foresift.sources.inputs import (
+    CATALOG_EXPORT,
+    Inputs,
+    Source,
+    load_files,
+    load_stop_words,
+    load_table,
+)
 from foresift.sources.outputs import output_folder, write_outputs
-from foresift.sources.store import Store, hash_buckets
+from foresift.sources.store import Store
 
 KEY = "product_id"
 JSON_FIELDS = ("ProductId", "Name", "Description", "Category", "Features", "MediumImage")
@@ -37,6 +43,8 @@ def catalog_csv_scan(
     separator: str = ";",
 ) -> DataFrame:
     """Read delimited catalog exports as text columns, one row per line however ragged."""
+    if folder := Inputs.of(source).files:
+        return read_delimited(spark, folder, columns, separator).drop("exported_at")
     return parse_delimited(load_files(spark, source, "catalog_csv"), columns, separator)
 
 
@@ -52,23 +60,27 @@ def catalog_name_cleaning_job(
     )
 
 
+def merge_exports(exports: DataFrame, folder: str) -> DataFrame:
+    """Merge one delivery into the catalog that is stored in ``folder``, and return that."""
+    store = Store(exports.sparkSession, f"{folder}/catalog")
+    store.create(exports.schema, [KEY], ["exported_at"])
+    store.upsert(exports)
+    return store.read()
+
+
 def catalog_export_upsert(
-    spark: SparkSession, source: Source, output: str | None = None, n_deliveries: int = 3
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Merge catalog exports into the stored catalog in ``output``, one current record a product."""
     exports = load_table(spark, source, "catalog_products")
-    store = Store(spark, f"{output_folder(spark, output)}/catalog")
-    store.create(exports.schema, hash_buckets(spark, KEY))
-    for delivery in as_deliveries(exports, n_deliveries):
-        store.upsert(delivery, [KEY], ["exported_at"])
-    return store.read()
+    return merge_exports(exports, output_folder(spark, output))
 
 
-def _name_topics(spark: SparkSession, source: Source, n_topics: int) -> TopicModel:
+def _name_topics(spark: SparkSession, source: Source, n_topics: int, max_terms: int) -> TopicModel:
     names = spread(load_table(spark, source, "catalog_products").select("name"))
     stop_words = load_stop_words(spark, source, "portuguese")
     documents = remove_stop_words(names, whitespace_tokens(F.col("name")), stop_words)
-    return fit_topics(documents.select("tokens"), "tokens", n_topics)
+    return fit_topics(documents.select("tokens"), "tokens", n_topics, max_terms=max_terms)
 
 
 def catalog_topics_job(
@@ -77,16 +89,22 @@ def catalog_topics_job(
     output: str | None = None,
     n_topics: int = 10,
     n_terms: int = 3,
+    max_terms: int = DEFAULT_VOCABULARY_SIZE,
 ) -> DataFrame:
     """Find topics in the product names, describe each by its top words and write all weights."""
-    model = _name_topics(spark, source, n_topics)
+    model = _name_topics(spark, source, n_topics, max_terms)
     write_outputs(spark, output, {"term_weights": model.term_weights()})
     return model.top_terms(n_terms)
 
 
-def catalog_topic_matrix(spark: SparkSession, source: Source, n_topics: int = 10) -> DataFrame:
+def catalog_topic_matrix(
+    spark: SparkSession,
+    source: Source,
+    n_topics: int = 10,
+    max_terms: int = DEFAULT_VOCABULARY_SIZE,
+) -> DataFrame:
     """Give the probability of every word of the product names in every topic."""
-    return _name_topics(spark, source, n_topics).term_weights()
+    return _name_topics(spark, source, n_topics, max_terms).term_weights()
 
 
 def catalog_hashed_tfidf_job(spark: SparkSession, source: Source, n_buckets: int = 20) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from foresift.functions.numbers import finite, flag
 from foresift.functions.strings import parse_boolean
 from foresift.functions.times import epoch_to_timestamp, parse_date
+from foresift.operators.statistics import profile_columns
 from foresift.plans.credit_features import DATES, RAW_NUMBERS, default_label
 from foresift.session import materialize, spread
-from foresift.sources.delimited import csv_records
-from foresift.sources.inputs import Source, load_files, load_table
+from foresift.sources.delimited import csv_fields, packed_records, read_csv, read_records
+from foresift.sources.inputs import Inputs, Source, load_files, load_table
 from foresift.sources.outputs import output_folder
 from foresift.sources.store import Store
 
@@ -33,6 +34,12 @@ def _replace_table(folder: str, name: str, rows: DataFrame) -> DataFrame:
     return store.read()
 
 
+def _campaign_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    if inputs.files:
+        return read_records(spark, inputs.files, inputs.multi_line)
+    return packed_records(spread(load_files(spark, inputs, "campaign_csv")))
+
+
 def _campaign_fault() -> Column:
     """Say what is wrong with a record of text fields, or give null if it is valid."""
     fault = F.when(F.col("ragged"), "number of fields").when(F.isnull("project_id"), "project_id")
@@ -41,12 +48,16 @@ def _campaign_fault() -> Column:
     return fault
 
 
+def csv_profile(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Take a first look at CSV files without a declared schema: their size and inferred types."""
+    return profile_columns(read_csv(spark, path, multi_line=multi_line))
+
+
 def campaign_csv_ingest(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Load campaign CSV files into a typed table, and put invalid records in quarantine."""
-    files = spread(load_files(spark, source, "campaign_csv"))
-    fields = csv_records(files, CAMPAIGN_FIELDS)
+    fields = csv_fields(_campaign_records(spark, Inputs.of(source)), CAMPAIGN_FIELDS)
     records = materialize(fields.withColumn("fault", _campaign_fault()))
     types = {
         "goal": finite(F.col("goal").try_cast("double")),

@@ -15,14 +15,13 @@ from foresift.operators.bounded import local_table
 from foresift.operators.columns import map_columns
 from foresift.operators.ranking import last_n, latest_per_key
 from foresift.operators.series import MACD_COLUMNS, bollinger_bands, macd, time_slice
-from foresift.sources.deliveries import as_deliveries
+from foresift.session import as_scratch_table
 from foresift.sources.inputs import Source, load_table
 from foresift.sources.outputs import output_folder
 from foresift.sources.store import Store
 
 BAR_KEY = ["symbol", "bar_date"]
 BAR_VALUES = ("open_price", "high_price", "low_price", "close_price", "volume")
-BAR_QUARTER = "year(bar_date) * 10 + quarter(bar_date)"
 QUOTE_ORDER = ["quoted_at", "quote_id"]
 CURRENCY_PAIRS = ("CAD/USD", "JPY/USD", "USD/EUR")
 
@@ -38,7 +37,7 @@ def usable_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def _quote_history(spark: SparkSession, source: Source) -> DataFrame:
-    return usable_quotes(load_table(spark, source, "fx_quotes")).distinct()
+    return as_scratch_table(usable_quotes(load_table(spark, source, "fx_quotes")).distinct())
 
 
 def _current_bars(spark: SparkSession, source: Source, symbols: Sequence[str] | None) -> DataFrame:
@@ -49,18 +48,19 @@ def _current_bars(spark: SparkSession, source: Source, symbols: Sequence[str] |
     return map_columns(current, {name: name for name in BAR_VALUES}, finite)
 
 
-def price_bar_upsert(
-    spark: SparkSession, source: Source, output: str | None = None, n_deliveries: int = 3
-) -> DataFrame:
-    """Merge new, late and corrected bars into the stored bars in ``output``."""
-    bars = load_table(spark, source, "price_bars")
-    store = Store(spark, f"{output_folder(spark, output)}/price_bars")
-    store.create(bars.schema, BAR_QUARTER)
-    for delivery in as_deliveries(bars, n_deliveries):
-        store.upsert(delivery, BAR_KEY, ["received_at"])
+def merge_bars(bars: DataFrame, folder: str) -> DataFrame:
+    """Merge one delivery into the bars that are stored in ``folder``, and return those."""
+    store = Store(bars.sparkSession, f"{folder}/price_bars")
+    store.create(bars.schema, BAR_KEY, ["received_at"])
+    store.upsert(bars)
     return store.read()
 
 
+def price_bar_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Merge new, late and corrected bars into the stored bars in ``output``."""
+    return merge_bars(load_table(spark, source, "price_bars"), output_folder(spark, output))
+
+
 def last_closes(
     spark: SparkSession, source: Source, n_days: int = 10, symbols: Sequence[str] | None = None
 ) -> DataFrame:

@@ -1,12 +1,16 @@
 """CSV files with a header, in the common dialect: commas, doubled quotes, quoted line breaks."""
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.operators.columns import conform, union_splits
-from foresift.sources.files import file_text
+from foresift.sources.files import file_text, readable_paths, scanned_path
 
 # Spark's own defaults escape with a backslash and trim white space on writing.
 CSV_DIALECT = {
@@ -18,8 +22,12 @@ CSV_DIALECT = {
 HEADER_ALIASES = {"desc": "description", "default": "defaulted"}
 
 # A quote only opens a field if its closing quote ends one, so a stray quote costs one line.
-_FIELD = r'(?:"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
+_FIELD = r'(?:"(?:[^"]++|"")*+"(?=,|\r?\n|(?![\s\S]))|(?:[^,\r\n]++|\r(?!\n))*+)'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
+# Within a part of a file, a quoted field may also run on into the next part.
+_FIELD_IN_PART = rf'(?:"(?:[^"]++|"")*+(?![\s\S])|{_FIELD})'
+_RECORD_IN_PART = f"{_FIELD_IN_PART}(?:,{_FIELD_IN_PART})*+"
+LINES_PER_PART = 10_000
 
 
 def string_schema(columns: Sequence[str]) -> str:
@@ -32,15 +40,20 @@ def read_csv(
     path: str,
     schema: str | None = None,
     aliases: Mapping[str, str] | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV files with a header, with inferred types unless a schema is declared.
 
     Declared columns are matched by header name, and all files must have the same header. The
     first declared column is the key and must be there. Another that the files lack, and a value
     that does not fit its type, are null.
+
+    If quoted fields may be ``multi_line``, one task reads a file from start to end. Otherwise a
+    large file is split across tasks.
     """
-    reader = spark.read.options(header=True, enforceSchema=False, multiLine=True, **CSV_DIALECT)
-    table = reader.csv(path, inferSchema=schema is None).withColumnsRenamed(dict(aliases or {}))
+    reader = spark.read.options(header=True, enforceSchema=False, **CSV_DIALECT)
+    table = reader.csv(path, inferSchema=schema is None, multiLine=multi_line)
+    table = table.withColumnsRenamed(dict(aliases or {}))
     if schema is None:
         return table
     typed = conform(table, schema)
@@ -49,10 +62,12 @@ def read_csv(
     return typed
 
 
-def read_splits(spark: SparkSession, paths: Mapping[str, str], schema: str) -> DataFrame:
+def read_splits(
+    spark: SparkSession, paths: Mapping[str, str], schema: str, multi_line: bool = True
+) -> DataFrame:
     """Read one set of CSV files per split, such as "train" and "test", into one table."""
     return union_splits(
-        {split: read_csv(spark, path, schema, HEADER_ALIASES) for split, path in paths.items()}
+        {name: read_csv(spark, paths[name], schema, HEADER_ALIASES, multi_line) for name in paths}
     )
 
 
@@ -61,19 +76,59 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(header=True, **CSV_DIALECT).csv(path)
 
 
-def csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cut whole CSV files into records, skipping headers and empty lines.
+def packed_records(files: DataFrame) -> DataFrame:
+    """Cut files that are rows already into each ``record`` but headers and empty lines."""
+    records = F.array_remove(F.regexp_extract_all(file_text(), F.lit(_RECORD), 0), "")
+    numbered = files.select("file_path", F.posexplode(records).alias("place", "record"))
+    return numbered.where(F.col("place") > 0).drop("place")
+
+
+def _records_of(lines: Iterable[str], lines_per_part: int) -> Iterator[str]:
+    unfinished = ""
+    while part := list(islice(lines, lines_per_part)):
+        text = unfinished + "\n".join(part) + "\n"
+        records = list(filter(None, re.findall(_RECORD_IN_PART, text)))
+        unfinished = records.pop() if records and records[-1].endswith("\n") else ""
+        yield from records
+    yield from filter(None, re.findall(_RECORD, unfinished))
+
 
-    Returns ``file_path``, the raw ``record``, its ``columns`` as text with empty fields null,
-    and ``ragged``, which marks a record with too few or too many fields.
+def read_records(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
+    """Read loose files of any size line by line, with the result of ``packed_records``.
+
+    If quoted fields may be ``multi_line``, a file's lines stream through one task to be joined.
+    """
+    lines = spark.read.text(readable_paths(spark, folder), lineSep="\n").select(
+        scanned_path(),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.make_valid_utf8("value").alias("line"),
+    )
+    if multi_line:
+        in_order = lines.repartition("file_path").sortWithinPartitions(*lines.columns[:3])
+        lines = in_order.withColumn("split_start", F.lit(0))
+    lines_per_part = LINES_PER_PART
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for (path, split_start), split in groupby(rows, itemgetter(0, 1)):
+            own = map(itemgetter(2), split)
+            single = filter(None, (line.removesuffix("\r") for line in own))
+            records = _records_of(own, lines_per_part) if multi_line else single
+            records = islice(records, int(split_start == 0), None)
+            while some := list(islice(records, lines_per_part)):
+                yield pa.record_batch({"file_path": [path] * len(some), "record": some})
+
+    return lines.drop("line_no").mapInArrow(join_lines, "file_path string, record string")
+
+
+def csv_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add to each raw ``record`` its ``columns`` as text, with empty fields null.
+
+    ``ragged`` marks a record with too few or too many fields.
     """
-    records = F.array_remove(F.regexp_extract_all(file_text(), F.lit(_RECORD), 0), "")
     options = {"columnNameOfCorruptRecord": "_ragged", **CSV_DIALECT}
     fields = F.from_csv("record", string_schema([*columns, "_ragged"]), options)
     # Unpacking by a generator keeps later filters from parsing a record once per field.
-    return (
-        files.select("file_path", F.posexplode(records).alias("place", "record"))
-        .where(F.col("place") > 0)
-        .select("file_path", "record", F.inline(F.array(fields)))
-        .select("file_path", "record", *columns, F.col("_ragged").isNotNull().alias("ragged"))
-    )
+    parsed = records.select("*", F.inline(F.array(fields)))
+    return parsed.withColumn("ragged", F.col("_ragged").isNotNull()).drop("_ragged")

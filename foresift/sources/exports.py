@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from foresift.functions.times import epoch_to_utc
 from foresift.sources.delimited import string_schema
-from foresift.sources.files import file_text, scanned_path
+from foresift.sources.files import file_text, readable_paths, scanned_path
 
 # A backslash escapes nothing but a quote; by default Spark would also halve doubled ones.
 _ESCAPES = {"charToEscapeQuoteEscaping": "\N{REPLACEMENT CHARACTER}"}
@@ -28,7 +28,7 @@ def read_delimited(
     fields may be ``multi_line``.
     """
     reader = spark.read.options(sep=separator, multiLine=multi_line, **_ESCAPES)
-    lines = reader.csv(folder, string_schema(columns))
+    lines = reader.csv(readable_paths(spark, folder), string_schema(columns))
     written = F.unix_seconds(F.col("_metadata.file_modification_time"))
     return lines.select(scanned_path(), *columns, epoch_to_utc(written).alias("exported_at"))
 
@@ -54,12 +54,13 @@ def parse_json_arrays(files: DataFrame, fields: Sequence[str]) -> JsonArrays:
     A file counts as a whole or not at all: one that is cut off gives no objects.
     """
     # On its own, Spark's parser takes a lone object for an array and ignores trailing text.
-    # Inside an enclosing object, both are errors.
+    # Inside an enclosing object both are errors, and inside an array a second value shows.
     enclosed = F.concat(F.lit('{"objects":'), file_text(), F.lit(',"whole":true}'))
     schema = f"objects array<struct<{string_schema(fields)}>>, whole boolean"
     parsed = F.from_json(enclosed, schema, {"allowSingleQuotes": "false"})
-    arrays = files.select("file_path", F.inline(F.array(parsed)))
-    readable = (F.col("whole") & F.forall("objects", F.isnotnull)).eqNullSafe(True)
+    alone = F.json_array_length(F.concat(F.lit("["), file_text(), F.lit("]"))) == 1
+    arrays = files.select("file_path", alone.alias("alone"), F.inline(F.array(parsed)))
+    readable = (F.col("whole") & F.col("alone") & F.forall("objects", F.isnotnull)).eqNullSafe(True)
     return JsonArrays(
         objects=arrays.where(readable).select("file_path", F.inline("objects")),
         unreadable=arrays.where(~readable).select("file_path"),

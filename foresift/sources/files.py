@@ -2,17 +2,30 @@
 
 Small files come either loose in a folder or packed into the ``source_files`` table, which is
 far quicker to scan when there are millions. The parsers accept both.
+
+Spark's readers pass over names that start with ``_`` or ``.``, such as a camera's ``_DSC1.JPG``.
+The executors copy those files to the shared folder under a visible name, which ``short_path``
+turns back.
 """
 
+import posixpath
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foresift.operators.bounded import local_table
+from foresift.session import scratch_path, spread
+from foresift.sources.filesystem import Folder, java_list, open_in_task
+
+COPY_FOLDER, COPY_PREFIX = "unhidden", "copy"
 
 
 def short_path(uri: Column) -> Column:
     """Shorten a file's encoded URI to "folder/name"."""
-    ending = F.substring_index(uri, "/", -2)
+    original = F.regexp_replace(uri, f"(/{COPY_FOLDER}-[0-9a-f]{{32}}/[^/]+/){COPY_PREFIX}", "$1")
+    ending = F.substring_index(original, "/", -2)
     return F.url_decode(F.replace(ending, F.lit("+"), F.lit("%2B")))
 
 
@@ -26,17 +39,43 @@ def file_text() -> Column:
     return F.ltrim(F.col("file_bytes").cast("string"), F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
 
 
+def readable_paths(spark: SparkSession, folder: str) -> list[str]:
+    """Return the paths that give a Spark reader every file of a folder, hidden ones included."""
+    listing = scratch_path(spark, "listing")
+    if not Folder(spark, folder).write_listing("[._]*", listing):
+        return [folder]
+    copies = scratch_path(spark, COPY_FOLDER)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target, root = open_in_task(copies)
+        for uri in (uri for batch in batches for uri in batch["value"].to_pylist()):
+            source, path = open_in_task(uri)
+            if source.get_file_info(path).is_file:
+                parent, name = posixpath.split(path)
+                target.create_dir(place := f"{root}/{posixpath.basename(parent)}")
+                systems = {"source_filesystem": source, "destination_filesystem": target}
+                fs.copy_files(path, f"{place}/{COPY_PREFIX}{name}", **systems)
+                yield pa.record_batch({"value": [uri]})
+
+    copied = spread(spark.read.text(listing, lineSep="\0")).mapInArrow(copy, "value string")
+    return [folder, f"{copies}/*"] if copied.count() else [folder]
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every file of a folder, empty ones included."""
-    scan = spark.read.format("binaryFile").load(folder)
+    """Read every file of a folder, hidden and empty ones included."""
+    scan = spark.read.format("binaryFile").load(readable_paths(spark, folder))
     found = scan.select(scanned_path(), F.col("content").alias("file_bytes"))
     return found.unionByName(empty_files(scan).withColumn("file_bytes", F.lit(b"")))
 
 
 def listed_files(scan: DataFrame) -> DataFrame:
-    """Return the ``file_path`` of every file that Spark has listed for a scan."""
-    uris = local_table(scan.sparkSession, [(uri,) for uri in scan.inputFiles()], "uri string")
-    return uris.select(short_path(F.col("uri")).alias("file_path"))
+    """Return the ``file_path`` of every file that Spark has listed, without leaving the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jsparkSession.createDataset(
+        java_list(spark, scan._jdf.inputFiles()),
+        spark._jvm.org.apache.spark.sql.Encoders.STRING(),
+    )
+    return DataFrame(uris.toDF(), spark).select(short_path(F.col("value")).alias("file_path"))
 
 
 def empty_files(binary_scan: DataFrame) -> DataFrame:

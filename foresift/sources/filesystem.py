@@ -1,15 +1,30 @@
 """Small metadata files, on any file system that the Spark session can reach."""
 
 import uuid
+from urllib.parse import quote
 
+from py4j.java_collections import JavaArray, JavaList
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def open_in_task(location: str) -> tuple[fs.FileSystem, str]:
+    """Return an Arrow file system and a path in it for a Hadoop path; a task has no Hadoop API."""
+    scheme, _, rest = location.partition(":")
+    return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(rest, '/:@')}")
+
+
+def java_list(spark: SparkSession, array: JavaArray) -> JavaList:
+    """Turn a JVM array into a JVM list, without fetching its elements into Python."""
+    iterators = spark._jvm.org.apache.commons.collections4.IteratorUtils
+    return iterators.toList(iterators.getIterator(array))
+
+
 class Folder:
     """A folder reached through Hadoop's file system API, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark, self._to_path = spark, spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -19,6 +34,24 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def size(self) -> int:
+        """Return the number of bytes in the folder's files."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def write_listing(self, pattern: str, target: str) -> bool:
+        """Write the paths of the matching entries, each ended by a NUL; say if there are any."""
+        entries = self._files.globStatus(self._to_path(self._path, pattern))
+        if not entries:
+            return False
+        apache, listing = self._spark._jvm.org.apache, self._to_path(target)
+        paths = java_list(self._spark, apache.hadoop.fs.FileUtil.stat2Paths(entries))
+        stream = listing.getFileSystem(self._files.getConf()).create(listing, False)
+        try:
+            apache.commons.io.IOUtils.writeLines(paths, "\0", stream, "UTF-8")
+        finally:
+            stream.close()
+        return True
+
     def read_text(self, name: str) -> str:
         """Read one small UTF-8 file."""
         stream = self._files.open(self._to_path(self._path, name))

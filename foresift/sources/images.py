@@ -1,33 +1,50 @@
 """Folders of image files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foresift.session import shuffle_partitions
-from foresift.sources.files import listed_files, scanned_path
+from foresift.session import as_scratch_table, shuffle_partitions
+from foresift.sources.files import listed_files, readable_paths, scanned_path
 
 UNREADABLE = -1
 SIZE_COLUMNS = ["height", "width", "n_channels"]
+# Bytes that stop before their format's end marker: a PNG without its end chunk, a JPEG without
+# an end of image after its last start of scan, and a GIF without its trailer.
+CUT_OFF = (
+    r"\x89PNG(?!.*IEND\xAE\x42\x60\x82)",
+    r"\xFF\xD8(?>.*\xFF\xDA\x00(?:\x08\x01|\x0A\x02|\x0C\x03|\x0E\x04))(?!.*\xFF\xD9)",
+    r"GIF8(?!.*\x00\x3B\x00*\z)",
+)
+
+
+def is_cut_off(content: Column) -> Column:
+    """Test for an incomplete image file, whose missing part a decoder would silently make up."""
+    return F.decode(content, "ISO-8859-1").rlike(rf"(?s)\A(?:{'|'.join(CUT_OFF)})")
 
 
 class ImageFolder:
     """A folder that Spark's image source decodes in the JVM, by content and not by file name."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._scan = spark.read.format("image").load(folder)
+        paths = readable_paths(spark, folder)
+        self._decoded = spark.read.format("image").load(paths)
+        self._raw = spark.read.format("binaryFile").load(paths)
         # Left to itself, Spark would start a task for every few dozen small files.
         self._n_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
     def files(self) -> DataFrame:
-        """List the ``file_path`` of every file, empty ones included."""
-        return listed_files(self._scan)
+        """List the ``file_path`` of every file, hidden and empty ones included."""
+        return listed_files(self._raw)
 
     def images(self) -> DataFrame:
-        """Decode every non-empty file. All sizes are ``UNREADABLE`` where that fails."""
-        return self._scan.select(
+        """Decode every file that is not empty or cut off. Sizes are ``UNREADABLE`` on failure."""
+        cut_off = self._raw.where(is_cut_off(F.col("content"))).select(scanned_path())
+        decoded = self._decoded.select(
             scanned_path(),
             "image.height",
             "image.width",
             F.col("image.nChannels").alias("n_channels"),
             F.col("image.data").alias("pixels"),
-        ).coalesce(self._n_tasks)
+        )
+        skipped = as_scratch_table(cut_off.coalesce(self._n_tasks))
+        return decoded.coalesce(self._n_tasks).join(skipped, "file_path", "left_anti")

@@ -47,6 +47,10 @@ class Inputs:
     negative: str | None = _location("negative words, one per line")
     graded: str | None = _location("graded words: a word, a tab and a score per line")
     stop_words: str | None = _location("stop words, one per line")
+    multi_line: bool = field(
+        default=True,
+        metadata={"help": "quoted CSV fields may hold line breaks; if not, large files are split"},
+    )
 
     @classmethod
     def of(cls, source: "Source") -> "Inputs":
@@ -62,11 +66,11 @@ def load_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     inputs, schema = Inputs.of(source), SCHEMAS[name]
     splits = {split: path for split in ("train", "test") if (path := getattr(inputs, split))}
     if name in ("campaigns", "credit_applications") and splits:
-        return read_splits(spark, splits, schema)
+        return read_splits(spark, splits, schema, inputs.multi_line)
     if name == "catalog_products" and inputs.catalog:
         return conform(read_delimited(spark, inputs.catalog, CATALOG_EXPORT, ";"), schema)
     if name == "news_articles" and inputs.news:
-        articles = read_delimited(spark, inputs.news, NEWS_EXPORT, ",", multi_line=True)
+        articles = read_delimited(spark, inputs.news, NEWS_EXPORT, ",", inputs.multi_line)
         numbered = articles.withColumn("article_id", F.monotonically_increasing_id())
         return materialize(conform(numbered, schema))
     if name == "country_regions" and inputs.regions:

@@ -1,42 +1,38 @@
-"""A partitioned Parquet table that can be updated safely.
+"""A Parquet table that can be updated safely, at the cost of the update and not of the table.
 
-An update writes the partitions it touches into a new version folder, and then publishes a
-manifest that names the current version of every partition. Readers follow the newest manifest,
-so a writer that stops half way leaves the table as it was. No file is changed or deleted.
-There must be only one writer at a time.
+Every write adds a *run* of files in a new version folder, and then publishes a manifest that lists
+the current runs. Readers follow the newest manifest, so a writer that stops half way leaves the
+table as it was. Rows with the same key are resolved on reading. Recent runs are merged once they
+have grown to the size of an older one, so a row is rewritten only a logarithmic number of times.
+No file is changed or deleted. There must be only one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foresift.operators.bounded import collect_bounded
 from foresift.operators.ranking import latest_per_key
 from foresift.sources.filesystem import Folder
 
-MAX_PARTITIONS = 200_000
-UNPARTITIONED = "0"
-PART = "store_part"
-
-
-def hash_buckets(spark: SparkSession, key: str) -> str:
-    """Partition by the hash of a key, into as many buckets as the cluster has cores."""
-    return f"pmod(xxhash64({key}), {spark.sparkContext.defaultParallelism})"
+MIN_MERGED_RUNS = 8
 
 
 @dataclass(frozen=True)
 class _Manifest:
+    """A table's definition, and the version and size in bytes of its ``runs``, oldest first."""
+
     schema: dict
-    partitioning: str
-    versions: dict[str, int]
+    key: Sequence[str] = ()
+    order: Sequence[str] = ()
+    reverse: bool = False
+    runs: Sequence[tuple[int, int]] = ()
+    last_batch: int = -1
 
-    def keeping(self, wanted: Callable[[int], bool]) -> "_Manifest":
-        kept = {part: version for part, version in self.versions.items() if wanted(int(part))}
-        return replace(self, versions=kept)
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, self.order, self.reverse) if self.key else rows
 
 
 @dataclass(frozen=True)
@@ -50,16 +46,23 @@ class Store:
         """Tell whether anything has been published."""
         return bool(self._published())
 
-    def create(self, schema: StructType, partitioning: str = UNPARTITIONED) -> None:
+    def create(
+        self,
+        schema: StructType,
+        key: Sequence[str] = (),
+        order: Sequence[str] = (),
+        reverse: bool = False,
+    ) -> None:
         """Start an empty table, unless there is one already.
 
-        ``partitioning`` is an SQL expression that turns a row's key into a whole number.
+        With a ``key``, the table holds one whole row for each: the greatest in ``order``, or with
+        ``reverse`` the least.
         """
         if not self.exists():
-            self._publish(_Manifest(schema.jsonValue(), partitioning, {}), version=0)
+            self._publish(_Manifest(schema.jsonValue(), key, order, reverse), version=0)
 
     def folders(self) -> list[str]:
-        """List the folders of Parquet files that hold the current rows."""
+        """List the folders of Parquet files that the current rows are read from."""
         return self._folders(self._manifest())
 
     def read(self) -> DataFrame:
@@ -67,27 +70,34 @@ class Store:
         return self._read(self._manifest())
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._write_partition(rows, 0, _Manifest(rows.schema.jsonValue(), UNPARTITIONED, {}))
+        """Make ``rows`` the whole content of a table without a key."""
+        self._add_run(rows, _Manifest(rows.schema.jsonValue()))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a numbered batch to a table that only grows; a repeated batch takes its own place."""
-        self._write_partition(rows, batch_id, self._manifest())
+        """Add a batch to a table without a key, unless its rising number was added before."""
+        manifest = self._manifest()
+        if batch_id > manifest.last_batch:
+            self._merge_if_due(self._add_run(rows, replace(manifest, last_batch=batch_id)))
 
-    def upsert(self, delivery: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
-        """Merge a delivery, keeping per key the whole row that is greatest in ``order``.
+    def upsert(self, delivery: DataFrame) -> None:
+        """Merge a delivery by key. Deliveries may come in any order, and more than once."""
+        manifest = self._manifest()
+        self._merge_if_due(self._add_run(manifest.resolve(delivery), manifest))
 
-        Deliveries may come in any order, and applying one again changes nothing.
-        """
-        self.update(delivery, lambda old: latest_per_key(old.unionByName(delivery), key, order))
+    def compact(self) -> None:
+        """Merge all runs into one, which is read without a shuffle."""
+        self._merge(self._manifest(), first=0)
 
-    def update(self, delivery: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that a delivery touches by ``revise`` of their stored rows."""
-        manifest = self._manifest()
-        parts = delivery.selectExpr(manifest.partitioning).distinct()
-        if touched := {part for (part,) in collect_bounded(parts, MAX_PARTITIONS, "partitions")}:
-            stored = self._read(manifest.keeping(lambda part: part in touched))
-            self._write(revise(stored), manifest.keeping(lambda part: part not in touched))
+    def _merge_if_due(self, manifest: _Manifest) -> None:
+        sizes = [size for _, size in manifest.runs]
+        for first in range(len(sizes) - MIN_MERGED_RUNS + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                self._merge(manifest, first)
+                return
+
+    def _merge(self, manifest: _Manifest, first: int) -> None:
+        merged = self._read(replace(manifest, runs=manifest.runs[first:]))
+        self._add_run(merged, replace(manifest, runs=manifest.runs[:first]))
 
     def _folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -101,33 +111,20 @@ class Store:
         return _Manifest(**json.loads(self._folder("manifests").read_text(max(published))))
 
     def _folders(self, manifest: _Manifest) -> list[str]:
-        versions = manifest.versions.items()
-        return [f"{self.path}/versions/{version}/{PART}={part}" for part, version in versions]
+        return [f"{self.path}/versions/{version}" for version, _ in manifest.runs]
 
     def _read(self, manifest: _Manifest) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
-        return reader.parquet(*self._folders(manifest))
-
-    def _next_version(self) -> int:
-        return max(map(int, self._folder("versions").names()), default=0) + 1
-
-    def _write_partition(self, rows: DataFrame, part: int, others: _Manifest) -> None:
-        version = self._next_version()
-        rows.write.parquet(f"{self.path}/versions/{version}/{PART}={part}")
-        self._publish(others, version)
-
-    def _write(self, rows: DataFrame, others: _Manifest) -> None:
-        version = self._next_version()
-        # Rebalancing splits a heavy partition over many tasks and merges light ones.
-        placed = rows.withColumn(PART, F.expr(others.partitioning)).hint("rebalance", PART)
-        placed.write.partitionBy(PART).parquet(f"{self.path}/versions/{version}")
-        self._publish(others, version)
-
-    def _publish(self, others: _Manifest, version: int) -> None:
-        written = {
-            name.removeprefix(f"{PART}="): version
-            for name in self._folder(f"versions/{version}").names()
-            if name.startswith(f"{PART}=")
-        }
-        manifest = replace(others, versions=others.versions | written)
+        rows = reader.parquet(*self._folders(manifest))
+        return manifest.resolve(rows) if len(manifest.runs) > 1 else rows
+
+    def _add_run(self, rows: DataFrame, others: _Manifest) -> _Manifest:
+        version = max(map(int, self._folder("versions").names()), default=0) + 1
+        rows.write.parquet(f"{self.path}/versions/{version}")
+        size = self._folder(f"versions/{version}").size()
+        manifest = replace(others, runs=[*others.runs, (version, size)])
+        self._publish(manifest, version)
+        return manifest
+
+    def _publish(self, manifest: _Manifest, version: int) -> None:
         self._folder("manifests").publish_text(f"{version:010}.json", json.dumps(asdict(manifest)))

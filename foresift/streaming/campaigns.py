@@ -1,17 +1,18 @@
 """Scoring campaigns and counting their words as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from foresift.models.naive_bayes import NaiveBayesModel
 from foresift.operators.words import word_frequency
 from foresift.plans.campaign_features import KEY
 from foresift.plans.campaign_models import fit_size_model, predict_by_size
 from foresift.plans.campaign_text import with_graded_sentiment
-from foresift.session import materialize
 from foresift.sources.inputs import Source, load_stop_words, load_table
-from foresift.sources.store import hash_buckets
 from foresift.streaming.feed import Feed
 
+SCORE_SCHEMA = "project_id string, probability double, final_status int, sentiment bigint"
+
 
 def stream_campaign_scoring(
     spark: SparkSession, source: Source, output: str | None = None, inbox: str | None = None
@@ -27,10 +28,15 @@ def stream_campaign_scoring(
         saved.replace(fit_size_model(load_table(spark, source, "campaigns")).table(spark))
     campaigns = feed.arrivals("campaigns", inbox, source)
     predicted = predict_by_size(campaigns, NaiveBayesModel.from_table(saved.read()))
-    columns = (KEY, "probability", "final_status", "sentiment")
-    scores = with_graded_sentiment(predicted, source).select(*columns)
-    feed.drain(scores.writeStream.format("parquet").option("path", f"{feed.folder}/scores"))
-    return spark.read.schema(scores.schema).parquet(f"{feed.folder}/scores")
+    scores, schema = feed.store("scores"), StructType.fromDDL(SCORE_SCHEMA)
+    scores.create(schema)
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        # Within a batch, a lexicon of any size can be looked up.
+        scores.append(with_graded_sentiment(batch, source).select(schema.names), batch_id)
+
+    feed.drain(predicted.writeStream.foreachBatch(score))
+    return scores.read()
 
 
 def stream_word_counts(
@@ -41,11 +47,11 @@ def stream_word_counts(
     campaigns = feed.arrivals("campaigns", inbox, source)
     counts = word_frequency(campaigns, "description", load_stop_words(spark, source))
     store = feed.store("word_counts")
-    store.create(counts.schema, hash_buckets(spark, "word"))
+    # Spark's state holds the totals. They only grow, so the higher one is the newer.
+    store.create(counts.schema, ["word"], ["n"])
 
     def save(changed: DataFrame, _batch_id: int) -> None:
-        # Spark's state holds the totals. They only grow, so the higher one is the newer.
-        store.upsert(materialize(changed), ["word"], ["n"])
+        store.upsert(changed)
 
     feed.drain(counts.writeStream.outputMode("update").foreachBatch(save))
     return store.read()

@@ -7,32 +7,13 @@ have been stored before it.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from foresift.operators.images import difference_hashes
 from foresift.operators.joins import join_skewed
 from foresift.session import materialize
 from foresift.sources.inputs import Source
-from foresift.sources.store import hash_buckets
 from foresift.streaming.feed import Feed
 
-INDEX_SCHEMA = """
-    digest string, original struct<fetched_at timestamp_ntz, image_id bigint>,
-    n_photos bigint, last_batch bigint"""
-
-
-def _extend_index(index: DataFrame, photos: DataFrame, batch_id: int) -> DataFrame:
-    arrived = photos.groupBy("digest").agg(
-        F.min(F.struct("fetched_at", "image_id")).alias("earliest"), F.count("*").alias("n_arrived")
-    )
-    n_new = F.when(~F.col("last_batch").eqNullSafe(batch_id), F.col("n_arrived"))
-    return index.join(arrived, "digest", "full").select(
-        "digest",
-        F.least("original", "earliest").alias("original"),
-        (F.zeroifnull("n_photos") + F.zeroifnull(n_new)).alias("n_photos"),
-        F.lit(batch_id).cast("long").alias("last_batch"),
-    )
-
 
 def stream_image_duplicates(
     spark: SparkSession, source: Source, output: str | None = None, inbox: str | None = None
@@ -43,17 +24,16 @@ def stream_image_duplicates(
     digests = hashes.select("image_id", "fetched_at", "digest")
     photos, index = feed.store("photos"), feed.store("index")
     photos.create(digests.schema)
-    index.create(StructType.fromDDL(INDEX_SCHEMA), hash_buckets(spark, "digest"))
+    index.create(digests.schema, ["digest"], ["fetched_at", "image_id"], reverse=True)
 
     def record(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch)
-        index.update(arrived, lambda known: _extend_index(known, arrived, batch_id))
+        index.upsert(arrived)
         photos.append(arrived, batch_id)
 
     feed.drain(digests.writeStream.foreachBatch(record))
-    original = F.col("original.image_id")
-    return join_skewed(photos.read(), index.read(), ["digest"], "n_photos").select(
-        "image_id",
-        original.alias("original_id"),
-        (original != F.col("image_id")).alias("is_duplicate"),
+    originals = index.read().select("digest", F.col("image_id").alias("original_id"))
+    sized = originals.join(photos.read().groupBy("digest").count(), "digest")
+    return join_skewed(photos.read(), sized, ["digest"], "count").select(
+        "image_id", "original_id", (F.col("original_id") != F.col("image_id")).alias("is_duplicate")
     )

@@ -6,15 +6,14 @@ from pyspark.sql.types import StructType
 
 from foresift.operators.ranking import latest_per_key
 from foresift.operators.series import macd
-from foresift.plans.prices import BAR_KEY, BAR_QUARTER, QUOTE_ORDER, is_usable, usable_quotes
-from foresift.session import materialize
+from foresift.plans.prices import BAR_KEY, QUOTE_ORDER, is_usable, usable_quotes
 from foresift.sources.inputs import Source
 from foresift.streaming.feed import Feed
 
 CLOSE_COLUMNS = (*BAR_KEY, "close_price", "received_at")
 INDICATOR_SCHEMA = """
     symbol string, bar_date date, close_price double, received_at timestamp_ntz,
-    macd double, signal double"""
+    macd double, signal double, revision bigint"""
 
 
 def stream_latest_quotes(
@@ -25,10 +24,10 @@ def stream_latest_quotes(
     usable = usable_quotes(feed.arrivals("fx_quotes", inbox, source))
     quotes = usable.select("symbol", "quote_id", "quoted_at", "price")
     store = feed.store("latest_quotes")
-    store.create(quotes.schema)
+    store.create(quotes.schema, ["symbol"], QUOTE_ORDER)
 
     def save(batch: DataFrame, _batch_id: int) -> None:
-        store.upsert(batch, ["symbol"], QUOTE_ORDER)
+        store.upsert(batch)
 
     feed.drain(quotes.writeStream.foreachBatch(save))
     return store.read()
@@ -52,15 +51,15 @@ def _revised_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def stream_price_macd(
     spark: SparkSession, source: Source, output: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Keep every symbol's MACD current, rewriting only the quarters that a delivery affects."""
+    """Keep every symbol's MACD current, writing only the rows that a delivery affects."""
     feed = Feed(spark, output)
     bars = feed.arrivals("price_bars", inbox, source).select(*CLOSE_COLUMNS)
     store = feed.store("macd")
-    store.create(StructType.fromDDL(INDICATOR_SCHEMA), BAR_QUARTER)
+    store.create(StructType.fromDDL(INDICATOR_SCHEMA), BAR_KEY, ["revision"])
 
-    def revise(batch: DataFrame, _batch_id: int) -> None:
-        revised = materialize(_revised_rows(store.read(), batch))
-        store.update(revised, lambda old: old.join(revised, BAR_KEY, "anti").unionByName(revised))
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        revised = _revised_rows(store.read(), batch)
+        store.upsert(revised.withColumn("revision", F.lit(batch_id).cast("bigint")))
 
     feed.drain(bars.writeStream.foreachBatch(revise))
-    return store.read().where(is_usable("close_price")).drop("received_at")
+    return store.read().where(is_usable("close_price")).drop("received_at", "revision")

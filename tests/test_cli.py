@@ -25,6 +25,7 @@ def test_options_follow_the_parameters_of_a_job():
     search = parse('campaign_grid_search_job --grid {"rate":[0.1]} --n-folds 3 --output out')
     assert (search.grid, search.n_folds, search.rounds) == ({"rate": [0.1]}, 3, None)
     assert parse("campaign_features --no-hindsight").hindsight is False
+    assert parse("credit_csv_ingest --output out --no-multi-line").multi_line is False
     assert "stream_price_macd" in cli.build_parser().format_help()
 
 
@@ -53,5 +54,5 @@ def test_training_does_not_start_if_its_output_folder_is_taken(run, tmp_path):
 
 def test_a_stored_table_can_be_updated_again_and_is_shown(run, sample_dir, tmp_path, capsys):
     for _ in range(2):
-        run(f"catalog_export_upsert --tables {sample_dir} --output {tmp_path} --n-deliveries 1")
+        run(f"catalog_export_upsert --tables {sample_dir} --output {tmp_path}")
     assert capsys.readouterr().out.count("supplier_id") == 2

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from foresift.operators import lookups
 from foresift.sources.deliveries import as_deliveries
 from foresift.sources.filesystem import Folder
 from foresift.sources.inputs import load_table
@@ -14,7 +15,7 @@ from foresift.streaming.campaigns import stream_campaign_scoring, stream_word_co
 from foresift.streaming.photos import stream_image_duplicates
 from foresift.streaming.prices import stream_latest_quotes, stream_price_macd
 from tests import brute_force
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 
 def test_a_stopped_merge_leaves_the_store_readable_and_a_rerun_completes_it(
@@ -24,9 +25,9 @@ def test_a_stopped_merge_leaves_the_store_readable_and_a_rerun_completes_it(
     first = spark.createDataFrame([(1, 1, "old"), (2, 1, "kept"), (3, 5, "newer")], schema)
     second = spark.createDataFrame([(1, 2, None), (3, 4, "late")], schema)
     store = Store(spark, f"{tmp_path}/table")
-    store.create(first.schema, "key % 2")
+    store.create(first.schema, ["key"], ["time"])
     assert store.read().isEmpty()
-    store.upsert(first, ["key"], ["time"])
+    store.upsert(first)
     before = set(store.folders())
 
     def crash(*_):
@@ -34,17 +35,33 @@ def test_a_stopped_merge_leaves_the_store_readable_and_a_rerun_completes_it(
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Folder, "publish_text", crash)
-        store.upsert(second, ["key"], ["time"])
+        store.upsert(second)
     assert_rows(store.read(), first)
     for _ in range(2):
-        store.upsert(second, ["key"], ["time"])
+        store.upsert(second)
     assert_rows(store.read(), [(1, 2, None), (2, 1, "kept"), (3, 5, "newer")])
-    assert len(before & set(store.folders())) == 1
+    assert before < set(store.folders())
+
+
+def test_small_deliveries_over_many_keys_leave_the_stored_files_alone(spark, tmp_path):
+    table = spark.range(100_000).selectExpr("id", "0 as time", "xxhash64(id) as value")
+    store = Store(spark, f"{tmp_path}/table")
+    store.create(table.schema, ["id"], ["time"])
+    store.upsert(table)
+    [base] = store.folders()
+    for time in range(1, 10):
+        store.upsert(table.where("id % 1000 = 0").withColumn("time", F.lit(time)))
+    assert store.folders()[0] == base and len(store.folders()) == 3
+    assert spark.read.parquet(*store.folders()[1:]).count() == 200
+    store.compact()
+    assert "Exchange" not in physical_plan(store.read())
+    assert_rows(store.read().groupBy("time").count(), [(0, 99_900), (9, 100)])
 
 
 @pytest.mark.parametrize(
     ("job", "table"),
     [
+        (stream_campaign_scoring, "campaigns"),
         (stream_word_counts, "campaigns"),
         (stream_latest_quotes, "fx_quotes"),
         (stream_price_macd, "price_bars"),
@@ -80,6 +97,12 @@ def test_scoring_resumes_with_the_saved_model(spark, awkward_dir, sample_dir, tm
     assert_rows(scores.drop("sentiment"), in_one_go.drop("sentiment"))
 
 
+def test_a_stream_is_scored_with_a_lexicon_too_large_for_the_plan(spark, awkward_dir, monkeypatch):
+    inline = stream_campaign_scoring(spark, awkward_dir)
+    monkeypatch.setattr(lookups, "MAX_INLINE_ENTRIES", 0)
+    assert_rows(stream_campaign_scoring(spark, awkward_dir), inline)
+
+
 def test_a_backfill_takes_several_batches_and_is_not_repeated(spark, awkward_dir, tmp_path):
     totals = [
         stream_word_counts(spark, awkward_dir, str(tmp_path)).agg(F.sum("n")).first()

@@ -3,6 +3,7 @@
 import hashlib
 import math
 from collections import defaultdict
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +13,7 @@ from foresift.operators import components, duplicates, images, joins, near_searc
 from foresift.plans import photos
 from foresift.streaming.photos import stream_image_duplicates
 from tests import brute_force
-from tests.support import assert_rows, table_rows
+from tests.support import assert_rows, partition_sizes, table_rows
 
 N_BITS = 1_798
 
@@ -116,12 +117,6 @@ def test_any_two_differing_bits_of_a_word_hide_behind_some_mask():
         assert any(mask & (1 << a | 1 << b) == 0 for [mask] in masks)
 
 
-@pytest.fixture(params=["short", "long"])
-def any_keys(request, monkeypatch):
-    if request.param == "long":
-        monkeypatch.setattr(near_search, "MAX_PRINTS_FOR_SHORT_KEYS", 0)
-
-
 def copy_groups(spark, prints):
     packed = images.pack_bits(np.array(prints)).tolist()
     rows = [(key, str(words), words) for key, words in enumerate(packed)]
@@ -140,14 +135,32 @@ def test_a_link_is_found_even_if_a_stranger_leads_all_the_buckets_that_it_shares
     assert_rows(clusters, [(0, 0, 1), (1, 1, 2), (2, 1, 2)])
 
 
-@pytest.mark.usefixtures("any_keys")
-def test_recall_when_the_differing_bits_are_as_many_as_allowed(spark):
+@pytest.mark.parametrize("key_words", [1, 2])
+def test_recall_when_the_differing_bits_are_as_many_as_allowed(spark, key_words):
     generator = np.random.default_rng(1)
     originals = generator.random((600, N_BITS)) < 0.5
     flips = generator.permuted(np.tile(np.arange(N_BITS) < 89, (600, 1)), axis=1)
     prints = copy_groups(spark, [*originals, *(originals ^ flips)]).prints
-    assert near_search.NearSearch().links(prints).count() == 600
-    assert near_search.NearSearch(complete=False).links(prints).count() >= 0.97 * 600
+    search = near_search.NearSearch(key_words=key_words)
+    assert search.links(prints).count() == 600
+    assert replace(search, complete=False).links(prints).count() >= 0.97 * 600
+
+
+@pytest.mark.usefixtures("without_automatic_help")
+def test_the_pairs_of_a_hub_are_compared_in_many_tasks(spark):
+    blank = "array_repeat(0L, 30) as fingerprint"
+    prints = spark.range(12_001).selectExpr("id as group", "1L as size", blank)
+    spokes = spark.range(12_000).selectExpr("id as member_a", "12000L as member_b")
+    sizes = partition_sizes(near_search.NearSearch()._verify(spokes, prints))
+    assert sum(sizes) == 12_000 and max(sizes) < 4_000
+
+
+def test_a_chosen_grid(spark, sample_dir):
+    rows = photos.image_fingerprints(spark, sample_dir, cells=(12, 16)).collect()
+    prints = {row.image_id: np.array(list(row.bits)) == "1" for row in rows}
+    assert {len(bits) for bits in prints.values()} == {382}
+    expected = [(*pair, pair[2] / 382) for pair in brute_force.near_pairs(prints, limit=19)]
+    assert_rows(photos.image_near_duplicates(spark, sample_dir, cells=(12, 16)), expected)
 
 
 def test_pairs_at_the_limit_and_crowds_of_copies(spark, monkeypatch):
@@ -182,14 +195,15 @@ def photo_folder(tmp_path):
     patched[:3, :3] = 255
     pictures = {
         "a b+c%20.png": rgb,
-        "brighter.jpg": rgb + 9,
+        "_brighter.jpg": rgb + 9,
         "larger.png": rgb.repeat(2, axis=0).repeat(2, axis=1),
-        "patched.png": patched,
+        ".patched.png": patched,
         "gray.png": rgb[:, :, :1],
         "alpha.png": np.dstack([rgb, rgb[:, :, 0]]),
     }
     files = {name: brute_force.encode_png(pixels) for name, pixels in pictures.items()}
     files |= {"cut.png": files["larger.png"][:500], "empty.png": b"", "page.png": b"<html>"}
+    files["endless.png"] = files["larger.png"][:-12]
     (tmp_path / "photos").mkdir()
     for name, content in files.items():
         (tmp_path / "photos" / name).write_bytes(content)
@@ -214,6 +228,22 @@ def test_duplicates_in_a_folder(spark, tmp_path, photo_folder):
     }
     found = photos.image_duplicate_job(spark, f"{tmp_path}/photos", f"{tmp_path}/out")
     assert_rows(found, [(*pair, pair[2] == 0) for pair in brute_force.near_pairs(prints)])
-    copies = [(f"photos/{name}", "photos/a b+c%20.png") for name in ("brighter.jpg", "larger.png")]
+    copies = [(f"photos/{name}", "photos/_brighter.jpg") for name in ("a b+c%20.png", "larger.png")]
     assert_rows(spark.read.parquet(f"{tmp_path}/out/exact_duplicates"), copies)
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/summary"), [(9, 2, 6)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/summary"), [(10, 2, 6)])
+
+
+def test_half_a_jpeg_is_unreadable(spark, tmp_path, photo_folder):
+    codecs, file = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io.File
+    (tmp_path / "jpegs").mkdir()
+    picture = codecs.read(file(f"{tmp_path}/photos/larger.png"))
+    codecs.write(picture, "jpeg", file(f"{tmp_path}/jpegs/whole"))
+    whole = (tmp_path / "jpegs/whole").read_bytes()
+    variants = {"half": whole[: len(whole) // 2], "nearly": whole[:-9], "padded": whole + bytes(9)}
+    for name, content in variants.items():
+        (tmp_path / "jpegs" / name).write_bytes(content)
+    heights = {"whole": 62, "padded": 62, "half": -1, "nearly": -1}
+    scanned = photos.image_folder_scan(spark, f"{tmp_path}/jpegs")["file_path", "height"]
+    assert_rows(scanned, [(f"jpegs/{name}", height) for name, height in heights.items()])
+    found = photos.image_duplicate_job(spark, f"{tmp_path}/jpegs")
+    assert_rows(found, [("jpegs/padded", "jpegs/whole", 0, True)])

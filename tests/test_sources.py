@@ -8,10 +8,12 @@ import re
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from foresift.plans import campaign_text, catalog, ingest
+from foresift.sources import delimited
 from foresift.sources.delimited import read_csv, write_csv
-from foresift.sources.inputs import Inputs, load_stop_words, load_table
+from foresift.sources.inputs import Inputs, load_files, load_stop_words, load_table
 from foresift.sources.store import Store
 from tests import brute_force
 from tests.support import assert_rows, table_rows
@@ -53,7 +55,11 @@ def test_campaign_files_are_read_as_the_csv_module_reads_them(spark, sample_dir,
     assert Store(spark, f"{tmp_path}/quarantine").read().count() == n_invalid > 0
 
 
-def test_a_bad_record_spares_its_neighbours_and_reruns_add_nothing(spark, folder, tmp_path):
+@pytest.mark.parametrize("lines_per_part", [1, 100])
+def test_a_bad_record_spares_its_neighbours_and_reruns_add_nothing(
+    spark, folder, tmp_path, monkeypatch, lines_per_part
+):
+    monkeypatch.setattr(delimited, "LINES_PER_PART", lines_per_part)
     rest = ",,,,,,,,,"
     records = [
         f'a,"x, ""y""\r\nz\\", NA ,1.5{rest}1',
@@ -75,6 +81,33 @@ def test_a_bad_record_spares_its_neighbours_and_reruns_add_nothing(spark, folder
     assert_rows(Store(spark, f"{tmp_path}/out/quarantine").read().select("fault"), zip(faults))
 
 
+def test_loose_files_give_the_records_of_packed_ones(spark, sample_dir, folder):
+    texts = {path.split("/")[1]: text for path, text in packed_texts(sample_dir, "campaign_csv")}
+    packed = delimited.packed_records(load_files(spark, sample_dir, "campaign_csv"))
+    assert_rows(delimited.read_records(spark, folder(**texts))[["record"]], packed[["record"]])
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, folder):
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", 4_000)
+    files = folder(export="id\r\n" + "".join(f"{n}\r\n" for n in range(3_000)))
+    scans = [
+        catalog.catalog_csv_scan(splitting, Inputs(files=files), ["id"]).where("id != 'id'"),
+        read_csv(splitting, files, "id string", multi_line=False),
+        delimited.read_records(splitting, files, multi_line=False).toDF("file_path", "id"),
+    ]
+    for scan in scans:
+        ids, tasks = zip(*scan.select("id", F.spark_partition_id()).collect())
+        assert sorted(map(int, ids)) == list(range(3_000)) and len(set(tasks)) > 3
+
+
+def test_hidden_exports_are_read_under_their_own_names(spark, folder):
+    files = folder(**{"_a 1%.csv": "1", ".b": "2", "copy": "3"})
+    os.mkdir(f"{files}/_temporary")
+    lines = catalog.catalog_csv_scan(spark, Inputs(files=files), ["id"])
+    assert_rows(lines, [("in/_a 1%.csv", "1"), ("in/.b", "2"), ("in/copy", "3")])
+
+
 def delimited_fields(line):
     matches = re.findall(r'(?:"((?:\\"|[^"])*)"|([^;]*));', line + ";" * 6)
     return [quoted.replace('\\"', '"') or plain or None for quoted, plain in matches[:6]]
@@ -115,6 +148,7 @@ def test_packed_catalog_names(spark, sample_dir):
 def test_a_json_file_counts_whole_or_not_at_all(spark, folder, tmp_path):
     one = '{"Name": "Aç!", "Other": [1]}'
     broken = {"cut": f"[{one}, {{", "lone": one, "trailing": f"[{one}] x", "mixed": f"[{one}, 1]"}
+    broken["_spliced"] = f'[{one}],"x":1'
     files = folder(good=f"[\n{one}\n]\n", none="[]", blank="", **broken)
     names = catalog.catalog_name_cleaning_job(spark, Inputs(files=files), f"{tmp_path}/out")
     assert_rows(names, [("in/good", None, None, "Aç!", "Ac!", "ac")])
