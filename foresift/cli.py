@@ -9,7 +9,7 @@ from datetime import date
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
-from foresift.jobs import all_jobs
+from foresift.jobs import Jobs, all_jobs
 from foresift.session import build_session
 from foresift.sources.inputs import Inputs
 
@@ -50,21 +50,22 @@ def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """Give every job a command, with one option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="foresift", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         _add_options(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the command line names."""
-    options = vars(build_parser().parse_args(arguments))
-    job, spark = all_jobs()[options["job"]], build_session(f"foresift {options['job']}")
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run the job that the command line names, by default out of the batch and streaming jobs."""
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, spark = jobs[options["job"]], build_session(f"foresift {options['job']}")
     source = Inputs(**{field.name: options.get(field.name) for field in dataclasses.fields(Inputs)})
     known = options | {"spark": spark, "source": source}
     result = job(**{parameter: known[parameter] for parameter in inspect.signature(job).parameters})

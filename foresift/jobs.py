@@ -4,20 +4,30 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from foresift import plans, streaming
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Return every public function of the job packages that takes a session and returns a table."""
+
+def jobs_of(module: ModuleType) -> Jobs:
+    """Return a module's own public functions that take a session and return a table."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        types = inspect.get_annotations(function)
+        own = function.__module__ == module.__name__ and not name.startswith("_")
+        if own and "spark" in types and types["return"] is DataFrame:
+            jobs[name] = function
+    return jobs
+
+
+def all_jobs() -> Jobs:
+    """Return the batch and streaming jobs."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                types = inspect.get_annotations(function)
-                own = function.__module__ == found.name and not name.startswith("_")
-                if own and "spark" in types and types["return"] is DataFrame:
-                    jobs[name] = function
+            jobs |= jobs_of(import_module(found.name))
     return jobs

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foresift.sources.filesystem import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -60,10 +62,12 @@ def materialize(df: DataFrame) -> DataFrame:
 def as_scratch_table(df: DataFrame) -> DataFrame:
     """Materialize ``df`` as Parquet, so that Spark knows its true size and can skip parts of it.
 
-    A checkpoint keeps the planner's estimate, which is far too low after an ``explode``.
+    A checkpoint keeps the planner's estimate, which is far too low after an ``explode``. The table
+    is written into a new folder, which lasts until the application ends.
     """
     path = scratch_path(df.sparkSession, "table")
     df.write.parquet(path)
+    Folder(df.sparkSession, path).delete_on_exit()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

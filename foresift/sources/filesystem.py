@@ -38,6 +38,10 @@ class Folder:
         """Return the number of bytes in the folder's files."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def delete_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._files.deleteOnExit(self._path)
+
     def write_listing(self, pattern: str, target: str) -> bool:
         """Write the paths of the matching entries, each ended by a NUL; say if there are any."""
         entries = self._files.globStatus(self._to_path(self._path, pattern))
