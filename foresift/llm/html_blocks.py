@@ -2,18 +2,19 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
 # HTML elements by the way they are laid out and closed.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
-BLOCK_TAGS = TEXT_TAGS | frozenset(
+CONTAINER_TAGS = frozenset(
     """address article aside body caption center details dialog div fieldset figcaption figure
     footer form header hgroup hr legend main menu nav section summary table tbody td tfoot th thead
     tr""".split()
 )
+BLOCK_TAGS = TEXT_TAGS | CONTAINER_TAGS
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 STYLE_TAGS = frozenset("b big em font head html i s small strike strong sub sup tt u".split())
 UNSEEN_TAGS = frozenset(
@@ -51,29 +52,49 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An open element. ``marks`` holds what it and its ancestors say about the text inside."""
+    """A node of the page, which holds the blocks numbered ``first`` up to ``end``.
+
+    ``marks`` is what it and its ancestors say about the text inside. Of the elements around that
+    text, ``container`` is the nearest that groups paragraphs, ``article`` the nearest article and
+    ``furniture`` the nearest that is named as a menu, advert or the like.
+    """
 
     tag: str
     depth: int
     marks: frozenset[str]
-    container: int
+    first: int
+    end: int = 0
+    container: "Element | None" = None
+    article: "Element | None" = None
+    furniture: "Element | None" = None
+    outer: "Element | None" = None
+
+    def holds(self, place: int) -> bool:
+        """Say whether the block with this number lies inside."""
+        return self.first <= place < self.end
+
+    def containers(self) -> Iterator["Element"]:
+        """Yield the containers around the element's text, from the nearest to the whole page."""
+        element = self
+        while element:
+            yield element.container
+            element = element.container.outer
 
 
 @dataclass(slots=True)
 class Block:
-    """Text between two block boundaries, ``steps`` edges of the tree away from the block before.
-
-    Blocks with the same ``container`` are paragraphs, headings or list items of one element.
-    """
+    """Text between two block boundaries, ``steps`` edges of the tree away from the block before."""
 
     text: str
     link_share: float
-    marks: frozenset[str]
-    container: int
+    element: Element
     steps: int
 
 
-def _marks_of(tag: str, attributes: dict[str, str | None], outer: frozenset[str]) -> frozenset[str]:
+def _marks_of(
+    tag: str, attributes: dict[str, str | None], outer: frozenset[str]
+) -> tuple[frozenset[str], set[str]]:
+    """Return the outer marks that still hold inside an element, and its own."""
     words, own = set(), set()
     if attributes and tag != "body" and "code" not in outer:
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
@@ -106,21 +127,22 @@ def _marks_of(tag: str, attributes: dict[str, str | None], outer: frozenset[str]
         own.add("headline" if tag == "h1" else "heading")
     elif tag == "p":
         own.add("paragraph")
-    return outer | own
+    return outer, own
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [Element("", 0, frozenset(), 0)]
+        page = Element("", 0, frozenset(), 0)
+        page.container, self._open = page, [page]
         self._places = defaultdict(lambda: [0])
         self._parts: list[tuple[str, Element]] = []
-        self._n_elements = self._last_depth = self._lowest_depth = 0
+        self._last_depth = self._lowest_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS and "unseen" not in self._open[-1].marks - self._around("p"):
-            self.end_block()
+            self._end_block()
             self._close_from(self._places["p"][-1])
         if tag in SIBLINGS:
             sibling, container = (self._innermost(tags) for tags in SIBLINGS[tag])
@@ -129,14 +151,17 @@ class _BlockReader(HTMLParser):
             self.handle_data(" ")
         if tag in VOID_TAGS or tag in STYLE_TAGS:
             return
-        outer, self._n_elements = self._open[-1], self._n_elements + 1
-        is_container = tag in BLOCK_TAGS and tag not in TEXT_TAGS
-        marks = _marks_of(tag, dict(attrs), outer.marks)
-        if "furniture" in marks - outer.marks:
-            self.end_block()
+        outer = self._open[-1]
+        inherited, own = _marks_of(tag, dict(attrs), outer.marks)
+        if "furniture" in own:
+            self._end_block()
+        depth = outer.depth + (tag in BLOCK_TAGS)
+        element = Element(tag, depth, inherited | own, len(self.blocks), outer=outer)
+        element.container = element if tag in CONTAINER_TAGS else outer.container
+        element.article = element if tag == "article" else outer.article
+        element.furniture = element if "furniture" in own else outer.furniture
         self._places[tag].append(len(self._open))
-        container = self._n_elements if is_container else outer.container
-        self._open.append(Element(tag, outer.depth + (tag in BLOCK_TAGS), marks, container))
+        self._open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in ("p", "br"):
@@ -151,7 +176,13 @@ class _BlockReader(HTMLParser):
         """Skip ``<![...>`` as browsers do, where the base class may raise."""
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self) -> None:
+    def finish(self) -> list[Block]:
+        self._end_block()
+        for element in self._open:
+            element.end = len(self.blocks)
+        return self.blocks
+
+    def _end_block(self) -> None:
         parts, self._parts = self._parts, []
         if text := " ".join("".join(data for data, _ in parts).split()):
             sizes = [(len(data.strip()), element) for data, element in parts]
@@ -159,7 +190,7 @@ class _BlockReader(HTMLParser):
             _, main = max(sizes, key=lambda part: part[0])
             steps = self._last_depth + main.depth - 2 * min(self._lowest_depth, main.depth)
             link_share = linked / sum(size for size, _ in sizes)
-            self.blocks.append(Block(text, link_share, main.marks, main.container, steps))
+            self.blocks.append(Block(text, link_share, main, steps))
             self._last_depth = self._lowest_depth = main.depth
 
     def _innermost(self, tags: Iterable[str]) -> int:
@@ -173,10 +204,10 @@ class _BlockReader(HTMLParser):
         while 0 < place < len(self._open):
             element, outer = self._open.pop(), self._open[-1]
             self._places[element.tag].pop()
-            parted = element.tag in BLOCK_TAGS or "furniture" in element.marks - outer.marks
+            parted = element.tag in BLOCK_TAGS or element.furniture is element
             if parted and "unseen" not in element.marks:
-                self.end_block()
-            self._lowest_depth = min(self._lowest_depth, outer.depth)
+                self._end_block()
+            element.end, self._lowest_depth = len(self.blocks), min(self._lowest_depth, outer.depth)
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -188,5 +219,4 @@ def read_blocks(html: str) -> list[Block]:
     html = ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.lstrip("\N{BYTE ORDER MARK}"))
     # The line end releases the last text. Closing the reader would turn a cut-off tag into text.
     reader.feed(html + "\n")
-    reader.end_block()
-    return reader.blocks
+    return reader.finish()

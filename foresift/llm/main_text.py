@@ -5,69 +5,58 @@ stronger the closer they are in the document tree, charge for labelling them dif
 cheapest labelling keeps a short line inside an article, and drops a stray one outside it.
 """
 
-import math
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from foresift.llm.block_features import NOT_ARTICLE, block_features, sibling_groups
 from foresift.llm.html_blocks import Block, read_blocks
 from foresift.llm.min_cut import cheapest_labels
 from foresift.llm.texts import Texts, annotate
+from foresift.operators.columns import named
+from foresift.session import materialize
 
 CAPACITY_PER_NAT = 100
-SENTENCE_ENDS = tuple(".!?…。！？\"”»")
-NOT_ARTICLE = frozenset({"furniture", "form", "header"})
 
-# What each feature of a block adds to the log-odds that it is content.
+# What each feature of a block adds to the log-odds that it is content. These weights were set by
+# hand for common layouts; ``fit_block_weights`` learns others from pages with a known article.
 BLOCK_WEIGHTS = {
-    "bias": -3.5,
+    "bias": -5.5,
     "log_length": 0.6,
-    "link_share": -4.0,
+    "mostly_links": -8.0,
     "ends_sentence": 0.5,
     "paragraph": 0.5,
-    "headline": 2.0,
     "heading": 0.5,
+    "title": 7.0,
     "code": 0.5,
-    "article": 4.0,
-    "main": 1.5,
-    "in_largest_container": 3.0,
-    "beside_article": -4.0,
-    "header": -3.0,
-    "form": -12.0,
-    "furniture": -20.0,
+    "article": 5.0,
+    "main": 1.0,
+    "in_densest_part": 4.0,
+    "under_title": 1.5,
+    "in_repeated_card": -11.0,
+    "beside_article": -3.0,
+    "in_other_article": -14.0,
+    "header": -6.0,
+    "form": -20.0,
+    "furniture": -30.0,
 }
 
 
-def block_features(blocks: Sequence[Block]) -> Iterator[dict[str, float]]:
-    """Describe each block by its text, its markup and where the rest of the page has its prose."""
-    plain = [block for block in blocks if not block.marks & NOT_ARTICLE]
-    prose = Counter()
-    for block in plain:
-        prose[block.container] += len(block.text) * (1 - block.link_share)
-    largest = max(prose, key=prose.get, default=None)
-    marked = frozenset().union(*(block.marks for block in plain if block.link_share < 0.5))
-    core = next((mark for mark in ("article", "main") if mark in marked), None)
-    for block in blocks:
-        yield dict.fromkeys(block.marks, 1.0) | {
-            "bias": 1.0,
-            "log_length": math.log(len(block.text)),
-            "link_share": block.link_share,
-            "ends_sentence": block.text.endswith(SENTENCE_ENDS),
-            "in_largest_container": block.container == largest,
-            "beside_article": core is not None and core not in block.marks,
-        }
-
-
 def smoothness_edges(blocks: Sequence[Block]) -> Iterator[tuple[int, int, float]]:
-    """Tie each block to the one before it, and to the one before it in the same container."""
-    last_in = {}
-    for place, block in enumerate(blocks):
-        if place:
-            yield place - 1, place, 2 / (2 + block.steps)
-        if block.container in last_in:
-            yield last_in[block.container], place, 1.0
-        last_in[block.container] = place
+    """Tie each block to the one before it and to the sibling before it.
+
+    Where the markup itself sets blocks apart, as with an advert, parting them is free.
+    """
+    kinds, last_of = [block.element.marks & NOT_ARTICLE for block in blocks], {}
+    for place, (block, kind, group) in enumerate(zip(blocks, kinds, sibling_groups(blocks))):
+        if place and kind == kinds[place - 1]:
+            yield place - 1, place, 4 / (2 + block.steps)
+        if (group, kind) in last_of:
+            yield last_of[group, kind], place, 2.5
+        last_of[group, kind] = place
 
 
 def main_text(
@@ -105,3 +94,29 @@ def extract_main_text(
         return [[main_text(page, weights, smoothness) for page in texts.decoded()]]
 
     return annotate(pages, html, "text string", extract)
+
+
+def fit_block_weights(
+    pages: DataFrame, html: str = "html", article: str = "article", l2: float = 1e-3
+) -> dict[str, float]:
+    """Fit the classifier on all pages whose ``article`` text is known, and not null.
+
+    A block counts as content if its words occur in that text.
+    """
+    names = [name for name in BLOCK_WEIGHTS if name != "bias"]
+
+    def examples(page: str) -> list[tuple[str, list[float]]]:
+        blocks = read_blocks(page)
+        vectors = ([float(own.get(name, 0)) for name in names] for own in block_features(blocks))
+        return [(f" {block.text} ", vector) for block, vector in zip(blocks, vectors)]
+
+    known = pages.select(named(html), named(article)).toDF("html", "known").dropna()
+    known = known.withColumn("known", F.format_string(" %s ", "known"))
+    schema = "blocks array<struct<text string, features array<double>>>"
+    read = annotate(known, "html", schema, lambda texts: [list(map(examples, texts.decoded()))])
+    rows = read.select("known", F.inline("blocks")).select(
+        F.col("known").contains(F.col("text")).cast("int").alias("label"),
+        array_to_vector(F.col("features")).alias("features"),
+    )
+    model = LogisticRegression(regParam=l2).fit(materialize(rows))
+    return {"bias": model.intercept, **dict(zip(names, model.coefficients.tolist()))}

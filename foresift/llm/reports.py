@@ -1,6 +1,5 @@
 """Each corpus operator applied to its whole table, with a compact row per result.
 
-A data folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as ``<name>.parquet``.
 Long outputs are reported as digests, which makes runs easy to compare.
 """
 
@@ -17,24 +16,14 @@ from foresift.llm.personal_data import RECOGNIZERS, find_personal_data
 from foresift.llm.quality import fit_likeness, judge_quality
 from foresift.llm.repeats import remove_repeats
 from foresift.llm.simhash import group_near_duplicates
+from foresift.llm.tables import SOURCE_WEIGHTS, read_table, trusted_ids
 from foresift.llm.tokenizing import tokenize_in_pieces
 from foresift.session import as_scratch_table, spread
 
-SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
 QUERY_STRIDE = 50
 N_FOLDS = 5
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the documents that are labelled as good."""
-    return read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
-
-
 def _documents(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", *others))
 

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from foresift.llm.main_text import extract_main_text, main_text
+from foresift.llm.main_text import extract_main_text, fit_block_weights, main_text
 from foresift.llm.min_cut import cheapest_labels
 from foresift.llm.reports import page_main_text
 from tests.llm.corpus import prose, table_of, with_clashing_columns
@@ -18,6 +18,7 @@ FIRST, SECOND, OTHER = (f"{prose(seed, 45)}." for seed in range(3))
 BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Yes</p><ul><li>One<li>Two</ul><p>{SECOND}</p>"
 ARTICLE = f"Title {FIRST} Yes One Two {SECOND}"
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>News and more</a></ul>"
+COMMENT = f"<div><div><b>ann</b> wrote</div><p>{OTHER}</p></div>"
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{BODY}</article>
         <section id=comments><article><p>{OTHER * 9}</p></article></section></main>
@@ -26,6 +27,17 @@ LAYOUTS = {
         <div class="page has-sidebar"><div class=post-body>{BODY}</div>
         <div id=sidebar><p>{OTHER}</p></div></div><div class=comment-body><p>{OTHER}</p></div>""",
     "bare": f"<div><div>{MENU}</div></div><div>{BODY}</div><div><div>© 2020 Site</div></div>",
+    "meaningless names": f"""<div class=x1><h1>Site</h1>{MENU}</div><div class=x2>{OTHER}</div>
+        <div class=x3><div class=x4>{BODY}</div><div class=x5>{COMMENT * 9}</div></div>""",
+    "comments under the title": f"""<div><h1>Title</h1><div>{BODY[14:]}</div>
+        <div><h3>Opinions</h3>{COMMENT * 9}</div></div>""",
+    "a wrapper named like furniture": f"""<div class=sidebar-left><div>{BODY}</div>
+        <div class=sidebar><p>{OTHER}</p></div></div>""",
+    "a container per paragraph": f"""{MENU}<div><h1>Title</h1><div>{FIRST}</div><div>Yes</div>
+        <table><tr><td>One<td>Two</table><div><p>{SECOND}</div></div><div>{OTHER[:90]}</div>""",
+    "sections": f"""<main><h1>Title</h1><section><p>{FIRST}<p>Yes</section>
+        <section><h2>One</h2><p>Two<p>{SECOND}</section></main><div><p>{OTHER}</div>""",
+    "teasers": f"<article>{BODY}<div>{MENU * 2}</div></article><article><p>{OTHER}</article>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td><a href=/>Imprint</a></table>",
     "one form": f"<form><div id=menu>{MENU}</div><article>{BODY}</article></form>",
     "inside the article": f"""<article><header><h1>Title</h1></header><p>{FIRST}</p>
@@ -71,6 +83,14 @@ def test_broken_markup_is_read(page):
     assert main_text(page) == main_text(page).strip()
 
 
+def test_fitted_weights_serve_layouts_that_they_never_saw(spark):
+    held_out = ["bare", "one form", "table"]
+    known = [(page, ARTICLE) for name, page in LAYOUTS.items() if name not in held_out]
+    pages = table_of(spark, [*known, (None, "x"), (MENU, None)], "html string, article string")
+    weights = fit_block_weights(pages)
+    assert [main_text(LAYOUTS[name], weights) for name in held_out] == [ARTICLE] * 3
+
+
 def test_odd_rows(spark):
     pages = [
         (1, None, ""),
