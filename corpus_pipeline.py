@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 Stages read only the columns of ``documents`` and ignore any others. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,10 @@ from foresift.llm.mixing import cyclic_weights, measure_documents, mix_sources,
 from foresift.llm.packing import pack_pieces
 from foresift.llm.personal_data import mask_personal_data
 from foresift.llm.quality import fit_likeness, judge_quality
-from foresift.llm.reports import SOURCE_WEIGHTS, read_table, trusted_ids
 from foresift.llm.simhash import drop_near_duplicates
+from foresift.llm.tables import SOURCE_WEIGHTS, read_table, trusted_ids
 from foresift.llm.tokenizing import tokenize_in_pieces
-from foresift.session import spread
+from foresift.session import build_session, spread
 from foresift.sources.outputs import output_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -33,9 +35,10 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mask_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and count the characters anew. Every row stays, and a null text null."""
-    masked = mask_personal_data(spread(docs.select(COLUMNS)))
-    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Mask personal data, and count changed texts anew. All other rows stay as they are."""
+    masked = mask_personal_data(spread(docs.select(COLUMNS)).withColumn("raw", F.col("text")))
+    n_chars = F.when(F.col("text") != F.col("raw"), F.length("text")).otherwise(F.col("n_chars"))
+    return masked.withColumn("n_chars", n_chars).select(COLUMNS)
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="holds documents and labels")
+    parser.add_argument("--output", required=True, help="gets a new folder for each stage")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir, options.output)
+
+
+if __name__ == "__main__":
+    main()
