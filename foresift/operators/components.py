@@ -17,6 +17,7 @@ from foresift.operators.joins import join_skewed
 from foresift.session import materialize
 
 BATCHES_PER_CONTRACTION = 100
+EDGES_PER_TASK = 500_000
 
 
 def merge_roots(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -70,9 +71,13 @@ def _join_parents(edges: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Map each linked ``node``, except the smallest of its ``component``, to that smallest."""
     edges = links.select(F.greatest(left, right), F.least(left, right)).toDF("node", "parent")
+    edges = materialize(edges)
+    # The more edges a task contracts at once, the fewer steps are left for the shuffles.
+    n_tasks = 1 + edges.count() // EDGES_PER_TASK
     unsettled = (F.col("n_parents") > 0) & (F.col("degree") > 1)
     while True:
-        edges = materialize(edges.distinct().mapInArrow(_contract_locally, edges.schema))
+        gathered = edges.distinct().coalesce(n_tasks)
+        edges = materialize(gathered.mapInArrow(_contract_locally, edges.schema))
         if _neighbourhoods(edges).where(unsettled).isEmpty():
             return edges.withColumnRenamed("parent", "component")
         edges = _join_parents(materialize(_lift_children(edges)))
