@@ -17,13 +17,12 @@ def count_by_class(
     text: str,
     class_no: Column,
     shape: tuple[int, int],
-    hits: Callable[[Texts], tuple[np.ndarray, np.ndarray | None]],
+    hits: Callable[[Texts], tuple[np.ndarray, np.ndarray]],
 ) -> np.ndarray:
     """Count how often each class's texts hit each bucket, in a matrix of the given ``shape``.
 
-    ``hits`` lists the buckets of some texts, and how often each is hit or None for once. Every
-    task sums its own texts first, so neither the shuffle nor the result depends on how many
-    documents a class has.
+    ``hits`` lists the buckets of some texts, and how often each is hit. Every task sums its own
+    texts first, so neither the shuffle nor the result depends on how many documents a class has.
     """
 
     def count(batches: Batches) -> Batches:
