@@ -9,13 +9,21 @@ from pyspark.sql import SparkSession
 from foresift.session import CHECKPOINT_SETTING, build_session
 from tests.awkward_tables import write_awkward_tables
 
+# Tiny tables never pay back the optimizing compiler, and Hadoop starts a process per local file.
+JVM_OPTIONS = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Djdk.lang.Process.launchMechanism=vfork",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
-        # Tiny tables never pay back the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
         "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.shuffle.partitions": "8",
