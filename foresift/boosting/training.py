@@ -22,7 +22,7 @@ from foresift.boosting.settings import HOLDOUT, BoostSettings, Fit
 from foresift.boosting.shards import TrainingTable
 from foresift.models.matrix import FeatureMatrix
 from foresift.operators.bounded import local_table
-from foresift.operators.metrics import binary_metrics, roc_auc
+from foresift.operators.metrics import binary_metrics
 from foresift.operators.sampling import stratified_folds
 from foresift.session import materialize
 

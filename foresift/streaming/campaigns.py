@@ -5,7 +5,6 @@ from pyspark.sql.types import StructType
 
 from foresift.models.naive_bayes import NaiveBayesModel
 from foresift.operators.words import word_frequency
-from foresift.plans.campaign_features import KEY
 from foresift.plans.campaign_models import fit_size_model, predict_by_size
 from foresift.plans.campaign_text import with_graded_sentiment
 from foresift.sources.inputs import Source, load_stop_words, load_table
