@@ -4,7 +4,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
-from foresift.llm.html_blocks import Block, Element
+from foresift.llm.html_blocks import FURNITURE_TAGS, Block, Element
 
 SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 NOT_ARTICLE = frozenset({"furniture", "form", "header"})
@@ -35,12 +35,17 @@ def _is_label(block: Block) -> bool:
 
 
 def _marks(blocks: Sequence[Block]) -> list[frozenset[str]]:
-    """Return the blocks' marks. What holds a headline and most prose only sounds like furniture."""
+    """Return the blocks' marks.
+
+    An element with all headlines and the most prose is no furniture, whatever its class says.
+    """
     prose = Counter()
     for block in blocks:
         prose[block.element.furniture] += _prose(block)
     titled = {block.element.furniture for block in blocks if "headline" in block.element.marks}
-    wrappers = titled & {part for part, _ in prose.most_common(1)}
+    [(largest, _)] = prose.most_common(1)
+    by_class = largest and largest.tag not in (*FURNITURE_TAGS, "header")
+    wrappers = titled if by_class and titled == {largest} else ()
     return [
         element.marks - {"furniture"} if element.furniture in wrappers else element.marks
         for element in (block.element for block in blocks)

@@ -45,7 +45,9 @@ LAYOUTS = {
         <form><p>{OTHER}</p></form><p hidden>{OTHER}<ul><li>One<li>Two</ul>
         <script>let end = "</p>";</script><p>{SECOND}<button>Like</button></article>""",
 }
-PIECES = "<p> </p> <a href=x> </a> <li> <td> <![x <!-- <script> <svg> <br/> </b> &#x; & < a".split()
+PIECES = """
+    <p> </p> <a href=x> </a> <li> <td> <tr> <h1> </h1> <div> </div> <article> <nav> <span class=ad>
+    <![x <!-- <script> <svg> </svg> <br/> </b> &#x; & < a b.""".split()
 
 
 @given(st.lists(st.integers(-9, 9), min_size=1, max_size=7), st.data())
@@ -96,6 +98,7 @@ def test_odd_rows(spark):
         (1, None, ""),
         (2, "", ""),
         (3, f"<nav>{MENU}</nav>", ""),
+        (3, f"<header><h1>Site</h1><p>{OTHER}</header><article></article>", ""),
         (None, FIRST, FIRST),
         (6, f"<p>{FIRST} &#{'9' * 5_000};<a href='/cut", f"{FIRST} \N{REPLACEMENT CHARACTER}"),
         (4, BODY, ARTICLE),
