@@ -102,6 +102,6 @@ def drop_near_duplicates(
     members = with_fingerprints(rows, "text", shingle_words)
     identity = spare_name()
     kept = _smallest_members(members, max_distance)[1].select(F.col("smallest").alias(identity))
-    # One shuffle of the texts serves both steps.
-    once = docs.withColumn(identity, member).dropDuplicates([identity])
-    return once.join(kept, identity, "left_semi").drop(identity)
+    # With the very same type on both sides, one shuffle of the texts serves both steps.
+    keyed = docs.withColumn(identity, member.cast(kept.schema[identity].dataType))
+    return keyed.dropDuplicates([identity]).join(kept, identity, "left_semi").drop(identity)
