@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foresift.llm.texts import Batches, Texts, utf8
+from foresift.llm.texts import Batches, Texts, use_small_batches, utf8
 
 CELLS_PER_ROW = 4_096
 
@@ -36,6 +36,7 @@ def count_by_class(
             if (cells := counts.ravel()[first : first + CELLS_PER_ROW]).any():
                 yield pa.record_batch({"first": [first], "cells": [cells]})
 
+    use_small_batches(docs.sparkSession)
     sums = (
         docs.select(class_no.alias("class_no"), utf8(text).alias("text"))
         .mapInArrow(count, "first bigint, cells array<bigint>")

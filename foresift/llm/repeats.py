@@ -32,6 +32,7 @@ from foresift.llm.texts import (
     owners_of,
     run_bounds,
     span_hashes,
+    use_small_batches,
     utf8,
 )
 from foresift.operators.columns import named
@@ -255,6 +256,7 @@ def remove_repeats(
     """
     if length < 1 or max_anchor_segments < 2:
         raise ValueError("A passage needs a byte at least, and a shard two segments of an anchor.")
+    use_small_batches(docs.sparkSession)
     grams = chain([max(length // 4, 1), length - length // 25], repeat(length))
     rows = docs.select(named(key).alias("key"), utf8(text).alias("text"))
     corpus = _blocks(rows, length, next(grams), seed=0)

@@ -13,11 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from foresift.llm.texts import Batches, Texts, byte_set, offsets_of, owners_of, utf8
+from foresift.llm.texts import (
+    BATCH_BYTES,
+    Batches,
+    Texts,
+    byte_set,
+    offsets_of,
+    owners_of,
+    use_small_batches,
+    utf8,
+)
 from foresift.operators.columns import named
 
 ID = np.dtype("<u4")
-CHUNK_BYTES = 1 << 23
 # How byte-level tokenizers split a text before they merge: contractions, letters, digits, other
 # signs, and white space. A long run of that is passed in strides, to spare the matcher's stack.
 BYTE_LEVEL_SPLIT = (
@@ -177,10 +185,11 @@ def tokenize_in_pieces(
     def tokenize(batches: Batches) -> Batches:
         for batch in batches:
             done = 0
-            for texts in Texts.of(batch["text"]).chunks(CHUNK_BYTES):
+            for texts in Texts.of(batch["text"]).chunks(BATCH_BYTES):
                 yield cut(batch["key"].slice(done, len(texts)), *encoder.encode(texts.decoded()))
                 done += len(texts)
 
+    use_small_batches(docs.sparkSession)
     rows = docs.select(named(key).alias("key"), utf8(text).alias("text"))
     schema = StructType([rows.schema["key"], *StructType.fromDDL(PIECE_FIELDS)])
     return rows.mapInArrow(tokenize, schema).withColumnRenamed("key", key)
