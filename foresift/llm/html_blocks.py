@@ -16,7 +16,8 @@ CONTAINER_TAGS = frozenset(
 )
 BLOCK_TAGS = TEXT_TAGS | CONTAINER_TAGS
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-STYLE_TAGS = frozenset("b big em font head html i s small strike strong sub sup tt u".split())
+PAGE_TAGS = frozenset("head html".split())
+STYLE_TAGS = frozenset("b big em font i s small strike strong sub sup tt u".split())
 UNSEEN_TAGS = frozenset(
     """audio button canvas datalist iframe noframes noscript object script select style svg template
     textarea title video""".split()
@@ -43,9 +44,16 @@ FURNITURE_WORDS = frozenset(
 HEADER_WORDS = frozenset("header head".split())
 ARTICLE_WORDS = frozenset("article entry post story".split())
 MAIN_WORDS = frozenset("main content".split())
+# A heading that ends in one of these, like "Related posts", names a part of the page.
+PART_WORDS = FURNITURE_WORDS.union(
+    ARTICLE_WORDS,
+    MAIN_WORDS,
+    "area articles box form links list media news posts reading section stories this you".split(),
+)
 # A class such as "has-sidebar" or "tag-social" describes the page, not the element.
 DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+SUBHEADING = re.compile(r"<h[2-6]\b[^<>]*>([^<]+)", re.IGNORECASE)
 ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -91,6 +99,20 @@ class Block:
     steps: int
 
 
+def _name_words(name: str) -> tuple[str, ...]:
+    return tuple(map(str.lower, NAME_WORD.findall(name)))
+
+
+def _subjects(html: str) -> set[tuple[str, ...]]:
+    """Return the words of each subheading that names a subject, and not a part of the page."""
+    headings = map(_name_words, SUBHEADING.findall(html))
+    return {words for words in headings if words and words[-1] not in PART_WORDS}
+
+
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    return "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
+
+
 def _marks_of(
     tag: str, attributes: dict[str, str | None], outer: frozenset[str]
 ) -> tuple[frozenset[str], set[str]]:
@@ -98,9 +120,8 @@ def _marks_of(
     words, own = set(), set()
     if attributes and tag != "body" and "code" not in outer:
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        words = set(map(str.lower, NAME_WORD.findall(DESCRIPTIVE_CLASS.sub("", names))))
-        hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-        if hidden or HIDING_STYLE.search(attributes.get("style") or ""):
+        words = set(_name_words(DESCRIPTIVE_CLASS.sub("", names)))
+        if _is_hidden(attributes) or attributes.get("aria-hidden") == "true":
             own.add("unseen")
 
     if tag == "main" or attributes.get("role") == "main":
@@ -131,8 +152,9 @@ def _marks_of(
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, subjects: set[tuple[str, ...]]) -> None:
         super().__init__()
+        self._subjects = subjects
         self.blocks: list[Block] = []
         page = Element("", 0, frozenset(), 0)
         page.container, self._open = page, [page]
@@ -149,10 +171,16 @@ class _BlockReader(HTMLParser):
             self._close_from(sibling if sibling > container else 0)
         if tag == "br":
             self.handle_data(" ")
-        if tag in VOID_TAGS or tag in STYLE_TAGS:
+        attributes = dict(attrs)
+        only_styles = tag in STYLE_TAGS and not _is_hidden(attributes)
+        if tag in VOID_TAGS or tag in PAGE_TAGS or only_styles:
             return
+        # An id that spells a heading, like "side-effects", is a link target and names no part.
+        is_anchor = tag == "section" or tag in HEADINGS
+        if is_anchor and _name_words(attributes.get("id") or "") in self._subjects:
+            del attributes["id"]
         outer = self._open[-1]
-        inherited, own = _marks_of(tag, dict(attrs), outer.marks)
+        inherited, own = _marks_of(tag, attributes, outer.marks)
         if "furniture" in own:
             self._end_block()
         depth = outer.depth + (tag in BLOCK_TAGS)
@@ -215,7 +243,7 @@ def read_blocks(html: str) -> list[Block]:
 
     Unclosed elements end where a browser would end them, and stray end tags are ignored.
     """
-    reader = _BlockReader()
+    reader = _BlockReader(_subjects(html))
     html = ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.lstrip("\N{BYTE ORDER MARK}"))
     # The line end releases the last text. Closing the reader would turn a cut-off tag into text.
     reader.feed(html + "\n")

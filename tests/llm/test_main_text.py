@@ -79,6 +79,27 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "a&b <p> été cd"
 
 
+@pytest.mark.parametrize(
+    ("heading", "is_content"),
+    [
+        ("Side effects", True),
+        ("How search engines work", True),
+        ("Comments", False),
+        ("Reader comments", False),
+        ("Related posts", False),
+    ],
+)
+def test_a_section_whose_id_spells_its_heading(heading, is_content):
+    section = f"<section id={heading.lower().replace(' ', '-')}><h2>{heading}</h2><p>{OTHER}"
+    expected = f"{ARTICLE} {heading} {OTHER}" if is_content else ARTICLE
+    assert main_text(f"<article>{BODY}{section}</section></article>") == expected
+
+
+def test_hidden_inline_text_goes_but_a_page_that_starts_hidden_stays():
+    paragraph = "<p>a <b hidden>no</b>b <i style='display: none'>no</i><em>c</em>"
+    assert main_text(f"<html style='display:none'><article>{paragraph}") == "a b c"
+
+
 @settings(max_examples=300)
 @given(st.lists(st.sampled_from(PIECES)).map(" ".join))
 def test_broken_markup_is_read(page):
