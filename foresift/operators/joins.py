@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foresift.functions.numbers import finite
+from foresift.operators.bounded import MAX_BROADCAST_ROWS
 from foresift.session import as_scratch_table
 
 MIN_HOT_ROWS = 10_000
@@ -39,6 +40,21 @@ def join_skewed(
     return rows.join(hot, list(key)).unionByName(light.join(per_key, list(key), how))
 
 
+def join_listed(rows: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+    """Put a list's entry beside each row, however often a key occurs; unlisted rows get nulls.
+
+    ``entries`` has one row per key. A list that proves short is broadcast. For a longer one the
+    rows' keys are counted first, so that the frequent ones stay where they are. A stream cannot
+    be counted ahead, and joins a long list one micro-batch at a time.
+    """
+    if entries.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(entries), key, "left")
+    if rows.isStreaming:
+        return rows.join(entries, key, "left")
+    used = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_uses"))
+    return join_skewed(rows, used.join(entries, key, "left"), [key], "_uses", "left").drop("_uses")
+
+
 def currency_convert(
     df: DataFrame, rates: DataFrame, amount: str, output: str, drop_unknown: bool = False
 ) -> DataFrame:

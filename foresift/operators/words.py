@@ -1,7 +1,7 @@
 """Stop words, word counts and lexicon sentiment.
 
-Stop lists are tables with a column ``word``; lexicons also have ``score``. They are joined
-without hints, so Spark broadcasts them only while their measured size allows it.
+Stop lists are tables with a column ``word``; lexicons also have ``score``. A list is broadcast
+only after a check of its size, and a longer one is joined without gathering a frequent word.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from foresift.functions.stemming import stem_tokens
 from foresift.functions.strings import concat_text, extract_word
 from foresift.functions.tokens import drop_short_tokens, split_tokens, strip_token_digits, words
 from foresift.operators.columns import drop_missing
+from foresift.operators.joins import join_listed
 from foresift.operators.lookups import look_up_tokens
 
 
@@ -23,7 +24,8 @@ def explode_words(df: DataFrame, text: Column, keep: Sequence[str] = ()) -> Data
 
 def drop_stop_words(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Drop the rows whose ``word`` is a stop word."""
-    return tokens.join(stop_words, "word", "left_anti")
+    listed = stop_words.select("word", F.lit(True).alias("_stop")).distinct()
+    return join_listed(tokens, listed, "word").where(F.isnull("_stop")).drop("_stop")
 
 
 def remove_stop_words(
@@ -82,7 +84,7 @@ def _score(entry: Column) -> Column:
 
 def score_words(tokens: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Drop stop words and add every other ``word``'s ``score``, 0 if it is unlisted."""
-    joined = tokens.join(_listed_words(lexicon, stop_words), "word", "left")
+    joined = join_listed(tokens, _listed_words(lexicon, stop_words), "word")
     return drop_missing(joined.withColumn("score", _score(F.col("entry"))).drop("entry"), "score")
 
 

@@ -5,8 +5,8 @@ from math import log
 import pytest
 from pyspark.sql import functions as F
 
-from foresift.operators import encoding, lookups, terms, words
-from tests.support import assert_rows
+from foresift.operators import encoding, joins, lookups, terms, words
+from tests.support import assert_rows, partition_sizes
 
 
 @pytest.fixture(params=["inline", "joined"])
@@ -44,6 +44,22 @@ def test_stop_word_removal_keeps_order_and_repeats(spark, stop_words):
     assert_rows(words.remove_stop_words(df, F.col("tokens"), stop_words.limit(0)), df)
 
 
+@pytest.mark.usefixtures("without_automatic_help")
+def test_frequent_words_stay_spread_when_a_list_is_too_long_to_broadcast(spark):
+    numbered = F.concat(F.lit("w"), "id").alias("word")
+    long_list = spark.range(0, 2 * joins.MAX_BROADCAST_ROWS + 2, 2).select(numbered)
+    kind = F.col("id") % 3
+    word = F.when(kind == 0, "w0").when(kind == 1, "unlisted").when(F.col("id") != 5, numbered)
+    tokens = spark.range(36_000, numPartitions=8).select(word.alias("word"))
+
+    kept = partition_sizes(words.drop_stop_words(tokens, long_list))
+    assert sum(kept) == 18_000 and max(kept) <= 4_500
+
+    scored = words.score_words(tokens, long_list.withColumn("score", F.lit(2)), long_list.limit(0))
+    assert max(partition_sizes(scored)) <= 4_500
+    assert_rows(scored.groupBy("score").count(), [(0, 18_000), (2, 18_000)])
+
+
 def test_repeats_can_return_after_stemming(spark, stop_words):
     slugs = spark.createDataFrame([("the-cats-cats-cat-3d",), (None,)], "slug string")
     stemmed = words.slug_terms(slugs, "slug", stop_words)
