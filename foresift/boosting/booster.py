@@ -2,12 +2,11 @@
 
 MLlib's boosted trees have no second-order steps, penalties, exponential loss or missing values,
 and train one model at a time. Here one Spark job grows one level of the current tree of *all*
-models, such as the folds of a cross-validation: tasks sum their rows into histograms, a shuffle
-merges these by node and picks the splits, and only the splits are collected.
+models, such as the folds of a cross-validation: tasks sum their rows into histograms, an aggregate
+adds these up cell by cell, each node's cells meet to pick its split, and only splits are collected.
 """
 
 import logging
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import fields
 from functools import partial
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foresift.boosting.growth import Level, draw_samples, grow_trees
-from foresift.boosting.histograms import NODE_SHIFT, SPLIT, SPLIT_SCHEMA, merge_histograms, runs
+from foresift.boosting.histograms import NODE_SHIFT, SPLIT, SPLIT_SCHEMA
 from foresift.boosting.settings import BoostSettings, Fit
 from foresift.boosting.shards import Batches, TrainingTable, shards_of, with_trees
 from foresift.boosting.stage import Stage
@@ -29,30 +28,8 @@ logger = logging.getLogger(__name__)
 ROUNDS_PER_STAGE = 10
 MAX_STAGE_NODES = 1 << 22
 CELLS_PER_PART = 1 << 18
-MERGE_FAN_IN = 128
-CELL_COLUMNS = ("codes", "gradients", "weights")
-PART_SCHEMA = "part bigint, codes array<bigint>, gradients array<bigint>, weights array<bigint>"
-
-
-def _parts(histogram: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
-    """Lay a histogram out as one row for each run of its cells' ``parts``."""
-    starts, _ = runs(parts)
-    offsets = np.append(starts, len(parts))
-    cells = (pa.ListArray.from_arrays(offsets, column) for column in histogram.T)
-    return pa.record_batch([parts[starts], *cells], ["part", *CELL_COLUMNS])
-
-
-def _merged(parts: Batches) -> np.ndarray:
-    merged = np.empty((0, 3), np.int64)
-    for batch in parts:
-        received = np.column_stack([batch[name].flatten() for name in CELL_COLUMNS])
-        merged = merge_histograms([merged, received])
-    return merged
-
-
-def _merge_team(key: tuple[pa.Scalar, ...], parts: Batches) -> Batches:
-    merged = _merged(parts)
-    yield _parts(merged, np.full(len(merged), key[0].as_py()))
+CELL_COLUMNS = ["code", "gradient", "weight"]
+CELL_SCHEMA = "code bigint, gradient bigint, weight bigint"
 
 
 class Booster:
@@ -112,24 +89,31 @@ class Booster:
         return nodes
 
     def _find_splits(self, rows: DataFrame, round_no: int, level: Level) -> np.ndarray:
-        """Shuffle the tasks' histograms in parts of a few nodes, and collect each node's split."""
+        """Add up the tasks' histograms, and collect each node's split.
+
+        Every task reports on the root. Summing by cell spreads those reports over all reducers, so
+        what then meets in one task, a few nodes' cells, does not grow with the number of tasks.
+        """
         fits, n_dense, width = self._fits, len(self._table.edges), self._table.n_features
         nodes_per_part = max(CELLS_PER_PART // (width * fits[0].settings.n_bins), 1)
 
         def count(batches: Batches) -> Batches:
             for shard in shards_of(batches):
                 for histogram in level.histograms(draw_samples(shard, fits, round_no, width)):
-                    yield _parts(histogram, (histogram[:, 0] >> NODE_SHIFT) // nodes_per_part)
-
-        def choose(parts: Batches) -> Batches:
-            splits = level.choose(_merged(parts), n_dense)
-            yield pa.record_batch({name: splits[name] for name in SPLIT.names})
-
-        parts, n_senders = rows.mapInArrow(count, PART_SCHEMA), self._table.n_tasks
-        # Every task reports on the root, so many tasks' reports are merged in several steps.
-        while n_senders > MERGE_FAN_IN:
-            n_senders = math.ceil(n_senders / MERGE_FAN_IN)
-            teams = parts.withColumn("team", F.pmod(F.xxhash64("gradients"), F.lit(n_senders)))
-            parts = teams.groupBy("part", "team").applyInArrow(_merge_team, PART_SCHEMA)
-        chosen = parts.groupBy("part").applyInArrow(choose, SPLIT_SCHEMA).toArrow()
+                    yield pa.record_batch(list(histogram.T), CELL_COLUMNS)
+
+        def choose(cells: pa.Table) -> pa.Table:
+            histogram = np.column_stack(cells.select(CELL_COLUMNS).columns)
+            splits = level.choose(histogram.take(histogram[:, 0].argsort(), axis=0), n_dense)
+            return pa.table({name: splits[name] for name in SPLIT.names})
+
+        chosen = (
+            rows.mapInArrow(count, CELL_SCHEMA)
+            .groupBy("code")
+            .agg(F.sum("gradient").alias("gradient"), F.sum("weight").alias("weight"))
+            .withColumn("part", F.floor(F.shiftright("code", NODE_SHIFT) / nodes_per_part))
+            .groupBy("part")
+            .applyInArrow(choose, SPLIT_SCHEMA)
+            .toArrow()
+        )
         return np.rec.fromarrays([column.to_numpy() for column in chosen.columns], SPLIT)

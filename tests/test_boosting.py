@@ -94,7 +94,6 @@ def test_margins_equal_those_of_an_exhaustive_search(matrix, examples, settings)
 def test_trees_do_not_depend_on_tasks_parts_or_stages(matrix, monkeypatch):
     whole = train(matrix, SAMPLED, n_folds=2, metrics=["error_rate"])
     monkeypatch.setattr(shards, "MAX_TASK_ROWS", 250)
-    monkeypatch.setattr(booster, "MERGE_FAN_IN", 2)
     monkeypatch.setattr(booster, "CELLS_PER_PART", 1_000)
     monkeypatch.setattr(booster, "ROUNDS_PER_STAGE", 2)
     table = shards.TrainingTable.of(assign_folds(matrix, n_folds=0, seed=1), n_bins=64)
