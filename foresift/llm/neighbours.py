@@ -5,15 +5,18 @@ query if its projection lies in a window centred on the query's. Virtual rehashi
 windows step by step, and only vectors that collide in enough projections are verified. The
 search ends once k verified vectors lie within the radius that the windows stand for.
 
-Every row is indexed, in shards of bounded size, and blocks of queries visit each shard.
+Every row is indexed, in shards of bounded size. A task takes a block of queries through a bundle of
+shards, and the radius that a query has reached in one shard bounds its search in the next.
 """
 
 import math
 from statistics import NormalDist
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from foresift.functions.numbers import finite
@@ -21,7 +24,9 @@ from foresift.operators.columns import named
 from foresift.session import shuffle_partitions
 
 SHARD_ROWS = 8_192
-BLOCK_QUERIES = 8_192
+MIN_BUNDLES = 32
+# About this many numbers make a full bundle, or a full block.
+VALUES_PER_SIDE = 1 << 23
 QUERIES_PER_STEP = 64
 FIRST_RADIUS, RADIUS_GROWTH, DIAMETER = 0.25, 2.0, 2.0
 # A window reaches this many radii to each side, which best tells a radius from a slightly larger.
@@ -46,6 +51,11 @@ def collision_threshold(n_projections: int, miss_rate: float) -> int:
     return math.ceil(n_projections * chance + normal.inv_cdf(miss_rate) * spread)
 
 
+def _distance(cosines: np.ndarray) -> np.ndarray:
+    """Return how far apart unit vectors with these cosines lie."""
+    return np.sqrt(np.clip(2 - 2 * cosines, 0, DIAMETER**2))
+
+
 class CollisionIndex:
     """The sorted projections of one shard's vectors."""
 
@@ -69,22 +79,28 @@ class CollisionIndex:
             counts += (places - first < end - first).view(np.uint8)
         return counts
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, threshold: int) -> list[tuple]:
-        """Return each query's id, its nearest other ids and their cosines."""
-        found, radii = [], np.full(len(ids), FIRST_RADIUS)
+    def search(
+        self, ids: np.ndarray, queries: np.ndarray, limits: np.ndarray, k: int, threshold: int
+    ) -> list[tuple]:
+        """Return each query's id, its nearest other ids and their cosines.
+
+        A query has no use for vectors beyond its limit. Below ``DIAMETER``, the limit is a radius
+        that is known to suffice, so the windows start at that width.
+        """
+        found, radii = [], np.where(limits < DIAMETER, limits, 0).clip(min=FIRST_RADIUS)
         while len(ids):
             frequent = self.collisions(queries, radii) >= threshold
             frequent = (frequent | (radii >= DIAMETER)[:, None]) & (self._ids != ids[:, None])
-            reach = np.full(len(ids), DIAMETER)
-            for row in np.flatnonzero((frequent.sum(axis=1) >= k) | (radii >= DIAMETER)):
+            reach = limits.copy()
+            for row in np.flatnonzero((frequent.sum(axis=1) >= k) | (radii >= limits)):
                 nearest, cosines = self._verify(queries[row], np.flatnonzero(frequent[row]), k)
                 if len(nearest) == k:
-                    reach[row] = math.sqrt(min(max(2 - 2 * cosines[-1], 0), DIAMETER**2))
+                    reach[row] = min(_distance(cosines[-1]), limits[row])
                 if reach[row] <= radii[row]:
                     found.append((ids[row].repeat(len(nearest)), nearest, cosines))
             further = reach > radii
             radii = np.minimum(radii * RADIUS_GROWTH, reach)[further]
-            ids, queries = ids[further], queries[further]
+            ids, queries, limits = ids[further], queries[further], limits[further]
         return found
 
     def _verify(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,11 +119,38 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["id"].to_numpy(), np.ldexp(vectors.astype(float), -exponents)
 
 
+def search_bundle(
+    bundle: pa.Table, block: pa.Table, directions: np.ndarray, k: int, threshold: int
+) -> pa.Table:
+    """Index a bundle one ``shard`` at a time, and keep each query's ``k`` best so far."""
+    (ids, vectors), best = _matrix(block), None
+    limits = np.full(len(ids), DIAMETER)
+    for shard in np.unique(bundle["shard"]):
+        index = CollisionIndex(*_matrix(bundle.filter(pc.field("shard") == shard)), directions)
+        found = []
+        for first in range(0, len(ids), QUERIES_PER_STEP):
+            some = slice(first, first + QUERIES_PER_STEP)
+            found += index.search(ids[some], vectors[some], limits[some], k, threshold)
+        new = pd.DataFrame(dict(zip(FOUND.names, map(np.concatenate, zip(*found)))))
+        ranked = pd.concat([best, new]).sort_values(["score", "vec_id"], ascending=[False, True])
+        best = ranked.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
+        last = best.groupby("query_id").nth(k - 1).set_index("query_id")["score"]
+        limits = _distance(last.reindex(ids, fill_value=-1.0).to_numpy())
+    return pa.Table.from_pandas(best, FOUND, preserve_index=False)
+
+
 def _usable(df: DataFrame, key: str, vector: str) -> DataFrame:
+    """Return the rows that take part, each once: no hash could spread a row's repeats."""
     rows = df.select(named(key).cast("bigint").alias("id"), named(vector).alias("vector"))
     sound = F.forall("vector", lambda value: finite(value).isNotNull())
     usable = F.col("id").isNotNull() & sound & F.exists("vector", lambda value: value != 0)
-    return rows.where(usable).withColumn("dimension", F.size("vector"))
+    return rows.where(usable).distinct().withColumn("dimension", F.size("vector"))
+
+
+def _rows_and_loads(df: DataFrame, vector: str) -> tuple[int, int]:
+    """Count a table's rows, and the parts of ``VALUES_PER_SIDE`` numbers that it makes."""
+    n_rows, n_values = df.agg(F.count("*"), F.sum(F.array_size(named(vector)))).first()
+    return n_rows, math.ceil((n_values or 1) / VALUES_PER_SIDE)
 
 
 def nearest_neighbours(
@@ -132,35 +175,34 @@ def nearest_neighbours(
     A query meets only vectors of its own length, and never its own key. Rows that share a key
     count as one item or query, which is as near as its nearest row.
     """
-    n_shards = max(math.ceil(items.count() / shard_rows), 1)
-    n_blocks = max(math.ceil(queries.count() / BLOCK_QUERIES), 1)
-    threshold, cell = collision_threshold(n_projections, miss_rate), ["dimension", "shard", "block"]
-
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
-        placed = _usable(rows, key, vector).withColumns(
-            {
-                own: F.pmod(F.hash("id", "vector"), F.lit(n_own)),
-                other: F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))),
-            }
-        )
+    (n_items, n_loads), (_, n_blocks) = (_rows_and_loads(df, vector) for df in (items, queries))
+    n_shards = max(math.ceil(n_items / shard_rows), n_loads)
+    n_bundles = min(max(n_loads, MIN_BUNDLES), n_shards)
+    threshold = collision_threshold(n_projections, miss_rate)
+
+    def one_of(count: int) -> Column:
+        return F.pmod(F.hash("id", "vector"), F.lit(count))
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def dealt(rows: DataFrame, **places: Column) -> GroupedData:
+        cell = ["dimension", "bundle", "block"]
+        placed = _usable(rows, key, vector).withColumns(places)
         return placed.repartition(shuffle_partitions(rows.sparkSession), *cell).groupBy(*cell)
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
+    def search(bundle: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(bundle) or not len(block):
             return FOUND.empty_table()
-        (ids, vectors), found = _matrix(block), []
-        directions = random_directions(vectors.shape[1], n_projections, seed)
-        index = CollisionIndex(*_matrix(shard), directions)
-        for first in range(0, len(ids), QUERIES_PER_STEP):
-            some = slice(first, first + QUERIES_PER_STEP)
-            found += index.search(ids[some], vectors[some], k, threshold)
-        return pa.table(list(map(np.concatenate, zip(*found))), FOUND)
+        directions = random_directions(block["dimension"][0].as_py(), n_projections, seed)
+        return search_bundle(bundle, block, directions, k, threshold)
 
-    shards = dealt(items, "shard", n_shards, "block", n_blocks)
-    blocks = dealt(queries, "block", n_blocks, "shard", n_shards)
+    shard = one_of(n_shards)
+    bundles = dealt(items, shard=shard, bundle=shard % n_bundles, block=each_of(n_blocks))
+    blocks = dealt(queries, block=one_of(n_blocks), bundle=each_of(n_bundles))
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        shards.cogroup(blocks)
+        bundles.cogroup(blocks)
         .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
         .groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from foresift.llm import neighbours
 from foresift.llm.neighbours import (
     CollisionIndex,
     collision_threshold,
@@ -47,6 +48,31 @@ def test_recall_in_other_shapes(spark, dimension, shard_rows):
     assert recall(found, vectors, range(100)) >= 0.95
 
 
+@pytest.mark.parametrize("n_clusters", [2_000, 40])
+def test_recall_over_several_blocks_and_bundles_of_many_shards(spark, monkeypatch, n_clusters):
+    monkeypatch.setattr(neighbours, "MIN_BUNDLES", 1)
+    monkeypatch.setattr(neighbours, "VALUES_PER_SIDE", 500 * 32)
+    random = np.random.default_rng(n_clusters)
+    centres = random.standard_normal((n_clusters, 32)).repeat(2_000 // n_clusters, axis=0)
+    vectors = centres + random.normal(0, 0.2, centres.shape)
+    items = table_of(spark, list(enumerate(vectors.tolist())), VECTORS)
+    found = nearest_neighbours(items, items.where("vec_id < 600"), shard_rows=50).collect()
+    assert recall(found, vectors, range(600)) >= 0.95
+
+
+def test_a_task_meets_a_repeated_row_once(spark, monkeypatch):
+    search_bundle = neighbours.search_bundle
+
+    def refusing_crowds(bundle, block, *others):
+        if max(len(bundle), len(block)) > 2:
+            raise MemoryError("The repeats reached one task.")
+        return search_bundle(bundle, block, *others)
+
+    monkeypatch.setattr(neighbours, "search_bundle", refusing_crowds)
+    items = table_of(spark, [(0, [1.0, 0.0])] * 900 + [(1, [3.0, 4.0])], VECTORS)
+    assert_rows(nearest_neighbours(items, items), [(0, 1, 1, 0.6), (1, 1, 0, 0.6)])
+
+
 def test_few_vectors_reach_the_threshold():
     vectors = np.random.default_rng(0).standard_normal((4_000, 64))
     index = CollisionIndex(np.arange(4_000), vectors, random_directions(64, 192, seed=1))
@@ -55,7 +81,9 @@ def test_few_vectors_reach_the_threshold():
     assert (counts >= collision_threshold(192, 0.05)).mean() < 0.1
 
 
-def test_odd_rows_and_ties(spark):
+@pytest.mark.parametrize("shard_rows", [1, 100])
+def test_odd_rows_and_ties(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr(neighbours, "MIN_BUNDLES", 1)
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("inf")], [float("nan"), 1.0]]
     rows = [
         (0, [1.0, 0.0]),
@@ -70,13 +98,15 @@ def test_odd_rows_and_ties(spark):
         *enumerate(unusable, 10),
     ]
     items = with_clashing_columns(table_of(spark, rows, VECTORS))
-    found = nearest_neighbours(items, items.where("vec_id = 0 or vec_id >= 5"))
+    queries = items.where("vec_id = 0 or vec_id >= 5")
+    found = nearest_neighbours(items, queries, shard_rows=shard_rows)
     assert_rows(found, [(0, 1, 3, 0.6), (0, 2, 1, 0.0), (0, 3, 2, 0.0), (0, 4, 4, -1.0)])
 
 
-def test_a_crowd_of_copies_gives_its_smallest_ids(spark):
+@pytest.mark.parametrize("shard_rows", [5, 200])
+def test_a_crowd_of_copies_gives_its_smallest_ids(spark, shard_rows):
     items = table_of(spark, [(n, [0.1, 0.7, 0.3]) for n in range(900)], VECTORS)
-    found = nearest_neighbours(items, items.where("vec_id = 2"), k=3, shard_rows=200)
+    found = nearest_neighbours(items, items.where("vec_id = 2"), k=3, shard_rows=shard_rows)
     assert_rows(found, [(2, 1, 0, 1.0), (2, 2, 1, 1.0), (2, 3, 3, 1.0)])
 
 
