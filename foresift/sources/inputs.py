@@ -49,7 +49,7 @@ class Inputs:
     stop_words: str | None = _location("stop words, one per line")
     multi_line: bool = field(
         default=True,
-        metadata={"help": "quoted CSV fields may hold line breaks; if not, large files are split"},
+        metadata={"help": "quoted CSV fields may hold line breaks; if not, reading is quicker"},
     )
 
     @classmethod

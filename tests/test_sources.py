@@ -4,7 +4,9 @@ import csv
 import io
 import json
 import os
+import random
 import re
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
@@ -101,6 +103,40 @@ def test_one_large_file_is_read_by_several_tasks(spark, folder):
         assert sorted(map(int, ids)) == list(range(3_000)) and len(set(tasks)) > 3
 
 
+def test_a_file_with_quoted_line_breaks_is_read_by_several_tasks(spark, folder):
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
+    rows = [(n, 'a,"b"\n\n' * (700 if n == 7 else n % 4) + "c") for n in range(400)]
+    csv.writer(text := io.StringIO()).writerows([("id", "note"), *rows])
+    files = folder(export=text.getvalue())
+    fields = delimited.csv_fields(delimited.read_records(splitting, files), ["id", "note"])
+    for scan in (read_csv(splitting, files), fields.select(F.col("id").cast("int"), "note")):
+        found = scan.select("*", F.spark_partition_id()).collect()
+        assert sorted(row[:2] for row in found) == rows
+        assert max(Counter(row[2] for row in found).values()) < len(rows) / 3
+
+
+def test_stray_quotes_mean_the_same_wherever_a_file_is_split(spark, folder):
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", 16)
+    # Made up for the test: random runs of the characters that matter to the format.
+    marks = ['"', '""', ',"', '",', "\n", "\n", "\r\n", "ab"]
+    texts = {f"f{n}": "".join(random.Random(n).choices(marks, k=50)) for n in range(6)}
+    texts["late"] = "\n" * 20 + '"' + "h\n" * 20 + '"\n"open\n' + "x\n" * 10
+    files = [(f"in/{name}", text.encode()) for name, text in texts.items()]
+    packed = spark.createDataFrame(files, "file_path string, file_bytes binary")
+    loose = delimited.read_records(splitting, folder(**texts))
+    assert_rows(loose, delimited.packed_records(packed))
+
+
+def test_blank_and_header_like_records_stay_and_other_headers_are_refused(spark, folder):
+    files = folder(a="id,x\n \nid,x\n#1,2,3\n", b="x,id\n1,2\n", c="id,x\r1,2\r")
+    assert_rows(read_csv(spark, f"{files}/a"), [(" ", None), ("id", "x"), ("#1", "2")])
+    assert_rows(read_csv(spark, f"{files}/c"), [(1, 2)])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, f"{files}/[ab]").collect()
+
+
 def test_hidden_exports_are_read_under_their_own_names(spark, folder):
     files = folder(**{"_a 1%.csv": "1", ".b": "2", "copy": "3"})
     os.mkdir(f"{files}/_temporary")
