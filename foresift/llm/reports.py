@@ -6,6 +6,9 @@ Long outputs are reported as digests, which makes runs easy to compare.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foresift.llm.fill_in_middle import fill_in_middle, restore_text
+from foresift.llm.filter_audit import audit_filters, common_filters, measure_for_filters
+from foresift.llm.jaccard import JaccardJoin
 from foresift.llm.language import fit_languages, identify_languages
 from foresift.llm.licenses import scan_licenses
 from foresift.llm.main_text import extract_main_text
@@ -122,3 +125,35 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash, and the smallest id in its group of near duplicates."""
     groups = group_near_duplicates(_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that chains of 85% equal four-word shingles connect."""
+    join = JaccardJoin(_documents(spark, data_dir), shingle_words=4, percent=85)
+    return join.groups().select("doc_id", "n_shingles", "component_id")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange half the documents for filling in, and show that each can be rebuilt exactly."""
+    restored = restore_text(F.col("output"), F.col("form"))
+    return fill_in_middle(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per source what five common filters remove in each order, and what labels they cost.
+
+    A document with several rows of labels is good, or toxic, if any of them says so.
+    """
+    verdicts = (F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic"))
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(*verdicts)
+    measured = measure_for_filters(_documents(spark, data_dir, "source"))
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    return audit_filters(measured.join(labels, "doc_id", "left"), common_filters(), "part", losses)

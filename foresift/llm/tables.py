@@ -1,7 +1,7 @@
 """A data folder's tables, each a ``<name>.parquet``.
 
-``documents`` has doc_id, text, lang, source and n_chars, and ``labels`` a 0/1 quality for some
-doc_ids. ``pages`` has page_id, url and html, and ``embeddings`` has vec_id and embedding.
+``documents`` has doc_id, text, lang, source and n_chars, and ``labels`` a 0/1 quality and toxic for
+some doc_ids. ``pages`` has page_id, url and html, and ``embeddings`` has vec_id and embedding.
 """
 
 from pyspark.sql import DataFrame, SparkSession
