@@ -1 +1,8 @@
 """Preparing text corpora for language-model training: cleaning, deduplication, mixing, packing."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The helpers that run inside tasks travel with the task, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
