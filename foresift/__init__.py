@@ -1,11 +1,12 @@
 """Features, models and scored results from raw tables, text and images, on Apache Spark."""
 
-import sys
-
 from pyspark import cloudpickle
 
+from foresift import functions, models, operators, plans, session, sources, streaming
+
 __version__ = "0.1.0"
 
 # The few Python helpers that run inside tasks travel with the task, so executors need no
-# installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# installed copy of this package. Boosting runs too many jobs for that, and uses ``ship_package``.
+for _module in (functions, models, operators, plans, session, sources, streaming):
+    cloudpickle.register_pickle_by_value(_module)

@@ -1,8 +1,7 @@
 """Reducing features to a few ordered bins, the form in which trees read them.
 
-Bin 0 holds a missing number or an absent term. A number falls in bin b if it reaches the b-th
-edge of its feature, counted from 1, but not the next. A term's bin is its count; a bin is one
-byte, so no split tells counts above ``MAX_BINS`` - 1 apart.
+Bin 0 holds a missing number or an absent term. A value falls in bin b if it reaches the b-th edge
+of its feature, counted from 1, but not the next. The first edge of a term is the count 1.
 """
 
 import sys
@@ -10,96 +9,122 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from foresift.models.matrix import FeatureMatrix
+from foresift.operators.bounded import broadcast_if_small
 from foresift.operators.ranking import running_totals
 from foresift.session import materialize
 
 MAX_BINS = 255
+COUNT_BITS = 32
 
-Edges = list[list[float]]
+
+@dataclass(frozen=True)
+class Edges:
+    """The edges of each of the ``numbers``, and those of the terms' ``counts`` above 1.
+
+    The latter are one ascending array of codes, with the feature in the bits above the count.
+    """
+
+    numbers: list[list[float]]
+    counts: np.ndarray
+
+    def sizes(self, n_features: int) -> np.ndarray:
+        """Count each feature's bins."""
+        sizes = 2 + np.bincount(self.counts >> COUNT_BITS, minlength=n_features)
+        sizes[: len(self.numbers)] = [len(edges) + 1 for edges in self.numbers]
+        return sizes
+
+    def number_bins(self, numbers: pa.Array) -> np.ndarray:
+        """Bin lists of numbers, into one line per feature."""
+        values = numbers.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(self.numbers)).T
+        bins = [np.searchsorted(*pair, "right") for pair in zip(self.numbers, values)]
+        return np.where(np.isnan(values), 0, bins).astype(np.uint8, order="C")
+
+    def term_bins(self, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Bin the counts of the terms that stand beside them."""
+        codes = features.astype(np.int64) << COUNT_BITS
+        passed = self.counts.searchsorted(codes + counts.clip(min=0), "right")
+        return (1 + passed - self.counts.searchsorted(codes)).astype(np.uint8)
+
+    def threshold(self, feature: int, first_right_bin: int) -> float:
+        """Return the value under which rows go left at a split."""
+        if feature < len(self.numbers):
+            return self.numbers[feature][first_right_bin - 1]
+        code = int(feature) << COUNT_BITS
+        own = self.counts[self.counts.searchsorted(code) :][: first_right_bin - 1] - code
+        return own.max(initial=1) - 0.5
 
 
 def fit_edges(matrix: FeatureMatrix, n_bins: int) -> Edges:
-    """Find the lower edges of similarly full bins for each dense feature, from exact ranks."""
+    """Find the lower edges of similarly full bins for each feature, from exact ranks."""
     values = matrix.rows.select(F.posexplode("numbers").alias("feature", "value")).dropna()
-    counts = materialize(values.groupBy("feature", "value").agg(F.count("*").alias("n_rows")))
+    terms = matrix.rows.select(F.inline(F.arrays_zip("indices", "counts"))).where("counts > 1")
+    counted = values.union(terms).groupBy("feature", "value").agg(F.count("*").alias("n_rows"))
+    counts = materialize(counted)
     ranked = running_totals(counts, ["value"], {"last_rank": F.col("n_rows")}, by=["feature"])
     totals = counts.groupBy("feature").agg(F.sum("n_rows").alias("total"))
     # The middle of its ranks gives a very common value a bin of its own.
     quantile = (F.col("last_rank") - F.col("n_rows") / 2) / F.col("total")
-    # Of the bins, one is for missing numbers and one for those below all that were seen.
-    bins = ranked.join(F.broadcast(totals), "feature").groupBy(
+    # Of the bins, one is for missing values and one for those below all that were ranked.
+    bins = ranked.join(broadcast_if_small(totals, matrix.n_features), "feature").groupBy(
         "feature", F.floor(quantile * (n_bins - 2))
     )
-    edges = [[-sys.float_info.max] for _ in range(matrix.n_dense)]
+    numbers, codes = [[-sys.float_info.max] for _ in range(matrix.n_dense)], []
     for feature, _, edge in sorted(bins.min("value").collect()):
-        edges[feature].append(edge)
-    return edges
-
-
-def _dense_bins(numbers: pa.Array, edges: Edges) -> np.ndarray:
-    values = numbers.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(edges)).T
-    dense = np.array([np.searchsorted(*pair, "right") for pair in zip(edges, values)], np.uint8)
-    dense[np.isnan(values)] = 0
-    return dense
-
-
-def binned(numbers: str, edges: Edges) -> Column:
-    """Return the bins of an array of numbers, a byte each."""
-
-    @F.arrow_udf("binary")
-    def bins(values: pa.Array) -> pa.Array:
-        by_row = pa.py_buffer(_dense_bins(values, edges).T.tobytes())
-        fixed = pa.Array.from_buffers(pa.binary(len(edges)), len(values), [None, by_row])
-        return fixed.cast(pa.binary())
-
-    return bins(numbers)
-
-
-def _terms(indices: pa.Array, counts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    bins = counts.flatten().to_numpy().clip(max=MAX_BINS - 1).astype(np.uint8)
-    return indices.value_lengths().to_numpy(), indices.flatten().to_numpy(), bins
+        if feature < matrix.n_dense:
+            numbers[feature].append(edge)
+        else:
+            codes.append(feature << COUNT_BITS | int(edge))
+    return Edges(numbers, np.array(codes, np.int64))
 
 
 @dataclass(frozen=True)
 class Block:
     """The binned features of the rows that one task holds.
 
-    ``dense`` has one line per feature. The terms of all rows lie end to end, ``n_terms`` per row.
+    ``dense`` has one line per feature. The terms of all rows lie end to end, within their bounds.
     """
 
     dense: np.ndarray
-    n_terms: np.ndarray
+    term_bounds: np.ndarray
     term_features: np.ndarray
     term_bins: np.ndarray
 
     @classmethod
     def of(cls, numbers: pa.Array, indices: pa.Array, counts: pa.Array, edges: Edges) -> "Block":
         """Bin a batch of a matrix's rows."""
-        return cls(_dense_bins(numbers, edges), *_terms(indices, counts))
+        bounds, features = indices.offsets.to_numpy(), indices.flatten().to_numpy()
+        term_bins = edges.term_bins(features, counts.flatten().to_numpy())
+        return cls(edges.number_bins(numbers), bounds - bounds[0], features, term_bins)
 
     @classmethod
-    def of_bins(cls, bins: pa.Array, indices: pa.Array, counts: pa.Array) -> "Block":
-        """Read a batch whose numbers are ``binned`` already."""
-        width = len(bins[0].as_py())
-        fixed = bins.cast(pa.binary(width))
-        data = np.frombuffer(fixed.buffers()[1], np.uint8, len(bins) * width, fixed.offset * width)
-        return cls(data.reshape(-1, width).T.copy(), *_terms(indices, counts))
+    def from_arrow(cls, rows: pa.RecordBatch) -> "Block":
+        """Read a batch that has the columns of ``to_arrow``."""
+        dense, *terms = (rows[name].flatten().to_numpy() for name in ("dense", "terms", "bins"))
+        bounds = rows["terms"].offsets.to_numpy()
+        return cls(dense.reshape(len(rows), -1).T.copy(), bounds - bounds[0], *terms)
+
+    def to_arrow(self) -> dict[str, pa.Array]:
+        """Return columns with an entry per row."""
+        return {
+            "dense": pa.FixedSizeListArray.from_arrays(self.dense.T.ravel(), len(self.dense)),
+            "terms": pa.ListArray.from_arrays(self.term_bounds, self.term_features),
+            "bins": pa.ListArray.from_arrays(self.term_bounds, self.term_bins),
+        }
 
     @property
     def n_rows(self) -> int:
         """The number of rows."""
-        return len(self.n_terms)
+        return self.dense.shape[1]
 
     def terms_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """List the terms of the given rows: the place in ``rows``, the feature and the bin."""
-        sizes = self.n_terms.take(rows)
+        ends = self.term_bounds[1:].take(rows)
+        sizes = ends - self.term_bounds.take(rows)
         owners = np.arange(len(rows)).repeat(sizes)
-        shifts = self.n_terms.cumsum().take(rows) - sizes.cumsum()
-        terms = np.arange(len(owners)) + shifts.take(owners)
+        terms = np.arange(len(owners)) + (ends - sizes.cumsum()).take(owners)
         return owners, self.term_features.take(terms), self.term_bins.take(terms)
 
     def bins_at(self, rows: np.ndarray, features: np.ndarray) -> np.ndarray:

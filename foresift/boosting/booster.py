@@ -2,50 +2,69 @@
 
 MLlib's boosted trees have no second-order steps, penalties, exponential loss or missing values,
 and train one model at a time. Here one Spark job grows one level of the current tree of *all*
-models, such as the folds of a cross-validation: tasks sum their rows into histograms, an aggregate
-adds these up cell by cell, each node's cells meet to pick its split, and only splits are collected.
+models, such as the folds of a cross-validation. Rows carry their derivatives and their node from
+level to level. Tasks sum them into histograms, and these are added up to pick the splits.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
-from dataclasses import fields
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import pandas as pd
 
-from foresift.boosting.growth import Level, draw_samples, grow_trees
-from foresift.boosting.histograms import NODE_SHIFT, SPLIT, SPLIT_SCHEMA
+from foresift.boosting.forest import Forest, Rules, in_order
+from foresift.boosting.growth import Growth, Sample
+from foresift.boosting.histograms import Tally, cut_bands
+from foresift.boosting.merging import FAN_IN, Levels, Merger, Piece
 from foresift.boosting.settings import BoostSettings, Fit
-from foresift.boosting.shards import Batches, TrainingTable, shards_of, with_trees
+from foresift.boosting.shards import SHARD_MARGINS, TEAM_MARGINS, RowState, Shard, TrainingTable
 from foresift.boosting.stage import Stage
-from foresift.session import materialize
 
 logger = logging.getLogger(__name__)
 
-ROUNDS_PER_STAGE = 10
+ROUNDS_PER_STAGE = 50
 MAX_STAGE_NODES = 1 << 22
-CELLS_PER_PART = 1 << 18
-CELL_COLUMNS = ["code", "gradient", "weight"]
-CELL_SCHEMA = "code bigint, gradient bigint, weight bigint"
+CELLS_PER_PART = 1 << 24
+# Drawing a row and working out its derivatives takes as long as going down so many levels.
+DRAW_COST = 4
+
+Team = dict[int, Fit]
+Samples = dict[int, Sample]
+
+
+def _teams(fits: Sequence[Fit], size: int) -> list[Team]:
+    families = defaultdict(list)
+    for fit_no, fit in enumerate(fits):
+        families[fit.settings.family].append((fit_no, fit))
+    return [dict(kin[n : n + size]) for kin in families.values() for n in range(0, len(kin), size)]
+
+
+def _draw(teams: Sequence[Team], round_no: int, shard: Shard) -> Samples:
+    return {number: Sample.draw(shard, team, round_no) for number, team in enumerate(teams)}
+
+
+def _descend(rules: Mapping[int, Rules], samples: Samples) -> Samples:
+    return {team: samples[team].descend(rules[team]) for team in rules}
+
+
+def _tally(levels: Levels, samples: Samples) -> Iterator[tuple[Piece, Tally]]:
+    for team, level in levels.items():
+        for band, tally in enumerate(samples[team].tallies(level)):
+            yield (team, band), tally
 
 
 class Booster:
     """Trains ``fits`` together on one table.
 
-    Margins are cached after every round and checkpointed after every stage, so losing an
-    executor costs at most one stage of work on its rows.
+    Margins are checkpointed between stages, and all else follows from them and from the trees.
+    Losing an executor costs one walk of its rows through the trees of the current stage.
     """
 
     def __init__(self, table: TrainingTable, fits: Sequence[Fit]) -> None:
-        self._table, self._fits = table, fits
-        self._limits = {
-            field.name: np.array([getattr(fit.settings, field.name) for fit in fits])
-            for field in fields(BoostSettings)
-        }
-        self._cached: list[DataFrame] = []
         if not table.class_sizes:
             logger.warning("There are no labelled rows to learn from; all scores will be equal.")
 
@@ -56,64 +75,73 @@ class Booster:
         self.base_margins = [
             fit.settings.base_margin(rows_with(1, fit), rows_with(0, fit)) for fit in fits
         ]
+        self._table, self._fits, self._n_done = table, fits, 0
+        self._sizes = table.edges.sizes(table.n_features)
+        self._task_rows = max(math.ceil(table.n_rows / table.n_tasks), 1)
+        shard_rows = min(self._task_rows, math.ceil(SHARD_MARGINS / len(fits)))
+        self._teams = _teams(fits, max(TEAM_MARGINS // shard_rows, 1))
+        self._shards = RowState(table.shards(self.base_margins), self._task_rows * len(fits))
 
-    def stages(self, n_rounds: int) -> Iterator[Stage]:
-        """Train stage by stage, for as long as the caller asks for more.
+    def advance(self, last_round: int) -> Stage:
+        """Train one more stage, which ends at ``last_round`` or sooner.
 
         A stage's trees are sent to every task, so stages are shorter for many or deep models.
         """
-        nodes_per_round = (2 << self._limits["max_depth"]).sum()
-        length = max(min(MAX_STAGE_NODES // nodes_per_round, ROUNDS_PER_STAGE), 1)
-        rows = self._table.rows.withColumn("margins", F.lit(self.base_margins))
-        try:
-            for done in range(0, n_rounds, length):
-                rows = before = materialize(rows) if done else rows
-                trees = {}
-                for round_no in range(1, n_rounds + 1)[done : done + length]:
-                    trees[round_no] = self._grow(rows, round_no)
-                    rows = with_trees(rows, trees[round_no])
-                yield Stage(trees, self._fits, before)
-        finally:
-            self._release(keep=0)
-
-    def _release(self, keep: int) -> None:
-        while len(self._cached) > keep:
-            self._cached.pop(0).unpersist()
-
-    def _grow(self, rows: DataFrame, round_no: int) -> np.ndarray:
+        depth = max(fit.settings.max_depth for fit in self._fits)
+        nodes_per_round = sum(2 << fit.settings.max_depth for fit in self._fits)
+        length = min(max(MAX_STAGE_NODES // nodes_per_round, 1), ROUNDS_PER_STAGE)
+        before, trees = self._shards.cached(), {}
+        if self._n_done:
+            before.checkpoint()
+        for round_no in range(self._n_done + 1, last_round + 1)[:length]:
+            samples = RowState(self._shards.read(depth), self._task_rows * len(self._fits))
+            trees[round_no] = self._grow(samples, round_no)
+            self._shards.apply(partial(Shard.with_trees, forest=Forest(trees[round_no])), depth)
+        self._n_done += len(trees)
+        return Stage(trees, self._fits, before, self._table.n_rows)
+
+    def measure_held_out(self, metrics: Sequence[str]) -> pd.DataFrame:
+        """Measure the models as they are now, each on its test fold."""
+        now = Stage({self._n_done: None}, self._fits, self._shards.read(), self._table.n_rows)
+        return now.measure(metrics, sides=[True])
+
+    def close(self) -> None:
+        """Free what the executors hold."""
+        self._shards.close()
+
+    def _widest(self, settings: BoostSettings) -> int:
+        """Bound the nodes of one level that are counted: a split takes two rows at least."""
+        return min(1 << max(settings.max_depth - 2, 0), self._table.n_rows // 2 + 1)
+
+    def _plant(self, team: Team, round_no: int) -> Growth:
+        settings = [fit.settings for fit in team.values()]
+        features = settings[0].draw_features(round_no, self._table.n_features)
+        n_vectors = min(self._table.n_tasks, FAN_IN) * len(team) * self._widest(settings[0])
+        n_dense, width = len(self._table.edges.numbers), max(CELLS_PER_PART // n_vectors, 1)
+        return Growth(settings, cut_bands(features, self._sizes, n_dense, width))
+
+    def _grow(self, samples: RowState, round_no: int) -> np.ndarray:
         """Return one round's trees, running one job per level."""
-        self._cached.append(rows.persist())
-        find_splits = partial(self._find_splits, rows, round_no)
-        nodes = grow_trees(range(len(self._fits)), self._limits, find_splits)
-        self._release(keep=1)
-        return nodes
-
-    def _find_splits(self, rows: DataFrame, round_no: int, level: Level) -> np.ndarray:
-        """Add up the tasks' histograms, and collect each node's split.
-
-        Every task reports on the root. Summing by cell spreads those reports over all reducers, so
-        what then meets in one task, a few nodes' cells, does not grow with the number of tasks.
-        """
-        fits, n_dense, width = self._fits, len(self._table.edges), self._table.n_features
-        nodes_per_part = max(CELLS_PER_PART // (width * fits[0].settings.n_bins), 1)
-
-        def count(batches: Batches) -> Batches:
-            for shard in shards_of(batches):
-                for histogram in level.histograms(draw_samples(shard, fits, round_no, width)):
-                    yield pa.record_batch(list(histogram.T), CELL_COLUMNS)
-
-        def choose(cells: pa.Table) -> pa.Table:
-            histogram = np.column_stack(cells.select(CELL_COLUMNS).columns)
-            splits = level.choose(histogram.take(histogram[:, 0].argsort(), axis=0), n_dense)
-            return pa.table({name: splits[name] for name in SPLIT.names})
-
-        chosen = (
-            rows.mapInArrow(count, CELL_SCHEMA)
-            .groupBy("code")
-            .agg(F.sum("gradient").alias("gradient"), F.sum("weight").alias("weight"))
-            .withColumn("part", F.floor(F.shiftright("code", NODE_SHIFT) / nodes_per_part))
-            .groupBy("part")
-            .applyInArrow(choose, SPLIT_SCHEMA)
-            .toArrow()
-        )
-        return np.rec.fromarrays([column.to_numpy() for column in chosen.columns], SPLIT)
+        growths = [self._plant(team, round_no) for team in self._teams]
+        samples.apply(partial(_draw, self._teams, round_no), DRAW_COST)
+        levels = {team: growth.level for team, growth in enumerate(growths)}
+        merger = Merger(self._table.n_tasks, sum(len(level.bands) for level in levels.values()))
+        with closing(samples), closing(merger):
+            while levels and self._table.n_rows:
+                found = self._find_splits(samples, merger, levels)
+                rules = {team: growths[team].split(splits) for team, splits in found.items()}
+                levels = {team: growths[team].level for team in rules if growths[team].level}
+                samples.apply(partial(_descend, {team: rules[team] for team in levels}))
+        trees = [growth.nodes() for growth in growths]
+        for nodes, team in zip(trees, self._teams):
+            nodes["tree"] = np.take(list(team), nodes["tree"])
+        return in_order(np.concatenate(trees))
+
+    def _find_splits(self, samples: RowState, merger: Merger, levels: Levels) -> dict:
+        """Return the best split of each team's nodes. Of equal ones, the first feature's wins."""
+        pieces = merger.splits(samples.read().flatMap(partial(_tally, levels)), levels)
+        best = {}
+        for team, band in sorted(pieces):
+            found, leading = pieces[team, band], best.get(team, pieces[team, band])
+            best[team] = np.where(found["score"] > leading["score"], found, leading)
+        return best

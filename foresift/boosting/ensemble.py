@@ -11,11 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foresift.boosting.binning import Block, Edges
-from foresift.boosting.forest import LEAF, NODE_SCHEMA, Forest, node_table
+from foresift.boosting.forest import LEAF, NODE_SCHEMA, Forest, in_order, node_table
 from foresift.boosting.settings import BoostSettings
 from foresift.functions.numbers import sigmoid
 from foresift.models.matrix import FEATURE_COLUMNS
 from foresift.operators.bounded import local_table
+from foresift.session import ship_package
+
+SUMMARY_SCHEMA = """
+    settings string, base_margin double, edges array<array<double>>, count_edges array<bigint>"""
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,7 @@ class BoostedModel:
         """Return an array with the margin after each number of trees, in one walk of the trees."""
         if not all(0 <= size <= self.n_trees for size in sizes):
             raise ValueError(f"The model has {self.n_trees} trees, not {max(sizes)}.")
+        ship_package(self.names.sparkSession)
         forest, edges, base_margin = Forest(self.nodes), self.edges, self.base_margin
 
         @F.arrow_udf("array<double>")
@@ -48,7 +53,7 @@ class BoostedModel:
             block = Block.of(numbers, indices, counts, edges)
             totals = np.full((len(sizes), block.n_rows), base_margin)
             for tree in range(max(sizes)):
-                totals[np.greater(sizes, tree)] += forest.predict(tree, block)
+                totals[np.greater(sizes, tree)] += forest.predict([tree], block)
             offsets = np.arange(block.n_rows + 1, dtype=np.int32) * len(sizes)
             return pa.ListArray.from_arrays(offsets, totals.T.ravel())
 
@@ -70,7 +75,7 @@ class BoostedModel:
     def tree_table(self) -> DataFrame:
         """List the nodes. Values under a ``threshold`` go left; leaves have a ``leaf_value``."""
         rules = zip(self.nodes["feature_index"], self.nodes["bin"])
-        thresholds = [self._threshold(*rule) for rule in rules]
+        thresholds = [np.nan if rule[0] == LEAF else self.edges.threshold(*rule) for rule in rules]
         nodes = pd.DataFrame(self.nodes).assign(threshold=thresholds)
         table = local_table(self.names.sparkSession, nodes, f"{NODE_SCHEMA}, threshold double")
         is_leaf = F.col("feature_index") == LEAF
@@ -110,10 +115,10 @@ class BoostedModel:
     def tables(self) -> dict[str, DataFrame]:
         """Return the tables that ``load`` expects as Parquet folders of these names."""
         spark = self.names.sparkSession
-        summary = (json.dumps(asdict(self.settings)), self.base_margin, self.edges)
-        schema = "settings string, base_margin double, edges array<array<double>>"
+        edges = self.edges.numbers, self.edges.counts
+        summary = (json.dumps(asdict(self.settings)), self.base_margin, *edges)
         return {
-            "model/summary": local_table(spark, [summary], schema),
+            "model/summary": local_table(spark, [summary], SUMMARY_SCHEMA),
             "model/nodes": local_table(spark, pd.DataFrame(self.nodes), NODE_SCHEMA),
             "model/features": self.names,
         }
@@ -125,13 +130,7 @@ class BoostedModel:
             spark.read.parquet(f"{folder}/model/{name}")
             for name in ("summary", "nodes", "features")
         )
-        settings, base_margin, edges = summary.first()
-        table = node_table(nodes.toArrow().to_pandas())
+        settings, base_margin, numbers, counts = summary.first()
+        edges = Edges(numbers, np.array(counts, np.int64))
+        table = in_order(node_table(nodes.toArrow().to_pandas()))
         return cls(BoostSettings(**json.loads(settings)), base_margin, edges, table, names)
-
-    def _threshold(self, feature: int, first_right_bin: int) -> float:
-        if feature == LEAF:
-            return np.nan
-        if feature >= len(self.edges):
-            return first_right_bin - 0.5
-        return self.edges[feature][first_right_bin - 1]

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 from numpy.typing import ArrayLike
 
-from foresift.boosting.binning import MAX_BINS, Block
+from foresift.boosting.binning import Block
 
 LEAF = -1
 MAX_DEPTH = 30
@@ -25,11 +25,11 @@ NODE_SCHEMA = """
 
 
 def node_table(columns: Mapping[str, ArrayLike]) -> np.ndarray:
-    """Build a sorted table of ``NODE`` records from named columns; absent ones are zero."""
+    """Build a table of ``NODE`` records from named columns; absent ones are zero."""
     nodes = np.zeros(len(columns["tree"]), NODE)
     for name in set(NODE.names) & set(columns):
         nodes[name] = columns[name]
-    return in_order(nodes)
+    return nodes
 
 
 def in_order(nodes: np.ndarray) -> np.ndarray:
@@ -37,32 +37,39 @@ def in_order(nodes: np.ndarray) -> np.ndarray:
     return nodes.take(np.lexsort([nodes["node_id"], nodes["tree"]]))
 
 
+class Rules:
+    """The splits of numbered nodes, with the numbers of their left and right ``children``."""
+
+    def __init__(self, nodes: np.ndarray, children: np.ndarray) -> None:
+        self._children = children.ravel()
+        self._feature = np.maximum(nodes["feature_index"], 0).astype(np.int64)
+        # Counted from 1, the byte of a missing value wraps round and exceeds all others.
+        self._shift = nodes["missing_right"].astype(np.uint8)
+        self._bin = nodes["bin"].astype(np.uint8) - self._shift
+
+    def descend(self, block: Block, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Move each row from the node beside it to a child."""
+        bins = block.bins_at(rows, self._feature.take(nodes)) - self._shift.take(nodes)
+        return self._children.take(2 * nodes + (bins >= self._bin.take(nodes)))
+
+
 class Forest:
     """A sorted node table, laid out for quick walks."""
 
     def __init__(self, nodes: np.ndarray) -> None:
-        self.tree, self.value = nodes["tree"].astype(np.int64), nodes["value"].copy()
-        self._depth = nodes["depth"].astype(np.uint8)
-        places, is_leaf = self.tree << 32 | nodes["node_id"], nodes["feature_index"] == LEAF
-        # A leaf is its own left child, and no bin is high enough to leave it.
-        children = np.searchsorted(places, places + nodes["node_id"])
-        self._left = np.where(is_leaf, np.arange(len(nodes)), children)
-        self._bin = np.where(is_leaf, MAX_BINS, nodes["bin"]).astype(np.uint8)
-        self._feature = nodes["feature_index"].clip(min=0).astype(np.int64)
-        self._missing_right = nodes["missing_right"].copy()
-
-    def leaves(
-        self, trees: Sequence[int], sizes: Sequence[int], block: Block, rows: np.ndarray
-    ) -> np.ndarray:
-        """Return the table place of each row's leaf; the trees take ``sizes`` rows in turn."""
-        nodes = np.searchsorted(self.tree, trees).repeat(sizes)
-        for _ in range(self._depth[np.searchsorted(self.tree, trees, "right") - 1].max()):
-            bins = block.bins_at(rows, self._feature.take(nodes))
-            right = bins >= self._bin.take(nodes)
-            right |= (bins == 0) & self._missing_right.take(nodes)
-            nodes = self._left.take(nodes) + right
-        return nodes
-
-    def predict(self, tree: int, block: Block) -> np.ndarray:
-        """Return what one tree adds to the margin of every row."""
-        return self.value.take(self.leaves([tree], [block.n_rows], block, np.arange(block.n_rows)))
+        self._values, self._roots = nodes["value"].copy(), np.flatnonzero(nodes["node_id"] == 1)
+        self._depths = np.maximum.reduceat(nodes["depth"], self._roots)
+        places = nodes["tree"].astype(np.int64) << 32 | nodes["node_id"]
+        children = np.searchsorted(places, places + nodes["node_id"])[:, None] + [0, 1]
+        # A leaf is its own child, so rows wait there while others go deeper.
+        leaves = np.flatnonzero(nodes["feature_index"] == LEAF)
+        children[leaves] = leaves[:, None]
+        self._rules = Rules(nodes, children)
+
+    def predict(self, trees: Sequence[int], block: Block) -> np.ndarray:
+        """Return a line for each of the trees, with what it adds to the margin of every row."""
+        nodes = self._roots.take(trees).repeat(block.n_rows)
+        rows = np.tile(np.arange(block.n_rows), len(trees))
+        for _ in range(self._depths.take(trees).max()):
+            nodes = self._rules.descend(block, rows, nodes)
+        return self._values.take(nodes).reshape(len(trees), -1)

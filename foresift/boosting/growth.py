@@ -1,111 +1,158 @@
-"""One boosting round: growing the next tree of several models, level by level."""
+"""One boosting round: growing the next tree of a *team* of similar models, level by level.
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+Siblings that may still be split form a *pair*. Pair k has the *slots* 2k for its lighter and
+2k + 1 for its heavier node; a root is a pair on its own. Only rows in even slots are counted. The
+heavier node's histogram is its parent's less its sibling's.
+"""
+
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from foresift.boosting.binning import Block
-from foresift.boosting.forest import LEAF, Forest, in_order, node_table
-from foresift.boosting.histograms import UNIT, best_splits, build_histogram
-from foresift.boosting.settings import Fit
+from foresift.boosting.forest import LEAF, NODE, Rules, node_table
+from foresift.boosting.histograms import UNIT, Band, RowCounter, Tally, best_splits, narrowed
+from foresift.boosting.settings import BoostSettings, Fit
 from foresift.boosting.shards import Shard
 
-# Similar models are handled together until their arrays would outgrow the processor's cache.
-ROWS_PER_SAMPLE = 1 << 16
+CLOSED = -1
+LIMITS = ("rate", "max_depth", "max_splits", "min_child_weight", "min_gain", "l2")
+
 
-Limits = Mapping[str, np.ndarray]
+@dataclass(frozen=True)
+class Level:
+    """The nodes to be split: their slots, their parents' places in the level above, and limits."""
+
+    bands: Sequence[Band]
+    slots: np.ndarray
+    parents: np.ndarray
+    l2: np.ndarray
+    min_child_weight: np.ndarray
+    is_last: bool
+
+    @property
+    def n_pairs(self) -> int:
+        """The number of nodes whose rows are counted."""
+        return int(self.slots.max()) // 2 + 1
+
+    @property
+    def n_cells(self) -> int:
+        """The most cells that the tallies of one task have."""
+        return self.n_pairs * sum(band.width for band in self.bands)
+
+    def complete(self, band_no: int, counted: Tally, above: np.ndarray | None) -> np.ndarray:
+        """Return a band's table for these nodes, given the tally of all rows and the last table."""
+        lighter = counted.table(self.n_pairs, self.bands[band_no])
+        table = lighter.take(self.slots >> 1, axis=0).astype(np.int64, copy=False)
+        if len(heavier := np.flatnonzero(self.slots & 1)):
+            table[heavier] = above.take(self.parents[heavier], axis=0) - table[heavier]
+        return narrowed(table)
+
+    def search(self, band_no: int, table: np.ndarray) -> np.ndarray:
+        """Find each node's best split within a band."""
+        return best_splits(table, self.bands[band_no], self.l2, self.min_child_weight)
 
 
 @dataclass(frozen=True)
 class Sample:
-    """The rows of a block that some models' next trees see, model after model."""
+    """The rows of a block that a team's trees see and have not placed in a leaf yet."""
 
     block: Block
-    fit_nos: np.ndarray
-    sizes: np.ndarray
     rows: np.ndarray
+    slots: np.ndarray
     derivatives: np.ndarray
-    features: np.ndarray
-
-
-def draw_samples(shard: Shard, fits: Sequence[Fit], round_no: int, width: int) -> Iterator[Sample]:
-    """Pick the rows and features for one round of a shard's models, out of ``width`` features."""
-    families = defaultdict(list)
-    for fit_no, fit in enumerate(fits):
-        families[fit.settings.family].append(fit_no)
-    step = max(ROWS_PER_SAMPLE // shard.block.n_rows, 1)
-    for members in families.values():
-        settings = fits[members[0]].settings
-        lots, features = settings.draw(round_no, shard.hashes, width)
-        for fit_nos in np.split(members, range(step, len(members), step)):
-            picked = [fits[fit_no].rows_seen(lots, shard.folds) for fit_no in fit_nos]
-            margins = [shard.margins[fit_no].take(rows) for fit_no, rows in zip(fit_nos, picked)]
-            rows, sizes = np.concatenate(picked), np.array([len(rows) for rows in picked])
-            derivatives = settings.derivatives(shard.labels.take(rows), np.concatenate(margins))
-            yield Sample(shard.block, fit_nos, sizes, rows, derivatives, features)
-
 
-class Level:
-    """The leaves at one depth that may still be split. Tree i belongs to model i."""
-
-    def __init__(self, nodes: np.ndarray, depth: int, limits: Limits) -> None:
-        self._forest, self._limits = Forest(nodes), limits
-        tree = self._forest.tree
-        heavy = (nodes["cover"] >= 2 * limits["min_child_weight"][tree]) | (depth == 0)
-        self.is_open = (nodes["depth"] == depth) & (depth < limits["max_depth"][tree]) & heavy
-        self._growing = set(tree[self.is_open].tolist())
-
-    def histograms(self, samples: Iterator[Sample]) -> Iterator[np.ndarray]:
-        """Sum the rows of each sample by the open leaves that they reach."""
-        for sample in samples:
-            if self._growing.isdisjoint(sample.fit_nos):
-                continue
-            nodes = self._forest.leaves(sample.fit_nos, sample.sizes, sample.block, sample.rows)
-            if len(waiting := np.flatnonzero(self.is_open.take(nodes))):
-                arrays = (array.take(waiting) for array in (sample.rows, nodes, sample.derivatives))
-                yield build_histogram(sample.block, *arrays, sample.features)
-
-    def choose(self, histogram: np.ndarray, n_dense: int) -> np.ndarray:
-        """Find the best split of each leaf in a histogram that is complete for it."""
-        l2, weight = self._limits["l2"], self._limits["min_child_weight"]
-        return best_splits(histogram, n_dense, self._forest.tree, l2, weight)
-
-
-def _split(nodes: np.ndarray, found: np.ndarray, limits: Limits) -> np.ndarray:
-    """Make the splits that gain enough, best first while a tree may take more."""
-    for name in ("gradient", "cover"):
-        nodes[name][found["node"]] = found[name]
-    found = found[np.lexsort([found["node"], -found["gain"], nodes["tree"][found["node"]]])]
-    tree = nodes["tree"][found["node"]]
-    made = np.bincount(nodes["tree"], nodes["feature_index"] != LEAF)[tree]
-    room = made + np.arange(len(tree)) - np.searchsorted(tree, tree) < limits["max_splits"][tree]
-    taken = found[room & (found["gain"] > limits["min_gain"][tree] + UNIT)]
-    for name in ("feature_index", "bin", "missing_right", "gain"):
-        nodes[name][taken["node"]] = taken[name]
-
-    parents = nodes[taken["node"]]
-    leaf = {"tree": parents["tree"], "depth": parents["depth"] + 1, "feature_index": LEAF}
-    left = {name: taken[f"left_{name}"] for name in ("gradient", "cover")}
-    right = {name: taken[name] - part for name, part in left.items()}
-    children = [
-        node_table(leaf | sums | {"node_id": 2 * parents["node_id"] + side})
-        for side, sums in enumerate([left, right])
-    ]
-    return in_order(np.concatenate([nodes, *children]))
-
-
-def grow_trees(
-    fit_nos: Sequence[int], limits: Limits, find_splits: Callable[[Level], np.ndarray]
-) -> np.ndarray:
-    """Grow one tree per model, asking ``find_splits`` about each level, and value the leaves."""
-    nodes = node_table({"tree": fit_nos, "node_id": 1, "feature_index": LEAF})
-    for depth in range(limits["max_depth"].max()):
-        level = Level(nodes, depth, limits)
-        if not (level.is_open.any() and len(found := find_splits(level))):
-            break
-        nodes = _split(nodes, found, limits)
-    rate, l2 = limits["rate"][nodes["tree"]], limits["l2"][nodes["tree"]]
-    nodes["value"] = -rate * nodes["gradient"] / (nodes["cover"] + l2).clip(min=UNIT)
-    return nodes
+    @classmethod
+    def draw(cls, shard: Shard, team: dict[int, Fit], round_no: int) -> "Sample":
+        """Put the rows of each model's next tree at its root, with their derivatives."""
+        settings = next(iter(team.values())).settings
+        lots = settings.draw_lots(round_no, shard.hashes)
+        picked = [fit.rows_seen(lots, shard.folds) for fit in team.values()]
+        margins = [shard.margins[fit_no].take(rows) for fit_no, rows in zip(team, picked)]
+        rows = np.concatenate(picked)
+        derivatives = settings.derivatives(shard.labels.take(rows), np.concatenate(margins))
+        roots = np.arange(0, 2 * len(team), 2, dtype=np.int32).repeat(list(map(len, picked)))
+        return cls(shard.block, rows.astype(np.int32), roots, derivatives)
+
+    def descend(self, rules: Rules) -> "Sample":
+        """Move the rows one level down."""
+        slots = rules.descend(self.block, self.rows, self.slots.astype(np.int64))
+        arrays = self.rows, slots, self.derivatives
+        if len(waiting := np.flatnonzero(slots != CLOSED)) < len(slots):
+            arrays = (array.take(waiting) for array in arrays)
+        return Sample(self.block, *arrays)
+
+    def tallies(self, level: Level) -> Iterator[Tally]:
+        """Count the lighter node of each pair, band by band."""
+        counted = np.flatnonzero(self.slots & 1 == 0)
+        rows, slots = (array.take(counted).astype(np.int64) for array in (self.rows, self.slots))
+        sums = self.derivatives.take(counted).astype(complex)
+        return RowCounter(self.block, rows, slots >> 1, sums, level.n_pairs).tallies(level.bands)
+
+
+class Growth:
+    """The growing trees of a team, of which ``level`` is due next. Tree i belongs to model i."""
+
+    def __init__(self, settings: Sequence[BoostSettings], bands: Sequence[Band]) -> None:
+        self._limits = {name: np.array([getattr(one, name) for one in settings]) for name in LIMITS}
+        self._bands, self._n_splits = bands, np.zeros(len(settings), np.int64)
+        trees = np.arange(len(settings))
+        self._layers = [node_table({"tree": trees, "node_id": 1, "feature_index": LEAF})]
+        self._enter(trees, 2 * trees, trees)
+
+    def split(self, found: np.ndarray) -> Rules:
+        """Make the level's splits that gain enough, and return the ways from slot to slot."""
+        layer, level = self._layers[-1], self.level
+        for name in ("gradient", "cover"):
+            layer[name][self._open] = found[name].sum(axis=1)
+        taken = self._worthwhile(layer["tree"][self._open], found["gain"])
+        for name in ("feature_index", "bin", "missing_right", "gain"):
+            layer[name][self._open[taken]] = found[name][taken]
+
+        parents = layer[self._open[taken]]
+        children = node_table(
+            {
+                "tree": parents["tree"].repeat(2),
+                "node_id": (2 * parents["node_id"][:, None] + [0, 1]).ravel(),
+                "depth": len(self._layers),
+                "feature_index": LEAF,
+                **{name: found[name][taken].ravel() for name in ("gradient", "cover")},
+            }
+        )
+        self._layers.append(children)
+        is_open = self._may_split(children)
+        goes_on = is_open.reshape(-1, 2).any(axis=1, keepdims=True)
+        is_heavier = found["cover"][taken].argmax(axis=1, keepdims=True) == [0, 1]
+        slots = np.where(goes_on, 2 * (goes_on.cumsum(axis=0) - 1) + is_heavier, CLOSED)
+        self._enter(np.flatnonzero(is_open), slots.ravel()[is_open], taken.repeat(2)[is_open])
+
+        splits = np.zeros(2 * level.n_pairs, NODE)
+        targets = np.full((len(splits), 2), CLOSED, np.int32)
+        splits[level.slots[taken]], targets[level.slots[taken]] = parents, slots
+        return Rules(splits, targets)
+
+    def nodes(self) -> np.ndarray:
+        """Return all nodes with their values."""
+        nodes = np.concatenate(self._layers)
+        rate, l2 = (self._limits[name][nodes["tree"]] for name in ("rate", "l2"))
+        nodes["value"] = -rate * nodes["gradient"] / np.maximum(nodes["cover"] + l2, UNIT)
+        return nodes
+
+    def _enter(self, places: np.ndarray, slots: np.ndarray, parents: np.ndarray) -> None:
+        self._open, trees = places, self._layers[-1]["tree"][places]
+        limits = (self._limits[name][trees] for name in ("l2", "min_child_weight"))
+        is_last = len(self._layers) >= self._limits["max_depth"].max()
+        self.level = Level(self._bands, slots, parents, *limits, is_last) if len(places) else None
+
+    def _may_split(self, nodes: np.ndarray) -> np.ndarray:
+        heavy = nodes["cover"] >= 2 * self._limits["min_child_weight"][nodes["tree"]]
+        return heavy & (nodes["depth"] < self._limits["max_depth"][nodes["tree"]])
+
+    def _worthwhile(self, trees: np.ndarray, gains: np.ndarray) -> np.ndarray:
+        """Pick the splits that gain enough, best first while a tree may take more."""
+        ranks = np.lexsort([-gains, trees]).argsort() - np.searchsorted(trees, trees)
+        has_room = self._n_splits[trees] + ranks < self._limits["max_splits"][trees]
+        taken = np.flatnonzero(has_room & (gains > self._limits["min_gain"][trees] + UNIT))
+        np.add.at(self._n_splits, trees[taken], 1)
+        return taken

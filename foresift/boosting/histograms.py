@@ -1,12 +1,12 @@
 """Gradient histograms: what a task sends on in place of its rows, and the splits they imply.
 
-A histogram is a matrix of whole numbers with one sorted row per non-empty cell: the cell's
-code (node, feature and bin), its sum of gradients and its sum of weights. The sums count
-``UNIT``s, so they do not depend on how the rows are divided or in which order parts are merged.
-Each node starts with a cell of the feature ``TOTAL`` that holds all its rows.
+A *table* has, for each node, a vector of gradient sums and one of weight sums, with a cell for
+every bin of a *band* of features. The sums count ``UNIT``s, so they do not depend on how the rows
+are divided or in which order parts are merged, and a parent less one child is exactly the other.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -14,120 +14,155 @@ import pandas as pd
 from foresift.boosting.binning import Block
 
 UNIT = 2.0**-20
-TOTAL = -1
-NODE_SHIFT, FEATURE_SHIFT = 36, 8
+# Nodes are searched together until their arrays would outgrow the processor's cache.
+CELLS_PER_SEARCH = 1 << 14
 SPLIT = np.dtype(
-    [(name, np.int64) for name in ("node", "feature_index", "bin", "missing_right")]
-    + [(name, float) for name in ("gain", "gradient", "cover", "left_gradient", "left_cover")]
+    [(name, np.int32) for name in ("feature_index", "bin", "missing_right")]
+    + [(name, float) for name in ("score", "gain")]
+    + [(name, float, 2) for name in ("gradient", "cover")]
 )
-SPLIT_SCHEMA = """
-    node bigint, feature_index bigint, bin bigint, missing_right bigint,
-    gain double, gradient double, cover double, left_gradient double, left_cover double"""
 
 
-def _codes(node: np.ndarray, feature: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    return node << NODE_SHIFT | (feature.astype(np.int64) - TOTAL) << FEATURE_SHIFT | bins
+@dataclass(frozen=True)
+class Band:
+    """Some ``features``, whose cells lie between their ``bounds``. Cell 0 holds all rows."""
 
+    features: np.ndarray
+    bounds: np.ndarray
 
-def _feature_of(codes: np.ndarray) -> np.ndarray:
-    return ((codes & (2**NODE_SHIFT - 1)) >> FEATURE_SHIFT) + TOTAL
+    @property
+    def width(self) -> int:
+        """The number of cells."""
+        return int(self.bounds[-1])
 
 
-def _cells(codes: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    return np.column_stack([codes, sums.real.astype(np.int64), sums.imag.astype(np.int64)])
+def cut_bands(features: np.ndarray, sizes: np.ndarray, n_dense: int, width: int) -> list[Band]:
+    """Cut ascending features into bands of about ``width`` cells, numbers apart from terms."""
+    own = sizes.take(features)
+    cuts = np.flatnonzero(np.diff((own.cumsum() - own) // width + (features >= n_dense))) + 1
+    return [Band(some, np.append(1, sizes[some]).cumsum()) for some in np.split(features, cuts)]
 
 
-def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the start and the length of each run of equal values."""
-    borders = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
-    return borders[:-1], borders[1:] - borders[:-1]
+def narrowed(sums: np.ndarray) -> np.ndarray:
+    """Hold whole numbers in 32 bits if they fit, and else in 64."""
+    fits = max(sums.max(initial=0), -sums.min(initial=0)) < 2**31
+    return sums.astype(np.int32 if fits else np.int64, order="C", copy=False)
 
 
-def merge_histograms(parts: Iterable[np.ndarray]) -> np.ndarray:
-    """Add up histograms cell by cell."""
-    cells = np.concatenate(list(parts))
-    cells = cells.take(np.argsort(cells[:, 0], kind="stable"), axis=0)
-    starts, _ = runs(cells[:, 0])
-    return np.column_stack([cells[starts, 0], np.add.reduceat(cells[:, 1:], starts)])
+def _sum_by(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    sums = np.zeros(size, values.dtype)
+    np.add.at(sums, places, values)
+    return sums
 
 
-def _dense_cells(
-    block: Block, rows: np.ndarray, nodes: np.ndarray, sums: np.ndarray, features: np.ndarray
-) -> np.ndarray:
-    slots, present = pd.factorize(nodes, sort=True)
-    kept = np.append(TOTAL, np.flatnonzero(features[: len(block.dense)]))
-    n_bins = int(block.dense.max(initial=1)) + 1
-    table, offsets = np.zeros((len(kept), len(present), n_bins), complex), slots * n_bins
-    for cells, feature in zip(table, kept):
-        bins = 1 if feature == TOTAL else block.dense[feature].take(rows)
-        np.add.at(cells.ravel(), offsets + bins, sums)
-    # Missing values are what the other bins leave of the node's total.
-    table[:, :, 0] = 0
-    slot, place, bins = np.nonzero((table.imag > 0).swapaxes(0, 1))
-    return _cells(_codes(present[slot], kept[place], bins), table[place, slot, bins])
+@dataclass(frozen=True)
+class Tally:
+    """The table of some rows. That of terms is mostly empty, and lists only its filled ``cells``.
 
+    A listed cell's number is its place in the band times the number of nodes, plus the node.
+    """
 
-def _term_cells(
-    block: Block, rows: np.ndarray, nodes: np.ndarray, sums: np.ndarray, features: np.ndarray
-) -> np.ndarray:
-    owners, terms, counts = block.terms_of(rows)
-    places, codes = pd.factorize(_codes(nodes.take(owners), terms, counts))
-    totals = np.zeros(len(codes), complex)
-    np.add.at(totals, places, sums.take(owners))
-    return _cells(codes, totals)[features[_feature_of(codes)]]
+    sums: np.ndarray
+    cells: np.ndarray | None = None
 
+    def __add__(self, other: "Tally") -> "Tally":
+        if self.cells is None:
+            return Tally(narrowed(np.add(self.sums, other.sums, dtype=np.int64)))
+        places, cells = pd.factorize(np.append(self.cells, other.cells))
+        both = np.hstack([self.sums, other.sums], dtype=np.int64)
+        return Tally(narrowed(np.stack([_sum_by(places, row, len(cells)) for row in both])), cells)
 
-def build_histogram(
-    block: Block, rows: np.ndarray, nodes: np.ndarray, sums: np.ndarray, features: np.ndarray
-) -> np.ndarray:
-    """Sum the given rows by their ``nodes``, over the features that the mask ``features`` keeps.
+    def table(self, n_nodes: int, band: Band) -> np.ndarray:
+        """Return all cells, by node, kind of sum and place in the band."""
+        if self.cells is None:
+            return self.sums
+        table = np.zeros((n_nodes, 2, band.width), self.sums.dtype)
+        table[self.cells % n_nodes, :, self.cells // n_nodes] = self.sums.T
+        return table
 
-    ``sums`` has each row's gradient as its real and its weight as its imaginary part, which
-    lets one pass add both.
-    """
-    histogram = _dense_cells(block, rows, nodes, sums, features)
-    if len(block.term_features):
-        return merge_histograms([histogram, _term_cells(block, rows, nodes, sums, features)])
-    return histogram
 
+class RowCounter:
+    """Sums some ``rows`` of a block by their ``nodes``, which are numbered from 0.
+
+    ``sums`` has each row's gradient as its real and its weight as its imaginary part, which lets
+    one pass add both.
+    """
 
-def best_splits(
-    histogram: np.ndarray, n_dense: int, trees: np.ndarray, l2: np.ndarray, min_weight: np.ndarray
-) -> np.ndarray:
+    def __init__(
+        self, block: Block, rows: np.ndarray, nodes: np.ndarray, sums: np.ndarray, n_nodes: int
+    ) -> None:
+        self._block, self._rows, self._nodes, self._sums = block, rows, nodes, sums
+        self._totals = _sum_by(nodes, sums, n_nodes)
+
+    def tallies(self, bands: Sequence[Band]) -> Iterator[Tally]:
+        """Yield the tally of each band."""
+        n_dense = sum(band.features[0] < len(self._block.dense) for band in bands)
+        yield from map(self._number_tally, bands[:n_dense])
+        if bands[n_dense:]:
+            yield from self._term_tallies(bands[n_dense:])
+
+    def _number_tally(self, band: Band) -> Tally:
+        table = np.zeros((len(self._totals), band.width), complex)
+        table[:, 0], cells, firsts = self._totals, table.ravel(), self._nodes * band.width
+        for feature, start in zip(band.features, band.bounds):
+            bins = self._block.dense[feature].take(self._rows)
+            np.add.at(cells[start:], firsts + bins, self._sums)
+        return Tally(narrowed(table.view(float).reshape(-1, band.width, 2).swapaxes(1, 2)))
+
+    def _term_tallies(self, bands: Sequence[Band]) -> Iterator[Tally]:
+        """Count all bands as one, laid end to end, and cut the result apart."""
+        n_nodes, origins = len(self._totals), np.cumsum([0, *(band.width for band in bands)])
+        # Terms that the tree does not see land beyond the last band.
+        starts = np.full(bands[-1].features[-1] + 2, origins[-1])
+        for band, origin in zip(bands, origins):
+            starts[band.features] = origin + band.bounds[:-1]
+        owners, terms, bins = self._block.terms_of(self._rows)
+        codes = (starts.take(terms, mode="clip") + bins) * n_nodes + self._nodes.take(owners)
+        places, cells = pd.factorize(codes, sort=True)
+        sums = _sum_by(places, self._sums.take(owners), len(cells))
+        cuts = cells.searchsorted(origins * n_nodes)
+        for origin, own in zip(origins * n_nodes, map(slice, cuts, cuts[1:])):
+            both = np.append(self._totals, sums[own]).view(float).reshape(-1, 2).T
+            yield Tally(narrowed(both), np.append(np.arange(n_nodes), cells[own] - origin))
+
+
+def best_splits(table: np.ndarray, band: Band, l2: np.ndarray, least: np.ndarray) -> np.ndarray:
     """Find each node's split with the greatest second-order gain (Chen and Guestrin, 2016).
 
-    Missing numbers are tried on both sides; an absent term is a zero and goes left. The gain
-    is negative if no split leaves both children enough weight. ``trees`` gives each node's
-    tree, and ``l2`` and ``min_weight`` each tree's limits. The result has ``SPLIT`` records.
+    Missing numbers are tried on both sides; an absent term is a zero and goes left. The gain is
+    negative if no split leaves both children the ``least`` weight. The result has ``SPLIT``
+    records, with the ``gradient`` and ``cover`` of both children.
     """
-    codes, sums = histogram[:, 0], np.ascontiguousarray(histogram[:, 1:].T)
-    feature = _feature_of(codes)
-    node_starts, node_sizes = runs(codes >> NODE_SHIFT)
-    starts, sizes = runs(codes >> FEATURE_SHIFT)
-    total = sums[:, node_starts].repeat(node_sizes, axis=1) * UNIT
-    through = sums.cumsum(axis=1)
-    before = through - sums
-    without_missing = (before - before[:, starts].repeat(sizes, axis=1)) * UNIT
-    with_missing = total - (through[:, starts + sizes - 1].repeat(sizes, axis=1) - before) * UNIT
-
-    tree = trees[codes[node_starts] >> NODE_SHIFT]
-    penalty, least = (limit[tree].clip(min=UNIT).repeat(node_sizes) for limit in (l2, min_weight))
-
-    def score(side: np.ndarray) -> np.ndarray:
-        return side[0] ** 2 / (side[1] + penalty)
-
-    def children_score(left: np.ndarray) -> np.ndarray:
-        right = total - left
-        allowed = np.minimum(left[1], right[1]) >= least
-        return np.where(allowed, score(left) + score(right), -1.0)
-
-    if_left, if_right = children_score(with_missing), children_score(without_missing)
-    missing_right = (if_right > if_left) & (feature < n_dense)
-    scores = np.where(missing_right, if_right, if_left)
-    winners = np.flatnonzero(scores == np.maximum.reduceat(scores, node_starts).repeat(node_sizes))
-    best = winners[np.searchsorted(winners, node_starts)]
-    left = np.where(missing_right[best], without_missing[:, best], with_missing[:, best])
-    rule = (feature[best], codes[best] % (1 << FEATURE_SHIFT), missing_right[best])
-    gain = (scores - score(total))[best]
-    fields = [codes[best] >> NODE_SHIFT, *rule, gain, *total[:, best], *left]
-    return np.rec.fromarrays(fields, SPLIT)
+    sizes = np.diff(band.bounds, prepend=0)
+    firsts, lasts = (band.bounds - sizes).repeat(sizes), (band.bounds - 1).repeat(sizes)
+    features = np.append(0, band.features).repeat(sizes)
+
+    def search(cells: np.ndarray, penalty: np.ndarray, least: np.ndarray) -> np.ndarray:
+        def children_score(right: np.ndarray) -> np.ndarray:
+            left = total - right
+            scores = left[0] ** 2 / (abs(left[1]) + penalty) + right[0] ** 2 / (right[1] + penalty)
+            return np.where(np.minimum(left[1], right[1]) >= least, scores, -1.0)
+
+        cells = cells.swapaxes(0, 1).astype(np.int64, order="C")
+        through, total = cells.cumsum(axis=2), cells[:, :, :1] * UNIT
+        right = (through.take(lasts, axis=2) - through + cells) * UNIT
+        scores, missing_right = children_score(right), np.zeros(cells.shape[1:], bool)
+        gaps = np.flatnonzero(cells[1].any(axis=0).take(firsts))
+        other = children_score(right[:, :, gaps] + cells.take(firsts[gaps], axis=2) * UNIT)
+        missing_right[:, gaps] = other > scores[:, gaps]
+        scores[:, gaps] = np.maximum(other, scores[:, gaps])
+        nodes, best = np.arange(len(scores)), np.where(cells[1] > 0, scores, -2.0).argmax(axis=1)
+
+        found = np.zeros(len(nodes), SPLIT)
+        found["feature_index"], found["bin"] = features[best], best - firsts[best]
+        found["missing_right"], found["score"] = missing_right[nodes, best], scores[nodes, best]
+        found["gain"] = found["score"] - (total[0] ** 2 / (total[1] + penalty))[:, 0]
+        moved = cells[:, nodes, firsts[best]] * found["missing_right"] * UNIT
+        right = right[:, nodes, best] + moved
+        found["gradient"], found["cover"] = np.stack([total[:, :, 0] - right, right], axis=2)
+        return found
+
+    step = max(CELLS_PER_SEARCH // band.width, 1)
+    arrays = table, np.maximum(l2, UNIT)[:, None], np.maximum(least, UNIT)[:, None]
+    parts = (np.split(array, range(step, len(table), step)) for array in arrays)
+    return np.concatenate(list(map(search, *parts)))

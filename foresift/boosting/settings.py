@@ -50,16 +50,9 @@ class BoostSettings:
         if not 4 <= self.n_bins <= MAX_BINS:
             raise ValueError(f"A feature needs between 4 and {MAX_BINS} bins.")
 
-    def limited_to(self, rounds: int | None, cutoff: float | None = None) -> "BoostSettings":
-        """Return these settings with another limit on the rounds, if one is given.
-
-        If the steps then add up to less than one, probabilities stay close to where they start.
-        Such a run starts at the ``cutoff`` of its labels, so that the trees decide them.
-        """
-        if rounds is None:
-            return self
-        too_short = cutoff is not None and rounds * self.rate < 1
-        return replace(self, rounds=rounds, base_score=cutoff if too_short else self.base_score)
+    def limited_to(self, rounds: int | None) -> "BoostSettings":
+        """Set another limit, if one is given. A shorter run gives a longer one's first trees."""
+        return self if rounds is None else replace(self, rounds=rounds)
 
     @property
     def family(self) -> tuple:
@@ -93,17 +86,24 @@ class BoostSettings:
             weight = np.exp((away * margins).clip(max=MAX_EXPONENT))
             gradient = away * weight
         scale = (1 + (self.positive_weight - 1) * labels) / UNIT
-        return np.rint(gradient * scale) + 1j * np.rint(weight * scale).clip(min=1)
-
-    def draw(self, round_no: int, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Draw a lot from 0 to 1 for each row, and a mask of the features that one tree sees.
-
-        A row's lot follows from its key's hash, so a retried task repeats it.
-        """
+        both = np.empty(len(labels), np.complex64)
+        both.real, both.imag = np.rint(gradient * scale), np.maximum(np.rint(weight * scale), 1)
+        return both
+
+    def draw_lots(self, round_no: int, hashes: np.ndarray) -> np.ndarray:
+        """Draw a lot from 0 to 1 for each row from its key's hash, so a retried task repeats it."""
+        _, factor = self._generator(round_no)
+        return (hashes.view(np.uint64) * factor >> 32) / 2**32
+
+    def draw_features(self, round_no: int, n_features: int) -> np.ndarray:
+        """Draw the features that one tree sees, in ascending order."""
+        generator, _ = self._generator(round_no)
+        n_kept = max(round(self.feature_share * n_features), 1)
+        return np.flatnonzero(generator.permutation(n_features) < n_kept)
+
+    def _generator(self, round_no: int) -> tuple[np.random.Generator, np.uint64]:
         generator = np.random.default_rng([self.seed, round_no])
-        mixed = hashes.view(np.uint64) * (generator.integers(2**64, dtype=np.uint64) | 1)
-        n_kept = max(round(self.feature_share * width), 1)
-        return (mixed >> 32) / 2**32, generator.permutation(width) < n_kept
+        return generator, generator.integers(2**64, dtype=np.uint64) | 1
 
 
 @dataclass(frozen=True)

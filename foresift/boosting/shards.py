@@ -1,29 +1,39 @@
 """The table that boosting trains on, and the part of it that a task has in hand.
 
-Rows are binned once, however many models learn from them. While models train, each row also
-carries its current margin under each of them in the array ``margins``.
+Rows are binned once, however many models learn from them. Training then passes over them
+thousands of times, so they are held as an RDD of arrays: a pass needs no query plan and converts
+no rows.
 """
 
+import gc
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from foresift.boosting.binning import Block, Edges, binned, fit_edges
+from foresift.boosting.binning import Block, Edges, fit_edges
 from foresift.boosting.forest import Forest
-from foresift.models.matrix import FeatureMatrix
-from foresift.session import materialize
+from foresift.models.matrix import FEATURE_COLUMNS, FeatureMatrix
+from foresift.session import materialize, ship_package
 
 # The histograms of fewer rows would outweigh them.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 1 << 12, 1 << 20
-SHARD_MARGINS = 1 << 20
-BINNED_COLUMNS = ("bins", "indices", "counts")
+SHARD_MARGINS = 1 << 21
+# Similar models are handled together until their arrays would outgrow the processor's cache.
+TEAM_MARGINS = 1 << 16
+# Costs in the time that one row takes to go down one level: of any step, and of filling a cache.
+STEP_OVERHEAD, CACHE_PRICE = 1 << 13, 1 << 21
+ROW_COLUMNS = ("label", "fold", "hash")
 
-Batches = Iterator[pa.RecordBatch]
+# A worker collects garbage after every task. Walking all imported modules would take several times
+# as long as growing a level of a small tree, so they are exempted.
+if TaskContext.get():
+    gc.freeze()
 
 
 def task_count(n_rows: int, cores: int) -> int:
@@ -33,29 +43,6 @@ def task_count(n_rows: int, cores: int) -> int:
 
 
 @dataclass(frozen=True)
-class TrainingTable:
-    """Labelled ``rows`` with a ``hash`` of their key, ``label``, ``fold`` and binned features."""
-
-    rows: DataFrame
-    n_tasks: int
-    edges: Edges
-    n_features: int
-    class_sizes: list[Row]
-
-    @classmethod
-    def of(cls, matrix: FeatureMatrix, n_bins: int) -> "TrainingTable":
-        """Bin a matrix whose rows all have a ``label`` and a ``fold``."""
-        sizes = matrix.rows.groupBy("fold", "label").count().collect()
-        cores = matrix.rows.sparkSession.sparkContext.defaultParallelism
-        n_tasks, edges = task_count(sum(n for _, _, n in sizes), cores), fit_edges(matrix, n_bins)
-        rows = matrix.rows.repartition(n_tasks, matrix.key).withColumns(
-            {"hash": F.xxhash64(matrix.key), "bins": binned("numbers", edges)}
-        )
-        stored = materialize(rows.select("hash", "label", "fold", *BINNED_COLUMNS))
-        return cls(stored, n_tasks, edges, matrix.n_features, sizes)
-
-
-@dataclass
 class Shard:
     """Some rows as arrays. ``margins`` has a line for each model."""
 
@@ -65,40 +52,104 @@ class Shard:
     hashes: np.ndarray
     margins: np.ndarray
 
-    @classmethod
-    def of(cls, rows: pa.RecordBatch) -> "Shard":
-        """Read a batch of the training table."""
-        block = Block.of_bins(*rows.select(BINNED_COLUMNS).columns)
-        margins = rows["margins"].flatten().to_numpy().reshape(len(rows), -1).T.copy()
-        return cls(block, *(rows[name].to_numpy() for name in ("label", "fold", "hash")), margins)
-
-    def add_trees(self, forest: Forest) -> None:
+    def with_trees(self, forest: Forest) -> "Shard":
         """Move the margins by a forest that has one tree per model."""
-        for fit_no, margins in enumerate(self.margins):
-            margins += forest.predict(fit_no, self.block)
-
+        trees, step = range(len(self.margins)), max(TEAM_MARGINS // self.block.n_rows, 1)
+        moves = [forest.predict(trees[first : first + step], self.block) for first in trees[::step]]
+        return replace(self, margins=self.margins + np.concatenate(moves))
 
-def shards_of(batches: Batches) -> Iterator[Shard]:
-    """Gather a task's batches into shards of about ``SHARD_MARGINS`` margins."""
-    waiting = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(len(rows["margins"].values) for rows in waiting) >= SHARD_MARGINS:
-            yield Shard.of(pa.concat_batches(waiting))
-            waiting = []
-    if waiting:
-        yield Shard.of(pa.concat_batches(waiting))
 
+@dataclass(frozen=True)
+class TrainingTable:
+    """Labelled rows as Arrow ``batches`` of ``ROW_COLUMNS`` and binned features."""
 
-def with_trees(rows: DataFrame, nodes: np.ndarray) -> DataFrame:
-    """Move every row's ``margins`` by a node table that has one tree per model."""
+    batches: DataFrame
+    n_tasks: int
+    edges: Edges
+    n_features: int
+    class_sizes: list[Row]
 
-    def advance(batches: Batches) -> Batches:
-        forest = Forest(nodes)
-        for batch in batches:
-            shard = Shard.of(batch)
-            shard.add_trees(forest)
-            margins = pa.ListArray.from_arrays(batch["margins"].offsets, shard.margins.T.ravel())
-            yield batch.drop_columns("margins").append_column("margins", margins)
+    @classmethod
+    def of(cls, matrix: FeatureMatrix, n_bins: int, cores: int | None = None) -> "TrainingTable":
+        """Bin a matrix whose rows all have a ``label`` and a ``fold``, for all or some cores."""
+        ship_package(spark := matrix.rows.sparkSession)
+        sizes = matrix.rows.groupBy("fold", "label").count().collect()
+        cores = cores or spark.sparkContext.defaultParallelism
+        n_tasks, edges = task_count(sum(n for _, _, n in sizes), cores), fit_edges(matrix, n_bins)
 
-    return rows.mapInArrow(advance, rows.schema.toNullable())
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                block = Block.of(*rows.select(FEATURE_COLUMNS).columns, edges)
+                binned = pa.table({name: rows[name] for name in ROW_COLUMNS} | block.to_arrow())
+                with pa.ipc.new_stream(sink := pa.BufferOutputStream(), binned.schema) as writer:
+                    writer.write(binned)
+                yield pa.record_batch({"batch": [sink.getvalue().to_pybytes()]})
+
+        hashed = matrix.rows.withColumn("hash", F.xxhash64(matrix.key))
+        packed = hashed.repartition(n_tasks, matrix.key).mapInArrow(pack, "batch binary")
+        return cls(materialize(packed), n_tasks, edges, matrix.n_features, sizes)
+
+    @property
+    def n_rows(self) -> int:
+        """The number of rows."""
+        return sum(n for _, _, n in self.class_sizes)
+
+    def shards(self, base_margins: Sequence[float]) -> RDD[Shard]:
+        """Gather each task's rows into shards of about ``SHARD_MARGINS`` margins."""
+        starts, shard_rows = np.array(base_margins)[:, None], SHARD_MARGINS // len(base_margins)
+
+        def as_shard(batches: list[pa.RecordBatch]) -> Shard:
+            rows = pa.concat_batches(batches)
+            columns = (rows[name].to_numpy() for name in ROW_COLUMNS)
+            return Shard(Block.from_arrow(rows), *columns, starts.repeat(len(rows), axis=1))
+
+        def gather(packed: Iterable[Row]) -> Iterator[Shard]:
+            waiting = []
+            for [batch] in packed:
+                waiting.extend(pa.ipc.open_stream(batch))
+                if sum(map(len, waiting)) >= shard_rows:
+                    yield as_shard(waiting)
+                    waiting = []
+            if waiting:
+                yield as_shard(waiting)
+
+        return self.batches.rdd.mapPartitions(gather)
+
+
+class RowState:
+    """An RDD that changes step by step, with at least one pass over it between two steps.
+
+    A step's result is cached for the passes that follow. Only where tasks are so small that filling
+    a cache costs more than repeating a few steps does that wait until they have cost as much.
+    """
+
+    def __init__(self, rdd: RDD, task_margins: int) -> None:
+        self._rdd, self._step_cost = rdd, task_margins + STEP_OVERHEAD
+        self._pending = self._spent = 0
+        self._cached: list[RDD] = []
+
+    def apply(self, step: Callable, n_levels: int = 1) -> None:
+        """Map every element by a step that costs as much as going down ``n_levels``."""
+        self._release(keep=1)
+        self._rdd = self._rdd.map(step)
+        self._pending += n_levels * self._step_cost
+
+    def read(self, n_passes: int = 1) -> RDD:
+        """Return the current state for some passes."""
+        self._spent += n_passes * self._pending
+        return self.cached() if self._spent >= CACHE_PRICE else self._rdd
+
+    def cached(self) -> RDD:
+        """Return the current state, which the next pass will cache."""
+        if not self._rdd.is_cached:
+            self._cached.append(self._rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+        self._pending = self._spent = 0
+        return self._rdd
+
+    def close(self) -> None:
+        """Drop the caches. The state can still be worked out from its lineage."""
+        self._release(keep=0)
+
+    def _release(self, keep: int) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()

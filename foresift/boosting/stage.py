@@ -1,56 +1,135 @@
-"""The rounds between two checkpoints, and the scores that each of them led to."""
+"""The rounds between two checkpoints, and the exact metrics that each of them led to.
 
-from collections.abc import Sequence
+Rows walk the stage's trees once more, so that one pass measures all its rounds and models. A second
+pass serves the AUC: scores meet in ranges, each range is sorted on its own, and the ranges' totals
+are carried forward.
+"""
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, product
+from functools import partial
+from itertools import product, starmap
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark import RDD
 
 from foresift.boosting.forest import Forest
 from foresift.boosting.settings import Fit
-from foresift.boosting.shards import Batches, Shard, shards_of
+from foresift.boosting.shards import Shard
+from foresift.operators.metrics import SMALLEST_PROBABILITY
+
+CURVE_KEY = ["round_no", "fit_no", "held_out"]
+# Ranges are equally wide, so the fullest holds many times this.
+ROWS_PER_RANGE = 1 << 16
+
+
+def _chance_of(labels: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    return np.maximum(np.where(labels, scores, 1 - scores), SMALLEST_PROBABILITY)
+
+
+# What a row with the label y and the score p adds to each metric, as in ``binary_metrics``.
+LOSSES = {
+    "error_rate": lambda y, p: (p > 0.5) != y,
+    "log_loss": lambda y, p: -np.log(_chance_of(y, p)),
+    "deviance": lambda y, p: -2 * np.log(_chance_of(y, p)),
+    "exponential_loss": lambda y, p: np.sqrt(_chance_of(1 - y, p) / _chance_of(y, p)),
+}
+
+
+def _add_summaries(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Join lines of the negated lowest score, the highest score, and sums."""
+    return np.hstack([np.maximum(one[:, :2], other[:, :2]), one[:, 2:] + other[:, 2:]])
+
+
+def _distinct(*tallies: np.ndarray) -> np.ndarray:
+    """Join tallies, which are lines of scores, positives and negatives, by ascending score."""
+    scores, *counts = np.hstack(tallies)
+    distinct, places = np.unique(scores, return_inverse=True)
+    return np.stack([distinct, *(np.bincount(places, count, len(distinct)) for count in counts)])
+
+
+def _contest(positives: np.ndarray, negatives: np.ndarray, won_within: np.ndarray) -> tuple:
+    """Total ascending groups of rows: positives, negatives, and the pairs that a positive wins."""
+    beaten = negatives.cumsum() - negatives
+    return positives.sum(), negatives.sum(), (positives * beaten + won_within).sum()
 
-TALLY_SCHEMA = """
-    round_no bigint, fit_no bigint, held_out boolean,
-    score double, positives bigint, negatives bigint"""
 
+def _range_totals(entry: tuple) -> tuple:
+    (point, range_no), (_, positives, negatives) = entry
+    return point, (range_no, *_contest(positives, negatives, positives * negatives / 2))
 
-def _tally(shard: Shard, fit: Fit, margins: np.ndarray, held_out: bool) -> dict[str, np.ndarray]:
-    rows = shard.folds == fit.test_fold if held_out else fit.learns_from(shard.folds)
-    distinct, places = np.unique(margins[rows], return_inverse=True)
-    counts = np.bincount(2 * places + shard.labels[rows], minlength=2 * len(distinct))
-    scores = fit.settings.probabilities(distinct)
-    return {"score": scores, "positives": counts[1::2], "negatives": counts[::2]}
+
+def _auc(ranges: Iterable[tuple]) -> float:
+    positives, negatives, won = _contest(*np.array(sorted(ranges)).T[1:])
+    return won / positives / negatives if positives and negatives else math.nan
+
+
+def _replay(
+    forests: Sequence[Forest | None], fits: dict[int, Fit], sides: Sequence[bool], shard: Shard
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield labels and scores by round, model and side."""
+    folds = shard.folds
+    judged = [
+        (fit_no, np.flatnonzero(folds == fit.test_fold if held_out else fit.learns_from(folds)))
+        for (fit_no, fit), held_out in product(fits.items(), sides)
+    ]
+    for forest in forests:
+        shard = shard.with_trees(forest) if forest else shard
+        for fit_no, rows in judged:
+            scores = fits[fit_no].settings.probabilities(shard.margins[fit_no].take(rows))
+            yield shard.labels.take(rows), scores
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A few boosting rounds: by round number, a node table with one ``tree`` per model."""
+    """A few boosting rounds: by round number, a node table with one ``tree`` per model.
 
-    trees: dict[int, np.ndarray]
+    A round without a table is in the margins of ``shards_before`` already.
+    """
+
+    trees: dict[int, np.ndarray | None]
     fits: Sequence[Fit]
-    rows_before: DataFrame
-
-    def tallies(
-        self, first_round: int = 1, first_fit: int = 0, held_out_only: bool = False
-    ) -> DataFrame:
-        """Tally the models' scores after each round, for their training and their test rows."""
-        trees, fits, sides = self.trees, self.fits, [True] if held_out_only else [False, True]
-
-        def replay(shard: Shard) -> Batches:
-            for round_no, nodes in trees.items():
-                shard.add_trees(Forest(nodes))
-                if round_no < first_round:
-                    continue
-                for fit_no, held_out in product(range(first_fit, len(fits)), sides):
-                    tally = _tally(shard, fits[fit_no], shard.margins[fit_no], held_out)
-                    key = {"round_no": round_no, "fit_no": fit_no, "held_out": held_out}
-                    keys = {name: np.full(len(tally["score"]), key[name]) for name in key}
-                    yield pa.record_batch(keys | tally)
-
-        def replay_all(batches: Batches) -> Batches:
-            return chain.from_iterable(map(replay, shards_of(batches)))
-
-        return self.rows_before.mapInArrow(replay_all, TALLY_SCHEMA)
+    shards_before: RDD[Shard]
+    n_rows: int
+
+    def measure(
+        self, metrics: Sequence[str], first_fit: int = 0, sides: Sequence[bool] = (False, True)
+    ) -> pd.DataFrame:
+        """List the metrics by ``CURVE_KEY``, for training and for test rows where there are any."""
+        fits = dict(list(enumerate(self.fits))[first_fit:])
+        forests = [None if nodes is None else Forest(nodes) for nodes in self.trees.values()]
+        replay = partial(_replay, forests, fits, sides)
+        losses = {name: LOSSES[name] for name in metrics if name != "auc"}
+        points = pd.DataFrame(product(self.trees, fits, sides), columns=CURVE_KEY)
+
+        def summary(labels: np.ndarray, scores: np.ndarray) -> list[float]:
+            sums = (loss(labels, scores).sum() for loss in losses.values())
+            return [-scores.min(initial=1), scores.max(initial=0), len(labels), *sums]
+
+        def add_shard(so_far: np.ndarray, shard: Shard) -> np.ndarray:
+            return _add_summaries(so_far, np.array(list(starmap(summary, replay(shard)))))
+
+        nothing = np.array([summary(np.empty(0), np.empty(0))] * len(points))
+        totals = self.shards_before.treeAggregate(nothing, add_shard, _add_summaries)
+        lowest, highest, sizes, *sums = totals.T
+        means = {name: total / np.maximum(sizes, 1) for name, total in zip(losses, sums)}
+        measured = points.assign(**means)
+        if "auc" in metrics:
+            measured["auc"] = pd.Series(self._aucs(replay, -lowest, highest), dtype=float)
+        return measured.loc[sizes > 0, [*CURVE_KEY, *metrics]]
+
+    def _aucs(self, replay: partial, lowest: np.ndarray, highest: np.ndarray) -> dict[int, float]:
+        n_ranges = self.n_rows // ROWS_PER_RANGE + 1
+
+        def tallies(shard: Shard) -> Iterator[tuple]:
+            for point, (labels, scores) in enumerate(replay(shard)):
+                tally = _distinct(np.stack([scores, labels, 1 - labels]))
+                bounds = np.linspace(lowest[point], highest[point], n_ranges + 1)[1:-1]
+                parts = np.split(tally, tally[0].searchsorted(bounds), axis=1)
+                yield from (((point, n), part) for n, part in enumerate(parts) if part.size)
+
+        n_tasks = self.shards_before.getNumPartitions()
+        ranges = self.shards_before.flatMap(tallies).reduceByKey(_distinct, n_tasks)
+        return ranges.map(_range_totals).groupByKey(n_tasks).mapValues(_auc).collectAsMap()

@@ -20,13 +20,13 @@ from foresift.boosting.booster import Booster
 from foresift.boosting.ensemble import BoostedModel
 from foresift.boosting.settings import HOLDOUT, BoostSettings, Fit
 from foresift.boosting.shards import TrainingTable
+from foresift.boosting.stage import CURVE_KEY
 from foresift.models.matrix import FeatureMatrix
 from foresift.operators.bounded import local_table
-from foresift.operators.metrics import binary_metrics
 from foresift.operators.sampling import stratified_folds
 from foresift.session import materialize
 
-_MEASURED_BY = ["round_no", "fit_no", "held_out"]
+MIN_ROUNDS_BETWEEN_LOOKS = 5
 
 
 @dataclass(frozen=True)
@@ -47,8 +47,8 @@ class Verdict:
 class EarlyStopping:
     """Stop once ``metric`` has not improved for ``patience`` rounds.
 
-    The metric is "auc" or a column of ``binary_metrics``. It is the mean over the held-out folds
-    if there are folds, else that of the holdout if there is one, else that of the training rows.
+    The metric is "auc" or one of ``stage.LOSSES``. It is the mean over the held-out folds if there
+    are folds, else that of the holdout if there is one, else that of the training rows.
     """
 
     metric: str
@@ -65,6 +65,11 @@ class EarlyStopping:
                 return Verdict(best_round, best_value, round_no)
         return Verdict(best_round, best_value, None)
 
+    def next_look(self, verdict: Verdict | None, n_done: int) -> int:
+        """Return the round up to which training need not look at the curve."""
+        best_round = verdict.best_round if verdict else 1
+        return max(best_round + self.patience, n_done + MIN_ROUNDS_BETWEEN_LOOKS)
+
 
 @dataclass(frozen=True)
 class Training:
@@ -120,11 +125,6 @@ def assign_folds(
     return matrix.with_rows(materialize(folded.unionByName(marked.where("fold != 0"))))
 
 
-def _measure(tallies: DataFrame, metrics: Sequence[str]) -> pd.DataFrame:
-    report = binary_metrics(tallies, _MEASURED_BY, with_auc="auc" in metrics)
-    return report.select(*_MEASURED_BY, *metrics).toArrow().to_pandas().sort_values(_MEASURED_BY)
-
-
 def _trees_of(fit_no: int, rounds: Sequence[np.ndarray]) -> np.ndarray:
     nodes = np.concatenate([trees[trees["tree"] == fit_no] for trees in rounds])
     nodes["tree"] = np.cumsum(nodes["node_id"] == 1) - 1
@@ -157,17 +157,17 @@ def train(
     folded = assign_folds(matrix, n_folds, settings.seed, holdout)
     table, first_fit = TrainingTable.of(folded, settings.n_bins), int(n_folds and holdout is None)
     booster = Booster(table, [Fit(settings, fold) for fold in (HOLDOUT, *range(1, n_folds + 1))])
-    trees, measured, history, verdict = {}, [], pd.DataFrame(columns=_MEASURED_BY), None
-    with closing(booster.stages(settings.rounds)) as stages:
-        for stage in stages:
+    trees, measured, history, verdict = {}, [], pd.DataFrame(columns=CURVE_KEY), None
+    with closing(booster):
+        while len(trees) < settings.rounds and not (verdict and verdict.stop_round):
+            due = stopping.next_look(verdict, len(trees)) if stopping else settings.rounds
+            stage = booster.advance(min(due, settings.rounds))
             trees |= stage.trees
             if metrics:
-                measured.append(_measure(stage.tallies(first_fit=first_fit), metrics))
+                measured.append(stage.measure(metrics, first_fit=first_fit))
                 history = pd.concat(measured, ignore_index=True)
             if stopping:
                 verdict = stopping.judge(_watched_curve(history, stopping.metric))
-                if verdict.stop_round:
-                    break
 
     n_rounds = verdict.stop_round if verdict and verdict.stop_round else settings.rounds
     rounds = list(trees.values())[:n_rounds]

@@ -1,16 +1,26 @@
 """Spark sessions, and the shared folder where jobs keep intermediate results."""
 
+import io
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Mapping
-
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from importlib.resources import files
+from importlib.resources.abc import Traversable
+from threading import Lock
+from typing import Any
+from zipfile import ZipFile
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from foresift.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_shipping, _supplied_applications = Lock(), set()
+
 
 def build_session(
     app_name: str = "foresift",
@@ -56,6 +66,29 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{path}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{path}/{entry.name}", entry.read_bytes()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package, so that a job need only name the code it runs."""
+    context = spark.sparkContext
+    with _shipping:
+        if context.applicationId in _supplied_applications:
+            return
+        with ZipFile(content := io.BytesIO(), "w") as archive:
+            for name, source in _sources(files(__package__), __package__):
+                archive.writestr(name, source)
+        folder, name = scratch_path(spark, "code"), f"{__package__}-{uuid.uuid4().hex}.zip"
+        Folder(spark, folder).write_bytes(name, content.getvalue())
+        context.addPyFile(f"{folder}/{name}")
+        _supplied_applications.add(context.applicationId)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
@@ -74,6 +107,14 @@ def as_scratch_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_parallel(spark: SparkSession, tasks: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
+    """Run functions whose Spark jobs would each leave the cluster idle, and name their results."""
+    with ThreadPoolExecutor() as pool:
+        in_session = inheritable_thread_target(spark)
+        started = {name: pool.submit(in_session(task)) for name, task in tasks.items()}
+    return {name: finished.result() for name, finished in started.items()}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -64,13 +64,17 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Write a new file that appears under its name only once it is complete."""
-        draft = self._to_path(self._path, f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write one small new file."""
+        stream = self._files.create(self._to_path(self._path, name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if not self._files.rename(draft, self._to_path(self._path, name)):
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Write a new file that appears under its name only once it is complete."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_bytes(draft, text.encode())
+        if not self._files.rename(*(self._to_path(self._path, one) for one in (draft, name))):
             raise OSError(f"Could not publish {name} in {self._path.toString()}.")

@@ -1,12 +1,11 @@
 """Writing what a job delivers beside its result: predictions, reports and models."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from foresift.session import scratch_path
+from foresift.session import in_parallel, scratch_path
 from foresift.sources.delimited import write_csv
 from foresift.sources.filesystem import Folder
 
@@ -40,8 +39,4 @@ def write_outputs(spark: SparkSession, output: str | None, tables: Mapping[str,
         else:
             tables[name].write.parquet(f"{folder}/{name}")
 
-    # Most reports are small, so one at a time they would leave the cluster idle.
-    with ThreadPoolExecutor() as pool:
-        writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in tables]
-    for finished in writes:
-        finished.result()
+    in_parallel(spark, {name: partial(write, name) for name in tables})

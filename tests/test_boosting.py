@@ -8,8 +8,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from foresift.boosting import booster, shards, tuning
+from foresift.boosting import booster, merging, shards, stage, tuning
 from foresift.boosting.ensemble import BoostedModel
+from foresift.boosting.histograms import UNIT
 from foresift.boosting.settings import BoostSettings
 from foresift.boosting.training import EarlyStopping, Verdict, assign_folds, train
 from foresift.boosting.tuning import grid_search
@@ -91,14 +92,27 @@ def test_margins_equal_those_of_an_exhaustive_search(matrix, examples, settings)
     assert_rows(model.score(matrix.rows).select("id", "margin"), enumerate(margins), tolerance=1e-4)
 
 
-def test_trees_do_not_depend_on_tasks_parts_or_stages(matrix, monkeypatch):
-    whole = train(matrix, SAMPLED, n_folds=2, metrics=["error_rate"])
+def treat_as_large(monkeypatch):
+    """Cache every level, keep models apart, and add histograms up in two tiers of reducers."""
+    monkeypatch.setattr(shards, "CACHE_PRICE", 0)
+    monkeypatch.setattr(booster, "TEAM_MARGINS", 1)
+    monkeypatch.setattr(merging, "MAX_COLLECTED_CELLS", 0)
+    monkeypatch.setattr(merging, "FAN_IN", 2)
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_trees_do_not_depend_on_tasks_parts_or_stages(matrix, monkeypatch, large):
+    whole = train(matrix, SAMPLED, n_folds=2, metrics=["error_rate", "auc"])
     monkeypatch.setattr(shards, "MAX_TASK_ROWS", 250)
     monkeypatch.setattr(booster, "CELLS_PER_PART", 1_000)
     monkeypatch.setattr(booster, "ROUNDS_PER_STAGE", 2)
+    monkeypatch.setattr(stage, "ROWS_PER_RANGE", 100)
+    monkeypatch.setattr(merging, "MAX_COLLECTED_CELLS", 1_000)
+    if large:
+        treat_as_large(monkeypatch)
     table = shards.TrainingTable.of(assign_folds(matrix, n_folds=0, seed=1), n_bins=64)
-    assert table.rows.select(F.spark_partition_id()).distinct().count() == 4
-    divided = train(matrix, SAMPLED, n_folds=2, metrics=["error_rate"])
+    assert table.batches.select(F.spark_partition_id()).distinct().count() == 4
+    divided = train(matrix, SAMPLED, n_folds=2, metrics=["error_rate", "auc"])
     assert np.array_equal(whole.model.nodes, divided.model.nodes)
     for ours, theirs in zip(whole.fold_models, divided.fold_models, strict=True):
         assert np.array_equal(ours.nodes, theirs.nodes)
@@ -109,12 +123,58 @@ def test_training_survives_the_loss_of_every_cached_shard(spark, matrix, monkeyp
     undisturbed, find_splits = train(matrix, SAMPLED).model, booster.Booster._find_splits
 
     def after_a_loss(*arguments):
-        spark.catalog.clearCache()
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            lost.append(cached.unpersist(True))
         return find_splits(*arguments)
 
+    lost = []
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(booster, "ROUNDS_PER_STAGE", 2)
     monkeypatch.setattr(shards, "MAX_TASK_ROWS", 500)
     monkeypatch.setattr(booster.Booster, "_find_splits", after_a_loss)
     assert np.array_equal(train(matrix, SAMPLED).model.nodes, undisturbed.nodes)
+    assert len(lost) > 10
+
+
+def test_rows_keep_their_gradients_and_nodes_and_only_lighter_siblings_are_counted(
+    spark, matrix, monkeypatch
+):
+    calls = {name: spark.sparkContext.accumulator(0) for name in ("_draw", "_descend", "weight")}
+
+    def counting(step, counter):
+        return lambda *arguments: counter.add(1) or step(*arguments)
+
+    def weighing(levels, samples, tally=booster._tally, weight=calls["weight"]):
+        pieces = list(tally(levels, samples))
+        weight.add(int(pieces[0][1].sums[:, 1, 0].sum()))
+        return pieces
+
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(booster, "_tally", weighing)
+    for name in ("_draw", "_descend"):
+        monkeypatch.setattr(booster, name, counting(getattr(booster, name), calls[name]))
+    nodes = train(matrix, BoostSettings(rounds=1, max_depth=4)).model.nodes
+    assert (calls["_draw"].value, calls["_descend"].value) == (1, 3)
+    assert 1 < calls["weight"].value * UNIT / nodes["cover"][0] <= 1 + 3 / 2
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_a_short_run_gives_the_first_trees_of_a_long_one(matrix):
+    slow = replace(SAMPLED, rounds=60, rate=0.025, max_depth=1)
+    short, long = (train(matrix, slow.limited_to(rounds)).model for rounds in (3, None))
+    assert short.base_margin == long.base_margin and long.n_trees == 60
+    assert np.array_equal(short.nodes, long.first_trees(3).nodes)
+
+
+def test_large_term_counts_are_told_apart(spark, tmp_path):
+    rows = spark.range(200).selectExpr(
+        "id", "0 as flat", "array(0) as indices", "array(int(1000 * (1 + id % 4))) as counts"
+    )
+    terms = spark.createDataFrame([(0, "term")], "term_index int, term string")
+    matrix = assemble_features(rows, "id", F.expr("id % 4 = 3"), ["flat"], terms=terms)
+    write_outputs(spark, str(tmp_path), train(matrix, BoostSettings(rounds=1)).model.tables())
+    splits = BoostedModel.load(spark, str(tmp_path)).tree_table().where("not is_leaf")
+    assert_rows(splits["feature", "threshold"], [("term", 3_999.5)])
 
 
 def test_tasks_stay_bounded_and_a_modest_table_has_several():
@@ -127,7 +187,7 @@ def test_a_rare_flag_in_a_large_table_gets_a_split(spark):
     matrix = assemble_features(rows, "id", F.col("flag"), ["noise", "flag"])
     model = train(matrix, BoostSettings(rounds=1, max_depth=1, base_score=0.5, n_bins=8)).model
     assert_rows(model.tree_table().where("not is_leaf")["feature", "threshold"], [("flag", 1.0)])
-    assert len(model.edges[0]) == 7
+    assert len(model.edges.numbers[0]) == 7
 
 
 def test_fold_curve_agrees_with_out_of_fold_scores_and_with_a_search(matrix, monkeypatch):
