@@ -1,33 +1,63 @@
 """Regularized logistic regression on MLlib vectors."""
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foresift.functions.numbers import sigmoid, threshold_label
+from foresift.operators.bounded import local_table
 
 logger = logging.getLogger(__name__)
 
 
-def logistic_scores(
-    train: DataFrame, test: DataFrame, max_iterations: int = 10, l2: float = 0.01
-) -> DataFrame:
-    """Add ``margin``, ``probability`` of class 1 and a 0/1 ``prediction`` to the ``test`` rows.
+@dataclass(frozen=True)
+class LogisticModel:
+    """A fitted regression. It is saved in MLlib's own format, which any Spark program can load."""
 
-    The model is fitted, with an intercept, on the ``features`` of the ``train`` rows with
-    ``label`` 0 or 1. The penalty applies to standardized coefficients, so scales do not matter.
-    """
-    labelled = train.where(F.col("label").isin(0, 1))
-    if labelled.isEmpty():
-        logger.warning("There are no labelled rows to learn from; all scores will be equal.")
-        scored = test.withColumn("margin", F.lit(0.0))
-    else:
+    fitted: LogisticRegressionModel
+
+    @classmethod
+    def fit(
+        cls, rows: DataFrame, size: int, max_iterations: int = 10, l2: float = 0.01
+    ) -> "LogisticModel":
+        """Fit, with an intercept, on the ``features`` of the rows with ``label`` 0 or 1.
+
+        The penalty applies to standardized coefficients, so scales do not matter. Unless both
+        classes occur there is only an intercept, which half a row per class keeps finite.
+        """
+        labelled = rows.where(F.col("label").isin(0, 1))
         estimator = LogisticRegression(maxIter=max_iterations, regParam=l2, family="binomial")
+        class_sizes = dict(labelled.groupBy("label").count().collect())
+        if len(class_sizes) == 2:
+            return cls(estimator.fit(labelled))
+        logger.warning("There are no labelled rows of some class; all scores will be equal.")
+        weights = [(label, class_sizes.get(label, 0) + 0.5) for label in (0.0, 1.0)]
+        classes = local_table(rows.sparkSession, weights, "label double, weight double")
+        blanks = classes.withColumn("features", array_to_vector(F.array_repeat(F.lit(0.0), size)))
+        return cls(estimator.setWeightCol("weight").fit(blanks))
+
+    @classmethod
+    def load(cls, folder: str) -> "LogisticModel":
+        """Read the model that was saved in a job's output ``folder``."""
+        return cls(LogisticRegressionModel.load(f"{folder}/model"))
+
+    def save(self, folder: str) -> None:
+        """Write the model into a job's output ``folder``. Nothing is overwritten."""
+        self.fitted.save(f"{folder}/model")
+
+    def parameters(self) -> list[Column]:
+        """Return the ``intercept`` and the ``coefficients`` as constant columns."""
+        coefficients = F.lit(self.fitted.coefficients.toArray().tolist())
+        return [F.lit(self.fitted.intercept).alias("intercept"), coefficients.alias("coefficients")]
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Replace ``features`` by ``margin``, ``probability`` of a 1, and a 0/1 ``prediction``."""
         margin = vector_to_array(F.col("rawPrediction"))[1].alias("margin")
-        scored = estimator.fit(labelled).transform(test).select(*test.columns, margin)
-    probability = sigmoid(F.col("margin"))
-    prediction = threshold_label(probability, 0.5)
-    return scored.withColumns({"probability": probability, "prediction": prediction})
+        scored = self.fitted.transform(rows).select(*rows.columns, margin).drop("features")
+        probability = sigmoid(F.col("margin"))
+        prediction = threshold_label(probability, 0.5)
+        return scored.withColumns({"probability": probability, "prediction": prediction})

@@ -16,6 +16,7 @@ from foresift.operators.ranking import kth_largest, running_totals
 from foresift.session import materialize
 
 SMALLEST_PROBABILITY = 1e-15
+TALLY_SCHEMA = "score double, positives bigint, negatives bigint"
 
 
 def as_tallies(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -68,6 +69,37 @@ def binary_metrics(tallies: DataFrame, by: Sequence[str] = (), with_auc: bool =
     )
 
 
+def confusion_counts(
+    tallies: DataFrame, cutoffs: Sequence[float], by: Sequence[str] = ()
+) -> DataFrame:
+    """Count per group and ``cutoff`` the rows: all, labelled 1, scored above it, and both.
+
+    One pass counts the scores by the number of cutoffs that they exceed. The rest is work on one
+    row per group.
+    """
+    levels = F.lit(sorted(set(map(float, cutoffs))))
+    exceeded = F.size(F.filter(levels, lambda cutoff: F.col("score") > cutoff)).alias("exceeded")
+    steps = tallies.groupBy(*by, exceeded).agg(*_class_totals())
+    listed = F.collect_list(F.struct("exceeded", "positives", "negatives")).alias("steps")
+    rows = steps.groupBy(*by).agg(listed).select("*", F.posexplode(levels).alias("place", "cutoff"))
+
+    def count(kind: str, beyond: Column | int = -1) -> Column:
+        above = F.filter("steps", lambda step: step.exceeded > beyond)
+        return F.aggregate(above, F.lit(0).cast("bigint"), lambda total, step: total + step[kind])
+
+    hits, false_alarms = (count(kind, F.col("place")) for kind in ("positives", "negatives"))
+    n = count("positives") + count("negatives")
+    return rows.select(
+        *by,
+        "cutoff",
+        n.alias("n"),
+        count("positives").alias("actual_positives"),
+        (hits + false_alarms).alias("positives"),
+        hits.alias("true_positives"),
+        F.try_divide(hits + count("negatives") - false_alarms, n).alias("accuracy"),
+    )
+
+
 def _ranked(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     distinct = materialize(tallies.groupBy(*by, "score").agg(*_class_totals()))
     return running_totals(distinct, ["score"], {"negatives_so_far": F.col("negatives")}, by)

@@ -39,9 +39,10 @@ def _assemble(df: DataFrame, dense: Sequence[str], terms: DataFrame | None = Non
     return matrix.with_rows(materialize(matrix.rows))
 
 
-def main_matrix(spark: SparkSession, source: Source) -> FeatureMatrix:
-    """Pack the 22 features of ``campaign_features``."""
-    return _assemble(campaign_features(spark, source), MAIN_FEATURES)
+def main_matrix(spark: SparkSession, source: Source, only: Column | None = None) -> FeatureMatrix:
+    """Pack the 22 features of ``campaign_features``, for all campaigns or ``only`` for some."""
+    features = campaign_features(spark, source)
+    return _assemble(features if only is None else features.where(only), MAIN_FEATURES)
 
 
 def graded_matrix(spark: SparkSession, source: Source, features: Sequence[str]) -> FeatureMatrix:
@@ -56,12 +57,17 @@ def keyword_matrix(spark: SparkSession, source: Source) -> FeatureMatrix:
     return _assemble(counted, SIZE_FEATURES, terms)
 
 
+def role_by_key(labelled: DataFrame) -> Column:
+    """Return the role of these campaigns in any table: "fit" and then "holdout", in key order."""
+    keys = ordered_split(labelled.select(KEY), KEY, FIT_SHARE)
+    last_fit = keys.where(F.col("role") == "fit").agg(F.max(KEY)).first()[0]
+    return F.when(F.col(KEY) <= last_fit, "fit").otherwise("holdout")
+
+
 def with_roles(matrix: FeatureMatrix) -> FeatureMatrix:
-    """Add ``role``: "fit" and then "holdout" for labelled rows in key order, else "unlabelled"."""
+    """Add ``role``: that of ``role_by_key`` for labelled rows, else "unlabelled"."""
     labelled = F.col("label").isNotNull()
-    keys = ordered_split(matrix.rows.where(labelled).select(KEY), KEY, FIT_SHARE)
-    last_fit = keys.where(F.col("role") == "fit").agg(F.max(KEY)).first()[0]
-    role = F.when(~labelled, "unlabelled").when(F.col(KEY) <= last_fit, "fit").otherwise("holdout")
+    role = F.when(labelled, role_by_key(matrix.rows.where(labelled))).otherwise("unlabelled")
     return matrix.with_rows(matrix.rows.withColumn("role", role))
 
 

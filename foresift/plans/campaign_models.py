@@ -39,6 +39,8 @@ DEEP_MODEL = BoostSettings(
 KEYWORD_MODEL = BoostSettings(
     rounds=1_000, rate=0.025, min_child_weight=5, row_share=0.7, feature_share=0.7, base_score=0.5
 )
+# How many of their trees the two small models predict with.
+LOG_LOSS_TREES, EXPONENTIAL_TREES = 232, 581
 # The probability above which the main model predicts the expected share of successes.
 TUNED_CUTOFF = 0.3432834
 LENIENT_CUTOFF = 0.4
@@ -60,16 +62,21 @@ def fit_size_model(campaigns: DataFrame) -> NaiveBayesModel:
     return NaiveBayesModel.fit(labelled, "final_status", [*LENGTHS, *PIECES])
 
 
+def score_by_size(campaigns: DataFrame, model: NaiveBayesModel) -> DataFrame:
+    """Give every campaign its ``probability`` of success."""
+    return _with_sizes(campaigns).withColumn("probability", model.probability())
+
+
 def predict_by_size(campaigns: DataFrame, model: NaiveBayesModel) -> DataFrame:
     """Give the test campaigns of a table or stream a ``probability`` and a ``final_status``."""
-    scored = _with_sizes(campaigns.where(is_test())).withColumn("probability", model.probability())
+    scored = score_by_size(campaigns.where(is_test()), model)
     return scored.withColumn("final_status", threshold_label(F.col("probability"), 0.5))
 
 
 def fit_main_model(matrix: FeatureMatrix, rounds: int | None) -> BoostedModel:
     """Boost the main model until its training error stops falling."""
     stopping = EarlyStopping("error_rate", patience=25)
-    return train(matrix, MAIN_MODEL.limited_to(rounds, TUNED_CUTOFF), stopping=stopping).model
+    return train(matrix, MAIN_MODEL.limited_to(rounds), stopping=stopping).model
 
 
 def _predict(matrix: FeatureMatrix, model: BoostedModel, cutoff: float) -> DataFrame:
@@ -106,7 +113,7 @@ def campaign_log_loss_boost_job(
     matrix = matrices.with_roles(matrices.graded_matrix(spark, source, matrices.BASIC_FEATURES))
     settings = LOG_LOSS_MODEL.limited_to(rounds)
     training = train(matrix, settings, holdout=matrices.is_holdout(), metrics=["deviance"])
-    scored = _predict(matrix, training.model.first_trees(232), cutoff=0.5)
+    scored = _predict(matrix, training.model.first_trees(LOG_LOSS_TREES), cutoff=0.5)
     influence = training.model.first_trees(125).importance()
     _deliver(output, scored, curve=training.curve(), importance=influence)
     n_trees = F.lit(training.model.n_trees).alias("rounds")
@@ -119,9 +126,9 @@ def campaign_exponential_boost_job(
     """Predict success with the AdaBoost loss, checked on a holdout and on three folds."""
     require_unused(spark, output)
     matrix = matrices.with_roles(matrices.graded_matrix(spark, source, matrices.BROAD_FEATURES))
-    settings, holdout = EXPONENTIAL_MODEL.limited_to(rounds, LENIENT_CUTOFF), matrices.is_holdout()
+    settings, holdout = EXPONENTIAL_MODEL.limited_to(rounds), matrices.is_holdout()
     training = train(matrix, settings, n_folds=3, holdout=holdout, metrics=["exponential_loss"])
-    scored = _predict(matrix, training.model.first_trees(581), LENIENT_CUTOFF)
+    scored = _predict(matrix, training.model.first_trees(EXPONENTIAL_TREES), LENIENT_CUTOFF)
     _deliver(
         output,
         scored,
@@ -141,7 +148,7 @@ def campaign_deep_boost_job(
     require_unused(spark, output)
     matrix = matrices.graded_matrix(spark, source, matrices.CALENDAR_FEATURES)
     stopping = EarlyStopping("error_rate", patience=15)
-    model = train(matrix, DEEP_MODEL.limited_to(rounds, LENIENT_CUTOFF), stopping=stopping).model
+    model = train(matrix, DEEP_MODEL.limited_to(rounds), stopping=stopping).model
     scored = _predict(matrix, model, LENIENT_CUTOFF)
     _deliver(output, scored, importance=model.importance())
     n_trees = F.lit(model.n_trees).alias("rounds")
@@ -179,11 +186,11 @@ def campaign_scoring_job(
     output: str | None = None,
     cutoff: float = TUNED_CUTOFF,
 ) -> DataFrame:
-    """Predict new campaigns with the model that ``campaign_success_job`` left in ``trained``."""
+    """Predict test campaigns with the model that ``campaign_success_job`` left in ``trained``."""
     model = BoostedModel.load(spark, trained)
-    scored = _predict(matrices.main_matrix(spark, source), model, cutoff)
-    _deliver(output, scored)
-    return scored.select(KEY, "split", "probability", "predicted")
+    scored = _predict(matrices.main_matrix(spark, source, only=is_test()), model, cutoff)
+    _deliver(output, scored, success_rate=_success_rate(scored))
+    return scored.select(KEY, "probability", "predicted", F.lit(model.n_trees).alias("rounds"))
 
 
 def campaign_cv_refit_job(
@@ -192,7 +199,7 @@ def campaign_cv_refit_job(
     """Predict success with as many trees as five-fold cross-validated AUC calls for."""
     require_unused(spark, output)
     matrix = matrices.main_matrix(spark, source)
-    settings = REFITTED_MODEL.limited_to(rounds, TUNED_CUTOFF)
+    settings = REFITTED_MODEL.limited_to(rounds)
     stopping = EarlyStopping("auc", patience=40)
     training = train(matrix, settings, n_folds=5, metrics=["error_rate"], stopping=stopping)
     model = training.best_model()
