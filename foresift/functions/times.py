@@ -18,6 +18,11 @@ def valid_epoch(seconds: Column) -> Column:
     return F.when(seconds.between(FIRST_EPOCH, LAST_EPOCH), seconds)
 
 
+def valid_time(time: Column) -> Column:
+    """Turn zone-less times outside the years 1 to 9999 into null."""
+    return F.when(F.year(time).between(1, 9999), time)
+
+
 def epoch_to_timestamp(seconds: Column) -> Column:
     """Turn epoch seconds into an instant."""
     return F.timestamp_seconds(valid_epoch(seconds))
@@ -42,6 +47,12 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
 
 
+def parse_time(text: Column) -> Column:
+    """Read text that is exactly yyyy-MM-dd HH:mm:ss and a real time as an instant in UTC."""
+    exact = text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z")
+    return F.when(exact, F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
 def elapsed(start: Column, end: Column, unit: str = "days") -> Column:
     """Return the signed, fractional time from one epoch second to another."""
     return (valid_epoch(end) - valid_epoch(start)) / SECONDS_PER_UNIT[unit]

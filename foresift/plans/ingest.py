@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from foresift.functions.numbers import finite, flag
 from foresift.functions.strings import parse_boolean
-from foresift.functions.times import epoch_to_timestamp, parse_date
+from foresift.functions.times import epoch_to_timestamp, parse_date, parse_time
+from foresift.operators.inference import DECIMAL, INTEGER, infer_types
 from foresift.operators.statistics import profile_columns
 from foresift.plans.credit_features import DATES, RAW_NUMBERS, default_label
 from foresift.session import materialize, spread
-from foresift.sources.delimited import csv_fields, packed_records, read_csv, read_records
-from foresift.sources.inputs import Inputs, Source, load_files, load_table
+from foresift.sources import delimited
+from foresift.sources.inputs import NEWS_EXPORT, Inputs, Source, load_files, load_table
 from foresift.sources.outputs import output_folder
+from foresift.sources.records import packed_records
 from foresift.sources.store import Store
 
 CAMPAIGN_TIMES = ("deadline", "state_changed_at", "created_at", "launched_at")
@@ -22,8 +24,8 @@ CAMPAIGN_FIELDS = (
 )
 # What a field must look like unless it is empty.
 CAMPAIGN_FORMATS = {
-    "goal": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?",
-    **dict.fromkeys(CAMPAIGN_TIMES, r"[+-]?\d+"),
+    "goal": DECIMAL,
+    **dict.fromkeys(CAMPAIGN_TIMES, INTEGER),
     "final_status": "[01]",
 }
 
@@ -36,7 +38,7 @@ def _replace_table(folder: str, name: str, rows: DataFrame) -> DataFrame:
 
 def _campaign_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
     if inputs.files:
-        return read_records(spark, inputs.files, inputs.multi_line)
+        return delimited.read_records(spark, inputs.files)
     return packed_records(spread(load_files(spark, inputs, "campaign_csv")))
 
 
@@ -50,14 +52,39 @@ def _campaign_fault() -> Column:
 
 def csv_profile(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Take a first look at CSV files without a declared schema: their size and inferred types."""
-    return profile_columns(read_csv(spark, path, multi_line=multi_line))
+    return profile_columns(delimited.read_csv(spark, path, multi_line=multi_line))
+
+
+def csv_inferred_ingest(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Load CSV files without a schema into the typed table "records", and report its columns."""
+    texts = delimited.fields_by_position(_campaign_records(spark, Inputs.of(source)))
+    typed, report = infer_types(texts)
+    if typed.columns:
+        storable = typed.toDF(*delimited.storable_names(typed.columns))
+        _replace_table(output_folder(spark, output), "records", storable)
+    return report
+
+
+def news_csv_ingest(
+    spark: SparkSession, path: str, output: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Load a news export, one file of any size or a folder, with its times of publication.
+
+    The export has a line per article, unless its quoted fields may be ``multi_line``.
+    """
+    articles = delimited.read_headerless(spark, path, NEWS_EXPORT, multi_line)
+    typed = articles.withColumn("published_at", parse_time(F.col("published")))
+    return _replace_table(output_folder(spark, output), "news_articles", typed)
 
 
 def campaign_csv_ingest(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Load campaign CSV files into a typed table, and put invalid records in quarantine."""
-    fields = csv_fields(_campaign_records(spark, Inputs.of(source)), CAMPAIGN_FIELDS)
+    raw = _campaign_records(spark, Inputs.of(source)).where("not is_first")
+    fields = delimited.csv_fields(raw, CAMPAIGN_FIELDS)
     records = materialize(fields.withColumn("fault", _campaign_fault()))
     types = {
         "goal": finite(F.col("goal").try_cast("double")),

@@ -1,18 +1,17 @@
-"""CSV files with a header, in the common dialect: commas, doubled quotes, quoted line breaks."""
+"""CSV files in the common dialect: commas, doubled quotes, quoted line breaks."""
 
 import re
-import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import groupby, islice
-from operator import itemgetter
-from typing import NamedTuple
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections import Counter
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.operators.columns import conform, union_splits
-from foresift.sources.files import file_text, readable_paths, short_path
+from foresift.operators.inference import infer_types
+from foresift.session import as_scratch_table
+from foresift.sources.files import readable_paths, short_path
+from foresift.sources.records import scan_lines, scan_records
 
 # Spark's own defaults escape with a backslash and trim white space on writing.
 CSV_DIALECT = {
@@ -23,19 +22,10 @@ CSV_DIALECT = {
 # Headers of the raw exports that are SQL keywords, and the column names they get.
 HEADER_ALIASES = {"desc": "description", "default": "defaulted"}
 
-# A quote only opens a field if its closing quote ends one, so a stray quote costs one line.
-_FIELD = r'(?:"(?:[^"]++|"")*+"(?=,|\r?\n|(?![\s\S]))|(?:[^,\r\n]++|\r(?!\n))*+)'
-_RECORD = f"{_FIELD}(?:,{_FIELD})*+"
-# Within a part of a file, a quoted field may also run on into the next part.
-_FIELD_IN_PART = rf'(?:"(?:[^"]++|"")*+(?![\s\S])|{_FIELD})'
-_RECORD_IN_PART = f"{_FIELD_IN_PART}(?:,{_FIELD_IN_PART})*+"
-# From inside a quoted field, its closing quote and what ends the field there, if anything does.
-_CLOSING = r'(?:[^"]++|"")*+"(,|\r?\n)?'
-LINES_PER_PART = 10_000
-# A file without line feeds is all one first record, too long to collect for a look at its header.
+# A file without line feeds is all one first line, too long to collect for a look at its header.
 MAX_HEADER_CHARS = 1 << 20
-
-Batches = Iterator[pa.RecordBatch]
+_NAME = r'(?:[^",\r]+|"[^",\r]+")'
+_PLAIN_HEADER = re.compile(rf"({_NAME}(?:,{_NAME})*)\r?")
 
 
 def string_schema(columns: Sequence[str]) -> str:
@@ -56,16 +46,18 @@ def read_csv(
     first declared column is the key and must be there. Another that the files lack, and a value
     that does not fit its type, are null.
 
-    A large file is split across tasks. If quoted fields may be ``multi_line``, that takes a first
-    pass to find where its records start.
+    A large file is split across tasks. If quoted fields may be ``multi_line``, that takes a
+    shuffle to find where its records start.
     """
-    if multi_line:
-        table = _read_multi_line(spark, path, infer=schema is None)
+    names = _plain_header(spark, path) if multi_line else None
+    if names:
+        table = _checked_fields(scan_records(spark, [path]), names)
     else:
-        table = _reader(spark, infer=schema is None).csv(path)
+        options = {"header": True, "enforceSchema": False, "multiLine": multi_line, **CSV_DIALECT}
+        table = spark.read.options(**options).csv(path)
     table = table.withColumnsRenamed(dict(aliases or {}))
     if schema is None:
-        return table
+        return infer_types(as_scratch_table(table) if names else table)[0]
     typed = conform(table, schema)
     if typed.columns[0] not in table.columns:
         raise ValueError(f"The files at {path} have no column {typed.columns[0]}.")
@@ -81,195 +73,81 @@ def read_splits(
     )
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, each with a header."""
-    df.write.options(header=True, **CSV_DIALECT).csv(path)
-
-
-def packed_records(files: DataFrame) -> DataFrame:
-    """Cut files that are rows already into each ``record`` but headers and empty lines."""
-    records = F.array_remove(F.regexp_extract_all(file_text(), F.lit(_RECORD), 0), "")
-    numbered = files.select("file_path", F.posexplode(records).alias("place", "record"))
-    return numbered.where(F.col("place") > 0).drop("place")
-
-
-class _Cutter:
-    """Cuts successive parts of a split into records, starting inside a ``quoted`` field or not."""
-
-    def __init__(self, quoted: bool = False) -> None:
-        self.unfinished = '"' if quoted else ""
-
-    def cut(self, part: str) -> list[str]:
-        """Return the records that end in this part."""
-        records = list(filter(None, re.findall(_RECORD_IN_PART, self.unfinished + part)))
-        self.unfinished = records.pop() if records and records[-1].endswith("\n") else ""
-        return records
-
-    def records(self, parts: Iterable[str], runs_on: bool = False) -> Iterator[str]:
-        """Yield all records. If the last ``runs_on``, it alone ends in a line break."""
-        for part in parts:
-            yield from self.cut(part)
-        rest = [self.unfinished] if runs_on else re.findall(_RECORD, self.unfinished)
-        yield from filter(None, rest)
-
-
-class _Borders(NamedTuple):
-    """How a split lies in its file. ``origin`` is the split whose last record it continues."""
-
-    has_header: bool
-    origin: int | None = None
-    runs_on: bool = False
-
-
-def _scan_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.text(paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.make_valid_utf8("value").alias("line"),
-        F.expr("_metadata.file_block_length < _metadata.file_size").alias("is_split"),
-    )
-
+def read_headerless(
+    spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = False
+) -> DataFrame:
+    """Read a file of any size, or a folder, as text columns. Only empty lines are skipped."""
+    scan = scan_records if multi_line else scan_lines
+    return scan(spark, readable_paths(spark, path)).select(_fields(len(columns))).toDF(*columns)
 
-def _splits_of(batches: Batches, lines_per_part: int) -> Iterator[tuple[str, int, Iterator[str]]]:
-    """Yield the file and start of each split, and its text in parts of whole lines."""
 
-    def parts_of(lines: Iterator[str]) -> Iterator[str]:
-        while part := list(islice(lines, lines_per_part)):
-            yield "\n".join(part) + "\n"
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Read loose files of any size, hidden ones too, with the result of ``packed_records``."""
+    records = scan_records(spark, readable_paths(spark, folder))
+    return records.select(short_path(F.col("uri")).alias("file_path"), "record", "is_first")
 
-    rows = (row for batch in batches for row in zip(*batch.select([0, 1, 2]).to_pydict().values()))
-    for (uri, start), split in groupby(rows, itemgetter(0, 1)):
-        yield uri, start, parts_of(map(itemgetter(2), split))
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files, each with a header."""
+    df.write.options(header=True, **CSV_DIALECT).csv(path)
 
-def _find_borders(lines: DataFrame, lines_per_part: int) -> dict[tuple[str, int], _Borders]:
-    """Carry the quote state through the files of several splits, from one small row per split.
 
-    For either state at its start, a split reports whether a record has ``ended`` in it and whether
-    it ``ends_open``, inside quotes. Unless a later split ``closes`` that field, its quote is stray.
-    """
+def csv_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add to each raw ``record`` its ``columns`` as text, with empty fields null.
 
-    def summarize(batches: Batches) -> Batches:
-        for uri, start, parts in _splits_of(batches, lines_per_part):
-            cutters, ended, closes = [_Cutter(), _Cutter(quoted=True)], [False, False], None
-            for part in parts:
-                if closes is None and (closing := re.match(_CLOSING, part)):
-                    closes = bool(closing[1])
-                for quoted in (False, True) if closes else (False,):
-                    ended[quoted] |= bool(cutters[quoted].cut(part))
-            ends_open = [bool(cutter.unfinished) for cutter in cutters]
-            summary = {"uri": [uri], "start": [start], "ended": [ended], "ends_open": [ends_open]}
-            yield pa.record_batch(summary | {"closes": pa.array([closes], pa.bool_())})
-
-    schema = """
-        uri string, start bigint, ended array<boolean>, ends_open array<boolean>, closes boolean"""
-    summaries, borders = lines.where("is_split").mapInArrow(summarize, schema).collect(), {}
-    for uri, group in groupby(sorted(summaries, key=itemgetter(0, 1)), itemgetter(0)):
-        splits, closes_later = list(group), [False]
-        for split in reversed(splits[1:]):
-            closes_later.append(closes_later[-1] if split.closes is None else split.closes)
-        origin, header_due = None, True
-        for split in splits:
-            quoted = origin is not None
-            ended, ends_open = split.ended[quoted], split.ends_open[quoted]
-            runs_on = closes_later.pop() and ends_open
-            borders[uri, split.start] = _Borders(header_due, origin, runs_on)
-            if ended or (ends_open and not runs_on):
-                origin, header_due = None, False
-            if runs_on and origin is None:
-                origin = split.start
-    return borders
-
-
-def _cut_records(lines: DataFrame, multi_line: bool = True) -> DataFrame:
-    """Return the ``uri`` and ``record`` of all but headers, shuffling only those cut by a split."""
-    lines_per_part = LINES_PER_PART
-    known = _find_borders(lines, lines_per_part) if multi_line else {}
-
-    def pieces(start: int, borders: _Borders, parts: Iterator[str]) -> Iterator[tuple]:
-        """Yield whole records without an origin, and pieces of the others with theirs."""
-        if multi_line:
-            records = _Cutter(borders.origin is not None).records(parts, borders.runs_on)
-        else:
-            records = (line for part in parts for line in re.split(r"\r?\n", part) if line)
-        if borders.has_header:
-            next(records, None)
-        elif borders.origin is not None:
-            yield borders.origin, next(records).removeprefix('"')
-        for record in records:
-            yield start if record.endswith("\n") else None, record
-
-    def cut(batches: Batches) -> Batches:
-        for uri, start, parts in _splits_of(batches, lines_per_part):
-            found = pieces(start, known.get((uri, start), _Borders(start == 0)), parts)
-            while some := list(islice(found, lines_per_part)):
-                origins, records = zip(*some)
-                place = {"uri": [uri] * len(some), "start": [start] * len(some)}
-                content = {"origin": pa.array(origins, pa.int64()), "record": records}
-                yield pa.record_batch(place | content)
-
-    found = lines.mapInArrow(cut, "uri string, start bigint, origin bigint, record string")
-    whole = found.where(F.isnull("origin")).select("uri", "record")
-    if not any(borders.runs_on for borders in known.values()):
-        return whole
-    in_order = F.array_sort(F.collect_list(F.struct("start", "record")))
-    crossing = found.where(F.isnotnull("origin")).groupBy("uri", "origin")
-    joined = crossing.agg(F.array_join(in_order["record"], "").alias("record"))
-    return whole.unionByName(joined.drop("origin"))
-
-
-def read_records(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
-    """Read loose files of any size line by line, with the result of ``packed_records``.
-
-    A large file is split across tasks, also if quoted fields may be ``multi_line``.
+    ``ragged`` marks a record with too few or too many fields.
     """
-    records = _cut_records(_scan_lines(spark, readable_paths(spark, folder)), multi_line)
-    return records.select(short_path(F.col("uri")).alias("file_path"), "record")
-
-
-def _reader(spark: SparkSession, infer: bool = False) -> DataFrameReader:
-    return spark.read.options(header=True, enforceSchema=False, inferSchema=infer, **CSV_DIALECT)
+    options = {"columnNameOfCorruptRecord": "_ragged", **CSV_DIALECT}
+    fields = F.from_csv("record", string_schema([*columns, "_ragged"]), options)
+    # Unpacking by a generator keeps later filters from parsing a record once per field.
+    parsed = records.select("*", F.inline(F.array(fields)))
+    return parsed.withColumn("ragged", F.col("_ragged").isNotNull()).drop("_ragged")
 
 
-def _parse(header: str, records: DataFrame, infer: bool = False) -> DataFrame:
-    """Hand each ``record`` to Spark's CSV reader, without leaving the JVM."""
-    spark = records.sparkSession
-    # Unquoted, a record of spaces would be skipped as an empty line.
-    texts = records.select(F.regexp_replace("record", r"\A +\z", '"$0"'))
-    texts = spark.range(1, numPartitions=1).select(F.lit(header)).union(texts)
-    strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(_reader(spark, infer)._jreader.csv(strings), spark)
+def fields_by_position(records: DataFrame) -> DataFrame:
+    """Cut records into the text columns that the first file's header names, and store them.
 
+    Other files' headers are skipped unread. Surplus fields are dropped and absent ones are null.
+    """
+    stored = as_scratch_table(records)
+    header = stored.where("is_first").orderBy("file_path").limit(1)
+    n_commas = F.regexp_count(F.regexp_replace("record", '(?<![^,])("[^"]*")+', ""), F.lit(","))
+    if (first := header.select(n_commas).first()) is None:
+        return stored.select()
+    fields = _fields(first[0] + 1)
+    names = [name or "" for name in header.select(fields).first()]
+    return stored.where("not is_first").select(fields).toDF(*names)
 
-def _read_multi_line(spark: SparkSession, path: str, infer: bool) -> DataFrame:
-    """Read files split by split, if the first record of each names the table's columns.
 
-    The rest is left to Spark's reader of whole files: it refuses headers that differ, and knows
-    lines that end in a lone carriage return and columns that come from folder names.
-    """
-    names, lines = _reader(spark).csv(path, multiLine=True).columns, _scan_lines(spark, [path])
+def storable_names(names: Sequence[str]) -> list[str]:
+    """Add its position to a name that is empty or, ignoring case, not unique."""
+    uses = Counter(name.lower() for name in [*names, ""])
+    apart = [f"{name}_{n}" if uses[name.lower()] > 1 else name for n, name in enumerate(names, 1)]
+    return apart if apart == list(names) else storable_names(apart)
 
-    def first_records(batches: Batches) -> Batches:
-        for _, _, parts in _splits_of(batches, 1):
-            for header in islice(_Cutter().records(parts), 1):
-                yield pa.record_batch({"record": [header[:MAX_HEADER_CHARS]]})
 
-    headers = lines.where("split_start = 0").mapInArrow(first_records, "record string").distinct()
-    named = (_parse(header, headers.limit(0)).columns for [header] in headers.toLocalIterator())
-    if not names or any(columns != names for columns in named):
-        return _reader(spark, infer).csv(path, multiLine=True)
-    # Spark drops every record that equals the header, so it gets one that no file has.
-    header = ",".join(uuid.uuid4().hex for _ in names)
-    return _parse(header, _cut_records(lines), infer).toDF(*names)
+def _fields(n_fields: int) -> Column:
+    schema = string_schema([f"field_{place}" for place in range(n_fields)])
+    return F.inline(F.array(F.from_csv("record", schema, CSV_DIALECT)))
 
 
-def csv_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add to each raw ``record`` its ``columns`` as text, with empty fields null.
+def _plain_header(spark: SparkSession, path: str) -> list[str] | None:
+    """Return the names in the first line, unless the files need Spark's reader of whole files.
 
-    ``ragged`` marks a record with too few or too many fields.
+    That one knows odd and repeated names, lines that end in a lone carriage return, and columns
+    that come from folder names.
     """
-    options = {"columnNameOfCorruptRecord": "_ragged", **CSV_DIALECT}
-    fields = F.from_csv("record", string_schema([*columns, "_ragged"]), options)
-    # Unpacking by a generator keeps later filters from parsing a record once per field.
-    parsed = records.select("*", F.inline(F.array(fields)))
-    return parsed.withColumn("ragged", F.col("_ragged").isNotNull()).drop("_ragged")
+    lines = spark.read.text(path, lineSep="\n")
+    [line] = lines.select(F.left("value", F.lit(MAX_HEADER_CHARS))).first() or [""]
+    if len(lines.columns) > 1 or not (header := _PLAIN_HEADER.fullmatch(line)):
+        return None
+    names = header[1].replace('"', "").split(",")
+    return names if len(line) < MAX_HEADER_CHARS and storable_names(names) == names else None
+
+
+def _checked_fields(records: DataFrame, names: list[str]) -> DataFrame:
+    parsed = records.select("uri", "is_first", _fields(len(names)))
+    fields = parsed.columns[2:]
+    refusal = F.raise_error(F.concat(F.lit("The header differs from the others in "), "uri"))
+    is_header = F.when(F.array(*fields) == F.lit(names), True).otherwise(refusal)
+    return parsed.where(F.when(parsed.is_first, ~is_header).otherwise(True))[fields].toDF(*names)

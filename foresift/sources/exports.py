@@ -1,4 +1,4 @@
-"""Catalog and news exports: headerless delimited lines, and files that hold one JSON array."""
+"""Catalog exports: headerless delimited lines, and files that hold one JSON array."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,19 +15,14 @@ _ESCAPES = {"charToEscapeQuoteEscaping": "\N{REPLACEMENT CHARACTER}"}
 
 
 def read_delimited(
-    spark: SparkSession,
-    folder: str,
-    columns: Sequence[str],
-    separator: str,
-    multi_line: bool = False,
+    spark: SparkSession, folder: str, columns: Sequence[str], separator: str
 ) -> DataFrame:
     """Read delimited text as string columns, with the ``file_path`` and the time ``exported_at``.
 
     No header is skipped. Empty and missing fields are null and surplus ones are dropped. Inside a
-    quoted field, a backslash escapes a quote. Large files are split across tasks, unless quoted
-    fields may be ``multi_line``.
+    quoted field, a backslash escapes a quote. Large files are split across tasks.
     """
-    reader = spark.read.options(sep=separator, multiLine=multi_line, **_ESCAPES)
+    reader = spark.read.options(sep=separator, **_ESCAPES)
     lines = reader.csv(readable_paths(spark, folder), string_schema(columns))
     written = F.unix_seconds(F.col("_metadata.file_modification_time"))
     return lines.select(scanned_path(), *columns, epoch_to_utc(written).alias("exported_at"))

@@ -16,9 +16,10 @@ from foresift.plans import campaign_text, catalog, ingest
 from foresift.sources import delimited
 from foresift.sources.delimited import read_csv, write_csv
 from foresift.sources.inputs import Inputs, load_files, load_stop_words, load_table
+from foresift.sources.records import packed_records
 from foresift.sources.store import Store
 from tests import brute_force
-from tests.support import assert_rows, table_rows
+from tests.support import assert_rows, physical_plan, table_rows
 
 CAMPAIGN_HEADER = ",".join(ingest.CAMPAIGN_FIELDS)
 
@@ -57,11 +58,11 @@ def test_campaign_files_are_read_as_the_csv_module_reads_them(spark, sample_dir,
     assert Store(spark, f"{tmp_path}/quarantine").read().count() == n_invalid > 0
 
 
-@pytest.mark.parametrize("lines_per_part", [1, 100])
+@pytest.mark.parametrize("line_bits", [0, 7])
 def test_a_bad_record_spares_its_neighbours_and_reruns_add_nothing(
-    spark, folder, tmp_path, monkeypatch, lines_per_part
+    spark, folder, tmp_path, monkeypatch, line_bits
 ):
-    monkeypatch.setattr(delimited, "LINES_PER_PART", lines_per_part)
+    monkeypatch.setattr("foresift.sources.records.CHUNK_LINE_BITS", line_bits)
     rest = ",,,,,,,,,"
     records = [
         f'a,"x, ""y""\r\nz\\", NA ,1.5{rest}1',
@@ -85,8 +86,8 @@ def test_a_bad_record_spares_its_neighbours_and_reruns_add_nothing(
 
 def test_loose_files_give_the_records_of_packed_ones(spark, sample_dir, folder):
     texts = {path.split("/")[1]: text for path, text in packed_texts(sample_dir, "campaign_csv")}
-    packed = delimited.packed_records(load_files(spark, sample_dir, "campaign_csv"))
-    assert_rows(delimited.read_records(spark, folder(**texts))[["record"]], packed[["record"]])
+    packed = packed_records(load_files(spark, sample_dir, "campaign_csv")).drop("file_path")
+    assert_rows(delimited.read_records(spark, folder(**texts)).drop("file_path"), packed)
 
 
 def test_one_large_file_is_read_by_several_tasks(spark, folder):
@@ -96,7 +97,7 @@ def test_one_large_file_is_read_by_several_tasks(spark, folder):
     scans = [
         catalog.catalog_csv_scan(splitting, Inputs(files=files), ["id"]).where("id != 'id'"),
         read_csv(splitting, files, "id string", multi_line=False),
-        delimited.read_records(splitting, files, multi_line=False).toDF("file_path", "id"),
+        delimited.read_headerless(splitting, files, ["id"]).where("id != 'id'"),
     ]
     for scan in scans:
         ids, tasks = zip(*scan.select("id", F.spark_partition_id()).collect())
@@ -106,34 +107,44 @@ def test_one_large_file_is_read_by_several_tasks(spark, folder):
 def test_a_file_with_quoted_line_breaks_is_read_by_several_tasks(spark, folder):
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
+    splitting.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
     rows = [(n, 'a,"b"\n\n' * (700 if n == 7 else n % 4) + "c") for n in range(400)]
     csv.writer(text := io.StringIO()).writerows([("id", "note"), *rows])
     files = folder(export=text.getvalue())
-    fields = delimited.csv_fields(delimited.read_records(splitting, files), ["id", "note"])
-    for scan in (read_csv(splitting, files), fields.select(F.col("id").cast("int"), "note")):
+    records = delimited.read_records(splitting, files).where("not is_first")
+    fields = delimited.csv_fields(records, ["id", "note"]).select(F.col("id").cast("int"), "note")
+    declared = read_csv(splitting, files, "id int, note string")
+    assert_rows(declared.collect(), rows)
+    final_plan = physical_plan(declared).split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1 and not re.search("Python|Arrow", final_plan)
+    for scan in (read_csv(splitting, files), declared, fields):
         found = scan.select("*", F.spark_partition_id()).collect()
         assert sorted(row[:2] for row in found) == rows
         assert max(Counter(row[2] for row in found).values()) < len(rows) / 3
 
 
-def test_stray_quotes_mean_the_same_wherever_a_file_is_split(spark, folder):
+@pytest.mark.parametrize("split_bytes, line_bits, n_files", [(16, 8, 6), (1 << 28, 1, 300)])
+def test_stray_quotes_mean_the_same_wherever_a_file_is_split(
+    spark, folder, monkeypatch, split_bytes, line_bits, n_files
+):
+    monkeypatch.setattr("foresift.sources.records.CHUNK_LINE_BITS", line_bits)
     splitting = spark.newSession()
-    splitting.conf.set("spark.sql.files.maxPartitionBytes", 16)
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     # Made up for the test: random runs of the characters that matter to the format.
     marks = ['"', '""', ',"', '",', "\n", "\n", "\r\n", "ab"]
-    texts = {f"f{n}": "".join(random.Random(n).choices(marks, k=50)) for n in range(6)}
+    texts = {f"f{n}": "".join(random.Random(n).choices(marks, k=50)) for n in range(n_files)}
     texts["late"] = "\n" * 20 + '"' + "h\n" * 20 + '"\n"open\n' + "x\n" * 10
     files = [(f"in/{name}", text.encode()) for name, text in texts.items()]
     packed = spark.createDataFrame(files, "file_path string, file_bytes binary")
     loose = delimited.read_records(splitting, folder(**texts))
-    assert_rows(loose, delimited.packed_records(packed))
+    assert_rows(loose, packed_records(packed))
 
 
 def test_blank_and_header_like_records_stay_and_other_headers_are_refused(spark, folder):
     files = folder(a="id,x\n \nid,x\n#1,2,3\n", b="x,id\n1,2\n", c="id,x\r1,2\r")
     assert_rows(read_csv(spark, f"{files}/a"), [(" ", None), ("id", "x"), ("#1", "2")])
     assert_rows(read_csv(spark, f"{files}/c"), [(1, 2)])
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="header differs"):
         read_csv(spark, f"{files}/[ab]").collect()
 
 
@@ -209,7 +220,7 @@ def test_credit_files_with_different_columns(spark, folder):
     table = ingest.credit_csv_ingest(spark, Inputs(train=f"{files}/train", test=f"{files}/test"))
     expected = [("a", "train", 1, None, 1), ("b", "train", 0, 1e3, 0), ("c", "test", None, None, 0)]
     assert_rows(table.select("ids", "split", "label", "income", "bad_dates"), expected)
-    assert dict(read_csv(spark, f"{files}/test").dtypes)["other"] == "int"
+    assert dict(read_csv(spark, f"{files}/test").dtypes)["other"] == "bigint"
 
 
 def test_a_file_without_the_key_column_is_refused(spark, folder):
