@@ -60,7 +60,7 @@ class NearSearch:
 
     def links(self, prints: DataFrame) -> DataFrame:
         """List all near pairs as ``group_a`` < ``group_b``, with sizes and ``differing_bits``."""
-        return self._verify(pairs_within(self._buckets(prints)), prints)
+        return self._verify_within(pairs_within(self.buckets(prints)), prints)
 
     def components(self, prints: DataFrame) -> DataFrame:
         """Return the connected components of ``links``, without listing every link.
@@ -68,23 +68,19 @@ class NearSearch:
         Each fingerprint is first compared with one member of each of its buckets. That already
         connects a crowd of near copies, whose pairs then need no look.
         """
-        keys = self._buckets(prints)
+        keys = self.buckets(prints)
         figures = (F.count("*").alias("size"), F.min("member").alias("member_b"))
         shared = keys.groupBy("group").agg(*figures).where(F.col("size") > 1)
         members = materialize(join_skewed(keys, shared, ["group"], "size"))
         stars = members.where(F.col("member") != F.col("member_b"))
         ends = ("group_a", "group_b")
-        spokes = self._verify(stars.withColumnRenamed("member", "member_a"), prints)
+        spokes = self._verify_within(stars.withColumnRenamed("member", "member_a"), prints)
         known = connected_components(spokes, *ends)
         doubtful = _pairs_with_outsiders(members.where(F.col("size") > 2), known)
-        bridges = self._verify(doubtful, prints).select(*ends)
+        bridges = self._verify_within(doubtful, prints).select(*ends)
         return connected_components(bridges.union(known), *ends)
 
-    def _radius(self) -> int:
-        n_parts = math.ceil(self.grid.n_words / self.key_words)
-        return self.grid.bits_under(self.max_distance) // n_parts
-
-    def _buckets(self, prints: DataFrame) -> DataFrame:
+    def buckets(self, prints: DataFrame) -> DataFrame:
         """List every fingerprint's search keys as ``group``, with its own name as ``member``."""
         n_words = self.key_words
         masks = covering_masks(self._radius(), n_words)
@@ -98,14 +94,12 @@ class NearSearch:
             .toDF("group", "member")
         )
 
-    def _verify(self, candidates: DataFrame, prints: DataFrame) -> DataFrame:
-        """Keep the pairs of ``member_a`` and ``member_b`` that are near, once each, as links."""
-        ends = ("member_a", "member_b")
+    def verify(self, candidates: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Keep the pairs of a ``left`` and a ``right`` group that are near, once each, as links."""
         bits = differing_bits("fingerprint_a", "fingerprint_b", self.grid.n_words)
-        ordered = candidates.select(F.least(*ends), F.greatest(*ends)).toDF("group_a", "group_b")
-        pairs = compared = as_scratch_table(ordered.distinct())
+        pairs = compared = as_scratch_table(candidates.toDF("group_a", "group_b").distinct())
         # One image may be in a pair with every member of a crowd.
-        for side in ("a", "b"):
+        for side, prints in {"a": left, "b": right}.items():
             end = f"group_{side}"
             sized = pairs.groupBy(end).count().join(suffixed(prints, side), end)
             compared = join_skewed(compared, sized, [end], "count").drop("count")
@@ -113,6 +107,14 @@ class NearSearch:
             "group_a", "size_a", "group_b", "size_b", bits.alias("differing_bits")
         ).where(F.col("differing_bits") <= self.grid.bits_under(self.max_distance))
 
+    def _verify_within(self, candidates: DataFrame, prints: DataFrame) -> DataFrame:
+        ends = ("member_a", "member_b")
+        return self.verify(candidates.select(F.least(*ends), F.greatest(*ends)), prints, prints)
+
+    def _radius(self) -> int:
+        n_parts = math.ceil(self.grid.n_words / self.key_words)
+        return self.grid.bits_under(self.max_distance) // n_parts
+
 
 def _pairs_with_outsiders(members: DataFrame, components: DataFrame) -> DataFrame:
     """Pair the members of each bucket, except those that are both in its largest component."""

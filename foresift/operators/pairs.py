@@ -81,6 +81,23 @@ def pairs_within(rows: DataFrame) -> DataFrame:
     return _member_pairs(own.unionByName(later))
 
 
+def as_tiles(rows: DataFrame) -> DataFrame:
+    """Gather the ``member``s of each ``group`` into tiles, as ``pairs_between`` reads them."""
+    return _tiles(_with_tile(_with_estimated_sizes(rows)))
+
+
+def pairs_between(few: DataFrame, many: DataFrame) -> DataFrame:
+    """Pair each ``member_a`` of some tiles with each ``member_b`` of the same group in others.
+
+    If the first are small enough to broadcast, only the matching ones of the others are shuffled.
+    """
+    met = as_scratch_table(many.join(few.select("group"), "group", "left_semi"))
+    groups = suffixed(met.select("group", "size").distinct(), "b")
+    left_tiles = suffixed(few, "a").join(groups, F.col("group_a") == F.col("group_b"))
+    pairs = _meet_tiles(left_tiles, met, F.lit(0)).withColumn("member_a", F.explode("members_a"))
+    return pairs.select("member_a", F.explode("members_b").alias("member_b"))
+
+
 def pairs_across(members: DataFrame, links: DataFrame) -> DataFrame:
     """List each pair of members of two linked groups once, beside the link's columns.
 

@@ -6,11 +6,14 @@ hash's grid. From about 20 million different photos on, ``key_words=2`` makes se
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foresift.functions.times import valid_time
 from foresift.operators.duplicates import CopyGroups, distances_within
+from foresift.operators.image_index import ImageIndex
 from foresift.operators.images import Grid, colour_images, difference_hashes, gray_thumbnails
 from foresift.operators.joins import join_skewed
 from foresift.operators.near_search import NearSearch
@@ -20,11 +23,11 @@ from foresift.plans.catalog import current_values
 from foresift.session import materialize
 from foresift.sources.images import SIZE_COLUMNS, UNREADABLE, ImageFolder
 from foresift.sources.inputs import Source, load_table
-from foresift.sources.outputs import write_outputs
+from foresift.sources.outputs import output_folder, write_outputs
 
 KEY = "image_id"
 MAX_DISTANCE = 0.05
-CELLS = (30, 30)
+CELLS, COARSE_CELLS = (30, 30), (16, 20)
 
 
 def _hashes(spark: SparkSession, source: Source, *keep: str, grid: Grid = Grid()) -> DataFrame:
@@ -127,6 +130,45 @@ def approx_image_near_duplicates(
     return pairs.toDF("image_a", "image_b", "differing_bits")
 
 
+def _stored_index(photos: DataFrame, output: str | None, search: NearSearch) -> ImageIndex:
+    folder = output_folder(spark := photos.sparkSession, output)
+    write_outputs(spark, folder, ImageIndex.of(photos, KEY, search).tables())
+    return ImageIndex.load(spark, folder)
+
+
+def image_index_job(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    cells: Sequence[int] = CELLS,
+    max_distance: float = MAX_DISTANCE,
+    key_words: int = 1,
+) -> DataFrame:
+    """Store a fingerprint index of all photos with its grid, and list the distinct pictures."""
+    search = NearSearch(max_distance, grid=Grid(*cells), key_words=key_words)
+    index = _stored_index(load_table(spark, source, "product_images"), output, search)
+    return index.prints.select("group", "size").toDF("original_id", "group_size")
+
+
+def image_match_job(spark: SparkSession, source: Source, index: str) -> DataFrame:
+    """Find each photo's closest near duplicate in what ``image_index_job`` left in ``index``."""
+    return ImageIndex.load(spark, index).look_up(load_table(spark, source, "product_images"), KEY)
+
+
+def image_lookup_job(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    known_before: date = date(2018, 10, 25),
+    cells: Sequence[int] = COARSE_CELLS,
+) -> DataFrame:
+    """Store an index of the photos fetched before a day, and look all the others up in it."""
+    photos = load_table(spark, source, "product_images")
+    is_known = (valid_time(F.col("fetched_at")).cast("date") < known_before).eqNullSafe(True)
+    index = _stored_index(photos.where(is_known), output, NearSearch(grid=Grid(*cells)))
+    return index.look_up(photos.where(~is_known), KEY)
+
+
 def image_duplicate_groups(
     spark: SparkSession, source: Source, max_distance: float = MAX_DISTANCE, key_words: int = 1
 ) -> DataFrame:

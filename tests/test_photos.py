@@ -4,13 +4,16 @@ import hashlib
 import math
 from collections import defaultdict
 from dataclasses import replace
+from datetime import datetime
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from foresift.operators import components, duplicates, images, joins, near_search, pairs
+from foresift.operators.image_index import ImageIndex
 from foresift.plans import photos
+from foresift.sources.outputs import write_outputs
 from foresift.streaming.photos import stream_image_duplicates
 from tests import brute_force
 from tests.support import assert_rows, partition_sizes, table_rows
@@ -78,6 +81,44 @@ def test_near_duplicates(spark, data_dir, near):
     assert_rows(photos.image_near_duplicates(spark, data_dir), expected)
 
 
+def nearest_known(new, known, limit):
+    for key, bits in new.items():
+        distances = ((int((bits != other).sum()), name) for name, other in known.items())
+        matches = [match for match in distances if match[0] <= limit]
+        yield key, *min(matches, default=(None, None))[::-1], len(matches)
+
+
+def test_new_photos_are_looked_up_on_a_coarse_grid(spark, data_dir, colour):
+    known, new = {}, {}
+    for key, image in colour.items():
+        side = known if image["fetched_at"] < datetime(2018, 10, 25) else new
+        side[key] = brute_force.fingerprint(image["bgr"], (16, 20))
+    expected = list(nearest_known(new, known, limit=31))
+    assert_rows(photos.image_lookup_job(spark, data_dir), expected)
+
+
+def test_a_stored_index_serves_a_crowd_up_to_the_very_limit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pairs, "TILE_MEMBERS", 8)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 20)
+    generator = np.random.default_rng(3)
+    pictures = np.tile(generator.integers(256, size=(320, 3), dtype=np.uint8), (160, 1, 1))
+    for picture in pictures[10:]:
+        picture[generator.integers(320, size=generator.integers(25))] = 0
+    generator.shuffle(pictures)
+    schema = "id int, height int, width int, n_channels int, pixels binary"
+    known, new = (dict(enumerate(half.reshape(-1, 16, 20, 3))) for half in np.split(pictures, 2))
+    known_table, new_table = (
+        spark.createDataFrame([(n, 16, 20, 3, side[n].tobytes()) for n in side], schema)
+        for side in (known, new)
+    )
+    search = near_search.NearSearch(grid=images.Grid(16, 20))
+    write_outputs(spark, str(tmp_path), ImageIndex.of(known_table, "id", search).tables())
+    bits = [{n: brute_force.fingerprint(side[n], (16, 20)) for n in side} for side in (new, known)]
+    tighter, expected, looser = (list(nearest_known(*bits, limit)) for limit in (30, 31, 32))
+    assert tighter != expected != looser
+    assert_rows(ImageIndex.load(spark, str(tmp_path)).look_up(new_table, "id"), expected)
+
+
 def test_approximate_search_misses_little_and_invents_nothing(spark, data_dir, near):
     found = photos.approx_image_near_duplicates(spark, data_dir).collect()
     missed = set(near) - set(found)
