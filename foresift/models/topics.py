@@ -1,4 +1,4 @@
-"""Topics by latent Dirichlet allocation, described in words instead of term numbers."""
+"""Topics by latent Dirichlet allocation, over a vocabulary of words or over hashed terms."""
 
 import logging
 from dataclasses import dataclass
@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foresift.operators.bounded import local_table
-from foresift.operators.terms import CountVectors, count_vectorize_repeatably
+from foresift.operators.terms import (
+    DEFAULT_VOCABULARY_SIZE,
+    MAX_BUCKETS,
+    CountVectors,
+    count_vectorize_repeatably,
+    hashed_counts,
+)
 from foresift.session import materialize
 
 logger = logging.getLogger(__name__)
@@ -23,6 +29,16 @@ def _n_known_tokens() -> Column:
     return F.aggregate(F.unwrap_udt("counts")["values"], F.lit(0.0), lambda total, n: total + n)
 
 
+def _with_mixtures(documents: DataFrame, lda: LDAModel | None) -> DataFrame:
+    mixture = F.lit(None).cast("array<double>")
+    if lda:
+        documents = lda.transform(documents)
+        mixture = F.when(_n_known_tokens() > 0, vector_to_array(F.col("topicDistribution")))
+    main = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")
+    mixed = documents.withColumn("mixture", mixture).withColumn("main_topic", main)
+    return mixed.drop("topicDistribution")
+
+
 @dataclass(frozen=True)
 class TopicModel:
     """Topics with the corpus they were fitted on. A corpus without tokens has no ``lda``."""
@@ -51,13 +67,7 @@ class TopicModel:
 
     def mixtures(self) -> DataFrame:
         """Add each document's ``mixture`` and zero-based ``main_topic``; null without tokens."""
-        documents, mixture = self.corpus.documents, F.lit(None).cast("array<double>")
-        if self.lda:
-            documents = self.lda.transform(documents)
-            mixture = F.when(_n_known_tokens() > 0, vector_to_array(F.col("topicDistribution")))
-        main = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")
-        mixed = documents.withColumn("mixture", mixture).withColumn("main_topic", main)
-        return mixed.drop("topicDistribution")
+        return _with_mixtures(self.corpus.documents, self.lda)
 
     def quality(self) -> DataFrame:
         """Bound the corpus's ``log_likelihood`` from below, and ``log_perplexity`` from above."""
@@ -81,29 +91,52 @@ def _has_collapsed(lda: LDAModel) -> bool:
     return masses.max() > COLLAPSED_SHARE * masses.sum()
 
 
-def fit_topics(
-    documents: DataFrame,
-    tokens: str,
-    n_topics: int = 10,
-    iterations: int = 5,
-    max_terms: int | None = None,
-    seed: int = 1,
-) -> TopicModel:
-    """Fit topics on all terms, or the ``max_terms`` most frequent; each iteration reads every row.
+def _fit_lda(counted: DataFrame, n_topics: int, iterations: int, seed: int) -> LDAModel:
+    """Fit on the vectors ``counts``; each iteration reads every row.
 
     After an unlucky start one topic swallows all others for good, and the fit starts over.
     """
-    corpus = count_vectorize_repeatably(materialize(documents), tokens, max_terms)
-    if not corpus.terms:
-        return TopicModel(corpus, None)
     # MLlib's defaults take tiny steps on 5% samples and would hardly leave the random start.
     estimator = LDA(
         featuresCol="counts", k=n_topics, maxIter=iterations, subsamplingRate=1, learningOffset=1
     )
     for start in range(MAX_STARTS):
-        lda = estimator.setSeed(seed + start).fit(corpus.documents)
+        lda = estimator.setSeed(seed + start).fit(counted)
         if not _has_collapsed(lda):
             break
     else:
         logger.warning("One topic swallowed the others in all %d starts of the fit.", MAX_STARTS)
+    return lda
+
+
+def fit_topics(
+    documents: DataFrame,
+    tokens: str,
+    n_topics: int = 10,
+    iterations: int = 5,
+    max_terms: int = DEFAULT_VOCABULARY_SIZE,
+    seed: int = 1,
+) -> TopicModel:
+    """Fit topics that can be described in words, on the ``max_terms`` most frequent ones."""
+    corpus = count_vectorize_repeatably(materialize(documents), tokens, max_terms)
+    lda = _fit_lda(corpus.documents, n_topics, iterations, seed) if corpus.terms else None
     return TopicModel(corpus, lda)
+
+
+def hashed_topic_mixtures(
+    documents: DataFrame,
+    tokens: str,
+    n_topics: int = 10,
+    iterations: int = 5,
+    max_buckets: int = MAX_BUCKETS,
+    seed: int = 1,
+) -> DataFrame:
+    """Add the columns of ``TopicModel.mixtures``, from topics over hashed terms.
+
+    Every token counts however many terms there are, and no task or driver holds them: the model
+    has at most ``max_buckets`` weights per topic. Such topics cannot be described in words.
+    """
+    counted = hashed_counts(materialize(documents), tokens, max_buckets)
+    is_blank = counted.where(F.size(tokens) > 0).isEmpty()
+    lda = None if is_blank else _fit_lda(counted, n_topics, iterations, seed)
+    return _with_mixtures(counted, lda)

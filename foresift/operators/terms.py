@@ -14,6 +14,7 @@ from foresift.operators.ranking import number_rows, top_k
 from foresift.session import materialize
 
 DEFAULT_VOCABULARY_SIZE = 1 << 18
+MAX_BUCKETS, BUCKETS_PER_TERM = 1 << 20, 2
 
 
 def term_counts(documents: DataFrame, key: str, tokens: str) -> DataFrame:
@@ -115,21 +116,32 @@ def count_vectorize(
 
 
 def count_vectorize_repeatably(
-    documents: DataFrame, tokens: str, max_terms: int | None = None
+    documents: DataFrame, tokens: str, max_terms: int = DEFAULT_VOCABULARY_SIZE
 ) -> CountVectors:
-    """Count all terms, or the most frequent ones, under indices that are the same on every run.
+    """Count the ``max_terms`` most frequent terms, under indices that are the same on every run.
 
     MLlib numbers equally frequent terms in the order that its tasks finish, which would undo a
     model's seed. Here it learns from a single list of the chosen terms.
     """
     totals = documents.select(F.explode(tokens).alias("term")).groupBy("term").count()
-    chosen = totals if max_terms is None else top_k(totals, "count", max_terms, ties=["term"])
+    chosen = top_k(totals, "count", max_terms, ties=["term"])
     listed = materialize(chosen.agg(F.sort_array(F.collect_list("term")).alias(tokens)))
     n_terms = listed.select(F.size(tokens)).first()[0]
     learned = count_vectorize(listed, tokens, max(n_terms, 1))
     return replace(learned, documents=learned.vectorizer.transform(documents))
 
 
+def hashed_counts(documents: DataFrame, tokens: str, max_buckets: int = MAX_BUCKETS) -> DataFrame:
+    """Add the vector ``counts`` over hashed terms. Every token counts, and no vocabulary is kept.
+
+    Empty buckets cost a model as much as full ones, so a sketch of the terms says how many to use.
+    """
+    terms = documents.select(F.explode(tokens).alias("term"))
+    wanted = 1 + BUCKETS_PER_TERM * terms.agg(F.approx_count_distinct("term")).first()[0]
+    hashing = HashingTF(inputCol=tokens, outputCol="counts", numFeatures=min(wanted, max_buckets))
+    return hashing.transform(documents)
+
+
 def tf_idf(documents: DataFrame, key: str, tokens: str) -> DataFrame:
     """Return ``tf``, ``df`` and ``weight`` = tf × ln((N + 1) / (df + 1)) per document and term.
 

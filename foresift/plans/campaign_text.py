@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foresift.functions.numbers import flag
 from foresift.functions.tokens import words
-from foresift.models.topics import fit_topics
+from foresift.models.topics import hashed_topic_mixtures
 from foresift.operators.ranking import sort_by_count, top_k
 from foresift.operators.sampling import sample_fraction
 from foresift.operators.terms import document_term_matrix, prune_vocabulary, vocabulary
@@ -135,7 +135,7 @@ def campaign_topic_flags(spark: SparkSession, source: Source, n_topics: int = 7)
     """Learn topics from the descriptions, and flag each campaign's main one for use in models."""
     campaigns = spread(load_table(spark, source, "campaigns").select(KEY, "description"))
     kept = remove_stop_words(campaigns, words(F.col("description")), load_stop_words(spark, source))
-    mixtures = fit_topics(kept.drop("description"), "tokens", n_topics).mixtures()
+    mixtures = hashed_topic_mixtures(kept.drop("description"), "tokens", n_topics)
     main = F.col("main_topic")
     return mixtures.select(
         KEY,

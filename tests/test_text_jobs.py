@@ -11,7 +11,7 @@ from pyspark.ml.feature import HashingTF
 from foresift.functions.stemming import stem
 from foresift.models import embeddings
 from foresift.models.embeddings import fit_word_vectors
-from foresift.models.topics import fit_topics
+from foresift.models.topics import fit_topics, hashed_topic_mixtures
 from foresift.plans import campaign_text, catalog, news
 from tests import brute_force
 from tests.support import assert_rows, table_rows, word_list
@@ -201,10 +201,22 @@ def test_every_rare_word_has_its_own_vector_or_the_fit_is_refused(spark, monkeyp
         fit_word_vectors(df, "tokens")
 
 
-def test_topics_keep_a_vocabulary_beyond_the_usual_size(spark):
+def test_hashed_topics_count_every_token_beyond_the_usual_vocabulary(spark):
     terms = "transform(sequence(id * 100, id * 100 + 99), n -> string(n)) as tokens"
-    model = fit_topics(spark.range(2_700).selectExpr(terms), "tokens", n_topics=2, iterations=1)
-    assert len(model.corpus.terms) == 270_000
+    documents = spark.range(2_700).selectExpr(terms)
+    rows = hashed_topic_mixtures(documents, "tokens", 2, iterations=1, max_buckets=500).collect()
+    assert {(row.counts.size, row.counts.values.sum()) for row in rows} == {(500, 100)}
+    assert len(rows) == 2_700 and all(sum(row.mixture) == pytest.approx(1) for row in rows)
+
+
+def test_hashed_topics_part_two_themes_and_leave_blank_documents_without(spark):
+    words = "transform(sequence(1, 30), n -> concat(id % 2, '-', hash(id, n) & 15)) as tokens"
+    documents = spark.range(200).selectExpr("id % 2 as theme", words)
+    mixed = hashed_topic_mixtures(documents, "tokens", n_topics=2)
+    found = mixed.select("theme", "main_topic").distinct().collect()
+    assert sorted(topic for _, topic in found) == [0, 1]
+    blank = spark.range(1).selectExpr("cast(array() as array<string>) as tokens")
+    assert hashed_topic_mixtures(blank, "tokens").first().main_topic is None
 
 
 def test_frequent_words_are_within_the_stated_error(spark, data_dir):
