@@ -13,7 +13,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -21,6 +21,8 @@ from foresift.operators.ranking import RANGE, with_ranges
 
 RANGES_PER_PIECE = 16
 MACD_COLUMNS = ("macd", "signal", "histogram")
+# All that MACD remembers of a series: the number of prices, and the level of each average.
+MACD_STATE = "struct<n bigint, fast double, slow double, signal double>"
 
 
 def time_slice(df: DataFrame, time: str, start: date, end: date | None = None) -> DataFrame:
@@ -99,6 +101,10 @@ class MacdSettings:
     signal: int = 9
     percent: bool = True
 
+    def line(self, fast: np.ndarray, slow: np.ndarray) -> np.ndarray:
+        """Return the MACD line from the levels of both averages."""
+        return 100 * (fast / slow - 1) if self.percent else fast - slow
+
     @property
     def memory(self) -> int:
         """The number of rows after which a price's weight is exactly zero in double precision."""
@@ -109,13 +115,12 @@ class MacdSettings:
 
 class _RunningMacd:
     def __init__(self, settings: MacdSettings) -> None:
-        self.percent = settings.percent
+        self.line = settings.line
         self.fast, self.slow = RunningEma(settings.fast), RunningEma(settings.slow)
         self.signal = RunningEma(settings.signal)
 
     def extend(self, prices: np.ndarray) -> np.ndarray:
-        fast, slow = self.fast.extend(prices), self.slow.extend(prices)
-        line = 100 * (fast / slow - 1) if self.percent else fast - slow
+        line = self.line(self.fast.extend(prices), self.slow.extend(prices))
         signal = self.signal.extend(line)
         return np.stack([line, signal, line - signal])
 
@@ -157,6 +162,56 @@ def macd(
     return _own_rows(computed).drop("_first")
 
 
+def _ema_levels(values: np.ndarray, span: int, n_seen: int, level: float) -> np.ndarray:
+    """Continue an average from its ``level``, which comes first. Up to ``span`` it is the mean."""
+    head, tail = np.split(values, [max(span - n_seen, 0)])
+    origin = level if n_seen or not len(head) else head[0]
+    counts = n_seen + 1 + np.arange(len(head))
+    means = np.append(level, origin + (head - origin).cumsum() / counts)
+    smoothed = pd.Series(np.append(means[-1], tail)).ewm(span=span, adjust=False).mean()
+    return np.append(means, smoothed[1:])
+
+
+def resume_macd(
+    df: DataFrame, key: str, order: str, price: Column, settings: MacdSettings = MacdSettings()
+) -> DataFrame:
+    """Add ``macd`` and ``signal`` to the last rows of short series, without their earlier rows.
+
+    A row's ``state`` is the ``MACD_STATE`` before it. A series resumes from its first state that
+    is not null, or else starts afresh, and all its rows get theirs anew. A row without a ``price``
+    changes nothing, and one with a null ``order`` comes last.
+    """
+    n_silent = max(settings.fast, settings.slow) - 1
+
+    def resume(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(order)
+        known = rows["state"].drop_null()
+        n, fast, slow, signal = known[0].as_py().values() if len(known) else (0, 0.0, 0.0, 0.0)
+        prices = rows["_price"].drop_null().to_numpy()
+        counts = n + np.arange(len(prices) + 1)
+        fast = _ema_levels(prices, settings.fast, n, fast)
+        slow = _ema_levels(prices, settings.slow, n, slow)
+        first = min(max(n_silent - n, 0), len(prices)) + 1
+        line = np.append(np.full(first, np.nan), settings.line(fast[first:], slow[first:]))
+        signal = _ema_levels(line[first:], settings.signal, max(n - n_silent, 0), signal)
+        signal = np.pad(signal, (first - 1, 0), "edge")
+
+        is_priced = rows["_price"].is_valid().to_numpy()
+        after = is_priced.cumsum()
+        levels = [values[after - is_priced] for values in (counts, fast, slow, signal)]
+        has_signal = is_priced & (counts[after] >= n_silent + settings.signal)
+        results = {
+            "state": pa.StructArray.from_arrays(levels, fields=list(known.type)),
+            "macd": pa.array(np.where(is_priced, line[after], np.nan), from_pandas=True),
+            "signal": pa.array(np.where(has_signal, signal[after], np.nan), from_pandas=True),
+        }
+        return pa.table({name: rows[name] for name in columns} | results)
+
+    columns, added = df.columns, [StructField(name, DoubleType()) for name in MACD_COLUMNS[:2]]
+    series = df.withColumn("_price", price).groupBy(key)
+    return series.applyInArrow(resume, StructType(df.schema.toNullable().fields + added))
+
+
 def bollinger_bands(
     df: DataFrame,
     key: str,

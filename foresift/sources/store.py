@@ -8,7 +8,7 @@ No file is changed or deleted. There must be only one writer at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,7 @@ class _Manifest:
     key: Sequence[str] = ()
     order: Sequence[str] = ()
     reverse: bool = False
+    sorted_by: Sequence[str] = ()
     runs: Sequence[tuple[int, int]] = ()
     last_batch: int = -1
 
@@ -52,22 +53,26 @@ class Store:
         key: Sequence[str] = (),
         order: Sequence[str] = (),
         reverse: bool = False,
+        sorted_by: Sequence[str] = (),
     ) -> None:
         """Start an empty table, unless there is one already.
 
         With a ``key``, the table holds one whole row for each: the greatest in ``order``, or with
-        ``reverse`` the least.
+        ``reverse`` the least. Files are ``sorted_by`` some columns, so filters on these skip pages.
         """
         if not self.exists():
-            self._publish(_Manifest(schema.jsonValue(), key, order, reverse), version=0)
+            self._publish(_Manifest(schema.jsonValue(), key, order, reverse, sorted_by), version=0)
 
     def folders(self) -> list[str]:
         """List the folders of Parquet files that the current rows are read from."""
         return self._folders(self._manifest())
 
-    def read(self) -> DataFrame:
-        """Read the current rows."""
-        return self._read(self._manifest())
+    def read(self, keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Read the current rows, or those of the ``keys`` that a function keeps.
+
+        It narrows the scan itself, so the rows of other keys are never shuffled.
+        """
+        return self._read(self._manifest(), keys)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table without a key."""
@@ -113,14 +118,16 @@ class Store:
     def _folders(self, manifest: _Manifest) -> list[str]:
         return [f"{self.path}/versions/{version}" for version, _ in manifest.runs]
 
-    def _read(self, manifest: _Manifest) -> DataFrame:
+    def _read(self, manifest: _Manifest, keys: Callable | None = None) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
         rows = reader.parquet(*self._folders(manifest))
+        rows = keys(rows) if keys else rows
         return manifest.resolve(rows) if len(manifest.runs) > 1 else rows
 
     def _add_run(self, rows: DataFrame, others: _Manifest) -> _Manifest:
         version = max(map(int, self._folder("versions").names()), default=0) + 1
-        rows.write.parquet(f"{self.path}/versions/{version}")
+        in_order = rows.sortWithinPartitions(*others.sorted_by) if others.sorted_by else rows
+        in_order.write.parquet(f"{self.path}/versions/{version}")
         size = self._folder(f"versions/{version}").size()
         manifest = replace(others, runs=[*others.runs, (version, size)])
         self._publish(manifest, version)

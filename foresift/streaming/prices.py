@@ -1,19 +1,23 @@
 """Keeping quotes and indicators current under late, repeated and corrected deliveries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foresift.operators.ranking import latest_per_key
-from foresift.operators.series import macd
+from foresift.operators.bounded import broadcast_if_small
+from foresift.operators.series import MACD_STATE, resume_macd
 from foresift.plans.prices import BAR_KEY, QUOTE_ORDER, is_usable, usable_quotes
+from foresift.session import materialize
 from foresift.sources.inputs import Source
+from foresift.sources.store import Store
 from foresift.streaming.feed import Feed
 
 CLOSE_COLUMNS = (*BAR_KEY, "close_price", "received_at")
-INDICATOR_SCHEMA = """
+INDICATOR_SCHEMA = f"""
     symbol string, bar_date date, close_price double, received_at timestamp_ntz,
-    macd double, signal double, revision bigint"""
+    state {MACD_STATE}, macd double, signal double, revision bigint"""
 
 
 def stream_latest_quotes(
@@ -33,33 +37,53 @@ def stream_latest_quotes(
     return store.read()
 
 
-def _revised_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Recompute each delivered symbol, and return its rows from the earliest delivered day on.
+def _stored_tails(store: Store, changed: DataFrame) -> DataFrame:
+    """Read each changed symbol's rows from the day ``since`` on, and its head."""
+    n_symbols, earliest = changed.agg(F.count("*"), F.unix_date(F.min("since"))).first()
+
+    def tails(rows: DataFrame) -> DataFrame:
+        def from_day(day: Column) -> Column:
+            return rows.bar_date.isNull() | (rows.bar_date >= day)
+
+        recent = rows.where(from_day(F.date_from_unix_date(F.lit(earliest))))
+        wanted = (rows.symbol == changed.symbol) & from_day(changed.since)
+        return recent.join(broadcast_if_small(changed, n_symbols), wanted, "left_semi")
+
+    return store.read(tails)
+
+
+def _revised_rows(store: Store, batch: DataFrame) -> DataFrame:
+    """Resume each delivered symbol at its earliest delivered day, and return its rows from there.
 
-    Bars without a usable close stay, without indicators, so that a late copy of what they
-    corrected cannot come back.
+    Every stored row has the state before it, and a symbol's *head*, a row without a date, has the
+    state after them all. So a bar that arrives in order needs the head alone. Bars without a usable
+    close stay, without indicators, so that a late copy of what they corrected cannot come back.
     """
-    changed = batch.groupBy("symbol").agg(F.min("bar_date").alias("since"))
-    history = stored.join(changed, "symbol", "left_semi").select(*CLOSE_COLUMNS)
-    current = latest_per_key(history.unionByName(batch), BAR_KEY, ["received_at"])
-    usable = is_usable("close_price")
-    computed = macd(current.where(usable), "symbol", ["bar_date"], "close_price", long_series=False)
-    rows = computed.drop("histogram").unionByName(current.where(~usable), allowMissingColumns=True)
-    return rows.join(changed, "symbol").where(F.col("bar_date") >= F.col("since")).drop("since")
+    changed = materialize(batch.groupBy("symbol").agg(F.min("bar_date").alias("since")))
+    parts = [_stored_tails(store, changed), batch, changed.select("symbol")]
+    latest = F.max(F.struct("received_at", "close_price")).alias("latest")
+    current = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy(BAR_KEY)
+        .agg(latest, F.max("state").alias("state"))
+        .select(*BAR_KEY, "latest.close_price", "latest.received_at", "state")
+    )
+    close = F.when(is_usable("close_price"), F.col("close_price"))
+    return resume_macd(current, "symbol", "bar_date", close)
 
 
 def stream_price_macd(
     spark: SparkSession, source: Source, output: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Keep every symbol's MACD current, writing only the rows that a delivery affects."""
+    """Keep every symbol's MACD current, reading and writing only the rows a delivery affects."""
     feed = Feed(spark, output)
-    bars = feed.arrivals("price_bars", inbox, source).select(*CLOSE_COLUMNS)
-    store = feed.store("macd")
-    store.create(StructType.fromDDL(INDICATOR_SCHEMA), BAR_KEY, ["revision"])
+    bars = feed.arrivals("price_bars", inbox, source).select(*CLOSE_COLUMNS).dropna(subset=BAR_KEY)
+    store, schema = feed.store("macd"), StructType.fromDDL(INDICATOR_SCHEMA)
+    store.create(schema, BAR_KEY, ["revision"], sorted_by=["bar_date"])
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        revised = _revised_rows(store.read(), batch)
+        revised = _revised_rows(store, batch)
         store.upsert(revised.withColumn("revision", F.lit(batch_id).cast("bigint")))
 
     feed.drain(bars.writeStream.foreachBatch(revise))
-    return store.read().where(is_usable("close_price")).drop("received_at", "revision")
+    return store.read().where(is_usable("close_price")).drop("received_at", "state", "revision")

@@ -11,6 +11,7 @@ from foresift.sources.deliveries import as_deliveries
 from foresift.sources.filesystem import Folder
 from foresift.sources.inputs import load_table
 from foresift.sources.store import Store
+from foresift.streaming import prices
 from foresift.streaming.campaigns import stream_campaign_scoring, stream_word_counts
 from foresift.streaming.photos import stream_image_duplicates
 from foresift.streaming.prices import stream_latest_quotes, stream_price_macd
@@ -123,3 +124,26 @@ def test_a_withdrawn_bar_does_not_return_when_it_arrives_late(spark, sample_dir,
     kept = bars[:3] + bars[4:]
     lines = brute_force.macd([bar[2] for bar in kept])
     assert_rows(table, [bar[:3] + line[:2] for bar, line in zip(kept, lines)])
+
+
+def test_macd_resumes_from_stored_state_without_the_earlier_bars(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    days, noon = [date(2016, 1, 1) + timedelta(n) for n in range(400)], datetime(2017, 6, 1, 12)
+    bars = [("S", day, 10.0 + n * n % 7, noon) for n, day in enumerate(days)]
+    other = [("T", *bar[1:]) for bar in bars]
+    schema = "symbol string, bar_date date, close_price double, received_at timestamp_ntz"
+    n_read, stored_tails = [], prices._stored_tails
+
+    def counting(*arguments):
+        n_read.append((tails := stored_tails(*arguments)).count())
+        assert not n_read[-1] or "Or(IsNull(bar_date),GreaterThanOrEqual" in physical_plan(tails)
+        return tails
+
+    monkeypatch.setattr(prices, "_stored_tails", counting)
+    for delivery in (bars[:28] + other, bars[28:395] + bars[396:], [bars[395]]):
+        spark.createDataFrame(delivery, schema).write.mode("append").parquet(f"{tmp_path}/inbox")
+        table = stream_price_macd(spark, sample_dir, f"{tmp_path}/out", f"{tmp_path}/inbox")
+    assert n_read == [0, 1, 5]
+    lines = brute_force.macd([bar[2] for bar in bars]) * 2
+    assert_rows(table, [bar[:3] + line[:2] for bar, line in zip(bars + other, lines)])
