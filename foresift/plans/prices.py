@@ -7,10 +7,11 @@ last. Quotes can be repeated too, and are *usable* if their price is finite and
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foresift.functions.numbers import finite
+from foresift.functions.times import valid_time
 from foresift.operators.bounded import local_table
 from foresift.operators.columns import map_columns
 from foresift.operators.ranking import last_n, latest_per_key
@@ -109,6 +110,29 @@ def latest_fx_quotes(
     return found.select(*requests.columns, "quote_id", "quoted_at", "price")
 
 
+def fx_daily_bars_job(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Roll the quotes up into stored daily bars, with the change from each pair's previous close.
+
+    A late quote belongs to the day it was quoted. Days without a usable quote have no bar.
+    """
+    quotes = usable_quotes(load_table(spark, source, "fx_quotes")).distinct()
+    dated = quotes.withColumn("bar_date", valid_time(F.col("quoted_at")).cast("date")).dropna()
+    bars = dated.groupBy(BAR_KEY).agg(
+        F.min_by("price", F.struct(*QUOTE_ORDER)).alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max_by("price", F.struct(*QUOTE_ORDER)).alias("close_price"),
+        F.count("*").alias("n_quotes"),
+    )
+    # However many quotes a pair has, this window holds one row per day.
+    previous = F.lag("close_price").over(Window.partitionBy("symbol").orderBy("bar_date"))
+    change = F.col("close_price") - previous
+    changes = {"price_change": change, "percent_change": 100 * (change / previous)}
+    store = Store(spark, f"{output_folder(spark, output)}/fx_daily_bars")
+    store.replace(bars.withColumns(changes))
+    return store.read()
+
+
 def quote_macd(spark: SparkSession, source: Source) -> DataFrame:
     """Compute MACD over each currency pair's whole history, however long that is."""
     return macd(_quote_history(spark, source), "symbol", QUOTE_ORDER, "price")
