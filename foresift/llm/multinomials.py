@@ -1,15 +1,22 @@
 """Counting the hashed n-grams of a whole corpus by class, as multinomial models need them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from foresift.llm.texts import Batches, Texts, use_small_batches, utf8
 
-CELLS_PER_ROW = 4_096
+CELLS_PER_ROW = 8_192
+BLOCK_FIELDS = "first bigint, cells array<bigint>"
+
+
+def _add_blocks(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = 0
+    for batch in blocks:
+        total += batch["cells"].flatten().to_numpy().reshape(len(batch), -1).sum(axis=0)
+    yield pa.record_batch({"first": batch["first"][:1], "cells": [total]})
 
 
 def count_by_class(
@@ -17,12 +24,13 @@ def count_by_class(
     text: str,
     class_no: Column,
     shape: tuple[int, int],
-    hits: Callable[[Texts], tuple[np.ndarray, np.ndarray]],
+    hits: Callable[[Texts], tuple[np.ndarray, np.ndarray | None]],
 ) -> np.ndarray:
     """Count how often each class's texts hit each bucket, in a matrix of the given ``shape``.
 
-    ``hits`` lists the buckets of some texts, and how often each is hit. Every task sums its own
-    texts first, so neither the shuffle nor the result depends on how many documents a class has.
+    ``hits`` lists the buckets of some texts, and how often each is hit, by default once. Every
+    task sums its own texts first and sends on blocks of cells, so neither the shuffle nor the
+    result depends on how many documents a class has.
     """
 
     def count(batches: Batches) -> Batches:
@@ -39,13 +47,12 @@ def count_by_class(
     use_small_batches(docs.sparkSession)
     sums = (
         docs.select(class_no.alias("class_no"), utf8(text).alias("text"))
-        .mapInArrow(count, "first bigint, cells array<bigint>")
-        .select("first", F.posexplode("cells").alias("place", "n"))
-        .where(F.col("n") > 0)
-        .groupBy((F.col("first") + F.col("place")).alias("cell"))
-        .agg(F.sum("n").alias("n"))
+        .mapInArrow(count, BLOCK_FIELDS)
+        .groupBy("first")
+        .applyInArrow(_add_blocks, BLOCK_FIELDS)
         .toArrow()
     )
     totals = np.zeros(shape, np.int64)
-    totals.put(sums["cell"].to_numpy(), sums["n"].to_numpy())
+    for first, cells in zip(sums["first"].to_pylist(), sums["cells"]):
+        totals.ravel()[first : first + len(cells)] = cells.values
     return totals

@@ -11,12 +11,13 @@ from foresift.llm.filter_audit import audit_filters, common_filters, measure_for
 from foresift.llm.jaccard import JaccardJoin
 from foresift.llm.language import fit_languages, identify_languages
 from foresift.llm.licenses import scan_licenses
+from foresift.llm.likeness import fit_likeness
 from foresift.llm.main_text import extract_main_text
 from foresift.llm.mixing import cyclic_weights, measure_documents, mix_sources
 from foresift.llm.neighbours import nearest_neighbours
 from foresift.llm.packing import pack_pieces
 from foresift.llm.personal_data import RECOGNIZERS, find_personal_data
-from foresift.llm.quality import fit_likeness, judge_quality
+from foresift.llm.quality import judge_quality
 from foresift.llm.repeats import remove_repeats
 from foresift.llm.simhash import group_near_duplicates
 from foresift.llm.tables import SOURCE_WEIGHTS, read_table, trusted_ids
@@ -90,7 +91,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     judged = judge_quality(docs, fit_likeness(docs, trusted_ids(spark, data_dir)))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *measures, "base_failed", "kept", "log_ratio")
+    return judged.select("doc_id", *measures, "base_failed", "kept", "log_ratio", "threshold")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
