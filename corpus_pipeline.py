@@ -9,10 +9,11 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foresift.llm.likeness import fit_likeness
 from foresift.llm.mixing import cyclic_weights, measure_documents, mix_sources, repeat_rows
 from foresift.llm.packing import pack_pieces
 from foresift.llm.personal_data import mask_personal_data
-from foresift.llm.quality import fit_likeness, judge_quality
+from foresift.llm.quality import judge_quality
 from foresift.llm.simhash import drop_near_duplicates
 from foresift.llm.tables import SOURCE_WEIGHTS, read_table, trusted_ids
 from foresift.llm.tokenizing import tokenize_in_pieces
@@ -49,7 +50,10 @@ def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return every row's token ids in pieces, each with its place in a training sequence."""
+    """Return every row's token ids in pieces, each with its place in a training sequence.
+
+    A null text is empty, and gives only the id that ends a document.
+    """
     packed = pack_pieces(tokenize_in_pieces(spread(docs.select("doc_id", "text"))))
     digest = F.crc32("ids").alias("ids_crc32")
     return packed.select(
