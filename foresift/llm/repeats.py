@@ -252,7 +252,8 @@ def remove_repeats(
 
     A null text is empty. Every row is a document of its own, so keys may be null or repeated,
     and repeated rows remove each other. Other columns are ignored. ``max_anchor_segments`` bounds
-    what one anchor brings to a shard and never changes the result.
+    what one anchor brings to a shard and never changes the result. An empty table stays empty. A
+    very long text is held whole, about fifteen times over, but compared in many shards.
     """
     if length < 1 or max_anchor_segments < 2:
         raise ValueError("A passage needs a byte at least, and a shard two segments of an anchor.")

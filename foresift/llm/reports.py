@@ -101,13 +101,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say what is left of each document without its 400-byte strings that occur twice."""
+    """Say what is left of each document without its 400-byte strings that occur twice.
+
+    ``text`` is what remains, with U+FFFD for a character of which only some bytes do.
+    """
     return remove_repeats(_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("removed"),
+        "spans",
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

@@ -84,7 +84,14 @@ def test_sample_report(spark, sample_dir):
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in brute_force(rows, 400)
     ]
-    assert_rows(repeated_passages(spark, sample_dir), wanted)
+    rows = repeated_passages(spark, sample_dir).collect()
+    assert_rows([row[:5] for row in rows], wanted)
+    texts = {row["doc_id"]: row["text"].encode() for row in table_rows(sample_dir, "documents")}
+    for row in rows:
+        left = bytearray(texts[row.doc_id])
+        for start, end in reversed(row.spans):
+            del left[start:end]
+        assert (row.text, row.removed) == (left.decode(errors="replace"), row.n_removed > 0)
 
 
 def test_empty_table(spark):
