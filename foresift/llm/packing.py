@@ -9,6 +9,7 @@ import heapq
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,11 +22,25 @@ from foresift.session import as_scratch_table
 
 MAX_LANES = 1 << 17
 MIN_LANE_ROWS = 64
-SLOT_FIELDS = "length bigint, first_rank bigint, count bigint, first_sequence bigint, offset bigint"
 
 Pattern = tuple[int, ...]
 
 
+class Slot(NamedTuple):
+    """Where ``n_ranks`` pieces of a length go: ``per_pack`` in a row, in successive sequences."""
+
+    length: int
+    first_rank: int
+    n_ranks: int
+    per_pack: int
+    first_sequence: int
+    first_offset: int
+
+    def stretches(self, width: int) -> range:
+        """Number the stretches of ``width`` ranks that the slot reaches into."""
+        return range(self.first_rank // width, (self.first_rank + self.n_ranks - 1) // width + 1)
+
+
 def plan_patterns(histogram: Mapping[int, int], capacity: int) -> Counter[Pattern]:
     """Count the packs of each pattern when lengths go, longest first, into the shortest pack.
 
@@ -55,16 +70,16 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> Counter[Patter
     return patterns
 
 
-def _slots(patterns: Mapping[Pattern, int]) -> Iterator[tuple[int, ...]]:
-    """Give each place in a pattern a range of its length's ranks and a range of sequences."""
-    ranks_used, first_sequence = Counter(), 0
+def _slots(patterns: Mapping[Pattern, int]) -> Iterator[Slot]:
+    """Give each length of a pattern a range of its ranks and a range of sequences."""
+    ranks_used, first = Counter(), 0
     for pattern, count in sorted(patterns.items(), reverse=True):
         offset = 0
-        for length in pattern:
-            yield length, ranks_used[length], count, first_sequence, offset
-            ranks_used[length] += count
-            offset += length
-        first_sequence += count
+        for length, per_pack in Counter(pattern).items():
+            yield Slot(length, ranks_used[length], count * per_pack, per_pack, first, offset)
+            ranks_used[length] += count * per_pack
+            offset += length * per_pack
+        first += count
 
 
 def _with_ranks(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
@@ -81,6 +96,24 @@ def _with_ranks(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     return ranked.withColumn("rank", F.col("first") + in_lane)
 
 
+def _beside_slots(ranked: DataFrame, slots: list[Slot], histogram: Mapping[int, int]) -> DataFrame:
+    """Join each piece to the slots near its ``rank``, which are fewer than two on average.
+
+    A length's ranks are cut into as many equal stretches as it has slots.
+    """
+    spark, n_slots = ranked.sparkSession, Counter(slot.length for slot in slots)
+    widths = {length: math.ceil(histogram[length] / n_slots[length]) for length in n_slots}
+    listed = [(*slot, stretch) for slot in slots for stretch in slot.stretches(widths[slot.length])]
+    # The plan has at most three patterns per length, so both tables are bounded by the capacity.
+    schema = ", ".join(f"{name} bigint" for name in (*Slot._fields, "stretch"))
+    width_table = local_table(spark, list(widths.items()), "length bigint, width bigint")
+    return (
+        ranked.join(F.broadcast(width_table), "length")
+        .withColumn("stretch", F.expr("rank div width"))
+        .join(F.broadcast(local_table(spark, listed, schema)), ["length", "stretch"])
+    )
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = 1024, length: str = "length") -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Sequences have no gaps.
 
@@ -97,14 +130,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, length: str = "length")
     if not all(size and 0 < size <= capacity for size in histogram):
         raise ValueError(f"Every piece must have between 1 and {capacity} tokens.")
 
-    plan = list(_slots(plan_patterns(histogram, capacity)))
-    slots = local_table(pieces.sparkSession, plan, SLOT_FIELDS)
-    turn = F.col("rank") - F.col("first_rank")
-    placed = _with_ranks(rows, histogram).join(F.broadcast(slots), "length")
-    place = {"sequence_id": F.col("first_sequence") + turn, "offset": F.col("offset")}
+    slots = list(_slots(plan_patterns(histogram, capacity)))
+    placed = _beside_slots(_with_ranks(rows, histogram), slots, histogram)
+    place = {
+        "sequence_id": F.expr("first_sequence + turn div per_pack"),
+        "offset": F.expr("first_offset + turn % per_pack * length"),
+    }
     both = spare_name()
     return (
-        placed.where((turn >= 0) & (turn < F.col("count")))
+        placed.withColumn("turn", F.col("rank") - F.col("first_rank"))
+        .where("turn >= 0 and turn < n_ranks")
         .select("piece.*", F.struct(*(place[name].alias(name) for name in place)).alias(both))
         .withColumns({name: F.col(both)[name] for name in place})
         .drop(both)

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from foresift.llm import packing
 from foresift.llm.packing import assemble_sequences, pack_pieces, plan_patterns
 from foresift.llm.reports import packed_pieces
 from foresift.llm.tokenizing import default_tokenizer, load_encoder, tokenize_in_pieces
@@ -93,6 +94,24 @@ def test_round_trip_of_odd_rows_and_a_common_length(spark):
     assert_rows(found, [piece[:4] for piece in expected_pieces(rows)])
 
 
+def test_a_common_short_length_meets_few_slots(spark, monkeypatch):
+    joined, beside_slots = [], packing._beside_slots
+
+    def recording(*arguments):
+        joined.append(beside_slots(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(packing, "_beside_slots", recording)
+    pieces = spark.range(40_000).selectExpr("if(id % 2 = 0, 1, 1 + pmod(hash(id), 1024)) as length")
+    packed = pack_pieces(pieces).collect()
+    assert len(packed) == 40_000 and max(sequence_lengths(packed)) == 1024
+    assert joined[0].count() < 2 * len(packed)
+
+
+def test_an_empty_table_gives_no_sequences(spark):
+    assert assemble_sequences(pack_pieces(tokenize_in_pieces(table_of(spark, [])))).collect() == []
+
+
 def test_a_power_of_two_is_not_padded(spark):
     packed = pack_pieces(tokenize_in_pieces(table_of(spark, [document(1, "a b c")])))
     assert len(assemble_sequences(packed).first().ids) == 4 * 4
