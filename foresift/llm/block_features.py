@@ -1,13 +1,17 @@
 """What a classifier knows of a page's block: its text, its markup and its place on the page."""
 
 import math
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
-from foresift.llm.html_blocks import FURNITURE_TAGS, Block, Element
+from foresift.llm.html_blocks import Block, Element
 
 SENTENCE_ENDS = tuple(".!?…。！？\"”»")
-NOT_ARTICLE = frozenset({"furniture", "form", "header"})
+SET_APART = frozenset({"furniture", "named"})
+NOT_ARTICLE = SET_APART | {"form", "header"}
+# The share of what a name says that still holds one level further in.
+NAME_REACH = 0.96
 # What a block's prose counts for the container it stands in, and for the next two around that.
 ANCESTOR_SHARES = (1.0, 0.6, 0.3)
 # How many times more it counts where a headline stands in the same container.
@@ -35,28 +39,38 @@ def _is_label(block: Block) -> bool:
 
 
 def _marks(blocks: Sequence[Block]) -> list[frozenset[str]]:
-    """Return the blocks' marks.
+    """Return the blocks' marks, without the name of an element that merely wraps the article.
 
-    An element with all headlines and the most prose is no furniture, whatever its class says.
+    That is one with the most prose, and a headline or the page's first article element.
     """
-    prose = Counter()
-    for block in blocks:
-        prose[block.element.furniture] += _prose(block)
-    titled = {block.element.furniture for block in blocks if "headline" in block.element.marks}
-    [(largest, _)] = prose.most_common(1)
-    by_class = largest and largest.tag not in (*FURNITURE_TAGS, "header")
-    wrappers = titled if by_class and titled == {largest} else ()
+    free, prose = [block for block in blocks if "furniture" not in block.element.marks], Counter()
+    for block in free:
+        prose[block.element.named] += _prose(block)
+    largest = max(prose, key=prose.get, default=None)
+    signs = [block for block in free if "headline" in block.element.marks]
+    signs += [block for block in free if block.element.article][:1]
+    wraps = any(block.element.named is largest for block in signs)
     return [
-        element.marks - {"furniture"} if element.furniture in wrappers else element.marks
+        element.marks - {"named"} if wraps and element.named is largest else element.marks
         for element in (block.element for block in blocks)
     ]
 
 
-def _cards(blocks: Sequence[Block], groups: Sequence[Element]) -> set[Element]:
+def _cards(
+    blocks: Sequence[Block], marks: Sequence[frozenset[str]], groups: Sequence[Element]
+) -> set[Element]:
     """Find the small containers that stand in a row and each open with a byline, like comments.
 
-    The row's own container belongs to them if it adds nothing but labels.
+    The row's own container belongs to them if it adds nothing but labels. A row that stands right
+    beside a headline, or follows one before any prose, is the article: an interview, for example.
     """
+    usable = [at for at, own in enumerate(marks) if not own & SET_APART]
+    headlines = [at for at in usable if "headline" in marks[at]]
+    landmarks = [at for at in usable if not _is_label(blocks[at])]
+
+    def is_the_article(row: Element, first: int) -> bool:
+        before = landmarks[: bisect_left(landmarks, first)][-1:]
+        return any(groups[at] is row or [at] == before for at in headlines)
 
     def opens_with_byline(group: Element) -> bool:
         opener = blocks[group.first]
@@ -65,8 +79,12 @@ def _cards(blocks: Sequence[Block], groups: Sequence[Element]) -> set[Element]:
         return small and _is_label(opener) and not is_heading
 
     candidates = set(filter(opens_with_byline, set(groups)))
-    rows = Counter(group.outer.container for group in candidates)
-    cards = {group for group in candidates if rows[group.outer.container] > 1}
+    rows, cards = defaultdict(list), set()
+    for group in candidates:
+        rows[group.outer.container].append(group)
+    for row, members in rows.items():
+        if len(members) > 1 and not is_the_article(row, min(card.first for card in members)):
+            cards.update(members)
     with_prose = {group for block, group in zip(blocks, groups) if not _is_label(block)}
     return cards | ({card.outer.container for card in cards} - with_prose)
 
@@ -76,10 +94,10 @@ def block_features(blocks: Sequence[Block]) -> Iterator[dict[str, float]]:
     if not blocks:
         return
     marks, groups = _marks(blocks), sibling_groups(blocks)
-    cards = _cards(blocks, groups)
+    cards = _cards(blocks, marks, groups)
     free = [at for at, group in enumerate(groups) if group not in cards]
     plain = [at for at in free if not marks[at] & NOT_ARTICLE]
-    headlines = [at for at in free if "headline" in marks[at] and "furniture" not in marks[at]]
+    headlines = [at for at in free if "headline" in marks[at] and not marks[at] & SET_APART]
 
     density, titled = Counter({groups[0]: 0}), {groups[at] for at in headlines}
     for at in plain:
@@ -93,7 +111,9 @@ def block_features(blocks: Sequence[Block]) -> Iterator[dict[str, float]]:
     core = next((mark for mark in ("article", "main") if mark in marks[lead]), None)
 
     for at, block in enumerate(blocks):
+        element = block.element
         yield dict.fromkeys(marks[at], 1.0) | {
+            "named": "named" in marks[at] and NAME_REACH ** (element.depth - element.named.depth),
             "bias": 1.0,
             "log_length": math.log(len(block.text)),
             "mostly_links": block.link_share**2,
@@ -103,5 +123,5 @@ def block_features(blocks: Sequence[Block]) -> Iterator[dict[str, float]]:
             "under_title": story.holds(at) and at >= (title or 0),
             "in_repeated_card": groups[at] in cards,
             "beside_article": core is not None and core not in marks[at],
-            "in_other_article": block.element.article not in (None, blocks[lead].element.article),
+            "in_other_article": element.article not in (None, blocks[lead].element.article),
         }

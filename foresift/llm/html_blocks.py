@@ -16,6 +16,7 @@ CONTAINER_TAGS = frozenset(
 )
 BLOCK_TAGS = TEXT_TAGS | CONTAINER_TAGS
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+TABLE_TAGS = frozenset("caption tbody td tfoot th thead tr".split())
 PAGE_TAGS = frozenset("head html".split())
 STYLE_TAGS = frozenset("b big em font i s small strike strong sub sup tt u".split())
 UNSEEN_TAGS = frozenset(
@@ -34,16 +35,18 @@ SIBLINGS = {
 }
 # Tags, and words of classes, ids and roles, by which pages name their parts.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer
-    gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo recommended related replies reply search share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising promo sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS.union(
+    """alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent
+    contentinfo cookie cookies copyright dialog disqus foot footer gdpr login masthead menu modal
+    nav navbar navigation newsletter notice pager pagination popup recommended related replies reply
+    respond responses search share sharing side sidebar signup social sponsor subscribe toolbar
+    topbar widget""".split()
 )
 HEADER_WORDS = frozenset("header head".split())
 ARTICLE_WORDS = frozenset("article entry post story".split())
 MAIN_WORDS = frozenset("main content".split())
+BODY_WORDS = frozenset("body content text".split())
 # A heading that ends in one of these, like "Related posts", names a part of the page.
 PART_WORDS = FURNITURE_WORDS.union(
     ARTICLE_WORDS,
@@ -64,7 +67,7 @@ class Element:
 
     ``marks`` is what it and its ancestors say about the text inside. Of the elements around that
     text, ``container`` is the nearest that groups paragraphs, ``article`` the nearest article and
-    ``furniture`` the nearest that is named as a menu, advert or the like.
+    ``named`` the nearest whose class, id or role calls it a menu, advert or the like.
     """
 
     tag: str
@@ -74,7 +77,7 @@ class Element:
     end: int = 0
     container: "Element | None" = None
     article: "Element | None" = None
-    furniture: "Element | None" = None
+    named: "Element | None" = None
     outer: "Element | None" = None
 
     def holds(self, place: int) -> bool:
@@ -113,23 +116,41 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
 
 
+def _telling_words(tag: str, attributes: dict[str, str | None], in_sentence: bool) -> set[str]:
+    """Return the words of an element's names, less those that cannot mean a part of the page."""
+    listed = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+    names = [set(_name_words(name)) for name in DESCRIPTIVE_CLASS.sub("", listed).split()]
+    words = set().union(*names)
+    if in_sentence:
+        return words & ADVERT_WORDS
+    if tag in TABLE_TAGS:
+        return words - HEADER_WORDS - {"foot"}
+    # Beside a name like "article-body", others only say what is attached to the text.
+    bodies = [name for name in names if name & ARTICLE_WORDS and name & BODY_WORDS]
+    return bodies[0] | (words & ADVERT_WORDS) if bodies else words
+
+
 def _marks_of(
-    tag: str, attributes: dict[str, str | None], outer: frozenset[str]
+    tag: str, attributes: dict[str, str | None], outer: frozenset[str], in_sentence: bool
 ) -> tuple[frozenset[str], set[str]]:
-    """Return the outer marks that still hold inside an element, and its own."""
+    """Return the outer marks that still hold inside an element, and its own.
+
+    "furniture" is what a tag declares to be no article, and "named" what a name only suggests.
+    """
     words, own = set(), set()
     if attributes and tag != "body" and "code" not in outer:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        words = set(_name_words(DESCRIPTIVE_CLASS.sub("", names)))
+        words = _telling_words(tag, attributes, in_sentence)
         if _is_hidden(attributes) or attributes.get("aria-hidden") == "true":
             own.add("unseen")
 
     if tag == "main" or attributes.get("role") == "main":
-        outer, own = outer - {"furniture", "form", "header"}, own | {"main"}
-    elif tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
+        outer, own = outer - {"furniture", "named", "form", "header"}, own | {"main"}
+    elif tag in FURNITURE_TAGS or (tag == "header" and not outer & {"article", "main"}):
         own.add("furniture")
+    elif words & FURNITURE_WORDS:
+        own.add("named")
     elif tag == "header" or words & HEADER_WORDS:
-        own.add("header" if outer & {"article", "main"} else "furniture")
+        own.add("header" if outer & {"article", "main"} else "named")
     elif tag == "form":
         own.add("form")
     elif tag == "article" or words & ARTICLE_WORDS:
@@ -180,14 +201,16 @@ class _BlockReader(HTMLParser):
         if is_anchor and _name_words(attributes.get("id") or "") in self._subjects:
             del attributes["id"]
         outer = self._open[-1]
-        inherited, own = _marks_of(tag, attributes, outer.marks)
-        if "furniture" in own:
+        follows_text = bool(self._parts) and not self._parts[-1][0].isspace()
+        in_sentence = tag not in BLOCK_TAGS and (follows_text or "paragraph" in outer.marks)
+        inherited, own = _marks_of(tag, attributes, outer.marks, in_sentence)
+        if "named" in own:
             self._end_block()
         depth = outer.depth + (tag in BLOCK_TAGS)
         element = Element(tag, depth, inherited | own, len(self.blocks), outer=outer)
         element.container = element if tag in CONTAINER_TAGS else outer.container
         element.article = element if tag == "article" else outer.article
-        element.furniture = element if "furniture" in own else outer.furniture
+        element.named = element if "named" in own else outer.named
         self._places[tag].append(len(self._open))
         self._open.append(element)
 
@@ -232,7 +255,7 @@ class _BlockReader(HTMLParser):
         while 0 < place < len(self._open):
             element, outer = self._open.pop(), self._open[-1]
             self._places[element.tag].pop()
-            parted = element.tag in BLOCK_TAGS or element.furniture is element
+            parted = element.tag in BLOCK_TAGS or element.named is element
             if parted and "unseen" not in element.marks:
                 self._end_block()
             element.end, self._lowest_depth = len(self.blocks), min(self._lowest_depth, outer.depth)

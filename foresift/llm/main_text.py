@@ -40,6 +40,7 @@ BLOCK_WEIGHTS = {
     "beside_article": -3.0,
     "in_other_article": -14.0,
     "header": -6.0,
+    "named": -15.0,
     "form": -20.0,
     "furniture": -30.0,
 }
@@ -86,8 +87,10 @@ def extract_main_text(
     """Add each whole page's article as ``text``, without menus, adverts, forms or comments.
 
     ``smoothness`` scales the edges; at 0 the classifier alone decides. A page that is null, empty
-    or all boilerplate gives an empty text, and broken markup is read leniently. Pages are read one
-    by one, so repeated rows agree. Other columns stay, except an earlier ``text``.
+    or all boilerplate gives an empty text, and broken markup is read leniently. A tie between the
+    labels goes to boilerplate. Pages are read one by one, so repeated rows agree and an empty table
+    stays empty. A very long page is held whole, with a few hundred bytes for each element. Other
+    columns stay, except an earlier ``text``.
     """
 
     def extract(texts: Texts) -> list[list[str]]:

@@ -45,6 +45,21 @@ LAYOUTS = {
         <form><p>{OTHER}</p></form><p hidden>{OTHER}<ul><li>One<li>Two</ul>
         <script>let end = "</p>";</script><p>{SECOND}<button>Like</button></article>""",
 }
+SITE = f"<header><h1>Site</h1>{MENU}</header>"
+QUESTIONS = f"<div><p><b>Yes</b><p>{FIRST}</div><div><p><b>One Two</b><p>{SECOND}</div>"
+INTERVIEW = f"Yes {FIRST} One Two {SECOND}"
+# Articles whose names or shapes look like those of boilerplate, and one the other way round.
+MISLEADING = {
+    f"{SITE}<div class=content-sidebar-wrap><article>{BODY}</article><aside>{OTHER}": ARTICLE,
+    f"{SITE}<div class=sidebar-wrap><article>{BODY.replace('h1', 'h2')}</article>": ARTICLE,
+    f"{SITE}<article>{BODY[:14]}<div class='article-body social-share-on'>{BODY[14:]}": ARTICLE,
+    f"{SITE}<div>{BODY[:14]}<div class='article-body social-share-enabled'>{BODY[14:]}": ARTICLE,
+    f"{SITE}<article><h1>Title</h1><div>{QUESTIONS}</div></article>": f"Title {INTERVIEW}",
+    f"{SITE}<article><h1>Title</h1><p>{OTHER}</p>{QUESTIONS}": f"Title {OTHER} {INTERVIEW}",
+    f"<article>{BODY}<p>up <span class=share-price>42</span> today": f"{ARTICLE} up 42 today",
+    f"<article>{BODY}<table><tr class=head><td>A<td>B<tr><td>1<td>2</table>": f"{ARTICLE} A B 1 2",
+    f"<article>{BODY}<div id=responses><p>{OTHER}<p>{OTHER}<p>{OTHER}</div></article>": ARTICLE,
+}
 PIECES = """
     <p> </p> <a href=x> </a> <li> <td> <tr> <h1> </h1> <div> </div> <article> <nav> <span class=ad>
     <![x <!-- <script> <svg> </svg> <br/> </b> &#x; & < a b.""".split()
@@ -68,6 +83,15 @@ def test_layouts(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("page", MISLEADING, ids=range(len(MISLEADING)))
+def test_misleading_pages(page):
+    assert main_text(page) == MISLEADING[page]
+
+
+def test_a_tie_goes_to_boilerplate():
+    assert main_text(BODY, weights={}) == "" and main_text(BODY, {"bias": 0.01}) == ARTICLE
+
+
 def test_neighbours_keep_a_block_that_the_classifier_would_drop():
     page = f"<div><p>{FIRST}</p><p><a href=/more>Figure 2</a></p><p>{SECOND}</p></div>"
     assert main_text(page, smoothness=0) == f"{FIRST} {SECOND}"
@@ -109,9 +133,11 @@ def test_broken_markup_is_read(page):
 def test_fitted_weights_serve_layouts_that_they_never_saw(spark):
     held_out = ["bare", "one form", "table"]
     known = [(page, ARTICLE) for name, page in LAYOUTS.items() if name not in held_out]
+    known += MISLEADING.items()
     pages = table_of(spark, [*known, (None, "x"), (MENU, None)], "html string, article string")
     weights = fit_block_weights(pages)
     assert [main_text(LAYOUTS[name], weights) for name in held_out] == [ARTICLE] * 3
+    assert [(page, main_text(page, weights)) for page, _ in known] == known
 
 
 def test_odd_rows(spark):
