@@ -21,6 +21,7 @@ from foresift.llm.texts import (
     annotate,
     group_sums,
     offsets_of,
+    owners_of,
     scramble,
 )
 from foresift.operators.bounded import collect_bounded
@@ -30,6 +31,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 BUCKET_BITS = 16
 NGRAM_BYTES = (2, 4)
+MAX_WORD_BYTES, PIECE_BYTES = 32, 6
 UNSEEN_SHARE = 0.01
 # A name or a typing error may look foreign, but no single word can rule a language out.
 MIN_WORD_LIKELIHOOD = 1e-3
@@ -38,12 +40,27 @@ TOLERANCE = 2e-3
 PREDICTION = "lang_pred string, score double, languages array<struct<lang string, share double>>"
 
 
+def _split(texts: Texts) -> tuple[Texts, np.ndarray]:
+    """Return the words and each text's bounds. A run too long for a word counts as many short ones.
+
+    Scripts without spaces would otherwise weigh no more than a single word of another.
+    """
+    runs, bounds = texts.split(LETTER_LIKE)
+    n_cuts = np.where(runs.sizes > MAX_WORD_BYTES, (runs.sizes - 1) // PIECE_BYTES, 0)
+    owners = owners_of(firsts := offsets_of(n_cuts))
+    cuts = runs.offsets[owners] + PIECE_BYTES * (1 + np.arange(len(owners)) - firsts[owners])
+    # A cut inside a character moves back to its first byte.
+    for _ in range(3):
+        cuts -= runs.data.take(cuts) & 0xC0 == 0x80
+    return Texts(runs.data, np.insert(runs.offsets, owners + 1, cuts)), bounds + firsts[bounds]
+
+
 def _words(texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray]:
     """Return a vocabulary, the place in it of every word with a letter, and each text's bounds.
 
     The vocabulary is in lower case, with a space after each word.
     """
-    words, bounds = texts.split(LETTER_LIKE)
+    words, bounds = _split(texts)
     spellings, codes = words.distinct()
     try:
         strings = spellings.to_arrow().cast(pa.string())
@@ -166,7 +183,8 @@ def identify_languages(
 
     A text that is null or has no letter gets ``und``, score 0 and no languages, and so does
     every text if the model learned nothing. Only the text is looked at, so repeated rows agree.
-    Other columns stay, unless they have the name of a new one.
+    A very long text is held whole, with a few numbers per word and language. An empty table stays
+    empty. Other columns stay, unless they have the name of a new one.
     """
     names = model.languages
     shared = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)

@@ -1,12 +1,23 @@
 """Language predictions on held-out documents, mixed documents and odd rows."""
 
+import math
+import random
 import zlib
+from collections import Counter
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from foresift.llm.language import estimate_shares, fit_languages, identify_languages
+from foresift.llm.language import (
+    estimate_shares,
+    fit_languages,
+    identify_languages,
+    select_languages,
+)
 from foresift.llm.reports import language_predictions
+from foresift.llm.texts import Texts
 from tests.llm.corpus import (
     SYLLABLES,
     document,
@@ -57,6 +68,48 @@ def test_shares_maximise_the_likelihood():
     assert shares[0] == pytest.approx(best, abs=0.01)
 
 
+def test_a_script_without_spaces_weighs_by_its_length(spark):
+    def unspaced(seed, size):
+        return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x4F00), k=size)))
+
+    rows = [document(0, unspaced(0, 5_000), "zh"), document(1, prose(1, 2_000), "en")]
+    texts = [f"x{unspaced(2, 2_000)} {prose(2, 5)}", f"{unspaced(3, 200)} {prose(3, 300)}"]
+    docs = table_of(spark, [document(0, text) for text in texts])
+    alone, mixed = identify_languages(docs, fit_languages(table_of(spark, rows))).collect()
+    assert alone.languages == [("zh", 1.0)]
+    assert dict(mixed.languages) == pytest.approx({"en": 0.75, "zh": 0.25}, abs=0.02)
+
+
+def test_likelihoods_are_products_of_plain_ngram_shares_and_ties_go_by_name(spark):
+    def ngrams(word):
+        ends = range(1, len(word) + 2)
+        return [(n, f"{word} "[max(end - n, 0) : end]) for end in ends for n in (2, 4)]
+
+    corpora = {"a": "ab ab abc b", "b": "ab abc abc b b", "c": "ab ab abc b"}
+    model = fit_languages(table_of(spark, [document(0, corpora[name], name) for name in "cba"]))
+    counts = [Counter(n for one in text.split() for n in ngrams(one)) for text in corpora.values()]
+    for word in ("ab", "abc", "b"):
+        plain = [math.prod(own[n] / own.total() for n in ngrams(word)) for own in counts]
+        found, _ = model.word_likelihoods(Texts.of(pa.array([word])))
+        assert found[:, 0] == pytest.approx(np.divide(plain, max(plain)), rel=1e-3)
+    assert identify_languages(table_of(spark, [document(0, "ab")]), model).first().lang_pred == "a"
+
+
+@pytest.mark.parametrize("uses", [(200, 0, 0), (150, 2, 48), (40, 90, 70), (3, 190, 7)])
+def test_the_chosen_set_is_the_best_of_all_sets(uses):
+    likelihoods = np.random.default_rng(1).uniform(1e-3, 0.05, (3, 200))
+    likelihoods[np.repeat(range(3), uses), range(200)] = 1
+
+    def merit(chosen):
+        shares = np.array(chosen, float)[:, None]
+        for _ in range(300):
+            shares = (likelihoods * shares / (shares.T @ likelihoods)).mean(axis=1, keepdims=True)
+        return np.log(shares.T @ likelihoods).sum() - 11 * sum(chosen)
+
+    found = select_languages(likelihoods, np.array([200]), np.array([11.0]))
+    assert tuple(found[:, 0] > 0) == max(filter(any, product([False, True], repeat=3)), key=merit)
+
+
 def test_odd_rows(spark, model):
     assert model.languages == sorted(SYLLABLES)
     docs = with_clashing_columns(table_of(spark, odd_documents()))
