@@ -4,7 +4,10 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording of a license. A match must include the ``key_words``, which set it apart."""
+    """A wording of a license, and the ``key_words`` that set it apart.
+
+    These are phrases separated by commas. A match must have each of them unbroken.
+    """
 
     license: str
     text: str
@@ -43,11 +46,20 @@ MOZILLA_HEADER = """
 GNU_HEADER = """
     is free software: you can redistribute it and/or modify it under the terms of the {name} as
     published by the Free Software Foundation, either version {version} of the License"""
+DOCUMENTATION_HEADER = """
+    Permission is granted to copy, distribute and/or modify this document under the terms of the GNU
+    Free Documentation License, Version {version}"""
+ARTISTIC_PREAMBLE = """
+    The intent of this document is to state the conditions under which a Package may be copied, such
+    that the Copyright Holder maintains some semblance of artistic control over the development of
+    the package"""
 UNLICENSE_TERMS = "This is free and unencumbered software released into the public domain."
 
 GNU_LICENSES = {
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
@@ -61,32 +73,35 @@ CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-
-def _notice(license: str, name: str) -> Template:
-    return Template(license, f"Licensed under {name}", name.removeprefix("the "))
-
-
-TEMPLATES = (
+_WORDINGS = (
     Template("MIT", MIT_TERMS, "sublicense"),
     Template("MIT", "Released under the MIT License", "MIT License"),
-    _notice("MIT", "the MIT License"),
+    Template("MIT", "Licensed under the MIT License", "MIT License"),
     Template("ISC", ISC_TERMS, "fee"),
     Template("BSD-2-Clause", BSD_TERMS, "binary"),
-    Template("BSD-3-Clause", BSD_TERMS + BSD_THIRD_CLAUSE, "binary endorse"),
-    Template("Apache-2.0", APACHE_HEADER, "Apache 2.0"),
-    Template("Apache-2.0", "Licensed under the Apache License, Version 2.0", "Apache 2.0"),
-    Template("MPL-2.0", MOZILLA_HEADER, "Mozilla 2.0"),
+    Template("BSD-3-Clause", BSD_TERMS + BSD_THIRD_CLAUSE, "binary, endorse"),
+    Template("Apache-2.0", APACHE_HEADER, "Apache License, 2.0"),
+    Template("Apache-2.0", "Licensed under the Apache License, Version 2.0", "Apache, 2.0"),
+    Template("MPL-2.0", MOZILLA_HEADER, "Mozilla Public License, 2.0"),
+    Template("Artistic-1.0", ARTISTIC_PREAMBLE, "artistic control"),
     Template("Unlicense", UNLICENSE_TERMS, "unencumbered"),
     Template("CC0-1.0", "CC0 1.0 Universal", "CC0"),
     Template("LicenseRef-all-rights-reserved", "All rights reserved"),
     *(
-        Template(license, wording.format(name=name, version=version), f"{name} {version}")
+        Template(license, wording.format(name=name, version=version), f"under, {name}, {version}")
         for license, (name, version) in GNU_LICENSES.items()
         for wording in (GNU_HEADER, "Licensed under the {name}, version {version}")
     ),
     *(
-        _notice(f"CC-{code}-4.0", name)
+        Template(f"GFDL-{version}", DOCUMENTATION_HEADER.format(version=version), f"GNU, {version}")
+        for version in ("1.1", "1.2", "1.3")
+    ),
+    *(
+        Template(f"CC-{code}-{version}", name, name)
         for code, terms in CREATIVE_COMMONS.items()
-        for name in (f"CC {code} 4.0", f"the Creative Commons {terms} 4.0")
+        for version in ("2.0", "2.5", "3.0", "4.0")
+        for name in (f"CC {code} {version}", f"Creative Commons {terms} {version}")
     ),
 )
+_TAGS = {one.license: f"SPDX-License-Identifier: {one.license}" for one in _WORDINGS}
+TEMPLATES = (*_WORDINGS, *(Template(license, tag, tag) for license, tag in _TAGS.items()))

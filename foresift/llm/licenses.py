@@ -92,6 +92,7 @@ class _Matcher:
     def __init__(self, template: Template, min_coverage: float) -> None:
         self.license, self.words = template.license, _words(template.text)
         self._key_words, self._counts = set(_words(template.key_words)), Counter(self.words)
+        self._phrases = [_words(phrase) for phrase in template.key_words.split(",") if phrase]
         self._needed = max(math.ceil(round(min_coverage * len(self.words), 9)), 1)
 
     def may_match(self, present: set[str]) -> bool:
@@ -114,12 +115,15 @@ class _Matcher:
                 if not self.may_match(set(stretch)):
                     continue
                 places = [place for place, _ in align(stretch, self.words)]
-                paired = {stretch[place] for place in places}
-                if len(places) >= self._needed and self._key_words <= paired:
+                if len(places) >= self._needed and self._has_phrases(stretch, set(places)):
                     yield [start + place for place in places]
                 if len(places) == len(self.words):
                     break
 
+    def _has_phrases(self, stretch: Sequence[str], places: set[int]) -> bool:
+        paired = " ".join(word if place in places else "-" for place, word in enumerate(stretch))
+        return all(f" {' '.join(phrase)} " in f" {paired} " for phrase in self._phrases)
+
 
 def _notices(text: str, matchers: Sequence[_Matcher]) -> list[Notice]:
     present = set(map(str.lower, set(WORD.findall(text))))
@@ -153,8 +157,9 @@ def scan_licenses(
     pairs and the fewer it leaves unpaired on either side; ties go to the earlier one, then by
     license. Of overlapping notices only the best stays.
 
-    Null and empty texts have none. Rows are scanned one by one, so repeated rows agree. Other
-    columns stay, except an earlier ``notices``.
+    Null and empty texts have none. Rows are scanned one by one, so repeated rows agree and an empty
+    table stays empty. A very long text is held whole, as a list of its words. Other columns stay,
+    except an earlier ``notices``.
     """
     matchers = [_Matcher(template, min_coverage) for template in templates]
 

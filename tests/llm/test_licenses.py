@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 from hypothesis import given
 from hypothesis import strategies as st
 
-from foresift.llm.license_templates import MIT_TERMS, TEMPLATES, Template
+from foresift.llm.license_templates import GNU_HEADER, MIT_TERMS, TEMPLATES, Template
 from foresift.llm.licenses import align, longest_increasing, scan_licenses
 from foresift.llm.reports import license_notices
 from tests.llm.corpus import document, odd_documents, prose, table_of, with_clashing_columns
@@ -40,6 +40,24 @@ def test_alignment_pairs_equal_words_in_order(text, template):
     assert len(align(template, template)) == len(template)
 
 
+@given(*[st.lists(st.sampled_from("abcdefgh"), unique=True)] * 2)
+def test_distinct_words_align_as_a_longest_common_subsequence(text, template):
+    common = (n for n in range(9) if set(combinations(text, n)) & set(combinations(template, n)))
+    assert len(align(text, template)) == max(common)
+
+
+def test_a_word_inside_a_name_makes_it_another_license(spark):
+    texts = {
+        GNU_HEADER.format(name="GNU Library General Public License", version=2): ["LGPL-2.0"],
+        GNU_HEADER.format(name="GNU Unheard General Public License", version=2): [],
+        "may also mean the GNU Lesser General Public License, Version 2.1, or later": [],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "Photo: CC BY-SA 3.0": ["CC-BY-SA-3.0"],
+    }
+    found = [[notice.license for notice in own] for own in notices(spark, texts)]
+    assert found == list(texts.values())
+
+
 def test_words_become_anchors_inside_gaps():
     assert align("x a y K z a w".split(), "a K a".split()) == [(1, 0), (3, 1), (5, 2)]
 
