@@ -23,7 +23,8 @@ MIN_QUALITY = 0.01
 def measure_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add each text's ``size`` in words, and as ``quality`` its share of letters and white space.
 
-    Words are separated by ASCII white space. A null or empty text has size and quality 0.
+    Words are separated by ASCII white space. A null or empty text has size and quality 0. A very
+    long one is held whole, about ten times over.
     """
 
     def measure(texts: Texts) -> list[np.ndarray]:
@@ -91,7 +92,7 @@ def mix_sources(
     Null is a source like any other. A null or zero size gets no copies. A null, non-finite or
     tiny quality counts as ``MIN_QUALITY``. Rows with the same key, size and quality draw the
     same number and are taken or left together, like one document. Other columns stay, unless
-    they have the name of a new one.
+    they have the name of a new one. An empty table stays empty, and no text is read.
     """
     origin = F.struct(named(source).alias("name"))
     words = F.greatest(named(size).cast("bigint"), F.lit(0))

@@ -173,7 +173,7 @@ def nearest_neighbours(
     Both tables have an integer ``key`` and a ``vector``; other columns are ignored. Rows with a
     null key, and vectors that are null, zero or hold a null or non-finite number, take no part.
     A query meets only vectors of its own length, and never its own key. Rows that share a key
-    count as one item or query, which is as near as its nearest row.
+    count as one item or query, which is as near as its nearest row. An empty table gives no rows.
     """
     (n_items, n_loads), (_, n_blocks) = (_rows_and_loads(df, vector) for df in (items, queries))
     n_shards = max(math.ceil(n_items / shard_rows), n_loads)

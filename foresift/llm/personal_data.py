@@ -184,7 +184,8 @@ def find_personal_data(
     """Add the ``spans`` of each whole text, in the order of the recognizers and then by start.
 
     Null and empty texts have none. Spans of different kinds may overlap. Rows are scanned one by
-    one, so repeated rows agree. Other columns stay, except an earlier ``spans``.
+    one, so repeated rows agree and an empty table stays empty. A very long text is held whole, as
+    bytes and as a string. Other columns stay, except an earlier ``spans``.
     """
 
     def scan(texts: Texts) -> list[list]:

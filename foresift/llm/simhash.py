@@ -70,7 +70,8 @@ def group_near_duplicates(
     Fingerprints link if at most ``max_distance`` bits differ, and a component is named after the
     smallest key that links reach. Null and empty texts all share the fingerprint 0. Repeated rows
     come back as often as they went in. A null key names no component, unless it has no other.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table stays empty. A very long text is held whole, as a
+    list of its words.
     """
     rows = docs.select(named(key).alias("member"), named(text).alias("text"))
     members = as_scratch_table(with_fingerprints(rows, "text", shingle_words).drop("text"))

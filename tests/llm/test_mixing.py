@@ -80,3 +80,22 @@ def test_quality_sets_the_odds_whatever_the_partitions_and_joins(spark, monkeypa
 def test_sources_without_weight_give_nothing(spark):
     docs = measure_documents(table_of(spark, odd_documents()[:5]))
     assert {row.copies for row in mix_sources(docs, table_of(spark, [], WEIGHTS)).collect()} == {0}
+
+
+def test_the_selection_equals_sorting_the_keys_and_summing(spark):
+    measures = "1 + id % 37 as size", "(1 + id % 5) / 5 as quality"
+    docs = spark.range(600).selectExpr("id as doc_id", "string(id % 3) as source", *measures)
+    draw = mixing._draw(F.col("doc_id"), F.col("size"), F.col("quality"), seed=0)
+    weights = cyclic_weights(docs, [1.0, 2.0, 4.0])
+    rows = mix_sources(docs.withColumn("draw", draw), weights).collect()
+    for source in "012":
+        own = sorted((row for row in rows if row.source == source), key=lambda row: row.draw)
+        epochs, rest = divmod(own[0].target, own[0].source_size)
+        for row in own:
+            assert row.copies == epochs + (rest >= row.size / 2)
+            rest -= row.size
+
+
+def test_an_empty_table_stays_empty(spark):
+    docs = measure_documents(table_of(spark, []))
+    assert mix_sources(docs, cyclic_weights(docs, [1.0])).collect() == []
