@@ -4,13 +4,12 @@ Only shingles in a fixed share of the hash range are looked at, by 32 bits each.
 make a count too low, so no set is ruled out that has a partner.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
 from foresift.llm.shingles import ShingleSets
 from foresift.llm.texts import Texts, run_bounds, utf8
@@ -19,7 +18,8 @@ from foresift.session import shuffle_partitions
 POSTINGS_PER_BUCKET = 1 << 21
 BATCHES_PER_STEP = 16
 SHARED = 0
-CELL_FIELDS = "bucket bigint, codes array<int>, holders array<bigint>"
+POSTING_FIELDS = "bucket bigint, codes array<int>, holders array<bigint>"
+COUNT_FIELDS = "bucket bigint, holders array<bigint>, counts array<int>"
 
 
 def _sole_holders(codes: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -33,15 +33,22 @@ def _sole_holders(codes: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, n
     return codes.take(kept), marked.take(kept)
 
 
-def _count_bucket(cells: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes, holders = np.empty(0, np.int32), np.empty(0, np.int64)
-    while some := list(islice(cells, BATCHES_PER_STEP)):
-        codes, holders = _sole_holders(
-            np.concatenate([codes, *(batch["codes"].flatten() for batch in some)]),
-            np.concatenate([holders, *(batch["holders"].flatten() for batch in some)]),
-        )
-    counted = np.unique(holders[holders != SHARED], return_counts=True)
-    yield pa.record_batch(list(counted), ["signature", "n_lone"])
+def _cells(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """Pack entries into one row per bucket, in their order."""
+    order = buckets.argsort(kind="stable")
+    bounds = run_bounds(buckets.take(order))
+    lists = {name: pa.ListArray.from_arrays(bounds, columns[name].take(order)) for name in columns}
+    return pa.record_batch({"bucket": buckets.take(order.take(bounds[:-1])), **lists})
+
+
+def _entries(cells: Sequence[pa.RecordBatch], name: str, *earlier: np.ndarray) -> np.ndarray:
+    return np.concatenate([*earlier, *(batch[name].flatten() for batch in cells)])
+
+
+def _add_up(cells: pa.Table) -> pa.Table:
+    holders, counts = (_entries(cells.to_batches(), name) for name in ("holders", "counts"))
+    signatures, places = np.unique(holders, return_inverse=True)
+    return pa.table({"signature": signatures, "n_lone": np.bincount(places, counts).astype(int)})
 
 
 def count_lone_shingles(
@@ -49,8 +56,9 @@ def count_lone_shingles(
 ) -> DataFrame:
     """Return ``n_lone``, a lower bound, per ``signature`` of the sets of the column ``text``.
 
-    ``n_shingles``, the size of all sets together, says how many buckets are needed. A batch of
-    texts sends each shingle once, however many of them hold it.
+    ``n_shingles``, the size of all sets together, says how many buckets are needed. Postings meet
+    by shingle, and at most as many counts then meet by set. A batch of texts sends each shingle
+    once, however many of them hold it.
     """
     n_buckets = 1 + int(n_shingles * share) // POSTINGS_PER_BUCKET
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
@@ -64,24 +72,21 @@ def count_lone_shingles(
         for batch in batches:
             parts = zip(*map(looked_at, Texts.of(batch["text"]).chunks()))
             hashes, holders = _sole_holders(*map(np.concatenate, parts))
-            buckets = (hashes >> 32).astype(np.int64) % n_buckets
             # A set's postings stay together, so that its signature compresses away.
-            order = buckets.argsort(kind="stable")
-            bounds = run_bounds(buckets.take(order))
-            yield pa.record_batch(
-                {
-                    "bucket": buckets.take(order.take(bounds[:-1])),
-                    "codes": pa.ListArray.from_arrays(bounds, hashes.take(order).astype(np.int32)),
-                    "holders": pa.ListArray.from_arrays(bounds, holders.take(order)),
-                }
-            )
-
-    return (
-        docs.select(utf8("text").alias("text"))
-        .mapInArrow(post, CELL_FIELDS)
-        .repartition(shuffle_partitions(docs.sparkSession), "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_count_bucket, "signature bigint, n_lone bigint")
-        .groupBy("signature")
-        .agg(F.sum("n_lone").alias("n_lone"))
-    )
+            buckets = (hashes >> 32).astype(np.int64) % n_buckets
+            yield _cells(buckets, codes=hashes.astype(np.int32), holders=holders)
+
+    def count(cells: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, holders = np.empty(0, np.int32), np.empty(0, np.int64)
+        while some := list(islice(cells, BATCHES_PER_STEP)):
+            postings = _entries(some, "codes", codes), _entries(some, "holders", holders)
+            codes, holders = _sole_holders(*postings)
+        holders, counts = np.unique(holders[holders != SHARED], return_counts=True)
+        yield _cells(holders % n_buckets, holders=holders, counts=counts.astype(np.int32))
+
+    def by_bucket(cells: DataFrame) -> GroupedData:
+        return cells.repartition(shuffle_partitions(docs.sparkSession), "bucket").groupBy("bucket")
+
+    postings = docs.select(utf8("text").alias("text")).mapInArrow(post, POSTING_FIELDS)
+    counts = by_bucket(postings).applyInArrow(count, COUNT_FIELDS)
+    return by_bucket(counts).applyInArrow(_add_up, "signature bigint, n_lone bigint")
