@@ -34,10 +34,20 @@ TILE_SHINGLES = 1 << 17
 SET_OVERHEAD = 64
 # A set is ruled out if about one in this many of its shingles is its own.
 LONE_RARITY = 2.5
+SIEVE_WORDS = 1 << 21
 IDENTITY = ["signature", "checksum"]
 LINK_FIELDS = "a bigint, b bigint, n_shared bigint, n_union bigint"
 
 
+def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop most rows whose hash ``row`` is not wanted before they are shuffled, by a bitmap."""
+    word = F.pmod(F.shiftright("row", 6), F.lit(SIEVE_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, int(row & 63))")
+    bitmap = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    marked = rows.select("*", word).join(bitmap, "word")
+    return marked.where(F.col("bits").bitwiseAND(bit) != 0).select(rows.columns)
+
+
 def _tile_of(n_tiles: Column) -> Column:
     return F.pmod(F.xxhash64("set_id"), n_tiles)
 
@@ -149,15 +159,20 @@ class JaccardJoin:
         # Should two sets have one signature, its count proves nothing about either.
         ambiguous = F.count("*").over(Window.partitionBy("signature")) > 1
         enough = 100 * F.coalesce("n_lone", F.lit(0)) <= spare * F.col("n_shingles")
-        judged = self._classes.join(lone, "signature", "left")
-        return as_scratch_table(judged.withColumn("stays", enough | ambiguous).where("stays"))
+        judged = self._classes.join(lone.hint("merge"), "signature", "left")
+        kept = judged.withColumn("stays", enough | ambiguous).where("stays")
+        return as_scratch_table(kept.select("row", *IDENTITY, "class_id"))
 
     def _fetched(self, rows: DataFrame, classes: DataFrame) -> DataFrame:
         """Read one text of each class again, and give its ``shingles`` a ``set_id``."""
-        sets = self._identified(rows.join(classes, "row", "left_semi"), with_shingles=True)
+        requests = classes.select("row", F.struct(*IDENTITY).alias("wanted"), "class_id")
+        texts = _sieved(rows, classes).join(requests.hint("merge"), "row")
+        # Two different rows may share a hash; the set that was asked for tells them apart.
+        once = texts.withColumn("crc", F.crc32("text")).dropDuplicates(["row", "wanted", "crc"])
         return (
-            sets.dropDuplicates(IDENTITY)
-            .join(classes.select(*IDENTITY, "class_id"), IDENTITY)
+            self._identified(once, with_shingles=True)
+            .where(F.col("wanted") == F.struct(*IDENTITY))
+            .select(*IDENTITY, "class_id", "n_shingles", "shingles")
             .withColumn("set_id", F.monotonically_increasing_id())
         )
 
@@ -174,7 +189,7 @@ class JaccardJoin:
             F.count("*").alias("length"), F.min("set_id").alias("host"), F.min(size).alias("least")
         )
         runs = (
-            join_skewed(postings, lists.where(F.col("length") > 1), ["shingle"], "length")
+            join_skewed(postings.hint("merge"), lists.where("length > 1"), ["shingle"], "length")
             .groupBy("set_id", "n_shingles", "length", "host")
             .agg(F.count("*").alias("n"), F.min("least").alias("least"))
         )
@@ -259,7 +274,7 @@ class JaccardJoin:
             return pa.table({"a": a, "b": b, "n_shared": n_shared, "n_union": n_union})
 
         return as_scratch_table(
-            seats.join(self._sets.select("set_id", "shingles"), "set_id")
+            seats.join(self._sets.select("set_id", "shingles").hint("merge"), "set_id")
             .repartition(shuffle_partitions(seats.sparkSession), "shard")
             .groupBy("shard")
             .applyInArrow(search, LINK_FIELDS)
