@@ -46,10 +46,11 @@ def read_csv(
     first declared column is the key and must be there. Another that the files lack, and a value
     that does not fit its type, are null.
 
-    A large file is split across tasks. If quoted fields may be ``multi_line``, that takes a
-    shuffle to find where its records start.
+    A file above ``spark.sql.files.maxPartitionBytes`` is split across tasks. If quoted fields may
+    be ``multi_line``, that takes a shuffle to find where its records start. Well-formed files read
+    alike either way; for those with stray quotes, ``read_records`` loses the least.
     """
-    names = _plain_header(spark, path) if multi_line else None
+    names = _plain_header(spark, path) if multi_line and _needs_splitting(spark, path) else None
     if names:
         table = _checked_fields(scan_records(spark, [path]), names)
     else:
@@ -131,6 +132,13 @@ def _fields(n_fields: int) -> Column:
     return F.inline(F.array(F.from_csv("record", schema, CSV_DIALECT)))
 
 
+def _needs_splitting(spark: SparkSession, path: str) -> bool:
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", setting).groups()
+    limit = int(number) * 1024 ** " kmgtp".index(unit)
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
+
+
 def _plain_header(spark: SparkSession, path: str) -> list[str] | None:
     """Return the names in the first line, unless the files need Spark's reader of whole files.
 

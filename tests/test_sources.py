@@ -140,11 +140,16 @@ def test_stray_quotes_mean_the_same_wherever_a_file_is_split(
     assert_rows(loose, packed_records(packed))
 
 
-def test_blank_and_header_like_records_stay_and_other_headers_are_refused(spark, folder):
+@pytest.mark.parametrize("split, refusal", [("1m", "FAILED_READ_FILE"), ("4b", "header differs")])
+def test_blank_and_header_like_records_stay_and_other_headers_are_refused(
+    spark, folder, split, refusal
+):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     files = folder(a="id,x\n \nid,x\n#1,2,3\n", b="x,id\n1,2\n", c="id,x\r1,2\r")
     assert_rows(read_csv(spark, f"{files}/a"), [(" ", None), ("id", "x"), ("#1", "2")])
     assert_rows(read_csv(spark, f"{files}/c"), [(1, 2)])
-    with pytest.raises(Exception, match="header differs"):
+    with pytest.raises(Exception, match=refusal):
         read_csv(spark, f"{files}/[ab]").collect()
 
 
