@@ -5,7 +5,6 @@ the features at ``indices``, and all others are zero.
 """
 
 import pyarrow as pa
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,6 +42,9 @@ def to_ml_vector(indices: Column, values: Column, size: int) -> Column:
 
     Spark cannot cast a struct to a vector, but it reads the same Arrow data as either.
     """
+    # Imported here, as every worker that boosts would otherwise spend seconds on loading MLlib.
+    from pyspark.ml.linalg import VectorUDT
+
     vector = F.struct(
         indices.isNull().cast("tinyint").alias("type"),
         F.when(indices.isNotNull(), size).alias("size"),
