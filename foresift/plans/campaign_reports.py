@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.functions.times import SECONDS_PER_UNIT, epoch_to_utc, week_of_year
+from foresift.models.cluster_tree import linkage_tree
 from foresift.models.segments import linkage_segments
 from foresift.operators import statistics
 from foresift.operators.columns import drop_missing, map_columns, project_columns, union_splits
@@ -151,3 +152,19 @@ def lifespan_segments(spark: SparkSession, source: Source, n_segments: int = 10)
     )
     known = drop_missing(lifespans, "seconds")
     return linkage_segments(known, "seconds", n_segments).drop("seconds")
+
+
+def lifespan_cluster_tree(spark: SparkSession, source: Source) -> DataFrame:
+    """List every merge of the training campaigns' dendrogram by lifespan, to judge where to cut.
+
+    Campaigns of equal lifespan start as one leaf, and the two clusters with the narrowest union
+    merge first. Whole seconds keep the comparisons exact; the result is in days.
+    """
+    lifespans = _training(spark, source).select(gap("lifespan_days", "seconds").alias("seconds"))
+    in_days = (
+        (F.col(name) / SECONDS_PER_UNIT["days"]).alias(f"{name}_days")
+        for name in ("low", "high", "height")
+    )
+    return linkage_tree(lifespans, "seconds").select(
+        "merge_no", "left_merge", "right_merge", *in_days, F.col("n_rows").alias("n_campaigns")
+    )
