@@ -58,13 +58,13 @@ def _tally(levels: Levels, samples: Samples) -> Iterator[tuple[Piece, Tally]]:
 
 
 class Booster:
-    """Trains ``fits`` together on one table.
+    """Trains ``fits`` together on one table, as one of ``n_concurrent`` boosters of a session.
 
     Margins are checkpointed between stages, and all else follows from them and from the trees.
     Losing an executor costs one walk of its rows through the trees of the current stage.
     """
 
-    def __init__(self, table: TrainingTable, fits: Sequence[Fit]) -> None:
+    def __init__(self, table: TrainingTable, fits: Sequence[Fit], n_concurrent: int = 1) -> None:
         if not table.class_sizes:
             logger.warning("There are no labelled rows to learn from; all scores will be equal.")
 
@@ -76,7 +76,7 @@ class Booster:
             fit.settings.base_margin(rows_with(1, fit), rows_with(0, fit)) for fit in fits
         ]
         self._table, self._fits, self._n_done = table, fits, 0
-        self._sizes = table.edges.sizes(table.n_features)
+        self._sizes, self._n_concurrent = table.edges.sizes(table.n_features), n_concurrent
         self._task_rows = max(math.ceil(table.n_rows / table.n_tasks), 1)
         shard_rows = min(self._task_rows, math.ceil(SHARD_MARGINS / len(fits)))
         self._teams = _teams(fits, max(TEAM_MARGINS // shard_rows, 1))
@@ -125,7 +125,8 @@ class Booster:
         growths = [self._plant(team, round_no) for team in self._teams]
         samples.apply(partial(_draw, self._teams, round_no), DRAW_COST)
         levels = {team: growth.level for team, growth in enumerate(growths)}
-        merger = Merger(self._table.n_tasks, sum(len(level.bands) for level in levels.values()))
+        n_pieces = sum(len(level.bands) for level in levels.values())
+        merger = Merger(self._table.n_tasks, n_pieces, self._n_concurrent)
         with closing(samples), closing(merger):
             while levels and self._table.n_rows:
                 found = self._find_splits(samples, merger, levels)

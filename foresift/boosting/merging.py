@@ -49,10 +49,14 @@ def _unsalted(entry: tuple) -> tuple[Piece, Tally]:
 
 
 class Merger:
-    """Finds the splits of one round's levels, from the root down."""
+    """Finds the splits of one round's levels, from the root down.
 
-    def __init__(self, n_tasks: int, n_pieces: int) -> None:
+    ``n_concurrent`` mergers work at the same time, and share what the driver may collect.
+    """
+
+    def __init__(self, n_tasks: int, n_pieces: int, n_concurrent: int = 1) -> None:
         self._n_tasks, self._n_pieces = n_tasks, n_pieces
+        self._max_collected = MAX_COLLECTED_CELLS // n_concurrent
         self._collected: dict[Piece, np.ndarray] = {}
         self._distributed: RDD[Entry] | None = None
 
@@ -60,7 +64,7 @@ class Merger:
         """Return each piece's best split for every node of its team's level."""
         complete, search = partial(_complete, levels, self._collected), partial(_search, levels)
         n_cells = self._n_tasks * sum(level.n_cells for level in levels.values())
-        if n_cells <= MAX_COLLECTED_CELLS and not self._distributed:
+        if n_cells <= self._max_collected and not self._distributed:
             self._collected = dict(complete(tallies.reduceByKeyLocally(add).items()))
             return dict(map(search, self._collected.items()))
 

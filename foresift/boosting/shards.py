@@ -24,8 +24,10 @@ from foresift.session import materialize, ship_package
 # The histograms of fewer rows would outweigh them.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 1 << 12, 1 << 20
 SHARD_MARGINS = 1 << 21
-# Similar models are handled together until their arrays would outgrow the processor's cache.
-TEAM_MARGINS = 1 << 16
+# Similar models grow together. Teams are large, as each costs the driver time on every level.
+TEAM_MARGINS = 1 << 20
+# Finished trees are walked together until their arrays would outgrow the processor's cache.
+WALK_MARGINS = 1 << 16
 # Costs in the time that one row takes to go down one level: of any step, and of filling a cache.
 STEP_OVERHEAD, CACHE_PRICE = 1 << 13, 1 << 21
 ROW_COLUMNS = ("label", "fold", "hash")
@@ -54,7 +56,7 @@ class Shard:
 
     def with_trees(self, forest: Forest) -> "Shard":
         """Move the margins by a forest that has one tree per model."""
-        trees, step = range(len(self.margins)), max(TEAM_MARGINS // self.block.n_rows, 1)
+        trees, step = range(len(self.margins)), max(WALK_MARGINS // self.block.n_rows, 1)
         moves = [forest.predict(trees[first : first + step], self.block) for first in trees[::step]]
         return replace(self, margins=self.margins + np.concatenate(moves))
 

@@ -1,5 +1,6 @@
 """Boosted trees against exhaustive search, and their independence of how the work is divided."""
 
+from contextlib import closing
 from dataclasses import replace
 from math import nan
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from foresift.boosting import booster, merging, shards, stage, tuning
 from foresift.boosting.ensemble import BoostedModel
 from foresift.boosting.histograms import UNIT
-from foresift.boosting.settings import BoostSettings
+from foresift.boosting.settings import BoostSettings, Fit
 from foresift.boosting.training import EarlyStopping, Verdict, assign_folds, train
 from foresift.boosting.tuning import grid_search
 from foresift.models.matrix import assemble_features
@@ -119,6 +120,25 @@ def test_trees_do_not_depend_on_tasks_parts_or_stages(matrix, monkeypatch, large
     pd.testing.assert_frame_equal(whole.history, divided.history)
 
 
+def test_concurrent_boosters_share_what_the_driver_may_collect(matrix, monkeypatch):
+    shuffles, added_up = [], merging.Merger._added_up
+
+    def recording(merger, tallies):
+        shuffles.append(tallies)
+        return added_up(merger, tallies)
+
+    def first_tree(n_concurrent):
+        with closing(booster.Booster(table, [Fit(SAMPLED)], n_concurrent)) as one:
+            return one.advance(1).trees[1]
+
+    monkeypatch.setattr(merging.Merger, "_added_up", recording)
+    table = shards.TrainingTable.of(assign_folds(matrix, n_folds=0, seed=1), n_bins=64)
+    alone = first_tree(1)
+    assert not shuffles
+    assert np.array_equal(first_tree(merging.MAX_COLLECTED_CELLS), alone)
+    assert len(shuffles) == SAMPLED.max_depth
+
+
 def test_training_survives_the_loss_of_every_cached_shard(spark, matrix, monkeypatch):
     undisturbed, find_splits = train(matrix, SAMPLED).model, booster.Booster._find_splits
 
