@@ -14,6 +14,7 @@ from foresift.plans import (
     campaign_features,
     campaign_reports,
     campaign_text,
+    credit_features,
     prices,
     risk_scores,
     vectors,
@@ -77,15 +78,18 @@ TABLES = {
 }
 
 
-@pytest.fixture(scope="module")
-def tables(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("by_hand")
-    for name, rows in TABLES.items():
+def write_tables(folder, contents):
+    for name, rows in contents.items():
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def tables(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("by_hand"), TABLES)
+
+
 def test_an_unknown_currency_gives_null_or_is_dropped(spark, tables):
     goals = campaign_features.campaign_dollar_goals(spark, tables)["project_id", "dollar_goal"]
     assert_rows(goals, zip("abcde", [158.83, 476.49, 50.0, None, 13.291]))
@@ -154,6 +158,22 @@ def test_correlations(spark, tables):
         assert_rows(cells, [(0, 0, 1.0), (0, 1, r), (1, 0, r), (1, 1, 1.0)])
 
 
+def test_a_month_is_shared_only_within_one_column_and_between_both_splits(spark, tmp_path):
+    dates = [
+        ("train", "2016-02-29", "2015-07-01"),
+        ("train", "2016-02-01", ""),
+        ("train", "2016-03-05", "2015-02-29"),
+        ("test", "2016-02-15", "2016-03-05"),
+        ("test", "2016-3-5", None),
+        ("other", "2016-03-05", "2015-07-01"),
+    ]
+    names = ("ids", "split", "last_payment", "end_last_loan")
+    rows = [dict(zip(names, (str(n), *row))) for n, row in enumerate(dates)]
+    folder = write_tables(tmp_path, {"credit_applications": rows})
+    expected = [("last_payment", "201602", 2, 1), ("end_last_loan", "NA", 2, 1)]
+    assert_rows(credit_features.credit_shared_months(spark, folder), expected)
+
+
 def test_last_closes_are_the_corrected_ones(spark, tables):
     closes = [("S", date(2017, 6, 5), 1, 12.0), ("S", date(2017, 6, 2), 2, 11.0)]
     assert_rows(prices.last_closes(spark, tables, n_days=2), closes)
