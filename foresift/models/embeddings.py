@@ -12,6 +12,8 @@ from foresift.session import materialize, shuffle_partitions
 
 MIN_PARTITION_WORDS = 10_000
 MAX_MODEL_NUMBERS = 2**31 - 2
+# MLlib spends about 500 bytes a word besides its vectors, on the driver and on every executor.
+MAX_WORDS = 5_000_000
 UNITS = "_units"
 
 
@@ -24,11 +26,12 @@ class WordVectors:
 
 
 def fit_word_vectors(
-    documents: DataFrame, tokens: str, size: int = 3, seed: int = 1
+    documents: DataFrame, tokens: str, size: int = 3, seed: int = 1, max_words: int = MAX_WORDS
 ) -> WordVectors:
     """Learn a vector for every word of a column of token arrays. Wordless documents get zeros.
 
-    MLlib keeps the model in one array, so a vocabulary that cannot fit there is refused.
+    MLlib collects and broadcasts the model as one array. The words are counted first, and the fit
+    is refused if they cannot fit there or exceed ``max_words``; none is ever left out.
     """
     documents = materialize(documents).withColumn(UNITS, F.col(tokens))
     occurrences = documents.select(F.explode(tokens).alias("word"))
@@ -40,6 +43,8 @@ def fit_word_vectors(
         return WordVectors(*(table.drop(UNITS).withColumn("vector", zeros) for table in tables))
     if n_distinct * size > MAX_MODEL_NUMBERS:
         raise ValueError(f"MLlib cannot hold vectors of size {size} for {n_distinct:,} words.")
+    if n_distinct > max_words:
+        raise ValueError(f"There are {n_distinct:,} words; raise max_words if memory allows.")
 
     # MLlib trains in a single task unless it is told otherwise.
     n_tasks = min(math.ceil(n_words / MIN_PARTITION_WORDS), shuffle_partitions(counts.sparkSession))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.functions.tokens import split_tokens, whitespace_tokens
-from foresift.models.embeddings import fit_word_vectors
+from foresift.models.embeddings import MAX_WORDS, fit_word_vectors
 from foresift.models.topics import TopicModel, fit_topics
 from foresift.operators.columns import union_splits
 from foresift.operators.statistics import approx_frequent_items
@@ -79,11 +79,13 @@ def topic_model_quality(
     return _topics(spark, source, n_topics, iterations).quality().select(*settings, "*")
 
 
-def news_word_vectors_job(spark: SparkSession, source: Source, size: int = 3) -> DataFrame:
+def news_word_vectors_job(
+    spark: SparkSession, source: Source, size: int = 3, max_words: int = MAX_WORDS
+) -> DataFrame:
     """Learn a vector for every word of the titles, and give each title the mean of its words'."""
     tokens = F.array_remove(split_tokens(F.col("title"), " "), "").alias("tokens")
     sentences = _articles(spark, source, "title").select(KEY, tokens)
-    learned = fit_word_vectors(sentences, "tokens", size)
+    learned = fit_word_vectors(sentences, "tokens", size, max_words=max_words)
     titles = learned.documents.select(
         F.col(KEY).cast("string").alias("item"), F.array_size("tokens").alias("n"), "vector"
     )

@@ -196,6 +196,8 @@ def test_every_rare_word_has_its_own_vector_or_the_fit_is_refused(spark, monkeyp
     sentences = [(["common", "usual", f"rare{n}"],) for n in range(50)]
     df = spark.createDataFrame(sentences, "tokens array<string>")
     assert fit_word_vectors(df, "tokens").words.select("vector").distinct().count() == 52
+    with pytest.raises(ValueError, match="52 words; raise max_words"):
+        fit_word_vectors(df, "tokens", max_words=51)
     monkeypatch.setattr(embeddings, "MAX_MODEL_NUMBERS", 150)
     with pytest.raises(ValueError, match="52 words"):
         fit_word_vectors(df, "tokens")
