@@ -43,6 +43,12 @@ APACHE_HEADER = """
 MOZILLA_HEADER = """
     This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
     of the MPL was not distributed with this file, You can obtain one at"""
+EARLY_MOZILLA_HEADER = """
+    The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License");
+    you may not use this file except in compliance with the License."""
+LESSER_PREAMBLE = """
+    This version of the GNU Lesser General Public License incorporates the terms and conditions of
+    version 3 of the GNU General Public License, supplemented by the additional permissions"""
 GNU_HEADER = """
     is free software: you can redistribute it and/or modify it under the terms of the {name} as
     published by the Free Software Foundation, either version {version} of the License"""
@@ -83,6 +89,8 @@ _WORDINGS = (
     Template("Apache-2.0", APACHE_HEADER, "Apache License, 2.0"),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0", "Apache, 2.0"),
     Template("MPL-2.0", MOZILLA_HEADER, "Mozilla Public License, 2.0"),
+    Template("MPL-1.1", EARLY_MOZILLA_HEADER, "Mozilla Public License, 1.1"),
+    Template("LGPL-3.0", LESSER_PREAMBLE, "GNU Lesser General Public License, version 3"),
     Template("Artistic-1.0", ARTISTIC_PREAMBLE, "artistic control"),
     Template("Unlicense", UNLICENSE_TERMS, "unencumbered"),
     Template("CC0-1.0", "CC0 1.0 Universal", "CC0"),

@@ -6,7 +6,14 @@ from itertools import combinations, pairwise
 from hypothesis import given
 from hypothesis import strategies as st
 
-from foresift.llm.license_templates import GNU_HEADER, MIT_TERMS, TEMPLATES, Template
+from foresift.llm.license_templates import (
+    EARLY_MOZILLA_HEADER,
+    GNU_HEADER,
+    LESSER_PREAMBLE,
+    MIT_TERMS,
+    TEMPLATES,
+    Template,
+)
 from foresift.llm.licenses import align, longest_increasing, scan_licenses
 from foresift.llm.reports import license_notices
 from tests.llm.corpus import document, odd_documents, prose, table_of, with_clashing_columns
@@ -58,6 +65,16 @@ def test_a_word_inside_a_name_makes_it_another_license(spark):
     assert found == list(texts.values())
 
 
+def test_a_license_is_not_taken_for_its_other_versions_or_for_one_that_it_builds_on(spark):
+    texts = {
+        f"{LESSER_PREAMBLE} listed below.": ["LGPL-3.0"],
+        EARLY_MOZILLA_HEADER.replace("file", "directory"): ["MPL-1.1"],
+        EARLY_MOZILLA_HEADER.replace("1.1", "1.0"): [],
+    }
+    found = [[notice.license for notice in own] for own in notices(spark, texts)]
+    assert found == list(texts.values())
+
+
 def test_words_become_anchors_inside_gaps():
     assert align("x a y K z a w".split(), "a K a".split()) == [(1, 0), (3, 1), (5, 2)]
 
