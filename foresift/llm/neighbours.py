@@ -3,7 +3,8 @@
 Each hash function is one random projection, kept as a sorted array. A vector collides with a
 query if its projection lies in a window centred on the query's. Virtual rehashing widens the
 windows step by step, and only vectors that collide in enough projections are verified. The
-search ends once k verified vectors lie within the radius that the windows stand for.
+search ends once k verified vectors lie within the radius that the windows stand for. Counts are
+kept from step to step, so a step walks only the strips that it adds, unless they are very wide.
 
 Every row is indexed, in shards of bounded size. A task takes a block of queries through a bundle of
 shards, and the radius that a query has reached in one shard bounds its search in the next.
@@ -29,6 +30,10 @@ MIN_BUNDLES = 32
 VALUES_PER_SIDE = 1 << 23
 QUERIES_PER_STEP = 64
 FIRST_RADIUS, RADIUS_GROWTH, DIAMETER = 0.25, 2.0, 2.0
+# Rounding must not push a copy of the query out of its windows.
+SMALLEST_RADIUS = 1e-6
+# Walking a larger share of a shard's entries takes longer than one vectorized sweep over all.
+MAX_WALKED_SHARE = 1 / 8
 # A window reaches this many radii to each side, which best tells a radius from a slightly larger.
 WINDOW_RADII = 1.4
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -56,28 +61,76 @@ def _distance(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(2 - 2 * cosines, 0, DIAMETER**2))
 
 
+class SortedProjections:
+    """A sorted array per projection. ``edges`` give a window's first and end place in each."""
+
+    def __init__(self, projections: np.ndarray) -> None:
+        self.n_projections, self.n_vectors = projections.shape
+        order, small = projections.argsort(axis=1), np.min_scalar_type(self.n_vectors)
+        self._values = np.take_along_axis(projections, order, axis=1)
+        self._owners, self._places = order.astype(small).ravel(), np.empty(order.shape, small)
+        np.put_along_axis(self._places, order, np.arange(self.n_vectors), axis=1)
+
+    def edges(self, centres: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """Find the windows around ``centres``, by query, side and projection."""
+        bounds = centres[:, :, None] + reach[:, None] * [-1, 1]
+        return np.stack(list(map(np.searchsorted, self._values, bounds)), axis=2)
+
+    def walk(self, inner: np.ndarray, outer: np.ndarray) -> np.ndarray:
+        """Count a query's collisions in the strips that its ``outer`` windows add to the inner."""
+        origins = self.n_vectors * np.arange(self.n_projections)
+        firsts, ends = ([[outer[0], inner[1]], [inner[0], outer[1]]] + origins).reshape(2, -1)
+        strips = [self._owners[first:end] for first, end in zip(firsts.tolist(), ends.tolist())]
+        return np.bincount(np.concatenate(strips), minlength=self.n_vectors)
+
+    def sweep(self, edges: np.ndarray) -> np.ndarray:
+        """Count the collisions in whole windows of several queries, by testing every place."""
+        counts = np.zeros((len(edges), self.n_vectors), np.min_scalar_type(self.n_projections))
+        for places, (first, end) in zip(self._places, edges[None].T.astype(self._places.dtype)):
+            # Places are unsigned, so those before the window wrap around to beyond its size.
+            counts += (places - first < end - first).view(np.uint8)
+        return counts
+
+
+class Windows:
+    """The widening windows of some queries, and how many of them hold each vector."""
+
+    def __init__(self, projections: SortedProjections, centres: np.ndarray) -> None:
+        self._projections, self._centres = projections, centres
+        self._edges = projections.edges(centres, np.zeros(centres.shape[1]))
+        shape = len(self._edges), projections.n_vectors
+        self._counts = np.zeros(shape, np.min_scalar_type(projections.n_projections))
+
+    def widen(self, radii: np.ndarray) -> np.ndarray:
+        """Go on to larger radii, and return the collisions per query and vector."""
+        projections, inner, counts = self._projections, self._edges, self._counts
+        self._edges = outer = projections.edges(self._centres, WINDOW_RADII * radii)
+        n_entries = projections.n_projections * projections.n_vectors
+        is_wide = np.abs(outer - inner).sum(axis=(1, 2)) > MAX_WALKED_SHARE * n_entries
+        for query in np.flatnonzero(~is_wide):
+            counts[query] += projections.walk(inner[query], outer[query]).astype(counts.dtype)
+        if is_wide.any():
+            counts[is_wide] = projections.sweep(outer[is_wide])
+        return counts
+
+    def keep(self, wanted: np.ndarray) -> None:
+        """Forget all but the ``wanted`` queries."""
+        self._centres = self._centres[:, wanted]
+        self._edges, self._counts = self._edges[wanted], self._counts[wanted]
+
+
 class CollisionIndex:
-    """The sorted projections of one shard's vectors."""
+    """One shard's vectors with their sorted projections."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, directions: np.ndarray) -> None:
         self._ids, self._vectors, self._directions = ids, vectors, directions
         self._norms = np.linalg.norm(vectors, axis=1)
-        projections = directions @ vectors.T / self._norms
-        order = projections.argsort(axis=1)
-        self._sorted = np.take_along_axis(projections, order, axis=1)
-        self._places = np.empty(order.shape, np.min_scalar_type(len(ids)))
-        np.put_along_axis(self._places, order, np.arange(len(ids)), axis=1)
-
-    def collisions(self, queries: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """Count, per query and vector, the projections whose window holds the vector."""
+        self._projections = SortedProjections(directions @ vectors.T / self._norms)
+
+    def windows(self, queries: np.ndarray) -> Windows:
+        """Open empty windows, centred on the projections of the queries."""
         centres = self._directions @ queries.T / np.linalg.norm(queries, axis=1)
-        counts = np.zeros((len(queries), len(self._ids)), np.min_scalar_type(len(centres)))
-        for values, places, centre in zip(self._sorted, self._places, centres):
-            edges = np.searchsorted(values, centre + WINDOW_RADII * radii * [[-1], [1]])
-            first, end = edges.astype(places.dtype)[:, :, None]
-            # Places are unsigned, so those before the window wrap around to beyond its size.
-            counts += (places - first < end - first).view(np.uint8)
-        return counts
+        return Windows(self._projections, centres)
 
     def search(
         self, ids: np.ndarray, queries: np.ndarray, limits: np.ndarray, k: int, threshold: int
@@ -87,9 +140,10 @@ class CollisionIndex:
         A query has no use for vectors beyond its limit. Below ``DIAMETER``, the limit is a radius
         that is known to suffice, so the windows start at that width.
         """
-        found, radii = [], np.where(limits < DIAMETER, limits, 0).clip(min=FIRST_RADIUS)
+        radii = np.where(limits < DIAMETER, limits, FIRST_RADIUS).clip(min=SMALLEST_RADIUS)
+        found, windows = [], self.windows(queries)
         while len(ids):
-            frequent = self.collisions(queries, radii) >= threshold
+            frequent = windows.widen(radii) >= threshold
             frequent = (frequent | (radii >= DIAMETER)[:, None]) & (self._ids != ids[:, None])
             reach = limits.copy()
             for row in np.flatnonzero((frequent.sum(axis=1) >= k) | (radii >= limits)):
@@ -101,6 +155,7 @@ class CollisionIndex:
             further = reach > radii
             radii = np.minimum(radii * RADIUS_GROWTH, reach)[further]
             ids, queries, limits = ids[further], queries[further], limits[further]
+            windows.keep(further)
         return found
 
     def _verify(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,10 @@ import pytest
 
 from foresift.llm import neighbours
 from foresift.llm.neighbours import (
+    WINDOW_RADII,
     CollisionIndex,
+    SortedProjections,
+    Windows,
     collision_threshold,
     nearest_neighbours,
     random_directions,
@@ -76,11 +79,43 @@ def test_a_task_meets_a_repeated_row_once(spark, monkeypatch):
 def test_few_vectors_reach_the_threshold():
     vectors = np.random.default_rng(0).standard_normal((4_000, 64))
     index = CollisionIndex(np.arange(4_000), vectors, random_directions(64, 192, seed=1))
-    counts = index.collisions(vectors[:20], np.full(20, 1.1))
+    counts = index.windows(vectors[:20]).widen(np.full(20, 1.1))
     assert (counts.diagonal() == 192).all()
     assert (counts >= collision_threshold(192, 0.05)).mean() < 0.1
 
 
+@pytest.mark.parametrize("walked_share", [0, 1 / 8, 1])
+def test_widening_counts_what_lies_in_the_windows(monkeypatch, walked_share):
+    monkeypatch.setattr(neighbours, "MAX_WALKED_SHARE", walked_share)
+    values = np.random.default_rng(2).standard_normal((16, 256)).round(2)
+    centres, scales = values[:, :6], np.linspace(0.5, 2, 6)
+    windows = Windows(SortedProjections(values), centres)
+    for radius in (0.001, 0.1, 0.1, 0.9, 5):
+        reach = WINDOW_RADII * (radius * scales)
+        lowest, highest = (centres - reach)[:, :, None], (centres + reach)[:, :, None]
+        inside = (lowest <= values[:, None]) & (values[:, None] < highest)
+        assert np.array_equal(windows.widen(radius * scales), inside.sum(axis=0))
+        windows.keep(np.arange(len(scales)) > 0)
+        centres, scales = centres[:, 1:], scales[1:]
+
+
+def test_narrow_windows_touch_only_their_own_entries_and_each_once(monkeypatch):
+    touched, walk = [], SortedProjections.walk
+
+    def counting(*arguments):
+        touched.append((counts := walk(*arguments)).sum())
+        return counts
+
+    monkeypatch.setattr(SortedProjections, "walk", counting)
+    monkeypatch.delattr(SortedProjections, "sweep")
+    vectors = np.random.default_rng(3).standard_normal((4_000, 64))
+    index = CollisionIndex(np.arange(4_000), vectors, random_directions(64, 128, seed=1))
+    windows = index.windows(vectors[:10])
+    for radius in (0.02, 0.04, 0.08):
+        counts = windows.widen(np.full(10, radius))
+    assert sum(touched) == counts.sum() < 0.07 * 10 * 128 * 4_000
+
+
 @pytest.mark.parametrize("shard_rows", [1, 100])
 def test_odd_rows_and_ties(spark, monkeypatch, shard_rows):
     monkeypatch.setattr(neighbours, "MIN_BUNDLES", 1)
