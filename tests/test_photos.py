@@ -192,7 +192,7 @@ def test_the_pairs_of_a_hub_are_compared_in_many_tasks(spark):
     blank = "array_repeat(0L, 30) as fingerprint"
     prints = spark.range(12_001).selectExpr("id as group", "1L as size", blank)
     spokes = spark.range(12_000).selectExpr("id as member_a", "12000L as member_b")
-    sizes = partition_sizes(near_search.NearSearch().verify(spokes, prints))
+    sizes = partition_sizes(near_search.NearSearch().verify(spokes, prints, prints))
     assert sum(sizes) == 12_000 and max(sizes) < 4_000
 
 
