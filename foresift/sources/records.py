@@ -1,9 +1,9 @@
 """Finding where the records of CSV files end, when quoted fields may hold line breaks.
 
-Spark's own reader gives such a file to a single task. Here its lines are gathered into small
-*chunks*, wherever the file is split. A chunk says what it leaves unfinished if it starts outside
-quotes, and what if it starts inside. A window over those few numbers carries the true state through
-each file, and then every chunk is cut on its own. All of it is column expressions.
+Spark's own reader gives such a file to a single task. Here it is split like any text file. Each
+*block* of 64 lines is reduced to a few masks, with a bit per line for what its quotes may do. A
+window over those masks carries the true quote state through the file, and marks the lines that run
+on. All other lines are records as they stand. All of it is column expressions.
 
 Both readers return each non-empty ``record``, and whether it ``is_first`` in its file.
 """
@@ -11,31 +11,28 @@ Both readers return each non-empty ``record``, and whether it ``is_first`` in it
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from foresift.session import shuffle_partitions
 from foresift.sources.files import file_text
 
-CHUNK_LINE_BITS = 8
-CHUNK = ["uri", "split_start", "chunk_no"]
+# A block has at most as many lines as a long has bits.
+BLOCK_LINE_BITS = 6
+BLOCK = ["block", "split_start", "uri"]
 
-_QUOTED, _PLAIN, _LINE_END = '(?:[^"]++|"")*+', r"(?:[^,\r\n]++|\r(?!\n))*+", r"\r?\n"
+_QUOTED, _PLAIN, _LINE_END = '(?>[^"]+|"")*+', r"(?>[^,\r\n]+|\r(?!\n))*+", r"\r?\n"
 # A quote only opens a field if its closing quote ends one, so a stray quote costs one line.
 _FIELD = rf'(?:"{_QUOTED}"(?=,|{_LINE_END}|\z)|{_PLAIN})'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
-# Within a chunk, a quoted field may also run on into the next one.
-_OPEN_FIELD = rf'(?>"{_QUOTED}(?:\z|"(?=,|{_LINE_END}))|{_PLAIN})'
-_UNFINISHED = rf"(?s)\A(?:{_OPEN_FIELD}(?:,{_OPEN_FIELD})*+{_LINE_END})*+(.*)"
-# From inside a quoted field: its closing quote, with what ends the field there if anything does.
-_CLOSING = rf'\A{_QUOTED}("(?:,|{_LINE_END})?|)'
-
-
-def _numbered_records(text: Column) -> Column:
-    records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
-    return F.posexplode_outer(records).alias("place", "record")
+# Within one line: a quote that ends a field, and fields of which the last is left open.
+_CLOSING = r'"(?=,|\r?\z)'
+_LEFT_OPEN = rf'(?:(?>"{_QUOTED}(?:\z|{_CLOSING})|[^,]*),)*+"{_QUOTED}\z'
 
 
 def packed_records(files: DataFrame) -> DataFrame:
     """Cut files that are rows already, and keep their ``file_path``."""
-    numbered = files.select("file_path", _numbered_records(file_text())).dropna(subset="record")
-    return numbered.select("file_path", "record", (F.col("place") == 0).alias("is_first"))
+    records = F.array_remove(F.regexp_extract_all(file_text(), F.lit(_RECORD), 0), "")
+    numbered = files.select("file_path", F.posexplode_outer(records).alias("place", "record"))
+    is_first = (F.col("place") == 0).alias("is_first")
+    return numbered.dropna(subset="record").select("file_path", "record", is_first)
 
 
 def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -43,99 +40,134 @@ def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         "_metadata.file_path as uri",
         "_metadata.file_block_start as split_start",
         "monotonically_increasing_id() as line_no",
-        "make_valid_utf8(value) as line",
+        "value as line",
+        f"line_no >> {BLOCK_LINE_BITS} as block",
     )
 
 
-def _chunks(lines: DataFrame) -> DataFrame:
-    numbered = lines.withColumn("chunk_no", F.shiftright("line_no", CHUNK_LINE_BITS))
-    text = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') || '\n' as text"
-    return numbered.groupBy(CHUNK).agg(F.expr(text))
+def _masks(lines: DataFrame) -> DataFrame:
+    """Reduce each block to the first line that is ``filled``, and four masks.
 
+    A line is ``quoted`` if it has a quote that is not doubled. Read from outside quotes, it
+    ``opens`` a field that runs on. Read from inside, it ``closes`` the field properly, and then
+    perhaps ``reopens`` another.
+    """
 
-def _summaries(chunks: DataFrame) -> DataFrame:
-    """Measure each chunk in bytes: whole, its leading ``blank`` lines, and what it leaves open."""
+    def starts_with(pattern: str) -> str:
+        return rf"line rlike r'\A{pattern}'"
 
-    def measured(pattern: str, text: Column = F.col("text")) -> Column:
-        return F.octet_length(F.regexp_extract(text, pattern, 1))
+    def mask(name: str, condition: str) -> Column:
+        return F.expr(f"bit_or(if({condition}, 1L << int(line_no & 63), 0L)) as {name}")
 
-    summary = F.struct(
-        F.octet_length("text").alias("size"),
-        measured(rf"\A((?:{_LINE_END})*+)").alias("blank"),
-        measured(_CLOSING).alias("closing"),
-        measured(_UNFINISHED).alias("rest_outside"),
-        measured(_UNFINISHED, F.concat(F.lit('"'), "text")).alias("rest_inside"),
+    judged = lines.selectExpr(
+        "*",
+        f"""contains(line, '"') and {starts_with(_QUOTED + '"')} as quoted""",
+        f"quoted and {starts_with(_QUOTED + _CLOSING)} as closes",
+    )
+    return judged.groupBy(BLOCK).agg(
+        F.expr(r"min(if(line in ('', '\r'), null, line_no)) as filled"),
+        mask("quoted", "quoted"),
+        mask("opens", f"quoted and {starts_with(_LEFT_OPEN)}"),
+        mask("closes", "closes"),
+        mask("reopens", f"closes and {starts_with(f'{_QUOTED}{_CLOSING},{_LEFT_OPEN}')}"),
     )
-    # Behind a generator, each pattern runs once however often its result is used.
-    return chunks.select(*CHUNK, F.inline(F.array(summary)))
 
 
-def _borders(summaries: DataFrame) -> DataFrame:
-    """Say whether each chunk starts ``inside`` quotes, and at which byte its last record ends.
+def _chained(resets: str, flips: str, shift: str) -> str:
+    """Chain the steps of a block's lines in the direction of ``shift``, by prefix doubling.
 
-    A chunk either settles the state whatever it was, keeps it, or flips it. The state after a
-    chunk is therefore the last settled one, flipped as often as chunks have done so since.
-    ``record_no`` numbers the records that run on from one chunk into another.
+    A step first ``resets`` a state to 0 or not, and then ``flips`` it or not. Several steps in a
+    row are again such a step, so the result is two masks: all steps up to each line, as one.
     """
-    onwards = Window.partitionBy("uri").orderBy(*CHUNK[1:])
-    backwards = Window.partitionBy("uri").orderBy(*map(F.desc, CHUNK[1:]))
-    earlier = onwards.rowsBetween(Window.unboundedPreceding, -1)
+    return f"""aggregate(
+        array(1, 2, 4, 8, 16, 32),
+        named_struct('resets', {resets}, 'flips', {flips}),
+        (steps, n) -> named_struct(
+            'resets', steps.resets | {shift}(steps.resets, n),
+            'flips', steps.flips ^ (~steps.resets & {shift}(steps.flips, n))))"""
+
+
+def _states(steps: str, start: str) -> str:
+    """Return the state after each of some ``_chained`` steps, if it is 0 or 1 at the ``start``."""
+    return f"({steps}.flips ^ (~{steps}.resets & -{start}))"
+
+
+def _with_closings(masks: DataFrame) -> DataFrame:
+    """Mark the lines that ``may_run_on``: the next quote after them would close a field."""
+    backwards = Window.partitionBy("uri").orderBy(F.desc("split_start"), F.desc("block"))
     later = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    # Unless a later chunk closes it properly, an open quote is a stray one.
-    may_run_on = (F.last(F.nullifzero("closing"), True).over(later) > 1).eqNullSafe(True)
-    inside, end = F.col("inside"), F.col("end")
+    first_closes = F.expr("last(if(quoted = 0, null, ahead.flips & 1), true)")
     return (
-        summaries.withColumn("may_run_on", may_run_on)
+        masks.selectExpr("*", f"{_chained('quoted', 'closes', 'shiftrightunsigned')} as ahead")
+        .withColumn("closed_later", F.zeroifnull(first_closes.over(later)))
         .selectExpr(
-            "*",
-            "if(may_run_on, rest_outside, 0) as if_outside",
-            "if(may_run_on, rest_inside, 0) as if_inside",
-            "(if_outside > 0) = (if_inside > 0) as settles",
+            "*", f"({_states('ahead', 'closed_later')} >>> 1) | (closed_later << 63) as may_run_on"
         )
-        .withColumn("n_flips", F.count_if(F.expr("if_outside > 0 and not settles")).over(onwards))
-        .withColumn("settled", F.expr("if(settles, int(if_outside > 0) + n_flips, null)"))
-        .withColumn("state", F.zeroifnull(F.last("settled", True).over(onwards)) + F.col("n_flips"))
-        .withColumn("inside", F.lag("state", 1, 0).over(onwards) % 2 == 1)
-        .withColumn("end", F.expr("greatest(size - if(inside, if_inside, if_outside), 0)"))
+    )
+
+
+def _marks(masks: DataFrame) -> DataFrame:
+    """Mark the lines that start ``inside`` quotes, and those that ``run_on`` into the next.
+
+    The state after a block is that of the last reset, flipped as often as blocks have since.
+    ``n_opened`` counts the file's multi-line records that begin in this block or before it. Only
+    blocks with a part of one, or with the file's ``first_line``, are returned.
+    """
+    onwards = Window.partitionBy("uri").orderBy("split_start", "block")
+    so_far = onwards.rowsBetween(Window.unboundedPreceding, 0)
+    earlier = onwards.rowsBetween(Window.unboundedPreceding, -1)
+    stepped = _with_closings(masks).selectExpr(
+        "*",
+        "opens & may_run_on as if_outside",
+        "(reopens | ~quoted) & may_run_on as if_inside",
+        f"{_chained('~(if_outside ^ if_inside)', 'if_outside', 'shiftleft')} as steps",
+    )
+    flips_at_reset = F.expr("last(if(steps.resets = 0, null, n_flips), true)").over(earlier)
+    return (
+        stepped.withColumn("n_flips", F.zeroifnull(F.expr("sum(steps.flips >>> 63)").over(earlier)))
+        .withColumn("state", (F.col("n_flips") - F.zeroifnull(flips_at_reset)) % 2)
+        .selectExpr("*", f"{_states('steps', 'state')} as run_on", "run_on << 1 | state as inside")
         .select(
-            *CHUNK,
-            inside,
-            end,
-            F.count_if(~inside | (end > 0)).over(onwards).alias("record_no"),
-            (F.count_if(F.expr("end > if(inside, 0, blank)")).over(earlier) == 0).alias("is_first"),
+            *BLOCK,
+            "inside",
+            "run_on",
+            F.expr("sum(bit_count(run_on & ~inside))").over(so_far).alias("n_opened"),
+            F.min("filled").over(so_far).alias("first_line"),
         )
+        .where("(inside | run_on) != 0 or first_line = filled")
     )
 
 
 def scan_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read loose files of any size by many tasks, with each record's ``uri``.
 
-    The text is shuffled once. Only the records that cross a chunk's border move a second time.
+    The text is scanned and shuffled once. Only the records of several lines move a second time.
     """
-    chunks = _chunks(_lines(spark, paths))
-    placed = chunks.join(_borders(_summaries(chunks)).hint("shuffle_hash"), CHUNK)
-    finished = F.expr("""if(inside, '"', '') || string(substr(binary(text), 1, end))""")
-    whole = (
-        placed.select("uri", "inside", "is_first", _numbered_records(finished))
-        .where("place >= int(inside)")
-        .selectExpr("uri", "record", "is_first and place = 0 as is_first")
+    lines = _lines(spark, paths).repartition(shuffle_partitions(spark), *BLOCK)
+    # Filters on ``record_no`` cannot sink below the shuffle, so all branches share it.
+    marked = lines.join(_marks(_masks(lines)).hint("shuffle_hash"), BLOCK, "left").selectExpr(
+        "*",
+        "line_no <=> first_line as is_first",
+        "int(line_no & 63) as place",
+        r"""case
+            when getbit(inside | run_on, place) = 1
+                then n_opened - bit_count((run_on & ~inside) >>> place >>> 1)
+            when line not in ('', '\r') then 0
+        end as record_no""",
     )
-    head = F.substr(F.regexp_extract(finished, _RECORD, 0), F.lit(2))
-    pieces = """inline(array(
-        struct(record_no - 1 as crossing, head as piece),
-        struct(record_no as crossing, string(substr(binary(text), end + 1)) as piece)))"""
-    joined = "array_join(sort_array(collect_list(struct(split_start, chunk_no, piece))).piece, '')"
-    crossing = (
-        placed.withColumn("head", F.when(F.expr("inside and end > 0"), head))
-        .selectExpr(*CHUNK, "is_first", pieces)
-        .where("piece != ''")
-        .groupBy("uri", "crossing")
-        .agg(F.expr(joined).alias("record"), F.bool_and("is_first").alias("is_first"))
+    in_order = "sort_array(collect_list(struct(split_start, line_no, line))).line"
+    joined = (
+        marked.where("record_no > 0")
+        .groupBy("record_no", "uri")
+        .agg(F.expr(rf"array_join({in_order}, '\n') as line"), F.expr("any(is_first) as is_first"))
     )
-    return whole.unionByName(crossing.drop("crossing"))
+    single = marked.where("record_no = 0")
+    whole = r"if(endswith(line, '\r'), string(left(binary(line), octet_length(line) - 1)), line)"
+    columns = ["uri", f"make_valid_utf8({whole}) as record", "is_first"]
+    return single.selectExpr(*columns).union(joined.selectExpr(*columns))
 
 
 def scan_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read each non-empty line as a ``record`` with its ``uri``, without a shuffle."""
-    lines = _lines(spark, paths).select("uri", F.rtrim("line", F.lit("\r")).alias("record"))
-    return lines.where(F.col("record") != "")
+    record = F.rtrim(F.make_valid_utf8("line"), F.lit("\r")).alias("record")
+    return _lines(spark, paths).select("uri", record).where(F.col("record") != "")

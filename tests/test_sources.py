@@ -58,11 +58,11 @@ def test_campaign_files_are_read_as_the_csv_module_reads_them(spark, sample_dir,
     assert Store(spark, f"{tmp_path}/quarantine").read().count() == n_invalid > 0
 
 
-@pytest.mark.parametrize("line_bits", [0, 7])
+@pytest.mark.parametrize("line_bits", [0, 6])
 def test_a_bad_record_spares_its_neighbours_and_reruns_add_nothing(
     spark, folder, tmp_path, monkeypatch, line_bits
 ):
-    monkeypatch.setattr("foresift.sources.records.CHUNK_LINE_BITS", line_bits)
+    monkeypatch.setattr("foresift.sources.records.BLOCK_LINE_BITS", line_bits)
     rest = ",,,,,,,,,"
     records = [
         f'a,"x, ""y""\r\nz\\", NA ,1.5{rest}1',
@@ -123,16 +123,19 @@ def test_a_file_with_quoted_line_breaks_is_read_by_several_tasks(spark, folder):
         assert max(Counter(row[2] for row in found).values()) < len(rows) / 3
 
 
-@pytest.mark.parametrize("split_bytes, line_bits, n_files", [(16, 8, 6), (1 << 28, 1, 300)])
+@pytest.mark.parametrize(
+    "split_bytes, line_bits, n_files, n_marks",
+    [(16, 6, 6, 50), (1 << 28, 1, 300, 50), (1_500, 6, 40, 1_500)],
+)
 def test_stray_quotes_mean_the_same_wherever_a_file_is_split(
-    spark, folder, monkeypatch, split_bytes, line_bits, n_files
+    spark, folder, monkeypatch, split_bytes, line_bits, n_files, n_marks
 ):
-    monkeypatch.setattr("foresift.sources.records.CHUNK_LINE_BITS", line_bits)
+    monkeypatch.setattr("foresift.sources.records.BLOCK_LINE_BITS", line_bits)
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     # Made up for the test: random runs of the characters that matter to the format.
     marks = ['"', '""', ',"', '",', "\n", "\n", "\r\n", "ab"]
-    texts = {f"f{n}": "".join(random.Random(n).choices(marks, k=50)) for n in range(n_files)}
+    texts = {f"f{n}": "".join(random.Random(n).choices(marks, k=n_marks)) for n in range(n_files)}
     texts["late"] = "\n" * 20 + '"' + "h\n" * 20 + '"\n"open\n' + "x\n" * 10
     files = [(f"in/{name}", text.encode()) for name, text in texts.items()]
     packed = spark.createDataFrame(files, "file_path string, file_bytes binary")
@@ -140,6 +143,15 @@ def test_stray_quotes_mean_the_same_wherever_a_file_is_split(
     assert_rows(loose, packed_records(packed))
 
 
+def test_the_quote_state_is_carried_where_no_line_betrays_it(spark, folder):
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    records = {str(gap): '"\n' + "x\n" * gap + '"' for gap in (0, 1, 30, 62, 63, 150)}
+    files = folder(**{name: f"{record}\n" * 9 for name, record in records.items()})
+    expected = [(f"in/{name}", records[name], n == 0) for name in records for n in range(9)]
+    assert_rows(delimited.read_records(splitting, files), expected)
+
+
 @pytest.mark.parametrize("split, refusal", [("1m", "FAILED_READ_FILE"), ("4b", "header differs")])
 def test_blank_and_header_like_records_stay_and_other_headers_are_refused(
     spark, folder, split, refusal
