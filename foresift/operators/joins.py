@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from foresift.functions.numbers import finite
 from foresift.operators.bounded import MAX_BROADCAST_ROWS
-from foresift.session import as_scratch_table
+from foresift.session import as_scratch_table, shuffle_partitions
 
 MIN_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
+MAX_SALTS = 64
 
 
 def join_back(rows: DataFrame, per_row: DataFrame, key: str) -> DataFrame:
@@ -40,17 +41,28 @@ def join_skewed(
     return rows.join(hot, list(key)).unionByName(light.join(per_key, list(key), how))
 
 
+def join_salted(rows: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+    """Left-join rows whose heavy keys are not known, at the price of copies of the ``entries``.
+
+    A row's salt is the task that read it, so a task that is run again sends it the same way.
+    """
+    n_salts = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
+    copies = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+    return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
+
+
 def join_listed(rows: DataFrame, entries: DataFrame, key: str) -> DataFrame:
     """Put a list's entry beside each row, however often a key occurs; unlisted rows get nulls.
 
     ``entries`` has one row per key. A list that proves short is broadcast. For a longer one the
     rows' keys are counted first, so that the frequent ones stay where they are. A stream cannot
-    be counted ahead, and joins a long list one micro-batch at a time.
+    be counted ahead, so all its keys are salted.
     """
     if entries.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(entries), key, "left")
     if rows.isStreaming:
-        return rows.join(entries, key, "left")
+        return join_salted(rows, entries, key)
     used = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_uses"))
     return join_skewed(rows, used.join(entries, key, "left"), [key], "_uses", "left").drop("_uses")
 

@@ -1,14 +1,17 @@
 """What must hold for the jobs to work on a cluster: the shape of plans, and surviving losses."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from foresift import session
 from foresift.jobs import all_jobs
-from foresift.operators.bounded import collect_bounded
+from foresift.operators import joins
+from foresift.operators.bounded import collect_bounded, local_table
 from tests.support import physical_plan
 
 JOBS = all_jobs()
@@ -56,6 +59,24 @@ def test_plans_stay_small_with_the_partition_count_of_a_large_cluster(spark, sam
     assert len(physical_plan(JOBS["quote_macd"](large, sample_dir))) < 100_000
 
 
+def test_a_stream_spreads_a_frequent_word_over_tasks_to_meet_a_long_list(
+    spark, tmp_path, monkeypatch, without_automatic_help
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    (inbox := tmp_path / "inbox").mkdir()
+    for n in range(8):
+        (inbox / str(n)).write_text("the\n" * 100 + "rare\nunlisted\n")
+    words = spark.readStream.text(str(inbox)).toDF("word")
+    entries = local_table(spark, [("the", 1), ("rare", 2), ("unused", 3)], "word string, score int")
+    joined = joins.join_listed(words, entries, "word").withColumn("task", F.spark_partition_id())
+    rows = []
+    sink = joined.writeStream.foreachBatch(lambda batch, _: rows.extend(batch.collect()))
+    sink.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    expected = {("the", 1): 800, ("rare", 2): 8, ("unlisted", None): 8}
+    assert Counter(row[:2] for row in rows) == expected
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 2
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
