@@ -14,7 +14,12 @@ from foresift.operators.ranking import latest_per_key
 from foresift.operators.terms import DEFAULT_VOCABULARY_SIZE, hashed_tf_idf, tf_idf
 from foresift.operators.words import remove_stop_words
 from foresift.session import materialize, spread
-from foresift.sources.exports import parse_delimited, parse_json_arrays, read_delimited
+from foresift.sources.exports import (
+    parse_delimited,
+    parse_json_arrays,
+    read_delimited,
+    read_json_arrays,
+)
 from foresift.sources.inputs import (
     CATALOG_EXPORT,
     Inputs,
@@ -52,7 +57,10 @@ def catalog_name_cleaning_job(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Read JSON catalog exports, reduce the names to plain ASCII and list the unreadable files."""
-    parsed = parse_json_arrays(load_files(spark, source, "catalog_json"), JSON_FIELDS)
+    if folder := Inputs.of(source).files:
+        parsed = read_json_arrays(spark, folder, JSON_FIELDS)
+    else:
+        parsed = parse_json_arrays(load_files(spark, source, "catalog_json"), JSON_FIELDS)
     write_outputs(spark, output, {"unreadable_files": parsed.unreadable})
     names = {"ProductId": KEY, "Category": "category", "Name": "name"}
     return project_columns(parsed.objects, ["file_path", *names], names).withColumns(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foresift.operators.columns import conform, union_splits
 from foresift.operators.inference import infer_types
 from foresift.session import as_scratch_table
-from foresift.sources.files import readable_paths, short_path
+from foresift.sources.files import needs_splitting, readable_paths, short_path
 from foresift.sources.records import scan_lines, scan_records
 
 # Spark's own defaults escape with a backslash and trim white space on writing.
@@ -50,7 +50,7 @@ def read_csv(
     be ``multi_line``, that takes a shuffle to find where its records start. Well-formed files read
     alike either way; for those with stray quotes, ``read_records`` loses the least.
     """
-    names = _plain_header(spark, path) if multi_line and _needs_splitting(spark, path) else None
+    names = _plain_header(spark, path) if multi_line and needs_splitting(spark, [path]) else None
     if names:
         table = _checked_fields(scan_records(spark, [path]), names)
     else:
@@ -132,13 +132,6 @@ def _fields(n_fields: int) -> Column:
     return F.inline(F.array(F.from_csv("record", schema, CSV_DIALECT)))
 
 
-def _needs_splitting(spark: SparkSession, path: str) -> bool:
-    setting = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()
-    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", setting).groups()
-    limit = int(number) * 1024 ** " kmgtp".index(unit)
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
-
-
 def _plain_header(spark: SparkSession, path: str) -> list[str] | None:
     """Return the names in the first line, unless the files need Spark's reader of whole files.
 

@@ -7,8 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.functions.times import epoch_to_utc
+from foresift.session import as_scratch_table
+from foresift.sources.array_pieces import array_pieces
 from foresift.sources.delimited import string_schema
-from foresift.sources.files import file_text, readable_paths, scanned_path
+from foresift.sources.files import (
+    file_text,
+    needs_splitting,
+    readable_paths,
+    scan_files,
+    scanned_path,
+    split_bytes,
+)
+from foresift.sources.records import scan_text
 
 # A backslash escapes nothing but a quote; by default Spark would also halve doubled ones.
 _ESCAPES = {"charToEscapeQuoteEscaping": "\N{REPLACEMENT CHARACTER}"}
@@ -48,15 +58,40 @@ def parse_json_arrays(files: DataFrame, fields: Sequence[str]) -> JsonArrays:
 
     A file counts as a whole or not at all: one that is cut off gives no objects.
     """
+    arrays = _parsed(files, fields)
+    return JsonArrays(
+        objects=arrays.where("readable").select("file_path", F.inline("objects")),
+        unreadable=arrays.where("not readable").select("file_path"),
+    )
+
+
+def read_json_arrays(spark: SparkSession, folder: str, fields: Sequence[str]) -> JsonArrays:
+    """Read loose files by the rules of ``parse_json_arrays``, large ones piece by piece.
+
+    A file above ``spark.sql.files.maxPartitionBytes`` is parsed by many tasks, provided that some
+    of its lines end between two objects, as in indented JSON.
+    """
+    paths, limit = readable_paths(spark, folder), split_bytes(spark)
+    small = parse_json_arrays(scan_files(spark, paths, limit), fields)
+    if not needs_splitting(spark, paths):
+        return small
+    large = scan_text(spark, paths).where(F.col("_metadata.file_size") > limit)
+    pieces = as_scratch_table(_parsed(array_pieces(large), fields))
+    # At most one name per large file, which is less than the listing that Spark holds already.
+    broken = pieces.where("not readable").select("file_path").distinct()
+    own = F.expr("inline(slice(objects, 1 + n_before, size(objects) - n_before - n_after))")
+    objects = pieces.join(F.broadcast(broken), "file_path", "anti").select("file_path", own)
+    return JsonArrays(small.objects.union(objects), small.unreadable.union(broken))
+
+
+def _parsed(files: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Replace ``file_bytes`` by its ``objects``, and say whether it is ``readable`` as a whole."""
     # On its own, Spark's parser takes a lone object for an array and ignores trailing text.
     # Inside an enclosing object both are errors, and inside an array a second value shows.
     enclosed = F.concat(F.lit('{"objects":'), file_text(), F.lit(',"whole":true}'))
     schema = f"objects array<struct<{string_schema(fields)}>>, whole boolean"
     parsed = F.from_json(enclosed, schema, {"allowSingleQuotes": "false"})
     alone = F.json_array_length(F.concat(F.lit("["), file_text(), F.lit("]"))) == 1
-    arrays = files.select("file_path", alone.alias("alone"), F.inline(F.array(parsed)))
+    arrays = files.select("*", alone.alias("alone"), F.inline(F.array(parsed)))
     readable = (F.col("whole") & F.col("alone") & F.forall("objects", F.isnotnull)).eqNullSafe(True)
-    return JsonArrays(
-        objects=arrays.where(readable).select("file_path", F.inline("objects")),
-        unreadable=arrays.where(~readable).select("file_path"),
-    )
+    return arrays.withColumn("readable", readable).drop("file_bytes", "alone", "whole")

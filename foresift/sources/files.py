@@ -9,6 +9,7 @@ turns back.
 """
 
 import posixpath
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -61,10 +62,29 @@ def readable_paths(spark: SparkSession, folder: str) -> list[str]:
     return [folder, f"{copies}/*"] if copied.count() else [folder]
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """Return the most bytes of a file that the session wants one task to read."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
+
+
+def needs_splitting(spark: SparkSession, paths: list[str]) -> bool:
+    """Say whether any file is longer than ``split_bytes``."""
+    files = spark.read.format("binaryFile").load(paths)
+    return not files.where(F.col("length") > split_bytes(spark)).isEmpty()
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read every file of a folder, hidden and empty ones included."""
-    scan = spark.read.format("binaryFile").load(readable_paths(spark, folder))
-    found = scan.select(scanned_path(), F.col("content").alias("file_bytes"))
+    return scan_files(spark, readable_paths(spark, folder))
+
+
+def scan_files(spark: SparkSession, paths: list[str], max_bytes: int | None = None) -> DataFrame:
+    """Read all files as rows, or those up to ``max_bytes`` without opening the others."""
+    scan = spark.read.format("binaryFile").load(paths)
+    wanted = scan if max_bytes is None else scan.where(F.col("length") <= max_bytes)
+    found = wanted.select(scanned_path(), F.col("content").alias("file_bytes"))
     return found.unionByName(empty_files(scan).withColumn("file_bytes", F.lit(b"")))
 
 

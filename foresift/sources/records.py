@@ -35,16 +35,28 @@ def packed_records(files: DataFrame) -> DataFrame:
     return numbered.dropna(subset="record").select("file_path", "record", is_first)
 
 
-def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.text(paths, lineSep="\n").selectExpr(
+def scan_text(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read lines that end only at a line feed, and keep their carriage returns."""
+    return spark.read.text(paths, lineSep="\n")
+
+
+def numbered_lines(text_scan: DataFrame, line_bits: int) -> DataFrame:
+    """Give each ``line`` a ``line_no`` that ascends within its split, and its ``BLOCK``."""
+    return text_scan.selectExpr(
         "_metadata.file_path as uri",
         "_metadata.file_block_start as split_start",
         "monotonically_increasing_id() as line_no",
         "value as line",
-        f"line_no >> {BLOCK_LINE_BITS} as block",
+        f"line_no >> {line_bits} as block",
     )
 
 
+def joined_lines() -> Column:
+    """Aggregate some ``numbered_lines`` of one file into a text."""
+    in_order = F.sort_array(F.collect_list(F.struct("split_start", "line_no", "line")))
+    return F.array_join(in_order["line"], "\n")
+
+
 def _masks(lines: DataFrame) -> DataFrame:
     """Reduce each block to the first line that is ``filled``, and four masks.
 
@@ -143,7 +155,8 @@ def scan_records(spark: SparkSession, paths: list[str]) -> DataFrame:
 
     The text is scanned and shuffled once. Only the records of several lines move a second time.
     """
-    lines = _lines(spark, paths).repartition(shuffle_partitions(spark), *BLOCK)
+    lines = numbered_lines(scan_text(spark, paths), BLOCK_LINE_BITS)
+    lines = lines.repartition(shuffle_partitions(spark), *BLOCK)
     # Filters on ``record_no`` cannot sink below the shuffle, so all branches share it.
     marked = lines.join(_marks(_masks(lines)).hint("shuffle_hash"), BLOCK, "left").selectExpr(
         "*",
@@ -155,11 +168,10 @@ def scan_records(spark: SparkSession, paths: list[str]) -> DataFrame:
             when line not in ('', '\r') then 0
         end as record_no""",
     )
-    in_order = "sort_array(collect_list(struct(split_start, line_no, line))).line"
     joined = (
         marked.where("record_no > 0")
         .groupBy("record_no", "uri")
-        .agg(F.expr(rf"array_join({in_order}, '\n') as line"), F.expr("any(is_first) as is_first"))
+        .agg(joined_lines().alias("line"), F.bool_or("is_first").alias("is_first"))
     )
     single = marked.where("record_no = 0")
     whole = r"if(endswith(line, '\r'), string(left(binary(line), octet_length(line) - 1)), line)"
@@ -169,5 +181,6 @@ def scan_records(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def scan_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read each non-empty line as a ``record`` with its ``uri``, without a shuffle."""
-    record = F.rtrim(F.make_valid_utf8("line"), F.lit("\r")).alias("record")
-    return _lines(spark, paths).select("uri", record).where(F.col("record") != "")
+    record = F.rtrim(F.make_valid_utf8("value"), F.lit("\r")).alias("record")
+    lines = scan_text(spark, paths).select(F.col("_metadata.file_path").alias("uri"), record)
+    return lines.where(F.col("record") != "")
