@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from foresift.llm.divide_skip import similar_sets
 from foresift.llm.lone_shingles import count_lone_shingles
 from foresift.llm.shingles import ShingleSets
-from foresift.llm.texts import Texts, annotate, offsets_of
+from foresift.llm.texts import Texts, annotate, offsets_of, spare_name
 from foresift.operators.columns import named
 from foresift.operators.components import connected_components
 from foresift.operators.joins import join_skewed
@@ -285,3 +285,27 @@ class JaccardJoin:
         found = connected_components(links, "a", "b").withColumnRenamed("node", "set_id")
         placed = self._sets.select("set_id").join(found, "set_id", "left")
         return as_scratch_table(placed.withColumn("component", F.coalesce("component", "set_id")))
+
+
+def drop_similar(
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    shingle_words: int = 5,
+    percent: int = 80,
+) -> DataFrame:
+    """Keep, with all its columns, the first document of each component of a ``JaccardJoin``.
+
+    That is the one with the smallest key, nulls last, and a hash of the text decides between equal
+    keys. Rows with the same key and text are one document, of which any one row stays. Texts
+    without words link with nothing and all stay. An empty table stays empty.
+    """
+    identity = spare_name()
+    unnamed, content = named(key).isNull(), F.xxhash64(named(text))
+    rank = F.struct(unnamed.alias("unnamed"), named(key).alias("key"), content.alias("content"))
+    keyed = docs.withColumn(identity, rank)
+    groups = JaccardJoin(keyed, identity, text, shingle_words, percent).groups()
+    firsts = groups.select(F.col("component_id").alias(identity)).distinct()
+    # With the very same type on both sides, one shuffle of the texts serves both steps.
+    alike = keyed.withColumn(identity, rank.cast(firsts.schema[identity].dataType))
+    return alike.dropDuplicates([identity]).join(firsts, identity, "left_semi").drop(identity)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from foresift.llm import divide_skip, lone_shingles
 from foresift.llm.divide_skip import merge_skip, similar_sets
-from foresift.llm.jaccard import JaccardJoin
+from foresift.llm.jaccard import JaccardJoin, drop_similar
 from foresift.llm.lone_shingles import count_lone_shingles
 from foresift.llm.texts import offsets_of
 from foresift.operators import joins
@@ -145,6 +145,16 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
     assert_rows(groups, [(0, 100, 0, 0), (1, 85, 1, 0), (2, 100, 2, 2), (3, 84, 3, 3)])
 
 
+def test_dropping_keeps_the_first_whole_row_of_each_component(spark):
+    one, other, third = (prose(seed, 100) for seed in range(3))
+    firsts = [(2, one), (5, other), (None, third), (7, None), (8, ""), (None, None)]
+    followers = [(2, one), (5, f"{one} more"), (None, one.upper()), (9, f"more {other}")]
+    docs = with_clashing_columns(table_of(spark, [document(*row) for row in followers + firsts]))
+    kept = drop_similar(docs)
+    assert kept.columns == docs.columns
+    assert_rows(kept.select("doc_id", "text"), firsts)
+
+
 def test_copies_do_not_hide_that_a_shingle_is_lone(spark):
     docs = table_of(spark, [document(n, text) for n, text in enumerate(["a b c", "c a b", "c d"])])
     counts = count_lone_shingles(docs, shingle_words=1, share=1, n_shingles=5)
