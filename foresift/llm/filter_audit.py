@@ -132,6 +132,23 @@ def audit_filters(
     )
 
 
+def cheapest_orders(report: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """Pick from a report of ``audit_filters`` the ``filter_order`` to run on each ``part``.
+
+    All orders keep the same rows, but a filter is paid for only on the rows that reach it.
+    ``costs`` has each filter's price per row; one that is not named costs 1. The order's total
+    ``cost`` comes with the ``highest_cost`` of any order. Ties go to the first order by name.
+    """
+    prices = F.from_json(F.lit(json.dumps(dict(costs))), "map<string, double>")
+    price = F.coalesce(prices[F.col("filter")], F.lit(1.0))
+    cost = F.sum(price * (F.col("kept") + F.col("removed"))).alias("cost")
+    orders = report.groupBy("part", "filter_order").agg(cost)
+    parts = orders.groupBy("part").agg(
+        F.min(F.struct("cost", "filter_order")).alias("best"), F.max("cost").alias("highest_cost")
+    )
+    return parts.select("part", "best.filter_order", "best.cost", "highest_cost")
+
+
 def _measure(texts: Texts) -> list[Sequence[int]]:
     split = map(bytes.split, texts.to_arrow().to_pylist())
     sizes = zip(*((len(words), len(set(words))) for words in split))

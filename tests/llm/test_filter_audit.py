@@ -10,7 +10,12 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from foresift.llm.filter_audit import audit_filters, common_filters, measure_for_filters
+from foresift.llm.filter_audit import (
+    audit_filters,
+    cheapest_orders,
+    common_filters,
+    measure_for_filters,
+)
 from foresift.llm.reports import filter_interactions
 from foresift.llm.shapley import shapley_weights
 from foresift.operators import joins
@@ -99,6 +104,14 @@ def test_any_conditions_can_be_audited_and_a_null_one_is_false(spark):
     assert_rows(report, [("7", "be", 1, 3, 2, 0, 1, 3, "b"), ("7", "be", 2, 2, 1, 1, 1, 3, "e")])
 
 
+def test_the_cheapest_order_weighs_a_price_against_what_the_filter_removes(spark):
+    values = {"large": [7, 9, 11, 12], "even": [1, 2, 4, 6], "clean": [1, 3]}
+    rows = table_of(spark, [(n, part) for part in values for n in values[part]], "n int, p string")
+    report = audit_filters(rows, {"e": F.col("n") % 2 == 0, "b": F.col("n") > 5}, "p")
+    expected = [("large", "be", 12.0, 13.0), ("even", "eb", 7.0, 15.0), ("clean", "be", 8.0, 8.0)]
+    assert_rows(cheapest_orders(report, {"b": 3}), expected)
+
+
 def test_measures_ignore_clashing_columns(spark):
     docs = table_of(spark, [document(2, "Ab ab # ab é"), document(1, "Ab ab # ab é")])
     clashing = docs.withColumns(dict.fromkeys(["part", "digest", "first", "n"], F.lit("clash")))
