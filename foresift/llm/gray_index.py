@@ -7,7 +7,8 @@ of nodes is dropped with everything below it once they exceed the distance.
 
 Fingerprints within distance d agree on one of any d + 1 blocks of bits. There is an index for each
 block, rotated to the front, in which a difference in that block drops a pair at once. So a node
-meets only its neighbours, and the search takes about linear time.
+meets only those with its own value of the block. Among them the work grows faster than their
+number, which at distance 3 starts to matter from about a billion distinct fingerprints.
 
 The lowest levels form pages of bounded size, which a task searches. The levels above are tables,
 searched by joins, so a crowd of similar fingerprints is spread over as many tasks as it needs.
