@@ -7,7 +7,8 @@ search ends once k verified vectors lie within the radius that the windows stand
 kept from step to step, so a step walks only the strips that it adds, unless they are very wide.
 
 Every row is indexed, in shards of bounded size. A task takes a block of queries through a bundle of
-shards, and the radius that a query has reached in one shard bounds its search in the next.
+shards, and the radius that a query has reached in one shard bounds its search in the next. A query
+without such a bound starts at the radius that those before it typically needed.
 """
 
 import math
@@ -126,6 +127,7 @@ class CollisionIndex:
         self._ids, self._vectors, self._directions = ids, vectors, directions
         self._norms = np.linalg.norm(vectors, axis=1)
         self._projections = SortedProjections(directions @ vectors.T / self._norms)
+        self._first_radius = FIRST_RADIUS
 
     def windows(self, queries: np.ndarray) -> Windows:
         """Open empty windows, centred on the projections of the queries."""
@@ -140,7 +142,7 @@ class CollisionIndex:
         A query has no use for vectors beyond its limit. Below ``DIAMETER``, the limit is a radius
         that is known to suffice, so the windows start at that width.
         """
-        radii = np.where(limits < DIAMETER, limits, FIRST_RADIUS).clip(min=SMALLEST_RADIUS)
+        radii = np.where(limits < DIAMETER, limits, self._first_radius).clip(min=SMALLEST_RADIUS)
         found, windows = [], self.windows(queries)
         while len(ids):
             frequent = windows.widen(radii) >= threshold
@@ -156,6 +158,8 @@ class CollisionIndex:
             radii = np.minimum(radii * RADIUS_GROWTH, reach)[further]
             ids, queries, limits = ids[further], queries[further], limits[further]
             windows.keep(further)
+        if farthest := [cosines[-1] for _, _, cosines in found if len(cosines) == k]:
+            self._first_radius = max(_distance(np.median(farthest)), FIRST_RADIUS)
         return found
 
     def _verify(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -179,6 +183,9 @@ def search_bundle(
 ) -> pa.Table:
     """Index a bundle one ``shard`` at a time, and keep each query's ``k`` best so far."""
     (ids, vectors), best = _matrix(block), None
+    # Earlier queries set the first radius of later ones, so their order must not be the shuffle's.
+    order = np.lexsort([*vectors.T, ids])
+    ids, vectors = ids[order], vectors[order]
     limits = np.full(len(ids), DIAMETER)
     for shard in np.unique(bundle["shard"]):
         index = CollisionIndex(*_matrix(bundle.filter(pc.field("shard") == shard)), directions)

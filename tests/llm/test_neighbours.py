@@ -1,6 +1,7 @@
 """Collision counting against the comparison of every query with every vector."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from foresift.llm import neighbours
@@ -116,6 +117,22 @@ def test_narrow_windows_touch_only_their_own_entries_and_each_once(monkeypatch):
     assert sum(touched) == counts.sum() < 0.07 * 10 * 128 * 4_000
 
 
+def test_later_queries_skip_the_hopeless_radii_however_they_arrive(monkeypatch):
+    widened, widen = [], Windows.widen
+
+    def recording(windows, radii):
+        widened.extend(radii)
+        return widen(windows, radii)
+
+    monkeypatch.setattr(Windows, "widen", recording)
+    vectors = np.random.default_rng(4).standard_normal((2_000, 64))
+    items = pa.table({"id": range(2_000), "vector": list(vectors), "shard": [0] * 2_000})
+    settings = random_directions(64, 128, seed=1), 5, collision_threshold(128, 0.05)
+    found = neighbours.search_bundle(items, items[:640], *settings)
+    assert len(widened) < 2 * 640
+    assert found == neighbours.search_bundle(items, items[:640][::-1], *settings)
+
+
 @pytest.mark.parametrize("shard_rows", [1, 100])
 def test_odd_rows_and_ties(spark, monkeypatch, shard_rows):
     monkeypatch.setattr(neighbours, "MIN_BUNDLES", 1)
