@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from foresift.operators.columns import conform, union_splits
 from foresift.operators.inference import infer_types
+from foresift.operators.ranking import number_rows
 from foresift.session import as_scratch_table
 from foresift.sources.files import needs_splitting, readable_paths, short_path
 from foresift.sources.records import scan_lines, scan_records
@@ -82,6 +83,23 @@ def read_headerless(
     return scan(spark, readable_paths(spark, path)).select(_fields(len(columns))).toDF(*columns)
 
 
+def read_numbered(
+    spark: SparkSession, path: str, columns: Sequence[str], key: str, multi_line: bool = False
+) -> DataFrame:
+    """Read like ``read_headerless``, and give every record a unique number as ``key``.
+
+    Records that may be ``multi_line`` count from 0 in the order of their files. Single lines are
+    numbered where they are read, which leaves gaps between tasks but needs no shuffle.
+    """
+    if not multi_line:
+        lines = read_headerless(spark, path, columns)
+        return lines.select(F.monotonically_increasing_id().alias(key), "*")
+    records = as_scratch_table(scan_records(spark, readable_paths(spark, path)))
+    placed = records.select("uri", "position.*", "record")
+    numbered = number_rows(placed, ["uri", "split_start", "line_no"])
+    return numbered.select(F.col("row_no") - 1, _fields(len(columns))).toDF(key, *columns)
+
+
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Read loose files of any size, hidden ones too, with the result of ``packed_records``."""
     records = scan_records(spark, readable_paths(spark, folder))

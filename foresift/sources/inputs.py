@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from foresift.operators.columns import conform
 from foresift.operators.words import stack_opinions
 from foresift.session import materialize
-from foresift.sources.delimited import read_csv, read_headerless, read_splits
+from foresift.sources.delimited import read_csv, read_numbered, read_splits
 from foresift.sources.exports import read_delimited
 from foresift.sources.files import read_files
 from foresift.sources.schemas import SCHEMAS
@@ -70,9 +70,8 @@ def load_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if name == "catalog_products" and inputs.catalog:
         return conform(read_delimited(spark, inputs.catalog, CATALOG_EXPORT, ";"), schema)
     if name == "news_articles" and inputs.news:
-        articles = read_headerless(spark, inputs.news, NEWS_EXPORT, inputs.multi_line)
-        numbered = articles.withColumn("article_id", F.monotonically_increasing_id())
-        return materialize(conform(numbered, schema))
+        articles = read_numbered(spark, inputs.news, NEWS_EXPORT, "article_id", inputs.multi_line)
+        return materialize(conform(articles, schema))
     if name == "country_regions" and inputs.regions:
         return read_csv(spark, inputs.regions, schema)
     if not inputs.tables:

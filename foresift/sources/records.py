@@ -151,7 +151,7 @@ def _marks(masks: DataFrame) -> DataFrame:
 
 
 def scan_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read loose files of any size by many tasks, with each record's ``uri``.
+    """Read loose files of any size by many tasks, with each record's ``uri`` and ``position``.
 
     The text is scanned and shuffled once. Only the records of several lines move a second time.
     """
@@ -160,6 +160,7 @@ def scan_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     # Filters on ``record_no`` cannot sink below the shuffle, so all branches share it.
     marked = lines.join(_marks(_masks(lines)).hint("shuffle_hash"), BLOCK, "left").selectExpr(
         "*",
+        "struct(split_start, line_no) as position",
         "line_no <=> first_line as is_first",
         "int(line_no & 63) as place",
         r"""case
@@ -171,11 +172,15 @@ def scan_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     joined = (
         marked.where("record_no > 0")
         .groupBy("record_no", "uri")
-        .agg(joined_lines().alias("line"), F.bool_or("is_first").alias("is_first"))
+        .agg(
+            joined_lines().alias("line"),
+            F.min("position").alias("position"),
+            F.bool_or("is_first").alias("is_first"),
+        )
     )
     single = marked.where("record_no = 0")
     whole = r"if(endswith(line, '\r'), string(left(binary(line), octet_length(line) - 1)), line)"
-    columns = ["uri", f"make_valid_utf8({whole}) as record", "is_first"]
+    columns = ["uri", "position", f"make_valid_utf8({whole}) as record", "is_first"]
     return single.selectExpr(*columns).union(joined.selectExpr(*columns))
 
 

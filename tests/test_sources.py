@@ -258,6 +258,15 @@ def test_word_lists_from_text_files(spark, folder):
     assert ("de",) in load_stop_words(spark, source, "portuguese").collect()
 
 
+def test_articles_are_numbered_in_file_order_across_splits(spark, folder):
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    lines = [f'{n},"a\nb",\n' if n % 3 else f"{n},a,\n" for n in range(300)]
+    source = Inputs(news=folder(a="".join(lines[:200]), b="".join(lines[200:])))
+    articles = load_table(splitting, source, "news_articles")
+    assert_rows(articles.select("article_id", "title"), [(n, str(n)) for n in range(300)])
+
+
 def test_news_export_and_a_missing_input(spark, folder):
     source = Inputs(news=folder(news='Um,"a,\nb",2018-01-01 10:00:00\nDois,,\n'))
     articles = load_table(spark, source, "news_articles")
