@@ -9,7 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from foresift.boosting import booster, merging, shards, stage, tuning
+from foresift.boosting import booster, histograms, merging, shards, stage, tuning
+from foresift.boosting.binning import Block
 from foresift.boosting.ensemble import BoostedModel
 from foresift.boosting.histograms import UNIT
 from foresift.boosting.settings import BoostSettings, Fit
@@ -297,3 +298,26 @@ def test_without_labels_nothing_is_learned_and_a_warning_says_so(matrix, caplog)
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="Shares"):
         BoostSettings(row_share=0)
+
+
+def test_waves_over_a_long_table_leave_a_shard_many_rows_and_hold_every_fit():
+    fits = pd.Series([Fit(replace(SAMPLED, max_depth=1 + n % 5)) for n in range(300)])
+    waves = tuning._waves(fits, n_rows=10**6)
+    assert sorted(pd.concat(waves).index) == list(fits.index)
+    assert shards.SHARD_MARGINS // max(map(len, waves)) > 50_000
+
+
+def test_features_with_few_bins_are_counted_in_one_pass(monkeypatch):
+    generator, n_rows, passes, sum_by = np.random.default_rng(1), 5_000, [], histograms._sum_by
+    sizes = np.array([3, 4, 5])
+    dense = generator.integers(sizes[:, None], size=(3, n_rows)).astype(np.uint8)
+    block = Block(dense, np.zeros(n_rows + 1, int), np.empty(0, int), np.empty(0, np.uint8))
+    nodes, gradients = generator.integers(2, size=n_rows), generator.integers(-9, 9, n_rows)
+    counter = histograms.RowCounter(block, np.arange(n_rows), nodes, gradients + 1j, 2)
+    monkeypatch.setattr(histograms, "_sum_by", lambda *given: passes.append(1) or sum_by(*given))
+    [tally] = counter.tallies(histograms.cut_bands(np.arange(3), sizes, 3, 100))
+    cells = [line == value for line, size in zip(dense, sizes) for value in range(size)]
+    for node, sums in enumerate(tally.sums):
+        rows = np.array([nodes == node, *(cell & (nodes == node) for cell in cells)])
+        assert np.array_equal(sums, [rows @ gradients, rows.sum(axis=1)])
+    assert len(passes) == 1
