@@ -321,3 +321,20 @@ def test_features_with_few_bins_are_counted_in_one_pass(monkeypatch):
         rows = np.array([nodes == node, *(cell & (nodes == node) for cell in cells)])
         assert np.array_equal(sums, [rows @ gradients, rows.sum(axis=1)])
     assert len(passes) == 1
+
+
+def test_the_terms_of_many_rows_are_counted_without_hashing(monkeypatch):
+    generator, n_rows = np.random.default_rng(1), 2_000
+    counts = generator.poisson(0.5, (n_rows, 6)).clip(max=2).astype(np.uint8)
+    owners, terms = counts.nonzero()
+    bounds = owners.searchsorted(np.arange(n_rows + 1))
+    block = Block(np.zeros((1, n_rows), np.uint8), bounds, terms + 1, counts[owners, terms])
+    nodes, gradients = generator.integers(2, size=n_rows), generator.integers(-9, 9, n_rows)
+    counter = histograms.RowCounter(block, np.arange(n_rows), nodes, gradients + 1j, 2)
+    [band] = histograms.cut_bands(np.array([1, 2, 4]), np.full(7, 3), 1, 100)
+    monkeypatch.delattr(pd, "factorize")
+    [tally] = counter.tallies([band])
+    cells = [(line == count) & (line > 0) for line in counts.T[[0, 1, 3]] for count in range(3)]
+    for node, sums in enumerate(tally.table(2, band)):
+        rows = np.array([nodes == node, *(cell & (nodes == node) for cell in cells)])
+        assert np.array_equal(sums, [rows @ gradients, rows.sum(axis=1)])
