@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from foresift.boosting import booster, histograms, merging, shards, stage, tuning
+from foresift.boosting import booster, histograms, merging, shards, stage, subtrees, tuning
 from foresift.boosting.binning import Block
 from foresift.boosting.ensemble import BoostedModel
 from foresift.boosting.histograms import UNIT
@@ -338,3 +338,24 @@ def test_the_terms_of_many_rows_are_counted_without_hashing(monkeypatch):
     for node, sums in enumerate(tally.table(2, band)):
         rows = np.array([nodes == node, *(cell & (nodes == node) for cell in cells)])
         assert np.array_equal(sums, [rows @ gradients, rows.sum(axis=1)])
+
+
+@pytest.mark.parametrize("max_rows", [900, 200])
+def test_deep_trees_take_few_jobs_and_stay_the_same(matrix, monkeypatch, max_rows):
+    deep = replace(SAMPLED, rounds=2, max_depth=15, min_child_weight=0.3)
+    shared, find_splits = [], booster.Booster._find_splits
+
+    def counting(*arguments):
+        shared.append(1)
+        return find_splits(*arguments)
+
+    monkeypatch.setattr(shards, "MAX_TASK_ROWS", 300)
+    monkeypatch.setattr(booster.Booster, "_find_splits", counting)
+    monkeypatch.setattr(subtrees, "MAX_SUBTREE_ROWS", max_rows)
+    quick, n_shared = train(matrix, deep, n_folds=2), len(shared)
+    monkeypatch.setattr(subtrees, "MAX_SUBTREE_ROWS", 0)
+    by_level = train(matrix, deep, n_folds=2)
+    assert n_shared <= 2 * 7 < len(shared) - n_shared
+    assert np.array_equal(quick.model.nodes, by_level.model.nodes)
+    for ours, theirs in zip(quick.fold_models, by_level.fold_models, strict=True):
+        assert np.array_equal(ours.nodes, theirs.nodes)
