@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from foresift.boosting import booster, histograms, merging, shards, stage, subtrees, tuning
+from foresift.boosting import booster, forest, histograms, merging, shards, stage, subtrees, tuning
 from foresift.boosting.binning import Block
 from foresift.boosting.ensemble import BoostedModel
 from foresift.boosting.histograms import UNIT
@@ -359,3 +359,15 @@ def test_deep_trees_take_few_jobs_and_stay_the_same(matrix, monkeypatch, max_row
     assert np.array_equal(quick.model.nodes, by_level.model.nodes)
     for ours, theirs in zip(quick.fold_models, by_level.fold_models, strict=True):
         assert np.array_equal(ours.nodes, theirs.nodes)
+
+
+def test_trying_whole_lines_finds_the_leaves_of_a_walk(matrix, monkeypatch):
+    model = train(matrix, BoostSettings(rounds=2, max_depth=14, min_child_weight=0, l2=0)).model
+    features = matrix.rows.select("numbers", "indices", "counts").toArrow()
+    block = Block.of(*(column.combine_chunks() for column in features.columns), model.edges)
+    trees = forest.Forest(model.nodes)
+    walked = trees._walk([0, 1], block)
+    monkeypatch.setattr(forest, "STEP_COST", 10**6)
+    monkeypatch.delattr(forest.Forest, "_walk")
+    assert np.array_equal(trees.predict([0, 1], block), walked)
+    assert model.nodes["missing_right"].any() and model.nodes["feature_index"].max() >= N_DENSE
