@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foresift.models.topic_bound import likelihood_bound
 from foresift.operators.bounded import local_table
 from foresift.operators.terms import (
     DEFAULT_VOCABULARY_SIZE,
@@ -72,7 +73,7 @@ class TopicModel:
     def quality(self) -> DataFrame:
         """Bound the corpus's ``log_likelihood`` from below, and ``log_perplexity`` from above."""
         documents = self.corpus.documents
-        bound = F.lit(self.lda.logLikelihood(documents) if self.lda else None).cast("double")
+        bound = F.lit(likelihood_bound(self.lda, documents) if self.lda else None).cast("double")
         n_tokens = F.zeroifnull(F.sum(_n_known_tokens().cast("long")))
         totals = documents.agg(
             F.count("*").alias("n_documents"),
