@@ -31,6 +31,9 @@ from foresift.llm.texts import (
     span_hashes,
 )
 from foresift.operators.columns import named
+from foresift.operators.joins import keep_listed
+from foresift.operators.ranking import exact_quantiles
+from foresift.session import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -126,12 +129,13 @@ class Threshold:
     token_deviation: float = 0.0
 
     @classmethod
-    def below(cls, scores: pd.DataFrame) -> "Threshold":
+    def below(cls, scores: DataFrame) -> "Threshold":
         """Extend the lower tail of the trusted texts' ``ratio`` by twice its length."""
-        sound = scores[scores["ratio"] >= scores["ratio"].quantile(0.1) - JUNK_GAP]
-        tail_share = np.clip(TAIL_TEXTS / len(sound), 0.1, 0.5)
-        low, tail_start = sound["ratio"].quantile([0.01, tail_share])
-        return cls(low, 2 * (tail_start - low), sound["deviation"].median())
+        [first_decile] = exact_quantiles(scores, "ratio", [0.1])
+        sound = scores.where(F.col("ratio") >= first_decile - JUNK_GAP)
+        tail_share = np.clip(TAIL_TEXTS / sound.count(), 0.1, 0.5)
+        low, tail_start = exact_quantiles(sound, "ratio", [0.01, tail_share])
+        return cls(low, 2 * (tail_start - low), *exact_quantiles(sound, "deviation", [0.5]))
 
     def at(self, n_tokens: np.ndarray) -> np.ndarray:
         """Return the threshold by length. The margin is never under three standard errors."""
@@ -154,7 +158,18 @@ class LikenessModel:
         return [ratios, self.threshold.at(np.diff(hashed.bounds))]
 
 
-def _trusted_scores(docs: DataFrame, bits: int, trusted: Counts, raw: Counts) -> pd.DataFrame:
+def _count(docs: DataFrame, bits: int) -> Counts:
+    n_buckets = 1 << bits
+
+    def hits(texts: Texts) -> tuple[np.ndarray, None]:
+        hashed = HashedTexts.of(texts, bits)
+        signatures = hashed.signatures[np.diff(hashed.bounds) > 0]
+        return np.append(hashed.buckets, signatures + n_buckets), None
+
+    return Counts(*count_by_class(docs, "text", F.lit(0), (1, 2 * n_buckets), hits).reshape(2, -1))
+
+
+def _trusted_scores(docs: DataFrame, bits: int, trusted: Counts, raw: Counts) -> DataFrame:
     """Score the trusted texts. An id and a group of copies each give one row, short texts none."""
 
     def score(texts: Texts) -> list[np.ndarray]:
@@ -168,8 +183,8 @@ def _trusted_scores(docs: DataFrame, bits: int, trusted: Counts, raw: Counts) ->
     schema = "ratio double, deviation double, signature bigint, n_tokens bigint"
     scored = annotate(docs, "text", schema, score).where(F.col("n_tokens") >= MIN_TOKENS)
     lowest = F.min(F.struct("ratio", "deviation", "signature")).alias("lowest")
-    scores = scored.groupBy("key").agg(lowest).select("lowest.*").toArrow().to_pandas()
-    return scores.sort_values(["ratio", "deviation"]).drop_duplicates("signature")
+    per_key = scored.groupBy("key").agg(lowest).select("lowest.*")
+    return materialize(per_key.groupBy("signature").agg(lowest).select("lowest.*"))
 
 
 def fit_likeness(
@@ -178,32 +193,20 @@ def fit_likeness(
     key: str = "doc_id",
     text: str = "text",
     bucket_bits: int = 20,
-    max_trusted: int = 200_000,
+    *,
     min_trusted: int = 10,
 ) -> LikenessModel:
-    """Fit the raw multinomial to all of ``docs`` and the target to those in ``trusted_ids``.
+    """Fit the raw multinomial to all of ``docs`` and the target to all those in ``trusted_ids``.
 
-    The target learns from at most ``max_trusted`` ids, picked by hash. That bound lets them be
-    broadcast, so no text is shuffled. Null, repeated and unknown ids do no harm. With fewer than
-    ``min_trusted`` different trusted texts, as in an empty table, no threshold can be told: it is
-    then minus infinity, and a warning says so.
+    The threshold comes from exact quantiles of all trusted texts' scores. Null, repeated and
+    unknown ids do no harm. With fewer than ``min_trusted`` different trusted texts, as in an empty
+    table, no threshold can be told: it is then minus infinity, and a warning says so.
     """
-    ids = trusted_ids.select(named(key).alias("key")).dropna().distinct()
-    thinned = ids.where(F.xxhash64("key") % max(ids.count() // max_trusted, 1) == 0)
-    sample = thinned.orderBy(F.xxhash64("key"), "key").limit(max_trusted)
     corpus = docs.select(named(key).alias("key"), named(text).alias("text"))
-    n_buckets = 1 << bucket_bits
-
-    def hits(texts: Texts) -> tuple[np.ndarray, None]:
-        hashed = HashedTexts.of(texts, bucket_bits)
-        signatures = hashed.signatures[np.diff(hashed.bounds) > 0]
-        return np.append(hashed.buckets, signatures + n_buckets), None
-
-    marked = corpus.join(F.broadcast(sample.withColumn("trusted", F.lit(1))), "key", "left")
-    counts = count_by_class(marked, "text", F.zeroifnull("trusted"), (2, 2 * n_buckets), hits)
-    trusted, raw = (Counts(*own.reshape(2, -1)) for own in (counts[1], counts.sum(axis=0)))
-    scores = _trusted_scores(marked.where("trusted = 1"), bucket_bits, trusted, raw)
-    if len(scores) < max(min_trusted, 1):
-        logger.warning("Only %d texts are trusted; likeness will reject nothing.", len(scores))
+    chosen = keep_listed(corpus, trusted_ids.select(named(key).alias("key")), "key")
+    trusted, raw = _count(chosen, bucket_bits), _count(corpus, bucket_bits)
+    scores = _trusted_scores(chosen, bucket_bits, trusted, raw)
+    if (n_texts := scores.count()) < max(min_trusted, 1):
+        logger.warning("Only %d texts are trusted; likeness will reject nothing.", n_texts)
         return LikenessModel(trusted, raw, Threshold())
     return LikenessModel(trusted, raw, Threshold.below(scores))
