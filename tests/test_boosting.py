@@ -7,6 +7,7 @@ from math import nan
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from foresift.boosting import booster, forest, histograms, merging, shards, stage, subtrees, tuning
@@ -371,3 +372,27 @@ def test_trying_whole_lines_finds_the_leaves_of_a_walk(matrix, monkeypatch):
     monkeypatch.delattr(forest.Forest, "_walk")
     assert np.array_equal(trees.predict([0, 1], block), walked)
     assert model.nodes["missing_right"].any() and model.nodes["feature_index"].max() >= N_DENSE
+
+
+def test_scores_travel_in_under_eight_bytes_and_lose_nothing():
+    drawn = np.random.default_rng(1).uniform(0.25, 0.75, 100_000)
+    scores = np.sort(np.append(drawn, drawn[:100]))
+    _, gaps, repeats = packed = stage._pack(scores)
+    assert gaps.nbytes + repeats.nbytes <= 7 * len(scores)
+    unpacked = stage._unpack([stage._pack(scores[:0]), packed])
+    assert np.array_equal(unpacked, np.unique(scores, return_counts=True))
+
+
+def test_more_scores_get_more_reducers_and_the_same_auc(matrix, monkeypatch):
+    few, counts, partition_by = train(matrix, SAMPLED, metrics=["auc"]), [], RDD.partitionBy
+
+    def recording(rdd, n_partitions, *others):
+        counts.append(n_partitions)
+        return partition_by(rdd, n_partitions, *others)
+
+    monkeypatch.setattr(RDD, "partitionBy", recording)
+    monkeypatch.setattr(stage, "SCORES_PER_REDUCER", 300)
+    monkeypatch.setattr(stage, "ROWS_PER_RANGE", 100)
+    many = train(matrix, SAMPLED, metrics=["auc"])
+    pd.testing.assert_frame_equal(few.history, many.history, check_exact=True)
+    assert max(counts) == SAMPLED.rounds * 900 // 300
