@@ -396,3 +396,12 @@ def test_more_scores_get_more_reducers_and_the_same_auc(matrix, monkeypatch):
     many = train(matrix, SAMPLED, metrics=["auc"])
     pd.testing.assert_frame_equal(few.history, many.history, check_exact=True)
     assert max(counts) == SAMPLED.rounds * 900 // 300
+
+
+def test_a_large_state_is_cached_only_if_later_passes_repay_it(spark):
+    with closing(shards.RowState(spark.sparkContext.range(3), task_margins=10**7)) as state:
+        state.apply(abs, booster.DRAW_COST)
+        assert not state.read_before(0).is_cached
+        assert state.read_before(5).is_cached
+        state.apply(abs)
+        assert not state.read_before(4).is_cached
