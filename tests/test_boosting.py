@@ -405,3 +405,7 @@ def test_a_large_state_is_cached_only_if_later_passes_repay_it(spark):
         assert state.read_before(5).is_cached
         state.apply(abs)
         assert not state.read_before(4).is_cached
+
+
+def test_shallow_trees_work_on_smaller_shards():
+    assert 4 * shards.rows_per_shard(n_fits=4, depth=3) < shards.rows_per_shard(n_fits=4, depth=10)
