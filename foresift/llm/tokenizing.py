@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from foresift.llm.texts import (
-    BATCH_BYTES,
     Batches,
     Texts,
     byte_set,
@@ -24,6 +23,7 @@ from foresift.llm.texts import (
     utf8,
 )
 from foresift.operators.columns import named
+from foresift.session import BATCH_BYTES
 
 ID = np.dtype("<u4")
 # How byte-level tokenizers split a text before they merge: contractions, letters, digits, other

@@ -7,6 +7,7 @@ them; only the small results travel on.
 
 import hashlib
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -15,9 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foresift.session import use_small_batches
+
 # Luma weights of blue, green and red, in thousandths.
 GRAY_WEIGHTS = (114.0, 587.0, 299.0)
 WORD_BITS = 60
+# The cells of a small image far outweigh its pixels, so a batch is reduced in steps of so many.
+CELLS_PER_STEP = 1 << 18
+
+Images = tuple[pa.Array, pa.Array, pa.Array]
 
 
 @dataclass(frozen=True)
@@ -88,22 +95,35 @@ def _as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def _reduce_images(images: DataFrame, reduced: Column) -> DataFrame:
+def _reduce_images(
+    images: DataFrame, reduction: Callable[..., pa.Array], schema: str, grid: Grid
+) -> DataFrame:
+    """Apply a ``reduction`` of heights, widths and pixels to a few colour images at a time."""
+    use_small_batches(images.sparkSession)
+    step = max(CELLS_PER_STEP // (grid.height * grid.width), 1)
+
+    @F.arrow_udf(schema)
+    def in_steps(batches: Iterator[Images]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for first in range(0, len(batch[0]), step):
+                yield reduction(*(column.slice(first, step) for column in batch))
+
     kept = [name for name in images.columns if name != "pixels"]
+    reduced = in_steps("height", "width", "pixels")
     return colour_images(images).withColumn("_reduced", reduced).select(*kept, "_reduced.*")
 
 
 def gray_thumbnails(images: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """Replace colour images' pixels by gray cells, ``by_row`` and ``by_column``, and their mean."""
+    schema = "by_row array<double>, by_column array<double>, mean_gray double"
 
-    @F.arrow_udf("by_row array<double>, by_column array<double>, mean_gray double")
     def thumbnail(heights: pa.Array, widths: pa.Array, pixels: pa.Array) -> pa.Array:
         scale = sum(GRAY_WEIGHTS) * heights.to_numpy() * widths.to_numpy()
         means = _cell_sums(heights, widths, pixels, grid) / scale[:, None, None]
         fields = [*map(_as_lists, _flattenings(means)), means.mean(axis=(1, 2))]
         return pa.StructArray.from_arrays(fields, ["by_row", "by_column", "mean_gray"])
 
-    return _reduce_images(images, thumbnail("height", "width", "pixels"))
+    return _reduce_images(images, thumbnail, schema, grid)
 
 
 def _centre_first(grid: Grid) -> np.ndarray:
@@ -135,7 +155,6 @@ def difference_hashes(images: DataFrame, grid: Grid = Grid(), with_bits: bool =
     """
     schema = "digest string, fingerprint array<bigint>" + (", bits string" if with_bits else "")
 
-    @F.arrow_udf(schema)
     def difference_hash(heights: pa.Array, widths: pa.Array, pixels: pa.Array) -> pa.Array:
         cells = _cell_sums(heights, widths, pixels, grid)
         bits = np.hstack([flat[:, 1:] > flat[:, :-1] for flat in _flattenings(cells)])
@@ -147,4 +166,4 @@ def difference_hashes(images: DataFrame, grid: Grid = Grid(), with_bits: bool =
             fields["bits"] = pa.array(map(bytes, bits + np.uint8(ord("0"))), pa.string())
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    return _reduce_images(images, difference_hash("height", "width", "pixels"))
+    return _reduce_images(images, difference_hash, schema, grid)
