@@ -47,4 +47,7 @@ class ImageFolder:
             F.col("image.data").alias("pixels"),
         )
         skipped = as_scratch_table(cut_off.coalesce(self._n_tasks))
-        return decoded.coalesce(self._n_tasks).join(skipped, "file_path", "left_anti")
+        # An anti join would be moved below the coalesce, and set up anew for every few dozen files.
+        marks = skipped.select(F.col("file_path").alias("cut_off"))
+        marked = decoded.coalesce(self._n_tasks).join(marks, F.expr("file_path = cut_off"), "left")
+        return marked.where(F.col("cut_off").isNull()).drop("cut_off")

@@ -1,8 +1,12 @@
 """What a task holds at once while it reads and reduces photos."""
 
+import numpy as np
 import pytest
 
 from foresift.operators import images
+from foresift.sources.images import ImageFolder
+from tests import brute_force
+from tests.support import physical_plan
 
 
 @pytest.mark.parametrize("reduction", [images.gray_thumbnails, images.difference_hashes])
@@ -19,3 +23,9 @@ def test_a_long_batch_is_reduced_a_few_images_at_a_time(spark, monkeypatch, redu
     )
     assert reduction(dots).toArrow()["id"].to_pylist() == list(range(2_000))
     assert n_large.value == 0
+
+
+def test_a_task_looks_up_the_cut_off_files_once_for_all_its_splits(spark, tmp_path):
+    (tmp_path / "dot.png").write_bytes(brute_force.encode_png(np.zeros((1, 1, 3), np.uint8)))
+    plan = physical_plan(ImageFolder(spark, str(tmp_path)).images())
+    assert plan.index("Join") < plan.index("Coalesce")
