@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 # Digamma's asymptotic series, as a polynomial in 1/x², is accurate from ``SERIES_START`` on.
 SERIES, SERIES_START = [-691 / 32760, 1 / 132, -1 / 240, 1 / 252, -1 / 120, 1 / 12, 0], 10
 
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    return np.vectorize(math.lgamma, otypes=[float])(x)
 
 
 def _digamma(x: np.ndarray) -> np.ndarray:
