@@ -10,7 +10,17 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from foresift.boosting import booster, forest, histograms, merging, shards, stage, subtrees, tuning
+from foresift.boosting import (
+    booster,
+    forest,
+    growth,
+    histograms,
+    merging,
+    shards,
+    stage,
+    subtrees,
+    tuning,
+)
 from foresift.boosting.binning import Block
 from foresift.boosting.ensemble import BoostedModel
 from foresift.boosting.histograms import UNIT
@@ -409,3 +419,43 @@ def test_a_large_state_is_cached_only_if_later_passes_repay_it(spark):
 
 def test_shallow_trees_work_on_smaller_shards():
     assert 4 * shards.rows_per_shard(n_fits=4, depth=3) < shards.rows_per_shard(n_fits=4, depth=10)
+
+
+@pytest.mark.parametrize("depth", [1, 6, 9])
+def test_rows_sent_down_as_whole_lines_give_the_same_trees(matrix, monkeypatch, depth):
+    settings = replace(SAMPLED, rounds=2, max_depth=depth, min_child_weight=0.3)
+    assert booster._sample_type(depth, n_rows=100) is growth.Sample
+    assert booster._sample_type(6, n_rows=100_000) is growth.LineSample
+
+    def trees(kind):
+        monkeypatch.setattr(booster, "_sample_type", lambda *sizes: kind)
+        training = train(matrix, settings, n_folds=2)
+        return np.concatenate([model.nodes for model in (training.model, *training.fold_models)])
+
+    assert np.array_equal(trees(growth.LineSample), trees(growth.Sample))
+
+
+def test_one_hot_groups_are_counted_in_one_pass(monkeypatch):
+    generator, n_rows, passes, sum_by = np.random.default_rng(1), 5_000, [], histograms._sum_by
+    terms = generator.integers(3, size=(n_rows, 4)) + [1, 4, 7, 10]
+    bounds, bins = 4 * np.arange(n_rows + 1), np.ones(terms.size, np.uint8)
+    block = Block(np.zeros((1, n_rows), np.uint8), bounds, terms.ravel(), bins)
+    nodes, gradients = generator.integers(2, size=n_rows), generator.integers(-9, 9, n_rows)
+    counter = histograms.RowCounter(block, np.arange(n_rows), nodes, gradients + 1j, 2)
+    [band] = histograms.cut_bands(np.array([1, 2, 5, 9, 10]), np.full(13, 2), 1, 100)
+    monkeypatch.setattr(histograms, "_sum_by", lambda *given: passes.append(1) or sum_by(*given))
+    [tally] = counter.tallies([band])
+    for node, sums in enumerate(tally.table(2, band)):
+        rows = np.array([(terms == term).any(axis=1) & (nodes == node) for term in band.features])
+        assert np.array_equal(sums[:, 2::2], [rows @ gradients, rows.sum(axis=1)])
+    assert len(passes) == 1
+
+
+def test_a_line_holds_a_term_wherever_it_stands_in_its_row():
+    counts = np.random.default_rng(1).poisson(0.02, (2_000, 300)).astype(np.uint8)
+    owners, terms = counts.nonzero()
+    bounds = owners.searchsorted(np.arange(len(counts) + 1))
+    block = Block(np.zeros((1, len(counts)), np.uint8), bounds, terms + 1, counts[owners, terms])
+    compact = block.for_many_passes()
+    assert np.array_equal([compact.line(term) for term in range(1, 301)], counts.T)
+    assert 0 < len(compact.term_lines) < np.diff(bounds).max()
