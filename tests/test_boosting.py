@@ -1,5 +1,6 @@
 """Boosted trees against exhaustive search, and their independence of how the work is divided."""
 
+import pickle
 from contextlib import closing
 from dataclasses import replace
 from math import nan
@@ -459,3 +460,32 @@ def test_a_line_holds_a_term_wherever_it_stands_in_its_row():
     compact = block.for_many_passes()
     assert np.array_equal([compact.line(term) for term in range(1, 301)], counts.T)
     assert 0 < len(compact.term_lines) < np.diff(bounds).max()
+
+
+def test_a_level_expects_no_more_cells_than_full_tallies_have():
+    n_rows, rows = 1_000, np.arange(1_000)
+    dense, bins = (rows[None] % 4).astype(np.uint8), np.ones(n_rows, np.uint8)
+    block = Block(dense, np.arange(n_rows + 1), 1 + rows % 50, bins)
+    bands = histograms.cut_bands(np.arange(51), np.array([4] + [2] * 50), 1, 1_000)
+    level = growth.Growth([SAMPLED], bands).level
+    tallies = growth.Sample(block, rows, 0 * rows, np.full(n_rows, 1 + 1j)).tallies(level)
+    assert level.n_cells == sum(tally.sums.size // 2 for tally in tallies)
+
+
+def test_scoring_lays_out_a_term_once_for_all_trees(matrix, monkeypatch):
+    model = train(matrix, BoostSettings(rounds=4, max_depth=3)).model
+    features = matrix.rows.select("numbers", "indices", "counts").toArrow()
+    block = Block.of(*(column.combine_chunks() for column in features.columns), model.edges)
+    trees, laid_out, line_of_term = forest.Forest(model.nodes), [], Block._line_of_term
+
+    def recording(block, term):
+        laid_out.append(term)
+        return line_of_term(block, term)
+
+    monkeypatch.setattr(forest, "STEP_COST", 10**6)
+    monkeypatch.setattr(Block, "_line_of_term", recording)
+    moves = np.concatenate([trees.predict([tree], block) for tree in range(4)])
+    assert np.array_equal(moves, trees._walk(range(4), block))
+    used = [term for term in model.nodes["feature_index"] if term >= N_DENSE]
+    assert sorted(laid_out) == sorted(set(used)) and len(laid_out) < len(used)
+    assert not pickle.loads(pickle.dumps(block))._known_lines
