@@ -15,6 +15,7 @@ from foresift.session import as_scratch_table, shuffle_partitions
 
 TILE_MEMBERS = 256
 SAMPLED_PER_TILE = 8
+SORTED_PER_TASK = 1 << 19
 
 
 def suffixed(df: DataFrame, suffix: str) -> DataFrame:
@@ -44,6 +45,17 @@ def _with_estimated_sizes(rows: DataFrame) -> DataFrame:
     return join_skewed(rows, large, ["group"], "size", "left").fillna({"size": 1})
 
 
+def _placed(rows: DataFrame) -> DataFrame:
+    """Give rows a ``tile``, and deal the tiles to tasks of up to about ``SORTED_PER_TASK`` rows.
+
+    A member may be in hundreds of groups, so the session's number of partitions, which suits the
+    size of the input, would be far too small.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(rows.count() / SORTED_PER_TASK), cores)
+    return _with_tile(_with_estimated_sizes(rows)).repartition(n_tasks, "group", "tile")
+
+
 def _meet_tiles(left_tiles: DataFrame, tiles: DataFrame, first_tile: Column) -> DataFrame:
     """Put beside each left tile every tile of its ``group_b`` from ``first_tile`` on."""
     partners = F.explode(F.sequence(first_tile, _n_tiles("size_b") - 1))
@@ -73,7 +85,7 @@ def pairs_within(rows: DataFrame) -> DataFrame:
     out, so an estimate serves and the rows are shuffled just once.
     """
     in_tile = F.count("*").over(Window.partitionBy("group", "tile"))
-    placed = _with_tile(_with_estimated_sizes(rows)).withColumn("in_tile", in_tile)
+    placed = _placed(rows).withColumn("in_tile", in_tile)
     tiles = _tiles(placed.where((F.col("in_tile") > 1) | (F.col("size") > 1)))
     mirrored = {f"{name}_b": F.col(f"{name}_a") for name in tiles.columns}
     own = suffixed(tiles, "a").withColumns(mirrored)
@@ -83,7 +95,7 @@ def pairs_within(rows: DataFrame) -> DataFrame:
 
 def as_tiles(rows: DataFrame) -> DataFrame:
     """Gather the ``member``s of each ``group`` into tiles, as ``pairs_between`` reads them."""
-    return _tiles(_with_tile(_with_estimated_sizes(rows)))
+    return _tiles(_placed(rows))
 
 
 def pairs_between(few: DataFrame, many: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from foresift import session
 from foresift.jobs import all_jobs
-from foresift.operators import joins
+from foresift.operators import joins, pairs
 from foresift.operators.bounded import collect_bounded, local_table
-from tests.support import physical_plan
+from tests.support import partition_sizes, physical_plan
 
 JOBS = all_jobs()
 SHUFFLE = re.compile(r"\bExchange \w+")
@@ -102,3 +102,18 @@ def test_the_folder_follows_a_setting_that_is_made_later(spark, tmp_path):
 def test_a_table_that_is_too_large_is_refused_rather_than_cut(spark):
     with pytest.raises(ValueError, match="more than 2 things"):
         collect_bounded(spark.range(3), 2, "things")
+
+
+@pytest.mark.parametrize("gather", [pairs.pairs_within, pairs.as_tiles])
+def test_more_group_members_get_more_tasks_and_not_larger_ones(spark, monkeypatch, gather):
+    sizes, tiles = [], pairs._tiles
+
+    def measuring(placed):
+        sizes.extend(partition_sizes(placed))
+        return tiles(placed)
+
+    monkeypatch.setattr(pairs, "_tiles", measuring)
+    monkeypatch.setattr(pairs, "SORTED_PER_TASK", 500, raising=False)
+    rows = spark.range(16_000, numPartitions=2).selectExpr("id div 2 as group", "id as member")
+    assert gather(rows).count() == 8_000
+    assert sum(sizes) == 16_000 and max(sizes) < 750
