@@ -10,6 +10,8 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ GRAY_WEIGHTS = (114.0, 587.0, 299.0)
 WORD_BITS = 60
 # The cells of a small image far outweigh its pixels, so a batch is reduced in steps of so many.
 CELLS_PER_STEP = 1 << 18
+# As numbers, pixels take eleven times their bytes, so a large image is reduced patch by patch.
+PATCH_SIDE = 1 << 8
 
 Images = tuple[pa.Array, pa.Array, pa.Array]
 
@@ -61,10 +65,13 @@ def colour_images(images: DataFrame) -> DataFrame:
     return images.where(F.col("pixels").isNotNull() & is_colour())
 
 
-def _overlaps(n_cells: int, n_pixels: int) -> np.ndarray:
-    """Measure how far each cell overlaps each pixel of a side, in n_cells-ths of a pixel."""
+def _overlaps(n_cells: int, n_pixels: int, first: int) -> np.ndarray:
+    """Measure how far each cell of a side overlaps each pixel of the patch from ``first`` on.
+
+    The unit is an n_cells-th of a pixel.
+    """
     cell = np.arange(n_cells)[:, None] * n_pixels
-    pixel = np.arange(n_pixels) * n_cells
+    pixel = np.arange(first, min(first + PATCH_SIDE, n_pixels)) * n_cells
     shared = np.minimum(cell + n_pixels, pixel + n_cells) - np.maximum(cell, pixel)
     return shared.clip(min=0).astype(float)
 
@@ -75,13 +82,13 @@ def _cell_sums(heights: pa.Array, widths: pa.Array, pixels: pa.Array, grid: Grid
     These are whole numbers well within double precision, so equal means compare as equal.
     """
     heights, widths = heights.to_pylist(), widths.to_pylist()
-    down = {size: _overlaps(grid.height, size) for size in set(heights)}
-    across = {size: _overlaps(grid.width, size).T for size in set(widths)}
-    weights = np.array(GRAY_WEIGHTS)
-    sums = np.empty((len(pixels), grid.height, grid.width))
+    overlaps, weights = lru_cache(_overlaps), np.array(GRAY_WEIGHTS)
+    sums = np.zeros((len(pixels), grid.height, grid.width))
     for cells, height, width, data in zip(sums, heights, widths, pixels):
-        gray = np.frombuffer(data.as_buffer(), np.uint8).reshape(-1, 3) @ weights
-        cells[:] = down[height] @ gray.reshape(height, width) @ across[width]
+        image = np.frombuffer(data.as_buffer(), np.uint8).reshape(height, width, 3)
+        for top, left in product(range(0, height, PATCH_SIDE), range(0, width, PATCH_SIDE)):
+            gray = image[top : top + PATCH_SIDE, left : left + PATCH_SIDE] @ weights
+            cells += overlaps(grid.height, height, top) @ gray @ overlaps(grid.width, width, left).T
     return sums
 
 

@@ -1,6 +1,9 @@
 """What a task holds at once while it reads and reduces photos."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from foresift.operators import images
@@ -29,3 +32,19 @@ def test_a_task_looks_up_the_cut_off_files_once_for_all_its_splits(spark, tmp_pa
     (tmp_path / "dot.png").write_bytes(brute_force.encode_png(np.zeros((1, 1, 3), np.uint8)))
     plan = physical_plan(ImageFolder(spark, str(tmp_path)).images())
     assert plan.index("Join") < plan.index("Coalesce")
+
+
+@pytest.mark.parametrize(("down", "across"), [(70, 50), (1, 3_001), (3_001, 1)])
+def test_a_large_photo_is_reduced_exactly_in_little_memory(down, across):
+    colours = np.random.default_rng(1).integers(256, size=(30, 30, 3), dtype=np.uint8)
+    photo = colours.repeat(down, axis=0).repeat(across, axis=1)
+    height, width, _ = photo.shape
+    columns = [pa.array([value]) for value in (height, width, photo.tobytes())]
+    tracemalloc.start()
+    try:
+        [cells] = images._cell_sums(*columns, images.Grid())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(cells, colours @ np.array([114, 587, 299]) * height * width)
+    assert peak < 2 * photo.nbytes
